@@ -1,4 +1,7 @@
-"""Column expressions: article text, text analysis, relevance formulas and title distance."""
+"""Column expressions: article text, text analysis, relevance formulas and title distance.
+
+Long expressions are written as SQL text, which reads well and reaches the JVM in one call.
+"""
 
 import sys
 

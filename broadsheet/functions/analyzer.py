@@ -52,6 +52,14 @@ class Analyzer:
             raise ValueError(f"an analyzer holds at most {MAX_STOP_WORDS:,} stop words; see remove_stopwords")
         return cls(frozenset(row.word for row in rows if row.word is not None), **settings)
 
+    @classmethod
+    def from_settings(cls, settings: dict) -> "Analyzer":
+        return cls(frozenset(settings["stop_words"]), settings["pattern"], settings["stemmed"])
+
+    def to_settings(self) -> dict:
+        """The settings as JSON values, to be stored with whatever was analysed with them."""
+        return {"stop_words": sorted(self.stop_words), "pattern": self.pattern, "stemmed": self.stemmed}
+
     def terms(self, text: Column | str) -> Column:
         """The terms of a text in reading order, repeats included. Null text has none."""
         return self._apply(_term_lists, "array<string>", self._input(text))
@@ -69,6 +77,10 @@ class Analyzer:
         """The term of one lower-case token; null for a stop word."""
         return self._apply(_token_terms, "string", token)
 
+    def piece_terms(self, pieces: Column | str) -> Column:
+        """For texts that are cut into pieces (an array of arrays), the term of each piece, were it a token."""
+        return self._apply(_piece_terms, "array<array<string>>", pieces)
+
     def _input(self, text: Column | str) -> Column | str:
         """The default pattern is applied to the batch's bytes in one step; any other is left to the JVM."""
         if self.pattern == TOKEN_PATTERN:
@@ -93,6 +105,12 @@ def _token_terms(tokens: pa.Array, dropped: pa.Array, to_term: Callable) -> pa.A
     return _stem_where(encoded.dictionary, wanted, to_term).take(encoded.indices)
 
 
+def _piece_terms(pieces: pa.Array, dropped: pa.Array, to_term: Callable) -> pa.Array:
+    if not pa.types.is_list(pieces.type):
+        return _token_terms(pc.ascii_lower(pieces), dropped, to_term)
+    return pa.ListArray.from_arrays(pieces.offsets, _piece_terms(pieces.values, dropped, to_term))
+
+
 def _term_lists(texts: pa.Array, dropped: pa.Array, to_term: Callable) -> pa.Array:
     offsets, term_ids, vocabulary = _encode(texts, dropped, to_term)
     return pa.ListArray.from_arrays(offsets, vocabulary.take(term_ids))

@@ -13,8 +13,6 @@ term, ``n_docs`` and ``total_terms`` of the corpus, and ``batch_uses``, the term
     Okapi BM25, the usual baseline.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,48 +24,54 @@ MAX_RELATIVE_FREQUENCY = 0.99999
 BM25_K1, BM25_B = 1.2, 0.75
 
 
-def dph(tf: Column, dl: Column, avgdl: Column, rarity: Column) -> Column:
+def dph(avgdl: str, rarity: str) -> Column:
     """The parameter-free DPH weight (Amati et al., TREC 2007); ``rarity`` is articles per occurrence of the term."""
-    rest = 1 - F.when(tf < dl, tf / dl).otherwise(MAX_RELATIVE_FREQUENCY)
+    rest = f"(1 - if(tf < dl, tf / dl, {MAX_RELATIVE_FREQUENCY}D))"
     # Spark's log2(0) is null, which a sum would skip.
-    surprise = F.coalesce(F.log2(tf.cast("double") * avgdl / dl * rarity), F.lit(-math.inf))
-    return rest * rest / (tf + 1) * (tf * surprise + 0.5 * F.log2(2 * math.pi * tf * rest))
+    surprise = f"coalesce(log2(double(tf) * ({avgdl}) / dl * ({rarity})), double('-inf'))"
+    return F.expr(f"{rest} * {rest} / (tf + 1) * (tf * {surprise} + log2(2 * pi() * tf * {rest}) / 2)")
 
 
-def bm25(tf: Column, dl: Column, avgdl: Column, df: Column, n_docs: Column) -> Column:
+def bm25() -> Column:
     """The BM25 weight, with the form of idf that is always positive."""
-    idf = F.log1p((n_docs - df + 0.5) / (df + 0.5))
-    return idf * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * dl / avgdl))
+    idf = "log1p((n_docs - df + 0.5D) / (df + 0.5D))"
+    length = f"1 - {BM25_B}D + {BM25_B}D * dl / (total_terms / n_docs)"
+    return F.expr(f"{idf} * tf * ({BM25_K1}D + 1) / (tf + {BM25_K1}D * ({length}))")
 
 
-def bo1(feedback_count: Column, occurrences: Column, n_docs: Column) -> Column:
+def bo1(feedback_count: str) -> Column:
     """The Bose-Einstein weight (Amati, 2003) of a term that occurs ``feedback_count`` times in feedback articles."""
-    expected = occurrences / n_docs
-    return feedback_count * F.log2((1 + expected) / expected) + F.log2(1 + expected)
+    expected = "(occurrences / n_docs)"
+    return F.expr(f"{feedback_count} * log2((1 + {expected}) / {expected}) + log2(1 + {expected})")
 
 
 def term_score(mode: str) -> Column:
     """The score of one match under one of ``MODES``."""
-    tf, dl = F.col("tf"), F.col("dl")
+    check_mode(mode)
     if mode == COMPAT:
-        return dph(tf, dl, F.expr("total_terms div n_docs"), F.expr("n_docs div occurrences div batch_uses"))
-    if mode == EXACT:
-        return dph(tf, dl, F.expr("total_terms / n_docs"), F.expr("n_docs / occurrences"))
-    if mode == BM25:
-        return bm25(tf, dl, F.expr("total_terms / n_docs"), F.col("df"), F.col("n_docs"))
-    raise ValueError(f"unknown scoring mode {mode!r}; choose one of {', '.join(MODES)}")
+        return dph("total_terms div n_docs", "n_docs div occurrences div batch_uses")
+    return dph("total_terms / n_docs", "n_docs / occurrences") if mode == EXACT else bm25()
+
+
+def check_mode(mode: str) -> None:
+    if mode not in MODES:
+        raise ValueError(f"unknown scoring mode {mode!r}; choose one of {', '.join(MODES)}")
 
 
-def level(score: Column | str = "score") -> Column:
+def level_sql(score: str = "score") -> str:
     """A score in whole billionths. Comparing these keeps the noise of summation order out of rankings."""
-    return F.rint((F.col(score) if isinstance(score, str) else score) * 1e9)
+    return f"rint(({score}) * 1e9D)"
+
+
+def level(score: str = "score") -> Column:
+    return F.expr(level_sql(score))
 
 
 def hit_order() -> list[Column]:
     """The sort order of hits: best score first, equal scores by ``docid`` as text."""
-    return [level().desc(), F.col("docid").asc()]
+    return [level().desc(), F.expr("docid")]
 
 
-def hit_key(score: str = "score", docid: str = "docid") -> Column:
-    """A struct that compares in hit order, for ``min`` and ``<``."""
-    return F.struct((-level(score)).alias("level"), F.col(docid).alias("docid"))
+def hit_key() -> Column:
+    """A struct of ``score`` and ``docid`` that compares in hit order, for ``min`` and ``<``."""
+    return F.expr(f"named_struct('level', -{level_sql()}, 'docid', docid)")

@@ -9,56 +9,56 @@ from pyspark.sql import functions as F
 LEAD_PARAGRAPHS = 5
 DAY_MS = 24 * 60 * 60 * 1000
 
-# 0001-01-01 and 9999-12-31 in days since 1970: the range of a SQL date.
-_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
+_PARAGRAPHS = """coalesce(
+    array_compact(zip_with(contents.content, contents.subtype, (text, kind) -> if(kind = 'paragraph', text, NULL))),
+    array())"""
 
 
 def paragraphs() -> Column:
     """The content of every block that has content and whose subtype is exactly ``paragraph``; never null."""
-    picked = F.zip_with("contents.content", "contents.subtype", lambda text, kind: F.when(kind == "paragraph", text))
-    return F.coalesce(F.array_compact(picked), F.array())
+    return F.expr(_PARAGRAPHS)
 
 
-def lead(count: int | Column = LEAD_PARAGRAPHS) -> Column:
+def lead(count: int = LEAD_PARAGRAPHS) -> Column:
     """The first ``count`` paragraphs. An empty paragraph takes a slot."""
-    return F.slice(paragraphs(), 1, count)
+    return F.expr(f"slice({_PARAGRAPHS}, 1, {count:d})")
 
 
-def lead_text(count: int | Column = LEAD_PARAGRAPHS) -> Column:
+def lead_text(count: int = LEAD_PARAGRAPHS) -> Column:
     """The text that is searched by default: the title and the lead paragraphs, markup included."""
     return F.concat_ws("\n", "title", lead(count))
 
 
 def full_text() -> Column:
     """The title, all paragraphs and all image captions, each with its tags replaced by a space."""
-    pieces = F.concat(F.array("title"), paragraphs(), F.coalesce("contents.fullcaption", F.array()))
+    pieces = f"concat(array(title), {_PARAGRAPHS}, coalesce(contents.fullcaption, array()))"
     # The second branch consumes and keeps an unclosed tail, so a text full of "<" is not rescanned for each one.
-    return F.concat_ws("\n", F.transform(pieces, lambda piece: F.regexp_replace(piece, "<[^>]*+>|(<[^>]*+)", " $1")))
+    return F.concat_ws("\n", F.expr(f"transform({pieces}, text -> regexp_replace(text, '<[^>]*+>|(<[^>]*+)', ' $1'))"))
 
 
 def section() -> Column:
     """The content of the first kicker block, or null."""
-    return F.get("contents.content", F.array_position("contents.type", "kicker").cast("int") - 1)
+    return F.expr("get(contents.content, int(array_position(contents.type, 'kicker')) - 1)")
 
 
 def link_targets() -> Column:
     """The distinct addresses that the paragraphs link to, without their fragments."""
-    per_paragraph = F.transform(paragraphs(), lambda text: F.regexp_extract_all(text, F.lit('href="([^"#]*+)[^"]*+"')))
-    return F.array_distinct(F.flatten(per_paragraph))
+    links = """regexp_extract_all(text, 'href="([^"#]*+)[^"]*+"')"""
+    return F.expr(f"array_distinct(flatten(transform({_PARAGRAPHS}, text -> {links})))")
 
 
-def period_number(millis: Column, length_ms: int = DAY_MS) -> Column:
-    """Which period of ``length_ms`` an instant falls in, counted from 1970-01-01 UTC and negative before it."""
-    toward_zero = F.call_function("div", millis, F.lit(length_ms))
-    return toward_zero - (millis % length_ms < 0).cast("long")
+def period_number(epoch_time: str, length: int = DAY_MS) -> Column:
+    """Which period of the given length an instant falls in, counted from 1970-01-01 UTC and negative before it."""
+    return F.expr(f"{epoch_time} div {length:d} - if({epoch_time} % {length:d} < 0, 1, 0)")
 
 
-def utc_date(millis: Column) -> Column:
-    """The UTC date of epoch milliseconds, whatever the session's time zone; null outside the calendar."""
+def utc_date(millis: str) -> Column:
+    """The UTC date of epoch milliseconds, whatever the session's time zone; null outside the years 1 to 9999."""
     day = period_number(millis)
-    return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day.cast("int")))
+    in_calendar = day.between(F.expr("unix_date(DATE '0001-01-01')"), F.expr("unix_date(DATE '9999-12-31')"))
+    return F.when(in_calendar, F.date_from_unix_date(day.cast("int")))
 
 
 def published_month() -> Column:
     """The first day of the UTC month of publication; null for undated articles (null or 0)."""
-    return F.trunc(utc_date(F.nullif(F.col("published_date"), F.lit(0))), "month")
+    return F.trunc(utc_date("nullif(published_date, 0)"), "month")

@@ -3,15 +3,21 @@
 Spark's ``levenshtein`` always has the last word. It takes tens of microseconds for two headlines, though, and nearly
 all pairs are far apart, so lists of titles are first screened with a bound that is some thirty times cheaper: the
 distance is at least the longer length minus the longest common subsequence.
+
+Arguments are column names or SQL expressions; a threshold may also be a number.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NEAR = 0.5
 
+Threshold = float | str
+
+_PLACES = T.ArrayType(T.ArrayType(T.IntegerType()))
 _WORD_BITS = 63
 _MAX_WORDS = 4
 # Characters are folded into this many classes. That can only lengthen common subsequences, so the bound holds.
@@ -19,33 +25,38 @@ _CLASSES = 64
 _PAIRS_AT_ONCE = 1 << 17
 
 
-def title_distance(a: Column, b: Column) -> Column:
+def distance_sql(a: str, b: str) -> str:
     """From 0 for equal titles to 1; null if either title is null or empty."""
-    distance = F.when(a == b, 0.0).otherwise(F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)))
-    return F.when((a != "") & (b != ""), distance)
+    return f"""CASE WHEN {a} = '' OR {b} = '' THEN NULL WHEN {a} = {b} THEN 0D
+                    ELSE levenshtein({a}, {b}) / greatest(length({a}), length({b})) END"""
 
 
-def is_near(a: Column, b: Column, threshold: float | Column = NEAR) -> Column:
+def near_sql(a: str, b: str, threshold: Threshold = NEAR) -> str:
     """True if the distance is below the threshold; never null. Null and empty titles are near nothing."""
-    return F.coalesce(title_distance(a, b) < threshold, F.lit(False))
+    return f"coalesce({distance_sql(a, b)} < double({threshold}), false)"
+
+
+def title_distance(a: str, b: str) -> Column:
+    """The distance as a generator, so that a later filter on it does not compute it a second time."""
+    return F.expr(f"explode_outer(array({distance_sql(a, b)}))")
 
 
-def suspects_among(titles: Column, others: Column, threshold: float | Column = NEAR) -> Column:
+def suspects_among(titles: str, others: str, threshold: Threshold = NEAR) -> Column:
     """For each of ``titles``, the positions (from 0) of those ``others`` that may be near it. None is missed."""
 
     def screen_titles(titles: pa.Array, others: pa.Array, thresholds: pa.Array) -> pa.Array:
         return _screen(titles, others, thresholds.to_numpy(), earlier_only=False)
 
-    return F.arrow_udf(screen_titles, "array<array<int>>")(titles, others, F.lit(threshold).cast("double"))
+    return F.arrow_udf(screen_titles, _PLACES)(F.expr(titles), F.expr(others), F.expr(f"double({threshold})"))
 
 
-def earlier_suspects(titles: Column, threshold: float | Column = NEAR) -> Column:
+def earlier_suspects(titles: str, threshold: Threshold = NEAR) -> Column:
     """For each of ``titles``, the positions (from 0) of the earlier ones that may be near it. None is missed."""
 
     def screen_titles(titles: pa.Array, thresholds: pa.Array) -> pa.Array:
         return _screen(titles, titles, thresholds.to_numpy(), earlier_only=True)
 
-    return F.arrow_udf(screen_titles, "array<array<int>>")(titles, F.lit(threshold).cast("double"))
+    return F.arrow_udf(screen_titles, _PLACES)(F.expr(titles), F.expr(f"double({threshold})"))
 
 
 def _screen(left: pa.Array, right: pa.Array, thresholds: np.ndarray, earlier_only: bool) -> pa.Array:

@@ -86,7 +86,11 @@ class Corpus:
         postings are needed. Raises ``InvalidCorpusError`` on a null or repeated id.
         """
         counted = count_terms(articles, analyzer, text, only, positions, carry=[*scope, "title", *carry])
-        documents = stage(counted, "documents")
+        return cls.of_counts(stage(counted, "documents"), scope)
+
+    @classmethod
+    def of_counts(cls, documents: DataFrame, scope: Sequence[str] = ()) -> "Corpus":
+        """The corpus of a ``count_terms`` table, which should be stored because it is read several times."""
         n_docs, total_terms = _checked_totals(documents, scope)
         postings = postings_of(documents, *scope)
         term_stats = term_totals(postings, *scope)
@@ -119,7 +123,7 @@ def count_terms(
 def postings_of(documents: DataFrame, *carry: str) -> DataFrame:
     """One row per article and term of a ``count_terms`` table."""
     # An inner generator would get a size filter pushed beneath it, and that would repeat a lazy analysis.
-    return documents.select(*carry, "docid", "dl", F.inline_outer("counts")).where("term IS NOT NULL")
+    return documents.selectExpr(*carry, "docid", "dl", "inline_outer(counts)").where("term IS NOT NULL")
 
 
 def term_totals(postings: DataFrame, *scope: str) -> DataFrame:

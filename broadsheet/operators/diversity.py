@@ -8,11 +8,19 @@ bounded length, with all queries in parallel.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.relevance import level
-from broadsheet.functions.titles import NEAR, earlier_suspects, is_near, suspects_among, title_distance
+from broadsheet.functions.relevance import level_sql
+from broadsheet.functions.titles import (
+    NEAR,
+    Threshold,
+    distance_sql,
+    earlier_suspects,
+    near_sql,
+    suspects_among,
+    title_distance,
+)
 from broadsheet.operators.ranking import rank_results, with_titles
 from broadsheet.operators.skew import lookup_join, spread
 from broadsheet.staging import Pinned, pin
@@ -25,7 +33,7 @@ def diverse_top_k(
     scores: DataFrame,
     titles: DataFrame,
     k: int = 10,
-    threshold: float | Column = NEAR,
+    threshold: Threshold = NEAR,
     keys: Sequence[str] = ("query",),
     window: int = WINDOW,
 ) -> DataFrame:
@@ -44,14 +52,13 @@ def diverse_top_k(
     columns = ["docid", "score", "title", *(name for name in scores.columns if name not in (*keys, "docid", "score"))]
     window = max(window, k)
     lists = _hit_lists(rank_results(scores, titles, window, keys), keys, columns)
-    lists = lists.withColumn("more", F.size("hits") == window)
+    lists = lists.selectExpr("*", f"size(hits) = {window:d} AS more")
     finished = []
     while True:
         # Only the start of a list is screened; the few walks that go deeper compare with the kept titles directly.
-        screened = lists.withColumn("suspects", earlier_suspects(F.slice("hits.title", 1, k + k // 2), threshold))
-        kept = F.transform(_kept_places(threshold, k), lambda place: F.col("hits")[place])
-        walked = screened.select(*keys, "more", kept.alias("kept"))
-        state = pin(walked.selectExpr(*keys, "kept", f"more AND size(kept) < {k:d} AS open"), open=F.col("open"))
+        screened = lists.withColumn("suspects", earlier_suspects(f"slice(hits.title, 1, {k + k // 2})", threshold))
+        walked = screened.selectExpr(*keys, "more", f"transform({_kept_places(threshold, k)}, i -> hits[i]) AS kept")
+        state = pin(walked.selectExpr(*keys, "kept", f"more AND size(kept) < {k:d} AS open"), open="open")
         finished.append(state.table.where("NOT open"))
         if not state.counts["open"]:
             break
@@ -71,21 +78,18 @@ def suppress_near_duplicates(results: DataFrame, threshold: float = NEAR, depth:
     Returns ``query, original_rank, docid, kept, new_rank, suppressed_by``; ``suppressed_by`` is the best-ranked kept
     hit with a near title.
     """
-    hits, kept = F.col("hits"), F.col("kept_places")
-    walked = _screened_rankings(results, threshold, depth).withColumn("kept_places", _kept_places(threshold, depth))
-
-    def verdict(hit: Column, place: Column) -> Column:
-        rivals = F.array_intersect(F.col("suspects")[place], kept)
-        near = F.filter(rivals, lambda other: is_near(hit["title"], hits[other]["title"], threshold))
-        return F.struct(
-            hit["rank"].cast("int").alias("original_rank"),
-            hit["docid"].alias("docid"),
-            F.array_contains(kept, place).alias("kept"),
-            F.nullif(F.array_position(kept, place).cast("int"), F.lit(0)).alias("new_rank"),
-            F.get(hits, F.get(near, 0))["docid"].alias("suppressed_by"),
-        )
-
-    return walked.select("query", F.inline(F.transform(hits, verdict)))
+    walked = _screened_rankings(results, threshold, depth).selectExpr("*", f"{_kept_places(threshold, depth)} AS places")
+    near = near_sql("hit.title", "hits[other].title", threshold)
+    return walked.selectExpr(
+        "query",
+        f"""inline_outer(transform(hits, (hit, place) -> named_struct(
+            'original_rank', int(hit.rank),
+            'docid', hit.docid,
+            'kept', array_contains(places, place),
+            'new_rank', nullif(int(array_position(places, place)), 0),
+            'suppressed_by', get(hits, get(filter(array_intersect(suspects[place], places), other -> {near}), 0)).docid
+        )))""",
+    )
 
 
 def similar_title_pairs(results: DataFrame, threshold: float = NEAR, depth: int = DEPTH) -> DataFrame:
@@ -95,7 +99,7 @@ def similar_title_pairs(results: DataFrame, threshold: float = NEAR, depth: int
     """
     pairs = _screened_rankings(results, threshold, depth).selectExpr(
         "query",
-        """inline(flatten(transform(suspects, (others, place) ->
+        """inline_outer(flatten(transform(suspects, (others, place) ->
                transform(others, other -> named_struct('higher', hits[other], 'lower', hits[place])))))""",
     )
     measured = pairs.select(
@@ -104,8 +108,7 @@ def similar_title_pairs(results: DataFrame, threshold: float = NEAR, depth: int
         F.col("lower.rank").cast("int").alias("lower_rank"),
         F.col("higher.docid").alias("higher_docid"),
         F.col("lower.docid").alias("lower_docid"),
-        # As a generator the distance is computed once, not again for the filter.
-        F.explode(F.array(title_distance(F.col("higher.title"), F.col("lower.title")))).alias("distance"),
+        title_distance("higher.title", "lower.title").alias("distance"),
     )
     return measured.where(F.col("distance") < threshold)
 
@@ -117,27 +120,19 @@ def rerank_for_variety(results: DataFrame, k: int = 10, variety: float = 0.3, de
     far, the latter with weight ``variety``. Returns ``query, rank, docid, original_rank, gain``.
     """
     lists = _hit_lists(spread(results.where(F.col("rank") <= depth), "query"), ["query"], ["docid", "score", "title"])
-    top_score = F.col("hits")[0]["score"]
-
-    def candidate(hit: Column, distance: Column) -> Column:
-        gain = (1 - variety) * hit["score"] / top_score + variety * distance
-        return F.struct((-level(gain)).alias("level"), hit.alias("hit"), gain.alias("gain"), distance.alias("distance"))
-
-    def pick(state: Column, _: Column) -> Column:
-        best, rest = state["waiting"][0], F.slice(state["waiting"], 2, depth)
-
-        def closer(other: Column) -> Column:
-            distance = title_distance(other["hit"]["title"], best["hit"]["title"])
-            return candidate(other["hit"], F.least(other["distance"], distance))
-
-        picked = F.concat(state["picked"], F.array(best))
-        return F.struct(picked.alias("picked"), F.sort_array(F.transform(rest, closer)).alias("waiting"))
-
-    waiting = F.sort_array(F.transform("hits", lambda hit: candidate(hit, F.lit(1.0))))
-    start = F.struct(F.slice(waiting, 1, 0).alias("picked"), waiting.alias("waiting"))
-    start = start.cast(lists.select(start).schema[0].dataType.simpleString())
-    picks = F.aggregate(F.slice("hits", 1, k), start, pick)["picked"]
-    return lists.select("query", F.posexplode(picks).alias("place", "pick")).selectExpr(
+    gain = f"double({1 - variety}) * item.hit.score / hits[0].score + double({variety}) * item.distance"
+    # Waiting candidates are kept sorted by gain and then by rank, so the next pick is always the first of them.
+    weighed = f"item -> struct(-{level_sql(gain)} AS level, item.hit AS hit, {gain} AS gain, item.distance AS distance)"
+    unpicked = f"sort_array(transform(transform(hits, hit -> struct(hit AS hit, 1D AS distance)), {weighed}))"
+    nearer = f"least(other.distance, {distance_sql('other.hit.title', 'state.waiting[0].hit.title')})"
+    rest = f"transform(slice(state.waiting, 2, {depth:d}), other -> struct(other.hit AS hit, {nearer} AS distance))"
+    picks = f"""aggregate(
+        slice(hits, 1, {k:d}),
+        struct(slice({unpicked}, 1, 0) AS picked, {unpicked} AS waiting),
+        (state, turn) -> struct(concat(state.picked, slice(state.waiting, 1, 1)) AS picked,
+                                sort_array(transform({rest}, {weighed})) AS waiting)
+    ).picked"""
+    return lists.selectExpr("query", f"posexplode_outer({picks}) AS (place, pick)").selectExpr(
         "query", "place + 1 AS rank", "pick.hit.docid", "int(pick.hit.rank) AS original_rank", "pick.gain"
     )
 
@@ -149,30 +144,27 @@ def _hit_lists(ranked: DataFrame, keys: list[str], columns: list[str]) -> DataFr
 
 def _screened_rankings(results: DataFrame, threshold: float, depth: int) -> DataFrame:
     lists = _hit_lists(spread(results.where(F.col("rank") <= depth), "query"), ["query"], ["docid", "title"])
-    return lists.withColumn("suspects", earlier_suspects(F.col("hits.title"), threshold))
-
-
-def _kept_places(threshold: float | Column, limit: int) -> Column:
-    """The places in ``hits`` of the first ``limit`` kept hits, given the ``suspects`` of some leading hits."""
-    hits = F.col("hits")
+    return lists.withColumn("suspects", earlier_suspects("hits.title", threshold))
 
-    def step(kept: Column, place: Column) -> Column:
-        rivals = F.coalesce(F.array_intersect(F.get("suspects", place), kept), kept)
-        repeats = F.exists(rivals, lambda other: is_near(hits[place]["title"], hits[other]["title"], threshold))
-        return F.when((F.size(kept) >= limit) | repeats, kept).otherwise(F.concat(kept, F.array(place)))
 
-    return F.aggregate(F.expr("sequence(0, size(hits) - 1)"), F.expr("cast(array() AS array<int>)"), step)
+def _kept_places(threshold: Threshold, limit: int) -> str:
+    """SQL for the places in ``hits`` of the first ``limit`` kept hits, given the ``suspects`` of some leading hits."""
+    rivals = "coalesce(array_intersect(get(suspects, place), so_far), so_far)"
+    repeats = f"exists({rivals}, other -> {near_sql('hits[place].title', 'hits[other].title', threshold)})"
+    return f"""aggregate(
+        sequence(0, size(hits) - 1),
+        cast(array() AS array<int>),
+        (so_far, place) -> if(size(so_far) >= {limit:d} OR {repeats}, so_far, concat(so_far, array(place))))"""
 
 
 def _still_eligible(
-    scores: DataFrame, titles: DataFrame, unfinished: Pinned, keys: list[str], threshold: float | Column
+    scores: DataFrame, titles: DataFrame, unfinished: Pinned, keys: list[str], threshold: Threshold
 ) -> DataFrame:
     """The hits of unfinished queries, with titles, that are neither kept nor near a kept title."""
     # The optimiser pushes this semi join down to the query terms, so finished queries are not scored again.
     hits = with_titles(lookup_join(scores, unfinished.select(*keys), keys, "left_semi"), titles)
     kept = unfinished.select(*keys, F.col("kept.docid").alias("kept_ids"), F.col("kept.title").alias("kept_titles"))
     unseen = lookup_join(hits, kept, keys).where("NOT array_contains(kept_ids, docid)")
-    title, kept_titles = F.col("title"), F.col("kept_titles")
-    rivals = suspects_among(F.array(title), kept_titles, threshold)[0]
-    repeats = F.exists(rivals, lambda other: is_near(title, kept_titles[other], threshold))
-    return unseen.where(~repeats).select(*hits.columns)
+    screened = unseen.withColumn("suspects", suspects_among("array(title)", "kept_titles", threshold))
+    repeats = f"exists(suspects[0], other -> {near_sql('title', 'kept_titles[other]', threshold)})"
+    return screened.where(f"NOT {repeats}").select(*hits.columns)

@@ -35,9 +35,9 @@ def weigh_queries(corpus: Corpus, batch: QueryBatch) -> Pinned:
     return pin(stats.join(F.broadcast(terms) if batch.terms.is_small else terms, "term"))
 
 
-def query_matches(corpus: Corpus, batch: QueryBatch) -> DataFrame:
+def query_matches(postings: DataFrame, weights: Pinned, scope: Sequence[str] = ()) -> DataFrame:
     """One row per query, article and term that both hold, with every input of the term scores."""
-    return lookup_join(corpus.postings, weigh_queries(corpus, batch), [*corpus.scope, "term"])
+    return lookup_join(postings, weights, [*scope, "term"])
 
 
 def dph_term_scores(matches: DataFrame) -> DataFrame:

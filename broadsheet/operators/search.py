@@ -6,13 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from broadsheet.functions.analyzer import Analyzer
-from broadsheet.functions.relevance import COMPAT, MODES
+from broadsheet.functions.relevance import COMPAT, check_mode
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.functions.titles import NEAR
 from broadsheet.operators.corpus import Corpus, QueryBatch
 from broadsheet.operators.diversity import WINDOW, diverse_top_k
 from broadsheet.operators.ranking import rank_results
-from broadsheet.operators.scoring import query_matches, query_scores, run_scores
+from broadsheet.operators.scoring import query_matches, query_scores, run_scores, weigh_queries
+from broadsheet.staging import Pinned
 
 PAGE_SIZE = 10
 
@@ -35,9 +36,13 @@ class Search:
         """The columns that identify one ranking."""
         return [*self.corpus.scope, "query"]
 
+    @cached_property
+    def weights(self) -> Pinned:
+        return weigh_queries(self.corpus, self.batch)
+
     @cached_property
     def matches(self) -> DataFrame:
-        return query_matches(self.corpus, self.batch)
+        return query_matches(self.corpus.postings, self.weights, self.corpus.scope)
 
     def scores(self, mode: str = COMPAT) -> DataFrame:
         """All hits: ``query, docid, score``."""
@@ -75,7 +80,6 @@ def rank_documents(
     Returns ``query, rank, docid, score, title``; a query without hits has no rows. Raises ``InvalidCorpusError`` if
     an article id is null or repeated.
     """
-    if mode not in MODES:
-        raise ValueError(f"unknown scoring mode {mode!r}; choose one of {', '.join(MODES)}")
+    check_mode(mode)
     search = Search.prepare(articles, queries, analyzer or Analyzer.english(), text=lead_text(paragraphs))
     return search.top(mode, k, threshold)

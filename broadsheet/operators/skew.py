@@ -74,3 +74,9 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "0"))
     return df.repartition(max(cores, configured), *keys)
+
+
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores. A large table is left where it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from broadsheet.operators.corpus import Corpus, QueryBatch
 from broadsheet.operators.search import Search
 from broadsheet.sources.tables import Tables
 from broadsheet.staging import new_path
@@ -12,6 +13,11 @@ def archive_search(tables: Tables, **corpus_options) -> Search:
     return Search.prepare(tables.articles, tables.queries, tables.analyzer, **corpus_options)
 
 
+def whole_vocabulary_search(tables: Tables) -> Search:
+    """The query batch against the archive, with the postings of all terms and not only of those asked for."""
+    return Search(Corpus.analyze(tables.articles, tables.analyzer), QueryBatch.analyze(tables.queries, tables.analyzer))
+
+
 def output_folder(spark: SparkSession, out: str | None, label: str) -> str:
     """The folder that the caller chose, or a new one on shared storage."""
     return new_path(spark, label) if out is None else str(out).rstrip("/")

@@ -35,12 +35,12 @@ class Commit:
 
 
 class Store:
-    """The numbered commits under ``path``. Every commit of a store writes the same tables."""
+    """The numbered commits under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._files = FileSystem(spark, self.path)
+        self._files = FileSystem(spark, str(path))
+        self.path = self._files.qualified(str(path))
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in self._files.glob(f"{self.path}/*/{_MARKER}")]
         self.folders = {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
 
@@ -61,21 +61,41 @@ class Store:
         self._files.create(f"{commit.folder}/{_MARKER}")
         self.folders[number] = commit.folder
 
+    def parts(self, name: str) -> list[str]:
+        """The folders that hold a table, oldest first."""
+        committed = {f"{folder}/{name}" for folder in self.folders.values()}
+        return [part for part in self._files.glob(f"{self.path}/*/{name}") if part in committed]
+
     def read(self, name: str, schema: str) -> DataFrame:
-        """The rows that all commits together wrote to a table; none before the first commit."""
-        if self.is_empty:
-            return self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
-        return self.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for folder in self.folders.values()))
+        """The rows that all commits together wrote to a table."""
+        return self._read(self.parts(name), schema)
 
     def read_latest(self, name: str, schema: str) -> DataFrame:
-        """A table that each commit writes in full."""
-        return self.spark.read.schema(schema).parquet(f"{self._latest()}/{name}")
+        """The newest state of a table that commits write in full."""
+        return self._read(self.parts(name)[-1:], schema)
+
+    def unseen(self, rows: DataFrame, name: str, key: str, time: str) -> DataFrame:
+        """Those of ``rows`` whose ``key`` a table does not hold yet.
+
+        Rows with one key must have one ``time``. Only stored rows within the time span of ``rows`` are then read, so
+        repeats are recognised however late they come, without any state that must fit in memory.
+        """
+        if not self.parts(name):
+            return rows
+        first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).collect()[0]
+        if first is None:
+            return rows
+        stored = self.read(name, rows.select(key, time).schema.toDDL())
+        nearby = stored.where(F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        return rows.join(nearby.select(key), key, "left_anti").select(*rows.columns)
 
     def facts(self) -> dict:
         """The facts of the latest commit."""
-        return json.loads(self._files.read(f"{self._latest()}/{_FACTS}"))
-
-    def _latest(self) -> str:
         if self.is_empty:
             raise FileNotFoundError(f"{self.path} holds nothing complete")
-        return self.folders[max(self.folders)]
+        return json.loads(self._files.read(f"{self.folders[max(self.folders)]}/{_FACTS}"))
+
+    def _read(self, parts: list[str], schema: str) -> DataFrame:
+        if parts:
+            return self.spark.read.schema(schema).parquet(*parts)
+        return self.spark.sql(f"SELECT inline(array(cast(NULL AS struct<{schema}>))) LIMIT 0")

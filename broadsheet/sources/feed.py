@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.operators.skew import first_rows
+from broadsheet.sources.commits import Commit, Store
 from broadsheet.sources.files import with_article
 from broadsheet.sources.schemas import ARTICLE_FIELDS
 from broadsheet.staging import stage
@@ -37,6 +39,11 @@ class Deliveries:
         bad_line = F.when(F.col("fault").isNotNull(), F.col("json_line")).alias("bad_line")
         return cls(stage(parsed.select("delivery_id", "sent_at", "fault", bad_line, "id", *fields), "deliveries"))
 
+    @classmethod
+    def for_search(cls, feed: DataFrame, paragraphs: int = LEAD_PARAGRAPHS) -> "Deliveries":
+        """The deliveries with only their ``title`` and their searched ``text``."""
+        return cls.parse(feed, ["title", lead_text(paragraphs).alias("text")])
+
     def valid(self) -> DataFrame:
         """Every delivery of an article with an id, copies included: ``delivery_id, sent_at, id`` and the fields."""
         return self.rows.where("fault IS NULL").drop("fault", "bad_line")
@@ -55,6 +62,10 @@ class Deliveries:
         """Write the rejected deliveries to a new folder."""
         self.rejected().write.parquet(path)
 
+    def add_to_quarantine(self, store: Store, commit: Commit) -> None:
+        """Append to a store's table ``quarantine`` the rejected deliveries that it does not hold yet."""
+        commit.write("quarantine", store.unseen(self.rejected(), "quarantine", "delivery_id", "sent_at"))
+
     def verdicts(self) -> DataFrame:
         """``delivery_id, docid, status``: ``malformed``, ``no_id``, ``superseded`` or ``current``."""
         marks = self.rows.selectExpr("delivery_id", "if(fault IS NULL, id, NULL) AS docid", "fault", "false AS won")

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from broadsheet.sources.schemas import ARTICLE
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-
 
 def read_queries(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 text file, or a folder of them, with one query per line: ``query, n_lines``."""
@@ -44,26 +42,26 @@ def with_article(lines: DataFrame, text: str) -> DataFrame:
     JSON text, and a missing date becomes 0.
     """
     # A generator keeps the optimiser from copying the parse into every filter and column that uses the article.
-    return lines.select("*", F.explode_outer(_parse(F.col(text))).alias("article"))
+    return lines.select("*", F.explode_outer(_parse(text)).alias("article"))
 
 
-def _parse(line: Column) -> Column:
+def _parse(line: str) -> Column:
     """An array that holds the line's article, or a null in its place.
 
     ``from_json`` stops at the end of the first value and so accepts trailing garbage. The line is therefore parsed
     as the first element of a list whose second element, a checksum, is only reached if nothing else lies between.
     """
-    checksum = F.xxhash64(line)
-    wrapped = F.concat(F.lit('{"found":['), line, F.lit(',{"published_date":'), checksum.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(wrapped, f"found array<struct<{ARTICLE}>>, error string", _STRICT_JSON)
+    wrapped = f"""concat('{{"found":[', {line}, ',{{"published_date":', string(xxhash64({line})), '}}]}}')"""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+    parsed = F.expr(f"array(from_json({wrapped}, 'found array<struct<{ARTICLE}>>, error string', {strict}))")
 
     def unwrap(result: Column) -> Column:
         found = result["found"]
-        article = F.get(found, 0)
-        sound = result["error"].isNull() & (F.size(found) == 2) & (F.get(found, 1)["published_date"] == checksum)
+        article, checksum = F.get(found, 0), F.get(found, 1)["published_date"]
+        sound = result["error"].isNull() & (F.size(found) == 2) & (checksum == F.xxhash64(line))
         return F.when(sound, article.withField("published_date", F.coalesce(article["published_date"], F.lit(0))))
 
-    return F.transform(F.array(parsed), unwrap)
+    return F.transform(parsed, unwrap)
 
 
 def as_json(value: Column | str) -> Column:

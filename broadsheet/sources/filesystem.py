@@ -10,6 +10,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, as listings return it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
 

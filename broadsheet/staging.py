@@ -77,7 +77,7 @@ class Pinned:
         return Pinned(self.table.where(condition), self.rows, self.bytes)
 
 
-def pin(df: DataFrame, **conditions: Column) -> Pinned:
+def pin(df: DataFrame, **conditions: str) -> Pinned:
     """Checkpoint ``df`` and measure it in the same pass, also counting the rows that meet each named condition."""
     shared_folder(df.sparkSession)
     width = " + ".join(_width(f"`{column.name}`", column.dataType) for column in df.schema)
@@ -86,7 +86,7 @@ def pin(df: DataFrame, **conditions: Column) -> Pinned:
         observation,
         F.expr("count(1) AS rows"),
         F.expr(f"coalesce(sum({width}), 0) AS bytes"),
-        *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()),
     ).checkpoint()
     measured = observation.get
     return Pinned(table, measured["rows"], measured["bytes"], {name: measured[name] for name in conditions})
