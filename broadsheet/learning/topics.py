@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +85,8 @@ class Topics:
         embedded = stage(space.embed(use_all_cores(corpus.documents.select("docid", "counts")), keywords), "vectors")
         if not len(space.terms):
             return cls(space, np.zeros((1, space.dimensions)), embedded)
-        means = KMeans(featuresCol="vector", k=count, maxIter=_KMEANS_ITERATIONS, seed=SEED)
-        centres = np.array(means.fit(embedded.where("vector IS NOT NULL").select("vector")).clusterCenters())
+        points = embedded.where("vector IS NOT NULL").select(array_to_vector(F.col("vector")).alias("features"))
+        centres = np.array(KMeans(k=count, maxIter=_KMEANS_ITERATIONS, seed=SEED).fit(points).clusterCenters())
         return cls(space, centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12), embedded)
 
     def assigned(self) -> DataFrame:
