@@ -13,7 +13,7 @@ from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import COMPAT, MODES
 from broadsheet.functions.text import LEAD_PARAGRAPHS
 from broadsheet.functions.titles import NEAR
-from broadsheet.operators.search import PAGE_SIZE
+from broadsheet.operators.diversity import PAGE_SIZE
 from broadsheet.plans.file_search import search_files_to_reports
 
 

@@ -1,0 +1,38 @@
+"""Applying a naive Bayes model to term counts."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from broadsheet.functions.vectors import known_terms
+
+
+def likeliest_class(
+    counts: str, trained_as: str, classes: pa.Array, sizes: np.ndarray, terms: pa.Array, holders: np.ndarray
+) -> Column:
+    """The likeliest of ``classes`` for a text; null if no other text was there to learn from.
+
+    ``sizes`` counts the training texts by class and ``holders`` by class and term. A text with a ``trained_as`` class
+    is first taken out of those counts. Each class's term distribution is mixed half and half with that of all classes.
+    """
+
+    def classify(entries: pa.Array, labels: pa.Array) -> pa.Array:
+        rows, ids, _ = known_terms(entries, terms)
+        label = pc.index_in(labels, classes).fill_null(-1).to_numpy()
+        n_terms = np.bincount(rows, minlength=len(entries))
+
+        def share(held: np.ndarray, counted: np.ndarray) -> np.ndarray:
+            return (held[ids] - counted[rows]) / (held.sum() - counted * n_terms).clip(1)[rows]
+
+        overall = share(holders.sum(axis=0), label >= 0).clip(1e-30)
+        best, choice = np.full(len(entries), -np.inf), np.zeros(len(entries), int)
+        for number, size in enumerate(sizes):
+            own = label == number
+            evidence = np.bincount(rows, np.log1p(share(holders[number], own) / overall), len(entries))
+            support = np.where(size > own, np.log((size - own).clip(1)) + evidence, -np.inf)
+            best, choice = np.maximum(support, best), np.where(support > best, number, choice)
+        return classes.take(pa.array(choice, mask=np.isneginf(best)))
+
+    return F.arrow_udf(classify, "string")(counts, trained_as)

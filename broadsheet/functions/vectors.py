@@ -20,8 +20,8 @@ def vector_sum(vector: str, weight: str, size: int) -> Column:
 
 
 def unit(vector: str) -> Column:
-    """The vector scaled to length 1."""
-    return F.expr(f"transform({vector}, x -> try_divide(x, sqrt(aggregate({vector}, 0D, (sum, y) -> sum + y * y))))")
+    """The vector scaled to length 1; a zero vector stays zero."""
+    return F.expr(f"transform({vector}, x -> float(x / sqrt(aggregate({vector}, 1e-24D, (sum, y) -> sum + y * y))))")
 
 
 def nearest(vector: Column | str, centres: np.ndarray, count: int) -> Column:
@@ -36,53 +36,65 @@ def nearest(vector: Column | str, centres: np.ndarray, count: int) -> Column:
     return F.arrow_udf(nearest_centres, "array<int>")(vector)
 
 
-def projection(counts: Column | str, terms: pa.Array, idf: np.ndarray, basis: np.ndarray, keywords: int) -> Column:
-    """``struct<vector, keywords>``: a text's unit vector in ``basis`` (null if it has none) and its heaviest terms."""
+def projection(
+    counts: Column | str, terms: pa.Array, idf: np.ndarray, basis: np.ndarray, origin: np.ndarray, keywords: int
+) -> Column:
+    """``struct<vector, keywords>``: a text's direction from ``origin`` in ``basis``, and its heaviest terms by tf-idf.
+
+    The vector is null if the text holds none of ``terms``.
+    """
 
     def project(entries: pa.Array) -> pa.Array:
-        rows, ids, weights = _weigh(entries, terms, idf)
-        vectors = _multiply(rows, ids, weights, basis, len(entries)).T
-        lengths = np.linalg.norm(vectors, axis=1)
-        known = lengths > 0
-        values = pa.array((vectors[known] / lengths[known, None]).astype(np.float32).ravel())
+        rows, ids, weights, tf = _weigh(entries, terms, idf)
+        vectors = _multiply(rows, ids, weights, basis, len(entries)).T - origin
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
+        known = np.bincount(rows, minlength=len(entries)) > 0
+        values = pa.array((vectors / lengths)[known].astype(np.float32).ravel())
         vector = pa.ListArray.from_arrays(np.append(0, np.cumsum(known * len(basis))), values, mask=pa.array(~known))
-        order = np.lexsort((ids, -weights, rows)) if keywords else np.arange(0)
+
+        order = np.lexsort((ids, -weights * tf, rows)) if keywords else np.arange(0)
         best = order[np.arange(len(order)) - np.searchsorted(rows, rows[order]) < keywords]
-        heaviest = pa.ListArray.from_arrays(np.searchsorted(rows[best], np.arange(len(entries) + 1)), terms.take(ids[best]))
+        starts = np.searchsorted(rows[best], np.arange(len(entries) + 1))
+        heaviest = pa.ListArray.from_arrays(starts, terms.take(ids[best]))
         return pa.StructArray.from_arrays([vector, heaviest], names=["vector", "keywords"])
 
     return F.arrow_udf(project, "struct<vector: array<float>, keywords: array<string>>")(counts)
 
 
 def gram_product(terms: pa.Array, idf: np.ndarray, basis: np.ndarray) -> Callable:
-    """For ``mapInArrow`` over ``counts``: a partition's share of A'A times ``basis``, A being the tf-idf matrix.
+    """For ``mapInArrow`` over ``counts``: a partition's share of A'A times ``basis``, A being the article-term matrix.
 
-    Yields ``id int, vector array<float>``, one row per term.
+    Yields ``id int, vector array<float>`` per term. The vector has one more element at its end: the term's sum in A.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(basis.shape)
+        total = np.zeros((len(basis) + 1, len(terms)))
         for batch in batches:
-            rows, ids, weights = _weigh(batch["counts"], terms, idf)
-            total += _multiply(ids, rows, weights, _multiply(rows, ids, weights, basis, len(batch)), len(terms))
-        seen = np.flatnonzero(total.any(axis=0))
+            rows, ids, weights, _ = _weigh(batch["counts"], terms, idf)
+            projected = np.vstack([_multiply(rows, ids, weights, basis, len(batch)), np.ones(len(batch))])
+            total += _multiply(ids, rows, weights, projected, len(terms))
+        seen = np.flatnonzero(total[-1])
         values = pa.array(total[:, seen].T.astype(np.float32).ravel())
-        vectors = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * len(basis), values)
+        vectors = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * len(total), values)
         yield pa.record_batch({"id": pa.array(seen, pa.int32()), "vector": vectors})
 
     return multiply
 
 
-def _weigh(counts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A batch as a sparse matrix of tf-idf rows of length 1: row numbers, term numbers and values."""
+def known_terms(counts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of a batch of term counts that are among ``terms``: row numbers, term numbers and counts."""
     entries = counts.flatten()
     ids = pc.index_in(entries.field("term"), terms).fill_null(-1).to_numpy().astype(np.int64)
     known = ids >= 0
-    rows, ids = counts.value_parent_indices().to_numpy()[known], ids[known]
-    weights = (1 + np.log(entries.field("tf").to_numpy()[known])) * idf[ids]
-    return rows, ids, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
+    return counts.value_parent_indices().to_numpy()[known], ids[known], entries.field("tf").to_numpy()[known]
+
+
+def _weigh(counts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A batch as a sparse matrix of idf weights in rows of length 1: row numbers, term numbers, values and counts."""
+    rows, ids, tf = known_terms(counts, terms)
+    return rows, ids, idf[ids] / np.sqrt(np.bincount(rows, idf[ids] ** 2))[rows], tf
 
 
-def _multiply(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, dense: np.ndarray, size: int) -> np.ndarray:
-    """A sparse matrix times each row of ``dense``."""
-    return np.stack([np.bincount(targets, weights * row.take(sources), size) for row in dense])
+def _multiply(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
+    """A sparse matrix times each vector of ``dense``."""
+    return np.stack([np.bincount(rows, values * vector.take(columns), height) for vector in dense])

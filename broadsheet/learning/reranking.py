@@ -51,7 +51,7 @@ def article_fields() -> list[str | Column]:
 def candidates(search: Search, depth: int = DEPTH) -> DataFrame:
     """Each query's first ``depth`` exact hits, with ``original_rank`` and all that the features are made of."""
     evidence = [F.expr("sum(qtf / n_terms) AS coverage"), F.expr("sum(tf * qtf / n_terms) AS mean_tf")]
-    ranked = rank_results(query_scores(search.matches, EXACT, also=evidence), k=depth)
+    ranked = rank_results(query_scores(search.matches_by_article, EXACT, also=evidence), k=depth)
     documents = search.corpus.documents.select("docid", "title", "dl", "type", "published_date", "section")
     return pin(ranked.withColumnRenamed("rank", "original_rank").join(documents, "docid")).table
 
@@ -72,7 +72,8 @@ class Reranker:
         judged = hits.join(labels.select("query").distinct(), "query").join(labels, ["query", "docid"], "left")
         values = _with_features(judged, types).selectExpr("*", "pow(2, coalesce(label, 0)) - 1 AS gain")
         centred = ", ".join(f"{name} - avg({name}) {_QUERY}" for name in [*(f"x_{name}" for name in names), "gain"])
-        rows = values.selectExpr(f"{_FOLD} AS fold", f"array({centred}) AS x").selectExpr("*", "posexplode(x) AS (i, xi)")
+        rows = values.selectExpr(f"{_FOLD} AS fold", f"array({centred}) AS x")
+        rows = rows.selectExpr("*", "posexplode(x) AS (i, xi)")
         products = ", ".join(f"sum(xi * x[{j}])" for j in range(len(names) + 1))
 
         moments = np.zeros((FOLDS, len(names) + 1, len(names) + 1))

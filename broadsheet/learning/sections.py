@@ -1,84 +1,79 @@
 """Predicting an article's section from its terms with naive Bayes.
 
-The model is a table of counts, so it may be as large as the vocabulary and have any number of sections. Counts can
-also be taken back: each labelled article is predicted by exactly the model that all the others would have given.
+Training is one aggregation that counts, per term and section, the articles that hold the term. Counts can also be taken
+back, so each labelled article is predicted by exactly the counts that all the others would have given, and no model is
+trained twice.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
+from broadsheet.functions.bayes import likeliest_class
 from broadsheet.operators.corpus import count_terms, postings_of
-from broadsheet.operators.skew import lookup_join, spread
+from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.commits import Store
-from broadsheet.staging import pin, stage
+from broadsheet.staging import pin
 
-_COUNTS = "term string, candidate string, holders bigint, df bigint, articles bigint, postings bigint"
+# The model is sent to every task. It knows the commonest sections, and as many of the commonest terms as fit.
+MAX_SECTIONS = 1024
+MAX_CELLS = 1 << 22
+MAX_TERMS = 1 << 15
+
+_COUNTS = "term string, section string, holders bigint"
+_SIZES = "section string, articles bigint"
 
 
 @dataclass(frozen=True)
 class SectionModel:
-    """``counts`` says, per term and ``candidate`` section, how many of the section's articles are ``holders`` of the
-    term, beside the term's ``df`` and the section's ``articles`` and ``postings``. ``largest`` holds the two largest
-    sections and their sizes, for articles without a known term.
-    """
+    """``holders`` counts articles by section and term, and ``sizes`` by section."""
 
     analyzer: Analyzer
-    counts: DataFrame
-    all_postings: int
-    largest: list[tuple[str, int]]
+    sections: pa.Array
+    sizes: np.ndarray
+    terms: pa.Array
+    holders: np.ndarray
 
     @classmethod
     def fit(cls, documents: DataFrame, analyzer: Analyzer, path: str) -> "SectionModel":
-        """Learn from the rows of a ``count_terms`` table that have a ``section``, and save the model at ``path``."""
-        labelled = documents.where("section IS NOT NULL").withColumnRenamed("section", "candidate")
-        sizes = pin(labelled.groupBy("candidate").agg(F.expr("count(*) articles"), F.expr("sum(size(counts)) postings")))
-        holders = postings_of(labelled, "candidate").groupBy("term", "candidate").agg(F.count("*").alias("holders"))
-        counts = lookup_join(holders.selectExpr("*", "sum(holders) OVER (PARTITION BY term) AS df"), sizes, ["candidate"])
+        """Learn from the rows of a ``count_terms`` table that have a ``section``, and save the model at ``path``.
+
+        The terms are chosen without looking at sections.
+        """
+        sizes = documents.where("section IS NOT NULL").groupBy("section").agg(F.count("*").alias("articles"))
+        sizes = pin(sizes.orderBy(F.desc("articles"), "section").limit(MAX_SECTIONS))
+        counts = pin(postings_of(documents, "section").groupBy("term", "section").agg(F.count("*").alias("holders")))
+        shared = counts.table.groupBy("term").agg(F.sum("holders").alias("df")).where("df > 1")
+        terms = pin(shared.orderBy(F.desc("df"), "term").limit(min(MAX_CELLS // max(sizes.rows, 1), MAX_TERMS)))
+        chosen = lookup_join(lookup_join(counts.table, terms, ["term"], "left_semi"), sizes, ["section"], "left_semi")
         with Store(documents.sparkSession, path).commit() as commit:
-            commit.write("counts", counts)
-            commit.facts = {
-                "analyzer": analyzer.to_settings(),
-                "all_postings": sizes.table.selectExpr("coalesce(sum(postings), 0)").collect()[0][0],
-                "largest": sizes.table.drop("postings").orderBy(F.desc("articles"), "candidate").take(2),
-            }
+            commit.write("sizes", sizes.table)
+            commit.write("counts", chosen)
+            commit.facts = {"analyzer": analyzer.to_settings()}
         return cls.load(documents.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SectionModel":
         store = Store(spark, path)
-        facts, counts = store.facts(), store.read_latest("counts", _COUNTS)
-        return cls(Analyzer.from_settings(facts["analyzer"]), counts, facts["all_postings"], facts["largest"])
+        sizes = store.read_latest("sizes", _SIZES).toArrow().sort_by("section")
+        counts = store.read_latest("counts", _COUNTS).toArrow()
+        sections, terms = sizes["section"].combine_chunks(), counts["term"].combine_chunks().dictionary_encode()
+        holders = np.zeros((len(sections), len(terms.dictionary)))
+        holders[pc.index_in(counts["section"], sections).to_numpy(), terms.indices.to_numpy()] = counts["holders"]
+        analyzer = Analyzer.from_settings(store.facts()["analyzer"])
+        return cls(analyzer, sections, sizes["articles"].to_numpy(), terms.dictionary, holders)
 
     def predict(self, articles: DataFrame) -> DataFrame:
         """``docid, predicted_section`` for articles that the model was not trained on."""
-        documents = stage(count_terms(articles, self.analyzer, carry=[F.expr("string(NULL) AS section")]), "documents")
+        documents = count_terms(articles, self.analyzer, carry=[F.expr("string(NULL) AS section")])
         return self.predict_held_out(documents).drop("section")
 
     def predict_held_out(self, documents: DataFrame) -> DataFrame:
-        """``docid, section, predicted_section`` for the table that was given to ``fit``.
-
-        A section's term distribution is mixed half and half with that of all sections, so a term that a section lacks
-        adds nothing and only existing counts need to be joined.
-        """
-        postings = postings_of(spread(documents, "docid"), "section", "size(counts) AS distinct_terms")
-        evidence = lookup_join(postings, pin(self.counts), ["term"]).selectExpr(
-            "*", "int(section <=> candidate) AS own", "int(section IS NOT NULL) AS trained"
-        )
-        in_section = "(holders - own) / (postings - own * distinct_terms)"
-        overall = f"(df - trained) / ({self.all_postings:d} - trained * distinct_terms)"
-        support = evidence.where("holders > own").groupBy("docid", "candidate")
-        support = support.agg(F.expr(f"ln(max(articles - own)) + sum(ln(1 + ({in_section}) / ({overall}))) AS support"))
-        best = support.groupBy("docid").agg(F.expr("min(struct(-round(support, 9), candidate)).candidate AS best"))
-        predicted = F.coalesce("best", self._commonest_other()).alias("predicted_section")
-        return documents.select("docid", "section").join(best, "docid", "left").select("docid", "section", predicted)
-
-    def _commonest_other(self):
-        """The largest section when the article's own label is not counted; null if no other label exists."""
-        choice, most = F.lit(None).cast("string"), F.lit(0)
-        for name, size in self.largest:
-            others = size - F.col("section").eqNullSafe(name).cast("int")
-            choice, most = F.when(others > most, name).otherwise(choice), F.greatest(others, most)
-        return choice
+        """``docid, section, predicted_section`` for the table that was given to ``fit``."""
+        predicted = likeliest_class("counts", "section", self.sections, self.sizes, self.terms, self.holders)
+        return documents.select("docid", "section", predicted.alias("predicted_section"))

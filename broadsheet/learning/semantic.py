@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import dot, nearest, unit, vector_sum
 from broadsheet.learning.topics import Topics
-from broadsheet.operators.diversity import diverse_top_k
-from broadsheet.operators.search import PAGE_SIZE, Search
-from broadsheet.operators.skew import lookup_join
-from broadsheet.staging import pin
+from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
+from broadsheet.operators.search import Search
+from broadsheet.operators.skew import lookup_join, restricted
+from broadsheet.staging import Pinned, pin
 
 PROBES = 6
+_SHARPNESS = 4
 
 
 def topic_count(n_docs: int) -> int:
@@ -23,30 +24,40 @@ def topic_count(n_docs: int) -> int:
 def query_vectors(search: Search, topics: Topics) -> DataFrame:
     """``query, wanted``: the unit vector of each query that has a term in an embedded article.
 
-    A term lies where the articles that hold it lie, which also places names too rare to have shaped the space. A query
-    is the sum of its terms, the rarer ones weighing more.
+    A query lies where the articles that hold its terms lie, which also places names too rare to have shaped the space.
+    Each term has a say that grows with its rarity. The mean is then taken again with more weight on the articles that
+    agree with it, so that passing mentions in other subjects fade.
     """
     size = topics.space.dimensions
-    held = lookup_join(search.corpus.postings, search.weights.select("term"), ["term"], "left_semi")
-    uses = held.join(topics.embedded.where("vector IS NOT NULL"), "docid").selectExpr("*", "1 + ln(tf) AS weight")
-    meanings = uses.groupBy("term").agg(vector_sum("vector", "weight", size).alias("total"))
-    terms = search.weights.table.join(meanings.select("term", unit("total").alias("meaning")), "term")
-    terms = terms.selectExpr("query", "meaning", "qtf * ln((n_docs + 1) / df) AS weight")
-    summed = terms.groupBy("query").agg(vector_sum("meaning", "weight", size).alias("total"))
-    return summed.select("query", unit("total").cast("array<float>").alias("wanted"))
+    says = search.matches.selectExpr("query", "docid", "qtf * (1 + ln(tf)) * ln((n_docs + 1) / df) / df AS weight")
+    holders = says.join(topics.embedded.where("vector IS NOT NULL"), "docid")
+
+    def mean(weighted: DataFrame) -> DataFrame:
+        summed = weighted.groupBy("query").agg(vector_sum("vector", "weight", size).alias("total"))
+        return summed.select("query", unit("total").alias("wanted"))
+
+    agreement = F.pow(F.greatest(dot("wanted", "vector", size), F.lit(0.0)), _SHARPNESS)
+    return mean(lookup_join(holders, pin(mean(holders)), ["query"]).withColumn("weight", agreement))
 
 
 def semantic_search(search: Search, topics: Topics, k: int = PAGE_SIZE, probes: int = PROBES) -> DataFrame:
     """The ``k`` articles closest to each query by cosine, without near-duplicate titles.
 
     A query meets all articles of the ``probes`` topics nearest to it, in an equi-join on the topic. Returns
-    ``query, rank, docid, score, title, shared_terms``; the last counts the query's distinct terms that the article holds.
+    ``query, rank, docid, score, title, shared_terms``; the last counts the query's terms that the article holds.
     """
+    search = Search(search.corpus.narrowed_to(search.batch), search.batch)
     routed = query_vectors(search, topics).withColumn("topics", nearest("wanted", topics.centres, probes))
     routed = pin(routed.select("query", "wanted", F.explode_outer("topics").alias("topic")))
-    pairs = lookup_join(topics.assigned().select("docid", "vector", "topic"), routed, ["topic"])
-    scores = pairs.select("query", "docid", dot("wanted", "vector", topics.space.dimensions).alias("score"))
-    results = pin(diverse_top_k(scores, search.corpus.titles, k))
+
+    def scores(queries: Pinned) -> DataFrame:
+        pairs = lookup_join(topics.assigned().select("docid", "vector", "topic"), queries, ["topic"])
+        return pairs.select("query", "docid", dot("wanted", "vector", topics.space.dimensions).alias("score"))
+
+    def scores_of(queries: Pinned) -> DataFrame:
+        return scores(restricted(routed, queries, ["query"]))
+
+    results = pin(diverse_top_k(scores(routed), search.corpus.titles, k, window=10 * k, scores_of=scores_of))
     shared = lookup_join(search.matches, results.select("query", "docid"), ["query", "docid"], "left_semi")
     shared = shared.groupBy("query", "docid").agg(F.count("*").alias("shared_terms"))
     described = results.table.join(shared, ["query", "docid"], "left").fillna(0, ["shared_terms"])

@@ -42,14 +42,18 @@ class ShardModel:
     def load(cls, spark: SparkSession, path: str) -> "ShardModel":
         store = Store(spark, path)
         facts, terms = store.facts(), store.read_latest("terms", "term string, idf double, vector array<float>")
-        centres = np.array(facts["centres"])
-        space = TermSpace.from_table(terms, centres.shape[1])
-        return cls(Analyzer.from_settings(facts["analyzer"]), space, centres, facts["homes"])
+        space = TermSpace.from_table(terms, np.array(facts["origin"]))
+        return cls(Analyzer.from_settings(facts["analyzer"]), space, np.array(facts["centres"]), facts["homes"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         with Store(spark, path).commit() as commit:
             commit.write("terms", self.space.to_table(spark))
-            commit.facts = {"analyzer": self.analyzer.to_settings(), "centres": self.centres.tolist(), "homes": self.homes}
+            commit.facts = {
+                "analyzer": self.analyzer.to_settings(),
+                "origin": self.space.origin.tolist(),
+                "centres": self.centres.tolist(),
+                "homes": self.homes,
+            }
 
     def assign(self, articles: DataFrame) -> DataFrame:
         """``docid, shard`` for any articles, such as those that arrive later."""
@@ -58,7 +62,8 @@ class ShardModel:
     def assign_embedded(self, embedded: DataFrame) -> DataFrame:
         """``docid, shard`` for articles that already have a ``vector``. An oversized topic is dealt out by id."""
         table = ", ".join(f"array({', '.join(map(str, shards))})" for shards in self.homes)
-        placed = embedded.withColumn("topic", topic_of(self.centres)).selectExpr("docid", f"array({table})[topic] AS homes")
+        placed = embedded.withColumn("topic", topic_of(self.centres))
+        placed = placed.selectExpr("docid", f"array({table})[topic] AS homes")
         return placed.selectExpr("docid", "homes[int(pmod(xxhash64(docid), size(homes)))] AS shard")
 
 

@@ -36,18 +36,23 @@ def result_subtopics(search: Search, topics: Topics, groups: int = 5, label_term
         "query", "spread.topic", "subtopic", "sum(spread.count) OVER (PARTITION BY query, subtopic) AS subtopic_size"
     )
     members = lookup_join(hits, pin(homes), ["query", "topic"])
+    labelled = lookup_join(members, pin(_labels(members, search, groups, label_terms)), ["query", "subtopic"], "left")
+    return labelled.selectExpr(
+        "query", "docid", "score", "subtopic", "subtopic_size", "coalesce(label, array()) AS label"
+    )
+
 
+def _labels(members: DataFrame, search: Search, groups: int, label_terms: int) -> DataFrame:
+    """A keyword's merit is its count in the subtopic times the subtopic's share of its count in all the hits."""
     mentions = members.select("query", "subtopic", F.explode("keywords").alias("term"))
-    mentions = lookup_join(mentions, search.batch.terms.select("query", "term"), ["query", "term"], "left_anti")
-    per_subtopic = ", ".join(f"count_if(subtopic = {number})" for number in range(1, groups + 1))
-    counts = mentions.groupBy("query", "term").agg(F.expr(f"array({per_subtopic}) AS uses"), F.expr("count(*) AS total"))
+    uses = ", ".join(f"count_if(subtopic = {number})" for number in range(1, groups + 1))
+    counts = mentions.groupBy("query", "term").agg(F.expr(f"array({uses}) AS uses"), F.expr("count(*) AS total"))
+    counts = lookup_join(counts, search.batch.terms.select("query", "term"), ["query", "term"], "left_anti")
     merits = counts.selectExpr("query", "term", "total", "posexplode(uses) AS (place, count)").where("count > 0")
-    merits = merits.selectExpr("query", "place + 1 AS subtopic", "term", "count * count / total AS merit")
+    merits = merits.selectExpr("query", "place + 1 AS subtopic", "term", "double(count) * count / total AS merit")
     telling = first_rows(merits, ["query", "subtopic"], [F.desc("merit"), F.col("term")], label_terms, "place")
-    labels = telling.groupBy("query", "subtopic").agg(F.expr("sort_array(collect_list(struct(place, term))).term AS label"))
-    return lookup_join(members, pin(labels), ["query", "subtopic"], "left").selectExpr(
-        "query", "docid", "score", "subtopic", "subtopic_size", "coalesce(label, array()) AS label"
-    )
+    label = F.expr("sort_array(collect_list(struct(place, term))).term AS label")
+    return telling.groupBy("query", "subtopic").agg(label)
 
 
 def _cluster(spread: Column, centres: np.ndarray, groups: int) -> Column:

@@ -23,38 +23,47 @@ DIMENSIONS = 48
 MAX_TERMS = 1 << 15
 SEED = 7
 
-_PASSES = 2
+_PASSES = 4
 _KMEANS_ITERATIONS = 6
+# Rarer terms say nothing about how terms go together, and commoner ones go with everything.
+_TOPICAL = "df BETWEEN 4 AND greatest(n_docs / 10, 100)"
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The commonest ``terms``, their ``idf``, and a ``basis`` with one row per dimension and one column per term."""
+    """``terms`` with their ``idf``, a ``basis`` of one row per dimension, and the ``origin``: the mean article."""
 
     terms: pa.Array
     idf: np.ndarray
     basis: np.ndarray
+    origin: np.ndarray
 
     @classmethod
     def fit(cls, corpus: Corpus, dimensions: int = DIMENSIONS, max_terms: int = MAX_TERMS) -> "TermSpace":
-        shared = corpus.term_stats.where("df > 1").select("term", "df")
-        chosen = shared.orderBy(F.desc("df"), "term").limit(max_terms).toArrow()
+        topical = corpus.term_stats.where(_TOPICAL).select("term", "df")
+        chosen = topical.orderBy(F.desc("df"), "term").limit(max_terms).toArrow()
         terms, idf = chosen["term"].combine_chunks(), np.log((corpus.n_docs + 1) / chosen["df"].to_numpy())
         basis = np.random.default_rng(SEED).standard_normal((dimensions, len(terms)), np.float32)
+        if not len(terms):
+            return cls(terms, idf, basis, np.zeros(dimensions))
         counts = use_all_cores(corpus.documents.select("counts"))
-        for _ in range(_PASSES if len(terms) else 0):
+        for _ in range(_PASSES):
+            width = len(basis) + 1
             shares = counts.mapInArrow(gram_product(terms, idf, basis), "id int, vector array<float>")
-            summed = shares.groupBy("id").agg(vector_sum("vector", "1", len(basis)).alias("vector")).toArrow()
-            product = np.zeros(basis.shape[::-1], np.float32)
-            product[summed["id"].to_numpy()] = as_matrix(summed["vector"], len(basis))
-            basis = np.ascontiguousarray(np.linalg.qr(product).Q.T)
-        return cls(terms, idf, basis)
+            summed = shares.groupBy("id").agg(vector_sum("vector", "1", width).alias("vector")).toArrow()
+            sums = as_matrix(summed.sort_by("id")["vector"], width)
+            mean = sums[:, -1] / corpus.n_docs
+            directions, strengths, _ = np.linalg.svd(sums[:, :-1] - np.outer(sums[:, -1], basis @ mean), False)
+            basis = np.ascontiguousarray(directions.T, np.float32)
+        # Strong directions weigh more, but within a limit, or one flood of copies would drown all subjects.
+        basis *= strengths.clip(max=3 * np.median(strengths))[:, None]
+        return cls(terms, idf, basis, basis @ mean)
 
     @classmethod
-    def from_table(cls, table: DataFrame, dimensions: int) -> "TermSpace":
+    def from_table(cls, table: DataFrame, origin: np.ndarray) -> "TermSpace":
         rows = table.toArrow()
-        basis = np.ascontiguousarray(as_matrix(rows["vector"], dimensions).T)
-        return cls(rows["term"].combine_chunks(), rows["idf"].to_numpy(), basis)
+        basis = np.ascontiguousarray(as_matrix(rows["vector"], len(origin)).T)
+        return cls(rows["term"].combine_chunks(), rows["idf"].to_numpy(), basis, origin)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``term string, idf double, vector array<float>``."""
@@ -67,7 +76,7 @@ class TermSpace:
 
     def embed(self, documents: DataFrame, keywords: int = 0) -> DataFrame:
         """``docid, vector, keywords`` for a ``count_terms`` table. An article without a known term has no vector."""
-        projected = projection("counts", self.terms, self.idf, self.basis, keywords)
+        projected = projection("counts", self.terms, self.idf, self.basis, self.origin, keywords)
         return documents.select("docid", projected.alias("projected")).select("docid", "projected.*")
 
 

@@ -1,7 +1,7 @@
 """The two sides of a search, analysed once: a batch of queries and a corpus with its statistics."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ class InvalidCorpusError(ValueError):
 
 @dataclass(frozen=True)
 class QueryBatch:
-    """Analysed queries. ``terms`` has ``query, term, qtf, n_terms`` and, for ``compat`` scoring, ``n_lines``."""
+    """Analysed queries. ``terms`` has ``query, term, qtf, n_terms, n_lines``."""
 
     terms: Pinned
 
@@ -85,8 +85,9 @@ class Corpus:
         ``text`` is the searched text, by default the title and five paragraphs. ``only`` names the terms whose
         postings are needed. Raises ``InvalidCorpusError`` on a null or repeated id.
         """
-        counted = count_terms(articles, analyzer, text, only, positions, carry=[*scope, "title", *carry])
-        return cls.of_counts(stage(counted, "documents"), scope)
+        counted = count_terms(articles, analyzer, text, only, positions, carry=[*scope, *carry])
+        corpus = cls.of_counts(stage(counted, "documents"), scope)
+        return corpus if only is not None else replace(corpus, term_stats=stage(corpus.term_stats, "terms"))
 
     @classmethod
     def of_counts(cls, documents: DataFrame, scope: Sequence[str] = ()) -> "Corpus":
@@ -101,6 +102,11 @@ class Corpus:
             term_stats = with_totals(term_stats, n_docs, total_terms)
         return cls(documents, postings, term_stats, n_docs, total_terms, tuple(scope))
 
+    def narrowed_to(self, batch: QueryBatch) -> "Corpus":
+        """The corpus with only the postings that ``batch`` needs, staged for a job that reads them several times."""
+        wanted = lookup_join(self.postings, batch.terms.select("term"), ["term"], "left_semi")
+        return replace(self, postings=stage(wanted, "postings"))
+
     @property
     def titles(self) -> DataFrame:
         return self.documents.select(*self.scope, "docid", "title")
@@ -114,9 +120,9 @@ def count_terms(
     positions: bool = False,
     carry: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """One row per article: ``docid``, the carried columns, ``dl`` and ``counts``. See ``Analyzer.counts``."""
+    """One row per article: ``docid, title``, the carried columns, ``dl`` and ``counts``. See ``Analyzer.counts``."""
     analysed = analyzer.counts(lead_text() if text is None else text, only, positions)
-    counted = articles.select(F.col("id").alias("docid"), *carry, analysed.alias("analysed"))
+    counted = articles.select(F.col("id").alias("docid"), "title", *carry, analysed.alias("analysed"))
     return counted.select(*counted.columns[:-1], "analysed.*")
 
 

@@ -20,7 +20,8 @@ def explain_empty_queries(search: Search, queries: DataFrame) -> DataFrame:
     """
     asked = search.batch.terms.table.groupBy("query", "n_terms").agg(F.count("*").alias("n_distinct"))
     known = search.weights.table.groupBy("query").agg(F.count("*").alias("n_known"))
-    totals = search.matches.groupBy("query", "docid").agg(F.sum(F.col("qtf") * term_score(COMPAT)).alias("total"))
+    total = F.sum(F.col("qtf") * term_score(COMPAT)).alias("total")
+    totals = search.matches_by_article.groupBy("query", "docid").agg(total)
     found = totals.groupBy("query").agg(
         F.expr("count(*) AS n_matching"),
         F.expr("count_if(total = double('-inf')) AS n_vetoed"),
@@ -51,7 +52,7 @@ def overfrequent_terms(articles: DataFrame, analyzer: Analyzer, min_uses: int =
     totals = term_totals(postings_of(count_terms(articles, analyzer)))
     common = totals.selectExpr("term", "occurrences", "df", f"{articles.count():d} div occurrences AS max_uses")
     words = postings_of(count_terms(articles, replace(analyzer, stemmed=False))).selectExpr("term AS token").distinct()
-    forms = words.groupBy(analyzer.term("token").alias("term")).agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    forms = words.groupBy(analyzer.term("token").alias("term")).agg(F.expr("sort_array(collect_list(token)) AS tokens"))
     return common.where(F.col("max_uses") < min_uses).join(forms, "term")
 
 

@@ -5,7 +5,7 @@ already kept. A dropped hit suppresses nothing. That is sequential within a quer
 bounded length, with all queries in parallel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,55 +21,72 @@ from broadsheet.functions.titles import (
     suspects_among,
     title_distance,
 )
-from broadsheet.operators.ranking import rank_results, with_titles
-from broadsheet.operators.skew import lookup_join, spread
+from broadsheet.operators.ranking import depths_among, rank_results, with_titles
+from broadsheet.operators.skew import lookup_join, spread, task_count
 from broadsheet.staging import Pinned, pin
 
-WINDOW = 400
+PAGE_SIZE = 10
 DEPTH = 100
 
+_MAX_WINDOW = 400
+# One task merges a query's windows from all partitions; the default window keeps that to about this many rows.
+_MERGED_ROWS = 1_000_000
+
 
 def diverse_top_k(
     scores: DataFrame,
     titles: DataFrame,
-    k: int = 10,
+    k: int = PAGE_SIZE,
     threshold: Threshold = NEAR,
     keys: Sequence[str] = ("query",),
-    window: int = WINDOW,
+    *,
+    window: int | None = None,
+    scores_of: Callable[[Pinned], DataFrame] | None = None,
+    original_rank: bool = False,
 ) -> DataFrame:
     """The first ``k`` kept hits of each query, from any number of hits: ``<keys>, rank, docid, score, title``.
 
-    Further columns of ``scores`` are passed on. ``threshold`` may be an expression over ``keys``.
+    Further columns of ``scores`` are passed on, and ``original_rank`` adds each result's place among all hits of its
+    query. ``threshold`` may be an expression over ``keys``.
 
     Each pass folds only the best ``window`` remaining hits of a query. If they do not fill the ranking, the hits that
     the kept ones rule out are filtered away across the whole cluster, and the next pass continues with the best of the
     rest. That best one is always kept, so there are at most ``k`` passes, even when millions of hits share a title.
-    The result does not depend on ``window``.
+    The result does not depend on ``window``. Later passes read all of ``scores`` again, unless ``scores_of`` can
+    compute just the part that covers a given table of keys.
     """
-    if k < 1 or window < 1:
-        raise ValueError("k and window must be at least 1")
+    if k < 1:
+        raise ValueError("k must be at least 1")
     keys = list(keys)
     columns = ["docid", "score", "title", *(name for name in scores.columns if name not in (*keys, "docid", "score"))]
-    window = max(window, k)
-    lists = _hit_lists(rank_results(scores, titles, window, keys), keys, columns)
-    lists = lists.selectExpr("*", f"size(hits) = {window:d} AS more")
-    finished = []
-    while True:
+    window = max(window or max(min(_MERGED_ROWS // task_count(scores), _MAX_WINDOW), 4 * k), k)
+
+    def walk(lists: DataFrame) -> Pinned:
         # Only the start of a list is screened; the few walks that go deeper compare with the kept titles directly.
-        screened = lists.withColumn("suspects", earlier_suspects(f"slice(hits.title, 1, {k + k // 2})", threshold))
+        screened = lists.withColumn("suspects", earlier_suspects(f"slice(hits.title, 1, {k + k // 2 + 3})", threshold))
         walked = screened.selectExpr(*keys, "more", f"transform({_kept_places(threshold, k)}, i -> hits[i]) AS kept")
-        state = pin(walked.selectExpr(*keys, "kept", f"more AND size(kept) < {k:d} AS open"), open="open")
-        finished.append(state.table.where("NOT open"))
-        if not state.counts["open"]:
-            break
-        unfinished = state.where("open") if state.is_small else pin(state.table.where("open"))
-        remaining = _still_eligible(scores, titles, unfinished, keys, threshold)
+        return pin(walked.selectExpr(*keys, "kept", f"more AND size(kept) < {k:d} AS open"), open="open")
+
+    def rows(states: list[Pinned]) -> DataFrame:
+        lists = reduce(DataFrame.union, (state.table for state in states)).where("NOT open")
+        hits = lists.selectExpr(*keys, "posexplode(kept) AS (place, hit)")
+        depth = ["bigint(hit.rank) AS original_rank"] if original_rank else []
+        return hits.selectExpr(*keys, "place + 1 AS rank", *(f"hit.{name}" for name in columns), *depth)
+
+    first = _hit_lists(rank_results(scores, titles, window, keys), keys, columns)
+    states, deep_scores = [walk(first.selectExpr("*", f"size(hits) = {window:d} AS more"))], []
+    while states[-1].counts["open"]:
+        unfinished = states[-1].where("open") if states[-1].is_small else pin(states[-1].table.where("open"))
+        deep_scores.append(scores_of(unfinished.select(*keys)) if scores_of else scores)
+        remaining = _still_eligible(deep_scores[-1], titles, unfinished, keys, threshold)
         refill = _hit_lists(rank_results(remaining, None, window, keys), keys, columns)
-        lists = unfinished.table.join(refill, keys, "left").selectExpr(
-            *keys, "concat(kept, coalesce(hits, array())) AS hits", f"size(hits) <=> {window:d} AS more"
-        )
-    rows = reduce(DataFrame.union, finished).select(*keys, F.posexplode("kept").alias("place", "hit"))
-    return rows.selectExpr(*keys, "place + 1 AS rank", *(f"hit.{name}" for name in columns))
+        hits, more = "concat(kept, coalesce(hits, array())) AS hits", f"size(hits) <=> {window:d} AS more"
+        states.append(walk(unfinished.table.join(refill, keys, "left").selectExpr(*keys, hits, more)))
+
+    if not (original_rank and deep_scores):
+        return rows(states)
+    deep = rows(states[1:]).drop("original_rank")
+    return rows(states[:1]).union(deep.join(depths_among(deep, deep_scores[0], keys), [*keys, "rank"]))
 
 
 def suppress_near_duplicates(results: DataFrame, threshold: float = NEAR, depth: int = DEPTH) -> DataFrame:
@@ -78,7 +95,8 @@ def suppress_near_duplicates(results: DataFrame, threshold: float = NEAR, depth:
     Returns ``query, original_rank, docid, kept, new_rank, suppressed_by``; ``suppressed_by`` is the best-ranked kept
     hit with a near title.
     """
-    walked = _screened_rankings(results, threshold, depth).selectExpr("*", f"{_kept_places(threshold, depth)} AS places")
+    screened = _screened_rankings(results, threshold, depth)
+    walked = screened.selectExpr("*", f"{_kept_places(threshold, depth)} AS places")
     near = near_sql("hit.title", "hits[other].title", threshold)
     return walked.selectExpr(
         "query",
@@ -113,7 +131,7 @@ def similar_title_pairs(results: DataFrame, threshold: float = NEAR, depth: int
     return measured.where(F.col("distance") < threshold)
 
 
-def rerank_for_variety(results: DataFrame, k: int = 10, variety: float = 0.3, depth: int = 50) -> DataFrame:
+def rerank_for_variety(results: DataFrame, k: int = PAGE_SIZE, variety: float = 0.3, depth: int = 50) -> DataFrame:
     """Pick ``k`` of ranks 1 to ``depth`` by maximal marginal relevance (Carbonell and Goldstein, 1998).
 
     A candidate's gain mixes its score, relative to the top hit's, with its distance from the closest title picked so
@@ -161,10 +179,11 @@ def _still_eligible(
     scores: DataFrame, titles: DataFrame, unfinished: Pinned, keys: list[str], threshold: Threshold
 ) -> DataFrame:
     """The hits of unfinished queries, with titles, that are neither kept nor near a kept title."""
-    # The optimiser pushes this semi join down to the query terms, so finished queries are not scored again.
-    hits = with_titles(lookup_join(scores, unfinished.select(*keys), keys, "left_semi"), titles)
-    kept = unfinished.select(*keys, F.col("kept.docid").alias("kept_ids"), F.col("kept.title").alias("kept_titles"))
-    unseen = lookup_join(hits, kept, keys).where("NOT array_contains(kept_ids, docid)")
+    kept = unfinished.select(*keys, F.expr("kept.docid AS kept_ids"), F.expr("kept.title AS kept_titles"))
+    unseen = with_titles(lookup_join(scores, kept, keys).where("NOT array_contains(kept_ids, docid)"), titles)
+    # Exact copies of a kept title, usually most of what is left, need no screening.
+    is_copy = f"array_contains(kept_titles, title) <=> true AND {near_sql('title', 'title', threshold)}"
+    unseen = unseen.where(f"NOT ({is_copy})")
     screened = unseen.withColumn("suspects", suspects_among("array(title)", "kept_titles", threshold))
     repeats = f"exists(suspects[0], other -> {near_sql('title', 'kept_titles[other]', threshold)})"
-    return screened.where(f"NOT {repeats}").select(*hits.columns)
+    return screened.where(f"NOT {repeats}").select(*scores.columns, "title")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT
 from broadsheet.functions.text import lead_text
-from broadsheet.operators.diversity import diverse_top_k
-from broadsheet.operators.search import PAGE_SIZE, Search
+from broadsheet.operators.diversity import PAGE_SIZE
+from broadsheet.operators.scoring import query_scores
+from broadsheet.operators.search import Search
 
 _SWEEP_WINDOW = 10 * PAGE_SIZE
 
@@ -59,11 +60,15 @@ def sweep_search_settings(
     def per_threshold(rows: DataFrame) -> DataFrame:
         return rows.withColumn("threshold_percent", F.explode(F.lit(list(threshold_percents))))
 
-    variants = F.array(*(F.struct(F.lit(n).alias("n_paragraphs"), lead_text(n).alias("text")) for n in paragraph_counts))
-    texts = articles.select("id", "title", variants.alias("variants")).select("id", "title", F.inline_outer("variants"))
+    variants = [F.struct(F.lit(n).alias("n_paragraphs"), lead_text(n).alias("text")) for n in paragraph_counts]
+    texts = articles.withColumn("variants", F.array(*variants)).select("id", "title", F.inline_outer("variants"))
     search = Search.prepare(texts, queries, analyzer, text=F.col("text"), scope=["n_paragraphs"])
-    scores, threshold = per_threshold(search.scores(EXACT)), F.col("threshold_percent") / 100
-    results = diverse_top_k(scores, search.corpus.titles, PAGE_SIZE, threshold, [*settings, "query"], _SWEEP_WINDOW)
+    results = search.top_by(
+        lambda matches: per_threshold(query_scores(matches, EXACT, search.keys)),
+        extra_keys=["threshold_percent"],
+        threshold="threshold_percent / 100",
+        window=_SWEEP_WINDOW,
+    )
 
     expected = per_threshold(per_count(_ideal_pages(labels)))
     measured = expected.join(_page_measures(results, labels, *settings), [*settings, "query"], "left").fillna(0)
@@ -105,5 +110,5 @@ def _ideal_pages(labels: DataFrame) -> DataFrame:
     counts = counts.selectExpr("*", "sum(count) OVER (PARTITION BY query ORDER BY label DESC) AS last")
     ranks = F.expr(f"filter(sequence(1, {PAGE_SIZE}), rank -> rank > last - count AND rank <= last)")
     gain = F.aggregate(ranks, F.lit(0.0), lambda total, rank: total + _gain(F.col("label"), rank))
-    pages = counts.groupBy("query").agg(F.expr("sum(if(label >= 1, count, 0)) AS n_relevant"), F.sum(gain).alias("ideal"))
-    return pages.where("n_relevant > 0")
+    n_relevant = F.expr("sum(if(label >= 1, count, 0)) AS n_relevant")
+    return counts.groupBy("query").agg(n_relevant, F.sum(gain).alias("ideal")).where("n_relevant > 0")

@@ -3,8 +3,6 @@
 All need a corpus analysed over its whole vocabulary, and use exact scoring.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +38,8 @@ def expand_queries(batch: QueryBatch, feedback: DataFrame) -> QueryBatch:
     mixed = terms.selectExpr(
         "query", "term", f"count / max(count) {per_query} + try_divide(weight, max(weight) {per_query}) AS qtf"
     )
-    return QueryBatch(pin(mixed.where("qtf IS NOT NULL").selectExpr("*", f"sum(qtf) {per_query} AS n_terms")))
+    expanded = mixed.where("qtf IS NOT NULL").selectExpr("*", f"sum(qtf) {per_query} AS n_terms", "1L AS n_lines")
+    return QueryBatch(pin(expanded))
 
 
 def expanded_search(search: Search) -> DataFrame:
@@ -56,11 +55,22 @@ def related_articles(corpus: Corpus, k: int = 5, max_df: int = 50) -> DataFrame:
     """
     distinctive = pin(corpus.term_stats.where(F.col("df").between(2, max_df)))
     postings = lookup_join(corpus.postings, distinctive, ["term"])
-    postings = pin(postings.select("term", "docid", term_score(EXACT).alias("part")))
-    queries = spread(postings.table.selectExpr("term", "docid AS query"), "query")
-    queries = queries.selectExpr("*", "count(*) OVER (PARTITION BY query) AS n_terms")
-    # The article heads its own ranking, where it suppresses every title near its own.
-    score = F.when(F.col("docid") == F.col("query"), math.inf).otherwise(F.sum("part") / F.max("n_terms"))
-    scores = lookup_join(queries, postings, ["term"]).groupBy("query", "docid").agg(score.alias("score"))
-    ranked = diverse_top_k(scores.where("score > 0"), corpus.titles, k + 1, window=3 * (k + 1))
+    holders = F.collect_list(F.struct("docid", term_score(EXACT).alias("part"))).alias("holders")
+    lists = pin(postings.groupBy("term").agg(holders).drop("term")).table
+    asked = lists.selectExpr("explode(holders.docid) AS query", "holders")
+
+    def scores(asked: DataFrame) -> DataFrame:
+        """An article heads its own ranking, where it suppresses every title near its own."""
+        terms = spread(asked, "query").selectExpr("*", "count(*) OVER (PARTITION BY query) AS n_terms")
+        pairs = terms.selectExpr("query", "n_terms", "inline(holders)")
+        score = F.expr("if(docid = query, double('inf'), sum(part) / max(n_terms)) AS score")
+        return pairs.groupBy("query", "docid").agg(score).where("score > 0")
+
+    ranked = diverse_top_k(
+        scores(asked),
+        corpus.titles,
+        k + 1,
+        window=2 * (k + 1),
+        scores_of=lambda articles: scores(lookup_join(asked, articles, ["query"], "left_semi")),
+    )
     return ranked.where("rank > 1").selectExpr("query AS docid", "rank - 1 AS rank", "docid AS related_docid", "score")

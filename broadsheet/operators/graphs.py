@@ -1,10 +1,11 @@
 """Graph jobs: connected components, and PageRank over the links between articles."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +20,14 @@ _HOPS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every end of an edge ``a, b``; the component is named after one of its nodes.
 
-    Each pass contracts what is connected within one Arrow batch to a single node. A node that was seen in several
+    Each pass collapses what is connected within one Arrow batch to a single node. A node that was seen in several
     batches ties their results together, and those ties are the next, much smaller graph. No task ever needs a whole
     component or all neighbours of a node.
     """
     kind = edges.schema["a"].dataType.simpleString()
     levels = []
     while True:
-        stars = edges.mapInArrow(_contraction(seed=len(levels)), f"node {kind}, root {kind}").distinct()
+        stars = edges.mapInArrow(_local_components(seed=len(levels)), f"node {kind}, root {kind}").distinct()
         # A node has at most one row per batch here, whatever its degree.
         labelled = stars.selectExpr("*", "min(root) OVER (PARTITION BY node) AS component")
         level = pin(labelled, ties="root != component")
@@ -44,12 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved.table
 
 
-def _contraction(seed: int):
+def _local_components(seed: int) -> Callable:
     """A function that maps each batch of edges to its nodes and the roots of their components within the batch."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pandas.util import hash_array
-
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
             # All batches prefer the same roots, but in an order that no naming of the nodes can make unlucky.
@@ -63,7 +62,7 @@ def _contraction(seed: int):
             nodes = ends.dictionary.take(by_priority)
             yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    return contract
+    return collapse
 
 
 def link_authority(articles: DataFrame, iterations: int = 20) -> DataFrame:
@@ -72,14 +71,15 @@ def link_authority(articles: DataFrame, iterations: int = 20) -> DataFrame:
     A link in a paragraph leads to every other article at that address. Authority is routed through the addresses, so
     many links to an address with many copies cost their sum and not their product.
 
-    The iteration is linear, so its result is a weighted sum of what an even start sends over 0, 1, 2, ... hops. Each hop
-    touches only the addresses that are still reached, and the weights follow at the end from one total per hop.
+    The iteration is linear, so its result is a weighted sum of what an even start sends over 0, 1, 2, ... hops. Each
+    hop touches only the addresses that are still reached, and the weights follow at the end from one total per hop.
     """
     pages = stage(articles.select(F.col("id").alias("docid"), "article_url", link_targets().alias("targets")), "links")
     n_docs = pages.count()
     copies = pages.where("article_url IS NOT NULL").groupBy(F.col("article_url").alias("url")).count()
     links = lookup_join(pages.selectExpr("docid", "article_url", "explode(targets) AS url"), pin(copies), ["url"])
-    links = links.selectExpr("docid", "url", "url <=> article_url AS own", "count - int(url <=> article_url) AS reached")
+    links = links.selectExpr("*", "url <=> article_url AS own")
+    links = links.selectExpr("docid", "url", "own", "count - int(own) AS reached")
     links = links.where("reached > 0").selectExpr("*", "sum(reached) OVER (PARTITION BY docid) AS out_links")
     links = pin(links).table
 
@@ -116,8 +116,7 @@ def link_authority(articles: DataFrame, iterations: int = 20) -> DataFrame:
 
 def _follow(first_hop: DataFrame, flows: DataFrame, hops: int) -> DataFrame:
     """``pool, amount, hop`` for hops 1 to ``hops``, or until nothing is reached any more."""
-    pinned = pin(flows.where("origin IS NOT NULL AND pool IS NOT NULL"))
-    flows = F.broadcast(pinned.table) if pinned.is_small else pinned.table.hint("merge")
+    flows = pin(flows.where("origin IS NOT NULL AND pool IS NOT NULL")).hinted
     parts = [pin(first_hop.withColumn("hop", F.lit(1)))]
     for start in range(2, hops + 1, _HOPS_PER_CHECKPOINT):
         if not parts[-1].rows:

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
-from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, postings_of, term_totals, with_totals
+from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, term_totals, with_totals
 from broadsheet.operators.search import Search
+from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.commits import Commit, Store
 from broadsheet.sources.feed import Deliveries
 from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced_by
+from broadsheet.staging import pin, stage
 
-_POSTINGS = "term string, docid string, tf bigint, positions array<int>, dl bigint, commit int, bucket int"
+_POSTINGS = "term string, number bigint, tf bigint, positions array<int>, commit int, bucket int"
 _TERMS = "term string, df bigint, occurrences bigint"
 
-_TERMS_PER_BUCKET = 100_000_000
-_MIN_BUCKETS, _MAX_BUCKETS = 8, 4096
+_POSTINGS_PER_FILE = 50_000_000
+_MIN_BUCKETS = 8
 # Up to this many terms are looked up by value; longer lists only choose the buckets to read.
 _MAX_LOOKUP_TERMS = 64
 
@@ -28,8 +30,9 @@ class InvertedIndex:
     """The index under ``path``: tables of postings, terms and documents, the corpus totals and the analysis settings.
 
     Postings lie in folders by a hash of the term and are sorted by term, so a lookup reads one folder and skips most of
-    it. They are range-partitioned by term and article, which spreads even the commonest term over many files. An
-    update adds only the postings of changed articles. Raises ``FileNotFoundError`` unless a build has completed.
+    it. Within a folder they are dealt into files by article, which bounds a file even for a term that every article
+    holds. They name articles by number, which makes them several times smaller than ids would. An update adds only the
+    postings of changed articles. Raises ``FileNotFoundError`` unless a build has completed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,10 +52,11 @@ class InvertedIndex:
         """Index ``articles``. Without ``positions`` the index is smaller but cannot match phrases."""
         store = Store(articles.sparkSession, path)
         with store.commit(0) as commit:
-            corpus = Corpus.analyze(articles, analyzer, text=lead_text(paragraphs), positions=positions)
-            buckets = min(max(corpus.total_terms // _TERMS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+            counted = count_terms(articles, analyzer, lead_text(paragraphs), positions=positions)
+            corpus = Corpus.of_counts(_numbered(counted))
+            buckets = max(corpus.total_terms // _POSTINGS_PER_FILE // _files_per_bucket(corpus.n_docs), _MIN_BUCKETS)
             _document_table(store).write(commit, as_archived(corpus.documents.drop("counts")))
-            postings = _write_postings(commit, corpus.postings, buckets)
+            postings = _write_postings(commit, corpus.documents, corpus.n_docs, buckets)
             commit.write("terms", term_totals(postings).sortWithinPartitions("term"))
             commit.facts = {
                 "n_docs": corpus.n_docs,
@@ -81,47 +85,62 @@ class InvertedIndex:
 
     def postings(self, terms: Collection[str] | None = None) -> DataFrame:
         """``term, docid, tf, positions, dl``: all postings, or a part that includes all those of ``terms``."""
-        reader = self._store.spark.read.schema(_POSTINGS)
-        postings = reduce(DataFrame.union, map(reader.parquet, self._store.parts("postings")))
-        if terms is not None:
-            buckets = {zlib.crc32(term.encode()) % self._facts["buckets"] for term in terms}
-            postings = postings.where(F.col("bucket").isin(sorted(buckets)))
-            if len(terms) <= _MAX_LOOKUP_TERMS:
-                postings = postings.where(F.col("term").isin(sorted(terms)))
-        unused = ["bucket"] if self._facts["positions"] else ["bucket", "positions"]
-        return self._documents.live(postings.drop(*unused))
-
-    def corpus(self, terms: Collection[str] | None = None) -> Corpus:
-        """The index as scoring sees it, good for the given terms or for all."""
+        return self._with_articles(self._stored_postings(terms))
+
+    def corpus(self, batch: QueryBatch | None = None) -> Corpus:
+        """The index as scoring sees it: whole, or with only the postings that ``batch`` needs."""
+        if batch is None:
+            postings = self._stored_postings()
+        else:
+            stored = self._stored_postings(batch.vocabulary)
+            postings = lookup_join(stored, batch.terms.select("term"), ["term"], "left_semi")
         n_docs, total_terms = self._facts["n_docs"], self._facts["total_terms"]
         documents = self._documents.rows().select("docid", "title", "dl")
         term_stats = with_totals(self.terms(), n_docs, total_terms)
-        return Corpus(documents, self.postings(terms).drop("commit"), term_stats, n_docs, total_terms)
+        return Corpus(documents, self._with_articles(postings), term_stats, n_docs, total_terms)
 
     def search(self, queries: DataFrame) -> Search:
         """A batch of queries against the index."""
         batch = QueryBatch.analyze(queries, self.analyzer)
-        return Search(self.corpus(batch.vocabulary), batch)
+        return Search(self.corpus(batch), batch)
 
     def update(self, feed: DataFrame) -> None:
-        """Apply the feed's new and revised articles. Versions that the index already has, or has beaten, are skipped."""
-        arrivals = self._documents.newer(Deliveries.for_search(feed, self._facts["paragraphs"]).current())
-        counted = count_terms(arrivals, self.analyzer, F.col("text"), None, self._facts["positions"], ["title", *VERSION])
+        """Apply the feed's new and revised articles. Versions that the index already has or has beaten are skipped."""
+        facts = self._facts
+        arrivals = self._documents.newer(Deliveries.for_search(feed, facts["paragraphs"]).current())
+        counted = _numbered(count_terms(arrivals, self.analyzer, F.col("text"), None, facts["positions"], VERSION))
+        removed = pin(replaced_by(counted, self._documents.rows()).select("commit", "number", "dl"))
+        totals = revised_totals(facts, counted, removed.table)
         with self._store.commit() as commit:
-            added = self._documents.write(commit, counted)
-            gained = _write_postings(commit, postings_of(added), self._facts["buckets"])
-            terms = revised_term_totals(self.terms(), gained, replaced_by(added, self.postings()))
+            self._documents.write(commit, counted.drop("counts"))
+            n_added = totals["n_docs"] - facts["n_docs"] + removed.rows
+            gained = _write_postings(commit, counted, n_added, facts["buckets"])
+            lost = lookup_join(self._stored_postings(), removed, ["commit", "number"], "left_semi")
+            terms = revised_term_totals(self.terms(), gained, lost)
             commit.write("terms", terms.where("df > 0").sortWithinPartitions("term"))
-            commit.facts = self._facts | revised_totals(self._facts, added, replaced_by(added, self._documents.rows()))
+            commit.facts = facts | totals
         self._facts = commit.facts
 
     def term_changes(self) -> DataFrame:
-        """``term, df, occurrences, df_change, occurrences_change`` for every term held now or when first built."""
+        """``term, df, cf, df_change, cf_change`` for every term held now or when first built; cf counts occurrences."""
         built = self._store.spark.read.schema(_TERMS).parquet(self._store.parts("terms")[0])
-        both = self.terms().join(built.toDF("term", "old_df", "old_occurrences"), "term", "full").fillna(0)
-        return both.selectExpr(
-            "term", "df", "occurrences", "df - old_df AS df_change", "occurrences - old_occurrences AS occurrences_change"
-        )
+        both = self.terms().toDF("term", "df", "cf").join(built.toDF("term", "old_df", "old_cf"), "term", "full")
+        return both.fillna(0).selectExpr("term", "df", "cf", "df - old_df AS df_change", "cf - old_cf AS cf_change")
+
+    def _stored_postings(self, terms: Collection[str] | None = None) -> DataFrame:
+        """Postings by article number, those of replaced versions included."""
+        reader = self._store.spark.read.schema(_POSTINGS)
+        postings = reduce(DataFrame.union, map(reader.parquet, self._store.parts("postings")))
+        if terms is not None:
+            buckets = {zlib.crc32(term.encode()) % self._facts["buckets"] for term in terms}
+            postings = postings.where(F.col("bucket").isin(sorted(buckets)))
+            if len(terms) <= _MAX_LOOKUP_TERMS:
+                postings = postings.where(F.col("term").isin(sorted(terms)))
+        return postings.drop("bucket") if self._facts["positions"] else postings.drop("bucket", "positions")
+
+    def _with_articles(self, postings: DataFrame) -> DataFrame:
+        articles = self._documents.rows().select("commit", "number", "docid", "dl")
+        return postings.join(articles, ["commit", "number"]).drop("commit", "number")
 
 
 def revised_term_totals(totals: DataFrame, gained: DataFrame, lost: DataFrame) -> DataFrame:
@@ -139,10 +158,21 @@ def revised_totals(totals: dict, added: DataFrame, removed: DataFrame) -> dict[s
 
 
 def _document_table(store: Store) -> VersionedTable:
-    return VersionedTable(store, "documents", "title string, dl bigint")
+    return VersionedTable(store, "documents", "number bigint, title string, dl bigint")
+
+
+def _numbered(counted: DataFrame) -> DataFrame:
+    """Give each article a number, and stage the table so that the numbers never change."""
+    return stage(counted.withColumn("number", F.monotonically_increasing_id()), "documents")
+
+
+def _files_per_bucket(n_docs: int) -> int:
+    return n_docs // _POSTINGS_PER_FILE + 1
 
 
-def _write_postings(commit: Commit, postings: DataFrame, buckets: int) -> DataFrame:
-    placed = postings.selectExpr("*", f"{commit.number:d} AS commit", f"int(crc32(term) % {buckets:d}) AS bucket")
-    order = ("bucket", "term", "docid")
-    return commit.write("postings", placed.repartitionByRange(*order).sortWithinPartitions(*order), ["bucket"])
+def _write_postings(commit: Commit, documents: DataFrame, n_docs: int, buckets: int) -> DataFrame:
+    files = _files_per_bucket(n_docs)
+    postings = documents.selectExpr("number", "inline(counts)", f"{commit.number:d} AS commit")
+    postings = postings.selectExpr("*", f"int(crc32(term) % {buckets:d}) AS bucket")
+    dealt = postings.repartitionById(buckets * files, F.expr(f"bucket * {files:d} + pmod(hash(number), {files:d})"))
+    return commit.write("postings", dealt.sortWithinPartitions("bucket", "term"), ["bucket"])

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT, term_score
 from broadsheet.operators.corpus import Corpus, QueryBatch
-from broadsheet.operators.diversity import diverse_top_k
-from broadsheet.operators.search import PAGE_SIZE, Search
+from broadsheet.operators.diversity import PAGE_SIZE
+from broadsheet.operators.search import Search
 from broadsheet.staging import pin
 
 
@@ -15,7 +15,7 @@ def analyze_phrases(queries: DataFrame, analyzer: Analyzer) -> QueryBatch:
     """A batch with one row per term occurrence of each distinct query; ``offset`` is its place in the phrase."""
     phrases = queries.select("query").distinct().withColumn("terms", analyzer.terms("query"))
     terms = phrases.selectExpr("query", "posexplode_outer(terms) AS (offset, term)", "size(terms) AS n_terms")
-    return QueryBatch(pin(terms.where("term IS NOT NULL")))
+    return QueryBatch(pin(terms.where("term IS NOT NULL").selectExpr("*", "1L AS qtf", "1L AS n_lines")))
 
 
 def phrase_search(corpus: Corpus, phrases: QueryBatch, k: int = PAGE_SIZE) -> DataFrame:
@@ -26,14 +26,13 @@ def phrase_search(corpus: Corpus, phrases: QueryBatch, k: int = PAGE_SIZE) -> Da
     """
     if "positions" not in corpus.postings.columns:
         raise ValueError("phrase search needs a corpus or index with positions")
-    matches = Search(corpus, phrases).matches.withColumn("part", term_score(EXACT) / F.col("n_terms"))
-    votes = matches.select("query", "docid", "n_terms", "part", "offset", F.explode("positions").alias("position"))
-    starts = votes.groupBy("query", "docid", "n_terms", F.expr("position - offset")).agg(
-        F.count("*").alias("votes"), F.sum("part").alias("score")
-    )
-    hits = (
-        starts.where("votes = n_terms AND score > 0")
-        .groupBy("query", "docid")
-        .agg(F.max("score").alias("score"), F.count("*").alias("n_occurrences"))
-    )
-    return diverse_top_k(hits, corpus.titles, k)
+    return Search(corpus, phrases).top_by(_phrase_hits, k=k)
+
+
+def _phrase_hits(matches: DataFrame) -> DataFrame:
+    scored = matches.withColumn("part", term_score(EXACT))
+    votes = scored.selectExpr("query", "docid", "n_terms", "part", "offset", "explode(positions) AS position")
+    starts = votes.groupBy("query", "docid", "n_terms", F.expr("position - offset"))
+    starts = starts.agg(F.expr("count(*) AS votes"), F.expr("sum(part) / n_terms AS score"))
+    occurrences = starts.where("votes = n_terms AND score > 0").groupBy("query", "docid")
+    return occurrences.agg(F.expr("max(score) AS score"), F.expr("count(*) AS n_occurrences"))

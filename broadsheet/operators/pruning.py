@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.relevance import EXACT, term_score
 from broadsheet.operators.corpus import Corpus
+from broadsheet.operators.diversity import PAGE_SIZE
 from broadsheet.operators.ranking import rank_results
 from broadsheet.operators.scoring import query_scores
-from broadsheet.operators.search import PAGE_SIZE, Search
+from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.commits import Store
 from broadsheet.staging import SLICE_ROWS, pin, setting

@@ -29,27 +29,22 @@ def with_titles(hits: DataFrame, titles: DataFrame) -> DataFrame:
     return hits.join(titles, [name for name in titles.columns if name != "title"])
 
 
-def with_original_rank(results: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add ``original_rank``: the place of each result among all hits of its query, however deep that is.
+def depths_among(results: DataFrame, scores: DataFrame, keys: Sequence[str] = ("query",)) -> DataFrame:
+    """``<keys>, rank, depth``: the place of each top-k result among all hits of its query, however deep that is.
 
     Nothing is sorted. Each query's results, a short list, go to its hits, and every hit reports the first result
-    that it does not come after; the running count of those reports is the rank.
+    that it does not come after; the running count of those reports is the depth.
     """
-    marks = pin(results.groupBy("query").agg(F.sort_array(F.collect_list(hit_key())).alias("marks")))
-    hits = lookup_join(scores.select("query", hit_key().alias("key")), marks, ["query"])
-    reports = hits.where("key <= element_at(marks, -1)").selectExpr(
-        "query", "size(filter(marks, mark -> mark < key)) + 1 AS rank"
-    )
-    depths = reports.groupBy("query", "rank").count()
-    depths = depths.selectExpr("query", "rank", "sum(count) OVER (PARTITION BY query ORDER BY rank) AS original_rank")
-    return results.join(depths, ["query", "rank"])
+    marks = pin(results.groupBy(*keys).agg(F.sort_array(F.collect_list(hit_key())).alias("marks")))
+    hits = lookup_join(scores.select(*keys, hit_key().alias("hit")), marks, keys).where("hit <= element_at(marks, -1)")
+    reports = hits.groupBy(*keys, F.expr("size(filter(marks, mark -> mark < hit)) + 1 AS rank")).count()
+    return reports.selectExpr(*keys, "rank", f"sum(count) OVER (PARTITION BY {', '.join(keys)} ORDER BY rank) AS depth")
 
 
 def with_articles(results: DataFrame, articles: DataFrame) -> DataFrame:
     """Attach to each result its row of ``articles`` as the struct ``article``, without shuffling the archive."""
     whole = articles.select(F.col("id").alias("docid"), F.struct(*articles.columns).alias("article"))
-    results = pin(results)
-    return whole.join(F.broadcast(results.table) if results.is_small else results.table, "docid")
+    return whole.join(pin(results).hinted, "docid")
 
 
 def nest_rankings(results: DataFrame, articles: DataFrame | None = None) -> DataFrame:

@@ -31,7 +31,9 @@ def cells_of(items: DataFrame) -> DataFrame:
     return items.groupBy("author", "period", "title", "cell").agg(F.expr("min(time) first"), F.expr("max(time) last"))
 
 
-def near_cells(cells: DataFrame, others: DataFrame, span: int, offsets: Sequence[int], threshold: float = NEAR):
+def near_cells(
+    cells: DataFrame, others: DataFrame, span: int, offsets: Sequence[int], threshold: float = NEAR
+) -> DataFrame:
     """``cell, other_cell, distance`` for cells with near titles that hold items at most ``span`` apart.
 
     ``offsets`` are the periods of ``others`` to look in, relative to a cell's own. A cell in both tables pairs with

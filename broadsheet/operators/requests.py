@@ -13,9 +13,10 @@ from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT
 from broadsheet.functions.text import utc_date
 from broadsheet.operators.corpus import Corpus, QueryBatch
+from broadsheet.operators.diversity import PAGE_SIZE
 from broadsheet.operators.index import InvertedIndex
 from broadsheet.operators.ranking import nest_rankings
-from broadsheet.operators.search import PAGE_SIZE, Search
+from broadsheet.operators.search import Search
 from broadsheet.sources.commits import Store
 from broadsheet.staging import pin
 
@@ -41,8 +42,8 @@ class SharedQueries:
         analysed = texts.withColumn("analysed", analyzer.counts("query"))
         bags = analysed.selectExpr(*texts.columns, "analysed.dl AS n_terms", "sort_array(analysed.counts) AS bag")
         signed = pin(bags.selectExpr("*", "left(sha2(to_json(bag), 256), 32) AS signature")).table
-        terms = signed.selectExpr("signature AS query", "inline(bag) AS (term, qtf)", "n_terms").distinct()
-        return cls(signed.drop("bag"), QueryBatch(pin(terms)))
+        terms = signed.selectExpr("signature AS query", "inline(bag) AS (term, qtf)", "n_terms", "1L AS n_lines")
+        return cls(signed.drop("bag"), QueryBatch(pin(terms.distinct())))
 
     def answers(self, corpus: Corpus) -> DataFrame:
         """Each row of ``texts`` with ``hits``, its page of results under exact scoring, which may be empty."""
@@ -60,7 +61,7 @@ def request_counts(requests: DataFrame, *by: Column) -> DataFrame:
 def answer_from_index(index: InvertedIndex, texts: DataFrame) -> DataFrame:
     """Answer each distinct ``query`` of ``texts``, in the ``ANSWERS`` schema."""
     shared = SharedQueries.analyze(texts.select("query"), index.analyzer)
-    return shared.answers(index.corpus(shared.batch.vocabulary)).select("query", "hits")
+    return shared.answers(index.corpus(shared.batch)).select("query", "hits")
 
 
 def answer_log(index: InvertedIndex, requests: DataFrame, path: str, per_commit: int = QUERIES_PER_COMMIT) -> DataFrame:
@@ -83,7 +84,7 @@ def answer_log(index: InvertedIndex, requests: DataFrame, path: str, per_commit:
 
 def unanswered_requests(articles: DataFrame, requests: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per UTC day, how many requests have no terms, no hits, less than a page of hits, or a full page."""
-    daily = pin(request_counts(requests, utc_date(F.unix_millis("requested_at")).alias("request_day"))).table
+    daily = pin(request_counts(requests, utc_date("unix_millis(requested_at)").alias("request_day"))).table
     answers = _answer_texts(articles, daily.select("query").where("query IS NOT NULL").distinct(), analyzer)
     outcomes = daily.join(answers.selectExpr("query", "n_terms", "size(hits) AS shown"), "query", "left").fillna(0)
     conditions = {

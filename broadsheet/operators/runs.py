@@ -7,7 +7,7 @@ from broadsheet.functions.relevance import BM25, COMPAT, EXACT
 from broadsheet.operators.diversity import diverse_top_k
 from broadsheet.operators.ranking import rank_results
 from broadsheet.operators.scoring import run_scores
-from broadsheet.operators.search import PAGE_SIZE, Search
+from broadsheet.operators.search import Search
 
 # The damping constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).
 FUSION_OFFSET = 60
@@ -15,9 +15,9 @@ FUSION_OFFSET = 60
 
 def fuse_rankings(search: Search, modes: tuple[str, ...] = (EXACT, BM25), depth: int = 100) -> DataFrame:
     """One page per query from the first ``depth`` hits of several scoring modes, by reciprocal rank fusion."""
-    lists = rank_results(run_scores(search.matches, modes), k=depth, keys=["mode", "query"])
+    lists = rank_results(run_scores(search.matches_by_article, modes), k=depth, keys=["mode", "query"])
     fused = lists.groupBy("query", "docid").agg(F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"))
-    return diverse_top_k(fused, search.corpus.titles, PAGE_SIZE)
+    return diverse_top_k(fused, search.corpus.titles)
 
 
 def compare_scoring_modes(search: Search) -> DataFrame:

@@ -9,7 +9,7 @@ from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import BM25, COMPAT, EXACT, term_score
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, term_frequencies
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import lookup_join, spread
 from broadsheet.staging import Pinned, pin
 
 
@@ -29,10 +29,10 @@ def matching_articles(
 
 def weigh_queries(corpus: Corpus, batch: QueryBatch) -> Pinned:
     """The batch's terms that the corpus holds, each with the statistics that scoring needs."""
-    terms, stats = batch.terms.table, corpus.term_stats
-    if "n_lines" in terms.columns:
-        stats = stats.join(batch.uses, "term")
-    return pin(stats.join(F.broadcast(terms) if batch.terms.is_small else terms, "term"))
+    if not batch.terms.is_small:
+        return pin(lookup_join(batch.terms.table, pin(corpus.term_stats.join(batch.uses, "term")), ["term"]))
+    uses = f"sum(qtf * n_lines) OVER (PARTITION BY {', '.join([*corpus.scope, 'term'])}) AS batch_uses"
+    return pin(lookup_join(corpus.term_stats, batch.terms, ["term"]).selectExpr("*", uses))
 
 
 def query_matches(postings: DataFrame, weights: Pinned, scope: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +40,17 @@ def query_matches(postings: DataFrame, weights: Pinned, scope: Sequence[str] = (
     return lookup_join(postings, weights, [*scope, "term"])
 
 
+def clustered_matches(postings: DataFrame, weights: Pinned, scope: Sequence[str] = ()) -> DataFrame:
+    """``query_matches``, partitioned by article wherever the queries can be broadcast.
+
+    A posting is then shuffled once, not once for every query that uses its term, and summing by query and article needs
+    no further shuffle.
+    """
+    if weights.is_small:
+        postings = spread(lookup_join(postings, weights.select(*scope, "term"), [*scope, "term"], "left_semi"), "docid")
+    return query_matches(postings, weights, scope)
+
+
 def dph_term_scores(matches: DataFrame) -> DataFrame:
     """``query, docid, term`` with its DPH score in both arithmetics: ``term_score`` and ``exact_term_score``."""
     scores = term_score(COMPAT).alias("term_score"), term_score(EXACT).alias("exact_term_score")

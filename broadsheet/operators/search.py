@@ -1,22 +1,22 @@
 """End-to-end search: a batch of keyword queries against a table of articles."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import COMPAT, check_mode
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
-from broadsheet.functions.titles import NEAR
+from broadsheet.functions.titles import NEAR, Threshold
 from broadsheet.operators.corpus import Corpus, QueryBatch
-from broadsheet.operators.diversity import WINDOW, diverse_top_k
+from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.ranking import rank_results
-from broadsheet.operators.scoring import query_matches, query_scores, run_scores, weigh_queries
+from broadsheet.operators.scoring import clustered_matches, query_matches, query_scores, run_scores, weigh_queries
+from broadsheet.operators.skew import restricted
 from broadsheet.staging import Pinned
 
-PAGE_SIZE = 10
-
 
 @dataclass(frozen=True)
 class Search:
@@ -42,24 +42,40 @@ class Search:
 
     @cached_property
     def matches(self) -> DataFrame:
+        """One row per query, article and shared term."""
         return query_matches(self.corpus.postings, self.weights, self.corpus.scope)
 
+    @cached_property
+    def matches_by_article(self) -> DataFrame:
+        """The same rows, laid out for aggregating by query and article."""
+        return clustered_matches(self.corpus.postings, self.weights, self.corpus.scope)
+
     def scores(self, mode: str = COMPAT) -> DataFrame:
         """All hits: ``query, docid, score``."""
-        return query_scores(self.matches, mode, self.keys)
+        return query_scores(self.matches_by_article, mode, self.keys)
 
     def ranked(self, mode: str = COMPAT, k: int | None = None) -> DataFrame:
         """The first ``k`` hits, or all, without title suppression: ``query, rank, docid, score, title``."""
         ranked = rank_results(self.scores(mode), self.corpus.titles, k, self.keys)
         return ranked.select(*self.keys, "rank", "docid", "score", "title")
 
-    def top(self, mode: str = COMPAT, k: int = PAGE_SIZE, threshold: float = NEAR, window: int = WINDOW) -> DataFrame:
+    def top(self, mode: str = COMPAT, k: int = PAGE_SIZE, threshold: Threshold = NEAR, **options) -> DataFrame:
         """The best ``k`` hits without near-duplicate titles: ``query, rank, docid, score, title``."""
-        return diverse_top_k(self.scores(mode), self.corpus.titles, k, threshold, self.keys, window)
+        return self.top_by(partial(query_scores, mode=mode, keys=self.keys), k=k, threshold=threshold, **options)
 
     def top_by_mode(self, *modes: str) -> DataFrame:
         """``top`` under several scoring modes in one job, told apart by the column ``mode``."""
-        return diverse_top_k(run_scores(self.matches, modes), self.corpus.titles, PAGE_SIZE, keys=["mode", "query"])
+        return self.top_by(partial(run_scores, modes=modes, keys=self.keys), extra_keys=["mode"])
+
+    def top_by(self, score: Callable[[DataFrame], DataFrame], extra_keys: Sequence[str] = (), **options) -> DataFrame:
+        """``top`` for any function from matches to hits. Options go to ``diverse_top_k``."""
+
+        def scores_of(rankings: Pinned) -> DataFrame:
+            weights = restricted(self.weights, rankings, self.keys)
+            return score(query_matches(self.corpus.postings, weights, self.corpus.scope))
+
+        scores, keys = score(self.matches_by_article), [*extra_keys, *self.keys]
+        return diverse_top_k(scores, self.corpus.titles, keys=keys, scores_of=scores_of, **options)
 
 
 def rank_documents(

@@ -1,6 +1,8 @@
 """Joining, numbering and limiting when one key may hold a large part of all rows."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,29 +18,45 @@ _ROW_BITS = 33
 def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table to a measured one; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    A small lookup is broadcast. Otherwise the join is shuffled, with each hot key of ``facts`` cut into slices and
-    its lookup rows repeated for every slice.
+    A small lookup is broadcast. Otherwise the join is shuffled, and each key that would yield many rows has its facts
+    cut into slices and its lookup rows repeated for every slice.
     """
     on = list(on)
     if lookup.is_small:
         return facts.join(F.broadcast(lookup.table), on, how)
 
-    key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
-    sizes = facts.groupBy(key_hash.alias("_key")).count().checkpoint()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    slice_rows = max(setting(facts.sparkSession, SLICE_ROWS), total // _MAX_HOT_KEYS + 1)
-    hot = sizes.where(F.col("count") > slice_rows).select("_key", F.ceil(F.col("count") / slice_rows).alias("_slices"))
+    table = lookup.table.select(*on).distinct() if how in ("left_semi", "left_anti") else lookup.table
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on)).alias("_key")
+    hot = _hot_keys(facts.select(key), table.select(key))
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
-        return marked.select(*side.columns, salt.alias("_slice"))
+        return side.select("*", key).join(F.broadcast(hot), "_key", "left").select(*side.columns, salt.alias("_slice"))
 
-    left = salted(facts, F.pmod(F.xxhash64(*facts.columns), slices))
-    right = salted(lookup.table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    # A rerun task must deal its rows as before, so sums of floating-point numbers stay out of the hash.
+    stable = [column.name for column in facts.schema if not re.search("double|float", column.dataType.simpleString())]
+    left = salted(facts, F.pmod(F.xxhash64(*stable), slices))
+    right = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right.hint("merge"), [*on, "_slice"], how).drop("_slice")
 
 
+def _hot_keys(fact_keys: DataFrame, lookup_keys: DataFrame) -> DataFrame:
+    """``_key, _slices`` for the keys, at most ``_MAX_HOT_KEYS``, whose joined rows would fill more than one slice."""
+    both = fact_keys.selectExpr("_key", "1 AS fact").union(lookup_keys.selectExpr("_key", "0"))
+    counts = both.groupBy("_key").agg(F.expr("sum(fact) AS facts"), F.expr("greatest(sum(1 - fact), 1) AS partners"))
+    sizes = pin(counts.selectExpr("_key", "facts", "double(facts) * partners AS work").where("work > 1")).table
+    total = sizes.agg(F.sum("work")).collect()[0][0] or 0
+    slice_rows = max(setting(sizes.sparkSession, SLICE_ROWS), total / _MAX_HOT_KEYS)
+    slices = F.least(F.ceil(F.col("work") / slice_rows), "facts").alias("_slices")
+    return sizes.where(F.col("work") > slice_rows).select("_key", slices)
+
+
+def restricted(lookup: Pinned, keys: Pinned, on: Sequence[str]) -> Pinned:
+    """The rows of ``lookup`` whose key is among ``keys``. They are measured anew only if that could make them small."""
+    rows = lookup_join(lookup.table, keys.select(*on), on, "left_semi")
+    return replace(lookup, table=rows) if lookup.is_small else pin(rows)
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number``, without sending a whole group to one task.
 
@@ -68,12 +86,15 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
     return numbered.where(F.col(name) <= count)
 
 
+def task_count(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is more."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition rows that are small but costly to process, which adaptive execution would merge into few tasks."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "0"))
-    return df.repartition(max(cores, configured), *keys)
+    return df.repartition(task_count(df), *keys)
 
 
 def use_all_cores(table: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ class Stories:
 
     def verdicts(self) -> DataFrame:
         """``docid, kept, suppressed_by``: in publication order, drop each article that pairs with a kept one."""
-        kept = self._kept()
-        suppressors = self._rivals(self._members, kept).groupBy(F.col("id").alias("docid")).agg(F.expr("min(rival) first"))
+        rivals = self._rivals(self._members, self._kept())
+        suppressors = rivals.groupBy(F.col("id").alias("docid")).agg(F.min("rival").alias("first"))
         return self._ids.join(suppressors, "docid", "left").selectExpr(
             "docid", "first IS NULL AS kept", "first.id AS suppressed_by"
         )
@@ -61,7 +61,9 @@ class Stories:
         cells = self._items.groupBy("cell").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
         cells = cells.join(components, "cell", "left").where("component IS NOT NULL OR copies > 1")
         cells = pin(cells.withColumn("component", F.coalesce("component", "cell"))).table
-        stories = cells.groupBy("component").agg(F.min("least_id").alias("story_id"), F.sum("copies").alias("story_size"))
+        stories = cells.groupBy("component").agg(
+            F.min("least_id").alias("story_id"), F.sum("copies").alias("story_size")
+        )
         labelled = lookup_join(cells, pin(stories), ["component"]).select("cell", "story_id", "story_size")
         return lookup_join(self._items, pin(labelled), ["cell"]).drop("author", "period")
 
@@ -103,6 +105,7 @@ class Stories:
         A cell keeps at most one article, and kept titles are far apart, so a member has few rivals.
         """
         rivals = kept.selectExpr("cell AS other_cell", "struct(time, id) AS rival")
-        by_cell = rivals.toDF("cell", "rival").union(self._links.table.join(rivals, "other_cell").select("cell", "rival"))
+        in_near_cells = self._links.table.join(rivals, "other_cell").select("cell", "rival")
+        by_cell = rivals.toDF("cell", "rival").union(in_near_cells)
         paired = lookup_join(members.select("cell", "time", "id"), pin(by_cell), ["cell"])
         return paired.where(f"rival < struct(time, id) AND time - rival.time <= {DAY_MS}").select("id", "rival")

@@ -5,7 +5,7 @@ to each other (Charikar, 2002). Only neighbours are compared, so even a third of
 task and no quadratic work. A twin may be missed, but every reported one is verified.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.titles import NEAR, title_distance
 from broadsheet.operators.skew import spread
-from broadsheet.staging import stage
+from broadsheet.staging import pin
 
 _HASHES = 32
 # Unrelated headlines share two or three min-hashes; those a fifth of their length apart typically share over twelve.
@@ -23,26 +23,26 @@ _MIN_SHARED = 8
 
 def title_twins(articles: DataFrame, threshold: float = NEAR) -> DataFrame:
     """``title, twin_title, distance``: for each distinct title, the closest different near title that was found."""
-    titles = spread(articles.select("title").where("title != ''").distinct(), "title")
-    trigrams = titles.selectExpr("title", "concat('  ', title, '  ') AS padded").selectExpr(
-        "title", "padded", "explode(sequence(1, length(title) + 2)) AS start"
+    titles = articles.select("title").where("title != ''").distinct().withColumn("id", F.xxhash64("title"))
+    trigrams = (
+        spread(titles, "id")
+        .selectExpr("*", "concat('  ', title, '  ') AS padded")
+        .selectExpr("*", "explode(sequence(1, length(padded) - 2)) AS start")
+        .selectExpr("id", "title", "xxhash64(substring(padded, start, 3)) AS trigram")
     )
-    trigrams = trigrams.selectExpr("title", "xxhash64(substring(padded, start, 3)) AS trigram")
     # The low bits of a minimum are as good as random, and a few of them tell minima apart well enough.
     minima = ", ".join(f"smallint(min(xxhash64(trigram, {seed})) & 32767)" for seed in range(_HASHES))
-    signed = trigrams.groupBy("title").agg(F.expr(f"array({minima}) AS hashes"))
-    signed = stage(signed.withColumn("id", F.xxhash64("title")), "signatures")
+    signed = pin(trigrams.groupBy("id", "title").agg(F.expr(f"array({minima}) AS hashes"))).table
 
-    def sort_key(first: int) -> str:
-        parts = (f"shiftleft(bigint(hashes[{(first + 3 * i) % _HASHES}]), {15 * (3 - i)})" for i in range(4))
-        return f"shiftleft({first // 2}L, 60) | {' | '.join(parts)}"
-
-    keys = ", ".join(sort_key(first) for first in range(0, _HASHES, 2))
-    ordered = signed.selectExpr(f"explode(array({keys})) AS key", "id", "hashes")
+    # All orders are sorted at once: a key is the order's number followed by four min-hashes of its choice.
+    parts = (f"shiftleft(bigint(hashes[(2 * pick + {3 * i}) % {_HASHES}]), {15 * (3 - i)})" for i in range(4))
+    ordered = signed.selectExpr("id", "hashes", f"explode(sequence(0, {_HASHES // 2 - 1})) AS pick")
+    ordered = ordered.selectExpr(f"shiftleft(bigint(pick), 60) | {' | '.join(parts)} AS key", "id", "hashes")
     ordered = ordered.repartitionByRange("key", "id").sortWithinPartitions("key", "hashes", "id")
     pairs = spread(ordered.mapInArrow(_similar_neighbours(), "a bigint, b bigint"), "a", "b").distinct()
 
-    named = pairs.join(signed.selectExpr("id AS a", "title"), "a").join(signed.selectExpr("id AS b", "title AS twin"), "b")
+    named = pairs.join(signed.selectExpr("id AS a", "title"), "a")
+    named = named.join(signed.selectExpr("id AS b", "title AS twin"), "b")
     near = named.select("title", "twin", title_distance("title", "twin").alias("distance"))
     near = near.where((F.col("distance") > 0) & (F.col("distance") < threshold))
     both_ways = near.selectExpr("stack(2, title, twin, twin, title) AS (title, twin_title)", "distance")
@@ -50,7 +50,7 @@ def title_twins(articles: DataFrame, threshold: float = NEAR) -> DataFrame:
     return closest.select("title", "closest.twin_title", "closest.distance")
 
 
-def _similar_neighbours():
+def _similar_neighbours() -> Callable:
     """A function that pairs each row with the next two if they share enough min-hashes."""
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

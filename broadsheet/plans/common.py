@@ -1,5 +1,8 @@
 """Steps that many jobs start with."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 from broadsheet.operators.corpus import Corpus, QueryBatch
@@ -21,3 +24,8 @@ def whole_vocabulary_search(tables: Tables) -> Search:
 def output_folder(spark: SparkSession, out: str | None, label: str) -> str:
     """The folder that the caller chose, or a new one on shared storage."""
     return new_path(spark, label) if out is None else str(out).rstrip("/")
+
+
+def run_folder(parent: str) -> str:
+    """A new folder inside ``parent``, named after the time, so that a run never touches an earlier one."""
+    return f"{str(parent).rstrip('/')}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -7,7 +7,7 @@ from broadsheet.operators import runs
 from broadsheet.operators.corpus import Corpus, count_terms
 from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join
-from broadsheet.plans.common import archive_search, output_folder
+from broadsheet.plans.common import archive_search, output_folder, run_folder
 from broadsheet.sources.archive import Archive
 from broadsheet.sources.feed import Deliveries
 from broadsheet.sources.files import flatten_contents, parse_articles
@@ -23,18 +23,18 @@ def read_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """A verdict on every delivery. Malformed and id-less lines are written to ``<out>/quarantine``."""
+    """A verdict on every delivery. Malformed and id-less lines are written to ``<out>/<run>/quarantine``."""
     deliveries = Deliveries.parse(Tables(spark, folder).feed, fields=())
-    deliveries.quarantine(f"{output_folder(spark, out, 'validation')}/quarantine")
+    deliveries.quarantine(f"{run_folder(output_folder(spark, out, 'validation'))}/quarantine")
     return deliveries.verdicts()
 
 
 def search_raw_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The default search over the current version of each fed article.
 
-    Bad lines go to ``<out>/quarantine`` instead of failing the job, and the reports go to ``<out>/reports``.
+    Bad lines go to ``<out>/<run>/quarantine`` instead of failing the job, and reports to ``<out>/<run>/reports``.
     """
-    tables, out = Tables(spark, folder), output_folder(spark, out, "feed-search")
+    tables, out = Tables(spark, folder), run_folder(output_folder(spark, out, "feed-search"))
     deliveries = Deliveries.for_search(tables.feed)
     deliveries.quarantine(f"{out}/quarantine")
     search = Search.prepare(
@@ -62,7 +62,7 @@ def ranking_changes_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     before = archive_search(tables)
     current = Deliveries.for_search(tables.feed).current()
-    fed = pin(count_terms(current, tables.analyzer, F.col("text"), before.batch.vocabulary, carry=["title"]))
+    fed = pin(count_terms(current, tables.analyzer, F.col("text"), before.batch.vocabulary))
     unchanged = lookup_join(before.corpus.documents, fed.select("docid"), ["docid"], "left_anti")
     after = Search(Corpus.of_counts(unchanged.unionByName(fed.table)), before.batch)
     return runs.ranking_changes(before.top(), after.top())

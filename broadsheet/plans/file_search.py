@@ -1,8 +1,6 @@
 """The whole search job on files: a query file and a JSON-lines corpus in, one report per query out."""
 
-import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +9,9 @@ from broadsheet.functions.relevance import COMPAT, check_mode
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.functions.titles import NEAR
 from broadsheet.operators.corpus import corpus_stats
-from broadsheet.operators.search import PAGE_SIZE, Search
+from broadsheet.operators.diversity import PAGE_SIZE
+from broadsheet.operators.search import Search
+from broadsheet.plans.common import run_folder
 from broadsheet.sources.files import read_articles, read_queries
 from broadsheet.sources.reports import read_reports, write_rankings
 
@@ -57,7 +57,7 @@ def search_files_to_reports(
     search = Search.prepare(articles, queries, analyzer or Analyzer.english(), text=lead_text(paragraphs))
     results = search.top(mode, k, threshold)
 
-    folder = f"{str(output_folder).rstrip('/')}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = run_folder(output_folder)
     corpus_stats(search.corpus.documents).write.json(f"{folder}/corpus_stats")
     terms = search.weights.table.selectExpr("term", "occurrences", "batch_uses", "occurrences * batch_uses AS cf")
     terms.distinct().write.json(f"{folder}/term_counts")

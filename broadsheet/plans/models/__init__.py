@@ -37,7 +37,8 @@ def classify_sections(spark: SparkSession, folder: str, out: str | None = None)
     """Each article's section as predicted from its terms and the other articles. The model is saved at ``out``."""
     tables = Tables(spark, folder)
     documents = stage(count_terms(tables.articles, tables.analyzer, carry=[section().alias("section")]), "documents")
-    return SectionModel.fit(documents, tables.analyzer, output_folder(spark, out, "sections")).predict_held_out(documents)
+    model = SectionModel.fit(documents, tables.analyzer, output_folder(spark, out, "sections"))
+    return model.predict_held_out(documents)
 
 
 def learn_topical_shards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -52,7 +53,8 @@ def learn_topical_shards(spark: SparkSession, folder: str, out: str | None = Non
 def semantic_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten articles closest to each query's meaning, and how many terms each shares with the query."""
     search = whole_vocabulary_search(Tables(spark, folder))
-    return semantic.semantic_search(search, Topics.fit(search.corpus, semantic.topic_count(search.corpus.n_docs)))
+    topics = Topics.fit(search.corpus, semantic.topic_count(search.corpus.n_docs))
+    return semantic.semantic_search(search, topics)
 
 
 def discover_result_subtopics(spark: SparkSession, folder: str) -> DataFrame:

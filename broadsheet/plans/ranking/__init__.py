@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.relevance import EXACT
 from broadsheet.operators import diversity, ranking, scoring, search
-from broadsheet.plans.common import archive_search, output_folder
+from broadsheet.plans.common import archive_search, output_folder, run_folder
 from broadsheet.sources import reports
 from broadsheet.sources.files import as_json
 from broadsheet.sources.tables import Tables
@@ -68,8 +68,7 @@ def suppress_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def diverse_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The first fifty hits with distinct titles per query, and how deep among all hits each was found."""
-    prepared = archive_search(Tables(spark, folder))
-    return ranking.with_original_rank(prepared.top(k=DEEP_PAGE_SIZE), prepared.scores())
+    return archive_search(Tables(spark, folder)).top(k=DEEP_PAGE_SIZE, original_rank=True)
 
 
 def rerank_for_variety(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +95,7 @@ def render_rankings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write one report file per answered query, and return the hits that the files hold."""
-    path = f"{output_folder(spark, out, 'rankings')}/reports"
+    """Write one report file per answered query to ``<out>/<run>/reports``, and return the hits that the files hold."""
+    path = f"{run_folder(output_folder(spark, out, 'rankings'))}/reports"
     reports.write_rankings(rank_documents(spark, folder), path)
     return reports.read_reports(spark, path)

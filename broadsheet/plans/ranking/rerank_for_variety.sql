@@ -1,5 +1,6 @@
 WITH RECURSIVE candidates AS MATERIALIZED (
-    SELECT *, first_value(score) OVER (PARTITION BY query ORDER BY place) AS top_score FROM compat_hits WHERE place <= 50
+    SELECT *, first_value(score) OVER (PARTITION BY query ORDER BY place) AS top_score
+    FROM compat_hits WHERE place <= 50
 ), picks AS (
     SELECT query, docid, place, CAST(1 AS DOUBLE) AS gain, [place] AS places, [title] AS titles
     FROM candidates WHERE place = 1

@@ -2,7 +2,8 @@ WITH RECURSIVE links AS (
     SELECT id, split_part(unnest(regexp_extract_all(content, 'href="([^"]*)"', 1)), '#', 1) AS url
     FROM (SELECT id, unnest([b.content FOR b IN contents IF b.subtype = 'paragraph']) AS content FROM articles)
 ), edges AS MATERIALIZED (
-    SELECT DISTINCT l.id AS sender, a.id AS target FROM links l JOIN articles a ON a.article_url = l.url AND a.id <> l.id
+    SELECT DISTINCT l.id AS sender, a.id AS target
+    FROM links l JOIN articles a ON a.article_url = l.url AND a.id <> l.id
 ), nodes AS MATERIALIZED (
     SELECT id AS docid, (SELECT count(*) FROM edges WHERE target = id) AS in_links,
            (SELECT count(*) FROM edges WHERE sender = id) AS out_links, count(*) OVER () AS n

@@ -9,7 +9,8 @@ WITH marked AS MATERIALIZED (
                        ELSE word END AS word
     FROM marked
 ), step_1b AS MATERIALIZED (
-    SELECT token, CASE WHEN word LIKE '%eed' THEN if(regexp_matches(word, '[aeiouy][^aeiouy].*eed$'), left(word, -1), word)
+    SELECT token, CASE WHEN word LIKE '%eed'
+                           THEN if(regexp_matches(word, '[aeiouy][^aeiouy].*eed$'), left(word, -1), word)
                        WHEN rest = word OR NOT regexp_matches(rest, '[aeiouy]') THEN word
                        WHEN regexp_matches(rest, '(at|bl|iz)$') THEN rest || 'e'
                        WHEN rest[-1] = rest[-2] AND regexp_matches(rest, '[^aeiouylsz]$') THEN left(rest, -1)

@@ -27,7 +27,8 @@ def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
 def search_per_source(spark: SparkSession, folder: str) -> DataFrame:
     """The default search against each provider's articles as a corpus of its own, all in one job."""
     tables = Tables(spark, folder)
-    return Search.prepare(tables.articles.fillna("", ["source"]), tables.queries, tables.analyzer, scope=["source"]).top()
+    articles = tables.articles.fillna("", ["source"])
+    return Search.prepare(articles, tables.queries, tables.analyzer, scope=["source"]).top()
 
 
 def bm25_baseline(spark: SparkSession, folder: str) -> DataFrame:

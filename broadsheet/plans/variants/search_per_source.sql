@@ -3,7 +3,8 @@ WITH sourced AS (
            sum(dl) OVER (PARTITION BY provider) AS total_terms
     FROM articles JOIN document_terms ON docid = id
 ), own_postings AS (
-    SELECT docid, title, term, tf, dl, sum(tf) OVER (PARTITION BY provider, term) AS occurrences, s.n_docs, s.total_terms
+    SELECT docid, title, term, tf, dl, sum(tf) OVER (PARTITION BY provider, term) AS occurrences,
+           s.n_docs, s.total_terms
     FROM archive_postings JOIN sourced s USING (docid)
 ), scored AS (
     SELECT [provider, query] AS query, docid, score, title

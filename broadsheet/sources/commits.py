@@ -7,6 +7,7 @@ at a time.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -27,10 +28,12 @@ class Commit:
     number: int
     folder: str
     facts: dict = field(default_factory=dict)
+    tables: list[str] = field(default_factory=list)
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as stored, so that later steps need not compute it again."""
         df.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
+        self.tables.append(name)
         return df.sparkSession.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
 
@@ -41,8 +44,13 @@ class Store:
         self.spark = spark
         self._files = FileSystem(spark, str(path))
         self.path = self._files.qualified(str(path))
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in self._files.glob(f"{self.path}/*/{_MARKER}")]
-        self.folders = {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+        entries = [entry.rsplit("/", 1) for entry in self._files.glob(f"{self.path}/*/*")]
+        committed = {folder for folder, name in entries if name == _MARKER}
+        self.folders = {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in committed}
+        self._parts = defaultdict(list)
+        for folder, name in entries:
+            if folder in committed:
+                self._parts[name].append(f"{folder}/{name}")
 
     @property
     def is_empty(self) -> bool:
@@ -60,11 +68,12 @@ class Store:
             self._files.create(f"{commit.folder}/{_FACTS}", json.dumps(commit.facts))
         self._files.create(f"{commit.folder}/{_MARKER}")
         self.folders[number] = commit.folder
+        for name in commit.tables:
+            self._parts[name].append(f"{commit.folder}/{name}")
 
     def parts(self, name: str) -> list[str]:
         """The folders that hold a table, oldest first."""
-        committed = {f"{folder}/{name}" for folder in self.folders.values()}
-        return [part for part in self._files.glob(f"{self.path}/*/{name}") if part in committed]
+        return list(self._parts[name])
 
     def read(self, name: str, schema: str) -> DataFrame:
         """The rows that all commits together wrote to a table."""

@@ -52,8 +52,8 @@ def _parse(line: str) -> Column:
     as the first element of a list whose second element, a checksum, is only reached if nothing else lies between.
     """
     wrapped = f"""concat('{{"found":[', {line}, ',{{"published_date":', string(xxhash64({line})), '}}]}}')"""
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
-    parsed = F.expr(f"array(from_json({wrapped}, 'found array<struct<{ARTICLE}>>, error string', {strict}))")
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+    parsed = F.from_json(F.expr(wrapped), f"found array<struct<{ARTICLE}>>, error string", options)
 
     def unwrap(result: Column) -> Column:
         found = result["found"]
@@ -61,7 +61,7 @@ def _parse(line: str) -> Column:
         sound = result["error"].isNull() & (F.size(found) == 2) & (checksum == F.xxhash64(line))
         return F.when(sound, article.withField("published_date", F.coalesce(article["published_date"], F.lit(0))))
 
-    return F.transform(parsed, unwrap)
+    return F.transform(F.array(parsed), unwrap)
 
 
 def as_json(value: Column | str) -> Column:

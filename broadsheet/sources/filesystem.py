@@ -8,7 +8,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, as listings return it."""
@@ -32,6 +32,11 @@ class FileSystem:
         finally:
             stream.close()
 
+    def remove_scratch(self, path: str) -> None:
+        """Remove now a folder that was registered with ``remove_at_exit``, and nothing else."""
+        if self._fs.cancelDeleteOnExit(self._path(path)):
+            self._fs.delete(self._path(path), True)
+
     def remove_at_exit(self, path: str) -> None:
         """Have a scratch folder that this application has just made removed when the application ends."""
         self._fs.deleteOnExit(self._path(path))

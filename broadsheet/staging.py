@@ -5,6 +5,9 @@ Everything goes to the folder that the session names in ``spark.checkpoint.dir``
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,8 @@ from broadsheet.sources.filesystem import FileSystem
 BROADCAST_BYTES = ("spark.broadsheet.broadcastBytes", 32 << 20)
 SLICE_ROWS = ("spark.broadsheet.sliceRows", 100_000)
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def setting(spark: SparkSession, name_and_default: tuple[str, int]) -> int:
     name, default = name_and_default
@@ -45,15 +50,26 @@ def new_path(spark: SparkSession, label: str) -> str:
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write a large intermediate table as Parquet, so that later steps read only the columns they need.
 
-    The table lives until the application ends.
+    The table lives until the application or the enclosing ``scratch_scope`` ends.
     """
     spark = df.sparkSession
     path = new_path(spark, label)
     df.write.parquet(path)
-    FileSystem(spark, path).remove_at_exit(path)
+    files = FileSystem(spark, path)
+    files.remove_at_exit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(files.remove_scratch, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables staged within the block at its end, so that an endless job does not pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 @dataclass(frozen=True)
 class Pinned:
     """A checkpointed table whose size was measured while it was written."""
@@ -68,6 +84,11 @@ class Pinned:
         """Whether the table may be broadcast or collected."""
         return self.bytes <= setting(self.table.sparkSession, BROADCAST_BYTES)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table as one side of a join: broadcast if it is small, and otherwise never, whatever Spark estimates."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
     def select(self, *columns: str | Column) -> "Pinned":
         """Some of the columns. The measured size remains an upper bound."""
         return Pinned(self.table.select(*columns), self.rows, self.bytes)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.sources.commits import Commit, Store
+from broadsheet.staging import scratch_scope
 
 
 class StreamJob(ABC):
@@ -35,7 +36,7 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, unless that has been done. Commit 0 is left for a job's starting state."""
         if batch_id + 1 not in self.store.folders:
-            with self.store.commit(batch_id + 1) as commit:
+            with scratch_scope(), self.store.commit(batch_id + 1) as commit:
                 self.apply(batch, commit)
 
     @abstractmethod

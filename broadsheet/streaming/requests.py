@@ -51,14 +51,15 @@ class TrendingTerms(StreamJob):
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         new = commit.write("requests", self.store.unseen(batch, "requests", "request_id", "requested_at").distinct())
-        texts = new.groupBy(F.window("requested_at", f"{self._hours} hours"), F.col("query_text").alias("query")).count()
+        texts = new.groupBy(F.window("requested_at", f"{self._hours} hours"), F.expr("query_text AS query")).count()
         terms = analyze_queries(texts, self._analyzer).groupBy(F.col("window.start").alias("window_start"), "term")
         commit.write("demand", terms.agg(F.sum("count").alias("n_requests")))
 
     def result(self) -> DataFrame:
         demand = self.store.read("demand", _DEMAND)
         next_window = f"timestamp_seconds(unix_seconds(window_start) + {self._hours * 3600:d})"
-        entries = demand.selectExpr("*", "0L AS n_before").union(demand.selectExpr(next_window, "term", "0L", "n_requests"))
+        as_predecessor = demand.selectExpr(next_window, "term", "0L", "n_requests")
+        entries = demand.selectExpr("*", "0L AS n_before").union(as_predecessor)
         compared = entries.groupBy("window_start", "term").agg(
             F.sum("n_requests").alias("n_requests"), F.sum("n_before").alias("n_before")
         )

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT, hit_key, level
 from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, postings_of, term_totals, with_totals
-from broadsheet.operators.diversity import diverse_top_k
+from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.index import revised_term_totals, revised_totals
 from broadsheet.operators.scoring import query_matches, query_scores
-from broadsheet.operators.search import PAGE_SIZE, Search
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.search import Search
+from broadsheet.operators.skew import lookup_join, restricted
 from broadsheet.sources.commits import Commit
 from broadsheet.sources.feed import Deliveries
 from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced_by
-from broadsheet.staging import pin
+from broadsheet.staging import Pinned, pin
 from broadsheet.streaming.job import StreamJob
 
 _DOCUMENTS = "title string, dl bigint, counts array<struct<term string, tf bigint>>"
 _STATISTICS = "term string, df bigint, occurrences bigint"
-_WEIGHTS = "query string, term string, qtf bigint, n_terms bigint, occurrences bigint, n_docs bigint, total_terms bigint"
+_WEIGHTS = f"query string, qtf bigint, n_terms bigint, n_lines bigint, {_STATISTICS}, n_docs bigint, total_terms bigint"
 _ALERTS = "query string, delivery_id bigint, docid string, score double, title string"
 _RANKINGS = "query string, rank int, docid string, score double, title string"
 
@@ -77,10 +77,11 @@ class _ScoredFeed(StreamJob):
         commit.write("weights", archive.weights.table)
 
     def _count(self, deliveries: DataFrame, *carry: str) -> DataFrame:
-        return count_terms(deliveries, self._analyzer, F.col("text"), self._weights.vocabulary, carry=["title", *carry])
+        return count_terms(deliveries, self._analyzer, F.col("text"), self._weights.vocabulary, carry=carry)
 
-    def _score(self, documents: DataFrame, *carry: str) -> DataFrame:
-        return query_scores(query_matches(postings_of(documents, *carry), self._weights.terms), EXACT, ["query", *carry])
+    def _score(self, documents: DataFrame, *carry: str, queries: Pinned | None = None) -> DataFrame:
+        weights = self._weights.terms if queries is None else restricted(self._weights.terms, queries, ["query"])
+        return query_scores(query_matches(postings_of(documents, *carry), weights), EXACT, ["query", *carry])
 
 
 class QueryAlerts(_ScoredFeed):
@@ -116,21 +117,24 @@ class TopHits(_ScoredFeed):
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         arrivals = self._documents.newer(Deliveries.for_search(batch).current())
         added = self._documents.write(commit, self._count(arrivals, *VERSION))
-        if not self.store.parts("rankings"):
-            commit.write("rankings", diverse_top_k(self._score(added), added.select("docid", "title"), PAGE_SIZE))
-            return
-        live = lookup_join(self._documents.rows(), pin(added.select("docid")), ["docid"], "left_anti").unionByName(added)
-        stale = pin(self._unsettled_queries(added))
-        scores = lookup_join(self._score(live), stale, ["query"], "left_semi")
-        fresh = diverse_top_k(scores, live.select("docid", "title"), PAGE_SIZE)
-        commit.write("rankings", fresh.unionByName(lookup_join(self.result(), stale, ["query"], "left_anti")))
+        if self.store.parts("rankings"):
+            commit.write("rankings", self._revised_rankings(added))
+        else:
+            commit.write("rankings", diverse_top_k(self._score(added), added.select("docid", "title")))
 
     def result(self) -> DataFrame:
         return self.store.read_latest("rankings", _RANKINGS)
 
+    def _revised_rankings(self, added: DataFrame) -> DataFrame:
+        unchanged = lookup_join(self._documents.rows(), pin(added.select("docid")), ["docid"], "left_anti")
+        live, unsettled = unchanged.unionByName(added), pin(self._unsettled_queries(added))
+        fresh = diverse_top_k(self._score(live, queries=unsettled), live.select("docid", "title"))
+        return fresh.unionByName(lookup_join(self.result(), unsettled, ["query"], "left_anti"))
+
     def _unsettled_queries(self, added: DataFrame) -> DataFrame:
         rankings = self.result()
         last = rankings.where(F.col("rank") == PAGE_SIZE).select("query", hit_key().alias("last"))
-        challenged = self._score(added).join(last, "query", "left").where(F.isnull("last") | (hit_key() < F.col("last")))
+        hits = self._score(added).join(last, "query", "left")
+        challenged = hits.where(F.isnull("last") | (hit_key() < F.col("last")))
         revised = rankings.join(added, "docid", "left_semi")
         return challenged.select("query").union(revised.select("query")).distinct()

@@ -16,7 +16,8 @@ START = datetime(2024, 1, 1, tzinfo=UTC)
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows may be tuples or dicts; missing keys are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:

@@ -70,11 +70,15 @@ def test_another_token_pattern(spark):
 def test_which_blocks_are_lead_paragraphs(spark):
     skipped = [None, paragraph(None), {"subtype": "Paragraph", "content": "x"}, {"content": "x"}, {"fullcaption": "x"}]
     blocks = [*skipped, *map(paragraph, ["one", "", "three", "three", "<b>five</b>", "six"])]
-    corpus = articles(spark, article("a", None, contents=blocks), article("b", "Title", contents=None), article("c", ""))
-    assert rows_of(lead_paragraphs(corpus)) == [("a", ["one", "", "three", "three", "<b>five</b>"]), ("b", []), ("c", [])]
+    corpus = articles(spark, article("a", None, contents=blocks), article("b", "Head", contents=None), article("c", ""))
+    assert rows_of(lead_paragraphs(corpus)) == [
+        ("a", ["one", "", "three", "three", "<b>five</b>"]),
+        ("b", []),
+        ("c", []),
+    ]
     assert rows_of(document_terms(corpus, Analyzer(stemmed=False))) == [
         ("a", ["one", "three", "three", "b", "five", "b"], 6),
-        ("b", ["title"], 1),
+        ("b", ["head"], 1),
         ("c", [], 0),
     ]
 
@@ -92,8 +96,9 @@ def test_full_text_strips_tags_piece_by_piece(spark):
 
 def test_section_and_links(spark):
     blocks = [None, {"type": "kicker"}, {"type": "kicker", "content": "Late"}, paragraph('href="u#1" href="u" href="v')]
-    corpus = articles(spark, article("a", "", contents=blocks), article("b", "", contents=blocks[2:3]), article("c", ""))
-    assert rows_of(corpus.select("id", section(), link_targets())) == [("a", None, ["u"]), ("b", "Late", []), ("c", None, [])]
+    rows = article("a", "", contents=blocks), article("b", "", contents=blocks[2:3]), article("c", "")
+    found = rows_of(articles(spark, *rows).select("id", section(), link_targets()))
+    assert found == [("a", None, ["u"]), ("b", "Late", []), ("c", None, [])]
 
 
 def test_months_are_utc_and_survive_any_date(spark, configure):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.titles import earlier_suspects, suspects_among
 from broadsheet.operators.diversity import diverse_top_k, similar_title_pairs, suppress_near_duplicates
-from broadsheet.operators.ranking import rank_results, with_original_rank
+from broadsheet.operators.ranking import rank_results
 from tests.support.brute_force import greedy_page, is_near
 from tests.support.rows import rows_of, table
 
@@ -49,7 +49,7 @@ def test_equal_scores_are_ordered_by_id_as_text(spark):
 
 def test_a_flood_of_copies_does_not_shorten_the_page(spark):
     scores, titles = hit_tables(spark, in_order("q", ["same title"] * 900 + [letter * 5 for letter in "abcdefghijkl"]))
-    page = with_original_rank(diverse_top_k(scores, titles), scores)
+    page = diverse_top_k(scores, titles, original_rank=True)
     assert rows_of(page, "rank", "original_rank") == list(zip(range(1, 11), [1, *range(901, 910)]))
 
 
@@ -58,7 +58,11 @@ def test_any_window_gives_the_greedy_result(spark, k, window, threshold):
     rng = random.Random(k)
     titles = {f"d{n}": "".join(rng.choices("ab", k=rng.randrange(4, 9))) for n in range(150)} | {"e": "", "n": None}
     sizes = {"none left": 1, "few": 9, "many": 80, "all": 152}
-    hits = [(q, d, rng.randrange(20) / 7, titles[d]) for q, size in sizes.items() for d in rng.sample(list(titles), size)]
+    hits = [
+        (query, docid, rng.randrange(20) / 7, titles[docid])
+        for query, size in sizes.items()
+        for docid in rng.sample(list(titles), size)
+    ]
     scores, title_table = hit_tables(spark, hits)
     found = diverse_top_k(scores.repartition(5), title_table, k, threshold, window=window)
     pages = {query: greedy_page([hit[1:] for hit in hits if hit[0] == query], k, threshold) for query in sizes}
@@ -84,8 +88,10 @@ def test_screening_misses_no_near_title(spark):
     # The lengths straddle the borders between machine words, and the length beyond which nothing is screened.
     originals = ["".join(rng.choices(alphabet, k=size)) for size in (1, 2, 9, 62, 63, 64, 125, 127, 190, 251, 260)]
     lists = [[title, *(rewrite(rng, title, alphabet) for _ in range(5)), None, "", title] for title in originals]
-    rows = table(spark, "titles array<string>, limit double", [(titles, t) for titles in [[], *lists] for t in (0.3, 0.5)])
-    screened = rows.select("*", earlier_suspects("titles", "limit"), suspects_among("titles", "reverse(titles)", "limit"))
+    rows = [(titles, limit) for titles in [[], *lists] for limit in (0.3, 0.5)]
+    screened = table(spark, "titles array<string>, limit double", rows).select(
+        "*", earlier_suspects("titles", "limit"), suspects_among("titles", "reverse(titles)", "limit")
+    )
     for titles, limit, earlier, among in screened.coalesce(1).collect():
         for place, title in enumerate(titles):
             near = {other for other in range(len(titles)) if is_near(title, titles[other], limit)}

@@ -54,7 +54,8 @@ def test_match_counts(spark, folder, oracle):
 def test_stored_sketches_answer_new_queries_beyond_their_exact_range(spark, tmp_path):
     many = spark.range(30_000).selectExpr("string(id) AS id", "concat('two', id % 2, ' three', id % 3) AS title")
     MatchCounter.build(articles(spark).unionByName(many, allowMissingColumns=True), Analyzer(), tmp_path)
-    found = dict(rows_of(MatchCounter(spark, tmp_path).estimate(queries(spark, "two0 three0", "Three0 two0 two0", "no", ""))))
+    asked = queries(spark, "two0 three0", "Three0 two0 two0", "no", "")
+    found = dict(rows_of(MatchCounter(spark, tmp_path).estimate(asked)))
     assert found["two0 three0"] == found["Three0 two0 two0"] == pytest.approx(20_000, rel=0.05)
     assert found["no"] == found[""] == 0
 

@@ -56,8 +56,8 @@ def report_files(folder) -> list[Path]:
 
 @pytest.fixture
 def inputs(tmp_path):
-    corpus = [article("a", "Rain in the north", "rain and wind"), article("b", None, "more rain today"), article("c", "Sun")]
-    corpus += [article(f"filler{n}", "Markets close higher again today") for n in range(9)]
+    corpus = [article("a", "Rain in the north", "rain and wind"), article("b", None, "more rain today")]
+    corpus += [article("c", "Sun"), *(article(f"filler{n}", "Markets close higher again today") for n in range(9))]
     (tmp_path / "corpus.json").write_text("".join(json.dumps(row) + "\n" for row in corpus))
     (tmp_path / "queries.txt").write_text("heavy rain\nsnow\n")
     return str(tmp_path / "queries.txt"), str(tmp_path / "corpus.json"), str(tmp_path / "runs")
@@ -98,7 +98,8 @@ def test_strict_and_lenient_reading(spark, tmp_path):
 
 
 def test_report_text(spark):
-    results = table(spark, RESULTS, [("q %s", 3, "c", 4.8e-10, ""), ("q %s", 1, "a", 2.5, "T é"), ("q %s", 2, "b", 1.0, None)])
+    hits = [(3, "c", 4.8e-10, ""), (1, "a", 2.5, "T é"), (2, "b", 1.0, None)]
+    results = table(spark, RESULTS, [("q %s", *hit) for hit in hits])
     assert rows_of(render_rankings(results)) == [("q %s", 3, "q %s\n  1:a 2.5 T é\n  2:b 1.0 null\n  3:c 4.8E-10 \n")]
 
 
@@ -114,7 +115,8 @@ def test_rendered_reports_state_the_default_search(spark, folder, oracle):
 
 
 def test_any_query_gets_its_own_file_inside_the_folder(spark, tmp_path):
-    texts = ["a b", "a_b", "a/b", "../../up", "..", "_hidden", ".x", "50%?*", "é 📰", "a=b:c", "long " * 200, "long " * 201]
+    texts = ["a b", "a_b", "a/b", "../../up", "..", "_hidden", ".x", "50%?*", "é 📰", "a=b:c"]
+    texts += ["long " * 200, "long " * 201]
     results = table(spark, RESULTS, [(text, 1, "id 1", 1e-7, "two\nlines ") for text in texts])
     path = tmp_path / "deep" / "er" / "reports"
     write_rankings(results, str(path))
@@ -164,4 +166,4 @@ def test_jobs_can_be_listed_and_run_from_the_command_line(spark, small_folder, t
     assert "corpus_stats" in capsys.readouterr().out
     cli.main(["run", "validate_feed", small_folder, "--result", str(tmp_path / "verdicts"), "--out", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "verdicts")).count() > 0
-    assert (tmp_path / "quarantine" / "_SUCCESS").exists()
+    assert len(list(tmp_path.glob("*/quarantine/_SUCCESS"))) == 1

@@ -37,7 +37,8 @@ def mean_ndcg(ranks, labels):
         if ranks.get((query, docid), 11) <= 10:
             gains[query] += (2**label - 1) / math.log2(ranks[query, docid] + 1)
     best = {query: sorted(found, reverse=True)[:10] for query, found in grades.items() if any(found)}
-    return np.mean([gains[q] / sum((2**g - 1) / math.log2(i + 2) for i, g in enumerate(top)) for q, top in best.items()])
+    ideal = {query: sum((2**g - 1) / math.log2(i + 2) for i, g in enumerate(top)) for query, top in best.items()}
+    return np.mean([gains[query] / ideal[query] for query in ideal])
 
 
 @pytest.fixture(scope="module")
@@ -70,10 +71,10 @@ def test_reranking_improves_unseen_queries(spark, folder, oracle):
 def test_a_query_is_never_scored_with_its_own_judgments(spark, tables, oracle, tmp_path):
     hits = reranking.candidates(archive_search(tables, carry=reranking.article_fields()))
     labels, query = relevance_labels(tables.judgments), min(labels_of(oracle))[0]
-    reversed_labels = labels.withColumn("label", F.when(F.col("query") == query, 2 - labels.label).otherwise(labels.label))
+    opposite = F.when(F.col("query") == query, 2 - labels.label).otherwise(labels.label)
     reranking.Reranker.fit(hits, labels).save(spark, tmp_path)
     before = reranking.Reranker.load(spark, tmp_path).rerank(hits)
-    after = reranking.Reranker.fit(hits, reversed_labels).rerank(hits)
+    after = reranking.Reranker.fit(hits, labels.withColumn("label", opposite)).rerank(hits)
     changed = {row.query for row in before.subtract(after).collect()}
     assert changed and query not in changed
     assert reranking.Reranker.fit(hits, labels.limit(0)).rerank(hits).where("rank != original_rank").isEmpty()
@@ -89,10 +90,11 @@ def test_calibration_minimises_its_loss(spark, folder, oracle, tmp_path):
     gradient = np.array([curve.intercept, curve.slope])
     for hit in oracle.rows("exact_hits"):
         if (hit["query"], hit["docid"]) in labels:
-            gradient += (probability(hit["score"]) - (labels[hit["query"], hit["docid"]] >= 1)) * np.array([1, hit["score"]])
+            error = probability(hit["score"]) - (labels[hit["query"], hit["docid"]] >= 1)
+            gradient += [error, error * hit["score"]]
     assert np.abs(gradient).max() < 1e-6
     results = sorted(tuple(row.values()) for row in oracle.rows("rank_documents_exact"))
-    assert found == [(query, rank, docid, pytest.approx(probability(score))) for query, rank, docid, score, _ in results]
+    assert found == [(*hit, pytest.approx(probability(score))) for *hit, score, _ in results]
 
 
 def test_calibration_without_examples_and_with_separable_ones(spark):
@@ -164,13 +166,14 @@ def test_semantic_hits_without_a_shared_word_are_on_the_queries_subject(spark, f
 def test_subtopics_separate_the_senses_of_a_word(two_subjects):
     found = result_subtopics(*two_subjects, groups=2).where("query = 'jaguar'").collect()
     assert len(found) == 32 and len({(row.docid[:4], row.subtopic) for row in found}) == 2
-    assert {row.subtopic for row in found} == {1, 2}
-    assert all(row.subtopic_size == 16 and row.label and set(row.label) <= set(SUBJECTS[row.docid[:4]]) for row in found)
+    assert {(row.subtopic, row.subtopic_size) for row in found} == {(1, 16), (2, 16)}
+    assert all(row.label and set(row.label) <= set(SUBJECTS[row.docid[:4]]) for row in found)
 
 
 def test_every_hit_gets_one_subtopic(spark, folder, oracle):
     found = models.discover_result_subtopics(spark, folder).collect()
-    assert sorted((row.query, row.docid) for row in found) == sorted((h["query"], h["docid"]) for h in oracle.rows("exact_hits"))
+    hits = sorted((hit["query"], hit["docid"]) for hit in oracle.rows("exact_hits"))
+    assert sorted((row.query, row.docid) for row in found) == hits
     sizes = Counter((row.query, row.subtopic) for row in found)
     for row in found:
         assert 1 <= row.subtopic <= 5 and len(row.label) <= 4

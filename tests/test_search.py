@@ -115,7 +115,8 @@ def test_a_repeated_line_gives_one_ranking_and_counts_twice(spark, corpus):
 
 def test_settings(spark, corpus):
     def ids(**settings):
-        return [docid for _, docid in rows_of(rank_documents(corpus, queries(spark, "cricket"), **settings), "rank", "docid")]
+        results = rank_documents(corpus, queries(spark, "cricket"), **settings)
+        return [docid for _, docid in rows_of(results, "rank", "docid")]
 
     assert ids(threshold=0.01, k=2, mode="bm25") == ["d1", "d2"]
     assert ids(paragraphs=0, mode="exact") == ["d1"]
@@ -136,7 +137,8 @@ def test_ids_must_tell_articles_apart(spark, docid, message):
 
 
 def test_nested_rankings_carry_whole_articles(spark, corpus):
-    results = table(spark, "query string, rank int, docid string, score double", [("q", 2, "d1", 1.0), ("q", 1, "d6", 2.0)])
+    hits = [("q", 2, "d1", 1.0), ("q", 1, "d6", 2.0)]
+    results = table(spark, "query string, rank int, docid string, score double", hits)
     (ranking,) = nest_rankings(results, corpus).collect()
     assert [(hit.rank, hit.docid, hit.score) for hit in ranking.hits] == [(1, "d6", 2.0), (2, "d1", 1.0)]
     assert ranking.hits[0].article.contents[0].content == "golf club green"

@@ -13,7 +13,8 @@ def facts(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(5)
     keys = ["hot"] * 300 + [None] * 30 + [f"k{rng.randrange(40)}" for _ in range(120)]
-    return table(spark, "key string, value int", [(key, value) for value, key in enumerate(rng.sample(keys, len(keys)))])
+    rng.shuffle(keys)
+    return table(spark, "key string, value int", [(key, value) for value, key in enumerate(keys)])
 
 
 @pytest.fixture

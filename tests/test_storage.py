@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from broadsheet.sources.commits import Store
-from broadsheet.staging import pin, shared_folder, stage
+from broadsheet.staging import pin, scratch_scope, shared_folder, stage
 from tests.support.rows import rows_of, table
 
 
@@ -12,6 +13,14 @@ def test_staging_uses_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scope_removes_only_what_was_staged_in_it(spark):
+    outside = stage(spark.range(3), "numbers")
+    with scratch_scope():
+        inside = Path(stage(outside, "numbers").inputFiles()[0].removeprefix("file://"))
+        assert inside.exists()
+    assert not inside.parent.exists() and outside.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -19,7 +28,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 
 def test_pinning_measures_nested_values(spark, configure):
-    pinned = pin(table(spark, "hits array<struct<title string>>", [([("x" * 5000,), None],), (None,)]), none="hits IS NULL")
+    rows = table(spark, "hits array<struct<title string>>", [([("x" * 5000,), None],), (None,)])
+    pinned = pin(rows, none="hits IS NULL")
     assert (pinned.rows, pinned.counts) == (2, {"none": 1})
     assert 5000 < pinned.bytes < 5200 and pinned.is_small
     configure("spark.broadsheet.broadcastBytes", 5000)

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from operator import itemgetter
 
 import pytest
 
@@ -16,17 +17,19 @@ def make_archive():
     rows = [("wire", "".join(rng.choices("abc", k=8)), rng.randrange(-8, 20) * DAY_MS // 4) for _ in range(90)]
     rows += [("desk", rng.choice(["roundup"] * 5 + ["roundup 2"]), rng.randrange(1, 3 * DAY_MS)) for _ in range(60)]
     rows += [("edge", "same", time) for time in (1, DAY_MS + 1, 2 * DAY_MS + 2, 2**63 - 1, -(2**63))]
-    rows += [("", "same", 5), (None, "same", 5), ("x", "", 5), ("x", None, 5), ("x", "same", None), ("x", "same", 0)] * 2
+    rows += [("", "same", 5), (None, "same", 5), ("x", "", 5), ("x", None, 5)] * 2
+    rows += [("x", "same", None), ("x", "same", 0)] * 2
     ids = rng.sample(range(1000), len(rows))
     return [article(str(n), title, author=author, published_date=time) for n, (author, title, time) in zip(ids, rows)]
 
 
 ARCHIVE = make_archive()
-IN_ORDER = sorted((a for a in ARCHIVE if a["author"] and a["published_date"]), key=lambda a: (a["published_date"], a["id"]))
+IN_ORDER = sorted((a for a in ARCHIVE if a["author"] and a["published_date"]), key=itemgetter("published_date", "id"))
 PAIRS = [
     (a["id"], b["id"], b["published_date"] - a["published_date"], distance(a["title"], b["title"]))
     for a, b in combinations(IN_ORDER, 2)
-    if a["author"] == b["author"] and b["published_date"] - a["published_date"] <= DAY_MS and is_near(a["title"], b["title"])
+    if a["author"] == b["author"] and b["published_date"] - a["published_date"] <= DAY_MS
+    if is_near(a["title"], b["title"])
 ]
 
 

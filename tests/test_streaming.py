@@ -69,7 +69,8 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
 
 
 def test_a_suppressed_hit_returns_when_its_rival_is_revised(spark, tmp_path):
-    archive = articles(spark, article("x", "storm sun"), *(article(f"filler{n}", "one two three four") for n in range(20)))
+    fillers = [article(f"filler{n}", "one two three four") for n in range(20)]
+    archive = articles(spark, article("x", "storm sun"), *fillers)
     job = TopHits(tmp_path, archive, queries(spark, "storm", "sun"), Analyzer())
     first = [article("a", "Storm hits coast"), article("b", "Storm hits coasts", "today"), article("c", "Sun is out")]
     job.process(feed(spark, *(delivery(number, 0, row) for number, row in enumerate(first))), 0)
