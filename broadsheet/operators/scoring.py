@@ -67,10 +67,10 @@ def query_scores(
     return matches.groupBy(*keys, "docid").agg(_score(mode).alias("score"), *also).where("score > 0")
 
 
-def run_scores(matches: DataFrame, modes: Sequence[str]) -> DataFrame:
-    """The hits under several scoring modes from a single aggregation: ``query, docid, mode, score``."""
-    scores = matches.groupBy("query", "docid").agg(*(_score(mode).alias(mode) for mode in modes))
-    return scores.unpivot(["query", "docid"], list(modes), "mode", "score").where("score > 0")
+def run_scores(matches: DataFrame, modes: Sequence[str], keys: Sequence[str] = ("query",)) -> DataFrame:
+    """The hits under several scoring modes from a single aggregation: ``<keys>, docid, mode, score``."""
+    scores = matches.groupBy(*keys, "docid").agg(*(_score(mode).alias(mode) for mode in modes))
+    return scores.unpivot([*keys, "docid"], list(modes), "mode", "score").where("score > 0")
 
 
 def _score(mode: str) -> Column:

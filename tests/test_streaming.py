@@ -72,7 +72,7 @@ def test_a_suppressed_hit_returns_when_its_rival_is_revised(spark, tmp_path):
     fillers = [article(f"filler{n}", "one two three four") for n in range(20)]
     archive = articles(spark, article("x", "storm sun"), *fillers)
     job = TopHits(tmp_path, archive, queries(spark, "storm", "sun"), Analyzer())
-    first = [article("a", "Storm hits coast"), article("b", "Storm hits coasts", "today"), article("c", "Sun is out")]
+    first = [article("a", "Storm hits coast", "today"), article("b", "Storm hits coasts"), article("c", "Sun is out")]
     job.process(feed(spark, *(delivery(number, 0, row) for number, row in enumerate(first))), 0)
     assert rows_of(job.result(), "query", "docid") == [("storm", "a"), ("sun", "c")]
     job.process(feed(spark, delivery(9, 1, article("a", "Calm again"))), 1)
