@@ -7,6 +7,8 @@ distance is at least the longer length minus the longest common subsequence.
 Arguments are column names or SQL expressions; a threshold may also be a number.
 """
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,7 +35,8 @@ def distance_sql(a: str, b: str) -> str:
 
 def near_sql(a: str, b: str, threshold: Threshold = NEAR) -> str:
     """True if the distance is below the threshold; never null. Null and empty titles are near nothing."""
-    return f"coalesce({distance_sql(a, b)} < double({threshold}), false)"
+    length_gap = f"abs(length({a}) - length({b})) / greatest(length({a}), length({b}), 1)"
+    return f"coalesce({length_gap} < double({threshold}) AND {distance_sql(a, b)} < double({threshold}), false)"
 
 
 def title_distance(a: str, b: str) -> Column:
@@ -91,8 +94,8 @@ def _screen_rows(left: pa.Array, right: pa.Array, thresholds: np.ndarray, earlie
 def _common_subsequence(titles: np.ndarray, lengths: np.ndarray, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
     """An upper bound on each pair's longest common subsequence, for all pairs at once.
 
-    This is the bit-vector method of Crochemore, Iliopoulos, Pinzon and Reid (2001). Pairs too long for it to pay
-    off get the trivial bound, the shorter length.
+    This is the bit-vector method of Crochemore, Iliopoulos, Pinzon and Reid (2001): one step per character of the
+    longer title, on machine words that hold a bit per character of the shorter.
     """
     codes = (np.frombuffer("".join(titles).encode("utf-32-le"), np.uint32) % _CLASSES).astype(np.uint8)
     starts, n_words = _offsets(lengths), -(-lengths // _WORD_BITS)
@@ -117,9 +120,23 @@ def _common_subsequence(titles: np.ndarray, lengths: np.ndarray, shorter: np.nda
                 carry = total >> _WORD_BITS
                 state[:] = (total | (state - matched)) & ones
         common[pairs] = np.bitwise_count(unmatched ^ ones).sum(axis=0)
+    for pair in np.flatnonzero(n_words[shorter] > _MAX_WORDS):
+        common[pair] = _long_common_subsequence(titles[shorter[pair]], titles[longer[pair]])
     return common
 
 
+def _long_common_subsequence(shorter: str, longer: str) -> int:
+    """The same steps on integers of any width, for the rare pair of very long titles."""
+    masks = defaultdict(int)
+    for place, character in enumerate(shorter):
+        masks[character] |= 1 << place
+    state = ones = (1 << len(shorter)) - 1
+    for character in longer:
+        matched = state & masks[character]
+        state = ((state + matched) | (state - matched)) & ones
+    return (state ^ ones).bit_count()
+
+
 def _sizes(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 

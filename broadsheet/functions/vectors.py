@@ -24,16 +24,29 @@ def unit(vector: str) -> Column:
     return F.expr(f"transform({vector}, x -> float(x / sqrt(aggregate({vector}, 1e-24D, (sum, y) -> sum + y * y))))")
 
 
-def nearest(vector: Column | str, centres: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` centres with the greatest inner product, best first; empty for a null vector."""
+def nearest(vector: str, centres: np.ndarray) -> Column:
+    """``struct<topic, angle>``: the number of the unit centre closest to a unit vector, and the angle between them.
+
+    A null vector gets the number after the last centre.
+    """
+
+    def nearest_centre(vectors: pa.Array) -> pa.Array:
+        cosines, known = _cosines(vectors, centres), vectors.is_valid().to_numpy(zero_copy_only=False)
+        topic, angle = np.full(len(vectors), len(centres), np.int32), np.zeros(len(vectors))
+        topic[known], angle[known] = cosines.argmax(axis=1), np.arccos(cosines.max(axis=1))
+        return pa.StructArray.from_arrays([topic, angle], names=["topic", "angle"])
+
+    return F.arrow_udf(nearest_centre, "struct<topic: int, angle: double>")(vector)
 
-    def nearest_centres(vectors: pa.Array) -> pa.Array:
-        closeness = vectors.flatten().to_numpy().reshape(-1, centres.shape[1]) @ centres.T
-        best = closeness.argmax(axis=1)[:, None] if count == 1 else np.argsort(-closeness, axis=1)[:, :count]
-        offsets = np.append(0, np.cumsum(vectors.is_valid().to_numpy(zero_copy_only=False) * best.shape[1]))
-        return pa.ListArray.from_arrays(offsets, pa.array(best.ravel(), pa.int32()))
 
-    return F.arrow_udf(nearest_centres, "array<int>")(vector)
+def angles(vector: str, centres: np.ndarray) -> Column:
+    """The angle between a unit vector, which must not be null, and each unit centre."""
+
+    def angles_to_centres(vectors: pa.Array) -> pa.Array:
+        offsets = np.arange(len(vectors) + 1) * len(centres)
+        return pa.ListArray.from_arrays(offsets, np.arccos(_cosines(vectors, centres)).ravel())
+
+    return F.arrow_udf(angles_to_centres, "array<double>")(vector)
 
 
 def projection(
@@ -89,6 +102,10 @@ def known_terms(counts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarr
     return counts.value_parent_indices().to_numpy()[known], ids[known], entries.field("tf").to_numpy()[known]
 
 
+def _cosines(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
+    return (vectors.flatten().to_numpy().reshape(-1, centres.shape[1]) @ centres.T).clip(-1, 1)
+
+
 def _weigh(counts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
     """A batch as a sparse matrix of idf weights in rows of length 1: row numbers, term numbers, values and counts."""
     rows, ids, tf = known_terms(counts, terms)

@@ -1,18 +1,29 @@
-"""Search by meaning: articles that are about a query's subject, whether or not they use its words."""
+"""Search by meaning: articles that are about a query's subject, whether or not they use its words.
+
+Articles are keyed by their topic and by the ring around its centre in which they lie. By the triangle inequality for
+angles, those within a given angle of a query can only lie in certain rings, so an equi-join finds all of them without
+comparing the query with the rest.
+"""
 
 import math
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import dot, nearest, unit, vector_sum
+from broadsheet.functions.vectors import angles, dot, unit, vector_sum
 from broadsheet.learning.topics import Topics
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join, restricted
 from broadsheet.staging import Pinned, pin
 
-PROBES = 6
+# The search widens through these cosines until a query's page is full. Below the last, nothing counts as close.
+CLOSENESS = (0.8, 0.3)
+
+_RING = math.radians(5)
+_ANGLE_ERROR = 1e-3
 _SHARPNESS = 4
 
 
@@ -30,7 +41,7 @@ def query_vectors(search: Search, topics: Topics) -> DataFrame:
     """
     size = topics.space.dimensions
     says = search.matches.selectExpr("query", "docid", "qtf * (1 + ln(tf)) * ln((n_docs + 1) / df) / df AS weight")
-    holders = says.join(topics.embedded.where("vector IS NOT NULL"), "docid")
+    holders = says.join(topics.articles.where("vector IS NOT NULL"), "docid")
 
     def mean(weighted: DataFrame) -> DataFrame:
         summed = weighted.groupBy("query").agg(vector_sum("vector", "weight", size).alias("total"))
@@ -40,25 +51,51 @@ def query_vectors(search: Search, topics: Topics) -> DataFrame:
     return mean(lookup_join(holders, pin(mean(holders)), ["query"]).withColumn("weight", agreement))
 
 
-def semantic_search(search: Search, topics: Topics, k: int = PAGE_SIZE, probes: int = PROBES) -> DataFrame:
+def semantic_search(
+    search: Search, topics: Topics, k: int = PAGE_SIZE, closeness: Sequence[float] = CLOSENESS
+) -> DataFrame:
     """The ``k`` articles closest to each query by cosine, without near-duplicate titles.
 
-    A query meets all articles of the ``probes`` topics nearest to it, in an equi-join on the topic. Returns
-    ``query, rank, docid, score, title, shared_terms``; the last counts the query's terms that the article holds.
+    Returns ``query, rank, docid, score, title, shared_terms``; the last counts the query's terms in the article.
     """
     search = Search(search.corpus.narrowed_to(search.batch), search.batch)
-    routed = query_vectors(search, topics).withColumn("topics", nearest("wanted", topics.centres, probes))
-    routed = pin(routed.select("query", "wanted", F.explode_outer("topics").alias("topic")))
-
-    def scores(queries: Pinned) -> DataFrame:
-        pairs = lookup_join(topics.assigned().select("docid", "vector", "topic"), queries, ["topic"])
-        return pairs.select("query", "docid", dot("wanted", "vector", topics.space.dimensions).alias("score"))
-
-    def scores_of(queries: Pinned) -> DataFrame:
-        return scores(restricted(routed, queries, ["query"]))
-
-    results = pin(diverse_top_k(scores(routed), search.corpus.titles, k, window=10 * k, scores_of=scores_of))
+    waiting, pages = pin(query_vectors(search, topics)), []
+    for floor in closeness:
+        scores = partial(_close_articles, waiting, topics, floor)
+        page = diverse_top_k(scores(), search.corpus.titles, k, scores_of=scores)
+        if floor == closeness[-1]:
+            pages.append(page)
+            break
+        full = page.where(F.col("rank") == k).select("query")
+        pages.append(page.join(full, "query", "left_semi"))
+        waiting = pin(waiting.table.join(full, "query", "left_anti"))
+        if not waiting.rows:
+            break
+
+    results = pin(reduce(DataFrame.union, pages))
     shared = lookup_join(search.matches, results.select("query", "docid"), ["query", "docid"], "left_semi")
     shared = shared.groupBy("query", "docid").agg(F.count("*").alias("shared_terms"))
     described = results.table.join(shared, ["query", "docid"], "left").fillna(0, ["shared_terms"])
     return described.select(*results.table.columns, "shared_terms")
+
+
+def _close_articles(queries: Pinned, topics: Topics, floor: float, only: Pinned | None = None) -> DataFrame:
+    """``query, docid, score`` wherever the cosine reaches ``floor``, for all ``queries`` or ``only`` some."""
+    if only is not None:
+        queries = restricted(queries, only, ["query"])
+    radius = math.acos(floor) + _ANGLE_ERROR
+    articles = topics.articles.where("vector IS NOT NULL").withColumn("ring", F.floor(F.col("angle") / _RING))
+    bearings = queries.table.select("query", angles("wanted", topics.centres).alias("angles"))
+    bearings = bearings.selectExpr("*", "array_min(angles) AS nearest")
+    # An article within reach is also no farther from its own centre than from the centre nearest to the query.
+    spans = bearings.selectExpr("*", "posexplode_outer(angles) AS (topic, angle)").selectExpr(
+        "query",
+        "topic",
+        f"floor(greatest(angle - {radius}D, 0) / {_RING}D) AS innermost",
+        f"floor((nearest + {radius}D) / {_RING}D) AS outermost",
+    )
+    rings = F.expr("explode(sequence(innermost, outermost)) AS ring")
+    visits = spans.where("innermost <= outermost").select("query", "topic", rings)
+    pairs = lookup_join(lookup_join(articles, pin(visits), ["topic", "ring"]), queries, ["query"])
+    scored = pairs.select("query", "docid", dot("wanted", "vector", topics.space.dimensions).alias("score"))
+    return scored.where(F.col("score") >= floor)

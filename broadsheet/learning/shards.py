@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.analyzer import Analyzer
-from broadsheet.learning.topics import TermSpace, Topics, topic_of
+from broadsheet.learning.topics import TermSpace, Topics, with_topic
 from broadsheet.operators.corpus import count_terms
 from broadsheet.sources.commits import Store
 
@@ -28,7 +28,7 @@ class ShardModel:
     @classmethod
     def fit(cls, topics: Topics, analyzer: Analyzer, shards: int = SHARDS) -> "ShardModel":
         """Pack fine-grained topics into shards of bounded size, similar ones together."""
-        counted = dict(topics.assigned().groupBy("topic").count().collect())
+        counted = dict(topics.articles.groupBy("topic").count().collect())
         centres = np.vstack([topics.centres, np.zeros(topics.space.dimensions)])
         sizes = np.array([counted.get(topic, 0) for topic in range(len(centres))])
         capacity = max(_MAX_IMBALANCE * sizes.sum() / shards, 1)
@@ -57,13 +57,12 @@ class ShardModel:
 
     def assign(self, articles: DataFrame) -> DataFrame:
         """``docid, shard`` for any articles, such as those that arrive later."""
-        return self.assign_embedded(self.space.embed(count_terms(articles, self.analyzer)))
+        return self.assign_by_topic(with_topic(self.space.embed(count_terms(articles, self.analyzer)), self.centres))
 
-    def assign_embedded(self, embedded: DataFrame) -> DataFrame:
-        """``docid, shard`` for articles that already have a ``vector``. An oversized topic is dealt out by id."""
+    def assign_by_topic(self, articles: DataFrame) -> DataFrame:
+        """``docid, shard`` for articles that already have a ``topic``. An oversized topic is dealt out by id."""
         table = ", ".join(f"array({', '.join(map(str, shards))})" for shards in self.homes)
-        placed = embedded.withColumn("topic", topic_of(self.centres))
-        placed = placed.selectExpr("docid", f"array({table})[topic] AS homes")
+        placed = articles.selectExpr("docid", f"array({table})[topic] AS homes")
         return placed.selectExpr("docid", "homes[int(pmod(xxhash64(docid), size(homes)))] AS shard")
 
 

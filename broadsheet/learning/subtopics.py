@@ -26,7 +26,7 @@ def result_subtopics(search: Search, topics: Topics, groups: int = 5, label_term
     Subtopics are numbered from 1, the largest first. ``topics`` must have been fitted with keywords. A label lists the
     keywords that are frequent in the subtopic and rare in the query's other hits, leaving out the query's own terms.
     """
-    articles = topics.assigned().select("docid", "topic", "keywords")
+    articles = topics.articles.select("docid", "topic", "keywords")
     hits = stage(search.scores(EXACT).join(articles, "docid"), "hits")
 
     spreads = hits.groupBy("query", "topic").count().groupBy("query")

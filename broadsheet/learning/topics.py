@@ -11,12 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import gram_product, nearest, projection, vector_sum
 from broadsheet.operators.corpus import Corpus
-from broadsheet.operators.skew import use_all_cores
 from broadsheet.staging import stage
 
 DIMENSIONS = 48
@@ -46,7 +45,7 @@ class TermSpace:
         basis = np.random.default_rng(SEED).standard_normal((dimensions, len(terms)), np.float32)
         if not len(terms):
             return cls(terms, idf, basis, np.zeros(dimensions))
-        counts = use_all_cores(corpus.documents.select("counts"))
+        counts = corpus.documents.select("counts")
         for _ in range(_PASSES):
             width = len(basis) + 1
             shares = counts.mapInArrow(gram_product(terms, idf, basis), "id int, vector array<float>")
@@ -82,30 +81,30 @@ class TermSpace:
 
 @dataclass(frozen=True)
 class Topics:
-    """A ``space``, the ``centres`` of the topics in it, and the ``embedded`` articles that they were learned from."""
+    """A ``space``, the ``centres`` of the topics in it, and the ``articles`` that they were learned from.
+
+    ``articles`` has ``docid, vector, keywords, topic, angle``.
+    """
 
     space: TermSpace
     centres: np.ndarray
-    embedded: DataFrame
+    articles: DataFrame
 
     @classmethod
     def fit(cls, corpus: Corpus, count: int, keywords: int = 0) -> "Topics":
         space = TermSpace.fit(corpus)
-        embedded = stage(space.embed(use_all_cores(corpus.documents.select("docid", "counts")), keywords), "vectors")
-        if not len(space.terms):
-            return cls(space, np.zeros((1, space.dimensions)), embedded)
-        points = embedded.where("vector IS NOT NULL").select(array_to_vector(F.col("vector")).alias("features"))
-        centres = np.array(KMeans(k=count, maxIter=_KMEANS_ITERATIONS, seed=SEED).fit(points).clusterCenters())
-        return cls(space, centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12), embedded)
-
-    def assigned(self) -> DataFrame:
-        """The embedded articles with their ``topic``."""
-        return self.embedded.withColumn("topic", topic_of(self.centres))
-
-
-def topic_of(centres: np.ndarray) -> Column:
-    """The number of the centre closest to ``vector``. Articles without a vector get the number after the last."""
-    return F.coalesce(F.get(nearest("vector", centres, 1), 0), F.lit(len(centres)))
+        embedded = stage(space.embed(corpus.documents, keywords), "vectors")
+        centres = np.zeros((1, space.dimensions))
+        if len(space.terms):
+            points = embedded.where("vector IS NOT NULL").select(array_to_vector(F.col("vector")).alias("features"))
+            centres = np.array(KMeans(k=count, maxIter=_KMEANS_ITERATIONS, seed=SEED).fit(points).clusterCenters())
+            centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
+        return cls(space, centres, stage(with_topic(embedded, centres), "topics"))
+
+
+def with_topic(embedded: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``topic`` and the ``angle`` to its centre. Articles without a vector get the number after the last topic."""
+    return embedded.withColumn("nearest", nearest("vector", centres)).select(*embedded.columns, "nearest.*")
 
 
 def as_matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -137,7 +137,7 @@ def rerank_for_variety(results: DataFrame, k: int = PAGE_SIZE, variety: float =
     A candidate's gain mixes its score, relative to the top hit's, with its distance from the closest title picked so
     far, the latter with weight ``variety``. Returns ``query, rank, docid, original_rank, gain``.
     """
-    lists = _hit_lists(spread(results.where(F.col("rank") <= depth), "query"), ["query"], ["docid", "score", "title"])
+    lists = _leading_hits(results, depth, "docid", "score", "title")
     gain = f"double({1 - variety}) * item.hit.score / hits[0].score + double({variety}) * item.distance"
     # Waiting candidates are kept sorted by gain and then by rank, so the next pick is always the first of them.
     weighed = f"item -> struct(-{level_sql(gain)} AS level, item.hit AS hit, {gain} AS gain, item.distance AS distance)"
@@ -160,8 +160,12 @@ def _hit_lists(ranked: DataFrame, keys: list[str], columns: list[str]) -> DataFr
     return ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rank", *columns))).alias("hits"))
 
 
+def _leading_hits(results: DataFrame, depth: int, *columns: str) -> DataFrame:
+    return spread(_hit_lists(results.where(f"rank <= {depth:d}"), ["query"], list(columns)))
+
+
 def _screened_rankings(results: DataFrame, threshold: float, depth: int) -> DataFrame:
-    lists = _hit_lists(spread(results.where(F.col("rank") <= depth), "query"), ["query"], ["docid", "title"])
+    lists = _leading_hits(results, depth, "docid", "title")
     return lists.withColumn("suspects", earlier_suspects("hits.title", threshold))
 
 

@@ -27,15 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
     levels = []
     while True:
-        stars = edges.mapInArrow(_local_components(seed=len(levels)), f"node {kind}, root {kind}").distinct()
+        # Rebalancing brings the edges of a node together, merges tiny partitions and splits those of hubs.
+        batches = edges.hint("rebalance", "a").sortWithinPartitions("a", "b")
+        stars = batches.mapInArrow(_local_components(seed=len(levels)), f"node {kind}, root {kind}").distinct()
         # A node has at most one row per batch here, whatever its degree.
         labelled = stars.selectExpr("*", "min(root) OVER (PARTITION BY node) AS component")
         level = pin(labelled, ties="root != component")
         levels.append(level.where("root = component").select("node", "component"))
         if not level.counts["ties"]:
             break
-        ties = level.table.where("root != component").selectExpr("component AS a", "root AS b").distinct()
-        edges = ties.sortWithinPartitions("a")
+        edges = level.table.where("root != component").selectExpr("component AS a", "root AS b").distinct()
 
     resolved = levels.pop()
     for level in reversed(levels):
@@ -74,6 +75,8 @@ def link_authority(articles: DataFrame, iterations: int = 20) -> DataFrame:
     The iteration is linear, so its result is a weighted sum of what an even start sends over 0, 1, 2, ... hops. Each
     hop touches only the addresses that are still reached, and the weights follow at the end from one total per hop.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     pages = stage(articles.select(F.col("id").alias("docid"), "article_url", link_targets().alias("targets")), "links")
     n_docs = pages.count()
     copies = pages.where("article_url IS NOT NULL").groupBy(F.col("article_url").alias("url")).count()
@@ -117,16 +120,19 @@ def link_authority(articles: DataFrame, iterations: int = 20) -> DataFrame:
 def _follow(first_hop: DataFrame, flows: DataFrame, hops: int) -> DataFrame:
     """``pool, amount, hop`` for hops 1 to ``hops``, or until nothing is reached any more."""
     flows = pin(flows.where("origin IS NOT NULL AND pool IS NOT NULL")).hinted
-    parts = [pin(first_hop.withColumn("hop", F.lit(1)))]
-    for start in range(2, hops + 1, _HOPS_PER_CHECKPOINT):
-        if not parts[-1].rows:
-            break
-        reached = [parts[-1].table.where(F.col("hop") == start - 1)]
-        for hop in range(start, min(start + _HOPS_PER_CHECKPOINT, hops + 1)):
-            sent = reached[-1].selectExpr("pool AS origin", "amount").join(flows, "origin").groupBy("pool")
-            reached.append(sent.agg(F.expr("sum(amount * share) AS amount"), F.expr(f"{hop} AS hop")))
-        parts.append(pin(reduce(DataFrame.union, reached[1:])))
-    return reduce(DataFrame.union, (part.table for part in parts))
+    settled, pending = [], [first_hop.withColumn("hop", F.lit(1))]
+    front = pending[0]
+    for hop in range(2, hops + 1):
+        sent = front.selectExpr("pool AS origin", "amount").join(flows, "origin").groupBy("pool")
+        front = sent.agg(F.expr("sum(amount * share) AS amount"), F.expr(f"{hop} AS hop"))
+        pending.append(front)
+        if len(pending) == _HOPS_PER_CHECKPOINT or hop == hops:
+            part = pin(reduce(DataFrame.union, pending), reached=f"hop = {hop}")
+            settled.append(part.table)
+            front, pending = part.table.where(f"hop = {hop}"), []
+            if not part.counts["reached"]:
+                break
+    return reduce(DataFrame.union, settled + pending)
 
 
 def _hop_weights(totals: dict[int, float], n_docs: int, iterations: int) -> list[float]:

@@ -95,9 +95,3 @@ def task_count(df: DataFrame) -> int:
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition rows that are small but costly to process, which adaptive execution would merge into few tasks."""
     return df.repartition(task_count(df), *keys)
-
-
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores. A large table is left where it is."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

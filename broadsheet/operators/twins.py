@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.titles import NEAR, title_distance
+from broadsheet.functions.titles import NEAR, suspects_among, title_distance
 from broadsheet.operators.skew import spread
 from broadsheet.staging import pin
 
 _HASHES = 32
+_NEIGHBOURS = 4
 # Unrelated headlines share two or three min-hashes; those a fifth of their length apart typically share over twelve.
 _MIN_SHARED = 8
 
@@ -43,7 +44,8 @@ def title_twins(articles: DataFrame, threshold: float = NEAR) -> DataFrame:
 
     named = pairs.join(signed.selectExpr("id AS a", "title"), "a")
     named = named.join(signed.selectExpr("id AS b", "title AS twin"), "b")
-    near = named.select("title", "twin", title_distance("title", "twin").alias("distance"))
+    suspects = named.where(F.size(suspects_among("array(title)", "array(twin)", threshold)[0]) > 0)
+    near = suspects.select("title", "twin", title_distance("title", "twin").alias("distance"))
     near = near.where((F.col("distance") > 0) & (F.col("distance") < threshold))
     both_ways = near.selectExpr("stack(2, title, twin, twin, title) AS (title, twin_title)", "distance")
     closest = both_ways.groupBy("title").agg(F.expr("min(struct(distance, twin_title)) AS closest"))
@@ -51,15 +53,15 @@ def title_twins(articles: DataFrame, threshold: float = NEAR) -> DataFrame:
 
 
 def _similar_neighbours() -> Callable:
-    """A function that pairs each row with the next two if they share enough min-hashes."""
+    """A function that pairs each row with the next few if they share enough min-hashes."""
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = []
         for batch in batches:
             rows = pa.concat_batches([*tail, batch])
-            tail = [rows[-2:]]
+            tail = [rows[-_NEIGHBOURS:]]
             hashes = rows["hashes"].flatten().to_numpy().reshape(-1, _HASHES)
-            for step in (1, 2):
+            for step in range(1, min(_NEIGHBOURS + 1, len(rows))):
                 alike = (hashes[:-step] == hashes[step:]).sum(axis=1) >= _MIN_SHARED
                 a, b = rows["id"][:-step].filter(alike), rows["id"][step:].filter(alike)
                 yield pa.record_batch({"a": pc.min_element_wise(a, b), "b": pc.max_element_wise(a, b)})

@@ -47,7 +47,7 @@ def learn_topical_shards(spark: SparkSession, folder: str, out: str | None = Non
     topics = Topics.fit(Corpus.analyze(tables.articles, tables.analyzer), shards.SHARDS * shards.TOPICS_PER_SHARD)
     model = shards.ShardModel.fit(topics, tables.analyzer)
     model.save(spark, output_folder(spark, out, "shards"))
-    return model.assign_embedded(topics.embedded)
+    return model.assign_by_topic(topics.articles)
 
 
 def semantic_search(spark: SparkSession, folder: str) -> DataFrame:

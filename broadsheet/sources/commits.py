@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from broadsheet.sources.filesystem import FileSystem
 
+PARTS_PER_MERGE = 100
+
 _MARKER = "_COMMITTED"
+_MERGED = ".merged"
 _FACTS = "_facts.json"
 
 
@@ -73,7 +76,7 @@ class Store:
 
     def parts(self, name: str) -> list[str]:
         """The folders that hold a table, oldest first."""
-        return list(self._parts[name])
+        return self._parts[name + _MERGED] + self._loose_parts(name)
 
     def read(self, name: str, schema: str) -> DataFrame:
         """The rows that all commits together wrote to a table."""
@@ -98,12 +101,23 @@ class Store:
         nearby = stored.where(F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
         return rows.join(nearby.select(key), key, "left_anti").select(*rows.columns)
 
+    def compact(self, commit: Commit, name: str) -> None:
+        """Once many commits have appended to a table, copy their parts into one, so that readers open few folders."""
+        loose = self._loose_parts(name)
+        if len(loose) >= PARTS_PER_MERGE:
+            commit.write(name + _MERGED, self.spark.read.parquet(*loose))
+
     def facts(self) -> dict:
         """The facts of the latest commit."""
         if self.is_empty:
             raise FileNotFoundError(f"{self.path} holds nothing complete")
         return json.loads(self._files.read(f"{self.folders[max(self.folders)]}/{_FACTS}"))
 
+    def _loose_parts(self, name: str) -> list[str]:
+        """The parts that no merged part covers. A merged part covers all commits before its own."""
+        covered_until = max(self._parts[name + _MERGED], default="").removesuffix(name + _MERGED)
+        return [part for part in self._parts[name] if part > covered_until]
+
     def _read(self, parts: list[str], schema: str) -> DataFrame:
         if parts:
             return self.spark.read.schema(schema).parquet(*parts)

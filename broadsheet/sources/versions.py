@@ -37,9 +37,9 @@ class VersionedTable:
 
     def live(self, rows: DataFrame) -> DataFrame:
         """Those rows of any table with ``docid`` and ``commit`` that belong to a live version."""
-        commits = len(self.store.parts(self.name))
-        if commits < 2:
+        if len(self.store.parts(self.name)) < 2:
             return rows
+        commits = len(self.store.folders)
         if self._replaced[0] != commits:
             revisions = self.store.read(self.name, self.schema).where("replaces IS NOT NULL")
             self._replaced = (commits, pin(revisions.selectExpr("docid", "replaces AS commit")))

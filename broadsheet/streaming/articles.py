@@ -21,6 +21,8 @@ _PAIRS = "delivery_id bigint, docid string, earlier_delivery_id bigint, earlier_
 class FeedIngest(StreamJob):
     """Keeps the current version of every fed article in analysed form, and sets bad lines aside."""
 
+    appended = ("articles", "quarantine")
+
     def __init__(self, spark: SparkSession, path: str, analyzer: Analyzer):
         super().__init__(spark, path)
         self._analyzer = analyzer
@@ -46,6 +48,8 @@ class RepeatedTitles(StreamJob):
     A pair is written once, by the batch that brings the second of its two sides.
     """
 
+    appended = ("titles", "pairs")
+
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         valid = Deliveries.parse(batch, ["author", "title"]).valid()
         items = valid.selectExpr(

@@ -16,7 +16,12 @@ from broadsheet.staging import scratch_scope
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its stream offsets under ``path``. Use the same path again to resume it."""
+    """A job that keeps its tables and its stream offsets under ``path``. Use the same path again to resume it.
+
+    ``appended`` names the tables that grow with every batch; their small parts are merged from time to time.
+    """
+
+    appended: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -38,6 +43,8 @@ class StreamJob(ABC):
         if batch_id + 1 not in self.store.folders:
             with scratch_scope(), self.store.commit(batch_id + 1) as commit:
                 self.apply(batch, commit)
+                for name in self.appended:
+                    self.store.compact(commit, name)
 
     @abstractmethod
     def apply(self, batch: DataFrame, commit: Commit) -> None:

@@ -19,6 +19,8 @@ _DEMAND = "window_start timestamp, term string, n_requests bigint"
 class RequestAnswers(StreamJob):
     """Answers each request once from an index that does not change meanwhile. A text is only ever ranked once."""
 
+    appended = ("answers", "replies")
+
     def __init__(self, spark: SparkSession, path: str, index: InvertedIndex):
         super().__init__(spark, path)
         self._index = index
@@ -43,6 +45,8 @@ class TrendingTerms(StreamJob):
     Every batch stores its own counts, late rows under their own window, and the report adds them up.
     """
 
+    appended = ("requests", "demand")
+
     def __init__(self, spark: SparkSession, path: str, analyzer: Analyzer, hours: int = 6, k: int = 5):
         super().__init__(spark, path)
         self._analyzer = analyzer

@@ -33,6 +33,8 @@ class TermStatistics(StreamJob):
     The term counts of each article are stored, so that a revision takes back exactly what its predecessor added.
     """
 
+    appended = ("documents",)
+
     def __init__(self, path: str, articles: DataFrame, queries: DataFrame, analyzer: Analyzer):
         super().__init__(articles.sparkSession, path)
         self._analyzer = analyzer
@@ -87,6 +89,8 @@ class _ScoredFeed(StreamJob):
 class QueryAlerts(_ScoredFeed):
     """Raises an alert for each delivery that outscores the last result on a standing query's first page."""
 
+    appended = ("deliveries", "alerts")
+
     def _prepare(self, archive: Search, commit: Commit) -> None:
         super()._prepare(archive, commit)
         commit.write("bars", archive.top(EXACT).where(F.col("rank") == PAGE_SIZE).selectExpr("query", "score AS bar"))
@@ -110,6 +114,8 @@ class TopHits(_ScoredFeed):
     queries are ranked again, and over all live articles, so a hit that was suppressed returns when its rival goes.
     """
 
+    appended = ("documents",)
+
     def __init__(self, path: str, articles: DataFrame, queries: DataFrame, analyzer: Analyzer):
         super().__init__(path, articles, queries, analyzer)
         self._documents = VersionedTable(self.store, "documents", _DOCUMENTS)

@@ -85,7 +85,7 @@ def test_verdicts_and_pairs(spark):
 
 def test_screening_misses_no_near_title(spark):
     rng, alphabet = random.Random(3), "abcdefghijklmnopqrst é📰"
-    # The lengths straddle the borders between machine words, and the length beyond which nothing is screened.
+    # The lengths straddle the borders between machine words, and the length beyond which they are not used.
     originals = ["".join(rng.choices(alphabet, k=size)) for size in (1, 2, 9, 62, 63, 64, 125, 127, 190, 251, 260)]
     lists = [[title, *(rewrite(rng, title, alphabet) for _ in range(5)), None, "", title] for title in originals]
     rows = [(titles, limit) for titles in [[], *lists] for limit in (0.3, 0.5)]

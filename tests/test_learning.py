@@ -13,14 +13,16 @@ from broadsheet.functions.text import section
 from broadsheet.learning import reranking
 from broadsheet.learning.calibration import Calibration
 from broadsheet.learning.sections import SectionModel
-from broadsheet.learning.semantic import semantic_search
+from broadsheet.learning.semantic import query_vectors, semantic_search
 from broadsheet.learning.shards import ShardModel
 from broadsheet.learning.subtopics import result_subtopics
 from broadsheet.learning.topics import Topics
 from broadsheet.operators.corpus import count_terms
 from broadsheet.operators.evaluation import relevance_labels
 from broadsheet.plans import models
-from broadsheet.plans.common import archive_search
+from broadsheet.plans.common import archive_search, whole_vocabulary_search
+from broadsheet.sources.tables import Tables
+from tests.support.brute_force import greedy_page
 from tests.support.rows import article, articles, queries, rows_of, table
 
 SUBJECTS = {"cars": "engine wheel brake road fuel".split(), "cats": "jungle prey claw fur cub".split()}
@@ -141,7 +143,7 @@ def test_shards_gather_the_best_hits_of_unseen_queries(spark, folder, tables, or
 def test_a_flood_of_copies_does_not_overfill_a_shard(spark):
     rows = [article(str(n), "same old story" if n % 2 else f"w{n % 40} v{n % 28}") for n in range(600)]
     topics = Topics.fit(Corpus.analyze(articles(spark, *rows), Analyzer()), 20)
-    sizes = ShardModel.fit(topics, Analyzer()).assign_embedded(topics.embedded).groupBy("shard").count()
+    sizes = ShardModel.fit(topics, Analyzer()).assign_by_topic(topics.articles).groupBy("shard").count()
     assert max(size for _, size in rows_of(sizes)) <= 150
 
 
@@ -151,6 +153,18 @@ def test_semantic_search_finds_articles_without_the_word(two_subjects):
     assert sum(row.shared_terms == 0 for row in found) == 9
 
 
+def test_semantic_search_equals_comparing_with_every_article(spark, small_folder):
+    search = whole_vocabulary_search(Tables(spark, small_folder))
+    topics, titles = Topics.fit(search.corpus, 30), dict(search.corpus.titles.collect())
+    vectors = {row.docid: np.array(row.vector) for row in topics.articles.collect() if row.vector}
+    expected = []
+    for query, wanted in query_vectors(search, topics).collect():
+        hits = [(docid, vector @ wanted, titles[docid]) for docid, vector in vectors.items() if vector @ wanted >= 0.3]
+        expected += [(query, rank, docid) for rank, docid in enumerate(greedy_page(hits, 2), 1)]
+    found = semantic_search(search, topics, k=2, closeness=(0.9, 0.6, 0.3))
+    assert rows_of(found, "query", "rank", "docid") == sorted(expected)
+
+
 def test_semantic_hits_without_a_shared_word_are_on_the_queries_subject(spark, folder, tables, oracle):
     """Sections are never shown to the model, so they can serve as its held-out truth."""
     sections, votes = dict(tables.articles.select("id", section()).collect()), defaultdict(Counter)

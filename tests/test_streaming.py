@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from broadsheet import Analyzer
 from broadsheet.cli import jobs
+from broadsheet.sources import commits
 from broadsheet.sources import tables as tables_module
 from broadsheet.sources.filesystem import FileSystem
 from broadsheet.sources.schemas import TABLES
@@ -68,6 +69,17 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert rows_of(job.quarantined(), "delivery_id", "status") == [(3, "malformed")]
 
 
+def test_merging_small_parts_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "PARTS_PER_MERGE", 2)
+    job = FeedIngest(spark, tmp_path, Analyzer())
+    for number, docid in enumerate("abacb"):
+        job.process(feed(spark, delivery(number, number, article(docid, "text")), delivery(9, 0, "")), number)
+    job = FeedIngest(spark, tmp_path, Analyzer())
+    assert len(job.store.parts("articles")) == 3
+    assert rows_of(job.result(), "docid", "delivery_id") == [("a", 2), ("b", 4), ("c", 3)]
+    assert job.quarantined().count() == 1
+
+
 def test_a_suppressed_hit_returns_when_its_rival_is_revised(spark, tmp_path):
     fillers = [article(f"filler{n}", "one two three four") for n in range(20)]
     archive = articles(spark, article("x", "storm sun"), *fillers)
