@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
-from broadsheet.functions.relevance import EXACT
+from broadsheet.functions.relevance import EXACT, MODES
 from broadsheet.functions.text import lead_text
 from broadsheet.operators.diversity import PAGE_SIZE
 from broadsheet.operators.scoring import query_scores
@@ -39,6 +39,26 @@ def evaluate_rankings(results: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def compare_run_quality(search: Search, labels: DataFrame, modes: Sequence[str] = MODES) -> DataFrame:
+    """Mean quality per scoring mode, and a paired comparison of its nDCG with that of the first mode.
+
+    Returns ``mode, n_queries, mean_precision_10, mean_ndcg_10, n_better, n_worse, t_statistic``. Beyond about 2 either
+    way, the paired t statistic says that a difference is unlikely to be chance; it is null if nothing differs.
+    """
+    expected = _ideal_pages(labels).withColumn("mode", F.explode(F.lit(list(modes))))
+    measured = expected.join(_page_measures(search.top_by_mode(*modes), labels, "mode"), ["mode", "query"], "left")
+    baseline = f"max(if(mode = '{modes[0]}', dcg, NULL)) OVER (PARTITION BY query)"
+    paired = measured.fillna(0).selectExpr("*", f"round((dcg - {baseline}) / ideal, 12) AS gain")
+    return paired.groupBy("mode").agg(
+        F.expr("count(*) AS n_queries"),
+        F.expr("avg(precision_10) AS mean_precision_10"),
+        F.expr("avg(dcg / ideal) AS mean_ndcg_10"),
+        F.expr("count_if(gain > 0) AS n_better"),
+        F.expr("count_if(gain < 0) AS n_worse"),
+        F.expr("try_divide(avg(gain) * sqrt(count(*)), stddev(gain)) AS t_statistic"),
+    )
+
+
 def sweep_search_settings(
     articles: DataFrame,
     queries: DataFrame,

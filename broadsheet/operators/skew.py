@@ -19,7 +19,7 @@ def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str =
     """Join a large table to a measured one; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     A small lookup is broadcast. Otherwise the join is shuffled, and each key that would yield many rows has its facts
-    cut into slices and its lookup rows repeated for every slice.
+    cut into slices and its lookup rows repeated for every slice. Hot keys that can yield nothing are not shuffled.
     """
     on = list(on)
     if lookup.is_small:
@@ -31,7 +31,10 @@ def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str =
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", key).join(F.broadcast(hot), "_key", "left").select(*side.columns, salt.alias("_slice"))
+        marked = side.select("*", key).join(F.broadcast(hot), "_key", "left")
+        if how in ("inner", "left_semi"):
+            marked = marked.where("_matched IS NOT FALSE")
+        return marked.select(*side.columns, salt.alias("_slice"))
 
     # A rerun task must deal its rows as before, so sums of floating-point numbers stay out of the hash.
     stable = [column.name for column in facts.schema if not re.search("double|float", column.dataType.simpleString())]
@@ -41,14 +44,14 @@ def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str =
 
 
 def _hot_keys(fact_keys: DataFrame, lookup_keys: DataFrame) -> DataFrame:
-    """``_key, _slices`` for the keys, at most ``_MAX_HOT_KEYS``, whose joined rows would fill more than one slice."""
+    """``_key, _slices, _matched`` for the keys, at most ``_MAX_HOT_KEYS``, that would fill more than one slice."""
     both = fact_keys.selectExpr("_key", "1 AS fact").union(lookup_keys.selectExpr("_key", "0"))
-    counts = both.groupBy("_key").agg(F.expr("sum(fact) AS facts"), F.expr("greatest(sum(1 - fact), 1) AS partners"))
-    sizes = pin(counts.selectExpr("_key", "facts", "double(facts) * partners AS work").where("work > 1")).table
+    counts = both.groupBy("_key").agg(F.expr("sum(fact) AS facts"), F.expr("sum(1 - fact) AS partners"))
+    sizes = pin(counts.selectExpr("*", "double(facts) * greatest(partners, 1) AS work").where("work > 1")).table
     total = sizes.agg(F.sum("work")).collect()[0][0] or 0
     slice_rows = max(setting(sizes.sparkSession, SLICE_ROWS), total / _MAX_HOT_KEYS)
     slices = F.least(F.ceil(F.col("work") / slice_rows), "facts").alias("_slices")
-    return sizes.where(F.col("work") > slice_rows).select("_key", slices)
+    return sizes.where(F.col("work") > slice_rows).select("_key", slices, F.expr("partners > 0 AS _matched"))
 
 
 def restricted(lookup: Pinned, keys: Pinned, on: Sequence[str]) -> Pinned:

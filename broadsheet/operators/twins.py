@@ -19,7 +19,7 @@ from broadsheet.staging import pin
 _HASHES = 32
 _NEIGHBOURS = 4
 # Unrelated headlines share two or three min-hashes; those a fifth of their length apart typically share over twelve.
-_MIN_SHARED = 8
+_MIN_SHARED = 7
 
 
 def title_twins(articles: DataFrame, threshold: float = NEAR) -> DataFrame:

@@ -14,6 +14,12 @@ def evaluate_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.evaluate_rankings(archive_search(tables).top(), _labels(tables))
 
 
+def compare_run_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether exact DPH or BM25 serves the judged queries better than the default scoring, beyond chance."""
+    tables = Tables(spark, folder)
+    return evaluation.compare_run_quality(archive_search(tables), _labels(tables))
+
+
 def sweep_search_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Mean quality for three paragraph counts and three title thresholds, to choose these two settings."""
     tables = Tables(spark, folder)

@@ -23,7 +23,14 @@ def update_index_from_feed(spark: SparkSession, folder: str, out: str | None = N
     tables = Tables(spark, folder)
     index = InvertedIndex.open_or_build(tables.articles, tables.analyzer, output_folder(spark, out, "index"))
     index.update(tables.feed)
-    return index.term_changes().withColumnsRenamed({"occurrences": "cf", "occurrences_change": "cf_change"})
+    return index.term_changes()
+
+
+def search_from_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The default search, answered from the index at ``out``, which is built first if need be."""
+    tables = Tables(spark, folder)
+    index = InvertedIndex.open_or_build(tables.articles, tables.analyzer, output_folder(spark, out, "index"))
+    return index.search(tables.queries).top()
 
 
 def answer_requests_from_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

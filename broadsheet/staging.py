@@ -3,14 +3,16 @@
 Everything goes to the folder that the session names in ``spark.checkpoint.dir``.
 """
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="broadsheet-")
-    if current is None:
+    if current is None or urlparse(folder).path not in current:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -102,14 +104,15 @@ def pin(df: DataFrame, **conditions: str) -> Pinned:
     """Checkpoint ``df`` and measure it in the same pass, also counting the rows that meet each named condition."""
     shared_folder(df.sparkSession)
     width = " + ".join(_width(f"`{column.name}`", column.dataType) for column in df.schema)
-    observation = Observation()
-    table = df.observe(
-        observation,
+    observed = df.observe(
+        "size",
         F.expr("count(1) AS rows"),
         F.expr(f"coalesce(sum({width}), 0) AS bytes"),
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()),
-    ).checkpoint()
-    measured = observation.get
+    )
+    table = observed.checkpoint()
+    # An ``Observation`` would wait for a listener event, which a busy cluster may delay or drop.
+    measured = json.loads(observed._jdf.queryExecution().observedMetrics().apply("size").json())
     return Pinned(table, measured["rows"], measured["bytes"], {name: measured[name] for name in conditions})
 
 

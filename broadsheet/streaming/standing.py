@@ -1,6 +1,6 @@
 """Stream jobs that follow a fixed batch of standing queries as the article feed arrives.
 
-Each reads the archive once, when it first starts, and stores what it needs from it.
+Each reads the archive and the queries once, when it first starts, and stores what it needs from them.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,8 @@ from broadsheet.streaming.job import StreamJob
 
 _DOCUMENTS = "title string, dl bigint, counts array<struct<term string, tf bigint>>"
 _STATISTICS = "term string, df bigint, occurrences bigint"
-_WEIGHTS = f"query string, qtf bigint, n_terms bigint, n_lines bigint, {_STATISTICS}, n_docs bigint, total_terms bigint"
+_QUERY = "query string, qtf bigint, n_terms bigint, n_lines bigint"
+_WEIGHTS = f"{_QUERY}, {_STATISTICS}, n_docs bigint, total_terms bigint"
 _ALERTS = "query string, delivery_id bigint, docid string, score double, title string"
 _RANKINGS = "query string, rank int, docid string, score double, title string"
 
@@ -38,18 +39,21 @@ class TermStatistics(StreamJob):
     def __init__(self, path: str, articles: DataFrame, queries: DataFrame, analyzer: Analyzer):
         super().__init__(articles.sparkSession, path)
         self._analyzer = analyzer
-        self._batch = QueryBatch.analyze(queries, analyzer)
         self._documents = VersionedTable(self.store, "documents", _DOCUMENTS)
         if self.store.is_empty:
+            self._standing = QueryBatch.analyze(queries, analyzer)
             with self.store.commit(0) as commit:
-                counted = count_terms(articles, analyzer, only=self._batch.vocabulary)
+                commit.write("queries", self._standing.terms.table)
+                counted = count_terms(articles, analyzer, only=self._standing.vocabulary)
                 corpus = Corpus.of_counts(self._documents.write(commit, as_archived(counted)))
                 self._write_statistics(commit, term_totals(corpus.postings))
                 commit.facts = {"n_docs": corpus.n_docs, "total_terms": corpus.total_terms}
+        else:
+            self._standing = QueryBatch(pin(self.store.read("queries", f"{_QUERY}, term string")))
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         arrivals = self._documents.newer(Deliveries.for_search(batch).current())
-        counted = count_terms(arrivals, self._analyzer, F.col("text"), self._batch.vocabulary, carry=VERSION)
+        counted = count_terms(arrivals, self._analyzer, F.col("text"), self._standing.vocabulary, carry=VERSION)
         added = self._documents.write(commit, counted)
         removed = replaced_by(added, self._documents.rows())
         before = self.store.read_latest("statistics", _STATISTICS)
@@ -60,7 +64,7 @@ class TermStatistics(StreamJob):
         return with_totals(self.store.read_latest("statistics", _STATISTICS), **self.store.facts())
 
     def _write_statistics(self, commit: Commit, totals: DataFrame) -> None:
-        terms = self._batch.terms.table.select("term").distinct()
+        terms = self._standing.terms.table.select("term").distinct()
         commit.write("statistics", terms.join(totals, "term", "left").fillna(0))
 
 

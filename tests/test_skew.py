@@ -12,7 +12,7 @@ from tests.support.rows import rows_of, table
 def facts(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(5)
-    keys = ["hot"] * 300 + [None] * 30 + [f"k{rng.randrange(40)}" for _ in range(120)]
+    keys = ["hot"] * 300 + [None] * 30 + ["unmatched"] * 20 + [f"k{rng.randrange(40)}" for _ in range(120)]
     rng.shuffle(keys)
     return table(spark, "key string, value int", [(key, value) for value, key in enumerate(keys)])
 
