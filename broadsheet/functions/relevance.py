@@ -64,6 +64,7 @@ def level_sql(score: str = "score") -> str:
 
 
 def level(score: str = "score") -> Column:
+    """``level_sql`` as a column."""
     return F.expr(level_sql(score))
 
 

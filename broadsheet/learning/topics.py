@@ -39,6 +39,7 @@ class TermSpace:
 
     @classmethod
     def fit(cls, corpus: Corpus, dimensions: int = DIMENSIONS, max_terms: int = MAX_TERMS) -> "TermSpace":
+        """Find the main directions in which articles differ, with one aggregation per pass."""
         topical = corpus.term_stats.where(_TOPICAL).select("term", "df")
         chosen = topical.orderBy(F.desc("df"), "term").limit(max_terms).toArrow()
         terms, idf = chosen["term"].combine_chunks(), np.log((corpus.n_docs + 1) / chosen["df"].to_numpy())
@@ -92,6 +93,7 @@ class Topics:
 
     @classmethod
     def fit(cls, corpus: Corpus, count: int, keywords: int = 0) -> "Topics":
+        """Learn up to ``count`` topics, keeping each article's ``keywords`` heaviest terms."""
         space = TermSpace.fit(corpus)
         embedded = stage(space.embed(corpus.documents, keywords), "vectors")
         centres = np.zeros((1, space.dimensions))

@@ -138,6 +138,7 @@ def term_totals(postings: DataFrame, *scope: str) -> DataFrame:
 
 
 def with_totals(term_stats: DataFrame, n_docs: int, total_terms: int) -> DataFrame:
+    """Add the two corpus totals to every row as constants."""
     return term_stats.selectExpr("*", f"{n_docs:d}L AS n_docs", f"{total_terms:d}L AS total_terms")
 
 

@@ -1,0 +1,45 @@
+"""Top-k scoring when very many queries share a very common term.
+
+Pairing each of those queries with each of the term's articles would cost their product. But an article that holds none
+of a query's other terms can only rank high if it is among the common term's own best articles, and those are the same
+for all the queries. So the common term is merely looked up, in its best articles and in those that the other terms
+bring. This is the idea of MaxScore (Turtle and Flood, 1995) as joins.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from broadsheet.functions.relevance import level, term_score
+from broadsheet.operators.scoring import crowded_sql, query_matches, query_scores
+from broadsheet.operators.skew import first_rows, lookup_join
+from broadsheet.staging import Pinned, pin
+
+_TERM_COLUMNS = ("df", "occurrences", "n_docs", "total_terms", "batch_uses")
+# A lookup costs about three plain matches, so it pays only for a term with this share of a query's postings.
+_DOMINANT = 0.75
+
+
+def leading_scores(
+    postings: DataFrame, weights: Pinned, mode: str, depth: int, scope: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The exact start of each query's hits, and the keys of the queries that may have more hits than that.
+
+    Such a query's hits are complete down to the score that its crowded term alone gives its ``depth``-th best article.
+    """
+    on, keys = [*scope, "term"], [*scope, "query"]
+    dominant = f"df > {_DOMINANT} * sum(df) OVER (PARTITION BY {', '.join(keys)})"
+    marked = pin(weights.table.selectExpr("*", f"{crowded_sql(postings.sparkSession)} AND {dominant} AS looked_up"))
+    crowded = marked.where("looked_up")
+
+    held = lookup_join(postings, pin(crowded.table.select(*on, *_TERM_COLUMNS).distinct()), on)
+    best = first_rows(held, on, [term_score(mode).desc(), F.col("docid")], depth, "place")
+    best = lookup_join(crowded.table, pin(best.select(*postings.columns, "place")), on)
+    floors = pin(query_scores(best.where(F.col("place") == depth), mode, keys).select(*keys, level().alias("floor")))
+
+    plain = query_matches(postings, marked.where("NOT looked_up"), scope)
+    candidates = plain.select(*keys, "docid").union(best.select(*keys, "docid"))
+    found = lookup_join(candidates, crowded, keys).distinct().join(held.select(*postings.columns), [*on, "docid"])
+    scores = lookup_join(query_scores(plain.unionByName(found), mode, keys), floors, keys, "left")
+    return scores.where(F.isnull("floor") | (level() > F.col("floor"))).drop("floor"), floors.table.select(*keys)

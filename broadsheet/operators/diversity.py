@@ -42,6 +42,7 @@ def diverse_top_k(
     *,
     window: int | None = None,
     scores_of: Callable[[Pinned], DataFrame] | None = None,
+    cut_short: DataFrame | None = None,
     original_rank: bool = False,
 ) -> DataFrame:
     """The first ``k`` kept hits of each query, from any number of hits: ``<keys>, rank, docid, score, title``.
@@ -53,7 +54,8 @@ def diverse_top_k(
     the kept ones rule out are filtered away across the whole cluster, and the next pass continues with the best of the
     rest. That best one is always kept, so there are at most ``k`` passes, even when millions of hits share a title.
     The result does not depend on ``window``. Later passes read all of ``scores`` again, unless ``scores_of`` can
-    compute just the part that covers a given table of keys.
+    compute just the part that covers a given table of keys. In that case ``scores`` need hold no more than the start of
+    the hits for the keys in ``cut_short``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -74,7 +76,11 @@ def diverse_top_k(
         return hits.selectExpr(*keys, "place + 1 AS rank", *(f"hit.{name}" for name in columns), *depth)
 
     first = _hit_lists(rank_results(scores, titles, window, keys), keys, columns)
-    states, deep_scores = [walk(first.selectExpr("*", f"size(hits) = {window:d} AS more"))], []
+    first = first.selectExpr("*", f"size(hits) = {window:d} AS more")
+    if cut_short is not None:
+        first = first.join(cut_short.selectExpr(*keys, "true AS cut"), keys, "full")
+        first = first.selectExpr(*keys, "coalesce(hits, array()) AS hits", "coalesce(cut, more) AS more")
+    states, deep_scores = [walk(first)], []
     while states[-1].counts["open"]:
         unfinished = states[-1].where("open") if states[-1].is_small else pin(states[-1].table.where("open"))
         deep_scores.append(scores_of(unfinished.select(*keys)) if scores_of else scores)
@@ -174,7 +180,7 @@ def _kept_places(threshold: Threshold, limit: int) -> str:
     rivals = "coalesce(array_intersect(get(suspects, place), so_far), so_far)"
     repeats = f"exists({rivals}, other -> {near_sql('hits[place].title', 'hits[other].title', threshold)})"
     return f"""aggregate(
-        sequence(0, size(hits) - 1),
+        transform(hits, (hit, place) -> place),
         cast(array() AS array<int>),
         (so_far, place) -> if(size(so_far) >= {limit:d} OR {repeats}, so_far, concat(so_far, array(place))))"""
 

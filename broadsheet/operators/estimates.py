@@ -29,6 +29,7 @@ class MatchCounter:
 
     @classmethod
     def build(cls, articles: DataFrame, analyzer: Analyzer, path: str) -> "MatchCounter":
+        """Sketch every term of ``articles`` in one scan."""
         postings = postings_of(count_terms(articles, analyzer))
         sketches = postings.groupBy("term").agg(F.hll_sketch_agg(F.xxhash64("docid"), SKETCH_BITS).alias("sketch"))
         with Store(articles.sparkSession, path).commit(0) as commit:

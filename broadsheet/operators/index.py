@@ -77,6 +77,7 @@ class InvertedIndex:
 
     @property
     def analyzer(self) -> Analyzer:
+        """The analysis that the index was built with, and that queries and updates must use."""
         return Analyzer.from_settings(self._facts["analyzer"])
 
     def terms(self) -> DataFrame:

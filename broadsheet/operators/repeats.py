@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.text import period_number
 from broadsheet.functions.titles import NEAR, suspects_among, title_distance
 from broadsheet.operators.skew import lookup_join, spread
-from broadsheet.staging import pin, stage
+from broadsheet.staging import Pinned, pin
 
 TILE_SIZE = 128
 
@@ -78,20 +78,10 @@ def near_cells(
     return measured.where(F.col("distance") < threshold)
 
 
-def item_pairs(items: DataFrame, others: DataFrame, cell_pairs: DataFrame, span: int) -> DataFrame:
-    """Expand ``near_cells`` to ``item, other, distance`` for different items at most ``span`` apart.
+def partners_by_cell(others: DataFrame, cell_pairs: DataFrame, *fields: str) -> Pinned:
+    """Expand ``near_cells`` to ``cell, other, distance``, with one row per item of the other cell.
 
-    ``item`` and ``other`` are structs that start with ``time, id`` and so compare in publication order.
+    ``other`` is a struct of ``time, id`` and ``fields``, and so compares in publication order.
     """
-    extras = [name for name in items.columns if name not in ("id", "author", "title", "time", "period", "cell")]
-    item = F.struct("time", "id", *extras)
-    partners = others.select(F.col("cell").alias("other_cell"), item.alias("other"))
-    partners = pin(lookup_join(partners, pin(cell_pairs), ["other_cell"]).drop("other_cell"))
-    pairs = lookup_join(spread(items.select("cell", item.alias("item")), "item"), partners, ["cell"])
-    return pairs.where(f"item.id != other.id AND abs(item.time - other.time) <= {span:d}").drop("cell")
-
-
-def staged_articles(articles: DataFrame, span: int) -> DataFrame:
-    """The dated articles as items placed in cells."""
-    items = articles.selectExpr("id", "author", "title", "published_date AS time").where("time != 0")
-    return stage(place_in_cells(items, span), "titles")
+    items = others.select(F.col("cell").alias("other_cell"), F.struct("time", "id", *fields).alias("other"))
+    return pin(lookup_join(items, pin(cell_pairs), ["other_cell"]).drop("other_cell"))

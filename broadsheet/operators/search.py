@@ -11,12 +11,15 @@ from broadsheet.functions.relevance import COMPAT, check_mode
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.functions.titles import NEAR, Threshold
 from broadsheet.operators.corpus import Corpus, QueryBatch
+from broadsheet.operators.crowding import leading_scores
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.ranking import rank_results
 from broadsheet.operators.scoring import clustered_matches, query_matches, query_scores, run_scores, weigh_queries
 from broadsheet.operators.skew import restricted
 from broadsheet.staging import Pinned
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -38,6 +41,7 @@ class Search:
 
     @cached_property
     def weights(self) -> Pinned:
+        """The query terms with their corpus statistics."""
         return weigh_queries(self.corpus, self.batch)
 
     @cached_property
@@ -60,22 +64,30 @@ class Search:
         return ranked.select(*self.keys, "rank", "docid", "score", "title")
 
     def top(self, mode: str = COMPAT, k: int = PAGE_SIZE, threshold: Threshold = NEAR, **options) -> DataFrame:
-        """The best ``k`` hits without near-duplicate titles: ``query, rank, docid, score, title``."""
-        return self.top_by(partial(query_scores, mode=mode, keys=self.keys), k=k, threshold=threshold, **options)
+        """The best ``k`` hits without near-duplicate titles: ``query, rank, docid, score, title``.
+
+        Options go to ``diverse_top_k``.
+        """
+        score = partial(query_scores, mode=mode, keys=self.keys)
+        if not self.weights.counts["crowded"]:
+            return self.top_by(score, k=k, threshold=threshold, **options)
+        leading, cut_short = leading_scores(self.corpus.postings, self.weights, mode, 4 * k, self.corpus.scope)
+        options |= {"cut_short": cut_short, "scores_of": partial(self._rescore, score)}
+        return diverse_top_k(leading, self.corpus.titles, k, threshold, self.keys, **options)
 
     def top_by_mode(self, *modes: str) -> DataFrame:
         """``top`` under several scoring modes in one job, told apart by the column ``mode``."""
         return self.top_by(partial(run_scores, modes=modes, keys=self.keys), extra_keys=["mode"])
 
-    def top_by(self, score: Callable[[DataFrame], DataFrame], extra_keys: Sequence[str] = (), **options) -> DataFrame:
-        """``top`` for any function from matches to hits. Options go to ``diverse_top_k``."""
-
-        def scores_of(rankings: Pinned) -> DataFrame:
-            weights = restricted(self.weights, rankings, self.keys)
-            return score(query_matches(self.corpus.postings, weights, self.corpus.scope))
+    def top_by(self, score: Scorer, extra_keys: Sequence[str] = (), **options) -> DataFrame:
+        """``top`` for any function from matches to hits. ``extra_keys`` are key columns that the function adds."""
+        options |= {"keys": [*extra_keys, *self.keys], "scores_of": partial(self._rescore, score)}
+        return diverse_top_k(score(self.matches_by_article), self.corpus.titles, **options)
 
-        scores, keys = score(self.matches_by_article), [*extra_keys, *self.keys]
-        return diverse_top_k(scores, self.corpus.titles, keys=keys, scores_of=scores_of, **options)
+    def _rescore(self, score: Scorer, rankings: Pinned) -> DataFrame:
+        """All hits of only those queries that ``rankings`` names."""
+        weights = restricted(self.weights, rankings, self.keys)
+        return score(query_matches(self.corpus.postings, weights, self.corpus.scope))
 
 
 def rank_documents(

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from broadsheet.functions.text import DAY_MS
 from broadsheet.functions.titles import NEAR, near_sql
 from broadsheet.operators.graphs import connected_components
-from broadsheet.operators.repeats import cells_of, item_pairs, near_cells, staged_articles
+from broadsheet.operators.repeats import cells_of, near_cells, partners_by_cell, place_in_cells
 from broadsheet.operators.skew import lookup_join, number_rows, spread
-from broadsheet.staging import SLICE_ROWS, Pinned, pin, setting
+from broadsheet.staging import SLICE_ROWS, Pinned, pin, setting, stage
 
 
 class Stories:
@@ -24,15 +24,17 @@ class Stories:
     def __init__(self, articles: DataFrame, threshold: float = NEAR):
         self._ids = articles.selectExpr("id AS docid")
         self._threshold = threshold
-        self._items = staged_articles(articles, DAY_MS)
+        dated = articles.selectExpr("id", "author", "title", "published_date AS time").where("time != 0")
+        self._items = stage(place_in_cells(dated, DAY_MS), "titles")
         cells = cells_of(self._items)
         self._near = near_cells(cells, cells, DAY_MS, (-1, 0), threshold)
 
     def pairs(self) -> DataFrame:
         """Every pair: ``earlier_docid, later_docid, gap_ms, distance``."""
-        pairs = item_pairs(self._items, self._items, self._near, DAY_MS).where("other < item")
-        return pairs.selectExpr(
-            "other.id AS earlier_docid", "item.id AS later_docid", "item.time - other.time AS gap_ms", "distance"
+        later = spread(self._items.select("cell", "time", "id"), "id")
+        pairs = lookup_join(later, partners_by_cell(self._items, self._near), ["cell"])
+        return pairs.where(f"other < struct(time, id) AND time - other.time <= {DAY_MS}").selectExpr(
+            "other.id AS earlier_docid", "id AS later_docid", "time - other.time AS gap_ms", "distance"
         )
 
     def clusters(self) -> DataFrame:

@@ -28,10 +28,12 @@ class SearchRun:
         return read_reports(self.spark, f"{self.folder}/reports")
 
     def corpus_stats(self) -> DataFrame:
+        """The number of articles and their total and mean length."""
         schema = "n_docs bigint, total_terms bigint, avgdl bigint, avgdl_exact double"
         return self.spark.read.json(f"{self.folder}/corpus_stats", schema)
 
     def term_counts(self) -> DataFrame:
+        """The corpus count of each query term."""
         schema = "term string, occurrences bigint, batch_uses bigint, cf bigint"
         return self.spark.read.json(f"{self.folder}/term_counts", schema)
 

@@ -60,6 +60,7 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_name(query: Column) -> Column:
+    """What a query's report is called, before any escaping."""
     return F.translate(query, " ", "_")
 
 

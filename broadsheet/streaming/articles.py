@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.text import DAY_MS
-from broadsheet.operators.repeats import cells_of, item_pairs, near_cells, place_in_cells
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.repeats import cells_of, near_cells, partners_by_cell, place_in_cells
+from broadsheet.operators.skew import lookup_join, spread
 from broadsheet.sources.commits import Commit
 from broadsheet.sources.feed import QUARANTINE, Deliveries
 from broadsheet.sources.versions import VERSION, VersionedTable
-from broadsheet.staging import pin
+from broadsheet.staging import Pinned, pin
 from broadsheet.streaming.job import StreamJob
 
 _DAY_US = 1000 * DAY_MS
@@ -62,19 +62,7 @@ class RepeatedTitles(StreamJob):
         else:
             others, offsets = new.unionByName(self._neighbours(new).withColumn("is_new", F.lit(False))), (-1, 0, 1)
         near = near_cells(cells_of(new), cells_of(others), _DAY_US, offsets)
-        pairs = item_pairs(new, others, near, _DAY_US)
-        pairs = pairs.where("item.docid != other.docid AND (other < item OR NOT other.is_new)")
-        ordered = pairs.selectExpr("greatest(item, other) AS later", "least(item, other) AS earlier", "distance")
-        commit.write(
-            "pairs",
-            ordered.selectExpr(
-                "later.id AS delivery_id",
-                "later.docid",
-                "earlier.id AS earlier_delivery_id",
-                "earlier.docid AS earlier_docid",
-                "distance",
-            ),
-        )
+        commit.write("pairs", _delivery_pairs(new, partners_by_cell(others, near, "docid", "is_new")))
 
     def result(self) -> DataFrame:
         return self.store.read("pairs", _PAIRS)
@@ -85,3 +73,20 @@ class RepeatedTitles(StreamJob):
         first, last = blocks.table.agg(F.min("period"), F.max("period")).collect()[0]
         stored = self.store.read("titles", _TITLES).where(F.col("period").between(first, last))
         return lookup_join(stored, blocks, ["author", "period"], "left_semi")
+
+
+def _delivery_pairs(new: DataFrame, partners: Pinned) -> DataFrame:
+    """Partners meet articles before deliveries, so the many versions of one article are never paired up."""
+    articles = spread(new.select("cell", "docid").distinct(), "docid")
+    unlike = lookup_join(articles, partners, ["cell"]).where("docid != other.docid")
+    deliveries = new.selectExpr("cell", "docid", "struct(time, id, docid, is_new) AS own")
+    pairs = deliveries.join(unlike, ["cell", "docid"]).where(
+        f"abs(own.time - other.time) <= {_DAY_US} AND (other < own OR NOT other.is_new)"
+    )
+    return pairs.selectExpr("greatest(own, other) AS later", "least(own, other) AS earlier", "distance").selectExpr(
+        "later.id AS delivery_id",
+        "later.docid",
+        "earlier.id AS earlier_delivery_id",
+        "earlier.docid AS earlier_docid",
+        "distance",
+    )

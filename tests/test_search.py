@@ -1,10 +1,12 @@
 import math
+import random
 
 import pytest
 
 from broadsheet import Analyzer, InvalidCorpusError, Search, rank_documents
 from broadsheet.functions.relevance import term_score
 from broadsheet.operators.corpus import corpus_stats
+from broadsheet.operators.crowding import leading_scores
 from broadsheet.operators.diagnostics import explain_empty_queries
 from broadsheet.operators.ranking import nest_rankings
 from tests.support.rows import article, articles, queries, rows_of, table
@@ -125,6 +127,26 @@ def test_settings(spark, corpus):
         ids(mode="fast")
 
 
+@pytest.mark.parametrize("mode", ["compat", "exact", "bm25"])
+def test_looking_up_crowded_terms_gives_the_same_pages(spark, configure, mode):
+    rng = random.Random(12)
+    words = ["news"] * 9 + ["flood"] * 9 + [f"name{n}" for n in range(60)]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(2, 9))) for _ in range(300)]
+    rows = [article(f"a{n}", None, text) for n, text in enumerate(texts)]
+    rows += [article(f"copy{n}", "Flood flood flood", "a b c d e f g h i j k") for n in range(40)]
+    rows += [article(f"filler{n}", "one two three four five") for n in range(8000)]
+    asked = queries(spark, "news", "news flood", *(f"{word} name{n}" for word in ("news", "flood") for n in range(12)))
+    plain = Search.prepare(articles(spark, *rows), asked, Analyzer())
+    expected = pages(plain.top(mode, k=5), "query")
+
+    configure("spark.broadsheet.sliceRows", 1)
+    crowded = Search(plain.corpus, plain.batch)
+    assert crowded.weights.counts["crowded"] and not plain.weights.counts["crowded"]
+    assert len(expected) == 26 and pages(crowded.top(mode, k=5), "query") == expected
+    leading, cut_short = leading_scores(plain.corpus.postings, crowded.weights, mode, 20)
+    assert leading.count() < plain.scores(mode).count() / 3 and not cut_short.isEmpty()
+
+
 def test_counts_do_not_overflow(spark):
     search = Search.prepare(articles(spark, article("a", "x", "word " * 40_000)), queries(spark, "word"), Analyzer())
     assert rows_of(search.matches, "tf", "dl") == [(40_000, 40_001)]
