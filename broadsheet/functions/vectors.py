@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(a: str, b: str, size: int) -> Column:
-    """The inner product, written out term by term so that it is compiled rather than interpreted."""
-    return F.expr(" + ".join(f"double({a}[{i}]) * {b}[{i}]" for i in range(size)))
+def dot(a: str, b: str) -> Column:
+    """The inner product."""
+    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * y), 0D, (sum, product) -> sum + product)")
 
 
 def vector_sum(vector: str, weight: str, size: int) -> Column:

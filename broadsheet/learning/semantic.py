@@ -47,7 +47,7 @@ def query_vectors(search: Search, topics: Topics) -> DataFrame:
         summed = weighted.groupBy("query").agg(vector_sum("vector", "weight", size).alias("total"))
         return summed.select("query", unit("total").alias("wanted"))
 
-    agreement = F.pow(F.greatest(dot("wanted", "vector", size), F.lit(0.0)), _SHARPNESS)
+    agreement = F.pow(F.greatest(dot("wanted", "vector"), F.lit(0.0)), _SHARPNESS)
     return mean(lookup_join(holders, pin(mean(holders)), ["query"]).withColumn("weight", agreement))
 
 
@@ -97,5 +97,6 @@ def _close_articles(queries: Pinned, topics: Topics, floor: float, only: Pinned
     rings = F.expr("explode(sequence(innermost, outermost)) AS ring")
     visits = spans.where("innermost <= outermost").select("query", "topic", rings)
     pairs = lookup_join(lookup_join(articles, pin(visits), ["topic", "ring"]), queries, ["query"])
-    scored = pairs.select("query", "docid", dot("wanted", "vector", topics.space.dimensions).alias("score"))
+    # As a generator the product is computed once, and not again for the filter.
+    scored = pairs.select("query", "docid", F.explode_outer(F.array(dot("wanted", "vector"))).alias("score"))
     return scored.where(F.col("score") >= floor)

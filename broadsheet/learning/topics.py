@@ -99,7 +99,8 @@ class Topics:
         centres = np.zeros((1, space.dimensions))
         if len(space.terms):
             points = embedded.where("vector IS NOT NULL").select(array_to_vector(F.col("vector")).alias("features"))
-            centres = np.array(KMeans(k=count, maxIter=_KMEANS_ITERATIONS, seed=SEED).fit(points).clusterCenters())
+            means = KMeans(k=count, initSteps=1, maxIter=_KMEANS_ITERATIONS, seed=SEED)
+            centres = np.array(means.fit(points).clusterCenters())
             centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
         return cls(space, centres, stage(with_topic(embedded, centres), "topics"))
 
