@@ -59,6 +59,8 @@ def diverse_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    if cut_short is not None and scores_of is None:
+        raise ValueError("hits that were cut short can only be completed with scores_of")
     keys = list(keys)
     columns = ["docid", "score", "title", *(name for name in scores.columns if name not in (*keys, "docid", "score"))]
     window = max(window or max(min(_MERGED_ROWS // task_count(scores), _MAX_WINDOW), 4 * k), k)
@@ -86,8 +88,7 @@ def diverse_top_k(
         deep_scores.append(scores_of(unfinished.select(*keys)) if scores_of else scores)
         remaining = _still_eligible(deep_scores[-1], titles, unfinished, keys, threshold)
         refill = _hit_lists(rank_results(remaining, None, window, keys), keys, columns)
-        hits, more = "concat(kept, coalesce(hits, array())) AS hits", f"size(hits) <=> {window:d} AS more"
-        states.append(walk(unfinished.table.join(refill, keys, "left").selectExpr(*keys, hits, more)))
+        states.append(walk(_continued(unfinished.table, refill, keys, window)))
 
     if not (original_rank and deep_scores):
         return rows(states)
@@ -166,6 +167,13 @@ def _hit_lists(ranked: DataFrame, keys: list[str], columns: list[str]) -> DataFr
     return ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rank", *columns))).alias("hits"))
 
 
+def _continued(unfinished: DataFrame, refill: DataFrame, keys: list[str], window: int) -> DataFrame:
+    """The next lists to walk: each query's kept hits, followed by its refill if it has one."""
+    return unfinished.join(refill, keys, "left").selectExpr(
+        *keys, "concat(kept, coalesce(hits, array())) AS hits", f"size(hits) <=> {window:d} AS more"
+    )
+
+
 def _leading_hits(results: DataFrame, depth: int, *columns: str) -> DataFrame:
     return spread(_hit_lists(results.where(f"rank <= {depth:d}"), ["query"], list(columns)))
 

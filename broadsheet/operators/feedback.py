@@ -70,7 +70,7 @@ def related_articles(corpus: Corpus, k: int = 5, max_df: int = 50) -> DataFrame:
         scores(asked),
         corpus.titles,
         k + 1,
-        window=2 * (k + 1),
+        window=4 * (k + 1),
         scores_of=lambda articles: scores(lookup_join(asked, articles, ["query"], "left_semi")),
     )
     return ranked.where("rank > 1").selectExpr("query AS docid", "rank - 1 AS rank", "docid AS related_docid", "score")

@@ -78,13 +78,7 @@ def link_authority(articles: DataFrame, iterations: int = 20) -> DataFrame:
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     pages = stage(articles.select(F.col("id").alias("docid"), "article_url", link_targets().alias("targets")), "links")
-    n_docs = pages.count()
-    copies = pages.where("article_url IS NOT NULL").groupBy(F.col("article_url").alias("url")).count()
-    links = lookup_join(pages.selectExpr("docid", "article_url", "explode(targets) AS url"), pin(copies), ["url"])
-    links = links.selectExpr("*", "url <=> article_url AS own")
-    links = links.selectExpr("docid", "url", "own", "count - int(own) AS reached")
-    links = links.where("reached > 0").selectExpr("*", "sum(reached) OVER (PARTITION BY docid) AS out_links")
-    links = pin(links).table
+    links = _effective_links(pages)
 
     # An article draws from the pool of its address. One that links to its own address must not receive what it sent
     # itself, so it also draws from a private pool into which it sends the same amount negated.
@@ -101,7 +95,7 @@ def link_authority(articles: DataFrame, iterations: int = 20) -> DataFrame:
     first_hop = sends.groupBy("pool").agg(F.sum("share").alias("amount"))
     amounts = _follow(first_hop, flows.agg(F.sum("share").alias("share")), iterations)
     drawn = amounts.join(draws.groupBy("pool").count(), "pool").groupBy("hop").agg(F.expr("sum(amount * count)"))
-    weights = _hop_weights(dict(drawn.collect()), max(n_docs, 1), iterations)
+    weights = _hop_weights(dict(drawn.collect()), max(pages.count(), 1), iterations)
 
     weighted = amounts.select("pool", F.col("amount") * F.lit(weights)[F.col("hop")], F.lit(0))
     pools = sends.selectExpr("pool", "0D AS received", "sign").union(weighted).groupBy("pool")
@@ -117,6 +111,18 @@ def link_authority(articles: DataFrame, iterations: int = 20) -> DataFrame:
     )
 
 
+def _effective_links(pages: DataFrame) -> DataFrame:
+    """``docid, url, own, reached, out_links`` for the links that reach at least one other article."""
+    copies = pin(pages.where("article_url IS NOT NULL").groupBy(F.col("article_url").alias("url")).count())
+    links = lookup_join(pages.selectExpr("docid", "article_url", "explode(targets) AS url"), copies, ["url"])
+    reaching = (
+        links.selectExpr("*", "url <=> article_url AS own")
+        .selectExpr("docid", "url", "own", "count - int(own) AS reached")
+        .where("reached > 0")
+    )
+    return pin(reaching.selectExpr("*", "sum(reached) OVER (PARTITION BY docid) AS out_links")).table
+
+
 def _follow(first_hop: DataFrame, flows: DataFrame, hops: int) -> DataFrame:
     """``pool, amount, hop`` for hops 1 to ``hops``, or until nothing is reached any more."""
     flows = pin(flows.where("origin IS NOT NULL AND pool IS NOT NULL")).hinted

@@ -53,6 +53,12 @@ def test_a_flood_of_copies_does_not_shorten_the_page(spark):
     assert rows_of(page, "rank", "original_rank") == list(zip(range(1, 11), [1, *range(901, 910)]))
 
 
+def test_one_flood_after_another(spark):
+    scores, titles = hit_tables(spark, in_order("q", [letter * 4 for letter in "abcde" for _ in range(6)]))
+    page = diverse_top_k(scores, titles, k=4, window=4, original_rank=True)
+    assert rows_of(page, "rank", "original_rank") == [(1, 1), (2, 7), (3, 13), (4, 19)]
+
+
 @pytest.mark.parametrize(("k", "window", "threshold"), [(4, 1, 0.5), (6, 9, 0.7), (30, 400, 0.5)])
 def test_any_window_gives_the_greedy_result(spark, k, window, threshold):
     rng = random.Random(k)
