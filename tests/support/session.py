@@ -1,6 +1,5 @@
 """The Spark session that tests share."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +19,8 @@ def local_session(checkpoints) -> SparkSession:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    conf = SparkConf().setAll(list(settings.items())).setIfMissing("spark.checkpoint.dir", str(checkpoints))
-    spark = SparkSession.builder.master("local[*]").config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    if spark.conf.get("spark.checkpoint.dir", None) is None:
+        spark.sparkContext.setCheckpointDir(str(checkpoints))
     spark.sparkContext.setLogLevel("OFF")
     return spark

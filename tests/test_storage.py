@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -8,9 +9,16 @@ from broadsheet.staging import pin, scratch_scope, shared_folder, stage
 from tests.support.rows import rows_of, table
 
 
-def test_staging_uses_the_folder_that_the_session_names(spark):
+def test_the_folder_that_the_session_names_is_used_for_checkpoints_too():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/elsewhere", setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://cluster/shared"})
+    assert [shared_folder(session)] == chosen == ["hdfs://cluster/shared"]
+
+
+def test_tables_are_staged_in_the_shared_folder(spark):
     files = stage(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+    assert files and all(urlparse(shared_folder(spark)).path in name for name in files)
 
 
 def test_a_scope_removes_only_what_was_staged_in_it(spark):
