@@ -36,8 +36,8 @@ def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str =
             marked = marked.where("_matched IS NOT FALSE")
         return marked.select(*side.columns, salt.alias("_slice"))
 
-    # A rerun task must deal its rows as before, so sums of floating-point numbers stay out of the hash.
-    stable = [column.name for column in facts.schema if not re.search("double|float", column.dataType.simpleString())]
+    # A rerun task must deal its rows as before, so floating-point sums stay out of the hash, like what has no hash.
+    stable = [name for name, kind in facts.dtypes if not re.search("double|float|map<|variant", kind)]
     left = salted(facts, F.pmod(F.xxhash64(*stable), slices))
     right = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right.hint("merge"), [*on, "_slice"], how).drop("_slice")
