@@ -26,7 +26,7 @@ def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str =
         return facts.join(F.broadcast(lookup.table), on, how)
 
     table = lookup.table.select(*on).distinct() if how in ("left_semi", "left_anti") else lookup.table
-    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on)).alias("_key")
+    key = F.xxhash64(*(F.col(name).cast(dict(facts.dtypes)[name]) for name in on)).alias("_key")
     hot = _hot_keys(facts.select(key), table.select(key))
     slices = F.coalesce("_slices", F.lit(1))
 
