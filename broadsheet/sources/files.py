@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.sources.schemas import ARTICLE
+from broadsheet.sources.schemas import ARTICLE, ARTICLE_FIELDS, BLOCK_FIELDS
+
+# JSON numbers that are not plain integers: a quick test for them, and all up to the next one outside any string.
+_ANY_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def read_queries(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +46,7 @@ def with_article(lines: DataFrame, text: str) -> DataFrame:
 
     A sound line is exactly one JSON object whose ``published_date`` is an integer and whose ``contents`` is an array
     of objects, nulls being allowed everywhere. Unknown keys are ignored, other values in text fields become their
-    JSON text, and a missing date becomes 0.
+    JSON text, with numbers as they were written, and a missing date becomes 0.
     """
     # A generator keeps the optimiser from copying the parse into every filter and column that uses the article.
     return lines.select("*", F.explode_outer(_parse(text)).alias("article"))
@@ -50,18 +57,32 @@ def _parse(line: str) -> Column:
 
     ``from_json`` stops at the end of the first value and so accepts trailing garbage. The line is therefore parsed
     as the first element of a list whose second element, a checksum, is only reached if nothing else lies between.
-    """
-    wrapped = f"""concat('{{"found":[', {line}, ',{{"published_date":', string(xxhash64({line})), '}}]}}')"""
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-    parsed = F.from_json(F.expr(wrapped), f"found array<struct<{ARTICLE}>>, error string", options)
 
-    def unwrap(result: Column) -> Column:
-        found = result["found"]
-        article, checksum = F.get(found, 0), F.get(found, 1)["published_date"]
-        sound = result["error"].isNull() & (F.size(found) == 2) & (checksum == F.xxhash64(line))
-        return F.when(sound, article.withField("published_date", F.coalesce(article["published_date"], F.lit(0))))
-
-    return F.transform(F.array(parsed), unwrap)
+    It also rounds and respells fractions. In the few lines that may hold one, they are parsed as strings between marks
+    made of the checksum, and the marks are then taken out. The second element has an id in those lines.
+    """
+    checksum = f"string(xxhash64({line}))"
+    marked = f"""regexp_replace({line}, r'{_NEXT_FRACTION}', concat('$1"<', {checksum}, ':$2:', {checksum}, '>"'))"""
+    body = f"""if({line} RLIKE r'{_ANY_FRACTION}', concat({marked}, ',{{"id":"",'), concat({line}, ',{{'))"""
+    wrapped = f"""concat('{{"found":[', {body}, '"published_date":', {checksum}, '}}]}}')"""
+    options = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error'"
+    parsed = f"from_json({wrapped}, 'found array<struct<{ARTICLE}>>, error string', map({options}))"
+    complete = f"size(r.found) = 2 AND r.found[1].published_date = xxhash64({line})"
+    sound = f"r.error IS NULL AND {complete} AND r.found[0] IS NOT NULL"
+
+    def unmarked(value: str) -> str:
+        return f"""regexp_replace({value}, concat('"?<', {checksum}, ':|:', {checksum}, '>"?'), '')"""
+
+    def struct(fields: dict[str, str]) -> str:
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+    plain = {name: f"r.found[0].{name}" for name in ("id", *ARTICLE_FIELDS)}
+    dated = {"published_date": f"coalesce({plain['published_date']}, 0)"}
+    block = struct({name: unmarked(f"block.{name}") for name in BLOCK_FIELDS})
+    restored = {name: unmarked(value) for name, value in plain.items()}
+    restored["contents"] = f"transform({plain['contents']}, block -> if(block IS NULL, NULL, {block}))"
+    article = f"if(r.found[1].id IS NULL, {struct(plain | dated)}, {struct(restored | dated)})"
+    return F.expr(f"transform(array({parsed}), r -> if({sound}, {article}, NULL))")
 
 
 def as_json(value: Column | str) -> Column:

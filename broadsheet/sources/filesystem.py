@@ -14,6 +14,9 @@ class FileSystem:
         """The absolute form of a path, as listings return it."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
 

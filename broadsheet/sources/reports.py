@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators.ranking import nest_rankings
 from broadsheet.operators.skew import spread
+from broadsheet.sources.filesystem import FileSystem
+from broadsheet.staging import pin
 
 # File systems allow 255 bytes in a name; this leaves room for the partition column and a digest.
 _MAX_NAME_LENGTH = 200
-_HIT_START = r"  (\d+):([^\n]*?) (\d+\.\d+(?:E-?\d+)?) "
+# A title may itself look like a hit, so the places of the printed fields are stored beside the reports.
+_LAYOUT = "_layout/hits"
 
 
 def render_rankings(results: DataFrame) -> DataFrame:
     """Each query's report as one string: ``query, n_hits, report``. A null title prints as ``null``."""
-
-    def line(hit: Column) -> Column:
-        fields = hit["rank"], hit["docid"], hit["score"].cast("string"), hit["title"]
-        return F.format_string("  %s:%s %s %s\n", *fields)
-
-    report = F.concat("query", F.lit("\n"), F.array_join(F.transform("hits", line), ""))
-    return nest_rankings(results).select("query", F.size("hits").alias("n_hits"), report.alias("report"))
+    return _printed(results).select("query", F.size("fields").alias("n_hits"), "report")
 
 
 def write_rankings(results: DataFrame, path: str) -> None:
@@ -29,12 +26,17 @@ def write_rankings(results: DataFrame, path: str) -> None:
     names end in a digest, so no query can write outside ``path``. Queries with equal names get a file each. The
     executors write the files, and ``_SUCCESS`` appears only when all are complete.
     """
-    reports = render_rankings(results).select(
+    if FileSystem(results.sparkSession, path).exists(path):
+        raise FileExistsError(f"{path} already exists")
+    printed = pin(_printed(results)).table
+    widths = F.expr("transform(fields, hit -> transform(hit, field -> length(field))) AS widths")
+    printed.select("query", widths).write.parquet(f"{path}/{_LAYOUT}")
+    reports = printed.select(
         _storable(report_name(F.col("query"))).alias("report"),
         # The text writer adds the final line feed.
         F.expr("left(report, length(report) - 1)").alias("text"),
     )
-    spread(reports, "report").write.option("maxRecordsPerFile", 1).partitionBy("report").text(path)
+    spread(reports, "report").write.mode("append").option("maxRecordsPerFile", 1).partitionBy("report").text(path)
 
 
 def read_report_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -46,16 +48,14 @@ def read_report_texts(spark: SparkSession, path: str) -> DataFrame:
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The hits in those reports, as printed: ``report_name, query, rank, docid, score, title_text``."""
-    parts = F.split(F.expr("left(report, length(report) - 1)"), f"\n(?={_HIT_START})")
-    lines = read_report_texts(spark, path).select("report_name", "query", F.posexplode(parts).alias("place", "line"))
-    rank, docid, score, title = (F.regexp_extract("line", f"(?s)^{_HIT_START}(.*)", group) for group in range(1, 5))
-    return lines.where("place > 0").select(
-        "report_name",
-        "query",
-        rank.cast("int").alias("rank"),
-        docid.alias("docid"),
-        score.cast("double").alias("score"),
-        title.alias("title_text"),
+    layout = spark.read.schema("query string, widths array<array<int>>").parquet(f"{path}/{_LAYOUT}")
+    # Two spaces come before a hit's first field, and one character follows each of its four.
+    starts = """aggregate(flatten(widths), array(length(query) + 4), (starts, width) ->
+        concat(starts, array(element_at(starts, -1) + width + if(size(starts) % 4 = 0, 3, 1))))"""
+    reports = read_report_texts(spark, path).join(layout, "query").withColumn("starts", F.expr(starts))
+    rank, docid, score, title = (f"substring(report, starts[4 * place + {i}], width[{i}])" for i in range(4))
+    return reports.selectExpr("*", "posexplode(widths) AS (place, width)").selectExpr(
+        "report_name", "query", f"int({rank}) rank", f"{docid} docid", f"double({score}) score", f"{title} title_text"
     )
 
 
@@ -64,6 +64,14 @@ def report_name(query: Column) -> Column:
     return F.translate(query, " ", "_")
 
 
+def _printed(results: DataFrame) -> DataFrame:
+    """``query``, the four ``fields`` of each hit as text, and the ``report`` made of them."""
+    values = ", ".join(f"coalesce(string(hit.{name}), 'null')" for name in ("rank", "docid", "score", "title"))
+    lines = r"transform(fields, hit -> format_string('  %s:%s %s %s\n', hit[0], hit[1], hit[2], hit[3]))"
+    listed = nest_rankings(results).selectExpr("query", f"transform(hits, hit -> array({values})) AS fields")
+    return listed.selectExpr("*", rf"concat(query, '\n', array_join({lines}, '')) AS report")
+
+
 def _storable(name: Column) -> Column:
     escaped = F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
     shortened = F.concat(F.substring(escaped, 1, _MAX_NAME_LENGTH), F.lit("~~"), F.md5(name))

@@ -2,7 +2,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from broadsheet import InvalidCorpusError, cli, read_articles, read_queries, write_rankings
 from broadsheet.plans import ranking
@@ -43,6 +42,11 @@ MALFORMED = [
     '{"contents":["x"]}',
     '{"contents":[1]}',
     '{"contents":[[]]}',
+    '{"contents":[1.5]}',
+    '{1.5:"a"}',
+    '{"id":01.5}',
+    '{"id":1.}',
+    '{"id":1.5.5}',
 ]
 
 
@@ -85,6 +89,16 @@ def test_odd_but_sound_lines(spark):
     ]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    numbers = ["12345678901234567890.123", "1e400", "1.10", "1.1", "-0.0", "-2E+3", "0.0", "1" * 40]
+    lines = [
+        f'{{"title":"a\\":1.50,","id": {n} ,"published_date":0,"contents":[null,{{"content":[{n},{{"x":{n}}},"1.0"]}}]}}'
+        for n in numbers
+    ]
+    found = rows_of(parse(spark, *lines), "id", "title", "published_date", "contents.content")
+    assert found == sorted((n, 'a":1.50,', 0, [None, f'[{n},{{"x":{n}}},"1.0"]']) for n in numbers)
+
+
 def test_json_form_escapes_as_little_as_possible(spark):
     flat = flatten_contents(articles(spark, article("a", "", 'é/"\\\n\x1f\x7f')))
     assert flat.first().contents_json == '[{"content":"é/\\"\\\\\\n\\u001F\x7f","subtype":"paragraph"}]'
@@ -125,10 +139,17 @@ def test_any_query_gets_its_own_file_inside_the_folder(spark, tmp_path):
     assert written == sorted(f"{text}\n  1:id 1 1.0E-7 two\nlines \n" for text in texts)
     assert len(report_files(path / "report=a_b")) == 2
     assert rows_of(read_reports(spark, str(path)).drop("report_name")) == rows_of(results)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_rankings(results, str(path))
 
 
+def test_titles_and_ids_that_look_like_hits_are_read_back_as_printed(spark, tmp_path):
+    titles = ["Scores\n  1:Leeds 2.5 points", "x\n  99999999999:a 1.0 b", "", "📰\r\n"]
+    results = table(spark, RESULTS, [("q", n, f"a 1.5 {n}", 20.0 - n, titles[n % 4]) for n in range(1, 13)])
+    write_rankings(results, f"{tmp_path}/reports")
+    assert rows_of(read_reports(spark, f"{tmp_path}/reports").drop("report_name")) == rows_of(results)
+
+
 def test_each_run_gets_a_folder_with_reports_and_statistics(spark, inputs, capsys):
     first = search_files_to_reports(spark, *inputs)
     before = {file: file.read_bytes() for file in report_files(first.folder)}
