@@ -57,16 +57,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_path(spark, label)
     df.write.parquet(path)
-    files = FileSystem(spark, path)
-    files.remove_at_exit(path)
-    if cleanup := _cleanup.get():
-        cleanup.callback(files.remove_scratch, path)
+    _remove_later(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables staged within the block at its end, so that an endless job does not pile them up."""
+    """Remove the tables staged or pinned within the block at its end, so that an endless job does not pile them up."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
@@ -111,11 +108,21 @@ def pin(df: DataFrame, **conditions: str) -> Pinned:
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()),
     )
     table = observed.checkpoint()
+    if _cleanup.get():
+        _remove_later(df.sparkSession, table._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
     # An ``Observation`` would wait for a listener event, which a busy cluster may delay or drop.
     measured = json.loads(observed._jdf.queryExecution().observedMetrics().apply("size").json())
     return Pinned(table, measured["rows"], measured["bytes"], {name: measured[name] for name in conditions})
 
 
+def _remove_later(spark: SparkSession, path: str) -> None:
+    """Have a folder that was just written removed with the enclosing scope, or else with the application."""
+    files = FileSystem(spark, path)
+    files.remove_at_exit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(files.remove_scratch, path)
+
+
 def _width(value: str, kind: T.DataType) -> str:
     """SQL for about as many bytes as a value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):

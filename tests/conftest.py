@@ -36,13 +36,20 @@ def as_if_large(configure):
 
 
 @pytest.fixture(scope="session")
-def folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def folder(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_folder(data_root) -> str:
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
