@@ -198,7 +198,8 @@ def _still_eligible(
 ) -> DataFrame:
     """The hits of unfinished queries, with titles, that are neither kept nor near a kept title."""
     kept = unfinished.select(*keys, F.expr("kept.docid AS kept_ids"), F.expr("kept.title AS kept_titles"))
-    unseen = with_titles(lookup_join(scores, kept, keys).where("NOT array_contains(kept_ids, docid)"), titles)
+    unseen = lookup_join(scores, kept, keys).where("NOT array_contains(kept_ids, docid)").select(*scores.columns)
+    unseen = lookup_join(with_titles(unseen, titles), kept, keys)
     # Exact copies of a kept title, usually most of what is left, need no screening.
     is_copy = f"array_contains(kept_titles, title) <=> true AND {near_sql('title', 'title', threshold)}"
     unseen = unseen.where(f"NOT ({is_copy})")

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.relevance import EXACT, term_score
-from broadsheet.operators.corpus import Corpus
+from broadsheet.functions.relevance import EXACT, hit_order, term_score
+from broadsheet.operators.corpus import Corpus, postings_of
 from broadsheet.operators.diversity import PAGE_SIZE
 from broadsheet.operators.ranking import rank_results
-from broadsheet.operators.scoring import query_scores
+from broadsheet.operators.scoring import clustered_matches, query_scores
 from broadsheet.operators.search import Search
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import lookup_join, number_rows
 from broadsheet.sources.commits import Store
-from broadsheet.staging import SLICE_ROWS, pin, setting
+from broadsheet.staging import pin
 
 
 class PrunedIndex:
@@ -24,27 +24,12 @@ class PrunedIndex:
 
     @classmethod
     def build(cls, corpus: Corpus, path: str, one_in: int = 5, at_least: int = 100) -> "PrunedIndex":
-        """Keep the best ``1 / one_in`` of each term's articles, or its best ``at_least`` if that is more.
-
-        A very common term is dealt out over several slices that are pruned independently.
-        """
+        """Keep the best ``1 / one_in`` of each term's articles, or its best ``at_least`` if that is more."""
         spark = corpus.postings.sparkSession
-        slice_rows = max(setting(spark, SLICE_ROWS), one_in * at_least)
         common = pin(corpus.term_stats.where(F.col("df") > at_least))
-        sliced = lookup_join(corpus.postings, common, ["term"]).select(
-            "term",
-            "docid",
-            F.expr(f"pmod(xxhash64(docid), ceil(df / {slice_rows:d})) AS slice"),
-            F.expr(f"if(df > {slice_rows:d}, 0, {at_least:d}) AS floor"),
-            term_score(EXACT).alias("score"),
-        )
-        best_first = "PARTITION BY term, slice ORDER BY score DESC, docid"
-        placed = sliced.selectExpr(
-            "*",
-            f"row_number() OVER ({best_first}) AS place",
-            f"count(*) OVER ({best_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS size",
-        )
-        best = placed.where(f"place <= greatest(floor, size div {one_in:d})").select("term", "docid")
+        scored = lookup_join(corpus.postings, common, ["term"]).withColumn("score", term_score(EXACT))
+        placed = number_rows(scored.select("term", "docid", "df", "score"), ["term"], hit_order(), "place")
+        best = placed.where(f"place <= greatest({at_least:d}, df div {one_in:d})").select("term", "docid")
         rare = lookup_join(corpus.postings, common.select("term"), ["term"], "left_anti").select("term", "docid")
         with Store(spark, path).commit(0) as commit:
             commit.write("postings", best.union(rare))
@@ -54,8 +39,12 @@ class PrunedIndex:
     def top_hits(self, search: Search, k: int = PAGE_SIZE) -> DataFrame:
         """The best ``k`` of the articles that this index lists for a query's terms: ``query, docid, rank, score``.
 
-        Candidates get their full exact score from ``search``, including the terms under which they were pruned.
+        Only the candidates' term counts are taken from the corpus, which must have been analysed from articles. They
+        give the full exact score, including the terms under which a candidate was pruned.
         """
-        candidates = lookup_join(self.postings, search.weights.select("query", "term"), ["term"])
-        matches = search.matches.join(candidates.hint("shuffle_hash"), ["query", "docid"], "left_semi")
-        return rank_results(query_scores(matches, EXACT), k=k).select("query", "docid", "rank", "score")
+        listed = lookup_join(self.postings, search.weights.select("term"), ["term"], "left_semi")
+        candidates = pin(listed.groupBy("docid").agg(F.collect_list("term").alias("listed")))
+        fetched = postings_of(search.corpus.documents.join(candidates.hinted, "docid"), "listed")
+        postings = fetched.withColumn("listed", F.expr("array_contains(listed, term)"))
+        scores = query_scores(clustered_matches(postings, search.weights), EXACT, also=[F.expr("any(listed) listed")])
+        return rank_results(scores.where("listed"), k=k).select("query", "docid", "rank", "score")

@@ -19,14 +19,14 @@ def rank_results(
     """
     if k is None:
         ranked = number_rows(scores, keys, hit_order(), "rank")
-    else:
-        ranked = first_rows(scores, keys, hit_order(), k, "rank")
+        return ranked if titles is None else ranked.join(titles, titles.drop("title").columns)
+    ranked = first_rows(scores, keys, hit_order(), k, "rank")
     return ranked if titles is None else with_titles(ranked, titles)
 
 
 def with_titles(hits: DataFrame, titles: DataFrame) -> DataFrame:
-    """Attach ``title`` from a table whose other columns identify an article."""
-    return hits.join(titles, [name for name in titles.columns if name != "title"])
+    """Attach ``title`` from a table whose other columns identify an article. Few hits leave that table unshuffled."""
+    return titles.join(pin(hits).hinted, titles.drop("title").columns).select(*hits.columns, "title")
 
 
 def depths_among(results: DataFrame, scores: DataFrame, keys: Sequence[str] = ("query",)) -> DataFrame:
