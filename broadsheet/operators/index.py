@@ -2,25 +2,26 @@
 
 import zlib
 from collections.abc import Collection
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
-from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, term_totals, with_totals
+from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, postings_of, term_totals, with_totals
 from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.commits import Commit, Store
 from broadsheet.sources.feed import Deliveries
-from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced_by
-from broadsheet.staging import pin, stage
+from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced
+from broadsheet.staging import stage
 
-_POSTINGS = "term string, number bigint, tf bigint, positions array<int>, commit int, bucket int"
+TERM_COUNTS = "dl bigint, counts array<struct<term string, tf bigint>>"
+
+_POSTINGS = "term string, docid string, tf bigint, positions array<int>, dl bigint, commit int"
 _TERMS = "term string, df bigint, occurrences bigint"
 
-_POSTINGS_PER_FILE = 50_000_000
+_POSTINGS_PER_FILE = 20_000_000
 _MIN_BUCKETS = 8
 # Up to this many terms are looked up by value; longer lists only choose the buckets to read.
 _MAX_LOOKUP_TERMS = 64
@@ -29,10 +30,12 @@ _MAX_LOOKUP_TERMS = 64
 class InvertedIndex:
     """The index under ``path``: tables of postings, terms and documents, the corpus totals and the analysis settings.
 
-    Postings lie in folders by a hash of the term and are sorted by term, so a lookup reads one folder and skips most of
-    it. Within a folder they are dealt into files by article, which bounds a file even for a term that every article
-    holds. They name articles by number, which makes them several times smaller than ids would. An update adds only the
-    postings of changed articles. Raises ``FileNotFoundError`` unless a build has completed.
+    Postings and term statistics lie in folders by a hash of the term and are sorted by term, so a lookup reads one
+    folder of each and skips most of it. A posting holds all that scoring needs to know about its article. Within a
+    folder, postings are dealt into files by article, which bounds a file even for a term that every article holds.
+
+    An update adds the postings of changed articles and the differences in term statistics. What a revised article
+    used to contribute comes from its stored term counts. Raises ``FileNotFoundError`` unless a build has completed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,12 +55,12 @@ class InvertedIndex:
         """Index ``articles``. Without ``positions`` the index is smaller but cannot match phrases."""
         store = Store(articles.sparkSession, path)
         with store.commit(0) as commit:
-            counted = count_terms(articles, analyzer, lead_text(paragraphs), positions=positions)
-            corpus = Corpus.of_counts(_numbered(counted))
+            counted = stage(count_terms(articles, analyzer, lead_text(paragraphs), positions=positions), "documents")
+            corpus = Corpus.of_counts(counted)
             buckets = max(corpus.total_terms // _POSTINGS_PER_FILE // _files_per_bucket(corpus.n_docs), _MIN_BUCKETS)
-            _document_table(store).write(commit, as_archived(corpus.documents.drop("counts")))
-            postings = _write_postings(commit, corpus.documents, corpus.n_docs, buckets)
-            commit.write("terms", term_totals(postings).sortWithinPartitions("term"))
+            _document_table(store).write(commit, as_archived(_without_positions(counted)))
+            _write_postings(commit, counted, corpus.n_docs, buckets)
+            _write_terms(commit, term_totals(corpus.postings), buckets)
             commit.facts = {
                 "n_docs": corpus.n_docs,
                 "total_terms": corpus.total_terms,
@@ -70,35 +73,53 @@ class InvertedIndex:
 
     @classmethod
     def open_or_build(cls, articles: DataFrame, analyzer: Analyzer, path: str, **options) -> "InvertedIndex":
-        """The index at ``path``, built first unless an earlier run completed it."""
+        """The index at ``path``, built first unless an earlier run completed it.
+
+        Raises ``ValueError`` if that run used another analyzer, or if its index cannot serve the given options.
+        """
         if Store(articles.sparkSession, path).is_empty:
             return cls.build(articles, analyzer, path, **options)
-        return cls(articles.sparkSession, path)
+        index = cls(articles.sparkSession, path)
+        built, wanted = index._facts, index._facts | options
+        if index.analyzer != analyzer or built["paragraphs"] != wanted["paragraphs"]:
+            raise ValueError(f"the index at {path} was built with another analysis")
+        if wanted["positions"] and not built["positions"]:
+            raise ValueError(f"the index at {path} was built without positions")
+        return index
 
     @property
     def analyzer(self) -> Analyzer:
         """The analysis that the index was built with, and that queries and updates must use."""
         return Analyzer.from_settings(self._facts["analyzer"])
 
+    @property
+    def edition(self) -> str:
+        """A name that no other index has, and that changes with every update."""
+        return self._store.folders[max(self._store.folders)].rsplit("/", 1)[1]
+
     def terms(self) -> DataFrame:
         """``term, df, occurrences`` for the whole vocabulary."""
-        return self._store.read_latest("terms", _TERMS)
+        return self._summed(self._store.read("terms", _TERMS))
 
     def postings(self, terms: Collection[str] | None = None) -> DataFrame:
         """``term, docid, tf, positions, dl``: all postings, or a part that includes all those of ``terms``."""
-        return self._with_articles(self._stored_postings(terms))
+        return self._live(self._read("postings", _POSTINGS, terms, None if terms is None else self._buckets_of(terms)))
 
     def corpus(self, batch: QueryBatch | None = None) -> Corpus:
-        """The index as scoring sees it: whole, or with only the postings that ``batch`` needs."""
+        """The index as scoring sees it: whole, or with only the terms that ``batch`` needs."""
         if batch is None:
-            postings = self._stored_postings()
+            postings, terms = self.postings(), self.terms()
         else:
-            stored = self._stored_postings(batch.vocabulary)
-            postings = lookup_join(stored, batch.terms.select("term"), ["term"], "left_semi")
+            buckets = self._buckets_of(batch.terms.table if batch.vocabulary is None else batch.vocabulary)
+
+            def needed(name: str, schema: str) -> DataFrame:
+                stored = self._read(name, schema, batch.vocabulary, buckets)
+                return lookup_join(stored, batch.terms.select("term"), ["term"], "left_semi")
+
+            postings, terms = self._live(needed("postings", _POSTINGS)), self._summed(needed("terms", _TERMS))
         n_docs, total_terms = self._facts["n_docs"], self._facts["total_terms"]
         documents = self._documents.rows().select("docid", "title", "dl")
-        term_stats = with_totals(self.terms(), n_docs, total_terms)
-        return Corpus(documents, self._with_articles(postings), term_stats, n_docs, total_terms)
+        return Corpus(documents, postings, with_totals(terms, n_docs, total_terms), n_docs, total_terms)
 
     def search(self, queries: DataFrame) -> Search:
         """A batch of queries against the index."""
@@ -109,45 +130,50 @@ class InvertedIndex:
         """Apply the feed's new and revised articles. Versions that the index already has or has beaten are skipped."""
         facts = self._facts
         arrivals = self._documents.newer(Deliveries.for_search(feed, facts["paragraphs"]).current())
-        counted = _numbered(count_terms(arrivals, self.analyzer, F.col("text"), None, facts["positions"], VERSION))
-        removed = pin(replaced_by(counted, self._documents.rows()).select("commit", "number", "dl"))
-        totals = revised_totals(facts, counted, removed.table)
+        counted = count_terms(arrivals, self.analyzer, F.col("text"), None, facts["positions"], [*VERSION, "previous"])
+        counted = stage(counted, "documents")
+        if not (n_added := counted.count()):
+            return
         with self._store.commit() as commit:
-            self._documents.write(commit, counted.drop("counts"))
-            n_added = totals["n_docs"] - facts["n_docs"] + removed.rows
-            gained = _write_postings(commit, counted, n_added, facts["buckets"])
-            lost = lookup_join(self._stored_postings(), removed, ["commit", "number"], "left_semi")
-            terms = revised_term_totals(self.terms(), gained, lost)
-            commit.write("terms", terms.where("df > 0").sortWithinPartitions("term"))
-            commit.facts = facts | totals
+            self._documents.write(commit, _without_positions(counted))
+            _write_postings(commit, counted, n_added, facts["buckets"])
+            _write_terms(commit, summed_term_totals(term_differences(counted, replaced(counted))), facts["buckets"])
+            commit.facts = facts | revised_totals(facts, counted, replaced(counted))
         self._facts = commit.facts
 
     def term_changes(self) -> DataFrame:
         """``term, df, cf, df_change, cf_change`` for every term held now or when first built; cf counts occurrences."""
-        built = self._store.spark.read.schema(_TERMS).parquet(self._store.parts("terms")[0])
+        built = self._store.read_folders(self._store.parts("terms")[:1], _TERMS)
         both = self.terms().toDF("term", "df", "cf").join(built.toDF("term", "old_df", "old_cf"), "term", "full")
         return both.fillna(0).selectExpr("term", "df", "cf", "df - old_df AS df_change", "cf - old_cf AS cf_change")
 
-    def _stored_postings(self, terms: Collection[str] | None = None) -> DataFrame:
-        """Postings by article number, those of replaced versions included."""
-        reader = self._store.spark.read.schema(_POSTINGS)
-        postings = reduce(DataFrame.union, map(reader.parquet, self._store.parts("postings")))
-        if terms is not None:
-            buckets = {zlib.crc32(term.encode()) % self._facts["buckets"] for term in terms}
-            postings = postings.where(F.col("bucket").isin(sorted(buckets)))
-            if len(terms) <= _MAX_LOOKUP_TERMS:
-                postings = postings.where(F.col("term").isin(sorted(terms)))
-        return postings.drop("bucket") if self._facts["positions"] else postings.drop("bucket", "positions")
-
-    def _with_articles(self, postings: DataFrame) -> DataFrame:
-        articles = self._documents.rows().select("commit", "number", "docid", "dl")
-        return postings.join(articles, ["commit", "number"]).drop("commit", "number")
-
-
-def revised_term_totals(totals: DataFrame, gained: DataFrame, lost: DataFrame) -> DataFrame:
-    """``term, df, occurrences`` after adding the ``gained`` postings and taking back the ``lost`` ones."""
-    changes = gained.selectExpr("term", "1L", "tf").union(lost.selectExpr("term", "-1L", "-tf"))
-    entries = totals.select("term", "df", "occurrences").union(changes)
+    def _buckets_of(self, terms: Collection[str] | DataFrame) -> set[int]:
+        if isinstance(terms, DataFrame):
+            return {bucket for (bucket,) in terms.select(_bucket(self._facts["buckets"])).distinct().collect()}
+        return {zlib.crc32(term.encode()) % self._facts["buckets"] for term in terms}
+
+    def _read(self, name: str, schema: str, terms: Collection[str] | None, buckets: set[int] | None) -> DataFrame:
+        folders = self._store.parts(name)
+        if buckets is not None:
+            folders = [folder for bucket, folder in self._store.partitions(folders) if int(bucket) in buckets]
+        rows = self._store.read_folders(folders, schema)
+        return rows if terms is None or len(terms) > _MAX_LOOKUP_TERMS else rows.where(F.col("term").isin(sorted(terms)))
+
+    def _live(self, postings: DataFrame) -> DataFrame:
+        current = self._documents.live(postings).select(postings.drop("commit").columns)
+        return current if self._facts["positions"] else current.drop("positions")
+
+    def _summed(self, terms: DataFrame) -> DataFrame:
+        return summed_term_totals(terms).where("df > 0") if len(self._store.folders) > 1 else terms
+
+
+def term_differences(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``term, df, occurrences`` for each posting of two ``count_terms`` tables, negative for the removed ones."""
+    gained = postings_of(added).selectExpr("term", "1L AS df", "tf AS occurrences")
+    return gained.union(postings_of(removed).selectExpr("term", "-1L", "-tf"))
+
+
+def summed_term_totals(entries: DataFrame) -> DataFrame:
     return entries.groupBy("term").agg(F.sum("df").alias("df"), F.sum("occurrences").alias("occurrences"))
 
 
@@ -159,21 +185,28 @@ def revised_totals(totals: dict, added: DataFrame, removed: DataFrame) -> dict[s
 
 
 def _document_table(store: Store) -> VersionedTable:
-    return VersionedTable(store, "documents", "number bigint, title string, dl bigint")
+    return VersionedTable(store, "documents", "title string, dl bigint", remembered=TERM_COUNTS)
 
 
-def _numbered(counted: DataFrame) -> DataFrame:
-    """Give each article a number, and stage the table so that the numbers never change."""
-    return stage(counted.withColumn("number", F.monotonically_increasing_id()), "documents")
+def _without_positions(counted: DataFrame) -> DataFrame:
+    return counted.withColumn("counts", F.arrays_zip("counts.term", "counts.tf"))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.expr(f"int(crc32(term) % {buckets:d}) AS bucket")
 
 
 def _files_per_bucket(n_docs: int) -> int:
     return n_docs // _POSTINGS_PER_FILE + 1
 
 
-def _write_postings(commit: Commit, documents: DataFrame, n_docs: int, buckets: int) -> DataFrame:
+def _write_postings(commit: Commit, documents: DataFrame, n_docs: int, buckets: int) -> None:
     files = _files_per_bucket(n_docs)
-    postings = documents.selectExpr("number", "inline(counts)", f"{commit.number:d} AS commit")
-    postings = postings.selectExpr("*", f"int(crc32(term) % {buckets:d}) AS bucket")
-    dealt = postings.repartitionById(buckets * files, F.expr(f"bucket * {files:d} + pmod(hash(number), {files:d})"))
-    return commit.write("postings", dealt.sortWithinPartitions("bucket", "term"), ["bucket"])
+    postings = postings_of(documents).select("*", F.lit(commit.number).alias("commit"), _bucket(buckets))
+    dealt = postings.repartitionById(buckets * files, F.expr(f"bucket * {files:d} + pmod(hash(docid), {files:d})"))
+    commit.write("postings", dealt.sortWithinPartitions("bucket", "term"), ["bucket"])
+
+
+def _write_terms(commit: Commit, totals: DataFrame, buckets: int) -> None:
+    dealt = totals.select("*", _bucket(buckets)).repartition("bucket")
+    commit.write("terms", dealt.sortWithinPartitions("bucket", "term"), ["bucket"])

@@ -17,10 +17,11 @@ from broadsheet.operators.diversity import PAGE_SIZE
 from broadsheet.operators.index import InvertedIndex
 from broadsheet.operators.ranking import nest_rankings
 from broadsheet.operators.search import Search
+from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.commits import Store
 from broadsheet.staging import pin
 
-ANSWERS = "query string, hits array<struct<rank int, docid string, score double, title string>>"
+ANSWERS = "query string, hits array<struct<rank int, docid string, score double, title string>>, edition string"
 QUERIES_PER_COMMIT = 1_000_000
 
 # With this many queries a narrow first look is cheaper, even though a few more of them need a second pass.
@@ -49,7 +50,7 @@ class SharedQueries:
     def answers(self, corpus: Corpus) -> DataFrame:
         """Each row of ``texts`` with ``hits``, its page of results under exact scoring, which may be empty."""
         pages = nest_rankings(Search(corpus, self.batch).top(EXACT, window=_WINDOW))
-        answered = self.texts.join(pages.withColumnRenamed("query", "signature"), "signature", "left")
+        answered = lookup_join(self.texts, pin(pages.withColumnRenamed("query", "signature")), ["signature"], "left")
         return answered.drop("signature").withColumn("hits", F.coalesce("hits", F.array()))
 
 
@@ -62,25 +63,31 @@ def request_counts(requests: DataFrame, *by: Column) -> DataFrame:
 def answer_from_index(index: InvertedIndex, texts: DataFrame) -> DataFrame:
     """Answer each distinct ``query`` of ``texts``, in the ``ANSWERS`` schema."""
     shared = SharedQueries.analyze(texts.select("query"), index.analyzer)
-    return shared.answers(index.corpus(shared.batch)).select("query", "hits")
+    return shared.answers(index.corpus(shared.batch)).select("query", "hits", F.lit(index.edition).alias("edition"))
+
+
+def saved_answers(store: Store, index: InvertedIndex) -> DataFrame:
+    """The rows of a store's table ``answers`` that came from the index as it is now."""
+    return store.read("answers", ANSWERS).where(F.col("edition") == index.edition)
 
 
 def answer_log(index: InvertedIndex, requests: DataFrame, path: str, per_commit: int = QUERIES_PER_COMMIT) -> DataFrame:
     """Answer every text of a log that the table at ``path`` has no answer for, and return the answers to all.
 
     Answers are committed about ``per_commit`` at a time, so a restart loses at most one such part and repeats none.
-    Returns ``query, rank, docid, score, title, n_requests``.
+    Answers from another index, or from before an update, do not count. Returns ``query, rank, docid, score, title,
+    n_requests``.
     """
     store = Store(requests.sparkSession, path)
     texts = pending = pin(request_counts(requests.where("query_text IS NOT NULL")))
     if not store.is_empty:
-        pending = pin(texts.table.join(store.read("answers", ANSWERS), "query", "left_anti"))
+        pending = pin(texts.table.join(saved_answers(store, index), "query", "left_anti"))
     parts = -(-pending.rows // per_commit)
     for part in range(parts):
         with store.commit() as commit:
             due = pending.table.where(F.pmod(F.xxhash64("query"), F.lit(parts)) == part)
             commit.write("answers", answer_from_index(index, due))
-    return store.read("answers", ANSWERS).join(texts.table, "query").select("query", F.inline("hits"), "n_requests")
+    return saved_answers(store, index).join(texts.table, "query").select("query", F.inline("hits"), "n_requests")
 
 
 def unanswered_requests(articles: DataFrame, requests: DataFrame, analyzer: Analyzer) -> DataFrame:

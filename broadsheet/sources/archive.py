@@ -14,7 +14,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = Store(spark, path)
-        self._table = VersionedTable(self._store, "articles", f"{ARTICLE_BODY}, change string")
+        self._table = VersionedTable(self._store, "articles", f"{ARTICLE_BODY}, change string", "change string")
 
     @classmethod
     def open_or_create(cls, articles: DataFrame, path: str) -> "Archive":
@@ -32,10 +32,10 @@ class Archive:
         Merging a feed twice, or in pieces in any order, gives the same archive.
         """
         deliveries = Deliveries.parse(feed)
-        rows = self._table.newer(deliveries.current(), previous=["change"]).selectExpr(
+        rows = self._table.newer(deliveries.current()).selectExpr(
             "id AS docid",
             *ARTICLE_FIELDS,
-            "if(previous_change IN ('kept', 'updated'), 'updated', 'inserted') AS change",
+            "if(previous.change IN ('kept', 'updated'), 'updated', 'inserted') AS change",
             *VERSION,
         )
         with self._store.commit() as commit:

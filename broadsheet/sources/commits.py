@@ -80,11 +80,21 @@ class Store:
 
     def read(self, name: str, schema: str) -> DataFrame:
         """The rows that all commits together wrote to a table."""
-        return self._read(self.parts(name), schema)
+        return self.read_folders(self.parts(name), schema)
 
     def read_latest(self, name: str, schema: str) -> DataFrame:
         """The newest state of a table that commits write in full."""
-        return self._read(self.parts(name)[-1:], schema)
+        return self.read_folders(self.parts(name)[-1:], schema)
+
+    def read_folders(self, folders: Sequence[str], schema: str) -> DataFrame:
+        """The rows in some parts of a table, or in some of their ``partitions``."""
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.sql(f"SELECT inline(array(cast(NULL AS struct<{schema}>))) LIMIT 0")
+
+    def partitions(self, parts: Sequence[str]) -> list[tuple[str, str]]:
+        """The value and the folder of each partition in parts that were partitioned by one column."""
+        return [(folder.rsplit("=", 1)[1], folder) for part in parts for folder in self._files.glob(f"{part}/*=*")]
 
     def unseen(self, rows: DataFrame, name: str, key: str, time: str) -> DataFrame:
         """Those of ``rows`` whose ``key`` a table does not hold yet.
@@ -117,8 +127,3 @@ class Store:
         """The parts that no merged part covers. A merged part covers all commits before its own."""
         covered_until = max(self._parts[name + _MERGED], default="").removesuffix(name + _MERGED)
         return [part for part in self._parts[name] if part > covered_until]
-
-    def _read(self, parts: list[str], schema: str) -> DataFrame:
-        if parts:
-            return self.spark.read.schema(schema).parquet(*parts)
-        return self.spark.sql(f"SELECT inline(array(cast(NULL AS struct<{schema}>))) LIMIT 0")

@@ -1,17 +1,20 @@
-"""Upserts of article versions that write only what changed.
+"""Upserts of article versions whose cost follows what changed.
 
 A commit adds the rows of new and revised articles, and each such row names the commit whose row it replaces. Readers
-leave the replaced rows out with an anti join, so neither writing nor reading shuffles the whole table.
+leave the replaced rows out with an anti join. Writers never read the rows: they look their articles up in a narrow
+directory that lies in shards by a hash of the id.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import first_rows, lookup_join
 from broadsheet.sources.commits import Commit, Store
-from broadsheet.staging import Pinned, pin
+from broadsheet.staging import SLICE_ROWS, Pinned, pin, setting
 
 VERSION = ("sent_at", "delivery_id", "replaces")
 _VERSION_SCHEMA = "docid string, sent_at timestamp, delivery_id bigint, replaces int, commit int"
@@ -23,12 +26,17 @@ def as_archived(rows: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """The table ``name`` of a store, with one live row per ``docid``, the ``VERSION`` columns and ``columns``."""
+    """The table ``name`` of a store, with one live row per ``docid``, the ``VERSION`` columns and ``columns``.
 
-    def __init__(self, store: Store, name: str, columns: str):
+    ``remembered`` declares the columns that a revision must know about the version it replaces.
+    """
+
+    def __init__(self, store: Store, name: str, columns: str, remembered: str = ""):
         self.store = store
         self.name = name
         self.schema = f"{_VERSION_SCHEMA}, {columns}"
+        self._directory = f"{name}-by-id"
+        self._entry_schema = ", ".join(filter(None, [_VERSION_SCHEMA, remembered]))
         self._replaced: tuple[int, Pinned | None] = (0, None)
 
     def rows(self) -> DataFrame:
@@ -45,28 +53,66 @@ class VersionedTable:
             self._replaced = (commits, pin(revisions.selectExpr("docid", "replaces AS commit")))
         return lookup_join(rows, self._replaced[1], ["docid", "commit"], "left_anti")
 
-    def newer(self, arrivals: DataFrame, previous: Sequence[str] = ()) -> DataFrame:
+    def newer(self, arrivals: DataFrame) -> DataFrame:
         """The ``arrivals``, one per ``id``, that are new or beat the stored version.
 
-        Adds ``replaces`` and, for each stored column in ``previous``, ``previous_<column>``.
+        Adds ``replaces`` and ``previous``: the stored version with its remembered columns, or null for a new article.
         """
-        if not previous and not self.store.parts(self.name):
-            return arrivals.selectExpr("*", "int(NULL) AS replaces")
-        stored = lookup_join(self.rows(), pin(arrivals.selectExpr("id AS docid")), ["docid"], "left_semi").selectExpr(
-            "docid AS id",
-            "commit AS replaces",
-            "struct(sent_at, delivery_id) AS stored",
-            *(f"{name} AS previous_{name}" for name in previous),
-        )
-        compared = arrivals.join(stored, "id", "left")
-        return compared.where("stored.sent_at IS NULL OR struct(sent_at, delivery_id) > stored").drop("stored")
+        if not self.store.parts(self._directory):
+            return arrivals.selectExpr("*", f"cast(NULL AS struct<{self._entry_schema}>) previous", "int(NULL) replaces")
+        entries = self.entries(pin(arrivals.selectExpr("id AS docid")))
+        stored = pin(entries.selectExpr("docid AS id", "struct(*) AS previous", "commit AS replaces"))
+        beats = "struct(sent_at, delivery_id) > struct(previous.sent_at, previous.delivery_id)"
+        return arrivals.join(stored.hinted, "id", "left").where(f"previous.sent_at IS NULL OR {beats}")
+
+    def entries(self, ids: Pinned) -> DataFrame:
+        """The directory's entry for each stored ``docid`` of ``ids``. Only the shards that could hold one are read."""
+        shards = self.store.partitions(self._directory_parts(len(self.store.parts(self._directory)) - 1))
+        counts = {int(name.partition("of")[2]) for name, _ in shards}
+        if counts - {1}:
+            names = ids.table.selectExpr(f"explode(array({', '.join(map(_shard_name, counts))}))").distinct()
+            touched = {name for (name,) in names.collect()}
+            shards = [shard for shard in shards if shard[0] in touched]
+        stored = self.store.read_folders([folder for _, folder in shards], self._entry_schema)
+        return _newest(lookup_join(stored, ids, ["docid"], "left_semi"))
 
     def write(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Add rows with ``docid``, the ``VERSION`` columns and the table's own, and return them as stored."""
-        return commit.write(self.name, rows.withColumn("commit", F.lit(commit.number)))
+        """Add rows with ``docid``, the ``VERSION`` columns, the table's own and the remembered ones.
+
+        Returns them as stored. If a remembered column is not one of the table's own, ``rows`` is read twice.
+        """
+        rows = rows.withColumn("commit", F.lit(commit.number))
+        own, listed = (StructType.fromDDL(schema).names for schema in (self.schema, self._entry_schema))
+        stored = commit.write(self.name, rows.select(own))
+        entries = (stored if set(listed) <= set(own) else rows).select(listed)
+
+        number = len(self.store.parts(self._directory))
+        staying = self._directory_parts(number & number - 1)
+        if absorbed := [part for part in self._directory_parts(number - 1) if part not in staying]:
+            entries = entries.union(self.store.read_folders(absorbed, self._entry_schema))
+        shards = max(1, math.ceil(entries.count() / setting(rows.sparkSession, SLICE_ROWS)))
+        placed = (_newest(entries) if absorbed else entries).withColumn("shard", F.expr(_shard_name(shards)))
+        commit.write(self._directory, placed.repartition("shard"), ["shard"])
+        return stored
+
+    def _directory_parts(self, number: int) -> Sequence[str]:
+        """The parts that made up the directory after the write of this number, counted from 0.
+
+        Writes absorb earlier parts as a binary counter carries, so n writes leave at most log2(n) + 1 parts beside the
+        first, which is usually the whole archive and is never rewritten.
+        """
+        parts = self.store.parts(self._directory)
+        return [*self._directory_parts(number & number - 1), parts[number]] if number > 0 else parts[:1]
+
+
+def replaced(arrivals: DataFrame) -> DataFrame:
+    """The versions, with their remembered columns, that the result of ``VersionedTable.newer`` replaces."""
+    return arrivals.where("previous IS NOT NULL").select("previous.*")
+
+
+def _shard_name(shards: int) -> str:
+    return f"concat(pmod(xxhash64(docid), {shards:d}), 'of{shards:d}')"
 
 
-def replaced_by(added: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those rows of any table with ``docid`` and ``commit`` that the ``added`` versions replace."""
-    replaced = pin(added.where("replaces IS NOT NULL").selectExpr("docid", "replaces AS commit"))
-    return lookup_join(rows, replaced, ["docid", "commit"], "left_semi")
+def _newest(entries: DataFrame) -> DataFrame:
+    return first_rows(entries, ["docid"], [F.desc("commit")], 1, "age").drop("age")

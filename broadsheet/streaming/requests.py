@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.operators.analysis import analyze_queries
 from broadsheet.operators.index import InvertedIndex
-from broadsheet.operators.requests import ANSWERS, answer_from_index
+from broadsheet.operators.requests import answer_from_index, saved_answers
 from broadsheet.operators.skew import first_rows, lookup_join
 from broadsheet.sources.commits import Commit
 from broadsheet.staging import pin
@@ -17,7 +17,7 @@ _DEMAND = "window_start timestamp, term string, n_requests bigint"
 
 
 class RequestAnswers(StreamJob):
-    """Answers each request once from an index that does not change meanwhile. A text is only ever ranked once."""
+    """Answers each request once from an index. A text is ranked once, and again only after the index has changed."""
 
     appended = ("answers", "replies")
 
@@ -29,7 +29,7 @@ class RequestAnswers(StreamJob):
         # A null text gets the answer of the empty one.
         requests = batch.selectExpr("request_id", "requested_at", "coalesce(query_text, '') AS query")
         requests = pin(self.store.unseen(requests, "replies", "request_id", "requested_at").distinct()).table
-        texts, known = requests.select("query").distinct(), self.store.read("answers", ANSWERS)
+        texts, known = requests.select("query").distinct(), saved_answers(self.store, self._index)
         new = commit.write("answers", answer_from_index(self._index, texts.join(known, "query", "left_anti")))
         answers = new.union(known.join(texts, "query", "left_semi"))
         answers = pin(answers.selectExpr("query", "hits.docid AS docids", "get(hits.score, 0) AS top_score"))

@@ -10,21 +10,23 @@ from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT, hit_key, level
 from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, postings_of, term_totals, with_totals
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
-from broadsheet.operators.index import revised_term_totals, revised_totals
+from broadsheet.operators.index import TERM_COUNTS, revised_totals, summed_term_totals, term_differences
 from broadsheet.operators.scoring import query_matches, query_scores
 from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join, restricted
 from broadsheet.sources.commits import Commit
 from broadsheet.sources.feed import Deliveries
-from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced_by
+from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced
 from broadsheet.staging import Pinned, pin
 from broadsheet.streaming.job import StreamJob
 
-_DOCUMENTS = "title string, dl bigint, counts array<struct<term string, tf bigint>>"
+_DOCUMENTS = f"title string, {TERM_COUNTS}"
 _STATISTICS = "term string, df bigint, occurrences bigint"
 _QUERY = "query string, qtf bigint, n_terms bigint, n_lines bigint"
 _WEIGHTS = f"{_QUERY}, {_STATISTICS}, n_docs bigint, total_terms bigint"
 _ALERTS = "query string, delivery_id bigint, docid string, score double, title string"
+_CONTENDERS = "query string, title string, docid string, score double"
+_FLOORS = "query string, floor struct<level double, docid string>"
 _RANKINGS = "query string, rank int, docid string, score double, title string"
 
 
@@ -34,12 +36,10 @@ class TermStatistics(StreamJob):
     The term counts of each article are stored, so that a revision takes back exactly what its predecessor added.
     """
 
-    appended = ("documents",)
-
     def __init__(self, path: str, articles: DataFrame, queries: DataFrame, analyzer: Analyzer):
         super().__init__(articles.sparkSession, path)
         self._analyzer = analyzer
-        self._documents = VersionedTable(self.store, "documents", _DOCUMENTS)
+        self._documents = VersionedTable(self.store, "documents", TERM_COUNTS, remembered=TERM_COUNTS)
         if self.store.is_empty:
             self._standing = QueryBatch.analyze(queries, analyzer)
             with self.store.commit(0) as commit:
@@ -54,10 +54,9 @@ class TermStatistics(StreamJob):
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         arrivals = self._documents.newer(Deliveries.for_search(batch).current())
         counted = count_terms(arrivals, self._analyzer, F.col("text"), self._standing.vocabulary, carry=VERSION)
-        added = self._documents.write(commit, counted)
-        removed = replaced_by(added, self._documents.rows())
+        added, removed = self._documents.write(commit, counted), pin(replaced(arrivals)).table
         before = self.store.read_latest("statistics", _STATISTICS)
-        self._write_statistics(commit, revised_term_totals(before, postings_of(added), postings_of(removed)))
+        self._write_statistics(commit, summed_term_totals(before.union(term_differences(added, removed))))
         commit.facts = revised_totals(self.store.facts(), added, removed)
 
     def result(self) -> DataFrame:
@@ -102,8 +101,8 @@ class QueryAlerts(_ScoredFeed):
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         unseen = self.store.unseen(Deliveries.for_search(batch).valid(), "deliveries", "delivery_id", "sent_at")
         new = commit.write("deliveries", self._count(unseen.distinct(), "delivery_id", "sent_at"))
-        bars = self.store.read("bars", "query string, bar double")
-        hits = self._score(new, "delivery_id", "title").join(bars, "query", "left").fillna(0, ["bar"])
+        bars = pin(self.store.read("bars", "query string, bar double"))
+        hits = lookup_join(self._score(new, "delivery_id", "title"), bars, ["query"], "left").fillna(0, ["bar"])
         alerts = hits.where(level("score") > level("bar"))
         commit.write("alerts", alerts.select("query", "delivery_id", "docid", "score", "title"))
 
@@ -114,37 +113,50 @@ class QueryAlerts(_ScoredFeed):
 class TopHits(_ScoredFeed):
     """Keeps each standing query's page of best fed articles, without near-duplicate titles.
 
-    A ranking can only change if one of its results is revised or a new hit comes before its last one. Only those
-    queries are ranked again, and over all live articles, so a hit that was suppressed returns when its rival goes.
+    A query also keeps its contenders: all live hits, suppressed ones too, down to a floor that lies ``depth`` results
+    deep. A batch ranks only those and its own hits, so a suppressed hit returns when its rival goes. Older articles are
+    scored again only for a query whose contenders have been revised away until they no longer fill a page.
     """
 
     appended = ("documents",)
 
-    def __init__(self, path: str, articles: DataFrame, queries: DataFrame, analyzer: Analyzer):
+    def __init__(
+        self, path: str, articles: DataFrame, queries: DataFrame, analyzer: Analyzer, depth: int = 3 * PAGE_SIZE
+    ):
         super().__init__(path, articles, queries, analyzer)
         self._documents = VersionedTable(self.store, "documents", _DOCUMENTS)
+        self._depth = max(depth, PAGE_SIZE)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         arrivals = self._documents.newer(Deliveries.for_search(batch).current())
         added = self._documents.write(commit, self._count(arrivals, *VERSION))
-        if self.store.parts("rankings"):
-            commit.write("rankings", self._revised_rankings(added))
-        else:
-            commit.write("rankings", diverse_top_k(self._score(added), added.select("docid", "title")))
+        changed, floors = pin(added.select("docid")), pin(self.store.read_latest("floors", _FLOORS))
+        standing = lookup_join(self.store.read_latest("contenders", _CONTENDERS), changed, ["docid"], "left_anti")
+        hits = pin(standing.unionByName(_down_to(floors, self._score(added, "title")))).table
+        ranked = self._rank(hits)
+
+        paged = ranked.where(F.col("rank") == PAGE_SIZE)
+        depleted = pin(floors.table.join(paged, "query", "left_anti").select("query"))
+        if depleted.rows:
+            live = lookup_join(self._documents.rows(), changed, ["docid"], "left_anti").unionByName(added)
+            others = lookup_join(hits, depleted, ["query"], "left_anti")
+            hits = pin(others.unionByName(self._score(live, "title", queries=depleted))).table
+            ranked = self._rank(hits)
+
+        reached = ranked.where(F.col("rank") == self._depth).select("query", hit_key())
+        known = floors.table.join(depleted.table, "query", "left_anti").union(reached)
+        floors = pin(commit.write("floors", known.groupBy("query").agg(F.min("floor").alias("floor"))))
+        commit.write("contenders", _down_to(floors, hits))
+        commit.write("rankings", ranked.where(F.col("rank") <= PAGE_SIZE))
 
     def result(self) -> DataFrame:
         return self.store.read_latest("rankings", _RANKINGS)
 
-    def _revised_rankings(self, added: DataFrame) -> DataFrame:
-        unchanged = lookup_join(self._documents.rows(), pin(added.select("docid")), ["docid"], "left_anti")
-        live, unsettled = unchanged.unionByName(added), pin(self._unsettled_queries(added))
-        fresh = diverse_top_k(self._score(live, queries=unsettled), live.select("docid", "title"))
-        return fresh.unionByName(lookup_join(self.result(), unsettled, ["query"], "left_anti"))
-
-    def _unsettled_queries(self, added: DataFrame) -> DataFrame:
-        rankings = self.result()
-        last = rankings.where(F.col("rank") == PAGE_SIZE).select("query", hit_key().alias("last"))
-        hits = self._score(added).join(last, "query", "left")
-        challenged = hits.where(F.isnull("last") | (hit_key() < F.col("last")))
-        revised = rankings.join(added, "docid", "left_semi")
-        return challenged.select("query").union(revised.select("query")).distinct()
+    def _rank(self, hits: DataFrame) -> DataFrame:
+        return diverse_top_k(hits.drop("title"), hits.select("docid", "title").distinct(), self._depth)
+
+
+def _down_to(floors: Pinned, hits: DataFrame) -> DataFrame:
+    """The hits that do not come after their query's floor, if it has one."""
+    bounded = lookup_join(hits, floors, ["query"], "left")
+    return bounded.where(F.isnull("floor") | (hit_key() <= F.col("floor"))).drop("floor")

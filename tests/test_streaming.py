@@ -3,6 +3,7 @@
 import random
 import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,12 @@ from broadsheet import Analyzer
 from broadsheet.cli import jobs
 from broadsheet.sources import commits
 from broadsheet.sources import tables as tables_module
+from broadsheet.sources.commits import Store
 from broadsheet.sources.filesystem import FileSystem
 from broadsheet.sources.schemas import TABLES
+from broadsheet.staging import shared_folder
 from broadsheet.streaming.articles import FeedIngest, RepeatedTitles
-from broadsheet.streaming.standing import TopHits
+from broadsheet.streaming.standing import TermStatistics, TopHits
 from tests.support.oracle import assert_same_rows
 from tests.support.rows import article, articles, delivery, feed, queries, rows_of
 
@@ -80,6 +83,37 @@ def test_merging_small_parts_changes_nothing(spark, tmp_path, monkeypatch):
     assert job.quarantined().count() == 1
 
 
+def test_a_batch_reads_few_folders_and_leaves_nothing_behind(spark, tmp_path, monkeypatch, configure):
+    configure("spark.broadsheet.sliceRows", 10)
+    archive = articles(spark, *(article(str(n), "old news") for n in range(300)))
+    job, read, read_folders = TermStatistics(tmp_path, archive, queries(spark, "old fresh"), Analyzer()), [], Store.read_folders
+    monkeypatch.setattr(Store, "read_folders", lambda *call: read[-1].extend(call[1]) or read_folders(*call))
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.rglob("*"))
+    for number in range(20):
+        read.append([])
+        job.process(feed(spark, delivery(number, number, article(str(number % 15 * 25), "fresh"))), number)
+    assert max(map(len, read)) <= 10 and set(scratch.rglob("*")) <= before
+    assert all(sum("/0000000000-" in folder and "by-id" in folder for folder in folders) == 1 for folders in read)
+    assert rows_of(job.result()) == [("fresh", 15, 15, 303, 591), ("old", 288, 288, 303, 591)]
+
+
+def test_pages_refill_when_their_contenders_are_revised_away(spark, tmp_path):
+    rng, fillers = random.Random(1), [article(f"filler{n}", "one two three four " * 9) for n in range(20)]
+    job = TopHits(tmp_path, articles(spark, article("x", "storm"), *fillers), queries(spark, "storm"), Analyzer(), 12)
+    titles = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(40)]
+
+    def send(number: int, ids, text: str) -> list[int]:
+        rows = [delivery(100 * number + n, number, article(f"{n:02d}", titles[n], text)) for n in ids]
+        job.process(feed(spark, *rows), number)
+        return [int(docid) for _, docid in rows_of(job.result(), "rank", "docid")]
+
+    assert send(0, range(2, 30), "storm") == list(range(2, 12))
+    assert send(1, [0, 39], "storm") == [0, *range(2, 11)]
+    assert send(2, [0, 2], "calm") == list(range(3, 13))
+    assert send(3, range(3, 22), "calm") == [*range(22, 30), 39]
+
+
 def test_a_suppressed_hit_returns_when_its_rival_is_revised(spark, tmp_path):
     fillers = [article(f"filler{n}", "one two three four") for n in range(20)]
     archive = articles(spark, article("x", "storm sun"), *fillers)
