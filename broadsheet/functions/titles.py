@@ -44,44 +44,52 @@ def title_distance(a: str, b: str) -> Column:
     return F.expr(f"explode_outer(array({distance_sql(a, b)}))")
 
 
-def suspects_among(titles: str, others: str, threshold: Threshold = NEAR) -> Column:
-    """For each of ``titles``, the positions (from 0) of those ``others`` that may be near it. None is missed."""
+def suspects_among(titles: str, others: str, threshold: Threshold = NEAR, only: tuple[str, str] | None = None) -> Column:
+    """For each of ``titles``, the positions (from 0) of those ``others`` that may be near it. None is missed.
 
-    def screen_titles(titles: pa.Array, others: pa.Array, thresholds: pa.Array) -> pa.Array:
-        return _screen(titles, others, thresholds.to_numpy(), earlier_only=False)
+    ``only`` names a list of bars for the titles and one of marks for the others. A title is then compared only with
+    those whose mark reaches its bar.
+    """
+
+    def screen_titles(*columns: pa.Array) -> pa.Array:
+        return _screen(*columns)
 
-    return F.arrow_udf(screen_titles, _PLACES)(F.expr(titles), F.expr(others), F.expr(f"double({threshold})"))
+    return F.arrow_udf(screen_titles, _PLACES)(*map(F.expr, [titles, others, f"double({threshold})", *(only or ())]))
 
 
 def earlier_suspects(titles: str, threshold: Threshold = NEAR) -> Column:
     """For each of ``titles``, the positions (from 0) of the earlier ones that may be near it. None is missed."""
 
     def screen_titles(titles: pa.Array, thresholds: pa.Array) -> pa.Array:
-        return _screen(titles, titles, thresholds.to_numpy(), earlier_only=True)
+        offsets, (_, places) = _offsets(_sizes(titles)), _enumerate(_sizes(titles))
+        return _screen(titles, titles, thresholds, *(pa.ListArray.from_arrays(offsets, n - places) for n in (1, 0)))
 
     return F.arrow_udf(screen_titles, _PLACES)(F.expr(titles), F.expr(f"double({threshold})"))
 
 
-def _screen(left: pa.Array, right: pa.Array, thresholds: np.ndarray, earlier_only: bool) -> pa.Array:
+def _screen(*columns: pa.Array) -> pa.Array:
     """Screen a batch a few rows at a time, so that the pair arrays stay small."""
-    part = np.cumsum(_sizes(left) * _sizes(right)) // _PAIRS_AT_ONCE
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(left)]
-    return pa.concat_arrays(
-        [_screen_rows(left[i:j], right[i:j], thresholds[i:j], earlier_only) for i, j in zip(cuts, cuts[1:])]
-    )
+    part = np.cumsum(_sizes(columns[0]) * _sizes(columns[1])) // _PAIRS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+    return pa.concat_arrays([_screen_rows(*(column[i:j] for column in columns)) for i, j in zip(cuts, cuts[1:])])
 
 
-def _screen_rows(left: pa.Array, right: pa.Array, thresholds: np.ndarray, earlier_only: bool) -> pa.Array:
+def _screen_rows(left: pa.Array, right: pa.Array, thresholds: pa.Array, *bars_and_marks: pa.Array) -> pa.Array:
     encoded = pa.concat_arrays([left.flatten(), right.flatten()]).fill_null("").dictionary_encode()
     titles, ids = encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
     lengths = np.fromiter(map(len, titles), np.int64, len(titles))
 
-    row, place = _enumerate(_sizes(left))
-    owner, partner = _enumerate(place if earlier_only else _sizes(right)[row])
-    a, b = ids[owner], ids[(len(row) + _offsets(_sizes(right))[row])[owner] + partner]
+    row, _ = _enumerate(_sizes(left))
+    owner, partner = _enumerate(_sizes(right)[row])
+    other = _offsets(_sizes(right))[row][owner] + partner
+    if bars_and_marks:
+        bars, marks = (lists.flatten().to_numpy() for lists in bars_and_marks)
+        due = np.flatnonzero(marks[other] >= bars[owner])
+        owner, partner, other = owner[due], partner[due], other[due]
+    a, b = ids[owner], ids[len(row) + other]
     swap = lengths[a] > lengths[b]
     shorter, longer = np.where(swap, b, a), np.where(swap, a, b)
-    common, span, limit = lengths[shorter], np.maximum(lengths[longer], 1), thresholds[row][owner]
+    common, span, limit = lengths[shorter], np.maximum(lengths[longer], 1), thresholds.to_numpy()[row][owner]
 
     unsettled = np.flatnonzero(((span - common) / span < limit) & (a != b))
     common[unsettled] = _common_subsequence(titles, lengths, shorter[unsettled], longer[unsettled])

@@ -3,7 +3,7 @@
 Items are ``id, author, title, time``. They are first reduced to cells: the items with one author and one title in one
 period. A cell is compared once however many copies it holds, and only with its author's cells in the same and the
 neighbouring periods. Where those are many they are cut into tiles that different tasks screen, and only suspects leave
-a tile. No pair is missed.
+a tile. No pair is missed, none is screened twice, and none is screened if its times rule it out.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.text import period_number
 from broadsheet.functions.titles import NEAR, suspects_among, title_distance
-from broadsheet.operators.skew import lookup_join, spread
+from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.tiles import tile_meetings
 from broadsheet.staging import Pinned, pin
 
-TILE_SIZE = 128
+TILE_SIZE = 256
 
 
 def place_in_cells(items: DataFrame, span: int) -> DataFrame:
@@ -26,56 +27,34 @@ def place_in_cells(items: DataFrame, span: int) -> DataFrame:
     return placed.selectExpr("*", "left(sha2(to_json(array(author, title, string(period))), 256), 32) AS cell")
 
 
-def cells_of(items: DataFrame) -> DataFrame:
-    """``author, period, title, cell`` with the ``first`` and ``last`` time of the cell's items."""
-    return items.groupBy("author", "period", "title", "cell").agg(F.expr("min(time) first"), F.expr("max(time) last"))
-
-
-def near_cells(
-    cells: DataFrame, others: DataFrame, span: int, offsets: Sequence[int], threshold: float = NEAR
-) -> DataFrame:
+def near_cells(items: DataFrame, span: int, threshold: float = NEAR, new: str | None = None) -> DataFrame:
     """``cell, other_cell, distance`` for cells with near titles that hold items at most ``span`` apart.
 
-    ``offsets`` are the periods of ``others`` to look in, relative to a cell's own. A cell in both tables pairs with
-    itself.
+    The other cell is in the same period or the one before, and may be the cell itself. If ``new`` names a column that
+    marks some items, only their cells are looked up, and also in the period after.
     """
-    block = ["author", "period"]
-    member = F.struct("cell", "title", "first", "last").alias("member")
-    shifted = F.explode(F.array(*(F.col("period") - offset for offset in offsets))).alias("period")
-    members = cells.select(*block, member, F.lit(True).alias("own")).union(
-        others.select("author", shifted, member, F.lit(False))
+    within = F.pmod("time", F.lit(span))
+    cells = items.groupBy("author", "period", "title", "cell").agg(
+        F.min(within).alias("first"), F.max(within).alias("last"), F.max(new or F.lit(True)).alias("wanted")
     )
-    sizes = members.groupBy(*block).agg(
-        F.ceil(F.count_if("own") / TILE_SIZE).alias("own_tiles"),
-        F.ceil(F.count_if(~F.col("own")) / TILE_SIZE).alias("other_tiles"),
+    # For each offset between periods, the bar of a cell and the mark by which another must reach it. In one period,
+    # two wanted cells meet in one order only, and the pair is mirrored afterwards.
+    rules = {-1: ("first", "last"), 0: ("xxhash64(cell)", f"if(wanted, xxhash64(cell), {2**63 - 1})")}
+    rules |= {1: ("-last", "-first")} if new else {}
+    roles = [f"true, {offset}, {bar}, false, {offset}, {mark}" for offset, (bar, mark) in rules.items()]
+    members = cells.selectExpr("*", f"stack({2 * len(roles)}, {', '.join(roles)}) AS (own, offset, level)").selectExpr(
+        "author", "period - if(own, 0, offset) AS period", "offset", "own", "struct(cell, title, level, offset, wanted) member"
     )
-    crowded = pin(sizes.where("own_tiles * other_tiles > 1"))
-    tiled = lookup_join(members, crowded, block, "left").fillna(1, ["own_tiles", "other_tiles"])
-    # A member lies in one tile of its side and goes to that tile's meeting with each tile of the other side.
-    meetings = tiled.selectExpr(
-        *block,
-        "member",
-        "own",
-        "pmod(xxhash64(member.cell), if(own, own_tiles, other_tiles)) AS tile",
-        "explode(sequence(0, if(own, other_tiles, own_tiles) - 1)) AS partner",
-    ).selectExpr(*block, "member", "own", "if(own, tile, partner) AS i", "if(own, partner, tile) AS j")
-    tiles = (
-        spread(meetings, *block, "i", "j")
-        .groupBy(*block, "i", "j")
-        .agg(
-            F.expr("collect_list(member) FILTER (WHERE own) AS cells"),
-            F.expr("collect_list(member) FILTER (WHERE NOT own) AS others"),
-        )
-        .where("size(cells) > 0 AND size(others) > 0")
-    )
-    screened = tiles.withColumn("suspects", suspects_among("cells.title", "others.title", threshold))
-    suspects = screened.selectExpr(
+    tiles = tile_meetings(members.where("member.wanted OR NOT own"), ["author", "period", "offset"], TILE_SIZE)
+    screened = suspects_among("owns.title", "others.title", threshold, only=("owns.level", "others.level"))
+    suspects = tiles.withColumn("suspects", screened).selectExpr(
         """inline_outer(flatten(transform(suspects, (places, place) ->
-               transform(places, other -> named_struct('a', cells[place], 'b', others[other])))))"""
-    ).where(f"a.first - b.last <= {span:d} AND b.first - a.last <= {span:d}")
-    distance = title_distance("a.title", "b.title").alias("distance")
-    measured = suspects.select("a.cell", F.col("b.cell").alias("other_cell"), distance)
-    return measured.where(F.col("distance") < threshold)
+               transform(places, other -> named_struct('a', owns[place], 'b', others[other])))))"""
+    )
+    near = suspects.select("*", title_distance("a.title", "b.title").alias("distance")).where(f"distance < {threshold}")
+    ways = "if(a.offset = 0 AND b.wanted AND a.level != b.level, 2, 1)"
+    both = "array(struct(a.cell AS cell, b.cell AS other_cell), struct(b.cell AS cell, a.cell AS other_cell))"
+    return near.selectExpr(f"inline(slice({both}, 1, {ways}))", "distance")
 
 
 def partners_by_cell(others: DataFrame, cell_pairs: DataFrame, *fields: str) -> Pinned:

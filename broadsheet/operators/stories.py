@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from broadsheet.functions.text import DAY_MS
 from broadsheet.functions.titles import NEAR, near_sql
 from broadsheet.operators.graphs import connected_components
-from broadsheet.operators.repeats import cells_of, near_cells, partners_by_cell, place_in_cells
+from broadsheet.operators.repeats import near_cells, partners_by_cell, place_in_cells
 from broadsheet.operators.skew import lookup_join, number_rows, spread
 from broadsheet.staging import SLICE_ROWS, Pinned, pin, setting, stage
 
+_STRETCH = 64
+
 
 class Stories:
     """The near-duplicate structure of ``articles``, computed once for any of the three results."""
@@ -26,8 +28,7 @@ class Stories:
         self._threshold = threshold
         dated = articles.selectExpr("id", "author", "title", "published_date AS time").where("time != 0")
         self._items = stage(place_in_cells(dated, DAY_MS), "titles")
-        cells = cells_of(self._items)
-        self._near = near_cells(cells, cells, DAY_MS, (-1, 0), threshold)
+        self._near = near_cells(self._items, DAY_MS, threshold)
 
     def pairs(self) -> DataFrame:
         """Every pair: ``earlier_docid, later_docid, gap_ms, distance``."""
@@ -91,14 +92,25 @@ class Stories:
         return reduce(DataFrame.union, kept)
 
     def _walk(self, members: DataFrame) -> DataFrame:
-        """Fold each story's members, whose number the caller has bounded. ``kept`` holds the newest first."""
+        """Fold each story's members, whose number the caller has bounded, in time linear in that number.
+
+        The walk goes by stretches, each of which starts from only the ``recent`` kept articles, the newest first.
+        """
         near = near_sql("member.title", "other.title", self._threshold)
-        walk = f"""aggregate(
-            sort_array(collect_list(struct(time, id, cell, title))),
-            cast(array() AS array<struct<time bigint, id string, cell string, title string>>),
+        none = "slice(members, 1, 0)"
+        stretch = f"""aggregate(
+            slice(members, start + 1, {_STRETCH}),
+            filter(state.recent, other -> members[start].time - other.time <= {DAY_MS}),
             (kept, member) -> if(exists(kept, other -> member.time - other.time <= {DAY_MS} AND {near}),
-                                 kept, concat(array(member), kept)))"""
-        walked = spread(members, "story_id").groupBy("story_id").agg(F.expr(walk).alias("kept"))
+                                 kept, concat(array(member), kept)),
+            kept -> struct(kept AS recent, array_append(state.done, filter(kept, k -> k >= members[start])) AS done))"""
+        walk = f"""aggregate(
+            sequence(0, size(members) - 1, {_STRETCH}),
+            struct({none} AS recent, array({none}) AS done),
+            (state, start) -> {stretch})"""
+        ordered = F.expr("sort_array(collect_list(struct(time, id, cell, title))) AS members")
+        stories = spread(members, "story_id").groupBy("story_id").agg(ordered)
+        walked = stories.selectExpr(f"flatten({walk}.done) AS kept")
         return pin(walked.select(F.inline_outer("kept")).drop("title")).table
 
     def _rivals(self, members: DataFrame, kept: DataFrame) -> DataFrame:

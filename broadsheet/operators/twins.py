@@ -1,69 +1,92 @@
-"""Finding a near-duplicate for each title anywhere in the archive, in time that grows only linearly.
+"""Finding a near-duplicate for each title anywhere in the archive.
 
-Titles are sorted several times by different min-hashes of their character trigrams, which brings similar titles next
-to each other (Charikar, 2002). Only neighbours are compared, so even a third of all titles being alike causes no hot
-task and no quadratic work. A twin may be missed, but every reported one is verified.
+A title gets many keys, each made of three min-hashes of the character trigrams in some fifth of it, and is compared
+with the titles that share a key. Whether two titles share one depends on those two alone, not on the rest of the
+archive or its partitioning: at a distance of 0.2, with the edits spread in the worst way, about 95% do. A twin may be
+missed, but every reported one is verified.
 """
 
-from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import combinations_with_replacement, cycle, islice
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.titles import NEAR, suspects_among, title_distance
-from broadsheet.operators.skew import spread
-from broadsheet.staging import pin
-
-_HASHES = 32
-_NEIGHBOURS = 4
-# Unrelated headlines share two or three min-hashes; those a fifth of their length apart typically share over twelve.
-_MIN_SHARED = 7
-
-
-def title_twins(articles: DataFrame, threshold: float = NEAR) -> DataFrame:
-    """``title, twin_title, distance``: for each distinct title, the closest different near title that was found."""
-    titles = articles.select("title").where("title != ''").distinct().withColumn("id", F.xxhash64("title"))
-    trigrams = (
-        spread(titles, "id")
-        .selectExpr("*", "concat('  ', title, '  ') AS padded")
-        .selectExpr("*", "explode(sequence(1, length(padded) - 2)) AS start")
-        .selectExpr("id", "title", "xxhash64(substring(padded, start, 3)) AS trigram")
-    )
-    # The low bits of a minimum are as good as random, and a few of them tell minima apart well enough.
-    minima = ", ".join(f"smallint(min(xxhash64(trigram, {seed})) & 32767)" for seed in range(_HASHES))
-    signed = pin(trigrams.groupBy("id", "title").agg(F.expr(f"array({minima}) AS hashes"))).table
-
-    # All orders are sorted at once: a key is the order's number followed by four min-hashes of its choice.
-    parts = (f"shiftleft(bigint(hashes[(2 * pick + {3 * i}) % {_HASHES}]), {15 * (3 - i)})" for i in range(4))
-    ordered = signed.selectExpr("id", "hashes", f"explode(sequence(0, {_HASHES // 2 - 1})) AS pick")
-    ordered = ordered.selectExpr(f"shiftleft(bigint(pick), 60) | {' | '.join(parts)} AS key", "id", "hashes")
-    ordered = ordered.repartitionByRange("key", "id").sortWithinPartitions("key", "hashes", "id")
-    pairs = spread(ordered.mapInArrow(_similar_neighbours(), "a bigint, b bigint"), "a", "b").distinct()
-
-    named = pairs.join(signed.selectExpr("id AS a", "title"), "a")
-    named = named.join(signed.selectExpr("id AS b", "title AS twin"), "b")
-    suspects = named.where(F.size(suspects_among("array(title)", "array(twin)", threshold)[0]) > 0)
-    near = suspects.select("title", "twin", title_distance("title", "twin").alias("distance"))
-    near = near.where((F.col("distance") > 0) & (F.col("distance") < threshold))
-    both_ways = near.selectExpr("stack(2, title, twin, twin, title) AS (title, twin_title)", "distance")
-    closest = both_ways.groupBy("title").agg(F.expr("min(struct(distance, twin_title)) AS closest"))
-    return closest.select("title", "closest.twin_title", "closest.distance")
-
-
-def _similar_neighbours() -> Callable:
-    """A function that pairs each row with the next few if they share enough min-hashes."""
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = []
-        for batch in batches:
-            rows = pa.concat_batches([*tail, batch])
-            tail = [rows[-_NEIGHBOURS:]]
-            hashes = rows["hashes"].flatten().to_numpy().reshape(-1, _HASHES)
-            for step in range(1, min(_NEIGHBOURS + 1, len(rows))):
-                alike = (hashes[:-step] == hashes[step:]).sum(axis=1) >= _MIN_SHARED
-                a, b = rows["id"][:-step].filter(alike), rows["id"][step:].filter(alike)
-                yield pa.record_batch({"a": pc.min_element_wise(a, b), "b": pc.max_element_wise(a, b)})
-
-    return neighbours
+from broadsheet.operators.skew import lookup_join, spread
+from broadsheet.operators.tiles import tile_meetings
+from broadsheet.staging import pin, stage
+
+KEYS = 210
+
+_REGIONS = 5
+_FIRST_LOOK = 8
+_TILE_SIZE = 256
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def title_twins(articles: DataFrame, threshold: float = NEAR, keys: int = KEYS) -> DataFrame:
+    """``title, twin_title, distance``: at most one different, near title for each distinct title.
+
+    At first a title meets only a few of those that share each key, which settles a flood of similar titles in linear
+    time. One that is still without a twin then meets all the others, in tiles.
+    """
+    titles = pin(articles.select("title").where("title != ''").distinct().withColumn("id", F.xxhash64("title")))
+    keyed = stage(spread(titles.table, "id").select("id", F.explode_outer(_keys("title", keys)).alias("key")), "keys")
+    shared = pin(keyed.groupBy("key").count().where("count > 1"))
+    members = lookup_join(stage(lookup_join(keyed, shared, ["key"]), "members"), titles, ["id"])
+
+    parts = members.withColumn("part", F.expr(f"pmod(xxhash64(id, key), ceil(count / {_FIRST_LOOK}))"))
+    few = spread(parts, "key", "part").groupBy("key", "part").agg(F.collect_list("title").alias("owns"))
+    settled = pin(_twins(few.withColumn("others", F.col("owns")), threshold))
+
+    crowded = members.where(F.col("count") > _FIRST_LOOK)
+    waiting = lookup_join(crowded, settled.select("title"), ["title"], "left_anti")
+    sides = waiting.selectExpr("key", "title AS member", "true AS own").union(crowded.selectExpr("key", "title", "false"))
+    return settled.table.union(_twins(tile_meetings(sides, ["key"], _TILE_SIZE), threshold))
+
+
+def _twins(meetings: DataFrame, threshold: float) -> DataFrame:
+    """One verified twin for each of the ``owns`` that has one among its ``others``.
+
+    Titles whose common subsequence lacks less than half the threshold are within it, so the first suspect of that
+    stricter screen is nearly always confirmed. Only if it is not does the next one get its turn.
+    """
+    screened = meetings.withColumn("suspects", suspects_among("owns", "others", threshold / 2))
+    named = "sort_array(array_remove(transform(suspects[place], other -> others[other]), title)) AS rivals"
+    lists = screened.selectExpr(f"inline_outer(transform(owns, (title, place) -> struct(title AS title, {named})))")
+    waiting, found = pin(lists.where("size(rivals) > 0").distinct()), []
+    while waiting.rows or not found:
+        tried = waiting.table.groupBy("title").agg(F.expr("min(rivals[0]) AS twin_title"))
+        measured = spread(tried, "title").select("*", title_distance("title", "twin_title").alias("distance"))
+        measured = pin(measured, far=f"distance >= {threshold}")
+        found.append(measured.table.where(F.col("distance") < threshold))
+        if not measured.counts["far"]:
+            break
+        failed = waiting.table.join(measured.table.where(F.col("distance") >= threshold), "title")
+        waiting = pin(failed.selectExpr("title", "array_remove(rivals, twin_title) AS rivals").where("size(rivals) > 0"))
+    return reduce(DataFrame.union, found)
+
+
+def _keys(title: str, count: int) -> Column:
+    patterns = (regions for regions in combinations_with_replacement(range(_REGIONS), 3) if len(set(regions)) > 1)
+    regions = np.array(list(islice(cycle(patterns), count)))
+    multipliers = np.random.default_rng(0).integers(1 << 64, size=regions.shape, dtype=np.uint64) | 1
+    by_region = [(regions == region, multipliers[regions == region]) for region in range(_REGIONS)]
+
+    def keys_of(text: str) -> np.ndarray:
+        points = np.frombuffer(f"  {text}  ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+        trigrams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:]) * _ODD
+        trigrams ^= trigrams >> 32
+        minima = np.empty_like(multipliers)
+        for region, (uses, factors) in enumerate(by_region):
+            own = trigrams[region * len(trigrams) // _REGIONS : -(-(region + 1) * len(trigrams) // _REGIONS)]
+            minima[uses] = (own[:, None] * factors).min(axis=0)
+        return ((minima[:, 0] * _ODD + minima[:, 1]) * _ODD + minima[:, 2]).view(np.int64)
+
+    def title_keys(titles: pa.Array) -> pa.Array:
+        return pa.array(list(map(keys_of, titles.to_pylist())), pa.list_(pa.int64()))
+
+    return F.arrow_udf(title_keys, "array<bigint>")(title)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.text import DAY_MS
-from broadsheet.operators.repeats import cells_of, near_cells, partners_by_cell, place_in_cells
+from broadsheet.operators.repeats import near_cells, partners_by_cell, place_in_cells
 from broadsheet.operators.skew import lookup_join, spread
 from broadsheet.sources.commits import Commit
 from broadsheet.sources.feed import QUARANTINE, Deliveries
@@ -58,10 +58,10 @@ class RepeatedTitles(StreamJob):
         unseen = self.store.unseen(place_in_cells(items, _DAY_US), "titles", "id", "sent_at")
         new = commit.write("titles", unseen.distinct()).drop("sent_at").withColumn("is_new", F.lit(True))
         if self.store.is_empty:
-            others, offsets = new, (-1, 0)
+            others, near = new, near_cells(new, _DAY_US)
         else:
-            others, offsets = new.unionByName(self._neighbours(new).withColumn("is_new", F.lit(False))), (-1, 0, 1)
-        near = near_cells(cells_of(new), cells_of(others), _DAY_US, offsets)
+            others = new.unionByName(self._neighbours(new).withColumn("is_new", F.lit(False)))
+            near = near_cells(others, _DAY_US, new="is_new")
         commit.write("pairs", _delivery_pairs(new, partners_by_cell(others, near, "docid", "is_new")))
 
     def result(self) -> DataFrame:
@@ -80,7 +80,7 @@ def _delivery_pairs(new: DataFrame, partners: Pinned) -> DataFrame:
     articles = spread(new.select("cell", "docid").distinct(), "docid")
     unlike = lookup_join(articles, partners, ["cell"]).where("docid != other.docid")
     deliveries = new.selectExpr("cell", "docid", "struct(time, id, docid, is_new) AS own")
-    pairs = deliveries.join(unlike, ["cell", "docid"]).where(
+    pairs = lookup_join(deliveries, pin(unlike), ["cell", "docid"]).where(
         f"abs(own.time - other.time) <= {_DAY_US} AND (other < own OR NOT other.is_new)"
     )
     return pairs.selectExpr("greatest(own, other) AS later", "least(own, other) AS earlier", "distance").selectExpr(

@@ -1,18 +1,20 @@
 """Each estimate stays within its stated error of the brute-force answer."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import pytest
 
 from broadsheet import Analyzer, Corpus
+from broadsheet.functions.relevance import EXACT, term_score
 from broadsheet.operators.estimates import MatchCounter, vocabulary_growth
 from broadsheet.operators.pruning import PrunedIndex
 from broadsheet.operators.twins import title_twins
 from broadsheet.plans import estimates
 from tests.support.brute_force import distance
-from tests.support.rows import article, articles, queries, rows_of
+from tests.support.rows import article, articles, queries, rows_of, table
 
 
 def test_top_hits_from_the_pruned_index(spark, folder, oracle, tmp_path):
@@ -31,11 +33,15 @@ def test_top_hits_from_the_pruned_index(spark, folder, oracle, tmp_path):
     assert stored == {term: min(count, max(100, count // 5)) for term, count in df.items()}
 
 
-def test_a_term_that_is_pruned_in_slices_stays_within_its_share(spark, tmp_path, configure):
-    configure("spark.broadsheet.sliceRows", 50)
-    corpus = Corpus.analyze(articles(spark, *(article(str(n), f"common w{n}") for n in range(400))), Analyzer())
-    kept = PrunedIndex.build(corpus, tmp_path, at_least=5).postings.where("term = 'common'").count()
-    assert 70 <= kept <= 80
+@pytest.mark.parametrize("slice_rows", [5, 100_000])
+def test_a_common_term_keeps_exactly_its_best_fifth(spark, tmp_path, configure, slice_rows):
+    configure("spark.broadsheet.sliceRows", slice_rows)
+    rows = [article(f"{n:03d}", "common" + f" w{n}" * (1 + n % 7)) for n in range(400)]
+    corpus = Corpus.analyze(articles(spark, *rows), Analyzer())
+    scored = corpus.postings.join(corpus.term_stats, "term").where("term = 'common'")
+    best = rows_of(scored.select(-term_score(EXACT), "docid"))[:80]
+    kept = PrunedIndex.build(corpus, tmp_path, at_least=5).postings.where("term = 'common'")
+    assert rows_of(kept, "docid") == sorted((docid,) for _, docid in best)
 
 
 def test_match_counts(spark, folder, oracle):
@@ -76,6 +82,41 @@ def test_title_twins(spark, folder, oracle):
     assert close and len(close & {title for title, *_ in found}) >= 0.9 * len(close)
 
 
+def planted_titles(oracle, n_titles: int, n_pairs: int) -> tuple[list[str], dict[str, list[str]]]:
+    """Made-up titles of the archive's headline words, and for each kind of edit the twins at a distance of 0.2."""
+    rng = random.Random(0)
+    words = " ".join(oracle.query("SELECT DISTINCT title FROM articles WHERE title <> '' ORDER BY 1")[0].to_pylist()).split()
+    titles = [" ".join(rng.choices(words, k=rng.randint(5, 11))) for _ in range(n_titles)]
+
+    def edited(title: str, places, *spellings: str) -> str:
+        return "".join(rng.choice(spellings).format(c) if i in places else c for i, c in enumerate(title))
+
+    edits = {
+        "random": lambda title: edited(title, rng.sample(range(len(title)), len(title) // 5), *"xqjz"),
+        "even": lambda title: edited(title, range(4, len(title), 5), *"xqjz"),
+        "shifting": lambda title: edited(title, rng.sample(range(len(title)), len(title) // 5), "", "x{}", "q"),
+        "prefixed": lambda title: "x" * (len(title) // 4) + title,
+    }
+    return titles, {kind: list(map(edit, rng.sample(titles, n_pairs))) for kind, edit in edits.items()}
+
+
+def test_planted_twins_are_found_among_many_titles(spark, oracle):
+    titles, twins = planted_titles(oracle, 80_000, 500)
+    everything = table(spark, "title string", zip(titles + sum(twins.values(), [])))
+    found = {row.title for row in title_twins(everything).collect()}
+    recalls = {kind: len(found & set(own)) / len(own) for kind, own in twins.items()}
+    assert min(recalls.values()) >= 0.9, recalls
+
+
+def test_twins_do_not_depend_on_partitioning(spark, oracle, configure):
+    titles, twins = planted_titles(oracle, 300, 50)
+    everything, results = table(spark, "title string", zip(titles + sum(twins.values(), []))), []
+    for partitions in (1, 32):
+        configure("spark.sql.shuffle.partitions", partitions)
+        results.append(rows_of(title_twins(everything.repartition(partitions))))
+    assert results[0] == results[1]
+
+
 def test_every_instalment_of_a_large_column_finds_a_twin(spark):
     column = spark.range(3000).selectExpr("concat('Morning market briefing no. ', id) AS title")
     assert title_twins(column).count() == 3000
@@ -100,6 +141,13 @@ def test_a_month_without_terms(spark):
     assert [row[1:] for row in rows_of(vocabulary_growth(archive, Analyzer()))] == [(1, 0, 0, 0), (1, 2, 2, 2)]
 
 
+def test_articles_of_any_date_belong_to_a_month(spark):
+    dates = [-(2**63), -(10**15), 1, 10**15, 2**63 - 1]
+    archive = articles(spark, *(article(str(date), "x", published_date=date) for date in [*dates, 0, None]))
+    years = rows_of(vocabulary_growth(archive, Analyzer()).selectExpr("year(month_start)"))
+    assert len(years) == 5 and years[1:4] == [(-29719,), (1970,), (33658,)]
+
+
 def test_score_quantiles(spark, folder, oracle):
     scores = defaultdict(list)
     for hit in oracle.rows("exact_hits"):

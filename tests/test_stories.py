@@ -5,6 +5,7 @@ from operator import itemgetter
 import pytest
 
 from broadsheet.functions.text import DAY_MS
+from broadsheet.functions.titles import suspects_among
 from broadsheet.operators import repeats
 from broadsheet.operators.stories import Stories
 from tests.support.brute_force import components, distance, is_near
@@ -58,3 +59,14 @@ def test_verdicts_however_a_story_is_cut(stories, configure, rows_per_task):
             suppressed_by.setdefault(later, earlier)
     expected = sorted((a["id"], a["id"] not in suppressed_by, suppressed_by.get(a["id"])) for a in ARCHIVE)
     assert rows_of(stories.verdicts()) == expected
+
+
+def test_a_long_chain_keeps_one_article_a_day(spark):
+    hourly = spark.range(1, 30_001).selectExpr("string(id) id", "'desk' author", "'Bulletin' title", "id * 3600000 published_date")
+    kept = Stories(hourly).verdicts().where("kept")
+    assert sorted(int(row.docid) for row in kept.collect()) == list(range(1, 30_001, 25))
+
+
+def test_only_titles_whose_mark_reaches_the_bar_are_screened(spark):
+    lists = spark.sql("SELECT array('same', 'same', 'same') AS titles, array(1, 2, 3) AS levels")
+    assert lists.select(suspects_among("titles", "titles", only=("levels", "levels"))).first()[0] == [[0, 1, 2], [1, 2], [2]]
