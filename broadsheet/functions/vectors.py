@@ -1,17 +1,16 @@
-"""Expressions over dense vectors (``array<float>``), and the Arrow kernels that make them from term counts."""
+"""Expressions over dense vectors (``array<float>``), and the Arrow kernels that make them from sparse ones."""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(a: str, b: str) -> Column:
-    """The inner product."""
-    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * y), 0D, (sum, product) -> sum + product)")
+def dot(a: str, b: str, size: int) -> Column:
+    """The inner product, spelled out so that it is compiled."""
+    return F.expr(" + ".join(f"double({a}[{i}]) * {b}[{i}]" for i in range(size)))
 
 
 def vector_sum(vector: str, weight: str, size: int) -> Column:
@@ -49,69 +48,51 @@ def angles(vector: str, centres: np.ndarray) -> Column:
     return F.arrow_udf(angles_to_centres, "array<double>")(vector)
 
 
-def projection(
-    counts: Column | str, terms: pa.Array, idf: np.ndarray, basis: np.ndarray, origin: np.ndarray, keywords: int
-) -> Column:
-    """``struct<vector, keywords>``: a text's direction from ``origin`` in ``basis``, and its heaviest terms by tf-idf.
+def projection(entries: str, basis: np.ndarray, origin: np.ndarray) -> Column:
+    """The direction from ``origin`` in ``basis`` of a sparse vector (``slot, weight``); null if it has no entries."""
 
-    The vector is null if the text holds none of ``terms``.
-    """
-
-    def project(entries: pa.Array) -> pa.Array:
-        rows, ids, weights, tf = _weigh(entries, terms, idf)
-        vectors = _multiply(rows, ids, weights, basis, len(entries)).T - origin
+    def project(sparse: pa.Array) -> pa.Array:
+        rows, slots, weights = unit_rows(sparse)
+        vectors = _multiply(rows, slots, weights, basis, len(sparse)).T - origin
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
-        known = np.bincount(rows, minlength=len(entries)) > 0
+        known = np.bincount(rows, minlength=len(sparse)) > 0
         values = pa.array((vectors / lengths)[known].astype(np.float32).ravel())
-        vector = pa.ListArray.from_arrays(np.append(0, np.cumsum(known * len(basis))), values, mask=pa.array(~known))
-
-        order = np.lexsort((ids, -weights * tf, rows)) if keywords else np.arange(0)
-        best = order[np.arange(len(order)) - np.searchsorted(rows, rows[order]) < keywords]
-        starts = np.searchsorted(rows[best], np.arange(len(entries) + 1))
-        heaviest = pa.ListArray.from_arrays(starts, terms.take(ids[best]))
-        return pa.StructArray.from_arrays([vector, heaviest], names=["vector", "keywords"])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(known * len(basis))), values, mask=pa.array(~known))
 
-    return F.arrow_udf(project, "struct<vector: array<float>, keywords: array<string>>")(counts)
+    return F.arrow_udf(project, "array<float>")(entries)
 
 
-def gram_product(terms: pa.Array, idf: np.ndarray, basis: np.ndarray) -> Callable:
-    """For ``mapInArrow`` over ``counts``: a partition's share of A'A times ``basis``, A being the article-term matrix.
+def gram_product(basis: np.ndarray) -> Callable:
+    """For ``mapInArrow`` over ``entries``: a partition's share of A'A times ``basis``, A being the article-slot matrix.
 
-    Yields ``id int, vector array<float>`` per term. The vector has one more element at its end: the term's sum in A.
+    Yields ``slot int, vector array<float>``. The vector has one more element at its end: the slot's sum in A.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(basis) + 1, len(terms)))
+        total = np.zeros((len(basis) + 1, basis.shape[1]))
         for batch in batches:
-            rows, ids, weights, _ = _weigh(batch["counts"], terms, idf)
-            projected = np.vstack([_multiply(rows, ids, weights, basis, len(batch)), np.ones(len(batch))])
-            total += _multiply(ids, rows, weights, projected, len(terms))
-        seen = np.flatnonzero(total[-1])
+            rows, slots, weights = unit_rows(batch["entries"])
+            projected = np.vstack([_multiply(rows, slots, weights, basis, len(batch)), np.ones(len(batch))])
+            total += _multiply(slots, rows, weights, projected, basis.shape[1])
+        seen = np.flatnonzero(total.any(axis=0))
         values = pa.array(total[:, seen].T.astype(np.float32).ravel())
         vectors = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * len(total), values)
-        yield pa.record_batch({"id": pa.array(seen, pa.int32()), "vector": vectors})
+        yield pa.record_batch({"slot": pa.array(seen, pa.int32()), "vector": vectors})
 
     return multiply
 
 
-def known_terms(counts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entries of a batch of term counts that are among ``terms``: row numbers, term numbers and counts."""
-    entries = counts.flatten()
-    ids = pc.index_in(entries.field("term"), terms).fill_null(-1).to_numpy().astype(np.int64)
-    known = ids >= 0
-    return counts.value_parent_indices().to_numpy()[known], ids[known], entries.field("tf").to_numpy()[known]
+def unit_rows(sparse: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A batch of sparse vectors, each scaled to length 1: row numbers, slots and values."""
+    rows, entries = np.repeat(np.arange(len(sparse)), sparse.value_lengths()), sparse.flatten()
+    weights = entries.field("weight").to_numpy().astype(float)
+    return rows, entries.field("slot").to_numpy().astype(np.int64), weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
 def _cosines(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
     return (vectors.flatten().to_numpy().reshape(-1, centres.shape[1]) @ centres.T).clip(-1, 1)
 
 
-def _weigh(counts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A batch as a sparse matrix of idf weights in rows of length 1: row numbers, term numbers, values and counts."""
-    rows, ids, tf = known_terms(counts, terms)
-    return rows, ids, idf[ids] / np.sqrt(np.bincount(rows, idf[ids] ** 2))[rows], tf
-
-
 def _multiply(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
     """A sparse matrix times each vector of ``dense``."""
     return np.stack([np.bincount(rows, values * vector.take(columns), height) for vector in dense])

@@ -23,7 +23,7 @@ FOLDS = 5
 DEPTH = 50
 
 _RIDGE = 1.0
-_MAX_TYPES = 8
+_TYPE_BITS = 16
 _FOLD = f"int(pmod(xxhash64(query), {FOLDS}))"
 _QUERY = "OVER (PARTITION BY query)"
 _DATE = "nullif(published_date, 0)"
@@ -40,6 +40,8 @@ _FEATURES = {
     "untitled": "coalesce(title, '') = ''",
     "section_agreement": f"try_divide(count(section) OVER (PARTITION BY query, section), count(section) {_QUERY})",
     "no_section": "section IS NULL",
+    # The bits of a hash give every article type, however many there are, a code of its own.
+    **{f"type_{bit}": f"bit_get(xxhash64(type), {bit})" for bit in range(_TYPE_BITS)},
 }
 
 
@@ -58,19 +60,16 @@ def candidates(search: Search, depth: int = DEPTH) -> DataFrame:
 
 @dataclass(frozen=True)
 class Reranker:
-    """One weight per feature for each fold. ``types`` are the article types that have a feature of their own."""
+    """One weight per feature for each fold."""
 
-    types: list[str]
     weights: list[dict[str, float]]
 
     @classmethod
     def fit(cls, hits: DataFrame, labels: DataFrame) -> "Reranker":
         """Learn the gain ``2^label - 1`` of the ``candidates`` of judged queries; an unlabelled hit gains nothing."""
-        commonest = hits.where("type IS NOT NULL").groupBy("type").count().orderBy(F.desc("count"), "type")
-        types = [row.type for row in commonest.take(_MAX_TYPES)]
-        names = _feature_names(types)
+        names = list(_FEATURES)
         judged = hits.join(labels.select("query").distinct(), "query").join(labels, ["query", "docid"], "left")
-        values = _with_features(judged, types).selectExpr("*", "pow(2, coalesce(label, 0)) - 1 AS gain")
+        values = _with_features(judged).selectExpr("*", "pow(2, coalesce(label, 0)) - 1 AS gain")
         centred = ", ".join(f"{name} - avg({name}) {_QUERY}" for name in [*(f"x_{name}" for name in names), "gain"])
         rows = values.selectExpr(f"{_FOLD} AS fold", f"array({centred}) AS x")
         rows = rows.selectExpr("*", "posexplode(x) AS (i, xi)")
@@ -82,7 +81,7 @@ class Reranker:
         ridge = _RIDGE * np.eye(len(names))
         others = [np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(FOLDS)]
         solved = [np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1] + ridge[0]) for sums in others]
-        return cls(types, [dict(zip(names, weights.tolist())) for weights in solved])
+        return cls([dict(zip(names, weights.tolist())) for weights in solved])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Reranker":
@@ -95,18 +94,13 @@ class Reranker:
     def rerank(self, hits: DataFrame) -> DataFrame:
         """Reorder ``candidates``: ``query, docid, original_rank, model_score, rank``."""
         models = (" + ".join(f"{weight!r}D * x_{name}" for name, weight in model.items()) for model in self.weights)
-        scored = _with_features(hits, self.types).selectExpr(
+        scored = _with_features(hits).selectExpr(
             "query", "docid", "original_rank", f"round(array({', '.join(models)})[{_FOLD}], 9) AS model_score"
         )
         return scored.selectExpr("*", "row_number() OVER (PARTITION BY query ORDER BY model_score DESC, docid) AS rank")
 
 
-def _feature_names(types: list[str]) -> list[str]:
-    return [*_FEATURES, *(f"type_{place}" for place in range(len(types)))]
-
-
-def _with_features(hits: DataFrame, types: list[str]) -> DataFrame:
+def _with_features(hits: DataFrame) -> DataFrame:
     """Add a column ``x_<name>`` per feature. The windows hold one query's candidates and so are bounded."""
-    flags = {f"x_type_{place}": F.col("type").eqNullSafe(kind).cast("double") for place, kind in enumerate(types)}
     features = (f"coalesce(double({value}), 0D) AS x_{name}" for name, value in _FEATURES.items())
-    return hits.repartition("query").withColumns(flags).selectExpr("*", *features)
+    return hits.repartition("query").selectExpr("*", *features)

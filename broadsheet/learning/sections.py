@@ -1,72 +1,50 @@
 """Predicting an article's section from its terms with naive Bayes.
 
-Training is one aggregation that counts, per term and section, the articles that hold the term. Counts can also be taken
-back, so each labelled article is predicted by exactly the counts that all the others would have given, and no model is
-trained twice.
+Training is one aggregation that counts, per term and section, the articles that hold the term. The model stays a table
+of any size and is applied by a join. Counts can also be taken back, so each labelled article is predicted by exactly
+the counts that all the others would have given, and no model is trained twice.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
-from broadsheet.functions.bayes import likeliest_class
 from broadsheet.operators.corpus import count_terms, postings_of
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import lookup_join, spread
 from broadsheet.sources.commits import Store
 from broadsheet.staging import pin
 
-# The model is sent to every task. It knows the commonest sections, and as many of the commonest terms as fit.
-MAX_SECTIONS = 1024
-MAX_CELLS = 1 << 22
-MAX_TERMS = 1 << 15
-
 _COUNTS = "term string, section string, holders bigint"
-_SIZES = "section string, articles bigint"
+_SIZES = "section string, articles bigint, postings bigint"
 
 
 @dataclass(frozen=True)
 class SectionModel:
-    """``holders`` counts articles by section and term, and ``sizes`` by section."""
+    """``counts`` has ``term, section, holders``, and ``sizes`` has each section's ``articles`` and ``postings``."""
 
     analyzer: Analyzer
-    sections: pa.Array
-    sizes: np.ndarray
-    terms: pa.Array
-    holders: np.ndarray
+    counts: DataFrame
+    sizes: DataFrame
 
     @classmethod
     def fit(cls, documents: DataFrame, analyzer: Analyzer, path: str) -> "SectionModel":
-        """Learn from the rows of a ``count_terms`` table that have a ``section``, and save the model at ``path``.
-
-        The terms are chosen without looking at sections.
-        """
-        sizes = documents.where("section IS NOT NULL").groupBy("section").agg(F.count("*").alias("articles"))
-        sizes = pin(sizes.orderBy(F.desc("articles"), "section").limit(MAX_SECTIONS))
-        counts = pin(postings_of(documents, "section").groupBy("term", "section").agg(F.count("*").alias("holders")))
-        shared = counts.table.groupBy("term").agg(F.sum("holders").alias("df")).where("df > 1")
-        terms = pin(shared.orderBy(F.desc("df"), "term").limit(min(MAX_CELLS // max(sizes.rows, 1), MAX_TERMS)))
-        chosen = lookup_join(lookup_join(counts.table, terms, ["term"], "left_semi"), sizes, ["section"], "left_semi")
+        """Learn from the rows of a ``count_terms`` table that have a ``section``, and save the model at ``path``."""
+        labelled = documents.where("section IS NOT NULL")
+        sizes = F.count("*").alias("articles"), F.sum(F.size("counts")).alias("postings")
+        holders = postings_of(labelled, "section").groupBy("term", "section").agg(F.count("*").alias("holders"))
         with Store(documents.sparkSession, path).commit() as commit:
-            commit.write("sizes", sizes.table)
-            commit.write("counts", chosen)
+            commit.write("sizes", labelled.groupBy("section").agg(*sizes))
+            commit.write("counts", holders)
             commit.facts = {"analyzer": analyzer.to_settings()}
         return cls.load(documents.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SectionModel":
         store = Store(spark, path)
-        sizes = store.read_latest("sizes", _SIZES).toArrow().sort_by("section")
-        counts = store.read_latest("counts", _COUNTS).toArrow()
-        sections, terms = sizes["section"].combine_chunks(), counts["term"].combine_chunks().dictionary_encode()
-        holders = np.zeros((len(sections), len(terms.dictionary)))
-        holders[pc.index_in(counts["section"], sections).to_numpy(), terms.indices.to_numpy()] = counts["holders"]
         analyzer = Analyzer.from_settings(store.facts()["analyzer"])
-        return cls(analyzer, sections, sizes["articles"].to_numpy(), terms.dictionary, holders)
+        return cls(analyzer, store.read_latest("counts", _COUNTS), store.read_latest("sizes", _SIZES))
 
     def predict(self, articles: DataFrame) -> DataFrame:
         """``docid, predicted_section`` for articles that the model was not trained on."""
@@ -74,6 +52,28 @@ class SectionModel:
         return self.predict_held_out(documents).drop("section")
 
     def predict_held_out(self, documents: DataFrame) -> DataFrame:
-        """``docid, section, predicted_section`` for the table that was given to ``fit``."""
-        predicted = likeliest_class("counts", "section", self.sections, self.sizes, self.terms, self.holders)
-        return documents.select("docid", "section", predicted.alias("predicted_section"))
+        """``docid, section, predicted_section`` for the table that was given to ``fit``.
+
+        Each section's term distribution is mixed half and half with that of all sections. A term that a section lacks
+        then adds nothing to its evidence, so only the sections that share a term with an article, and the largest
+        ones, can win. The prediction is null if no other labelled article was there to learn from.
+        """
+        total = self.sizes.agg(F.sum("postings")).first()[0] or 0
+        # Every article also holds the empty term, which brings in the two largest sections without any evidence.
+        largest = self.sizes.orderBy(F.desc("articles"), "section").limit(2).selectExpr("''", "section", "0L")
+        counts = self.counts.union(largest)
+        overall = pin(counts.groupBy("term").agg(F.sum("holders").alias("all_holders")))
+        model = lookup_join(lookup_join(counts, overall, ["term"]), pin(self.sizes), ["section"])
+
+        terms = spread(documents.select("docid", "section", "counts.term"), "docid").selectExpr(
+            "docid", "section", "size(term) AS n_terms", "explode(array_append(term, '')) AS term"
+        )
+        own, labelled = "int(candidate <=> section)", "int(section IS NOT NULL)"
+        ratio = f"(holders - {own}) / (postings - {own} * n_terms) / (all_holders - {labelled})"
+        evidence = f"if(holders > {own}, log1p({ratio} * ({total:d}L - {labelled} * n_terms)), 0)"
+        matches = lookup_join(terms, pin(model.withColumnRenamed("section", "candidate")), ["term"], "left")
+        support = matches.groupBy("docid", "section", "candidate").agg(
+            F.expr(f"round(ln(max(articles - {own})) + sum({evidence}), 9) AS support")
+        )
+        best = "min(struct(-support, candidate)) FILTER (WHERE support IS NOT NULL)"
+        return support.groupBy("docid", "section").agg(F.expr(best)["candidate"].alias("predicted_section"))

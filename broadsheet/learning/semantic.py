@@ -2,29 +2,27 @@
 
 Articles are keyed by their topic and by the ring around its centre in which they lie. By the triangle inequality for
 angles, those within a given angle of a query can only lie in certain rings, so an equi-join finds all of them without
-comparing the query with the rest.
+comparing the query with the rest. Its nearest topic tells how wide that angle must be to fill a page.
 """
 
 import math
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import angles, dot, unit, vector_sum
+from broadsheet.functions.vectors import angles, dot, nearest, unit, vector_sum
 from broadsheet.learning.topics import Topics
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.search import Search
-from broadsheet.operators.skew import lookup_join, restricted
+from broadsheet.operators.skew import first_rows, lookup_join, restricted
 from broadsheet.staging import Pinned, pin
 
-# The search widens through these cosines until a query's page is full. Below the last, nothing counts as close.
-CLOSENESS = (0.8, 0.3)
-
 _RING = math.radians(5)
 _ANGLE_ERROR = 1e-3
 _SHARPNESS = 4
+# The first reach of a query covers this many pages of articles, as some will be suppressed.
+_PAGES_IN_REACH = 2
 
 
 def topic_count(n_docs: int) -> int:
@@ -47,30 +45,24 @@ def query_vectors(search: Search, topics: Topics) -> DataFrame:
         summed = weighted.groupBy("query").agg(vector_sum("vector", "weight", size).alias("total"))
         return summed.select("query", unit("total").alias("wanted"))
 
-    agreement = F.pow(F.greatest(dot("wanted", "vector"), F.lit(0.0)), _SHARPNESS)
+    agreement = F.pow(F.greatest(dot("wanted", "vector", size), F.lit(0.0)), _SHARPNESS)
     return mean(lookup_join(holders, pin(mean(holders)), ["query"]).withColumn("weight", agreement))
 
 
-def semantic_search(
-    search: Search, topics: Topics, k: int = PAGE_SIZE, closeness: Sequence[float] = CLOSENESS
-) -> DataFrame:
+def semantic_search(search: Search, topics: Topics, k: int = PAGE_SIZE) -> DataFrame:
     """The ``k`` articles closest to each query by cosine, without near-duplicate titles.
 
-    Returns ``query, rank, docid, score, title, shared_terms``; the last counts the query's terms in the article.
+    Returns ``query, rank, docid, score, title, shared_terms``; the last counts the query's terms in the article. The
+    result is that of comparing with every article: a query whose page is not yet full doubles its reach.
     """
     search = Search(search.corpus.narrowed_to(search.batch), search.batch)
-    waiting, pages = pin(query_vectors(search, topics)), []
-    for floor in closeness:
-        scores = partial(_close_articles, waiting, topics, floor)
+    waiting, pages = pin(_with_reach(pin(query_vectors(search, topics)), topics, _PAGES_IN_REACH * k)), []
+    while waiting.rows or not pages:
+        scores = partial(_close_articles, waiting, topics)
         page = diverse_top_k(scores(), search.corpus.titles, k, scores_of=scores)
-        if floor == closeness[-1]:
-            pages.append(page)
-            break
-        full = page.where(F.col("rank") == k).select("query")
-        pages.append(page.join(full, "query", "left_semi"))
-        waiting = pin(waiting.table.join(full, "query", "left_anti"))
-        if not waiting.rows:
-            break
+        short = waiting.table.where("reach < pi()").join(page.where(F.col("rank") == k), "query", "left_anti")
+        waiting = pin(short.withColumn("reach", 2 * F.col("reach") + _RING))
+        pages.append(page.join(waiting.table, "query", "left_anti"))
 
     results = pin(reduce(DataFrame.union, pages))
     shared = lookup_join(search.matches, results.select("query", "docid"), ["query", "docid"], "left_semi")
@@ -79,24 +71,34 @@ def semantic_search(
     return described.select(*results.table.columns, "shared_terms")
 
 
-def _close_articles(queries: Pinned, topics: Topics, floor: float, only: Pinned | None = None) -> DataFrame:
-    """``query, docid, score`` wherever the cosine reaches ``floor``, for all ``queries`` or ``only`` some."""
+def _with_reach(queries: Pinned, topics: Topics, count: int) -> DataFrame:
+    """Add ``reach``: the angle within which a query's nearest topic has ``count`` articles, or else all of them."""
+    placed = pin(queries.table.withColumn("topic", nearest("wanted", topics.centres)["topic"]))
+    score = dot("wanted", "vector", topics.space.dimensions).alias("score")
+    scored = lookup_join(topics.articles, placed, ["topic"]).select("query", score)
+    closest = first_rows(scored, ["query"], [F.desc("score")], count, "place").groupBy("query")
+    reaches = closest.agg(F.expr("acos(greatest(least(min(score), 1), -1)) AS reach"))
+    return queries.table.join(reaches, "query", "left").fillna(_RING, ["reach"])
+
+
+def _close_articles(queries: Pinned, topics: Topics, only: Pinned | None = None) -> DataFrame:
+    """``query, docid, score`` for the articles within ``reach``, of all ``queries`` or ``only`` some."""
     if only is not None:
         queries = restricted(queries, only, ["query"])
-    radius = math.acos(floor) + _ANGLE_ERROR
+    radius = f"(reach + {_ANGLE_ERROR}D)"
     articles = topics.articles.where("vector IS NOT NULL").withColumn("ring", F.floor(F.col("angle") / _RING))
-    bearings = queries.table.select("query", angles("wanted", topics.centres).alias("angles"))
+    bearings = queries.table.select("query", "reach", angles("wanted", topics.centres).alias("angles"))
     bearings = bearings.selectExpr("*", "array_min(angles) AS nearest")
     # An article within reach is also no farther from its own centre than from the centre nearest to the query.
     spans = bearings.selectExpr("*", "posexplode_outer(angles) AS (topic, angle)").selectExpr(
         "query",
         "topic",
-        f"floor(greatest(angle - {radius}D, 0) / {_RING}D) AS innermost",
-        f"floor((nearest + {radius}D) / {_RING}D) AS outermost",
+        f"floor(greatest(angle - {radius}, 0) / {_RING}D) AS innermost",
+        f"floor((nearest + {radius}) / {_RING}D) AS outermost",
     )
     rings = F.expr("explode(sequence(innermost, outermost)) AS ring")
     visits = spans.where("innermost <= outermost").select("query", "topic", rings)
     pairs = lookup_join(lookup_join(articles, pin(visits), ["topic", "ring"]), queries, ["query"])
     # As a generator the product is computed once, and not again for the filter.
-    scored = pairs.select("query", "docid", F.explode_outer(F.array(dot("wanted", "vector"))).alias("score"))
-    return scored.where(F.col("score") >= floor)
+    score = F.explode_outer(F.array(dot("wanted", "vector", topics.space.dimensions))).alias("score")
+    return pairs.select("query", "docid", "reach", score).where("reach >= pi() OR score >= cos(reach)").drop("reach")

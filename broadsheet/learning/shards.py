@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.analyzer import Analyzer
-from broadsheet.learning.topics import TermSpace, Topics, with_topic
+from broadsheet.learning.topics import TermSpace, Topics, sparse_vectors, with_topic
 from broadsheet.operators.corpus import count_terms
 from broadsheet.sources.commits import Store
 
@@ -41,23 +41,22 @@ class ShardModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ShardModel":
         store = Store(spark, path)
-        facts, terms = store.facts(), store.read_latest("terms", "term string, idf double, vector array<float>")
-        space = TermSpace.from_table(terms, np.array(facts["origin"]))
+        facts, space = store.facts(), TermSpace.read(store)
         return cls(Analyzer.from_settings(facts["analyzer"]), space, np.array(facts["centres"]), facts["homes"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         with Store(spark, path).commit() as commit:
-            commit.write("terms", self.space.to_table(spark))
+            self.space.write(commit)
             commit.facts = {
                 "analyzer": self.analyzer.to_settings(),
-                "origin": self.space.origin.tolist(),
                 "centres": self.centres.tolist(),
                 "homes": self.homes,
             }
 
     def assign(self, articles: DataFrame) -> DataFrame:
         """``docid, shard`` for any articles, such as those that arrive later."""
-        return self.assign_by_topic(with_topic(self.space.embed(count_terms(articles, self.analyzer)), self.centres))
+        vectors = sparse_vectors(count_terms(articles, self.analyzer), self.space.terms)
+        return self.assign_by_topic(with_topic(self.space.embed(vectors), self.centres))
 
     def assign_by_topic(self, articles: DataFrame) -> DataFrame:
         """``docid, shard`` for articles that already have a ``topic``. An oversized topic is dealt out by id."""

@@ -1,78 +1,85 @@
-"""Grouping each query's hits into a few labelled subtopics.
+"""Grouping each query's hits into a few labelled subtopics, by k-means on the hits' own terms.
 
-Hits are first counted by the fine-grained topic of their article. Those counts, at most one per topic however many
-hits there are, are what is clustered per query.
+A query's hits are dealt at random into blocks of bounded size. The first block gives the starting centres, which are
+final for a query with no other. Larger queries then refine theirs over all blocks, each until its fit stops improving.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.clusters import closest_centres, fitted_centres
 from broadsheet.functions.relevance import EXACT
-from broadsheet.learning.topics import Topics
+from broadsheet.learning.topics import sparse_vectors, term_slots
 from broadsheet.operators.search import Search
-from broadsheet.operators.skew import first_rows, lookup_join
-from broadsheet.staging import pin, stage
+from broadsheet.operators.skew import first_rows, lookup_join, spread
+from broadsheet.staging import Pinned, pin, stage
 
-TOPICS = 96
-KEYWORDS = 8
-_REFINEMENTS = 5
+BLOCK_HITS = 500
+SLOTS = 2048
 
 
-def result_subtopics(search: Search, topics: Topics, groups: int = 5, label_terms: int = 4) -> DataFrame:
+def result_subtopics(
+    search: Search, groups: int = 5, label_terms: int = 4, tolerance: float = 0.01, max_passes: int = 30
+) -> DataFrame:
     """Every exact hit with its subtopic: ``query, docid, score, subtopic, subtopic_size, label``.
 
-    Subtopics are numbered from 1, the largest first. ``topics`` must have been fitted with keywords. A label lists the
-    keywords that are frequent in the subtopic and rare in the query's other hits, leaving out the query's own terms.
+    The corpus must have been analysed with its whole vocabulary. Subtopics are numbered from 1, the largest first. A
+    label lists the terms that are frequent in the subtopic and rare elsewhere, leaving out the query's own.
     """
-    articles = topics.articles.select("docid", "topic", "keywords")
-    hits = stage(search.scores(EXACT).join(articles, "docid"), "hits")
+    terms = term_slots(search.corpus, SLOTS)
+    hits = pin(search.scores(EXACT)).table
+    sizes = pin(hits.groupBy("query").agg(F.ceil(F.count("*") / BLOCK_HITS).alias("n_blocks")))
+    dealt = lookup_join(hits, sizes, ["query"]).withColumn("block", F.expr("pmod(xxhash64(docid), n_blocks)"))
+    described = spread(dealt.join(sparse_vectors(search.corpus.documents, terms), "docid"), "query", "block")
+    listed = F.expr("sort_array(collect_list(struct(docid, score, entries))) AS hits")
+    blocks = stage(described.groupBy("query", "n_blocks", "block").agg(listed), "blocks")
 
-    spreads = hits.groupBy("query", "topic").count().groupBy("query")
-    spreads = spreads.agg(F.expr("sort_array(collect_list(struct(topic, count))) AS spread"))
-    grouped = spreads.withColumn("subtopic", _cluster(F.col("spread"), topics.centres, groups))
-    homes = grouped.selectExpr("query", "inline_outer(arrays_zip(spread, subtopic))").selectExpr(
-        "query", "spread.topic", "subtopic", "sum(spread.count) OVER (PARTITION BY query, subtopic) AS subtopic_size"
-    )
-    members = lookup_join(hits, pin(homes), ["query", "topic"])
-    labelled = lookup_join(members, pin(_labels(members, search, groups, label_terms)), ["query", "subtopic"], "left")
-    return labelled.selectExpr(
+    assigned = _assign(blocks, _centres(blocks, groups, tolerance, max_passes))
+    rows = "inline_outer(arrays_zip(hits.docid, hits.score, found.groups)) AS (docid, score, group)"
+    members = pin(assigned.selectExpr("query", "n_blocks", rows)).table
+    numbered = members.groupBy("query", "group").agg(F.count("*").alias("subtopic_size"), F.min("docid").alias("first"))
+    numbered = numbered.selectExpr("*", "rank() OVER (PARTITION BY query ORDER BY subtopic_size DESC, first) subtopic")
+    labelled = numbered.join(_labels(members, search, terms, groups, label_terms), ["query", "group"], "left")
+    return lookup_join(members, pin(labelled), ["query", "group"]).selectExpr(
         "query", "docid", "score", "subtopic", "subtopic_size", "coalesce(label, array()) AS label"
     )
 
 
-def _labels(members: DataFrame, search: Search, groups: int, label_terms: int) -> DataFrame:
-    """A keyword's merit is its count in the subtopic times the subtopic's share of its count in all the hits."""
-    mentions = members.select("query", "subtopic", F.explode("keywords").alias("term"))
-    uses = ", ".join(f"count_if(subtopic = {number})" for number in range(1, groups + 1))
-    counts = mentions.groupBy("query", "term").agg(F.expr(f"array({uses}) AS uses"), F.expr("count(*) AS total"))
-    counts = lookup_join(counts, search.batch.terms.select("query", "term"), ["query", "term"], "left_anti")
-    merits = counts.selectExpr("query", "term", "total", "posexplode(uses) AS (place, count)").where("count > 0")
-    merits = merits.selectExpr("query", "place + 1 AS subtopic", "term", "double(count) * count / total AS merit")
-    telling = first_rows(merits, ["query", "subtopic"], [F.desc("merit"), F.col("term")], label_terms, "place")
-    label = F.expr("sort_array(collect_list(struct(place, term))).term AS label")
-    return telling.groupBy("query", "subtopic").agg(label)
-
+def _assign(blocks: DataFrame, centres: Pinned) -> DataFrame:
+    return lookup_join(blocks, centres, ["query"]).withColumn("found", closest_centres("hits.entries", "centres", SLOTS))
 
-def _cluster(spread: Column, centres: np.ndarray, groups: int) -> Column:
-    """For a list of topics with their hit counts, each topic's subtopic: weighted k-means on the topics' centres."""
-    places = np.vstack([centres, np.zeros(centres.shape[1])])
 
-    def subtopics(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        means = points[[weights.argmax()]]
-        for _ in range(min(groups, len(points)) - 1):
-            means = np.vstack([means, points[(weights * (1 - (points @ means.T).max(axis=1))).argmax()]])
-        for _ in range(_REFINEMENTS):
-            group = (points @ means.T).argmax(axis=1)
-            means = np.eye(len(means))[group].T @ (points * weights[:, None])
-            means /= np.linalg.norm(means, axis=1, keepdims=True).clip(1e-12)
-        by_size = np.argsort(-np.bincount(group, weights), kind="stable")
-        return np.argsort(by_size)[group] + 1
+def _centres(blocks: DataFrame, groups: int, tolerance: float, max_passes: int) -> Pinned:
+    first = fitted_centres("hits.entries", groups, SLOTS, max_passes).alias("centres")
+    start = blocks.where("block = 0").select("query", first, F.expr("0D AS fit"), F.expr("n_blocks > 1 AS open"))
+    states = [pin(start, open="open")]
+    while states[-1].counts["open"] and len(states) <= max_passes:
+        shares = _assign(blocks.where("n_blocks > 1"), states[-1].where("open")).selectExpr(
+            "query", "fit AS before", "found.fit", "posexplode_outer(found.sums) AS (place, value)"
+        )
+        sums = shares.groupBy("query", "before", "place").agg(F.expr("float(sum(value)) value"), F.expr("sum(fit) fit"))
+        moved = sums.groupBy("query").agg(
+            F.expr("sort_array(collect_list(struct(place, value))).value AS centres"),
+            F.expr("max(fit) AS fit"),
+            F.expr(f"max(fit) > max(before) * (1 + {tolerance}) AS open"),
+        )
+        states.append(pin(moved, open="open"))
+    return pin(reduce(DataFrame.union, [state.table.where("NOT open") for state in states[:-1]], states[-1].table))
 
-    def cluster_topics(spreads: pa.Array) -> pa.Array:
-        columns = (row.values.flatten() for row in spreads)
-        found = [subtopics(places[topic.to_numpy()], count.to_numpy()) for topic, count in columns]
-        return pa.array(found, pa.list_(pa.int32()))
 
-    return F.arrow_udf(cluster_topics, "array<int>")(spread)
+def _labels(members: DataFrame, search: Search, terms: Pinned, groups: int, label_terms: int) -> DataFrame:
+    """A term's merit is its weight, times its count in the group, times the group's share of its count in all hits."""
+    held = members.join(search.corpus.documents.select("docid", "counts.term"), "docid")
+    # Up to a hundred blocks of a query are counted together, so that few partial counts are shuffled.
+    mentions = spread(held, "query", F.expr("pmod(xxhash64(docid), n_blocks div 100 + 1)")).selectExpr(
+        "query", "group", "explode(term) AS term"
+    )
+    uses = ", ".join(f"count_if(group = {number})" for number in range(groups))
+    counts = mentions.groupBy("query", "term").agg(F.expr(f"array({uses}) AS uses"), F.expr("count(*) AS total"))
+    counts = lookup_join(counts, search.batch.terms.select("query", "term"), ["query", "term"], "left_anti")
+    merits = lookup_join(counts, terms, ["term"]).selectExpr("*", "posexplode(uses) AS (group, count)").where("count > 0")
+    merits = merits.selectExpr("query", "group", "term", "abs(double(weight)) * count * count / total AS merit")
+    telling = first_rows(merits, ["query", "group"], [F.desc("merit"), F.col("term")], label_terms, "place")
+    return telling.groupBy("query", "group").agg(F.expr("sort_array(collect_list(struct(place, term))).term AS label"))

@@ -1,8 +1,8 @@
 """A space of meanings learned from the archive, and topics within it.
 
-The space comes from latent semantic analysis (Deerwester et al., 1990), computed by a few passes of subspace iteration
-over the articles (Halko, Martinsson and Tropp, 2011). The topics are k-means clusters. The model's size depends only
-on its settings, so it can be sent to every task.
+The space comes from latent semantic analysis (Deerwester et al., 1990), computed by subspace iteration over the
+articles (Halko, Martinsson and Tropp, 2011). The topics are k-means clusters. Every term counts: the vocabulary stays a
+table that maps terms to a fixed number of slots, and only the matrix over those slots is sent to the tasks.
 """
 
 from dataclasses import dataclass
@@ -16,75 +16,94 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import gram_product, nearest, projection, vector_sum
 from broadsheet.operators.corpus import Corpus
-from broadsheet.staging import stage
+from broadsheet.operators.skew import lookup_join, number_rows, spread
+from broadsheet.sources.commits import Commit, Store
+from broadsheet.staging import Pinned, pin, stage
 
 DIMENSIONS = 48
-MAX_TERMS = 1 << 15
+SLOTS = 1 << 15
 SEED = 7
 
-_PASSES = 4
-_KMEANS_ITERATIONS = 6
-# Rarer terms say nothing about how terms go together, and commoner ones go with everything.
-_TOPICAL = "df BETWEEN 4 AND greatest(n_docs / 10, 100)"
+# A term's idf, faded for very rare terms, which say little about how terms go together, and for very common ones,
+# which go with everything.
+TERM_WEIGHT = "ln((n_docs + 1) / df) / (1 + pow(4 / df, 2)) / (1 + pow(10 * df / n_docs, 2))"
+
+_TERMS = "term string, slot int, weight float"
+_ARTICLES = "docid string, vector array<float>, topic int, angle double"
+
+
+def term_slots(corpus: Corpus, slots: int) -> Pinned:
+    """``term, slot, weight``. Terms share slots only once all are taken, and random signs keep them from adding up."""
+    ranked = number_rows(corpus.term_stats, ["n_docs"], [F.desc("df"), F.col("term")], "place")
+    weight = f"float({TERM_WEIGHT} * if(xxhash64(term) < 0, -1, 1)) AS weight"
+    return pin(ranked.selectExpr("term", f"int((place - 1) % {slots:d}) AS slot", weight))
+
+
+def sparse_vectors(documents: DataFrame, terms: Pinned) -> DataFrame:
+    """``docid, entries`` for a ``count_terms`` table: the ``slot`` and ``weight`` of each term that ``terms`` knows."""
+    held = spread(documents.select("docid", "counts.term"), "docid").selectExpr("docid", "explode_outer(term) AS term")
+    entries = F.expr("sort_array(collect_list(struct(slot, weight)) FILTER (WHERE slot IS NOT NULL)) AS entries")
+    return lookup_join(held, terms, ["term"], "left").groupBy("docid").agg(entries)
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """``terms`` with their ``idf``, a ``basis`` of one row per dimension, and the ``origin``: the mean article."""
+    """The ``term_slots``, a ``basis`` over the slots with one row per dimension, and the mean article as ``origin``."""
 
-    terms: pa.Array
-    idf: np.ndarray
+    terms: Pinned
     basis: np.ndarray
     origin: np.ndarray
 
     @classmethod
-    def fit(cls, corpus: Corpus, dimensions: int = DIMENSIONS, max_terms: int = MAX_TERMS) -> "TermSpace":
-        """Find the main directions in which articles differ, with one aggregation per pass."""
-        topical = corpus.term_stats.where(_TOPICAL).select("term", "df")
-        chosen = topical.orderBy(F.desc("df"), "term").limit(max_terms).toArrow()
-        terms, idf = chosen["term"].combine_chunks(), np.log((corpus.n_docs + 1) / chosen["df"].to_numpy())
-        basis = np.random.default_rng(SEED).standard_normal((dimensions, len(terms)), np.float32)
-        if not len(terms):
-            return cls(terms, idf, basis, np.zeros(dimensions))
-        counts = corpus.documents.select("counts")
-        for _ in range(_PASSES):
-            width = len(basis) + 1
-            shares = counts.mapInArrow(gram_product(terms, idf, basis), "id int, vector array<float>")
-            summed = shares.groupBy("id").agg(vector_sum("vector", "1", width).alias("vector")).toArrow()
-            sums = as_matrix(summed.sort_by("id")["vector"], width)
-            mean = sums[:, -1] / corpus.n_docs
+    def fit(cls, terms: Pinned, vectors: DataFrame, n_docs: int, tolerance: float, max_passes: int) -> "TermSpace":
+        """Find the main directions in which ``sparse_vectors`` differ, with one aggregation per pass.
+
+        Passes end once the variance along the directions grows by less than the share ``tolerance``.
+        """
+        width = terms.table.agg(F.max("slot") + 1).first()[0]
+        if not width:
+            return cls(terms, np.zeros((1, 1), np.float32), np.zeros(1))
+        basis, captured = np.random.default_rng(SEED).standard_normal((DIMENSIONS, width), np.float32), 0.0
+        for _ in range(max_passes):
+            shares = vectors.select("entries").mapInArrow(gram_product(basis), "slot int, vector array<float>")
+            summed = shares.groupBy("slot").agg(vector_sum("vector", "1", len(basis) + 1).alias("vector")).toArrow()
+            sums = np.zeros((width, len(basis) + 1))
+            sums[summed["slot"].to_numpy()] = as_matrix(summed["vector"])
+            mean = sums[:, -1] / n_docs
             directions, strengths, _ = np.linalg.svd(sums[:, :-1] - np.outer(sums[:, -1], basis @ mean), False)
             basis = np.ascontiguousarray(directions.T, np.float32)
+            if abs(strengths.sum() - captured) <= tolerance * captured:
+                break
+            captured = strengths.sum()
         # Strong directions weigh more, but within a limit, or one flood of copies would drown all subjects.
         basis *= strengths.clip(max=3 * np.median(strengths))[:, None]
-        return cls(terms, idf, basis, basis @ mean)
+        return cls(terms, basis, basis @ mean)
 
     @classmethod
-    def from_table(cls, table: DataFrame, origin: np.ndarray) -> "TermSpace":
-        rows = table.toArrow()
-        basis = np.ascontiguousarray(as_matrix(rows["vector"], len(origin)).T)
-        return cls(rows["term"].combine_chunks(), rows["idf"].to_numpy(), basis, origin)
+    def read(cls, store: Store) -> "TermSpace":
+        rows = store.read_latest("basis", "dimension bigint, origin double, vector array<float>").toArrow()
+        rows = rows.sort_by("dimension")
+        return cls(pin(store.read_latest("terms", _TERMS)), as_matrix(rows["vector"]), rows["origin"].to_numpy())
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """``term string, idf double, vector array<float>``."""
-        vectors = pa.ListArray.from_arrays(np.arange(len(self.terms) + 1) * self.dimensions, self.basis.T.ravel())
-        return spark.createDataFrame(pa.table({"term": self.terms, "idf": self.idf, "vector": vectors}))
+    def write(self, commit: Commit) -> None:
+        rows = pa.table({"dimension": np.arange(self.dimensions), "origin": self.origin, "vector": list(self.basis)})
+        commit.write("basis", self.terms.table.sparkSession.createDataFrame(rows))
+        commit.write("terms", self.terms.table)
 
     @property
     def dimensions(self) -> int:
         return len(self.basis)
 
-    def embed(self, documents: DataFrame, keywords: int = 0) -> DataFrame:
-        """``docid, vector, keywords`` for a ``count_terms`` table. An article without a known term has no vector."""
-        projected = projection("counts", self.terms, self.idf, self.basis, self.origin, keywords)
-        return documents.select("docid", projected.alias("projected")).select("docid", "projected.*")
+    def embed(self, vectors: DataFrame) -> DataFrame:
+        """``docid, vector`` for ``sparse_vectors``. An article without a known term has no vector."""
+        return vectors.select("docid", projection("entries", self.basis, self.origin).alias("vector"))
 
 
 @dataclass(frozen=True)
 class Topics:
     """A ``space``, the ``centres`` of the topics in it, and the ``articles`` that they were learned from.
 
-    ``articles`` has ``docid, vector, keywords, topic, angle``.
+    ``articles`` has ``docid, vector, topic, angle``.
     """
 
     space: TermSpace
@@ -92,23 +111,44 @@ class Topics:
     articles: DataFrame
 
     @classmethod
-    def fit(cls, corpus: Corpus, count: int, keywords: int = 0) -> "Topics":
-        """Learn up to ``count`` topics, keeping each article's ``keywords`` heaviest terms."""
-        space = TermSpace.fit(corpus)
-        embedded = stage(space.embed(corpus.documents, keywords), "vectors")
+    def fit(cls, corpus: Corpus, count: int, slots: int = SLOTS, tolerance: float = 0.02, max_passes: int = 30) -> "Topics":
+        """Learn up to ``count`` topics. Space and centres are each refined until they change by under ``tolerance``."""
+        terms = term_slots(corpus, slots)
+        vectors = stage(sparse_vectors(corpus.documents, terms), "sparse")
+        space = TermSpace.fit(terms, vectors, corpus.n_docs, tolerance, max_passes)
+        embedded = stage(space.embed(vectors), "vectors")
         centres = np.zeros((1, space.dimensions))
-        if len(space.terms):
+        if terms.rows:
             points = embedded.where("vector IS NOT NULL").select(array_to_vector(F.col("vector")).alias("features"))
-            means = KMeans(k=count, initSteps=1, maxIter=_KMEANS_ITERATIONS, seed=SEED)
-            centres = np.array(means.fit(points).clusterCenters())
+            centres = np.array(KMeans(k=count, tol=tolerance, maxIter=max_passes, seed=SEED).fit(points).clusterCenters())
             centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
         return cls(space, centres, stage(with_topic(embedded, centres), "topics"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Topics":
+        store = Store(spark, path)
+        centres = np.array(store.facts()["centres"])
+        return cls(TermSpace.read(store), centres, store.read_latest("articles", _ARTICLES))
+
+    @classmethod
+    def load_or_fit(cls, corpus: Corpus, count: int, path: str) -> "Topics":
+        """The topics saved at ``path`` if they came from the same analysed articles; otherwise new ones, saved there."""
+        store = Store(corpus.documents.sparkSession, path)
+        source = [count, corpus.documents.agg(F.bit_xor(F.xxhash64("docid", F.sort_array("counts.term")))).first()[0]]
+        if not store.is_empty and store.facts()["source"] == source:
+            return cls.load(store.spark, path)
+        topics = cls.fit(corpus, count)
+        with store.commit() as commit:
+            topics.space.write(commit)
+            commit.write("articles", topics.articles)
+            commit.facts = {"source": source, "centres": topics.centres.tolist()}
+        return topics
+
 
 def with_topic(embedded: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add ``topic`` and the ``angle`` to its centre. Articles without a vector get the number after the last topic."""
     return embedded.withColumn("nearest", nearest("vector", centres)).select(*embedded.columns, "nearest.*")
 
 
-def as_matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(-1, width)
+def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)

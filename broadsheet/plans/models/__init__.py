@@ -50,14 +50,16 @@ def learn_topical_shards(spark: SparkSession, folder: str, out: str | None = Non
     return model.assign_by_topic(topics.articles)
 
 
-def semantic_search(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten articles closest to each query's meaning, and how many terms each shares with the query."""
+def semantic_search(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The ten articles closest to each query's meaning, and how many terms each shares with the query.
+
+    The learned meanings are saved at ``out`` and used again for as long as the archive stays the same.
+    """
     search = whole_vocabulary_search(Tables(spark, folder))
-    topics = Topics.fit(search.corpus, semantic.topic_count(search.corpus.n_docs))
-    return semantic.semantic_search(search, topics)
+    count, path = semantic.topic_count(search.corpus.n_docs), output_folder(spark, out, "meanings")
+    return semantic.semantic_search(search, Topics.load_or_fit(search.corpus, count, path))
 
 
 def discover_result_subtopics(spark: SparkSession, folder: str) -> DataFrame:
     """All exact hits of each query, grouped into at most five subtopics that are labelled with telling terms."""
-    search = whole_vocabulary_search(Tables(spark, folder))
-    return subtopics.result_subtopics(search, Topics.fit(search.corpus, subtopics.TOPICS, subtopics.KEYWORDS))
+    return subtopics.result_subtopics(whole_vocabulary_search(Tables(spark, folder)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from broadsheet import Analyzer, Corpus, QueryBatch, Search
 from broadsheet.functions.text import section
-from broadsheet.learning import reranking
+from broadsheet.learning import reranking, subtopics
 from broadsheet.learning.calibration import Calibration
 from broadsheet.learning.sections import SectionModel
 from broadsheet.learning.semantic import query_vectors, semantic_search
@@ -23,6 +23,7 @@ from broadsheet.plans import models
 from broadsheet.plans.common import archive_search, whole_vocabulary_search
 from broadsheet.sources.tables import Tables
 from tests.support.brute_force import greedy_page
+from tests.support.oracle import Oracle
 from tests.support.rows import article, articles, queries, rows_of, table
 
 SUBJECTS = {"cars": "engine wheel brake road fuel".split(), "cats": "jungle prey claw fur cub".split()}
@@ -55,7 +56,7 @@ def two_subjects(spark):
     rows += [article("cars-rare", None, "sedan engine wheel brake road"), article("blank", None)]
     corpus = Corpus.analyze(articles(spark, *rows), Analyzer(stemmed=False))
     batch = QueryBatch.analyze(queries(spark, "jaguar", "sedan", "unheard"), Analyzer(stemmed=False))
-    return Search(corpus, batch), Topics.fit(corpus, 6, keywords=4)
+    return Search(corpus, batch), Topics.fit(corpus, 6)
 
 
 def test_reranking_improves_unseen_queries(spark, folder, oracle):
@@ -116,6 +117,16 @@ def test_sections_are_predicted_for_held_out_and_later_articles(spark, folder, t
     assert later == {row.docid: row.predicted_section for row in found if row.section is None}
 
 
+def test_thousands_of_sections_are_told_apart_by_their_rarest_terms(spark, tmp_path):
+    common = "array_join(transform(sequence(0, 34), i -> concat('c', pmod(xxhash64(id, i), 42000))), ' ')"
+    made_up = spark.range(6000).selectExpr("string(id) AS id", f"concat('rare', id div 3, ' also', id div 3, ' ', {common}) AS title")
+    archive = articles(spark).unionByName(made_up, allowMissingColumns=True)
+    documents = count_terms(archive, Analyzer(), carry=[F.expr("string(bigint(id) div 3) AS section")]).checkpoint()
+    model = SectionModel.fit(documents, Analyzer(), tmp_path)
+    assert model.sizes.count() == 2000 and model.counts.select("term").distinct().count() > 44_000
+    assert model.predict_held_out(documents).where("section = predicted_section").count() >= 0.7 * 6000
+
+
 @pytest.mark.parametrize(
     ("labelled", "expected"),
     [({"a": "A"}, [None, "A", "A", "A"]), ({"a": "A", "b": "B", "c": "B"}, ["B", "B", "B", "B"])],
@@ -128,7 +139,10 @@ def test_an_article_does_not_see_its_own_section(spark, tmp_path, labelled, expe
     assert [predicted for _, _, predicted in rows_of(found)] == expected
 
 
-def test_shards_gather_the_best_hits_of_unseen_queries(spark, folder, tables, oracle, tmp_path):
+@pytest.mark.parametrize(("scale", "share"), [("sf0.01", 0.7), ("sf0.1", 0.8)])
+def test_shards_gather_the_best_hits_of_unseen_queries(spark, data_root, tmp_path, scale, share):
+    folder = str(data_root / scale)
+    tables, oracle = Tables(spark, folder), Oracle(folder)
     found = rows_of(models.learn_topical_shards(spark, folder, out=tmp_path))
     shard, per_query = dict(found), defaultdict(Counter)
     assert len(found) == len(shard) == tables.articles.count() and set(shard.values()) <= set(range(16))
@@ -136,7 +150,7 @@ def test_shards_gather_the_best_hits_of_unseen_queries(spark, folder, tables, or
     for hit in oracle.rows("exact_hits"):
         per_query[hit["query"]][shard[hit["docid"]]] += hit["place"] <= 10
     in_two_shards = sum(n for counts in per_query.values() for _, n in counts.most_common(2))
-    assert in_two_shards >= 0.7 * sum(counts.total() for counts in per_query.values())
+    assert in_two_shards >= share * sum(counts.total() for counts in per_query.values())
     assert rows_of(ShardModel.load(spark, tmp_path).assign(tables.articles)) == found
 
 
@@ -159,9 +173,9 @@ def test_semantic_search_equals_comparing_with_every_article(spark, small_folder
     vectors = {row.docid: np.array(row.vector) for row in topics.articles.collect() if row.vector}
     expected = []
     for query, wanted in query_vectors(search, topics).collect():
-        hits = [(docid, vector @ wanted, titles[docid]) for docid, vector in vectors.items() if vector @ wanted >= 0.3]
+        hits = [(docid, vector @ wanted, titles[docid]) for docid, vector in vectors.items()]
         expected += [(query, rank, docid) for rank, docid in enumerate(greedy_page(hits, 2), 1)]
-    found = semantic_search(search, topics, k=2, closeness=(0.9, 0.6, 0.3))
+    found = semantic_search(search, topics, k=2)
     assert rows_of(found, "query", "rank", "docid") == sorted(expected)
 
 
@@ -177,13 +191,44 @@ def test_semantic_hits_without_a_shared_word_are_on_the_queries_subject(spark, f
     assert np.mean([sections[row.docid] == votes[row.query].most_common(1)[0][0] for row in checked]) >= 0.6
 
 
-def test_subtopics_separate_the_senses_of_a_word(two_subjects):
-    found = result_subtopics(*two_subjects, groups=2).where("query = 'jaguar'").collect()
+@pytest.mark.parametrize("block_hits", [500, 12])
+def test_subtopics_separate_the_senses_of_a_word(two_subjects, monkeypatch, block_hits):
+    monkeypatch.setattr(subtopics, "BLOCK_HITS", block_hits)
+    found = result_subtopics(two_subjects[0], groups=2).where("query = 'jaguar'").collect()
     assert len(found) == 32 and len({(row.docid[:4], row.subtopic) for row in found}) == 2
     assert {(row.subtopic, row.subtopic_size) for row in found} == {(1, 16), (2, 16)}
     assert all(row.label and set(row.label) <= set(SUBJECTS[row.docid[:4]]) for row in found)
 
 
+def test_subtopics_separate_two_senses_within_one_broad_subject(spark, tables):
+    rng, broad = random.Random(3), [f"sport{n}" for n in range(30)]
+    senses = {"ball": "wicket over inning bowler".split(), "wing": "mascot cave night costume".split()}
+    rows = [article(f"sport{n}", None, *rng.sample(broad, 5)) for n in range(150)]
+    for sense, words in senses.items():
+        rows += [article(f"{sense}{n}", "zbat", " ".join(rng.sample(broad, 8) + rng.sample(words, 3))) for n in range(10)]
+    corpus = Corpus.analyze(tables.articles.union(articles(spark, *rows)), Analyzer())
+    found = result_subtopics(Search(corpus, QueryBatch.analyze(queries(spark, "zbat"), Analyzer())), groups=2).collect()
+    assert len(found) == 20 and len({(row.docid[:4], row.subtopic, row.subtopic_size) for row in found}) == 2
+    assert {row.subtopic for row in found} == {1, 2}
+
+
+def test_saved_topics_are_used_again_only_for_the_same_articles(spark, two_subjects, tmp_path):
+    corpus, other = two_subjects[0].corpus, Corpus.analyze(articles(spark, article("a", "unique")), Analyzer())
+    first, again = (Topics.load_or_fit(corpus, 3, tmp_path) for _ in range(2))
+    assert rows_of(first.articles) == rows_of(again.articles) and len(list(tmp_path.iterdir())) == 1
+    assert rows_of(Topics.load_or_fit(other, 3, tmp_path).articles, "docid") == [("a",)]
+
+
+def test_terms_beyond_the_number_of_slots_still_place_their_articles(spark):
+    rng = random.Random(5)
+    rows = [article(f"{n % 4}-{n}", " ".join(f"s{n % 4}w{w}" for w in rng.sample(range(150), 30))) for n in range(200)]
+    topics = Topics.fit(Corpus.analyze(articles(spark, *rows, article("4-", "unique")), Analyzer()), 12, slots=256)
+    placed = topics.articles.collect()
+    subjects = Counter((row.topic, row.docid[0]) for row in placed)
+    purity = sum(max(subjects[topic, subject] for subject in "0123") for topic in range(12)) / len(rows)
+    assert all(row.vector for row in placed) and purity >= 0.95
+
+
 def test_every_hit_gets_one_subtopic(spark, folder, oracle):
     found = models.discover_result_subtopics(spark, folder).collect()
     hits = sorted((hit["query"], hit["docid"]) for hit in oracle.rows("exact_hits"))
