@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 LEAD_PARAGRAPHS = 5
 DAY_MS = 24 * 60 * 60 * 1000
 
+_LAST_DAY = 2_000_000_000
 _PARAGRAPHS = """coalesce(
     array_compact(zip_with(contents.content, contents.subtype, (text, kind) -> if(kind = 'paragraph', text, NULL))),
     array())"""
@@ -53,10 +54,11 @@ def period_number(epoch_time: str, length: int = DAY_MS) -> Column:
 
 
 def utc_date(millis: str) -> Column:
-    """The UTC date of epoch milliseconds, whatever the session's time zone; null outside the years 1 to 9999."""
-    day = period_number(millis)
-    in_calendar = day.between(F.expr("unix_date(DATE '0001-01-01')"), F.expr("unix_date(DATE '9999-12-31')"))
-    return F.when(in_calendar, F.date_from_unix_date(day.cast("int")))
+    """The UTC date of epoch milliseconds, whatever the session's time zone.
+
+    Dates reach over five million years either way, and instants beyond that fall on the first or last of them.
+    """
+    return F.date_from_unix_date(F.greatest(F.least(period_number(millis), F.lit(_LAST_DAY)), F.lit(-_LAST_DAY)))
 
 
 def published_month() -> Column:

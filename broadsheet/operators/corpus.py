@@ -97,7 +97,7 @@ class Corpus:
         term_stats = term_totals(postings, *scope)
         if scope:
             totals = corpus_stats(documents, *scope).select(*scope, "n_docs", "total_terms")
-            term_stats = term_stats.join(totals, list(scope))
+            term_stats = lookup_join(term_stats, pin(totals), scope)
         else:
             term_stats = with_totals(term_stats, n_docs, total_terms)
         return cls(documents, postings, term_stats, n_docs, total_terms, tuple(scope))

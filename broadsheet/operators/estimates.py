@@ -46,7 +46,7 @@ class MatchCounter:
         sketches = pin(lookup_join(stored, wanted.select("term"), ["term"], "left_semi"))
         merged = lookup_join(spread(wanted.table, "terms"), sketches, ["term"]).groupBy("terms")
         estimates = merged.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_matching"))
-        return texts.join(estimates, "terms", "left").select("query", "n_matching").fillna(0)
+        return lookup_join(texts, pin(estimates), ["terms"], "left").select("query", "n_matching").fillna(0)
 
 
 def vocabulary_growth(articles: DataFrame, analyzer: Analyzer) -> DataFrame:

@@ -11,6 +11,8 @@ from broadsheet.functions.text import lead_text
 from broadsheet.operators.diversity import PAGE_SIZE
 from broadsheet.operators.scoring import query_scores
 from broadsheet.operators.search import Search
+from broadsheet.operators.skew import lookup_join
+from broadsheet.staging import pin
 
 _SWEEP_WINDOW = 10 * PAGE_SIZE
 
@@ -23,7 +25,7 @@ def relevance_labels(judgments: DataFrame) -> DataFrame:
 
 def applicable_labels(judgments: DataFrame, articles: DataFrame, queries: DataFrame) -> DataFrame:
     """The ``relevance_labels`` of queries in the batch and of articles that still exist."""
-    labels = relevance_labels(judgments).join(queries.select("query"), "query", "left_semi")
+    labels = lookup_join(relevance_labels(judgments), pin(queries.select("query")), ["query"], "left_semi")
     return labels.join(articles.selectExpr("id AS docid"), "docid", "left_semi")
 
 

@@ -125,12 +125,14 @@ def _effective_links(pages: DataFrame) -> DataFrame:
 
 def _follow(first_hop: DataFrame, flows: DataFrame, hops: int) -> DataFrame:
     """``pool, amount, hop`` for hops 1 to ``hops``, or until nothing is reached any more."""
-    flows = pin(flows.where("origin IS NOT NULL AND pool IS NOT NULL")).hinted
+    flows = pin(flows.where("origin IS NOT NULL AND pool IS NOT NULL"))
     settled, pending = [], [first_hop.withColumn("hop", F.lit(1))]
     front = pending[0]
     for hop in range(2, hops + 1):
-        sent = front.selectExpr("pool AS origin", "amount").join(flows, "origin").groupBy("pool")
-        front = sent.agg(F.expr("sum(amount * share) AS amount"), F.expr(f"{hop} AS hop"))
+        held = front.selectExpr("pool AS origin", "amount")
+        # One address may have most of the flows, so they are either broadcast or cut into slices.
+        sent = held.join(flows.hinted, "origin") if flows.is_small else lookup_join(flows.table, pin(held), ["origin"])
+        front = sent.groupBy("pool").agg(F.expr("sum(amount * share) AS amount"), F.expr(f"{hop} AS hop"))
         pending.append(front)
         if len(pending) == _HOPS_PER_CHECKPOINT or hop == hops:
             part = pin(reduce(DataFrame.union, pending), reached=f"hop = {hop}")
