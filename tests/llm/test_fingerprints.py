@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.llm.fingerprints import build_lexicon, fingerprint_documents, likeness
+from broadsheet.llm.fingerprints import SUBSETS, build_lexicon, fingerprint_documents, likeness
 from tests.llm.support import documents, uses_python, with_clashing_columns
 
 BAND = (math.log(2), math.log(50))
@@ -41,12 +41,20 @@ def test_first_hashes_are_equal_just_when_the_terms_in_the_band_are(spark, reque
     assert len(set(firsts)) == len(set(kept)) == len(set(zip(firsts, kept))) == 220
 
 
-def test_likeness_falls_as_more_is_replaced(spark):
+@pytest.mark.parametrize("replaced", [0, 2, 30, 60])
+def test_mean_likeness_is_what_random_subsets_predict(spark, replaced):
     texts = background()
-    own, other = texts[0].split(), texts[1].split()
-    found = fingerprints(spark, texts + [" ".join(own[: 62 - n] + other[62 - n :]) for n in (0, 2, 30, 62)])
-    same, near, half, unrelated = likenesses(spark, found[0], found[-4:])
-    assert same == 1 and 0.6 < near < 1 and 0.03 < half < 0.4 and unrelated < 0.03
+    terms = [text.split()[2:] for text in texts]
+    twins = [own[replaced:] + other[:replaced] for own, other in zip(terms, terms[100:])]
+    found = fingerprints(spark, texts + list(map(" ".join, twins)))
+    pairs = spark.createDataFrame(list(zip(found, found[200:])), "a string, b string")
+
+    def predicted(a: set, b: set) -> float:
+        agreeing, blank = (sum((1 - 1 / k) ** len(part) for k in range(1, SUBSETS + 1)) for part in (a ^ b, a | b))
+        return (agreeing - blank) / (SUBSETS - blank)
+
+    expected = sum(predicted(set(a), set(b)) for a, b in zip(terms, twins)) / len(twins)
+    assert pairs.agg(F.avg(likeness("a", "b"))).first()[0] == pytest.approx(expected, abs=0.02)
 
 
 def test_texts_with_few_lexicon_terms_match_only_their_copies(spark):
