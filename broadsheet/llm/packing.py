@@ -11,7 +11,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import utf8
 from broadsheet.llm.tokens import ID_BYTES, Encoder, load_tokenizer
 from broadsheet.staging import stage
 
@@ -119,10 +118,9 @@ def pack_documents(
 
     def documents(batches: Iterator[pa.RecordBatch], first_id: int) -> Iterator[Piece]:
         encode = Encoder(*shared.value).encode
-        rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])))
-        for row_id, (doc_id, text) in enumerate(rows, first_id):
-            ids = encode(text) + end
-            yield Piece(doc_id, row_id, len(ids) // ID_BYTES, 0, ids)
+        rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), encode(batch["text"])))
+        for row_id, (doc_id, ids) in enumerate(rows, first_id):
+            yield Piece(doc_id, row_id, len(ids) // ID_BYTES + 1, 0, ids + end)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _LOCAL_BITS

@@ -2,18 +2,24 @@
 
 import re
 import struct
+from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from broadsheet.llm.frames import strings, utf8
+
 ID_BYTES = 4
-MEMO_WORDS = 400_000
-MEMO_WORD_BYTES = 40
+MEMO_BYTES = 32 << 20
 
-# Latin letters that are in normal form and whose case Python and the tokenizer fold alike.
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_PLAIN_WORD = re.compile(f"({_LETTERS}+)([.,;:!?]*)")
-_PROBE = " It's  a\ttest,\n\nof 12 Words.\r\nÉté\x0bgrößer?!\x0cWORDS. ".encode()
+_SLICE_BYTES = 6 << 20
+# Latin letters that are in normal form and whose case is folded alike everywhere, and the marks that may end a word.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", ".,;:!?"
+_PROBE = " It's  a\ttest,\n\nof 12 Words.\r\nÉté\x0bgrößer?!\x0cWORDS. "
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -23,41 +29,62 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+@dataclass
 class Encoder:
-    """Encodes UTF-8 text as little-endian 32-bit ids, exactly as the tokenizer does without added special tokens.
+    """Encodes texts as little-endian 32-bit ids, exactly as the tokenizer does without added special tokens.
 
     Some tokenizers drop white space, ignore case and part words from punctuation; a probe text reveals that. A text's
-    ids are then put together from those of its words, several times faster: up to ``MEMO_WORDS`` are kept in ``memo``,
-    and other plain words go straight to the tokenizer's model.
+    ids are then put together from those of its words, which is several times faster. ``memo`` starts as an empty
+    dictionary and keeps about ``MEMO_BYTES`` of words with their ids.
     """
 
-    def __init__(self, tokenizer: Tokenizer, memo: dict[bytes, bytes]):
-        self.tokenizer, self.model, self.memo = tokenizer, tokenizer.model, memo
+    tokenizer: Tokenizer
+    memo: dict[str, pa.Array]
+
+    def __post_init__(self) -> None:
+        self.memo.setdefault("words", pa.array([], pa.string()))
+        self.memo.setdefault("ids", pa.array([], pa.large_binary()))
         letters = re.findall(_LETTERS, "".join(map(chr, range(256))))
-        self.spelling = {ord(letter): self._spell(letter.lower()) for letter in letters}
-        self.by_word = self._from_words(_PROBE) == self._whole(_PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        return self._from_words(text) if self.by_word else self._whole(text)
-
-    def _whole(self, text: bytes) -> bytes:
-        return _packed(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def _from_words(self, text: bytes) -> bytes:
-        known = self.memo.get
-        return b"".join([known(word) or self._word(word) for word in text.split()])
-
-    def _word(self, word: bytes) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
-            letters, marks = plain.groups()
-            ids = _packed([token.id for token in self.model.tokenize(letters.translate(self.spelling))])
-            if marks:
-                ids += self._from_words(marks.encode())
-        else:
-            ids = self._whole(word)
-        if len(self.memo) < MEMO_WORDS and len(word) <= MEMO_WORD_BYTES:
-            self.memo[word] = ids
-        return ids
+        self.spelling = {ord(letter): self._spell(letter) for letter in letters}
+        self.by_word = self._from_words(pa.array([_PROBE]))[0].as_py() == self._whole(_PROBE)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, null being empty."""
+        if not self.by_word:
+            yield from map(self._whole, strings(texts))
+            return
+        texts = texts.fill_null("")
+        cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(texts)) // _SLICE_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+            yield from utf8(self._from_words(texts[start:end].cast(pa.string())))
+
+    def _from_words(self, texts: pa.Array) -> pa.Array:
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        distinct, nothing = words.dictionary, pa.scalar(b"", pa.large_binary())
+        plain = pc.match_substring_regex(distinct, f"^{_LETTERS}+[{_MARKS}]*$")
+        heads = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), distinct)
+        tails = pc.if_else(plain, pc.utf8_ltrim(distinct, "".join(map(chr, self.spelling))), "")
+        parts = self._recall(pa.concat_arrays([heads, tails]))
+        ids = pc.binary_join_element_wise(parts[: len(heads)], parts[len(heads) :], nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices)), nothing)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Only those that the memo lacks are tokenized, plain ones directly by the model."""
+        n_known, model = len(self.memo["words"]), self.tokenizer.model
+        numbered = pa.concat_arrays([self.memo["words"], words]).dictionary_encode()
+        new = numbered.dictionary[n_known:]
+        fresh = (
+            _packed([token.id for token in model.tokenize(word.translate(self.spelling))]) if plain else self._whole(word)
+            for word, plain in zip(new.to_numpy(False), pc.match_substring_regex(new, f"^{_LETTERS}+$").to_numpy(False))
+        )
+        ids = pa.concat_arrays([self.memo["ids"], pa.array(fresh, pa.large_binary(), size=len(new))])
+        if numbered.dictionary.nbytes + ids.nbytes <= MEMO_BYTES:
+            self.memo.update(words=numbered.dictionary, ids=ids)
+        return ids.take(numbered.indices[n_known:])
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _spell(self, letter: str) -> str:
         """A letter as the model's vocabulary writes it."""

@@ -4,10 +4,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from broadsheet.llm import tokens
 from broadsheet.llm.jobs import TOKENIZER_FILE, default_packing, packing_report
 from broadsheet.llm.packing import OpenWindows, Piece, assemble_sequences, fill_windows
 from broadsheet.llm.tokens import Encoder, load_tokenizer
@@ -45,12 +47,21 @@ def blank(length: int) -> Piece:
 @given(st.lists(st.sampled_from([*"aZÉßÿİΣ'.,!?1 \n\x1c\x85\xa0\u0301", "'s", "<|endoftext|>"]) | st.text(max_size=3)))
 def test_encoding_by_word_equals_the_tokenizer(tokenizer, encoder, parts):
     text = "".join(parts)
-    assert encoder.by_word and encoder.encode(text.encode()) == ids_of(tokenizer, text).tobytes()
+    assert encoder.by_word and list(encoder.encode(pa.array([text]))) == [ids_of(tokenizer, text).tobytes()]
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     tokenizer = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    assert Encoder(tokenizer, {}).encode(b"Two  words\n") == ids_of(tokenizer, "Two  words\n").tobytes()
+    texts = ["Two  words\n", None]
+    assert list(Encoder(tokenizer, {}).encode(pa.array(texts))) == [ids_of(tokenizer, text).tobytes() for text in texts]
+
+
+def test_slices_and_a_full_memo_change_nothing(tokenizer, corpus, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 3000)
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 20_000)
+    texts, memo = [doc["text"] for doc in corpus[:50]], {}
+    assert list(Encoder(tokenizer, memo).encode(pa.array(texts))) == [ids_of(tokenizer, t).tobytes() for t in texts]
+    assert sum(array.nbytes for array in memo.values()) <= 20_000
 
 
 def test_each_placement_minimises_the_sum_of_squares():
