@@ -58,7 +58,8 @@ def utc_date(millis: str) -> Column:
 
     Dates reach over five million years either way, and instants beyond that fall on the first or last of them.
     """
-    return F.date_from_unix_date(F.greatest(F.least(period_number(millis), F.lit(_LAST_DAY)), F.lit(-_LAST_DAY)))
+    day = period_number(millis)
+    return F.date_from_unix_date(F.when(day > _LAST_DAY, _LAST_DAY).when(day < -_LAST_DAY, -_LAST_DAY).otherwise(day))
 
 
 def published_month() -> Column:
