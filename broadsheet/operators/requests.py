@@ -40,7 +40,7 @@ class SharedQueries:
 
     @classmethod
     def analyze(cls, texts: DataFrame, analyzer: Analyzer) -> "SharedQueries":
-        """``texts`` has one row per distinct ``query``."""
+        """``texts`` has a ``query`` and any other columns."""
         analysed = texts.withColumn("analysed", analyzer.counts("query"))
         bags = analysed.selectExpr(*texts.columns, "analysed.dl AS n_terms", "sort_array(analysed.counts) AS bag")
         signed = pin(bags.selectExpr("*", "left(sha2(to_json(bag), 256), 32) AS signature")).table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.operators import runs
+from broadsheet.operators import replay, runs
 from broadsheet.operators.corpus import Corpus, count_terms
 from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join
@@ -66,3 +66,9 @@ def ranking_changes_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     unchanged = lookup_join(before.corpus.documents, fed.select("docid"), ["docid"], "left_anti")
     after = Search(Corpus.of_counts(unchanged.unionByName(fed.table)), before.batch)
     return runs.ranking_changes(before.top(), after.top())
+
+
+def replay_daily_search(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's requests would have been shown, with the feed merged up to the start of that day."""
+    tables = Tables(spark, folder)
+    return replay.replay_daily_search(tables.articles, tables.feed, tables.requests, tables.analyzer)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import requests, spelling
+from broadsheet.operators.completions import query_completions
 from broadsheet.operators.index import InvertedIndex
 from broadsheet.operators.skew import lookup_join
-from broadsheet.plans.common import output_folder
+from broadsheet.plans.common import output_folder, run_folder
 from broadsheet.sources.tables import Tables
 from broadsheet.staging import pin
 
@@ -59,3 +60,10 @@ def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The closest word of the archive for each requested word that no article holds."""
     tables = Tables(spark, folder)
     return spelling.spelling_suggestions(tables.articles, tables.requests, tables.analyzer)
+
+
+def suggest_query_completions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The most requested answerable completions of anything typed so far, written to ``<out>/<run>``."""
+    tables, path = Tables(spark, folder), run_folder(output_folder(spark, out, "completions"))
+    query_completions(tables.articles, tables.requests, tables.analyzer).write.parquet(path)
+    return spark.read.parquet(path)
