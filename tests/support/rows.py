@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +25,13 @@ def table(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_tables(folder, rows: dict[str, list]) -> str:
+    """Write every table, empty unless ``rows`` has some for it."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def paragraph(text: str | None) -> dict:
     return {"subtype": "paragraph", "content": text}
 

@@ -20,7 +20,10 @@ def test_components_that_span_many_batches(spark, configure):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-def test_authority_equals_the_plain_iteration(spark):
+@pytest.mark.parametrize(("iterations", "large"), [(20, False), (3, True)])
+def test_authority_equals_the_plain_iteration(spark, request, iterations, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     rng, size = random.Random(7), 45
     urls = [rng.choice(["shared", "shared", None, f"pair{n // 4}", f"own{n}", f"own{n}"]) for n in range(size)]
     links = [rng.choices([*filter(None, urls), "nowhere", urls[n] or ""], k=rng.randrange(4)) for n in range(size)]
@@ -29,10 +32,10 @@ def test_authority_equals_the_plain_iteration(spark):
 
     edges = np.array([[a != b and urls[b] in links[a] for b in range(size)] for a in range(size)])
     out_links, authority = edges.sum(axis=1), np.full(size, 1 / size)
-    for _ in range(20):
+    for _ in range(iterations):
         received = (authority / out_links.clip(1)) @ edges
         authority = 0.15 / size + 0.85 * (received + authority[out_links == 0].sum() / size)
 
-    _, found_in, found_out, found = zip(*rows_of(link_authority(archive)))
+    _, found_in, found_out, found = zip(*rows_of(link_authority(archive, iterations)))
     assert (list(found_in), list(found_out)) == (edges.sum(axis=0).tolist(), out_links.tolist())
     assert found == pytest.approx(authority, abs=1e-14)

@@ -3,13 +3,12 @@
 import random
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
 from broadsheet.cli import jobs
-from broadsheet.sources.schemas import ARTICLE_FIELDS, TABLES
+from broadsheet.sources.schemas import ARTICLE_FIELDS
 from tests.support.oracle import Oracle, assert_same_rows
-from tests.support.rows import START, arrow_table, article, delivery
+from tests.support.rows import START, article, delivery, write_tables
 
 WORDS = "storm storms Flooding river bank vote voting city the of it’s <b>bold</b> café 2024 📰".split()
 TITLES = ["two\nlines", "  ", "", "null", "📰📰📰", 'tab\tand "quote" \\', "x" * 700, "x" * 690 + "y"]
@@ -48,12 +47,6 @@ def odd_rows() -> dict[str, list]:
     }
 
 
-def write_tables(folder, rows: dict[str, list]) -> str:
-    for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def odd_folder(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
@@ -84,7 +77,15 @@ def test_awkward_tables_in_another_time_zone(spark, odd_folder, configure, name)
 
 @pytest.mark.parametrize(
     "name",
-    ["link_authority", "approx_title_twins", "approx_frequent_phrases", "classify_sections", "learn_topical_shards"],
+    [
+        "link_authority",
+        "approx_title_twins",
+        "approx_frequent_phrases",
+        "classify_sections",
+        "learn_topical_shards",
+        "semantic_search",
+        "discover_result_subtopics",
+    ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert jobs()[name](spark, write_tables(tmp_path, {})).isEmpty()

@@ -135,3 +135,10 @@ def test_repeated_titles_are_found_whichever_side_comes_first(spark, tmp_path):
     for number, batch in enumerate(batches):
         job.process(feed(spark, *batch), number)
     assert rows_of(job.result()) == [(1, "a", 2, "b", 0.0), (3, "c", 4, "a", 0.0)]
+
+
+def test_an_endlessly_resent_article_is_paired_in_slices(spark, tmp_path, as_if_large):
+    rows = [delivery(n, n / 10, article("hot" if n else "other", "Evening briefing", author="Desk")) for n in range(60)]
+    job = RepeatedTitles(spark, tmp_path)
+    job.process(feed(spark, *rows), 0)
+    assert rows_of(job.result()) == [(n, "hot", 0, "other", 0.0) for n in range(1, 60)]
