@@ -39,7 +39,8 @@ class ConvolutionalNetwork:
         filters = random.normal(0, 0.2, _REACH.shape).astype(np.float32) * _REACH
         embeddings, zeros = np.zeros((1 << BITS, DIMENSIONS), np.float32), np.zeros(len(filters), np.float32)
         if not all(by_label):
-            return cls(embeddings, filters, zeros, zeros, float(np.log((len(by_label[1]) + 1) / (len(by_label[0]) + 2))))
+            odds = (len(by_label[1]) + 1) / (len(by_label[0]) + 2)
+            return cls(embeddings, filters, zeros, zeros, float(np.log(odds)))
 
         evidence, common = _evidence(*by_label)
         embeddings[common] = random.normal(0, 0.05, (common.sum(), DIMENSIONS))

@@ -26,7 +26,11 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
 
 
 def fingerprint_documents(
-    docs: DataFrame, lexicon: Pinned, keys: Sequence[str] = ("doc_id",), subsets: int = SUBSETS, min_terms: int = MIN_TERMS
+    docs: DataFrame,
+    lexicon: Pinned,
+    keys: Sequence[str] = ("doc_id",),
+    subsets: int = SUBSETS,
+    min_terms: int = MIN_TERMS,
 ) -> DataFrame:
     """``keys`` and ``fingerprint``, once for each distinct combination of the keys, which may be null, and ``text``.
 
@@ -57,7 +61,8 @@ def fingerprint_documents(
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of equal hashes, from 0 to 1, among those that are not blank in both fingerprints."""
-    equal = F.zip_with(F.split(one, ":"), F.split(other, ":"), lambda a, b: F.when((a != "") | (b != ""), a.eqNullSafe(b)))
+    hashes = F.split(one, ":"), F.split(other, ":")
+    equal = F.zip_with(*hashes, lambda a, b: F.when((a != "") | (b != ""), a.eqNullSafe(b)))
     return F.size(F.filter(equal, lambda same: same)) / F.size(F.array_compact(equal))
 
 

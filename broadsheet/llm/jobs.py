@@ -118,7 +118,8 @@ def default_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """Pieces with their ids and checksums. The folder defaults to the environment variable ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(docs, path, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "row_id", "ids")
+    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "row_id", "ids"
+    return pieces.select(*columns)
 
 
 def _in_fold(remainder: int, of: int) -> Column:

@@ -60,7 +60,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_row
     units = sketches.groupBy("key", "digest", "n_shingles").agg(F.count("*").alias("repeats"))
     seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "buckets", "signature")
-    nodes = stage(sets.agg(F.min(seniority).alias("first")).withColumn("node", F.monotonically_increasing_id()), "nodes")
+    numbered = sets.agg(F.min(seniority).alias("first")).withColumn("node", F.monotonically_increasing_id())
+    nodes = stage(numbered, "nodes")
 
     placed = nodes.select("node", "n_shingles", "signature", F.explode("buckets").alias("bucket"))
     shared = pin(placed.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
@@ -85,7 +86,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_row
 
 def _sketch(minhash: MinHash) -> Column:
     """``digest`` (equal for equal sets), ``n_shingles``, the ``buckets`` of all bands and the packed ``signature``."""
-    fields = {"digest": pa.binary(), "n_shingles": pa.int64(), "buckets": pa.list_(pa.int64()), "signature": pa.binary()}
+    fields = dict(digest=pa.binary(), n_shingles=pa.int64(), buckets=pa.list_(pa.int64()), signature=pa.binary())
 
     @F.arrow_udf("digest binary, n_shingles long, buckets array<long>, signature binary")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -173,7 +174,7 @@ def _sizes_and_signatures(tile: list[dict]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _map_groups(rows: DataFrame, keys: list[str], work: Callable[[list[dict]], Iterator[tuple]], ddl: str) -> DataFrame:
-    """Run ``work`` on the distinct nodes of each group, in order. Most groups are too small for a batch of their own."""
+    """Run ``work`` on the distinct nodes of each group, in order. Most groups are too small for a batch each."""
     schema = rows.sparkSession.createDataFrame([], ddl).limit(0).toArrow().schema
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -139,16 +139,18 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     The pieces are stored first, because a rerun of the packing may group them differently if its input was shuffled.
     """
     grouped = stage(pieces.select("sequence_id", "offset", "length", "ids"), "pieces").groupBy("sequence_id")
-    sequences = grouped.agg(F.expr("sort_array(collect_list(struct(offset, ids))) parts"), F.expr("sum(length) n_tokens"))
+    parts = F.expr("sort_array(collect_list(struct(offset, ids))) AS parts")
+    sequences = grouped.agg(parts, F.sum("length").alias("n_tokens"))
     pad = F.lit(pad_id.to_bytes(ID_BYTES, "little").hex())
     padding = F.unhex(F.repeat(pad, (capacity - F.col("n_tokens")).cast("int")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda head, part: F.concat(head, part))
-    return sequences.select("sequence_id", F.expr("parts.offset offsets"), "n_tokens", F.concat(ids, padding).alias("ids"))
+    offsets = F.col("parts.offset").alias("offsets")
+    return sequences.select("sequence_id", offsets, "n_tokens", F.concat(ids, padding).alias("ids"))
 
 
 def _placed(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
     for sequence_id, window in enumerate(windows, first_id):
         offset = 0
         for piece in window:
-            yield piece.doc_id, piece.row_id, piece.doc_tokens, piece.start, piece.length, sequence_id, offset, piece.ids
+            yield *piece[:-1], piece.length, sequence_id, offset, piece.ids
             offset += piece.length

@@ -95,7 +95,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tup
     """Bounded lists of segments. A long text is cut into segments that overlap so that each window is in one."""
     chunk, size = [], 0
     for batch in batches:
-        for doc_id, variant, text in zip(batch["doc_id"].to_pylist(), batch["variant"].to_pylist(), utf8(batch["text"])):
+        owners = zip(batch["doc_id"].to_pylist(), batch["variant"].to_pylist())
+        for (doc_id, variant), text in zip(owners, utf8(batch["text"])):
             for start in range(0, len(text) - length + 1, _SEGMENT_BYTES):
                 chunk.append((doc_id, variant, start, text[start : start + _SEGMENT_BYTES + length - 1]))
                 size += len(chunk[-1][-1])

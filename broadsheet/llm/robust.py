@@ -106,7 +106,8 @@ def _sweep(d: int) -> Column:
 def _distance(d: int) -> Column:
     offsets = [f"(x[{i}] - center[{i}])" for i in range(d)]
     pairs = ((i, j) for j in range(d) for i in range(j + 1))
-    return F.expr(" + ".join(f"{2 - (i == j)} * precision[{i * d + j}] * {offsets[i]} * {offsets[j]}" for i, j in pairs))
+    products = (f"{2 - (i == j)} * precision[{i * d + j}] * {offsets[i]} * {offsets[j]}" for i, j in pairs)
+    return F.expr(" + ".join(products))
 
 
 def _array(entry: str, d: int) -> Column:

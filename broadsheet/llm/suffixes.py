@@ -14,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 # A run is ``size`` bytes from ``start`` in the text ``doc_id, variant``, with its anchor ``lead`` bytes in. In periodic
 # text it also stands for its immediate repetitions, which reach ``extent`` bytes further.
-RUN = np.dtype({"names": ["doc_id", "variant", "start", "extent", "size", "lead"], "formats": "i8 i8 i4 i4 i2 i2".split()})
+RUN = np.dtype([("doc_id", "i8"), ("variant", "i8"), ("start", "i4"), ("extent", "i4"), ("size", "i2"), ("lead", "i2")])
 
 _WORD = 8
 _PLACE_BITS = 24
@@ -50,7 +50,8 @@ class Runs:
             firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
             records = np.zeros(len(firsts), RUN)
             records["doc_id"], records["variant"], records["start"] = doc_id, variant, start + firsts
-            records["size"], records["lead"] = np.diff(firsts, append=len(anchors)) + length - 1, anchors[firsts] - firsts
+            records["size"] = np.diff(firsts, append=len(anchors)) + length - 1
+            records["lead"] = anchors[firsts] - firsts
             parts.append(records.view(np.uint8))
             places.append(base + firsts)
             base += len(text)

@@ -75,7 +75,7 @@ class Encoder:
         numbered = pa.concat_arrays([self.memo["words"], words]).dictionary_encode()
         new = numbered.dictionary[n_known:]
         fresh = (
-            _packed([token.id for token in model.tokenize(word.translate(self.spelling))]) if plain else self._whole(word)
+            _packed([t.id for t in model.tokenize(word.translate(self.spelling))]) if plain else self._whole(word)
             for word, plain in zip(new.to_numpy(False), pc.match_substring_regex(new, f"^{_LETTERS}+$").to_numpy(False))
         )
         ids = pa.concat_arrays([self.memo["ids"], pa.array(fresh, pa.large_binary(), size=len(new))])

@@ -77,7 +77,8 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The rows of ``scored`` with their language's ``threshold``, or ``NEUTRAL`` if it has none, and ``flagged``."""
     lookup = pin(thresholds.select(F.struct("lang").alias("key"), "threshold"))
     threshold = F.coalesce("threshold", F.lit(NEUTRAL))
-    return unnest(attach(scored, F.struct("lang"), lookup), threshold=threshold, flagged=F.col("row.score") >= threshold)
+    flagged = F.col("row.score") >= threshold
+    return unnest(attach(scored, F.struct("lang"), lookup), threshold=threshold, flagged=flagged)
 
 
 def _marks(labels: DataFrame) -> Pinned:

@@ -58,7 +58,8 @@ def test_mean_likeness_is_what_random_subsets_predict(spark, replaced):
 
 
 def test_texts_with_few_lexicon_terms_match_only_their_copies(spark):
-    *_, null, empty, short, other, long = fingerprints(spark, [*background(), None, "", "wörd1", "wörd1!", "x " * 200_000])
+    odd = [None, "", "wörd1", "wörd1!", "x " * 200_000]
+    *_, null, empty, short, other, long = fingerprints(spark, background() + odd)
     assert likenesses(spark, null, [empty, short, long]) == [1, 0, 0] and short != other
 
 

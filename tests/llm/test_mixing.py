@@ -22,7 +22,8 @@ def targets(sizes: dict) -> dict:
 
 
 def assert_on_target(planned, rows) -> None:
-    assert Counter((r.doc_id, r.source, r.size) for r in planned) == Counter((i, s, len(words(t))) for i, t, _, s in rows)
+    expected = Counter((doc_id, source, len(words(text))) for doc_id, text, _, source in rows)
+    assert Counter((row.doc_id, row.source, row.size) for row in planned) == expected
     by_source = {source: [row for row in planned if row.source == source] for *_, source in rows}
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in targets(sizes).items():

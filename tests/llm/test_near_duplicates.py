@@ -74,7 +74,8 @@ def test_the_threshold_is_inclusive_and_odd_texts_are_defined(spark):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(1, "same text")] * 3 + [(None, "same text"), (1, "other text"), (2, "Other text"), (None, "own"), (3, None)]
+    rows = [(1, "same text")] * 3 + [(None, "same text"), (1, "other text"), (2, "Other text")]
+    rows += [(None, "own"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows))
     staying = find_near_duplicates(docs).apply(docs).orderBy("doc_id", "text").collect()
     assert [row[:2] for row in staying] == [(None, "own"), (1, "other text"), (1, "same text"), (3, None)]

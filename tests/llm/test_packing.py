@@ -68,7 +68,8 @@ def test_each_placement_minimises_the_sum_of_squares():
     rng, windows = random.Random(3), OpenWindows(20)
     for length in (rng.randint(1, 20) for _ in range(2000)):
         levels = [sum(piece.length for piece in window) for own in windows.windows.values() for window in own] + [0]
-        outcomes = [[*levels[:i], fill + length, *levels[i + 1 :]] for i, fill in enumerate(levels) if fill + length <= 20]
+        fitting = (i for i, fill in enumerate(levels) if fill + length <= 20)
+        outcomes = [[*levels[:i], levels[i] + length, *levels[i + 1 :]] for i in fitting]
         windows.place(blank(length))
         least = min(sum(n * n for fill, n in Counter(outcome).items() if 0 < fill < 20) for outcome in outcomes)
         assert (windows.counts**2).sum() == least

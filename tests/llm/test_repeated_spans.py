@@ -75,6 +75,7 @@ def test_boundaries_of_strings_documents_and_segments(spark):
 
 def test_odd_ids_and_texts(spark):
     a, b = prose(random.Random(6), 40), prose(random.Random(7), 40)
-    assert_exact(spark, [(None, a), (1, a), (1, a), (1, b), (2, a), (2, b[:90] + "!"), (3, None), (4, ""), (2**63 - 1, b)])
+    rows = [(None, a), (1, a), (1, a), (1, b), (2, a), (2, b[:90] + "!"), (3, None), (4, ""), (2**63 - 1, b)]
+    assert_exact(spark, rows)
     assert_exact(spark, [(1, None)])
     assert_exact(spark, [])

@@ -70,7 +70,8 @@ def test_one_word_at_the_end_of_a_long_text_counts_and_odd_rows_score(spark):
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
     rows = [("en", 0.1, 0), ("en", 0.9, 1), ("fr", 0.105, 0), ("fr", 0.305, 1), (None, 0.705, 0), (None, 1.0, 1)]
     rows += [("de", 0.6, None)]
-    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    columns = "doc_id long, lang string, score double, toxic int"
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], columns)
     flagged = flag_toxic(table, language_thresholds(table, table)).orderBy("doc_id").collect()
     assert {row.lang: row.threshold for row in flagged} == {"en": 0.5, "fr": 0.3, None: 0.71, "de": 0.5}
     assert [row.flagged for row in flagged] == [False, True] * 3 + [True]

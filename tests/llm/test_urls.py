@@ -15,7 +15,8 @@ def brute_force(url: str | None, rules) -> tuple:
     rest = re.split("[?#]", url.split("://", 1)[1])[0] if url and "://" in url else ""
     host, slash, path = rest.partition("/")
     host, path = re.sub("[A-Z]", lambda m: m[0].lower(), host), slash + path
-    fits = [(len(h + p), v == "block", h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [(h + p, verdict) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fits = [(len(rule), verdict == "block", rule, verdict) for rule, verdict in fitting]
     return host, path, *max(fits, default=(0, 0, None, "allow"))[2:]
 
 
@@ -46,7 +47,8 @@ def test_colliding_hash_prefixes_and_odd_urls(spark, request, large):
 
     rules = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(300)] + [("b.b", "", "block")]
     urls = [f"http://{host()}{path()}{rng.choice(['', '?q=/x', '#/y'])}" for _ in range(400)] + ["http://a/x"] * 200
-    urls += [None, "", "a/x", "://", "HTTP://B.B", "x://É.A?://b/", "http://a:80/x", "http://.a/\nx", "http://a./", "a?b://a/"]
+    urls += [None, "", "a/x", "://", "HTTP://B.B", "x://É.A?://b/", "a?b://a/"]
+    urls += ["http://a:80/x", "http://.a/\nx", "http://a./"]
     assert judged(spark, urls, rules, prefix_bytes=1) == [brute_force(url, rules) for url in urls]
 
 
