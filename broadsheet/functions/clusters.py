@@ -41,7 +41,7 @@ def fitted_centres(vectors: str, groups: int, width: int, max_passes: int) -> Co
 
 
 def closest_centres(vectors: str, centres: str, width: int) -> Column:
-    """``groups``, the number of each vector's closest centre; the ``fit``, their summed cosines; and the groups' ``sums``.
+    """``groups``, each vector's closest centre; the ``fit``, their summed cosines; and the groups' ``sums``.
 
     The centres need not have unit length, so the sums of all lists can serve as the next ones.
     """
@@ -50,10 +50,12 @@ def closest_centres(vectors: str, centres: str, width: int) -> Column:
     def assign(points: np.ndarray, means: np.ndarray) -> tuple:
         cosines = points @ means.T / np.linalg.norm(means, axis=1).clip(1e-12)
         chosen = cosines.round(5).argmax(axis=1).astype(np.int32)
-        return chosen, float(cosines.max(axis=1).sum()), (np.eye(len(means), dtype=np.float32)[chosen].T @ points).ravel()
+        sums = np.eye(len(means), dtype=np.float32)[chosen].T @ points
+        return chosen, float(cosines.max(axis=1).sum()), sums.ravel()
 
     def assign_groups(lists: pa.Array, means: pa.Array) -> pa.Array:
-        pairs = ((_dense(row.values, width), own.values.to_numpy().reshape(-1, width)) for row, own in zip(lists, means))
+        matrices = (own.values.to_numpy().reshape(-1, width) for own in means)
+        pairs = zip((_dense(row.values, width) for row in lists), matrices)
         return pa.array([assign(*pair) for pair in pairs], pa.struct(fields))
 
     return F.arrow_udf(assign_groups, "groups array<int>, fit double, sums array<float>")(vectors, centres)

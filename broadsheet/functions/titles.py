@@ -44,7 +44,9 @@ def title_distance(a: str, b: str) -> Column:
     return F.expr(f"explode_outer(array({distance_sql(a, b)}))")
 
 
-def suspects_among(titles: str, others: str, threshold: Threshold = NEAR, only: tuple[str, str] | None = None) -> Column:
+def suspects_among(
+    titles: str, others: str, threshold: Threshold = NEAR, only: tuple[str, str] | None = None
+) -> Column:
     """For each of ``titles``, the positions (from 0) of those ``others`` that may be near it. None is missed.
 
     ``only`` names a list of bars for the titles and one of marks for the others. A title is then compared only with

@@ -86,7 +86,8 @@ def unit_rows(sparse: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A batch of sparse vectors, each scaled to length 1: row numbers, slots and values."""
     rows, entries = np.repeat(np.arange(len(sparse)), sparse.value_lengths()), sparse.flatten()
     weights = entries.field("weight").to_numpy().astype(float)
-    return rows, entries.field("slot").to_numpy().astype(np.int64), weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+    lengths = np.sqrt(np.bincount(rows, weights**2))
+    return rows, entries.field("slot").to_numpy().astype(np.int64), weights / lengths[rows]
 
 
 def _cosines(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:

@@ -48,7 +48,8 @@ def result_subtopics(
 
 
 def _assign(blocks: DataFrame, centres: Pinned) -> DataFrame:
-    return lookup_join(blocks, centres, ["query"]).withColumn("found", closest_centres("hits.entries", "centres", SLOTS))
+    found = closest_centres("hits.entries", "centres", SLOTS)
+    return lookup_join(blocks, centres, ["query"]).withColumn("found", found)
 
 
 def _centres(blocks: DataFrame, groups: int, tolerance: float, max_passes: int) -> Pinned:
@@ -79,7 +80,8 @@ def _labels(members: DataFrame, search: Search, terms: Pinned, groups: int, labe
     uses = ", ".join(f"count_if(group = {number})" for number in range(groups))
     counts = mentions.groupBy("query", "term").agg(F.expr(f"array({uses}) AS uses"), F.expr("count(*) AS total"))
     counts = lookup_join(counts, search.batch.terms.select("query", "term"), ["query", "term"], "left_anti")
-    merits = lookup_join(counts, terms, ["term"]).selectExpr("*", "posexplode(uses) AS (group, count)").where("count > 0")
+    weighed = lookup_join(counts, terms, ["term"])
+    merits = weighed.selectExpr("*", "posexplode(uses) AS (group, count)").where("count > 0")
     merits = merits.selectExpr("query", "group", "term", "abs(double(weight)) * count * count / total AS merit")
     telling = first_rows(merits, ["query", "group"], [F.desc("merit"), F.col("term")], label_terms, "place")
     return telling.groupBy("query", "group").agg(F.expr("sort_array(collect_list(struct(place, term))).term AS label"))

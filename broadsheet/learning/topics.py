@@ -111,7 +111,9 @@ class Topics:
     articles: DataFrame
 
     @classmethod
-    def fit(cls, corpus: Corpus, count: int, slots: int = SLOTS, tolerance: float = 0.02, max_passes: int = 30) -> "Topics":
+    def fit(
+        cls, corpus: Corpus, count: int, slots: int = SLOTS, tolerance: float = 0.02, max_passes: int = 30
+    ) -> "Topics":
         """Learn up to ``count`` topics. Space and centres are each refined until they change by under ``tolerance``."""
         terms = term_slots(corpus, slots)
         vectors = stage(sparse_vectors(corpus.documents, terms), "sparse")
@@ -120,7 +122,8 @@ class Topics:
         centres = np.zeros((1, space.dimensions))
         if terms.rows:
             points = embedded.where("vector IS NOT NULL").select(array_to_vector(F.col("vector")).alias("features"))
-            centres = np.array(KMeans(k=count, tol=tolerance, maxIter=max_passes, seed=SEED).fit(points).clusterCenters())
+            means = KMeans(k=count, tol=tolerance, maxIter=max_passes, seed=SEED)
+            centres = np.array(means.fit(points).clusterCenters())
             centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
         return cls(space, centres, stage(with_topic(embedded, centres), "topics"))
 
@@ -132,7 +135,7 @@ class Topics:
 
     @classmethod
     def load_or_fit(cls, corpus: Corpus, count: int, path: str) -> "Topics":
-        """The topics saved at ``path`` if they came from the same analysed articles; otherwise new ones, saved there."""
+        """The topics saved at ``path`` if they came from the same articles; otherwise new ones, saved there."""
         store = Store(corpus.documents.sparkSession, path)
         source = [count, corpus.documents.agg(F.bit_xor(F.xxhash64("docid", F.sort_array("counts.term")))).first()[0]]
         if not store.is_empty and store.facts()["source"] == source:

@@ -157,7 +157,8 @@ class InvertedIndex:
         if buckets is not None:
             folders = [folder for bucket, folder in self._store.partitions(folders) if int(bucket) in buckets]
         rows = self._store.read_folders(folders, schema)
-        return rows if terms is None or len(terms) > _MAX_LOOKUP_TERMS else rows.where(F.col("term").isin(sorted(terms)))
+        by_value = terms is not None and len(terms) <= _MAX_LOOKUP_TERMS
+        return rows.where(F.col("term").isin(sorted(terms))) if by_value else rows
 
     def _live(self, postings: DataFrame) -> DataFrame:
         current = self._documents.live(postings).select(postings.drop("commit").columns)

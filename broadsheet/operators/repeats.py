@@ -43,7 +43,11 @@ def near_cells(items: DataFrame, span: int, threshold: float = NEAR, new: str |
     rules |= {1: ("-last", "-first")} if new else {}
     roles = [f"true, {offset}, {bar}, false, {offset}, {mark}" for offset, (bar, mark) in rules.items()]
     members = cells.selectExpr("*", f"stack({2 * len(roles)}, {', '.join(roles)}) AS (own, offset, level)").selectExpr(
-        "author", "period - if(own, 0, offset) AS period", "offset", "own", "struct(cell, title, level, offset, wanted) member"
+        "author",
+        "period - if(own, 0, offset) AS period",
+        "offset",
+        "own",
+        "struct(cell, title, level, offset, wanted) AS member",
     )
     tiles = tile_meetings(members.where("member.wanted OR NOT own"), ["author", "period", "offset"], TILE_SIZE)
     screened = suspects_among("owns.title", "others.title", threshold, only=("owns.level", "others.level"))

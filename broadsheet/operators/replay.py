@@ -29,7 +29,8 @@ def replay_daily_search(articles: DataFrame, feed: DataFrame, requests: DataFram
     version that was ranked, and null for an archived one.
     """
     asked = requests.where("query_text IS NOT NULL")
-    shared = SharedQueries.analyze(request_counts(asked, period_number("unix_millis(requested_at)").alias("day")), analyzer)
+    day = period_number("unix_millis(requested_at)").alias("day")
+    shared = SharedQueries.analyze(request_counts(asked, day), analyzer)
     versions = _versions(articles, feed, analyzer, shared.batch.vocabulary)
     postings = postings_of(versions, "since", "until", "delivery_id")
 
@@ -63,10 +64,12 @@ def _versions(articles: DataFrame, feed: DataFrame, analyzer: Analyzer, only: fr
 
 
 def _as_of(asked: DataFrame, rows: DataFrame, keys: list[str], **sums: str) -> DataFrame:
-    """For each ``day`` and ``keys`` of ``asked``, sums over the rows that count then. A window holds one row per day."""
+    """For each ``day`` and ``keys`` of ``asked``, sums over the rows that count then. A window has a row per day."""
     changes = rows.selectExpr("*", "stack(2, since, 1, until, -1) AS (day, sign)")
-    entries = changes.selectExpr(*keys, "day", "false AS asked", *(f"sign * {value} AS {name}" for name, value in sums.items()))
+    amounts = (f"sign * {value} AS {name}" for name, value in sums.items())
+    entries = changes.selectExpr(*keys, "day", "false AS asked", *amounts)
     entries = entries.union(asked.selectExpr(*keys, "day", "true", *["0L"] * len(sums)))
-    daily = entries.groupBy(*keys, "day").agg(F.max("asked").alias("asked"), *(F.sum(name).alias(name) for name in sums))
+    totals = (F.sum(name).alias(name) for name in sums)
+    daily = entries.groupBy(*keys, "day").agg(F.max("asked").alias("asked"), *totals)
     running = {name: F.sum(name).over(Window.partitionBy(*keys).orderBy("day")) for name in sums}
     return daily.withColumns(running).where("asked").drop("asked")

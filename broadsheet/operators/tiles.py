@@ -10,12 +10,13 @@ from broadsheet.staging import pin
 
 
 def tile_meetings(members: DataFrame, block: Sequence[str], size: int) -> DataFrame:
-    """``owns, others``: lists of about ``size`` members, such that each own member meets each other one of its block once.
+    """``owns, others``: lists of about ``size``, in which each own member meets each other one of its block once.
 
     ``members`` has the ``block`` columns, a ``member`` of any type, and whether it is on the ``own`` side.
     """
     sizes = members.groupBy(*block).agg(
-        F.ceil(F.count_if("own") / size).alias("own_tiles"), F.ceil(F.count_if(~F.col("own")) / size).alias("other_tiles")
+        F.ceil(F.count_if("own") / size).alias("own_tiles"),
+        F.ceil(F.count_if(~F.col("own")) / size).alias("other_tiles"),
     )
     crowded = pin(sizes.where("own_tiles > 1 OR other_tiles > 1"))
     tiled = lookup_join(members, crowded, block, "left").fillna(1, ["own_tiles", "other_tiles"])

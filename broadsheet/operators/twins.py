@@ -44,7 +44,8 @@ def title_twins(articles: DataFrame, threshold: float = NEAR, keys: int = KEYS)
 
     crowded = members.where(F.col("count") > _FIRST_LOOK)
     waiting = lookup_join(crowded, settled.select("title"), ["title"], "left_anti")
-    sides = waiting.selectExpr("key", "title AS member", "true AS own").union(crowded.selectExpr("key", "title", "false"))
+    seekers = waiting.selectExpr("key", "title AS member", "true AS own")
+    sides = seekers.union(crowded.selectExpr("key", "title", "false"))
     return settled.table.union(_twins(tile_meetings(sides, ["key"], _TILE_SIZE), threshold))
 
 
@@ -66,7 +67,8 @@ def _twins(meetings: DataFrame, threshold: float) -> DataFrame:
         if not measured.counts["far"]:
             break
         failed = waiting.table.join(measured.table.where(F.col("distance") >= threshold), "title")
-        waiting = pin(failed.selectExpr("title", "array_remove(rivals, twin_title) AS rivals").where("size(rivals) > 0"))
+        untried = failed.selectExpr("title", "array_remove(rivals, twin_title) AS rivals")
+        waiting = pin(untried.where("size(rivals) > 0"))
     return reduce(DataFrame.union, found)
 
 

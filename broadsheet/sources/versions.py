@@ -59,7 +59,8 @@ class VersionedTable:
         Adds ``replaces`` and ``previous``: the stored version with its remembered columns, or null for a new article.
         """
         if not self.store.parts(self._directory):
-            return arrivals.selectExpr("*", f"cast(NULL AS struct<{self._entry_schema}>) previous", "int(NULL) replaces")
+            nothing = f"cast(NULL AS struct<{self._entry_schema}>)"
+            return arrivals.selectExpr("*", f"{nothing} AS previous", "int(NULL) AS replaces")
         entries = self.entries(pin(arrivals.selectExpr("id AS docid")))
         stored = pin(entries.selectExpr("docid AS id", "struct(*) AS previous", "commit AS replaces"))
         beats = "struct(sent_at, delivery_id) > struct(previous.sent_at, previous.delivery_id)"

@@ -19,7 +19,8 @@ from tests.support.plain_search import PlainSearch, in_hit_order, paragraphs, va
 from tests.support.rows import START, article, delivery, write_tables
 
 RNG = random.Random(21)
-WORDS = "the of Storm storms flooding river bank votes voting city rain wind café".split() + [f"w{n}" for n in range(90)]
+WORDS = "the of Storm storms flooding river bank votes voting city rain wind café".split()
+WORDS += [f"w{n}" for n in range(90)]
 
 
 def text(size: int) -> str:
@@ -37,7 +38,8 @@ def made(docid: str) -> dict:
 ARCHIVE = [made(f"d{n}") for n in range(70)]
 FEED = [delivery(n, RNG.randrange(0, 96, 6), made(f"d{RNG.randrange(50, 85)}")) for n in range(50)]
 FEED += [*FEED[:5], delivery(60, 1, "[]"), delivery(61, 1, '{"title":"storm"}')]
-LINES = ["storm", "Storm", "storm river", "rain rain wind", "voting city", "bank", "bank", "w80 nothing", "the", "", "w7"]
+LINES = ["storm", "Storm", "storm river", "rain rain wind", "voting city", "bank", "bank"]
+LINES += ["w80 nothing", "the", "", "w7"]
 REQUESTS = [(n, START + timedelta(hours=n), RNG.choice([*LINES, None, "The storm!", text(2)])) for n in range(110)]
 JUDGMENTS = [
     (n, RNG.choice([*LINES, "gone"]), f"d{RNG.randrange(75)}", None, RNG.choice([None, 0, 1, 2])) for n in range(400)
@@ -99,7 +101,7 @@ def term_frequencies():
 
 @definition
 def collection_frequencies():
-    return [(term, cf, SEARCH.uses[term], cf * SEARCH.uses[term]) for term, cf in SEARCH.cf.items() if SEARCH.uses[term]]
+    return [(term, cf, uses, cf * uses) for term, cf in SEARCH.cf.items() if (uses := SEARCH.uses[term])]
 
 
 @definition
@@ -112,7 +114,8 @@ def fuse_rankings():
     for query in SEARCH.queries:
         fused = Counter()
         for mode in ("exact", "bm25"):
-            fused.update({docid: 1 / (60 + place) for place, (docid, _) in enumerate(SEARCH.hits(query, mode)[:100], 1)})
+            for place, (docid, _) in enumerate(SEARCH.hits(query, mode)[:100], 1):
+                fused[docid] += 1 / (60 + place)
         yield from ((query, *row) for row in SEARCH.walk(in_hit_order(fused)))
 
 
@@ -171,8 +174,10 @@ def search_facets():
         return "".join(kickers[:1]) if facet == "section" else own[facet] or ""
 
     for query in SEARCH.queries:
-        entries = [(facet, hit) for facet in ("source", "type", "author", "section") for hit in SEARCH.hits(query, "exact")]
-        for key, own in grouped(entries, lambda entry: (entry[0], value(SEARCH.articles[entry[1][0]], entry[0]))).items():
+        hits = SEARCH.hits(query, "exact")
+        entries = [(facet, hit) for facet in ("source", "type", "author", "section") for hit in hits]
+        by_value = grouped(entries, lambda entry: (entry[0], value(SEARCH.articles[entry[1][0]], entry[0])))
+        for key, own in by_value.items():
             yield query, *key, len(own), *own[0][1]
 
 
@@ -219,7 +224,8 @@ def overfrequent_terms():
 
 @definition
 def compare_scoring_modes():
-    runs = [{(q, docid): (rank, score) for q, rank, docid, score, _ in SEARCH.run(mode)} for mode in ("compat", "exact")]
+    pages = map(SEARCH.run, ("compat", "exact"))
+    runs = [{(query, docid): (rank, score) for query, rank, docid, score, _ in rows} for rows in pages]
     return [(*key, *runs[0].get(key, [None] * 2), *runs[1].get(key, [None] * 2)) for key in runs[0] | runs[1]]
 
 
@@ -287,7 +293,8 @@ def search_raw_feed():
 
 @definition
 def ranking_changes_after_feed():
-    old, new = ({(q, docid): rank for q, rank, docid, *_ in s.run("compat")} for s in (SEARCH, searching(ARCHIVE + FED)))
+    pages = SEARCH.run("compat"), searching(ARCHIVE + FED).run("compat")
+    old, new = ({(query, docid): rank for query, rank, docid, *_ in rows} for rows in pages)
     for key in old | new:
         a, b = old.get(key), new.get(key)
         yield *key, a, b, "entered" if not a else "left" if not b else "up" if b < a else "down" if b > a else "same"
@@ -338,7 +345,7 @@ def stream_answer_requests():
 @definition
 def stream_trending_terms():
     windows = grouped(REQUESTS, lambda request: request[1].replace(hour=request[1].hour // 6 * 6))
-    demand = {start: Counter(t for *_, asked in own for t in set(SEARCH.terms(asked))) for start, own in windows.items()}
+    demand = {t: Counter(term for row in own for term in set(SEARCH.terms(row[2]))) for t, own in windows.items()}
     for start, now in demand.items():
         before = demand.get(start - timedelta(hours=6), Counter())
         for rank, (term, _) in enumerate(in_hit_order(now - before)[:5], 1):
@@ -370,6 +377,8 @@ def test_job_matches_its_definition(spark, made_up_folder, name):
     assert_as_defined(spark, made_up_folder, name)
 
 
-@pytest.mark.parametrize("name", ["unanswered_requests", "search_per_source", "evaluate_rankings", "stream_query_alerts"])
+@pytest.mark.parametrize(
+    "name", ["unanswered_requests", "search_per_source", "evaluate_rankings", "stream_query_alerts"]
+)
 def test_hot_keys_may_be_cut_into_slices(spark, made_up_folder, as_if_large, name):
     assert_as_defined(spark, made_up_folder, name)

@@ -85,7 +85,8 @@ def test_title_twins(spark, folder, oracle):
 def planted_titles(oracle, n_titles: int, n_pairs: int) -> tuple[list[str], dict[str, list[str]]]:
     """Made-up titles of the archive's headline words, and for each kind of edit the twins at a distance of 0.2."""
     rng = random.Random(0)
-    words = " ".join(oracle.query("SELECT DISTINCT title FROM articles WHERE title <> '' ORDER BY 1")[0].to_pylist()).split()
+    headlines = oracle.query("SELECT DISTINCT title FROM articles WHERE title <> '' ORDER BY 1")["title"]
+    words = " ".join(headlines.to_pylist()).split()
     titles = [" ".join(rng.choices(words, k=rng.randint(5, 11))) for _ in range(n_titles)]
 
     def edited(title: str, places, *spellings: str) -> str:

@@ -119,7 +119,8 @@ def test_sections_are_predicted_for_held_out_and_later_articles(spark, folder, t
 
 def test_thousands_of_sections_are_told_apart_by_their_rarest_terms(spark, tmp_path):
     common = "array_join(transform(sequence(0, 34), i -> concat('c', pmod(xxhash64(id, i), 42000))), ' ')"
-    made_up = spark.range(6000).selectExpr("string(id) AS id", f"concat('rare', id div 3, ' also', id div 3, ' ', {common}) AS title")
+    title = f"concat('rare', id div 3, ' also', id div 3, ' ', {common}) AS title"
+    made_up = spark.range(6000).selectExpr("string(id) AS id", title)
     archive = articles(spark).unionByName(made_up, allowMissingColumns=True)
     documents = count_terms(archive, Analyzer(), carry=[F.expr("string(bigint(id) div 3) AS section")]).checkpoint()
     model = SectionModel.fit(documents, Analyzer(), tmp_path)
@@ -205,7 +206,8 @@ def test_subtopics_separate_two_senses_within_one_broad_subject(spark, tables):
     senses = {"ball": "wicket over inning bowler".split(), "wing": "mascot cave night costume".split()}
     rows = [article(f"sport{n}", None, *rng.sample(broad, 5)) for n in range(150)]
     for sense, words in senses.items():
-        rows += [article(f"{sense}{n}", "zbat", " ".join(rng.sample(broad, 8) + rng.sample(words, 3))) for n in range(10)]
+        texts = (" ".join(rng.sample(broad, 8) + rng.sample(words, 3)) for _ in range(10))
+        rows += [article(f"{sense}{n}", "zbat", text) for n, text in enumerate(texts)]
     corpus = Corpus.analyze(tables.articles.union(articles(spark, *rows)), Analyzer())
     found = result_subtopics(Search(corpus, QueryBatch.analyze(queries(spark, "zbat"), Analyzer())), groups=2).collect()
     assert len(found) == 20 and len({(row.docid[:4], row.subtopic, row.subtopic_size) for row in found}) == 2

@@ -62,11 +62,13 @@ def test_verdicts_however_a_story_is_cut(stories, configure, rows_per_task):
 
 
 def test_a_long_chain_keeps_one_article_a_day(spark):
-    hourly = spark.range(1, 30_001).selectExpr("string(id) id", "'desk' author", "'Bulletin' title", "id * 3600000 published_date")
+    columns = "string(id) AS id", "'desk' AS author", "'Bulletin' AS title", "id * 3600000 AS published_date"
+    hourly = spark.range(1, 30_001).selectExpr(*columns)
     kept = Stories(hourly).verdicts().where("kept")
     assert sorted(int(row.docid) for row in kept.collect()) == list(range(1, 30_001, 25))
 
 
 def test_only_titles_whose_mark_reaches_the_bar_are_screened(spark):
     lists = spark.sql("SELECT array('same', 'same', 'same') AS titles, array(1, 2, 3) AS levels")
-    assert lists.select(suspects_among("titles", "titles", only=("levels", "levels"))).first()[0] == [[0, 1, 2], [1, 2], [2]]
+    screened = lists.select(suspects_among("titles", "titles", only=("levels", "levels")))
+    assert screened.first()[0] == [[0, 1, 2], [1, 2], [2]]

@@ -86,7 +86,8 @@ def test_merging_small_parts_changes_nothing(spark, tmp_path, monkeypatch):
 def test_a_batch_reads_few_folders_and_leaves_nothing_behind(spark, tmp_path, monkeypatch, configure):
     configure("spark.broadsheet.sliceRows", 10)
     archive = articles(spark, *(article(str(n), "old news") for n in range(300)))
-    job, read, read_folders = TermStatistics(tmp_path, archive, queries(spark, "old fresh"), Analyzer()), [], Store.read_folders
+    job = TermStatistics(tmp_path, archive, queries(spark, "old fresh"), Analyzer())
+    read, read_folders = [], Store.read_folders
     monkeypatch.setattr(Store, "read_folders", lambda *call: read[-1].extend(call[1]) or read_folders(*call))
     scratch = Path(urlparse(shared_folder(spark)).path)
     before = set(scratch.rglob("*"))
