@@ -6,8 +6,6 @@ neighbouring periods. Where those are many they are cut into tiles that differen
 a tile. No pair is missed, none is screened twice, and none is screened if its times rule it out.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
