@@ -11,7 +11,8 @@ from broadsheet.staging import Pinned, pin
 
 # Terms in at most a fifth and at least a five-hundredth of the documents.
 IDF_BAND = (math.log(5), math.log(500))
-SUBSETS = 48
+# The share of the lexicon in each random subset, from all of it down to a thousandth.
+SHARES = tuple(0.5 ** (step / 5) for step in range(51))
 MIN_TERMS = 5
 
 
@@ -29,14 +30,14 @@ def fingerprint_documents(
     docs: DataFrame,
     lexicon: Pinned,
     keys: Sequence[str] = ("doc_id",),
-    subsets: int = SUBSETS,
+    shares: Sequence[float] = SHARES,
     min_terms: int = MIN_TERMS,
 ) -> DataFrame:
     """``keys`` and ``fingerprint``, once for each distinct combination of the keys, which may be null, and ``text``.
 
-    A fingerprint is ``subsets`` hashes joined by colons. The k-th is the hash of the text's sorted distinct terms from
-    a random 1/k of the lexicon, or blank if it has none of them. So the first is the classic I-Match signature, which
-    survives reordering and changes to very common or rare words, and the later ones survive ever larger edits.
+    A fingerprint is one hash for each of ``shares``, joined by colons: that of the text's sorted distinct terms within
+    a random subset of the lexicon, or a blank if it has none. Share 1 gives the classic I-Match signature, which
+    survives reordering and changes to very common or rare words. Smaller shares survive ever larger edits.
 
     Fewer than ``min_terms`` lexicon terms are too few to tell texts apart. Such a text, also a null or empty one, has
     just the hash of all its characters, and so matches only its exact copies.
@@ -50,11 +51,11 @@ def fingerprint_documents(
     kept = marked.where("listed IS NOT NULL OR coalesce(place, 0) = 0").groupBy("text_hash", *slots)
     grouped = kept.agg(F.sort_array(F.collect_set("listed")).alias("terms"))
 
-    def subset_hash(k: Column) -> Column:
-        hashed = F.xxhash64(F.filter("terms", lambda term: F.xxhash64(term, k) % k == 0))
+    def subset_hash(share: Column, k: Column) -> Column:
+        hashed = F.xxhash64(F.filter("terms", lambda term: F.xxhash64(term, k) <= (share - 0.5) * 2.0**64))
         return F.replace(F.hex(hashed), F.hex(F.xxhash64(F.array().cast("array<long>"))))
 
-    hashes = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(subsets)), subset_hash), ":")
+    hashes = F.array_join(F.transform(F.lit(list(shares)), subset_hash), ":")
     fingerprint = F.when(F.size("terms") >= min_terms, hashes).otherwise(F.hex("text_hash"))
     return grouped.select(*slots, fingerprint).toDF(*keys, "fingerprint")
 
