@@ -40,8 +40,8 @@ def repeat_rows(df: DataFrame, times: str, index: str) -> DataFrame:
 
 
 def strings(texts: pa.Array) -> Iterator[str]:
-    """The texts one at a time, null as empty."""
-    return (text.as_py() or "" for text in texts)
+    """The texts one at a time, null as empty and invalid bytes as the replacement character."""
+    return (text.decode(errors="replace") for text in utf8(texts))
 
 
 def utf8(texts: pa.Array) -> Iterator[bytes]:

@@ -32,6 +32,7 @@ class Recognizer:
     Matches of ``pattern`` are leftmost and do not overlap. Those that pass ``valid`` get ``score``, raised if one of
     the words in ``support`` is near and lowered if one in ``doubt`` is. Texts without ``clue`` are not searched. If the
     pattern opens with a run of the character class ``run``, each such run is tried once, which keeps the search linear.
+    A ``fallback`` reports only what the recognizers before it have not covered.
     """
 
     kind: str
@@ -42,6 +43,7 @@ class Recognizer:
     doubt: str = ""
     clue: str = "[0-9]"
     run: str | None = None
+    fallback: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         here = re.compile(self.pattern)
@@ -132,13 +134,32 @@ RECOGNIZERS = (
         doubt=_CODE_WORDS,
     ),
     Recognizer("short_card", r"[0-9](?:[ -]?[0-9])++", 0.3, _digits(13, 15, passes_luhn), _CARD_WORDS, _CODE_WORDS),
+    # The loose patterns above swallow a neighbouring number and then fail. These find the usual layouts within.
+    Recognizer(
+        "embedded_card",
+        r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        score=0.6,
+        valid=_digits(16, 16, passes_luhn),
+        support=_CARD_WORDS,
+        doubt=_CODE_WORDS,
+        fallback=True,
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])",
+        score=0.6,
+        support=_PHONE_WORDS,
+        doubt=_CODE_WORDS,
+        fallback=True,
+    ),
     Recognizer(
         "local_phone",
-        r"[+(]?[0-9][ ().0-9-]*[0-9]",
+        r"\(?[0-9][ ().0-9-]*[0-9]",
         score=0.2,
-        valid=lambda value: value[0] != "+" and _digits(9, 11)(value) and value.count(".") != 3,
+        valid=_digits(9, 11),
         support=_PHONE_WORDS,
         doubt=_CODE_WORDS,
+        fallback=True,
     ),
 )
 
@@ -170,16 +191,21 @@ def mask_personal_data(
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        values = (text.as_py() for text in texts)
-        return pa.array((text and _mask(text, _find(text, recognizers, min_score)) for text in values), texts.type)
+        values = (_mask(text, _find(text, recognizers, min_score)) for text in strings(texts))
+        return pa.array((value if text.is_valid else None for value, text in zip(values, texts)), texts.type)
 
     return docs.withColumn("text", masked("text"))
 
 
 def _find(text: str, recognizers: Sequence[Recognizer], min_score: float) -> list[Span]:
     clues = {clue for clue in {recognizer.clue for recognizer in recognizers} if re.search(clue, text)}
-    proposed = (span for recognizer in recognizers if recognizer.clue in clues for span in recognizer.spans(text))
-    return [span for span in proposed if span.score >= min_score]
+    found, covered = [], bytearray(len(text))
+    for recognizer in recognizers:
+        for span in recognizer.spans(text) if recognizer.clue in clues else ():
+            if span.score >= min_score and not (recognizer.fallback and all(covered[span.start : span.end])):
+                found.append(span)
+                covered[span.start : span.end] = [True] * (span.end - span.start)
+    return found
 
 
 def _mask(text: str, spans: list[Span]) -> str:

@@ -66,6 +66,9 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
         "card order 378282246310005": [],
         "call (555) 010-4477": ["local_phone"],
         "call +1 555 010 4477": ["phone"],
+        "4111111111111111 5555 5555 5555 4444": ["embedded_card", "embedded_card"],
+        "+1 (555) 010-4477 192.168.10.20": ["ip", "embedded_phone"],
+        "call 192.168.100.20": ["ip"],
         "room 555 010 4477": [],
     }
     assert [[span.kind for span in spans] for spans in found(spark, *expected)] == list(expected.values())
