@@ -16,7 +16,7 @@ from broadsheet.staging import stage
 
 _NUMBERS = ("doc_id", "row_id", "doc_tokens", "start", "length", "sequence_id", "offset")
 _PIECES_PER_BATCH = 1000
-# Row and sequence ids keep the partition number above this many bits.
+# Like ``monotonically_increasing_id``, a sequence id keeps the partition number above this many bits.
 _LOCAL_BITS = 33
 
 
@@ -116,21 +116,22 @@ def pack_documents(
     shared = docs.sparkSession.sparkContext.broadcast((load_tokenizer(tokenizer_path), {}))
     end = end_id.to_bytes(ID_BYTES, "little")
 
-    def documents(batches: Iterator[pa.RecordBatch], first_id: int) -> Iterator[Piece]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encode = Encoder(*shared.value).encode
-        rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), encode(batch["text"])))
-        for row_id, (doc_id, ids) in enumerate(rows, first_id):
-            yield Piece(doc_id, row_id, len(ids) // ID_BYTES + 1, 0, ids + end)
+        for batch in batches:
+            owners = zip(batch["doc_id"].to_pylist(), batch["row_id"].to_pylist())
+            for owner, ids in zip(owners, encode(batch["text"])):
+                yield Piece(*owner, len(ids) // ID_BYTES + 1, 0, ids + end)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << _LOCAL_BITS
-        windows = fill_windows(documents(batches, first_id), capacity, max_padding, max_open)
+        windows = fill_windows(documents(batches), capacity, max_padding, max_open)
         schema = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
-        for rows in batched(_placed(windows, first_id), _PIECES_PER_BATCH):
+        for rows in batched(_placed(windows), _PIECES_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*rows))), schema)
 
     columns = ", ".join(f"{name} long" for name in _NUMBERS)
-    return docs.select("doc_id", "text").mapInArrow(pack, f"{columns}, ids binary")
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
+    return numbered.mapInArrow(pack, f"{columns}, ids binary")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -148,9 +149,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     return sequences.select("sequence_id", offsets, "n_tokens", F.concat(ids, padding).alias("ids"))
 
 
-def _placed(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
-    for sequence_id, window in enumerate(windows, first_id):
-        offset = 0
+def _placed(windows: Iterable[list[Piece]]) -> Iterator[tuple]:
+    for number, window in enumerate(windows):
+        sequence_id, offset = window[0].row_id >> _LOCAL_BITS << _LOCAL_BITS | number, 0
         for piece in window:
             yield *piece[:-1], piece.length, sequence_id, offset, piece.ids
             offset += piece.length

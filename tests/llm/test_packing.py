@@ -97,7 +97,7 @@ def test_the_report_holds_every_id_once_with_little_padding(spark, folder, corpu
 
 def test_odd_rows_come_back_from_the_assembled_sequences(spark, tokenizer):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "a very long text. " * 9000)]
-    packed = default_packing(with_clashing_columns(documents(spark, rows))).checkpoint()
+    packed = default_packing(with_clashing_columns(documents(spark, rows))).coalesce(1).checkpoint()
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, pad_id=7).collect()}
     ids = {key: np.frombuffer(row.ids, "<u4").tolist() for key, row in sequences.items()}
     assert all(ids[key][row.n_tokens :] == [7] * (2048 - row.n_tokens) for key, row in sequences.items())
