@@ -6,11 +6,12 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.llm.features import letter_table, letters, subwords
 from broadsheet.llm.frames import strings, unnest
+from broadsheet.llm.storage import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.65
@@ -44,6 +45,14 @@ class LanguageModel:
         model = cls._train([(points, lang) for points, lang in sample if points.any()], steps, seed)
         return model._calibrated(labelled) if len(model.languages) > 1 else model
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        saved = load_arrays(spark, path)
+        return cls(saved["languages"].tolist(), saved["embeddings"], saved["weights"], tuple(saved["calibration"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, vars(self))
+
     def identify(self, docs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """The rows of ``docs`` with ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 

@@ -4,12 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm.convolution import BITS, ConvolutionalNetwork
 from broadsheet.llm.features import letter_table, letters, word_buckets
 from broadsheet.llm.frames import attach, strings, unnest
+from broadsheet.llm.storage import load_arrays, save_arrays
 from broadsheet.operators.skew import lookup_join
 from broadsheet.staging import Pinned, pin
 
@@ -43,6 +44,14 @@ class ToxicityModel:
             targets.append(toxic)
         return cls(ConvolutionalNetwork.train(texts, targets, steps, seed))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = load_arrays(spark, path)
+        return cls(ConvolutionalNetwork(**saved | {"intercept": float(saved["intercept"])}))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, vars(self.network))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` with a ``score`` from 0 to 1.
 

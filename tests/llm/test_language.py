@@ -47,7 +47,8 @@ def test_subwords_stay_within_words_and_do_not_depend_on_blocks(monkeypatch):
     assert bag("Été, 12 a  words!") == whole
 
 
-def test_whole_texts_decide_and_unknown_scripts_are_rejected(spark, model):
+def test_whole_texts_decide_and_unknown_scripts_are_rejected(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
     rng = random.Random(13)
     late = f"{prose(rng, 15_000, ALPHABETS['aa'])} {prose(rng, 60_000, ALPHABETS['bb'])}"
     texts = [late, prose(rng, 8, ALPHABETS["el"]), prose(rng, 80, "абвгдежзиклмнопрст"), None, "", "12 😀 !"]
@@ -57,7 +58,8 @@ def test_whole_texts_decide_and_unknown_scripts_are_rejected(spark, model):
     assert [row.lang_pred for row in found[:2]] == ["bb", "el"]
     assert [(row.lang_pred, row.score) for row in found[3:]] == [("und", 0)] * 3 and found[2].lang_pred in ALPHABETS
     assert [row.rejected for row in found] == [False, False, True, True, True, True]
-    assert sorted(row.doc_id for row in model.accepted(docs).collect()) == [0, 1]
+    accepted = LanguageModel.load(spark, f"{tmp_path}/model").accepted(docs)
+    assert sorted(row.doc_id for row in accepted.collect()) == [0, 1]
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, rows):

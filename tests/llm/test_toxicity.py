@@ -50,7 +50,7 @@ def test_wide_filters_learn_word_order_and_blocks_change_nothing(monkeypatch):
     assert list(map(network.logit, fresh)) == pytest.approx(logits, abs=1e-4)
 
 
-def test_one_word_at_the_end_of_a_long_text_counts_and_odd_rows_score(spark):
+def test_one_word_at_the_end_of_a_long_text_counts_and_odd_rows_score(spark, tmp_path):
     rng = random.Random(15)
     vocabulary = prose(rng, 200).split()
 
@@ -63,7 +63,8 @@ def test_one_word_at_the_end_of_a_long_text_counts_and_odd_rows_score(spark):
     model = ToxicityModel.fit(training, spark.createDataFrame(marks * 2 + [(None, 1), (1, None), (500, 1)], LABELS))
     long = text(40_000, False)
     docs = with_clashing_columns(documents(spark, enumerate([f"{long} Grimbles!", long, None, "", "123"])))
-    scored = model.score(docs).orderBy("doc_id").collect()
+    model.save(spark, f"{tmp_path}/model")
+    scored = ToxicityModel.load(spark, f"{tmp_path}/model").score(docs).orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in scored] == [True, False, False, False, False] and kept_clashing_columns(scored)
 
 
