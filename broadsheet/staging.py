@@ -22,6 +22,7 @@ from broadsheet.sources.filesystem import FileSystem
 BROADCAST_BYTES = ("spark.broadsheet.broadcastBytes", 32 << 20)
 SLICE_ROWS = ("spark.broadsheet.sliceRows", 100_000)
 
+_LARGEST_ESTIMATE = 1 << 63
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -108,8 +109,13 @@ def pin(df: DataFrame, **conditions: str) -> Pinned:
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()),
     )
     table = observed.checkpoint()
+    spark, stored = df.sparkSession, table._jdf.queryExecution().logical()
     if _cleanup.get():
-        _remove_later(df.sparkSession, table._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        _remove_later(spark, stored.rdd().getCheckpointFile().get())
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. Left to grow from one pin to the
+    # next, that number soon has millions of digits and stalls the planner.
+    if stored.stats().sizeInBytes() > _LARGEST_ESTIMATE:
+        table = DataFrame(spark._jsparkSession.internalCreateDataFrame(stored.rdd(), stored.schema(), False), spark)
     # An ``Observation`` would wait for a listener event, which a busy cluster may delay or drop.
     measured = json.loads(observed._jdf.queryExecution().observedMetrics().apply("size").json())
     return Pinned(table, measured["rows"], measured["bytes"], {name: measured[name] for name in conditions})

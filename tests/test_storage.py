@@ -63,3 +63,10 @@ def test_a_stopped_commit_is_invisible_and_can_be_made_again(spark, tmp_path):
     assert store.facts() == {"note": "é"}
     with pytest.raises(FileExistsError), store.commit(1):
         pass
+
+
+def test_a_long_chain_of_pinned_joins_stays_quick_to_plan(spark):
+    numbers = spark.range(3)
+    for _ in range(20):
+        numbers = pin(numbers.join(numbers, "id").join(numbers, "id")).table
+    assert rows_of(numbers) == [(0,), (1,), (2,)]
