@@ -18,14 +18,20 @@ _ROW_BITS = 33
 def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table to a measured one; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    A small lookup is broadcast. Otherwise the join is shuffled, and each key that would yield many rows has its facts
-    cut into slices and its lookup rows repeated for every slice. Hot keys that can yield nothing are not shuffled.
+    A small lookup is broadcast, and any other goes through ``sliced_join``.
     """
-    on = list(on)
     if lookup.is_small:
-        return facts.join(F.broadcast(lookup.table), on, how)
+        return facts.join(F.broadcast(lookup.table), list(on), how)
+    return sliced_join(facts, lookup.table, on, how)
 
-    table = lookup.table.select(*on).distinct() if how in ("left_semi", "left_anti") else lookup.table
+
+def sliced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that no key can overload. Both sides are read twice.
+
+    Each key that would yield many rows has its facts cut into slices and its lookup rows repeated for every slice. Hot
+    keys that can yield nothing are not shuffled.
+    """
+    table = lookup.select(*on).distinct() if how in ("left_semi", "left_anti") else lookup
     key = F.xxhash64(*(F.col(name).cast(dict(facts.dtypes)[name]) for name in on)).alias("_key")
     hot = _hot_keys(facts.select(key), table.select(key))
     slices = F.coalesce("_slices", F.lit(1))
