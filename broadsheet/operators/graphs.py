@@ -11,45 +11,49 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.text import link_targets
 from broadsheet.operators.skew import lookup_join
-from broadsheet.staging import pin, stage
+from broadsheet.staging import SLICE_ROWS, Pinned, pin, setting, stage
 
 DAMPING = 0.85
 _HOPS_PER_CHECKPOINT = 5
+# A graph that has shrunk to the size of one Arrow batch is finished as one, however many partitions it lies in.
+_LAST_PASS_EDGES = 10_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Pinned:
     """``node, component`` for every end of an edge ``a, b``; the component is named after one of its nodes.
 
     Each pass collapses what is connected within one Arrow batch to a single node. A node that was seen in several
     batches ties their results together, and those ties are the next, much smaller graph. No task ever needs a whole
-    component or all neighbours of a node.
+    component or all neighbours of a node. ``edges`` should be stored, as it is read twice.
     """
     kind = edges.schema["a"].dataType.simpleString()
-    levels = []
-    while True:
+    schema, levels, n_edges = f"node {kind}, root {kind}", [], edges.count()
+    while n_edges > min(_LAST_PASS_EDGES, setting(edges.sparkSession, SLICE_ROWS)):
         # Rebalancing brings the edges of a node together, merges tiny partitions and splits those of hubs.
         batches = edges.hint("rebalance", "a").sortWithinPartitions("a", "b")
-        stars = batches.mapInArrow(_local_components(seed=len(levels)), f"node {kind}, root {kind}").distinct()
+        stars = batches.mapInArrow(_local_components(seed=len(levels)), schema).distinct()
         # A node has at most one row per batch here, whatever its degree.
         labelled = stars.selectExpr("*", "min(root) OVER (PARTITION BY node) AS component")
         level = pin(labelled, ties="root != component")
         levels.append(level.where("root = component").select("node", "component"))
-        if not level.counts["ties"]:
-            break
         edges = level.table.where("root != component").selectExpr("component AS a", "root AS b").distinct()
+        n_edges = level.counts["ties"]
 
-    resolved = levels.pop()
+    last = edges.coalesce(1).mapInArrow(_local_components(seed=len(levels), at_once=True), schema)
+    resolved = levels.pop() if levels and not n_edges else pin(last.toDF("node", "component"))
     for level in reversed(levels):
         merged = resolved.select(F.col("node").alias("component"), F.col("component").alias("merged"))
         joined = lookup_join(level.table, merged, ["component"], "left")
         resolved = pin(joined.selectExpr("node", "coalesce(merged, component) AS component"))
-    return resolved.table
+    return resolved
 
 
-def _local_components(seed: int) -> Callable:
+def _local_components(seed: int, at_once: bool = False) -> Callable:
     """A function that maps each batch of edges to its nodes and the roots of their components within the batch."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if at_once and (batches := list(batches)):
+            batches = [pa.concat_batches(batches)]
         for batch in batches:
             ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
             # All batches prefer the same roots, but in an order that no naming of the nodes can make unlucky.

@@ -60,7 +60,7 @@ class Stories:
     @cached_property
     def _members(self) -> DataFrame:
         """The items of stories with more than one article, with ``story_id`` and ``story_size``."""
-        components = connected_components(self._links.table.toDF("a", "b")).withColumnRenamed("node", "cell")
+        components = connected_components(self._links.table.toDF("a", "b")).table.withColumnRenamed("node", "cell")
         cells = self._items.groupBy("cell").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
         cells = cells.join(components, "cell", "left").where("component IS NOT NULL OR copies > 1")
         cells = pin(cells.withColumn("component", F.coalesce("component", "cell"))).table

@@ -8,13 +8,16 @@ from tests.support.brute_force import components
 from tests.support.rows import article, articles, rows_of, table
 
 
-def test_components_that_span_many_batches(spark, configure):
+@pytest.mark.parametrize("slice_rows", [5, 100_000])
+def test_components_that_span_many_batches(spark, configure, slice_rows):
+    configure("spark.broadsheet.sliceRows", slice_rows)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
     rng = random.Random(6)
     path, star = [(n, n + 1) for n in range(700)], [(1000, n) for n in range(1001, 1300)]
     edges = path + star + [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(150)] + [(5000, 5000)]
     found = {}
-    for node, component in connected_components(table(spark, "a int, b int", rng.sample(edges, len(edges)))).collect():
+    shuffled = table(spark, "a int, b int", rng.sample(edges, len(edges)))
+    for node, component in connected_components(shuffled).table.collect():
         found.setdefault(component, []).append(node)
     expected = set(components({node for edge in edges for node in edge}, edges).values())
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
