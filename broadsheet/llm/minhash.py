@@ -78,20 +78,19 @@ class MinHash:
         alike = 100 * np.minimum.outer(sizes, other_sizes) >= self.min_percent * np.maximum.outer(sizes, other_sizes)
         return np.where(alike & (estimates >= lowest), np.maximum(estimates, 1e-6), 0)
 
-    def linked(self, one: np.ndarray, other: np.ndarray) -> bool:
-        common = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
-        return 100 * common >= self.min_percent * (len(one) + len(other) - common)
-
     def spanning_links(self, sets: list[np.ndarray], components: np.ndarray) -> Iterator[tuple[int, int]]:
         """Enough confirmed links to connect all that the links between ``sets`` connect beyond their ``components``."""
-        components, plausible = components.copy(), np.ones((len(sets), len(sets)), bool)
-        if len(sets) > 8:
-            sizes = np.array(list(map(len, sets)))
-            signatures = np.array([np.frombuffer(self.sketch(shingles)[1], np.uint64) for shingles in sets])
-            plausible = self.screen(sizes, signatures, sizes, signatures) > 0
-        for i in range(len(sets)):
-            for j in np.flatnonzero(plausible[i, :i] & (components[:i] != components[i])).tolist():
-                if components[i] != components[j] and self.linked(sets[i], sets[j]):
+        components, sizes = components.copy(), np.array(list(map(len, sets)))
+        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        for i in range(1, len(sets)):
+            if (components[:i] == components[i]).all():
+                continue
+            held = np.zeros(len(distinct), bool)
+            held[numbers[starts[i] : starts[i] + sizes[i]]] = True
+            common = np.add.reduceat(held.take(numbers[: starts[i]]), starts[:i], dtype=np.int64)
+            for j in np.flatnonzero(100 * common >= self.min_percent * (sizes[:i] + sizes[i] - common)).tolist():
+                if components[i] != components[j]:
                     components[components == components[i]] = components[j]
                     yield i, j
 

@@ -1,9 +1,7 @@
 """Near-duplicate detection by b-bit MinHash (Li and König 2010), confirmed on full shingle sets."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +9,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.llm.buckets import covering_groups, first_look, map_groups, rare_shingle_buckets, unsettled
 from broadsheet.llm.frames import attach, document_key, unnest, utf8
 from broadsheet.llm.minhash import MinHash
 from broadsheet.operators.graphs import connected_components
-from broadsheet.operators.skew import first_rows, lookup_join, spread
+from broadsheet.operators.skew import lookup_join
 from broadsheet.staging import Pinned, pin, stage
 
-TILE_ROWS = 1024
-GROUP_SHINGLES = 500_000
-_FIRST_TRIES = 2
+TILE_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -50,8 +47,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_row
     Equal sets become one node before anything is compared. Nodes that share a band bucket are candidates, bit counts
     of their signatures estimate their similarity, and the full sets confirm it. At first each node tries only its
     likeliest partners, which joins up even a huge group in linear time. Then all candidates that are still in
-    different groups are examined, so no link is lost to the size of a bucket. Buckets are cut into tiles of about
-    ``tile_rows`` nodes a side, and a tile emits its members or a spanning forest, never its pairs.
+    different groups are examined, so no link is lost to the size of a bucket. One of more than ``tile_rows`` nodes is
+    first thinned out by an exact filter and then cut into tiles, which emit their members and never their pairs.
 
     A text that is null or has no word is linked with nothing and kept. Rows that share an id are judged by their own
     texts. A null id ranks after all others. An empty table gives no rows.
@@ -67,16 +64,21 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_row
     shared = pin(placed.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
     members = stage(lookup_join(placed, shared, ["bucket"]), "members")
 
-    def confirmed(groups: DataFrame) -> Pinned:
-        return pin(_confirm(groups, docs, nodes, minhash))
+    pairs, plausible = first_look(members, minhash, tile_rows)
+    wanted = pin(nodes.select("node", "n_shingles", "first.key").join(plausible.distinct(), "node"))
+    fetched = attach(docs.select("doc_id", "text"), document_key(), wanted, "inner")
+    texts = stage(fetched.selectExpr("node", "n_shingles", "binary(row.text) AS text").distinct(), "texts")
+    components = _confirm(pairs, texts, minhash)
 
-    links = confirmed(_likeliest_pairs(members, minhash, tile_rows)).table
-    components = pin(connected_components(links))
-    late_links = confirmed(_remaining_groups(_with_components(members, components), minhash, tile_rows))
-    if late_links.rows:
-        components = pin(connected_components(links.union(late_links.table)))
+    members = lookup_join(members, wanted.select("node"), ["node"], "left_semi")
+    waiting = pin(unsettled(_with_components(members, components)), crowded=f"n_members > {tile_rows}")
+    remaining = waiting.table.where(F.col("n_members") <= tile_rows)
+    if waiting.counts["crowded"]:
+        remaining = remaining.union(_thinned(waiting.table.where(F.col("n_members") > tile_rows), texts, minhash))
+    mergers = _confirm(covering_groups(remaining, minhash, tile_rows), texts, minhash)
 
     grouped = _with_components(nodes.select("node", "digest", "first"), components)
+    grouped = pin(_with_components(grouped.selectExpr("component AS node", "digest", "first"), mergers)).table
     keepers = pin(grouped.groupBy("component").agg(F.min("first")["key"].alias("keeper")))
     by_digest = pin(lookup_join(grouped, keepers, ["component"]).select("digest", "keeper"))
     judged = lookup_join(units, by_digest, ["digest"], "left").withColumn("keeper", F.coalesce("keeper", "key"))
@@ -100,90 +102,27 @@ def _with_components(nodes: DataFrame, components: Pinned) -> DataFrame:
     return lookup_join(nodes, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _likeliest_pairs(members: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """Each node with its most similar partners. Every band cuts a large group differently, so the parts get joined."""
-
-    def nearest(tile: list[dict]) -> Iterator[tuple]:
-        sizes, signatures = _sizes_and_signatures(tile)
-        estimates = minhash.screen(sizes, signatures, sizes, signatures)
-        np.fill_diagonal(estimates, 0)
-        for row, partner, estimate in zip(tile, estimates.argmax(axis=1), estimates.max(axis=1).tolist()):
-            if estimate:
-                yield row["node"], tile[partner]["node"], estimate
-
-    parts = members.withColumn("part", F.expr(f"pmod(xxhash64(node, bucket), ceil(n_members / {tile_rows}))"))
-    choices = _map_groups(parts, ["bucket", "part"], nearest, "a long, b long, estimate double").distinct()
-    best = first_rows(choices, ["a"], [F.desc("estimate"), F.xxhash64("a", "b")], _FIRST_TRIES, "choice")
-    return best.selectExpr("transform(sort_array(array(a, b)), n -> struct(n AS node, n AS component)) AS group")
-
-
-def _remaining_groups(members: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """Groups of bounded size that cover every plausible pair of candidates from different components."""
-    shares = members.groupBy("bucket", "n_members", "component").count().where("count < n_members")
-    largest = shares.groupBy("bucket", "n_members").agg(F.max(F.struct("count", "component")).alias("largest"))
-    # A bucket's largest component gets parts of its own, as they need not meet each other. Small buckets stay whole.
-    layout = largest.selectExpr("*", f"n_members > {tile_rows} AS cut").selectExpr(
-        "bucket",
-        "if(cut, largest.component, NULL) AS major",
-        f"ceil((n_members - if(cut, largest.count, 0)) / {tile_rows}) AS minor_parts",
-        f"ceil(if(cut, largest.count, 0) / {tile_rows}) AS major_parts",
-    )
-    draw = "xxhash64(node, bucket)"
-    tiles = lookup_join(members, pin(layout), ["bucket"]).selectExpr(
-        *members.columns,
-        f"if(component = major, minor_parts + pmod({draw}, major_parts), pmod({draw}, minor_parts)) AS part",
-        "explode(sequence(0, minor_parts - 1 + if(component = major, 0, major_parts))) AS other",
-    )
-
-    def cover(tile: list[dict]) -> Iterator[tuple]:
-        sizes, signatures = _sizes_and_signatures(tile)
-        part, other, component = (np.array([row[name] for row in tile]) for name in ("part", "other", "component"))
-        left, right = np.flatnonzero(part <= other), np.flatnonzero(part >= other)
-        estimates = minhash.screen(sizes[left], signatures[left], sizes[right], signatures[right])
-        plausible = (estimates > 0) & (component[left, None] != component[right])
-        block = np.cumsum(sizes) // GROUP_SHINGLES
-        for one, two in {(min(i, j), max(i, j)) for i in set(block[left]) for j in set(block[right])}:
-            within = plausible & (np.minimum.outer(block[left], block[right]) == one)
-            within &= np.maximum.outer(block[left], block[right]) == two
-            if within.any():
-                involved = np.union1d(left[within.any(axis=1)], right[within.any(axis=0)])
-                yield ([(tile[i]["node"], tile[i]["component"]) for i in involved],)
-
-    tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    return _map_groups(tiles, ["bucket", "low", "high"], cover, "group array<struct<node: long, component: long>>")
-
-
-def _confirm(groups: DataFrame, docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links ``a, b`` that connect the components within each group as far as the full sets allow."""
-    wanted = pin(groups.distinct().select(F.unhex(F.md5(F.to_json("group"))).alias("group"), F.inline("group")))
-    keys = pin(lookup_join(nodes.select("node", "first.key"), wanted.select("node"), ["node"], "left_semi"))
-    texts = attach(docs.select("doc_id", "text"), document_key(), keys, "inner").select("node", "row.text")
-
-    def link(group: list[dict]) -> Iterator[tuple]:
-        sets = [minhash.shingles(row["text"]) for row in group]
-        for i, j in minhash.spanning_links(sets, np.array([row["component"] for row in group])):
-            yield group[i]["node"], group[j]["node"]
-
-    requested = lookup_join(texts.withColumn("text", F.col("text").cast("binary")), wanted, ["node"])
-    return _map_groups(requested, ["group"], link, "a long, b long")
+def _thinned(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The unsettled members of crowded buckets, dealt anew by their rarest shingles."""
 
+    @F.arrow_udf("array<long>")
+    def shingles_of(values: pa.Array) -> pa.Array:
+        return pa.array([minhash.shingles(text).view(np.int64) for text in utf8(values)], pa.list_(pa.int64()))
 
-def _sizes_and_signatures(tile: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    signatures = np.frombuffer(b"".join(row["signature"] for row in tile), np.uint64)
-    return np.array([row["n_shingles"] for row in tile]), signatures.reshape(len(tile), -1)
+    crowded = pin(members.drop("bucket", "n_members").distinct())
+    own = lookup_join(texts, crowded.select("node"), ["node"], "left_semi")
+    shingles = stage(own.select("node", "n_shingles", F.explode_outer(shingles_of("text")).alias("shingle")), "sets")
+    return unsettled(lookup_join(rare_shingle_buckets(shingles, minhash), crowded, ["node"]))
 
 
-def _map_groups(rows: DataFrame, keys: list[str], work: Callable[[list[dict]], Iterator[tuple]], ddl: str) -> DataFrame:
-    """Run ``work`` on the distinct nodes of each group, in order. Most groups are too small for a batch each."""
-    schema = rows.sparkSession.createDataFrame([], ddl).limit(0).toArrow().schema
-
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        slices = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
-        for _, group in groupby((row for part in slices for row in part.to_pylist()), itemgetter(*keys)):
-            yield from work(list({row["node"]: row for row in group}.values()))
+def _confirm(groups: DataFrame, texts: DataFrame, minhash: MinHash) -> Pinned:
+    """The components of each group, as ``node``, with the larger ``component`` that their full sets link them into."""
+    wanted = pin(groups.distinct().select(F.unhex(F.md5(F.to_json("group"))).alias("group"), F.inline("group")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(results(batches), 1000):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema)
+    def link(group: list[dict]) -> Iterator[tuple]:
+        sets = [minhash.shingles(row["text"]) for row in group]
+        for i, j in minhash.spanning_links(sets, np.array([row["component"] for row in group])):
+            yield group[i]["component"], group[j]["component"]
 
-    return spread(rows, *keys).sortWithinPartitions(*keys, "node").mapInArrow(run, ddl)
+    links = map_groups(lookup_join(texts, wanted, ["node"]), ["group"], link, "a long, b long")
+    return connected_components(pin(links).table)

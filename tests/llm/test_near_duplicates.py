@@ -1,11 +1,12 @@
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from broadsheet.llm import near_duplicates
+from broadsheet.llm import buckets
 from broadsheet.llm.jobs import near_duplicate_report
 from broadsheet.llm.minhash import MinHash
 from broadsheet.llm.near_duplicates import find_near_duplicates
@@ -51,7 +52,7 @@ def test_bit_counts_estimate_similarity_without_bias(bits, shared):
 
 
 def test_tiled_buckets_lose_no_link(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 900)
+    monkeypatch.setattr(buckets, "GROUP_SHINGLES", 900)
     rng = random.Random(4)
     base, boilerplate, chain = prose(rng, 150), prose(rng, 80), [prose(rng, 120)]
     for _ in range(25):
@@ -65,6 +66,18 @@ def test_tiled_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), 5)
 
 
+def test_rare_shingles_keep_linked_sets_together_and_templates_apart(spark):
+    rng = random.Random(17)
+    sets = [set(rng.sample(range(12), rng.randint(7, 12))) | {100 + rng.randrange(60)} for _ in range(150)]
+    sets += [{*range(1000, 1080), *range(2000 + 20 * n, 2015 + 20 * n)} for n in range(100)]
+    rows = [(node, len(own), shingle) for node, own in enumerate(sets) for shingle in own]
+    shingles, placed = spark.createDataFrame(rows, "node long, n_shingles long, shingle long"), defaultdict(set)
+    for bucket, node in buckets.rare_shingle_buckets(shingles, MinHash()).collect():
+        placed[node].add(bucket)
+    linked = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 5 * len(a & b) >= 4 * len(a | b)]
+    assert max(placed) < 150 < len(linked) and all(placed[i] & placed[j] for i, j in linked)
+
+
 def test_the_threshold_is_inclusive_and_odd_texts_are_defined(spark):
     texts = ["a b c d e f g h", "a b c d e f g h i", "1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", None, None, "", " \n"]
     texts += ["Few\twords", "few WORDS", "words few", "É", "é", "a\xa0b", "a b", "long " * 300_000, "long " * 5]
