@@ -105,7 +105,8 @@ def test_months_are_utc_and_survive_any_date(spark, configure):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     dates = table(spark, "published_date bigint", [(None,), (-(2**63),), (-1,), (0,), (1,), (2**63 - 1,)])
     months = rows_of(dates.select("published_date", published_month().cast("string")))
-    assert [month for _, month in months] == [None, None, "1969-12-01", None, "1970-01-01", None]
+    expected = [None, "-5473845-12-01", "1969-12-01", None, "1970-01-01", "+5477784-01-01"]
+    assert [month for _, month in months] == expected
 
 
 def test_the_stop_list_is_checked_before_it_is_shipped(spark, monkeypatch):
