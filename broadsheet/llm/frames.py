@@ -15,9 +15,14 @@ def document_key(*columns: str) -> Column:
     return F.struct("doc_id", *columns, F.xxhash64("text").alias("text_hash"))
 
 
+def nest(rows: DataFrame, key: Column) -> DataFrame:
+    """``row, key``. With the input's columns nested in ``row``, no names can clash."""
+    return rows.select(F.struct("*").alias("row"), key.alias("key"))
+
+
 def attach(rows: DataFrame, key: Column, lookup: Pinned, how: str = "left") -> DataFrame:
-    """Join ``lookup`` by its column ``key``. The input is nested in the column ``row``, so no names can clash."""
-    return lookup_join(rows.select(F.struct("*").alias("row"), key.alias("key")), lookup, ["key"], how)
+    """The nested rows joined with ``lookup`` by its column ``key``."""
+    return lookup_join(nest(rows, key), lookup, ["key"], how)
 
 
 def unnest(attached: DataFrame, **outputs: Column) -> DataFrame:

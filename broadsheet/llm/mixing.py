@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import attach, document_key, repeat_rows, unnest, utf8
-from broadsheet.operators.skew import lookup_join, number_rows
+from broadsheet.llm.frames import attach, document_key, nest, repeat_rows, unnest, utf8
+from broadsheet.operators.skew import lookup_join, number_rows, sliced_join
 from broadsheet.staging import Pinned, pin
 
 
@@ -32,9 +32,9 @@ class Mix:
         return rows.selectExpr("key.doc_id", "key.source", "size", "source_size", "target", copies)
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each row of ``docs``, unchanged, as often as it is taken."""
+        """Each row of ``docs``, unchanged, as often as it is taken. One shuffle blends the sources."""
         units = self.units.select("key", "copies", "repeats")
-        evenly = attach(docs, document_key("source"), units.where("copies >= repeats"), "inner")
+        evenly = sliced_join(nest(docs, document_key("source")), units.table.where("copies >= repeats"), ["key"])
         taken = evenly.selectExpr("row", "copies div repeats AS times")
         uneven = units.where("copies % repeats > 0")
         if not uneven.table.isEmpty():
