@@ -20,6 +20,7 @@ from broadsheet.llm.toxicity import NEUTRAL, ToxicityModel, flag_toxic, language
 from broadsheet.llm.urls import judge_urls
 from broadsheet.staging import stage
 
+ARROW_BATCH_BYTES = 6 << 20
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -32,7 +33,19 @@ URL_RULES = """
         ('com', '/de/', 'block')) AS rules(host, path, verdict)"""
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has a setting of its own.
+
+    Spark's default suits short rows. A batch of documents is ten times as large, and is held several times over.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table of the folder, in a session that is set up for long texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
