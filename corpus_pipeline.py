@@ -7,7 +7,7 @@ columns of ``documents``. Odd rows are treated as the operators' docstrings say.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm.jobs import default_mix, default_packing, read_table
+from broadsheet.llm.jobs import default_mix, default_packing, limit_arrow_batches, read_table
 from broadsheet.llm.language import LanguageModel
 from broadsheet.llm.near_duplicates import find_near_duplicates
 from broadsheet.llm.personal_data import mask_personal_data
@@ -16,26 +16,31 @@ from broadsheet.staging import stage
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language a model, learned from those with a ``lang``, cannot tell."""
+    limit_arrow_batches(spark)
     return LanguageModel.fit(docs).accepted(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
+    limit_arrow_batches(spark)
     return find_near_duplicates(docs).apply(docs)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and let ``n_chars`` follow the new text."""
+    limit_arrow_batches(spark)
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, under its own id, so that the sources reach their weights."""
+    limit_arrow_batches(spark)
     return default_mix(docs).apply(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces in sequences of 2,048 tokens."""
+    limit_arrow_batches(spark)
     return default_packing(docs)
 
 
