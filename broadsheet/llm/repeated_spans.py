@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import attach, let, unnest, utf8
 from broadsheet.llm.suffixes import Runs, anchor_bytes
-from broadsheet.operators.skew import lookup_join, spread, task_count
+from broadsheet.operators.skew import lookup_join, task_count
 from broadsheet.staging import pin
 
 MAX_BUCKETS = 1 << 20
 
 _SAMPLES_PER_BUCKET = 32
-_CHUNK_BYTES = 8 << 20
+_BUCKETS_PER_TASK = 8
+_CHUNK_BYTES = 6 << 20
 _SEGMENT_BYTES = 1 << 16
-_WINDOWS_AT_ONCE = 400_000
+_WINDOWS_AT_ONCE = 150_000
 _SPAN = "doc_id long, variant long, start long, end long"
 
 
@@ -45,18 +46,21 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int =
     texts = texts.where(f"doc_id IS NOT NULL AND length(text) >= {length}")
 
     splitters = docs.sparkSession.sparkContext.broadcast(_splitters(texts, length, bucket_bytes))
+    tasks = max(task_count(docs), len(splitters.value) // _BUCKETS_PER_TASK)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, length):
             buckets, parcels = zip(*_deal(Runs.of(chunk, length), splitters.value))
-            yield pa.record_batch({"bucket": pa.array(buckets, pa.int64()), "parcel": pa.array(parcels, pa.binary())})
+            yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
 
     def judge(parcels: pa.Table) -> pa.Table:
         runs, bucket = Runs.unpack(parcels["parcel"].to_pylist(), length), parcels["bucket"][0].as_py()
         repeats = [runs] if bucket < 0 else _repeats(runs, splitters.value[max(bucket - 1, 0) : bucket])
         return pa.concat_tables(pa.table(part.spans()) for part in repeats)
 
-    dealt = spread(texts.mapInArrow(deal, "bucket long, parcel binary"), "bucket")
+    # A rerun task must form the same chunks as before, whatever the order in which its rows come.
+    parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(deal, "bucket int, parcel binary")
+    dealt = parcels.repartitionById(tasks, "bucket")
     removals = pin(_merged(dealt.groupBy("bucket").applyInArrow(judge, _SPAN)))
     joined = lookup_join(rows, removals, ["doc_id", "variant"], "left")
     removed = F.coalesce("removed", F.array())
