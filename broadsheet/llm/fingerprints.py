@@ -1,6 +1,7 @@
 """I-Match fingerprints (Chowdhury et al. 2002) with randomised lexicons (Kołcz et al. 2004). Built-ins only."""
 
 import math
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,8 @@ from broadsheet.staging import Pinned, pin
 
 # Terms in at most a fifth and at least a five-hundredth of the documents.
 IDF_BAND = (math.log(5), math.log(500))
-# The share of the lexicon in each random subset, from all of it down to a thousandth.
-SHARES = tuple(0.5 ** (step / 5) for step in range(51))
+# How often the lexicon is halved for each random subset: all of it, then five subsets of each size down to 1/1024.
+HALVINGS = (0, *sorted(5 * list(range(1, 11))))
 MIN_TERMS = 5
 
 
@@ -30,14 +31,14 @@ def fingerprint_documents(
     docs: DataFrame,
     lexicon: Pinned,
     keys: Sequence[str] = ("doc_id",),
-    shares: Sequence[float] = SHARES,
+    halvings: Sequence[int] = HALVINGS,
     min_terms: int = MIN_TERMS,
 ) -> DataFrame:
     """``keys`` and ``fingerprint``, once for each distinct combination of the keys, which may be null, and ``text``.
 
-    A fingerprint is one hash for each of ``shares``, joined by colons: that of the text's sorted distinct terms within
-    a random subset of the lexicon, or a blank if it has none. Share 1 gives the classic I-Match signature, which
-    survives reordering and changes to very common or rare words. Smaller shares survive ever larger edits.
+    A fingerprint is one hash for each of ``halvings``, joined by colons: that of the text's sorted distinct terms
+    within a random subset of the lexicon, or a blank if it has none. The whole lexicon gives the classic I-Match
+    signature, which survives reordering and changes to very common or rare words. Smaller subsets survive larger edits.
 
     Fewer than ``min_terms`` lexicon terms are too few to tell texts apart. Such a text, also a null or empty one, has
     just the hash of all its characters, and so matches only its exact copies.
@@ -50,12 +51,7 @@ def fingerprint_documents(
     # Each text's first row stays whatever it holds, so that a text without lexicon terms is not lost.
     kept = marked.where("listed IS NOT NULL OR coalesce(place, 0) = 0").groupBy("text_hash", *slots)
     grouped = kept.agg(F.sort_array(F.collect_set("listed")).alias("terms"))
-
-    def subset_hash(share: Column, k: Column) -> Column:
-        hashed = F.xxhash64(F.filter("terms", lambda term: F.xxhash64(term, k) <= (share - 0.5) * 2.0**64))
-        return F.replace(F.hex(hashed), F.hex(F.xxhash64(F.array().cast("array<long>"))))
-
-    hashes = F.array_join(F.transform(F.lit(list(shares)), subset_hash), ":")
+    hashes = F.concat_ws(":", *(_subset_hash(number, own) for number, own in enumerate(halvings)))
     fingerprint = F.when(F.size("terms") >= min_terms, hashes).otherwise(F.hex("text_hash"))
     return grouped.select(*slots, fingerprint).toDF(*keys, "fingerprint")
 
@@ -67,6 +63,14 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(F.filter(equal, lambda same: same)) / F.size(F.array_compact(equal))
 
 
+def _subset_hash(number: int, halvings: int) -> Column:
+    """Terms are hashes, so fixing one randomly chosen bit of them halves the lexicon at random."""
+    draw = random.Random(number)
+    mask = sum(1 << bit for bit in sorted(range(63), key=lambda _: draw.random())[:halvings])
+    members = f"filter(terms, term -> (term & {mask}L) = {mask & draw.getrandbits(63)}L)"
+    return F.expr(f"replace(hex(xxhash64({members})), hex(xxhash64(cast(array() AS array<long>))))")
+
+
 def _terms(text: Column) -> Column:
     """The distinct terms of a text, as 64-bit hashes."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.llm.fingerprints import SHARES, build_lexicon, fingerprint_documents, likeness
+from broadsheet.llm.fingerprints import HALVINGS, build_lexicon, fingerprint_documents, likeness
 from tests.llm.support import documents, uses_python, with_clashing_columns
 
 BAND = (math.log(2), math.log(50))
@@ -50,8 +50,8 @@ def test_mean_likeness_is_what_random_subsets_predict(spark, replaced):
     pairs = spark.createDataFrame(list(zip(found, found[200:])), "a string, b string")
 
     def predicted(a: set, b: set) -> float:
-        agreeing, blank = (sum((1 - share) ** len(part) for share in SHARES) for part in (a ^ b, a | b))
-        return (agreeing - blank) / (len(SHARES) - blank)
+        agreeing, blank = (sum((1 - 0.5**n) ** len(part) for n in HALVINGS) for part in (a ^ b, a | b))
+        return (agreeing - blank) / (len(HALVINGS) - blank)
 
     expected = sum(predicted(set(a), set(b)) for a, b in zip(terms, twins)) / len(twins)
     assert pairs.agg(F.avg(likeness("a", "b"))).first()[0] == pytest.approx(expected, abs=0.02)
