@@ -1,5 +1,7 @@
 """Quality filtering: fixed rules, then robust multivariate outliers for each language and source. Built-ins only."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,30 +83,39 @@ def _line_counts(lines: Column) -> Column:
 
 
 def _word_counts(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " "))
-    return F.struct(
-        F.size(words).alias("n_words"),
-        F.length(F.array_join(words, "")).alias("word_chars"),
-        F.when(F.size(words) > WINDOW_WORDS, let(windows, _repeated_words)).otherwise(0).alias("n_repeat_words"),
-    )
+    repeated = F.when(F.size(words) > WINDOW_WORDS, let(_repeated_starts(words), _covered_words)).otherwise(0)
+    chars = F.length(F.array_join(words, ""))
+    return F.struct(F.size(words).alias("n_words"), chars.alias("word_chars"), repeated.alias("n_repeat_words"))
+
+
+def _repeated_starts(words: Column) -> Column:
+    """Where the repeated windows start, in order. Sorted hashes name the suspects, and their sorted texts decide."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + i] for i in range(WINDOW_WORDS)]
+
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
+
+    def text_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hash_and_start)
+    suspects = F.transform(_twinned(hashed, lambda packed: F.shiftright(packed, 32)), text_and_start)
+    return F.sort_array(_twinned(suspects, lambda suspect: suspect["text"])["start"])
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Sorting brings equal windows together; each repeated one then adds the words up to the next, at most its own."""
+def _twinned(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Values must sort by their key first."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def twinned(entry: Column, i: Column) -> Column:
-            return (entry["window"] == F.get(ordered, i - 1)["window"]) | (
-                entry["window"] == F.get(ordered, i + 1)["window"]
-            )
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, i: key(value).isin(*(key(F.get(ordered, i + step)) for step in (-1, 1))))
 
-        return F.sort_array(F.filter(ordered, twinned)["start"])
+    return let(F.sort_array(values), beside_a_twin)
 
-    def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(WINDOW_WORDS)))
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+def _covered_words(starts: Column) -> Column:
+    """Each window adds the words up to the next one's start, at most its own."""
+    added = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(WINDOW_WORDS)))
+    return F.aggregate(added, F.lit(0), lambda total, words: total + words)
