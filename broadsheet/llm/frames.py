@@ -50,5 +50,10 @@ def strings(texts: pa.Array) -> Iterator[str]:
 
 
 def utf8(texts: pa.Array) -> Iterator[bytes]:
-    """The bytes of the texts one at a time, null as empty."""
-    return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+    """The bytes of a batch of texts one at a time, null as empty.
+
+    Workers outlive their tasks, and allocators keep what was freed. So the end of a batch returns that to the system.
+    """
+    yield from (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()

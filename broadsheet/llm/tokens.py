@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from broadsheet.llm.frames import strings, utf8
 
 ID_BYTES = 4
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 12 << 20
 
 _SLICE_BYTES = 8 << 20
 # Latin letters that are in normal form and whose case is folded alike everywhere, and the marks that may end a word.
@@ -57,8 +57,6 @@ class Encoder:
         cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(texts)) // _SLICE_BYTES)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(texts)]):
             yield from utf8(self._from_words(texts[start:end].cast(pa.string())))
-            # Arrow would keep the freed working memory for as long as the worker lives.
-            pa.default_memory_pool().release_unused()
 
     def _from_words(self, texts: pa.Array) -> pa.Array:
         lists = pc.ascii_split_whitespace(texts)
