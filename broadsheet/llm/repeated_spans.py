@@ -63,8 +63,9 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int =
     dealt = parcels.repartitionById(tasks, "bucket")
     removals = pin(_merged(dealt.groupBy("bucket").applyInArrow(judge, _SPAN)))
     joined = lookup_join(rows, removals, ["doc_id", "variant"], "left")
-    removed = F.coalesce("removed", F.array())
-    remaining = let(F.expr("binary(coalesce(row.text, ''))"), lambda text: _without(text, removed))
+    starts, ends = F.coalesce("starts", F.array()), F.coalesce("ends", F.array())
+    removed = F.arrays_zip(starts, ends).cast("array<struct<start: long, end: long>>")
+    remaining = let(F.expr("binary(coalesce(row.text, ''))"), lambda text: _without(text, starts, ends))
     return unnest(joined, removed=removed, remaining=remaining)
 
 
@@ -165,19 +166,19 @@ def _grouped(labels: np.ndarray) -> list[np.ndarray]:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """``doc_id, variant, removed``. A span opens a range if no earlier one reaches it, and so closes the one before."""
+    """Each text's ``starts`` and ``ends``. A span that no earlier one reaches opens a range and closes the last."""
     earlier = Window.partitionBy("doc_id", "variant").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     marked = spans.withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(-1)))
     edges = marked.groupBy("doc_id", "variant").agg(
         F.expr("sort_array(collect_list(if(start > reach, struct(start, reach), NULL))) AS opens"),
         F.max("end").alias("last"),
     )
-    ranges = "transform(opens, (open, i) -> struct(open.start, coalesce(get(opens, i + 1).reach, last) AS end))"
-    return edges.selectExpr("doc_id", "variant", f"{ranges} AS removed")
+    ends = F.expr("transform(opens, (open, i) -> int(coalesce(get(opens, i + 1).reach, last))) AS ends")
+    return edges.select("doc_id", "variant", F.col("opens.start").cast("array<int>").alias("starts"), ends)
 
 
-def _without(text: Column, removed: Column) -> Column:
+def _without(text: Column, starts: Column, ends: Column) -> Column:
     """The bytes between the ranges. Casts between binary and string keep the bytes, and only strings can be joined."""
-    starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.length(text).cast("long"))
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int")))
+    gaps = F.array_prepend(ends, 0), F.array_append(starts, F.length(text))
+    parts = F.zip_with(*gaps, lambda first, end: F.substring(text, first + 1, end - first))
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
