@@ -7,12 +7,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.staging import SLICE_ROWS, Pinned, pin, setting, stage
+from broadsheet.staging import BROADCAST_BYTES, SLICE_ROWS, Pinned, pin, setting, stage
 
 # A slice holds at least this fraction of the rows, so no more keys than this can need splitting.
 _MAX_HOT_KEYS = 20_000
 # ``monotonically_increasing_id`` keeps the partition number above this many bits.
 _ROW_BITS = 33
+# A key sets four bits in one 64-bit word of a Bloom filter, and a word travels with its 64-bit number. With the fewest
+# keys to a word about 0.5% of all other keys pass, and with the most about half.
+_FILTER_MASK = " | ".join(f"shiftleft(1L, int(shiftright(_key, {shift}) & 63))" for shift in (40, 46, 52, 58))
+_FILTER_WORD_BYTES = 16
+_FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 28
 
 
 def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +30,29 @@ def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str =
     return sliced_join(facts, lookup.table, on, how)
 
 
+def sparse_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup_join`` for wide facts, such as texts, of which many have no partner.
+
+    A lookup that is too large to broadcast sends a Bloom filter of its keys instead, within the same size limit. Only
+    the facts that pass it are shuffled; ``left`` and ``left_anti`` get the others from one more scan. With too many
+    keys for a useful filter of that size, all facts are shuffled. The result is the same in each case.
+    """
+    room = setting(facts.sparkSession, BROADCAST_BYTES) // _FILTER_WORD_BYTES
+    if lookup.is_small or lookup.rows > room * _MOST_KEYS_PER_WORD:
+        return lookup_join(facts, lookup, on, how)
+    key = _key_hash(facts, on)
+    word = F.pmod("_key", F.lit(min(room, lookup.rows // _FEWEST_KEYS_PER_WORD + 1))).alias("_word")
+    words = pin(lookup.table.select(key).groupBy(word).agg(F.expr(f"bit_or({_FILTER_MASK}) AS _bits")))
+    probed = facts.select("*", key).select("*", word).join(F.broadcast(words.table), "_word", "left")
+    passes = F.expr(f"(~coalesce(_bits, 0L) & ({_FILTER_MASK})) = 0")
+    suspects, others = (probed.where(side).drop("_word", "_key", "_bits") for side in (passes, ~passes))
+    joined = sliced_join(suspects, lookup.table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    blanks = {part.name: F.lit(None).cast(part.dataType) for part in joined.schema if part.name not in facts.columns}
+    return joined.unionByName(others.withColumns(blanks))
+
+
 def sliced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join that no key can overload. Both sides are read twice.
 
@@ -32,7 +60,7 @@ def sliced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     keys that can yield nothing are not shuffled.
     """
     table = lookup.select(*on).distinct() if how in ("left_semi", "left_anti") else lookup
-    key = F.xxhash64(*(F.col(name).cast(dict(facts.dtypes)[name]) for name in on)).alias("_key")
+    key = _key_hash(facts, on)
     hot = _hot_keys(facts.select(key), table.select(key))
     slices = F.coalesce("_slices", F.lit(1))
 
@@ -49,6 +77,11 @@ def sliced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return left.join(right.hint("merge"), [*on, "_slice"], how).drop("_slice")
 
 
+def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
+    """``_key``, which both sides compute in the types of the facts."""
+    return F.xxhash64(*(F.col(name).cast(dict(facts.dtypes)[name]) for name in on)).alias("_key")
+
+
 def _hot_keys(fact_keys: DataFrame, lookup_keys: DataFrame) -> DataFrame:
     """``_key, _slices, _matched`` for the keys, at most ``_MAX_HOT_KEYS``, that would fill more than one slice."""
     both = fact_keys.selectExpr("_key", "1 AS fact").union(lookup_keys.selectExpr("_key", "0"))

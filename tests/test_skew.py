@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.operators.skew import first_rows, lookup_join, number_rows
+from broadsheet.operators import skew
+from broadsheet.operators.skew import first_rows, lookup_join, number_rows, sparse_join
 from broadsheet.staging import pin
 from tests.support.rows import rows_of, table
 
@@ -32,6 +33,23 @@ def test_a_salted_join_spreads_the_hot_key(facts, lookup, as_if_large):
     assert max(count for _, count in rows_of(joined.groupBy("task").count())) < 250
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one_though_its_filter_is_full(spark, facts, lookup, configure, how):
+    configure("spark.broadsheet.broadcastBytes", 16)
+    lookup = lookup.union(spark.range(23).selectExpr("concat('unused', id)", "int(id)"))
+    joined, plain = sparse_join(facts, pin(lookup), ["key"], how), facts.join(lookup, "key", how)
+    assert joined.dtypes == plain.dtypes and rows_of(joined) == rows_of(plain)
+
+
+@pytest.mark.parametrize("limit, fewest, most", [(4000, 1000, 1300), (100, 20_000, 20_000)])
+def test_a_sparse_join_shuffles_few_strangers_if_its_filter_fits(spark, configure, monkeypatch, limit, fewest, most):
+    configure("spark.broadsheet.broadcastBytes", limit)
+    monkeypatch.setattr(skew, "sliced_join", lambda shuffled, *_: shuffled)
+    wanted = pin(spark.range(0, 20_000, 20).selectExpr("int(id) AS id"))
+    shuffled = {key for (key,) in sparse_join(spark.range(20_000), wanted, ["id"]).collect()}
+    assert shuffled >= set(range(0, 20_000, 20)) and fewest <= len(shuffled) <= most
+
+
 def test_rows_are_numbered_across_partitions(facts):
     keyed = facts.where("key IS NOT NULL")
     seen, expected = {}, []
