@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import sparse_join
 from broadsheet.staging import Pinned
 
 
@@ -21,8 +21,8 @@ def nest(rows: DataFrame, key: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, key: Column, lookup: Pinned, how: str = "left") -> DataFrame:
-    """The nested rows joined with ``lookup`` by its column ``key``."""
-    return lookup_join(nest(rows, key), lookup, ["key"], how)
+    """The nested rows joined with ``lookup`` by its column ``key``, moving as few of them as it can."""
+    return sparse_join(nest(rows, key), lookup, ["key"], how)
 
 
 def unnest(attached: DataFrame, **outputs: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import attach, let, unnest, utf8
 from broadsheet.llm.suffixes import Runs, anchor_bytes
-from broadsheet.operators.skew import lookup_join, task_count
+from broadsheet.operators.skew import sparse_join, task_count
 from broadsheet.staging import pin
 
 MAX_BUCKETS = 1 << 20
@@ -62,7 +62,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int =
     parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(deal, "bucket int, parcel binary")
     dealt = parcels.repartitionById(tasks, "bucket")
     removals = pin(_merged(dealt.groupBy("bucket").applyInArrow(judge, _SPAN)))
-    joined = lookup_join(rows, removals, ["doc_id", "variant"], "left")
+    joined = sparse_join(rows, removals, ["doc_id", "variant"], "left")
     starts, ends = F.coalesce("starts", F.array()), F.coalesce("ends", F.array())
     removed = F.arrays_zip(starts, ends).cast("array<struct<start: long, end: long>>")
     remaining = let(F.expr("binary(coalesce(row.text, ''))"), lambda text: _without(text, starts, ends))
