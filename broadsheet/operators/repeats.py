@@ -2,8 +2,9 @@
 
 Items are ``id, author, title, time``. They are first reduced to cells: the items with one author and one title in one
 period. A cell is compared once however many copies it holds, and only with its author's cells in the same and the
-neighbouring periods. Where those are many they are cut into tiles that different tasks screen, and only suspects leave
-a tile. No pair is missed, none is screened twice, and none is screened if its times rule it out.
+neighbouring periods. Where those are many they are cut by title length and time into tiles that different tasks screen.
+Two tiles meet only if their lengths and times allow a pair, and only suspects leave a meeting. No pair is missed, none
+is screened twice, and none is screened if its times rule it out.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.text import period_number
 from broadsheet.functions.titles import NEAR, suspects_among, title_distance
 from broadsheet.operators.skew import lookup_join
-from broadsheet.operators.tiles import tile_meetings
+from broadsheet.operators.tiles import sorted_tile_meetings
 from broadsheet.staging import Pinned, pin
 
 TILE_SIZE = 256
@@ -47,7 +48,7 @@ def near_cells(items: DataFrame, span: int, threshold: float = NEAR, new: str |
         "own",
         "struct(cell, title, level, offset, wanted) AS member",
     )
-    tiles = tile_meetings(members.where("member.wanted OR NOT own"), ["author", "period", "offset"], TILE_SIZE)
+    tiles = _meetings(members.where("member.wanted OR NOT own"), threshold)
     screened = suspects_among("owns.title", "others.title", threshold, only=("owns.level", "others.level"))
     suspects = tiles.withColumn("suspects", screened).selectExpr(
         """inline_outer(flatten(transform(suspects, (places, place) ->
@@ -66,3 +67,18 @@ def partners_by_cell(others: DataFrame, cell_pairs: DataFrame, *fields: str) ->
     """
     items = others.select(F.col("cell").alias("other_cell"), F.struct("time", "id", *fields).alias("other"))
     return pin(lookup_join(items, pin(cell_pairs), ["other_cell"]).drop("other_cell"))
+
+
+def _meetings(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of tiles in which some mark reaches some bar, and some lengths differ by less than the threshold."""
+    length, level = F.length("member.title"), F.col("member.level")
+    summary = F.struct(
+        F.min(length).alias("shortest"),
+        F.max(length).alias("longest"),
+        F.min(level).alias("lowest"),
+        F.max(level).alias("highest"),
+    )
+    gaps = (f"({a}.shortest - {b}.longest) / {a}.shortest" for a, b in [("owns", "others"), ("others", "owns")])
+    may_meet = (F.greatest(*map(F.expr, gaps)) < threshold) & F.expr("others.highest >= owns.lowest")
+    order = [F.floor(F.log2(length)), level, F.col("member.cell")]
+    return sorted_tile_meetings(members, ["author", "period", "offset"], TILE_SIZE, order, summary, may_meet)

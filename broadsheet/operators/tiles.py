@@ -1,24 +1,20 @@
-"""Meetings between the two sides of a block, in lists of bounded length however large the block is."""
+"""Meetings between the two sides of a block, in lists of bounded length however large the block is.
+
+Members are rows with the ``block`` columns, a ``member`` of any type, and whether it is on the ``own`` side.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.skew import lookup_join, spread
+from broadsheet.operators.skew import lookup_join, number_rows, spread
 from broadsheet.staging import pin
 
 
 def tile_meetings(members: DataFrame, block: Sequence[str], size: int) -> DataFrame:
-    """``owns, others``: lists of about ``size``, in which each own member meets each other one of its block once.
-
-    ``members`` has the ``block`` columns, a ``member`` of any type, and whether it is on the ``own`` side.
-    """
-    sizes = members.groupBy(*block).agg(
-        F.ceil(F.count_if("own") / size).alias("own_tiles"),
-        F.ceil(F.count_if(~F.col("own")) / size).alias("other_tiles"),
-    )
-    crowded = pin(sizes.where("own_tiles > 1 OR other_tiles > 1"))
+    """``owns, others``: lists of about ``size``, in which each own member meets each other one of its block once."""
+    crowded = pin(_crowded_blocks(members, block, size))
     tiled = lookup_join(members, crowded, block, "left").fillna(1, ["own_tiles", "other_tiles"])
     # A member lies in one tile of its side and goes to that tile's meeting with each tile of the other side.
     visits = tiled.where("own_tiles > 0 AND other_tiles > 0").selectExpr(
@@ -29,6 +25,43 @@ def tile_meetings(members: DataFrame, block: Sequence[str], size: int) -> DataFr
         "explode(sequence(0, if(own, other_tiles, own_tiles) - 1)) AS partner",
     )
     meetings = visits.selectExpr(*block, "member", "own", "if(own, tile, partner) AS i", "if(own, partner, tile) AS j")
+    return _lists(meetings, block)
+
+
+def sorted_tile_meetings(
+    members: DataFrame, block: Sequence[str], size: int, order: Sequence[Column], summary: Column, may_meet: Column
+) -> DataFrame:
+    """``tile_meetings`` without those that can yield nothing. Lists hold at most ``size``; blocks must not be null.
+
+    Each side of a large block is cut in ``order``. The aggregate ``summary`` describes a tile, and two tiles meet only
+    if ``may_meet`` holds for their summaries, named ``owns`` and ``others``. A skipped meeting moves no member.
+    """
+    crowded = pin(_crowded_blocks(members, block, size))
+    whole = members.selectExpr(*block, "member", "own", "0L AS i", "0L AS j")
+    if not crowded.rows:
+        return _lists(whole, block)
+
+    side = [*block, "own"]
+    large = lookup_join(members, crowded.where("own_tiles > 0 AND other_tiles > 0"), block, "left_semi")
+    tiled = number_rows(large, side, order, "place").withColumn("tile", F.expr(f"(place - 1) div {size:d}"))
+    tiles = pin(tiled.groupBy(*side, "tile").agg(summary.alias("summary")))
+    owns = spread(tiles.table.where("own").selectExpr(*block, "tile AS i", "summary AS owns"), *block, "i")
+    others = tiles.where("NOT own").select(*block, F.col("tile").alias("j"), F.col("summary").alias("others"))
+    pairs = lookup_join(owns, others, block).where(may_meet)
+    schedule = pin(pairs.selectExpr(*block, "i", "j", "stack(2, true, i, false, j) AS (own, tile)"))
+    visits = lookup_join(spread(tiled, *side, "tile"), schedule, [*side, "tile"])
+    return _lists(lookup_join(whole, crowded, block, "left_anti").unionByName(visits.select(whole.columns)), block)
+
+
+def _crowded_blocks(members: DataFrame, block: Sequence[str], size: int) -> DataFrame:
+    sizes = members.groupBy(*block).agg(
+        F.ceil(F.count_if("own") / size).alias("own_tiles"),
+        F.ceil(F.count_if(~F.col("own")) / size).alias("other_tiles"),
+    )
+    return sizes.where("own_tiles > 1 OR other_tiles > 1")
+
+
+def _lists(meetings: DataFrame, block: Sequence[str]) -> DataFrame:
     sides = ("collect_list(member) FILTER (WHERE own) AS owns", "collect_list(member) FILTER (WHERE NOT own) AS others")
     lists = spread(meetings, *block, "i", "j").groupBy(*block, "i", "j").agg(*map(F.expr, sides))
     return lists.where("size(owns) > 0 AND size(others) > 0").select("owns", "others")

@@ -68,6 +68,20 @@ def test_a_long_chain_keeps_one_article_a_day(spark):
     assert sorted(int(row.docid) for row in kept.collect()) == list(range(1, 30_001, 25))
 
 
+def test_tiles_that_times_or_lengths_keep_apart_do_not_meet(spark, monkeypatch):
+    rng, meet, meetings = random.Random(8), repeats.sorted_tile_meetings, []
+    monkeypatch.setattr(repeats, "TILE_SIZE", 5)
+    monkeypatch.setattr(repeats, "sorted_tile_meetings", lambda *call: meetings.append(meet(*call)) or meetings[-1])
+    titles = ["".join(rng.choices("ab", k=rng.choice([3, 4, 7, 8, 15, 40]))) for _ in range(200)]
+    times = sorted(rng.sample(range(1, 2 * DAY_MS), len(titles)))
+    rows = [article(f"{n:03}", title, author="wire", published_date=times[n]) for n, title in enumerate(titles)]
+    close = [(a, b) for a, b in combinations(rows, 2) if b["published_date"] - a["published_date"] <= DAY_MS]
+    found = rows_of(Stories(articles(spark, *rows)).pairs(), "earlier_docid", "later_docid")
+    assert found == [(a["id"], b["id"]) for a, b in close if is_near(a["title"], b["title"])]
+    sizes = rows_of(meetings[0].selectExpr("size(owns)", "size(others)"))
+    assert max(map(max, sizes)) == 5 and sum(a * b for a, b in sizes) < len(close)
+
+
 def test_only_titles_whose_mark_reaches_the_bar_are_screened(spark):
     lists = spark.sql("SELECT array('same', 'same', 'same') AS titles, array(1, 2, 3) AS levels")
     screened = lists.select(suspects_among("titles", "titles", only=("levels", "levels")))
