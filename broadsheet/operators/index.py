@@ -57,9 +57,9 @@ class InvertedIndex:
         with store.commit(0) as commit:
             counted = stage(count_terms(articles, analyzer, lead_text(paragraphs), positions=positions), "documents")
             corpus = Corpus.of_counts(counted)
-            buckets = max(corpus.total_terms // _POSTINGS_PER_FILE // _files_per_bucket(corpus.n_docs), _MIN_BUCKETS)
+            buckets = _bucket_count(corpus.n_docs, corpus.total_terms)
             _document_table(store).write(commit, as_archived(_without_positions(counted)))
-            _write_postings(commit, counted, corpus.n_docs, buckets)
+            _write_postings(commit, postings_of(counted), corpus.n_docs, buckets)
             _write_terms(commit, term_totals(corpus.postings), buckets)
             commit.facts = {
                 "n_docs": corpus.n_docs,
@@ -136,11 +136,26 @@ class InvertedIndex:
             return
         with self._store.commit() as commit:
             self._documents.write(commit, _without_positions(counted))
-            _write_postings(commit, counted, n_added, facts["buckets"])
+            _write_postings(commit, postings_of(counted), n_added, facts["buckets"])
             _write_terms(commit, summed_term_totals(term_differences(counted, replaced(counted))), facts["buckets"])
             commit.facts = facts | revised_totals(facts, counted, replaced(counted))
         self._facts = commit.facts
 
+    def compact(self, path: str) -> "InvertedIndex":
+        """A copy at a new ``path`` that is laid out as if just built, though no article is read or analysed.
+
+        Every update adds files to each lookup and leaves replaced postings behind. The copy has neither, and has as
+        many buckets as its present size calls for. It remembers versions, so old deliveries are still skipped.
+        """
+        store, n_docs = Store(self._store.spark, path), self._facts["n_docs"]
+        buckets = _bucket_count(n_docs, self._facts["total_terms"])
+        with store.commit(0) as commit:
+            _document_table(store).write(commit, stage(self._documents.snapshot(), "documents"))
+            _write_postings(commit, self.postings(), n_docs, buckets)
+            _write_terms(commit, self.terms(), buckets)
+            commit.facts = self._facts | {"buckets": buckets}
+        return InvertedIndex(store.spark, path)
+
     def term_changes(self) -> DataFrame:
         """``term, df, cf, df_change, cf_change`` for every term held now or when first built; cf counts occurrences."""
         built = self._store.read_folders(self._store.parts("terms")[:1], _TERMS)
@@ -197,13 +212,17 @@ def _bucket(buckets: int) -> Column:
     return F.expr(f"int(crc32(term) % {buckets:d}) AS bucket")
 
 
+def _bucket_count(n_docs: int, total_terms: int) -> int:
+    return max(total_terms // _POSTINGS_PER_FILE // _files_per_bucket(n_docs), _MIN_BUCKETS)
+
+
 def _files_per_bucket(n_docs: int) -> int:
     return n_docs // _POSTINGS_PER_FILE + 1
 
 
-def _write_postings(commit: Commit, documents: DataFrame, n_docs: int, buckets: int) -> None:
+def _write_postings(commit: Commit, postings: DataFrame, n_docs: int, buckets: int) -> None:
     files = _files_per_bucket(n_docs)
-    postings = postings_of(documents).select("*", F.lit(commit.number).alias("commit"), _bucket(buckets))
+    postings = postings.select("*", F.lit(commit.number).alias("commit"), _bucket(buckets))
     dealt = postings.repartitionById(buckets * files, F.expr(f"bucket * {files:d} + pmod(hash(docid), {files:d})"))
     commit.write("postings", dealt.sortWithinPartitions("bucket", "term"), ["bucket"])
 

@@ -42,6 +42,14 @@ class Archive:
             self._table.write(commit, rows)
             deliveries.add_to_quarantine(self._store, commit)
 
+    def compact(self, path: str) -> "Archive":
+        """A copy at a new ``path`` without replaced versions. It takes further merges just as this archive would."""
+        copy = Archive(self._store.spark, path)
+        with copy._store.commit(0) as commit:
+            copy._table.write(commit, self._table.snapshot())
+            commit.write("quarantine", self.quarantined())
+        return copy
+
     def articles(self) -> DataFrame:
         """The articles, with ``change`` (``kept``, ``updated`` or ``inserted``) and the ``delivery_id`` used."""
         return self._table.rows().select(F.col("docid").alias("id"), *ARTICLE_FIELDS, "change", "delivery_id")

@@ -53,6 +53,14 @@ class VersionedTable:
             self._replaced = (commits, pin(revisions.selectExpr("docid", "replaces AS commit")))
         return lookup_join(rows, self._replaced[1], ["docid", "commit"], "left_anti")
 
+    def snapshot(self) -> DataFrame:
+        """The live rows with their remembered columns, replacing nothing: the first rows of a table without history."""
+        rows = self.rows().withColumn("replaces", F.lit(None).cast("int"))
+        if missing := [name for name in StructType.fromDDL(self._entry_schema).names if name not in rows.columns]:
+            entries = self.store.read_folders(self._current_directory(), self._entry_schema)
+            return rows.join(entries.select("docid", "commit", *missing).hint("merge"), ["docid", "commit"])
+        return rows
+
     def newer(self, arrivals: DataFrame) -> DataFrame:
         """The ``arrivals``, one per ``id``, that are new or beat the stored version.
 
@@ -68,7 +76,7 @@ class VersionedTable:
 
     def entries(self, ids: Pinned) -> DataFrame:
         """The directory's entry for each stored ``docid`` of ``ids``. Only the shards that could hold one are read."""
-        shards = self.store.partitions(self._directory_parts(len(self.store.parts(self._directory)) - 1))
+        shards = self.store.partitions(self._current_directory())
         counts = {int(name.partition("of")[2]) for name, _ in shards}
         if counts - {1}:
             names = ids.table.selectExpr(f"explode(array({', '.join(map(_shard_name, counts))}))").distinct()
@@ -96,6 +104,9 @@ class VersionedTable:
         commit.write(self._directory, placed.repartition("shard"), ["shard"])
         return stored
 
+    def _current_directory(self) -> Sequence[str]:
+        return self._directory_parts(len(self.store.parts(self._directory)) - 1)
+
     def _directory_parts(self, number: int) -> Sequence[str]:
         """The parts that made up the directory after the write of this number, counted from 0.
 
