@@ -21,6 +21,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
 
     A URL is expanded into its host suffixes and path prefixes, but only in the shapes that some rule has. These meet
     the rules in an equi-join on the first ``prefix_bytes`` (1 to 7) of their SHA-256, and the full digest confirms.
+    URLs that agree as far as any rule reaches share one decision, so a few short rules decide a whole site at once.
 
     The host is taken as written, with any port, and only A-Z are lower-cased. A null URL, or one without ``://``, has
     an empty host and path. Repeated pages stay. Repeated rules count once, a rule's null path is empty, and a rule
@@ -31,7 +32,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     listed = pin(_hashed_rules(rules, prefix_bytes))
     shapes = listed.table.agg(F.collect_set("shape")).scalar()
 
-    parsed = pages.select(_host_and_path(F.col("url")).alias("key"), shapes.alias("shapes"))
+    reach = listed.table.agg(F.max("shape.labels"), F.max("shape.path_chars")).first()
+    key = _decisive_part(F.col("url"), *(most or 0 for most in reach))
+    parsed = pages.select(key.alias("key"), shapes.alias("shapes"))
     host, path = F.col("key.host"), F.col("key.path")
     expanded = parsed.select("key", F.inline("shapes")).where(F.length(path) >= F.col("path_chars"))
     digest = _digest(F.expr("substring_index(key.host, '.', -labels)"), F.left(path, "path_chars"))
@@ -40,7 +43,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     candidates = lookup_join(expressions.withColumn("prefix", _prefix("digest", prefix_bytes)), listed, ["prefix"])
     precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     winners = candidates.where("digest = rule_digest").groupBy("key").agg(F.max(precedence).alias("winner"))
-    judged = attach(pages, _host_and_path(F.col("url")), pin(winners.select("key", "winner.rule", "winner.verdict")))
+    judged = attach(pages, key, pin(winners.select("key", "winner.rule", "winner.verdict")))
+    host, path = _host_and_path(F.col("row.url"))
     return unnest(judged, host=host, path=path, rule=F.col("rule"), verdict=F.coalesce("verdict", F.lit(default)))
 
 
@@ -55,9 +59,15 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     return hashed.distinct().withColumn("prefix", _prefix("rule_digest", prefix_bytes))
 
 
-def _host_and_path(url: Column) -> Column:
+def _host_and_path(url: Column) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    return F.struct(_ascii_lower(host).alias("host"), path.alias("path"))
+    return _ascii_lower(host), path
+
+
+def _decisive_part(url: Column, labels: int, path_chars: int) -> Column:
+    """The end of the ``host`` and the start of the ``path``: all that rules of at most this reach can tell apart."""
+    host, path = _host_and_path(url)
+    return F.struct(F.substring_index(host, ".", -labels).alias("host"), F.substring(path, 1, path_chars).alias("path"))
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from broadsheet.llm.jobs import URL_RULES, url_report
 from broadsheet.llm.urls import judge_urls
 from tests.llm.support import kept_clashing_columns, uses_python, with_clashing_columns
+from tests.support.plans import shuffles
 
 RULES = "host string, path string, verdict string"
 
@@ -52,6 +53,14 @@ def test_colliding_hash_prefixes_and_odd_urls(spark, request, large):
     assert judged(spark, urls, rules, prefix_bytes=1) == [brute_force(url, rules) for url in urls]
 
 
+def test_pages_that_the_rules_cannot_tell_apart_are_not_shuffled(spark, configure):
+    configure("spark.broadsheet.broadcastBytes", 1000)
+    pages = spark.range(5000).selectExpr("concat('http://site', id, '.example.org/es/page', id) AS url")
+    verdicts = judge_urls(pages, spark.sql(URL_RULES))
+    assert shuffles(verdicts) == []
+    assert verdicts.where("verdict = 'block' AND url = concat('http://', host, path)").count() == 5000
+
+
 def test_precedence_and_odd_rules(spark):
     rules = [("ORG", "/", "allow"), ("a.org", "/", "allow"), ("org", "/xy", "block"), ("org", "/xy", "block")]
     rules += [("net", None, "allow"), (None, "/", "allow"), ("com", "/", None)]
