@@ -16,15 +16,28 @@ IDF_BAND = (math.log(5), math.log(500))
 HALVINGS = (0, *sorted(5 * list(range(1, 11))))
 MIN_TERMS = 5
 
+_FAMILY_TERMS = 5
+
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Pinned:
-    """The ``term`` hashes whose inverse document frequency, ln(rows / rows with the term), lies within the band.
+    """The ``term`` hashes whose inverse document frequency, ln(texts / texts with the term), lies within the band.
 
-    Terms are lower-cased runs of letters and digits. Every row counts, also a repeated one or one without text. The
-    band's upper end keeps the lexicon below exp(idf) times the mean number of terms in a text, whatever the corpus.
+    Terms are lower-cased runs of letters and digits. A family of copies and near copies counts as one text, to which
+    its rows contribute equally, so that a large one cannot make its own words look common. Nor do they look rare for
+    it: a term also meets the band's upper end if it does so by rows. That end keeps the lexicon below twice exp(idf)
+    times the mean number of terms in a text, whatever the corpus. Null texts are empty.
     """
-    frequencies = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-    return pin(frequencies.where(F.log(docs.count() / F.col("count")).between(*idf_band)).select("term"))
+    texts = docs.select(_terms(F.coalesce("text", F.lit(""))).alias("terms")).withColumn("family", _family("terms"))
+    families = pin(texts.groupBy("family").agg(F.count("*").alias("size")))
+    sized = lookup_join(texts, pin(families.table.where("size > 1")), ["family"], "left").fillna(1, ["size"])
+    # An inner explode would add a filter on the terms, which splits each text twice more.
+    uses = sized.select("size", F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
+    # Decimals add up to the same in any order.
+    sums = "double(sum(cast(count / size AS decimal(28, 12)))) AS texts", "sum(count) AS rows"
+    counts = uses.groupBy("term", "size").count().groupBy("term").agg(*map(F.expr, sums))
+    by_texts, by_rows = F.log(F.try_divide(F.lit(families.rows), "texts")), F.log(docs.count() / F.col("rows"))
+    lowest, highest = idf_band
+    return pin(counts.where((by_texts >= lowest) & (F.least(by_texts, by_rows) <= highest)).select("term"))
 
 
 def fingerprint_documents(
@@ -40,17 +53,20 @@ def fingerprint_documents(
     within a random subset of the lexicon, or a blank if it has none. The whole lexicon gives the classic I-Match
     signature, which survives reordering and changes to very common or rare words. Smaller subsets survive larger edits.
 
-    Fewer than ``min_terms`` lexicon terms are too few to tell texts apart. Such a text, also a null or empty one, has
-    just the hash of all its characters, and so matches only its exact copies.
+    Fewer than ``min_terms`` lexicon terms are too few to tell texts apart, so such a text adds its terms outside the
+    lexicon as a secondary one. A text with too few terms even then, also a null or empty one, has just the hash of all
+    its characters, and so matches only its exact copies.
     """
     text = F.coalesce("text", F.lit(""))
     slots = [f"key{i}" for i in range(len(keys))]
     texts = docs.select(*keys, F.xxhash64(text), _terms(text)).toDF(*slots, "text_hash", "terms")
-    uses = texts.select(*slots, "text_hash", F.posexplode_outer("terms").alias("place", "term"))
+    uses = texts.select(*slots, "text_hash", F.explode_outer("terms").alias("term"))
     marked = lookup_join(uses, lexicon.select("term", F.col("term").alias("listed")), ["term"], "left")
-    # Each text's first row stays whatever it holds, so that a text without lexicon terms is not lost.
-    kept = marked.where("listed IS NOT NULL OR coalesce(place, 0) = 0").groupBy("text_hash", *slots)
-    grouped = kept.agg(F.sort_array(F.collect_set("listed")).alias("terms"))
+    collected = marked.groupBy("text_hash", *slots).agg(
+        F.collect_set("listed").alias("primary"), F.expr("collect_set(if(listed IS NULL, term, NULL)) AS secondary")
+    )
+    chosen = F.when(F.size("primary") >= min_terms, F.col("primary")).otherwise(F.concat("primary", "secondary"))
+    grouped = collected.select("text_hash", *slots, F.sort_array(chosen).alias("terms"))
     hashes = F.concat_ws(":", *(_subset_hash(number, own) for number, own in enumerate(halvings)))
     fingerprint = F.when(F.size("terms") >= min_terms, hashes).otherwise(F.hex("text_hash"))
     return grouped.select(*slots, fingerprint).toDF(*keys, "fingerprint")
@@ -71,6 +87,11 @@ def _subset_hash(number: int, halvings: int) -> Column:
     return F.expr(f"replace(hex(xxhash64({members})), hex(xxhash64(cast(array() AS array<long>))))")
 
 
+def _family(terms: str) -> Column:
+    """A key that most near copies share. Terms are hashes, so the smallest are a sample that few edits change."""
+    return F.xxhash64(F.slice(F.sort_array(terms), 1, _FAMILY_TERMS))
+
+
 def _terms(text: Column) -> Column:
     """The distinct terms of a text, as 64-bit hashes."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")

@@ -63,6 +63,34 @@ def test_texts_with_few_lexicon_terms_match_only_their_copies(spark):
     assert likenesses(spark, null, [empty, short, long]) == [1, 0, 0] and short != other
 
 
+@pytest.mark.parametrize("added", [0, 1, 6])
+def test_a_group_of_a_third_of_the_rows_still_matches(spark, added):
+    # A made-up text, copied with a few words of the other texts added.
+    rng, others, shared = random.Random(12), background(), [f"notice{n}" for n in range(80)]
+    group = [shared + [f"wörd{n}" for n in rng.sample(range(600), added)] for _ in range(100)]
+    shouted, halved = ", ".join(group[0]).upper(), " ".join(shared[:40] + others[0].split()[:30])
+    docs = documents(spark, enumerate([shouted, halved, *map(" ".join, group), *others]))
+    lexicons = build_lexicon(docs), build_lexicon(docs.where("doc_id NOT BETWEEN 12 AND 101"))
+    found, if_small = ([row[1] for row in sorted(fingerprint_documents(docs, own).collect())] for own in lexicons)
+    assert found[2:102] == if_small[2:102]
+    same, half, _, *members = likenesses(spark, found[2], found[:12])
+    assert same == 1 and min(half, *members) > max(likenesses(spark, found[2], found[-10:]))
+
+
+def test_copies_do_not_push_terms_out_of_the_lexicon(spark):
+    texts = background()
+    tables = (documents(spark, enumerate(own)) for own in (texts, texts + texts[:1] * 2000))
+    plain, flooded = ({row.term for row in build_lexicon(docs, BAND).table.collect()} for docs in tables)
+    assert plain and plain <= flooded
+
+
+def test_texts_of_words_outside_the_lexicon_match_their_near_copies(spark):
+    own, unrelated = (" ".join(f"{stem}{n}" for n in range(40)) for stem in ("scarce", "seldom"))
+    *_, one, shouted, edited, other = fingerprints(spark, background() + [own, own.upper(), own + " more", unrelated])
+    same, near, far = likenesses(spark, one, [shouted, edited, other])
+    assert same == 1 and 0.5 < near < 1 and far == 0
+
+
 def test_odd_keys_and_an_empty_table(spark):
     docs = documents(spark, [(None, "a"), (None, "b"), (1, "a"), (1, "a")])
     assert Counter(row.doc_id for row in fingerprint_documents(docs, build_lexicon(docs)).collect()) == {None: 2, 1: 1}
