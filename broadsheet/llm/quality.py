@@ -14,17 +14,19 @@ MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
 
+_SYMBOL_SHARE = "20 * sqrt(n_symbols / word_chars)"
 # The statistics vector. Logarithms and square roots make lengths and shares about normal, and the units are such that
-# a difference of 1 is too small to matter.
+# a difference of 1 is too small to matter. Sound texts often repeat one of a few lines, which a root would magnify.
 FEATURES = (
     "20 * ln(word_chars / n_words)",
-    "20 * sqrt(n_symbols / word_chars)",
+    _SYMBOL_SHARE,
     "20 * sqrt(n_capitals / word_chars)",
     "20 * sqrt(1 - n_letters / word_chars)",
-    "5 * sqrt(n_dup_lines / n_lines)",
+    "12 * n_dup_lines / n_lines",
     "5 * sqrt(n_repeat_words / n_words)",
 )
-# The shares of a text shorter than this vary more by chance, so its distance is discounted in proportion.
+# The features of a text shorter than this vary more by chance, so their squares are discounted in proportion. The
+# symbol share is not, as chance does not fill even a short text with symbols.
 STEADY_WORDS = 50
 
 _SPACE = r"\x20\x09-\x0D"
@@ -63,7 +65,8 @@ def judge_quality(docs: DataFrame, false_alarm: float = 1e-4, min_group: int = 5
     does a null one. The others get the squared Mahalanobis ``distance`` of their ``FEATURES`` from the minimum
     covariance determinant estimate of their language and source, or of the whole corpus if that group has fewer than
     ``min_group`` such texts. They are kept unless a normal distribution reaches it with less than ``false_alarm``. A
-    corpus that is itself that small has no distances, and only the base rules apply.
+    corpus that is itself that small has no distances, and only the base rules apply. Under ``STEADY_WORDS`` words,
+    every feature but the symbol share counts for less.
 
     Null is a language and a source like any other, ids are only passed on, and every repeated row counts and stays.
     The texts are read once and never shuffled.
@@ -71,8 +74,9 @@ def judge_quality(docs: DataFrame, false_alarm: float = 1e-4, min_group: int = 5
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     counted = stage(text_statistics(docs, "doc_id", "lang", "source"), "statistics").withColumn("base_failed", failed)
     vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES)))
-    measured = robust_distances(counted, ["lang", "source"], vector, len(FEATURES), min_group=min_group)
-    judged = measured.withColumn("distance", F.expr(f"distance * least(1, n_words / {STEADY_WORDS})"))
+    discount = F.expr(f"sqrt(least(1, n_words / {STEADY_WORDS}))")
+    weights = F.array(*(F.lit(1.0) if feature == _SYMBOL_SHARE else discount for feature in FEATURES))
+    judged = robust_distances(counted, ["lang", "source"], vector, len(FEATURES), min_group=min_group, weights=weights)
     outlying = F.coalesce(F.col("distance") > chi_square_quantile(1 - false_alarm, len(FEATURES)), F.lit(False))
     return judged.withColumn("kept", ~F.col("base_failed") & ~outlying)
 

@@ -34,11 +34,13 @@ def robust_distances(
     min_group: int = 50,
     tolerance: float = 0.01,
     max_steps: int = 30,
+    weights: Column | None = None,
 ) -> DataFrame:
     """``rows`` with the squared Mahalanobis ``distance`` of each ``vector`` from the estimate for its ``keys``.
 
     A group of fewer than ``min_group`` vectors uses the estimate for all rows. The distance is null for a null vector,
     or if all rows together are that few. Steps end once no log determinant falls by more than ``tolerance``.
+    ``weights`` is an array that scales each coordinate of a row's offset from the center; estimates ignore it.
 
     A step is one aggregation over all vectors, so a large group is no burden: moments are summed for thin shells of
     distance, and the shells are taken from the inside until they hold ``support`` of the group.
@@ -60,11 +62,12 @@ def robust_distances(
     reach = chi_square_quantile(support, dimensions)
     shrinkage = _cube_root(dimensions + 2).cdf(math.cbrt(reach / (dimensions + 2))) / support
     overall = estimates.table.where(F.col("group") == everything)
-    placed = rows.select(F.struct("*").alias("row"), own.alias("group"), on_grid.alias("x"))
+    weights = _array("1D", dimensions) if weights is None else weights
+    placed = rows.select(F.struct("*").alias("row"), own.alias("group"), on_grid.alias("x"), weights.alias("weights"))
     measured = lookup_join(placed, estimates, ["group"], "left").withColumns(
         {name: F.coalesce(name, overall.select(name).scalar()) for name in ("center", "precision")}
     )
-    return measured.select("row.*", (_distance(dimensions) * shrinkage).alias("distance"))
+    return measured.select("row.*", (_distance(dimensions, weighted=True) * shrinkage).alias("distance"))
 
 
 def _concentrate(points: DataFrame, estimates: Pinned, d: int, support: float) -> DataFrame:
@@ -103,8 +106,8 @@ def _sweep(d: int) -> Column:
             'log_det', s.log_det + ln({pivot})))""")
 
 
-def _distance(d: int) -> Column:
-    offsets = [f"(x[{i}] - center[{i}])" for i in range(d)]
+def _distance(d: int, weighted: bool = False) -> Column:
+    offsets = [f"(x[{i}] - center[{i}])" + (f" * weights[{i}]" if weighted else "") for i in range(d)]
     pairs = ((i, j) for j in range(d) for i in range(j + 1))
     products = (f"{2 - (i == j)} * precision[{i * d + j}] * {offsets[i]} * {offsets[j]}" for i, j in pairs)
     return F.expr(" + ".join(products))

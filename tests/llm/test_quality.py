@@ -79,6 +79,18 @@ def test_each_group_has_its_own_norm_and_small_groups_use_the_corpus(spark):
     assert len(judged) == len(rows) and {row.doc_id for row in judged if not row.kept} == {400, 401, 402, 403}
 
 
+def test_short_symbol_junk_and_mostly_repeated_lines_are_rejected(spark):
+    rng = random.Random(11)
+    texts = [prose(rng, 80) for _ in range(200)]
+    # Junk that is made up for the test, and two harmless texts that resemble it.
+    symbols = " ".join(word + "&&&" * (i < 3) for i, word in enumerate(words(prose(rng, 15))))
+    repeats = "".join(f"{prose(rng, 12)}\nshare\nprint\n" for _ in range(10))
+    named, refrain = "Ada And Bob " + prose(rng, 9), "".join(f"{prose(rng, 40)}\nagain\n" for _ in range(2))
+    judged = judge_quality(documents(spark, enumerate([symbols, repeats, named, refrain, *texts]))).collect()
+    assert not any(row.base_failed for row in judged)
+    assert {row.doc_id for row in judged if not row.kept} == {0, 1}
+
+
 @pytest.mark.parametrize("copies", [0, 3, 80])
 def test_empty_tiny_and_constant_corpora(spark, copies):
     judged = judge_quality(documents(spark, [(1, prose(random.Random(0), 40))] * copies))
