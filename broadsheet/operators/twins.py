@@ -6,7 +6,6 @@ archive or its partitioning: at a distance of 0.2, with the edits spread in the
 missed, but every reported one is verified.
 """
 
-from functools import reduce
 from itertools import combinations_with_replacement, cycle, islice
 
 import numpy as np
@@ -31,7 +30,8 @@ def title_twins(articles: DataFrame, threshold: float = NEAR, keys: int = KEYS)
     """``title, twin_title, distance``: at most one different, near title for each distinct title.
 
     At first a title meets only a few of those that share each key, which settles a flood of similar titles in linear
-    time. One that is still without a twin then meets all the others, in tiles.
+    time. One that is still without a twin then meets all the others, in tiles. So a title has a row whenever one that
+    shares a key with it is within ``threshold``; the farther apart two titles are, the less often they share one.
     """
     titles = pin(articles.select("title").where("title != ''").distinct().withColumn("id", F.xxhash64("title")))
     keyed = stage(spread(titles.table, "id").select("id", F.explode_outer(_keys("title", keys)).alias("key")), "keys")
@@ -52,24 +52,27 @@ def title_twins(articles: DataFrame, threshold: float = NEAR, keys: int = KEYS)
 def _twins(meetings: DataFrame, threshold: float) -> DataFrame:
     """One verified twin for each of the ``owns`` that has one among its ``others``.
 
-    Titles whose common subsequence lacks less than half the threshold are within it, so the first suspect of that
-    stricter screen is nearly always confirmed. Only if it is not does the next one get its turn.
+    Titles whose common subsequence lacks less than half the threshold are within it, so a suspect of that stricter
+    screen is tried first. Only a title whose first suspect is not confirmed has all its others measured.
     """
-    screened = meetings.withColumn("suspects", suspects_among("owns", "others", threshold / 2))
+    screened = meetings.withColumn("suspects", suspects_among("owns", "others", threshold))
     named = "sort_array(array_remove(transform(suspects[place], other -> others[other]), title)) AS rivals"
     lists = screened.selectExpr(f"inline_outer(transform(owns, (title, place) -> struct(title AS title, {named})))")
-    waiting, found = pin(lists.where("size(rivals) > 0").distinct()), []
-    while waiting.rows or not found:
-        tried = waiting.table.groupBy("title").agg(F.expr("min(rivals[0]) AS twin_title"))
-        measured = spread(tried, "title").select("*", title_distance("title", "twin_title").alias("distance"))
-        measured = pin(measured, far=f"distance >= {threshold}")
-        found.append(measured.table.where(F.col("distance") < threshold))
-        if not measured.counts["far"]:
-            break
-        failed = waiting.table.join(measured.table.where(F.col("distance") >= threshold), "title")
-        untried = failed.selectExpr("title", "array_remove(rivals, twin_title) AS rivals")
-        waiting = pin(untried.where("size(rivals) > 0"))
-    return reduce(DataFrame.union, found)
+    waiting = pin(lists.where("size(rivals) > 0").distinct()).table
+
+    def measured(pairs: DataFrame) -> DataFrame:
+        return spread(pairs, *pairs.columns).select("*", title_distance("title", "twin_title").alias("distance"))
+
+    ranked = waiting.withColumn("close", suspects_among("array(title)", "rivals", threshold / 2)[0])
+    first = "min(struct(size(close) = 0, rivals[coalesce(get(close, 0), 0)] AS rival)).rival AS twin_title"
+    tried = pin(measured(ranked.groupBy("title").agg(F.expr(first))), far=f"distance >= {threshold}")
+    near = F.col("distance") < threshold
+    if not tried.counts["far"]:
+        return tried.table
+    failed = lookup_join(waiting, tried.where(~near), ["title"])
+    untried = failed.selectExpr("title", "explode(array_remove(rivals, twin_title)) AS twin_title").distinct()
+    nearest = measured(untried).where(near).groupBy("title").agg(F.expr("min(struct(distance, twin_title)) AS best"))
+    return tried.table.where(near).union(nearest.select("title", "best.twin_title", "best.distance"))
 
 
 def _keys(title: str, count: int) -> Column:

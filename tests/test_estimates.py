@@ -123,6 +123,16 @@ def test_every_instalment_of_a_large_column_finds_a_twin(spark):
     assert title_twins(column).count() == 3000
 
 
+def test_twins_are_found_up_to_the_threshold(spark):
+    # Made-up titles: a shared opening, and endings that have no character in common.
+    near = ["Harbour ferry timetable changes " + letter * 20 for letter in "XY"]
+    crowd = ["Council votes on school budget: " + letter * 25 for letter in "ABCDEFGHIJKLMNOPQRST"]
+    far = ["Quiz night winners, July 1984 - " + ending for ending in ("0" * 20 + "#" * 20, "#" * 20 + "0" * 20)]
+    found = rows_of(title_twins(table(spark, "title string", zip(near + crowd + far))))
+    assert sorted(title for title, *_ in found) == sorted(near + crowd)
+    assert all(0.25 < measured == distance(title, twin) < 0.5 for title, twin, measured in found)
+
+
 def test_vocabulary_growth(spark, folder, oracle):
     terms = {row["docid"]: row["terms"] for row in oracle.rows("document_terms")}
     months = defaultdict(list)
