@@ -55,11 +55,22 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
     The table lives until the application or the enclosing ``scratch_scope`` ends.
     """
-    spark = df.sparkSession
-    path = new_path(spark, label)
-    df.write.parquet(path)
-    _remove_later(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _staged_at(df, new_path(df.sparkSession, label))
+
+
+class Relay:
+    """Stages the successive states of an iteration. Writing one removes the one before, so at most two take room."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._path: str | None = None
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        spent, path = self._path, new_path(df.sparkSession, self._label)
+        table, self._path = _staged_at(df, path), path
+        if spent is not None:
+            FileSystem(df.sparkSession, spent).remove_scratch(spent)
+        return table
 
 
 @contextmanager
@@ -121,6 +132,12 @@ def pin(df: DataFrame, **conditions: str) -> Pinned:
     return Pinned(table, measured["rows"], measured["bytes"], {name: measured[name] for name in conditions})
 
 
+def _staged_at(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    _remove_later(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _remove_later(spark: SparkSession, path: str) -> None:
     """Have a folder that was just written removed with the enclosing scope, or else with the application."""
     files = FileSystem(spark, path)
