@@ -28,8 +28,8 @@ def attach(rows: DataFrame, key: Column, lookup: Pinned, how: str = "left") -> D
 def unnest(attached: DataFrame, **outputs: Column) -> DataFrame:
     """The columns nested in ``row``, followed by the outputs."""
     names = [name for name in attached.schema["row"].dataType.names if name.lower() not in outputs]
-    inputs = [F.col("row")[name].alias(name) for name in names]
-    return attached.select(*inputs, *(column.alias(name) for name, column in outputs.items()))
+    computed = attached.select("row", *(column.alias(name) for name, column in outputs.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *outputs)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -50,10 +50,12 @@ def strings(texts: pa.Array) -> Iterator[str]:
 
 
 def utf8(texts: pa.Array) -> Iterator[bytes]:
-    """The bytes of a batch of texts one at a time, null as empty.
-
-    Workers outlive their tasks, and allocators keep what was freed. So the end of a batch returns that to the system.
-    """
+    """The bytes of a batch of texts one at a time, null as empty. The end of the batch calls ``release_memory``."""
     yield from (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Workers outlive their tasks, and allocators keep what was freed. This returns it to the system."""
     for pool in pa.default_memory_pool(), pa.system_memory_pool():
         pool.release_unused()

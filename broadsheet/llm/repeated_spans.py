@@ -5,12 +5,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import attach, let, unnest, utf8
+from broadsheet.llm.frames import let, unnest, utf8
+from broadsheet.llm.removals import SPAN, with_removals, with_variants
 from broadsheet.llm.suffixes import Runs, anchor_bytes
-from broadsheet.operators.skew import sparse_join, task_count
+from broadsheet.operators.skew import task_count
 from broadsheet.staging import pin
 
 MAX_BUCKETS = 1 << 20
@@ -20,7 +21,6 @@ _BUCKETS_PER_TASK = 8
 _CHUNK_BYTES = 6 << 20
 _SEGMENT_BYTES = 1 << 16
 _WINDOWS_AT_ONCE = 150_000
-_SPAN = "doc_id long, variant long, start long, end long"
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 2 << 20) -> DataFrame:
@@ -39,9 +39,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int =
     """
     if not 2 <= length <= 10_000:
         raise ValueError("length must be from 2 to 10,000")
-    reused_ids = pin(docs.groupBy(F.col("doc_id").alias("key")).count().where("count > 1"))
-    variant = F.when(F.col("count") > 1, F.xxhash64("row.text")).otherwise(0).alias("variant")
-    rows = attach(docs, F.col("doc_id"), reused_ids).select("row", F.col("key").cast("long").alias("doc_id"), variant)
+    rows = with_variants(docs)
     texts = rows.selectExpr("doc_id", "variant", "binary(row.text) AS text")
     texts = texts.where(f"doc_id IS NOT NULL AND length(text) >= {length}")
 
@@ -61,12 +59,9 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int =
     # A rerun task must form the same chunks as before, whatever the order in which its rows come.
     parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(deal, "bucket int, parcel binary")
     dealt = parcels.repartitionById(tasks, "bucket")
-    removals = pin(_merged(dealt.groupBy("bucket").applyInArrow(judge, _SPAN)))
-    joined = sparse_join(rows, removals, ["doc_id", "variant"], "left")
-    starts, ends = F.coalesce("starts", F.array()), F.coalesce("ends", F.array())
-    removed = F.arrays_zip(starts, ends).cast("array<struct<start: long, end: long>>")
-    remaining = let(F.expr("binary(coalesce(row.text, ''))"), lambda text: _without(text, starts, ends))
-    return unnest(joined, removed=removed, remaining=remaining)
+    cut, removed = with_removals(rows, dealt.groupBy("bucket").applyInArrow(judge, SPAN)), F.col("removed")
+    remaining = let(F.expr("binary(coalesce(row.text, ''))"), lambda text: _without(text, removed))
+    return unnest(cut, removed=removed, remaining=remaining)
 
 
 def _splitters(texts: DataFrame, length: int, bucket_bytes: int) -> np.ndarray:
@@ -165,20 +160,9 @@ def _grouped(labels: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1) if len(order) else []
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Each text's ``starts`` and ``ends``. A span that no earlier one reaches opens a range and closes the last."""
-    earlier = Window.partitionBy("doc_id", "variant").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    marked = spans.withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(-1)))
-    edges = marked.groupBy("doc_id", "variant").agg(
-        F.expr("sort_array(collect_list(if(start > reach, struct(start, reach), NULL))) AS opens"),
-        F.max("end").alias("last"),
-    )
-    ends = F.expr("transform(opens, (open, i) -> int(coalesce(get(opens, i + 1).reach, last))) AS ends")
-    return edges.select("doc_id", "variant", F.col("opens.start").cast("array<int>").alias("starts"), ends)
-
-
-def _without(text: Column, starts: Column, ends: Column) -> Column:
+def _without(text: Column, removed: Column) -> Column:
     """The bytes between the ranges. Casts between binary and string keep the bytes, and only strings can be joined."""
+    starts, ends = (removed[edge].cast("array<int>") for edge in ("start", "end"))
     gaps = F.array_prepend(ends, 0), F.array_append(starts, F.length(text))
     parts = F.zip_with(*gaps, lambda first, end: F.substring(text, first + 1, end - first))
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
