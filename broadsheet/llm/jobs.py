@@ -1,29 +1,38 @@
-"""Ready-made corpus jobs over a folder with the Parquet tables ``documents``, ``labels`` and ``pages``.
+"""Ready-made corpus jobs over a folder with the Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
-Each applies one operator to its whole table and returns a compact report with a row for every document, page or piece.
+Each applies one operator to its whole table and returns a compact report on every document, page, piece or vector.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.llm.frames import attach, unnest
 from broadsheet.llm.language import LanguageModel
+from broadsheet.llm.matrices import is_finite
 from broadsheet.llm.minhash import MinHash
 from broadsheet.llm.mixing import Mix, cyclic_weights, mix_sources
 from broadsheet.llm.near_duplicates import find_near_duplicates
 from broadsheet.llm.packing import pack_documents
 from broadsheet.llm.personal_data import UNMISTAKABLE, find_personal_data
 from broadsheet.llm.quality import judge_quality
+from broadsheet.llm.quantization import compress_vectors
 from broadsheet.llm.repeated_spans import remove_repeated_spans
+from broadsheet.llm.substrings import remove_repeated_substrings
 from broadsheet.llm.toxicity import NEUTRAL, ToxicityModel, flag_toxic, language_thresholds
 from broadsheet.llm.urls import judge_urls
-from broadsheet.staging import stage
+from broadsheet.llm.whitening import Whitening, scaled_deviation
+from broadsheet.llm.word_codes import words_of
+from broadsheet.staging import pin, stage
 
 ARROW_BATCH_BYTES = 6 << 20
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# Embeddings are whitened in fixed point: in these fractions of 1, moved by this offset.
+FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 1024, 100_000
 URL_RULES = """
     SELECT * FROM (VALUES
         ('org', '/', 'allow'),
@@ -32,6 +41,8 @@ URL_RULES = """
         ('com', '/fr/', 'allow'),
         ('com', '/de/', 'block')) AS rules(host, path, verdict)"""
 
+_N_REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Have the session send Python a few megabytes at a time, unless it has a setting of its own.
@@ -117,12 +128,59 @@ def repeated_span_report(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_spans(read_table(spark, folder).select("doc_id", "text")).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        _N_REMOVED,
         "bigint(size(removed)) AS n_spans",
         "sha2(remaining, 256) AS kept_sha256",
     )
 
 
+def repeated_substring_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 20 that have come before, with a digest of the others."""
+    cut = remove_repeated_substrings(read_table(spark, folder).select("doc_id", "text"))
+    kept = cut.select("doc_id", F.expr(_N_REMOVED), words_of("remaining").alias("kept"))
+    digest = "sha2(array_join(kept, ' '), 256) AS kept_sha256"
+    return kept.selectExpr("doc_id", "size(kept) + n_removed AS n_words", "n_removed", digest)
+
+
+def whitening_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's eight whitened principal components, one to a row, with its exact ``deviation`` from the mean.
+
+    That is its squared distance times n². From some millions of vectors on it exceeds 64 bits and is null; it can then
+    be read from ``wide_deviation``.
+    """
+    fixed_point = f"try_add(floor({FIXED_POINT_SCALE} * double(entry)), {FIXED_POINT_OFFSET})"
+    finite = read_table(spark, folder, "embeddings").where(is_finite("embedding"))
+    points = finite.selectExpr("vec_id", "size(embedding) AS length", f"transform(embedding, entry -> {fixed_point}) x")
+    model = Whitening.fit(points, column="x")
+    points = points.where((F.col("length") == len(model.mean)) & is_finite("x"))
+    entries = points.select(F.posexplode_outer("x").alias("place", "entry"))
+    sums = sorted(entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(28, 0)"))).collect())
+    deviation = scaled_deviation("x", model.n, [int(total) for _, total in sums])
+    whitened = model.apply(points, "x").withColumn("wide_deviation", deviation)
+    listed = whitened.select("vec_id", "wide_deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+    return listed.where("place IS NOT NULL").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.expr(f"if(wide_deviation < {2**63}, bigint(wide_deviation), NULL) AS deviation"),
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four-byte code and squared error, the total error of its label, and a digest of the codebooks."""
+    compression = compress_vectors(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    label = F.struct("label")
+    errors = pin(compression.rows.groupBy(label.alias("key")).agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, compression.quantizer.codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = unnest(attach(compression.rows, label, errors), label_error=F.col("label_error"))
+    code = F.lower(F.hex("code")).alias("code")
+    return coded.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def default_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 

@@ -11,3 +11,10 @@ def corpus(folder) -> list[dict]:
 @pytest.fixture(scope="session")
 def labels(folder) -> dict[int, dict]:
     return {row["doc_id"]: row for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
+
+
+@pytest.fixture(scope="session")
+def vectors(folder) -> list[tuple]:
+    """``vec_id, embedding, label`` of the table ``embeddings`` by id."""
+    rows = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id").to_pylist()
+    return [(row["vec_id"], row["embedding"], row["label"]) for row in rows]

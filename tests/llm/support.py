@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 # Names that the operators use for their own intermediate columns.
 CLASHING = ["row", "key", "count", "node", "size", "copies", "group", "x", "variant", "term", "_key", "_slice", "a.b"]
 
@@ -18,6 +19,12 @@ def documents(spark, rows, partitions: int = 3) -> DataFrame:
     return spark.createDataFrame(table).repartition(partitions)
 
 
+def embeddings(spark, rows, partitions: int = 3) -> DataFrame:
+    """From tuples of id, vector and, optionally, label."""
+    table = pa.Table.from_pylist([dict(zip(VECTORS.names, row)) for row in rows], VECTORS)
+    return spark.createDataFrame(table).repartition(partitions)
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     extras = [F.lit("mine").alias(name) for name in CLASHING]
     return df.select("*", *extras, F.create_map(F.lit("k"), F.lit(1)).alias("meta"))
