@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from broadsheet.sources.schemas import ARTICLE, ARTICLE_FIELDS, BLOCK_FIELDS
 
-# JSON numbers that are not plain integers: a quick test for them, and all up to the next one outside any string.
-_ANY_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+# JSON numbers that a parser respells, fractions and -0: a quick test, and all up to the next one outside any string.
+# A date of -0 must stay a number.
+_ANY_FRACTION = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 _NEXT_FRACTION = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r'\G((?:"published_date"\s*+:\s*+-0(?![.eE])|"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
 
@@ -58,7 +59,7 @@ def _parse(line: str) -> Column:
     ``from_json`` stops at the end of the first value and so accepts trailing garbage. The line is therefore parsed
     as the first element of a list whose second element, a checksum, is only reached if nothing else lies between.
 
-    It also rounds and respells fractions. In the few lines that may hold one, they are parsed as strings between marks
+    It also respells fractions and -0. In the few lines that may hold one, they are parsed as strings between marks
     made of the checksum, and the marks are then taken out. The second element has an id in those lines.
     """
     checksum = f"string(xxhash64({line}))"

@@ -90,9 +90,9 @@ def test_odd_but_sound_lines(spark):
 
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
-    numbers = ["12345678901234567890.123", "1e400", "1.10", "1.1", "-0.0", "-2E+3", "0.0", "1" * 40]
+    numbers = ["12345678901234567890.123", "1e400", "1.10", "1.1", "-0", "-0.0", "-2E+3", "0.0", "1" * 40]
     lines = [
-        f'{{"title":"a\\":1.50,","id": {n} ,"published_date":0,'
+        f'{{"title":"a\\":1.50,","id": {n} ,"published_date": -0,'
         f'"contents":[null,{{"content":[{n},{{"x":{n}}},"1.0"]}}]}}'
         for n in numbers
     ]
