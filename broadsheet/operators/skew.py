@@ -54,26 +54,29 @@ def sparse_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str =
 
 
 def sliced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffled join that no key can overload. Both sides are read twice.
+    """A shuffled join that spreads each key with many result rows over many tasks. Both sides are read twice.
 
-    Each key that would yield many rows has its facts cut into slices and its lookup rows repeated for every slice. Hot
-    keys that can yield nothing are not shuffled.
+    Such a key gets a grid of slices. Its facts are dealt to the grid's rows and its lookup rows to the columns, and
+    each is repeated along the other direction, so the larger side is cut more. Only an inner join can cut the lookup;
+    in a left join, all partners of one fact meet it in one task. Hot keys that can yield nothing are not shuffled.
     """
     table = lookup.select(*on).distinct() if how in ("left_semi", "left_anti") else lookup
     key = _key_hash(facts, on)
-    hot = _hot_keys(facts.select(key), table.select(key))
-    slices = F.coalesce("_slices", F.lit(1))
+    hot = _hot_keys(facts.select(key), table.select(key), cut_lookup=how == "inner")
+    n_rows, n_columns = F.coalesce("_rows", F.lit(1)), F.coalesce("_columns", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def salted(side: DataFrame, own: Column, other: Column, number: Column) -> DataFrame:
         marked = side.select("*", key).join(F.broadcast(hot), "_key", "left")
         if how in ("inner", "left_semi"):
             marked = marked.where("_matched IS NOT FALSE")
-        return marked.select(*side.columns, salt.alias("_slice"))
-
-    # A rerun task must deal its rows as before, so floating-point sums stay out of the hash, like what has no hash.
-    stable = [name for name, kind in facts.dtypes if not re.search("double|float|map<|variant", kind)]
-    left = salted(facts, F.pmod(F.xxhash64(*stable), slices))
-    right = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        # A rerun task must deal its rows as before, so floating-point sums stay out of the hash, like what has none.
+        stable = [name for name, kind in side.dtypes if not re.search("double|float|map<|variant", kind)]
+        dealt = marked.withColumn("_own", F.pmod(F.xxhash64(*stable), own))
+        repeated = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), other - 1)))
+        return repeated.select(*side.columns, number.alias("_slice"))
+
+    left = salted(facts, n_rows, n_columns, F.col("_own") * n_columns + F.col("_other"))
+    right = salted(table, n_columns, n_rows, F.col("_other") * n_columns + F.col("_own"))
     return left.join(right.hint("merge"), [*on, "_slice"], how).drop("_slice")
 
 
@@ -82,15 +85,17 @@ def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast(dict(facts.dtypes)[name]) for name in on)).alias("_key")
 
 
-def _hot_keys(fact_keys: DataFrame, lookup_keys: DataFrame) -> DataFrame:
-    """``_key, _slices, _matched`` for the keys, at most ``_MAX_HOT_KEYS``, that would fill more than one slice."""
+def _hot_keys(fact_keys: DataFrame, lookup_keys: DataFrame, cut_lookup: bool) -> DataFrame:
+    """``_key, _rows, _columns, _matched`` for the keys, at most ``_MAX_HOT_KEYS``, that would overfill one slice."""
     both = fact_keys.selectExpr("_key", "1 AS fact").union(lookup_keys.selectExpr("_key", "0"))
     counts = both.groupBy("_key").agg(F.expr("sum(fact) AS facts"), F.expr("sum(1 - fact) AS partners"))
     sizes = pin(counts.selectExpr("*", "double(facts) * greatest(partners, 1) AS work").where("work > 1")).table
     total = sizes.agg(F.sum("work")).collect()[0][0] or 0
     slice_rows = max(setting(sizes.sparkSession, SLICE_ROWS), total / _MAX_HOT_KEYS)
-    slices = F.least(F.ceil(F.col("work") / slice_rows), "facts").alias("_slices")
-    return sizes.where(F.col("work") > slice_rows).select("_key", slices, F.expr("partners > 0 AS _matched"))
+    hot = sizes.withColumn("slices", F.ceil(F.col("work") / slice_rows)).where("slices > 1")
+    columns = "greatest(least(floor(sqrt(slices / facts * partners)), slices), 1)" if cut_lookup else "1L"
+    rows = f"least(ceil(slices / {columns}), facts)"
+    return hot.selectExpr("_key", f"{rows} AS _rows", f"{columns} AS _columns", "partners > 0 AS _matched")
 
 
 def restricted(lookup: Pinned, keys: Pinned, on: Sequence[str]) -> Pinned:

@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +35,16 @@ def test_a_salted_join_spreads_the_hot_key(facts, lookup, as_if_large):
     assert max(count for _, count in rows_of(joined.groupBy("task").count())) < 250
 
 
+@pytest.mark.parametrize(("n_facts", "n_partners"), [(1, 3000), (60, 50)])
+def test_a_salted_join_also_cuts_a_hot_lookup(spark, as_if_large, configure, n_facts, n_partners):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    facts = spark.range(n_facts).selectExpr("'hot' AS key", "id AS fact")
+    lookup = spark.range(n_partners).selectExpr("'hot' AS key", "id AS partner")
+    joined = lookup_join(facts, pin(lookup), ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.fact, row.partner) for row in joined) == list(product(range(n_facts), range(n_partners)))
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sparse_join_equals_a_plain_one_though_its_filter_is_full(spark, facts, lookup, configure, how):
     configure("spark.broadsheet.broadcastBytes", 16)
