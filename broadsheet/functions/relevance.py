@@ -23,20 +23,25 @@ MODES = (COMPAT, EXACT, BM25)
 MAX_RELATIVE_FREQUENCY = 0.99999
 BM25_K1, BM25_B = 1.2, 0.75
 
+# The mean length and the term's rarity in each arithmetic.
+_DPH_STATISTICS = {
+    COMPAT: ("total_terms div n_docs", "n_docs div occurrences div batch_uses"),
+    EXACT: ("total_terms / n_docs", "n_docs / occurrences"),
+}
 
-def dph(avgdl: str, rarity: str) -> Column:
+
+def dph(avgdl: str, rarity: str, tf: str = "tf", dl: str = "dl") -> Column:
     """The parameter-free DPH weight (Amati et al., TREC 2007); ``rarity`` is articles per occurrence of the term."""
-    rest = f"(1 - if(tf < dl, tf / dl, {MAX_RELATIVE_FREQUENCY}D))"
-    # Spark's log2(0) is null, which a sum would skip.
-    surprise = f"coalesce(log2(double(tf) * ({avgdl}) / dl * ({rarity})), double('-inf'))"
-    return F.expr(f"{rest} * {rest} / (tf + 1) * (tf * {surprise} + log2(2 * pi() * tf * {rest}) / 2)")
+    rest = f"(1 - if({tf} < {dl}, {tf} / {dl}, {MAX_RELATIVE_FREQUENCY}D))"
+    surprise = _surprise(avgdl, rarity, tf, dl)
+    return F.expr(f"{rest} * {rest} / ({tf} + 1) * ({tf} * {surprise} + log2(2 * pi() * {tf} * {rest}) / 2)")
 
 
-def bm25() -> Column:
+def bm25(tf: str = "tf", dl: str = "dl") -> Column:
     """The BM25 weight, with the form of idf that is always positive."""
     idf = "log1p((n_docs - df + 0.5D) / (df + 0.5D))"
-    length = f"1 - {BM25_B}D + {BM25_B}D * dl / (total_terms / n_docs)"
-    return F.expr(f"{idf} * tf * ({BM25_K1}D + 1) / (tf + {BM25_K1}D * ({length}))")
+    length = f"1 - {BM25_B}D + {BM25_B}D * {dl} / (total_terms / n_docs)"
+    return F.expr(f"{idf} * {tf} * ({BM25_K1}D + 1) / ({tf} + {BM25_K1}D * ({length}))")
 
 
 def bo1(feedback_count: str) -> Column:
@@ -45,12 +50,26 @@ def bo1(feedback_count: str) -> Column:
     return F.expr(f"{feedback_count} * log2((1 + {expected}) / {expected}) + log2(1 + {expected})")
 
 
-def term_score(mode: str) -> Column:
+def term_score(mode: str, tf: str = "tf", dl: str = "dl") -> Column:
     """The score of one match under one of ``MODES``."""
     check_mode(mode)
-    if mode == COMPAT:
-        return dph("total_terms div n_docs", "n_docs div occurrences div batch_uses")
-    return dph("total_terms / n_docs", "n_docs / occurrences") if mode == EXACT else bm25()
+    return bm25(tf, dl) if mode == BM25 else dph(*_DPH_STATISTICS[mode], tf, dl)
+
+
+def score_bound(mode: str) -> Column:
+    """At least 0, and at least the score of any match within ``min_tf``, ``max_tf``, ``min_dl`` and ``max_dl``.
+
+    BM25 is greatest in one corner. DPH rises and then falls with the term's share of the article, so each of its
+    factors is bounded by itself.
+    """
+    check_mode(mode)
+    if mode == BM25:
+        return bm25("max_tf", "min_dl")
+    rest = f"greatest(1 - min_tf / max_dl, 1 - {MAX_RELATIVE_FREQUENCY}D)"
+    surprise = _surprise(*_DPH_STATISTICS[mode], "max_tf", "min_dl")
+    information = f"greatest(max_tf / (max_tf + 1) * {surprise}, min_tf / (min_tf + 1) * {surprise})"
+    correction = f"greatest(log2(2 * pi() * max_tf * {rest}), 0) / 2 / (min_tf + 1)"
+    return F.expr(f"{rest} * {rest} * greatest({information} + {correction}, 0)")
 
 
 def check_mode(mode: str) -> None:
@@ -76,3 +95,8 @@ def hit_order() -> list[Column]:
 def hit_key() -> Column:
     """A struct of ``score`` and ``docid`` that compares in hit order, for ``min`` and ``<``."""
     return F.expr(f"named_struct('level', -{level_sql()}, 'docid', docid)")
+
+
+def _surprise(avgdl: str, rarity: str, tf: str, dl: str) -> str:
+    # Spark's log2(0) is null, which a sum would skip.
+    return f"coalesce(log2(double({tf}) * ({avgdl}) / {dl} * ({rarity})), double('-inf'))"

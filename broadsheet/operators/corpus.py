@@ -59,6 +59,8 @@ class Corpus:
         ``term, df, occurrences, n_docs, total_terms``.
     ``scope``
         Columns of all three tables that split the articles into corpora with statistics of their own.
+    ``extents``
+        The ``blocks.EXTENTS`` of the postings, if they are stored.
     """
 
     documents: DataFrame
@@ -67,6 +69,7 @@ class Corpus:
     n_docs: int
     total_terms: int
     scope: tuple[str, ...] = ()
+    extents: DataFrame | None = None
 
     @classmethod
     def analyze(

@@ -6,7 +6,6 @@ bounded length, with all queries in parallel.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from broadsheet.functions.titles import (
     suspects_among,
     title_distance,
 )
-from broadsheet.operators.ranking import depths_among, rank_results, with_titles
+from broadsheet.operators.ranking import LeadingHits, depths_among, rank_results, with_titles
 from broadsheet.operators.skew import lookup_join, spread, task_count
 from broadsheet.staging import Pinned, pin
 
@@ -34,7 +33,7 @@ _MERGED_ROWS = 1_000_000
 
 
 def diverse_top_k(
-    scores: DataFrame,
+    scores: DataFrame | LeadingHits,
     titles: DataFrame,
     k: int = PAGE_SIZE,
     threshold: Threshold = NEAR,
@@ -42,7 +41,6 @@ def diverse_top_k(
     *,
     window: int | None = None,
     scores_of: Callable[[Pinned], DataFrame] | None = None,
-    cut_short: DataFrame | None = None,
     original_rank: bool = False,
 ) -> DataFrame:
     """The first ``k`` kept hits of each query, from any number of hits: ``<keys>, rank, docid, score, title``.
@@ -54,46 +52,44 @@ def diverse_top_k(
     the kept ones rule out are filtered away across the whole cluster, and the next pass continues with the best of the
     rest. That best one is always kept, so there are at most ``k`` passes, even when millions of hits share a title.
     The result does not depend on ``window``. Later passes read all of ``scores`` again, unless ``scores_of`` can
-    compute just the part that covers a given table of keys. In that case ``scores`` need hold no more than the start of
-    the hits for the keys in ``cut_short``.
+    compute just the part that covers a given table of keys. ``LeadingHits`` are deepened for the unfinished queries in
+    each pass, which may take a few passes more.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    if cut_short is not None and scores_of is None:
-        raise ValueError("hits that were cut short can only be completed with scores_of")
-    keys = list(keys)
+    leading = scores if isinstance(scores, LeadingHits) else LeadingHits.whole(scores, scores_of)
+    scores, keys = leading.scores, list(keys)
     columns = ["docid", "score", "title", *(name for name in scores.columns if name not in (*keys, "docid", "score"))]
     window = max(window or max(min(_MERGED_ROWS // task_count(scores), _MAX_WINDOW), 4 * k), k)
 
-    def walk(lists: DataFrame) -> Pinned:
+    def walk(lists: DataFrame, cut_short: DataFrame | None) -> Pinned:
+        if cut_short is not None:
+            lists = lists.join(cut_short.selectExpr(*keys, "true AS cut"), keys, "full")
+            lists = lists.selectExpr(*keys, "coalesce(hits, array()) AS hits", "coalesce(cut, more) AS more")
         # Only the start of a list is screened; the few walks that go deeper compare with the kept titles directly.
         screened = lists.withColumn("suspects", earlier_suspects(f"slice(hits.title, 1, {k + k // 2 + 3})", threshold))
         walked = screened.selectExpr(*keys, "more", f"transform({_kept_places(threshold, k)}, i -> hits[i]) AS kept")
         return pin(walked.selectExpr(*keys, "kept", f"more AND size(kept) < {k:d} AS open"), open="open")
 
-    def rows(states: list[Pinned]) -> DataFrame:
-        lists = reduce(DataFrame.union, (state.table for state in states)).where("NOT open")
-        hits = lists.selectExpr(*keys, "posexplode(kept) AS (place, hit)")
+    def finished(state: Pinned) -> DataFrame:
+        hits = state.table.where("NOT open").selectExpr(*keys, "posexplode(kept) AS (place, hit)")
         depth = ["bigint(hit.rank) AS original_rank"] if original_rank else []
         return hits.selectExpr(*keys, "place + 1 AS rank", *(f"hit.{name}" for name in columns), *depth)
 
     first = _hit_lists(rank_results(scores, titles, window, keys), keys, columns)
-    first = first.selectExpr("*", f"size(hits) = {window:d} AS more")
-    if cut_short is not None:
-        first = first.join(cut_short.selectExpr(*keys, "true AS cut"), keys, "full")
-        first = first.selectExpr(*keys, "coalesce(hits, array()) AS hits", "coalesce(cut, more) AS more")
-    states, deep_scores = [walk(first)], []
-    while states[-1].counts["open"]:
-        unfinished = states[-1].where("open") if states[-1].is_small else pin(states[-1].table.where("open"))
-        deep_scores.append(scores_of(unfinished.select(*keys)) if scores_of else scores)
-        remaining = _still_eligible(deep_scores[-1], titles, unfinished, keys, threshold)
+    state = walk(first.selectExpr("*", f"size(hits) = {window:d} AS more"), leading.cut_short)
+    pages = finished(state)
+    while state.counts["open"]:
+        unfinished = state.where("open") if state.is_small else pin(state.table.where("open"))
+        leading = leading.deeper(unfinished.select(*keys))
+        remaining = _still_eligible(leading.scores, titles, unfinished, keys, threshold)
         refill = _hit_lists(rank_results(remaining, None, window, keys), keys, columns)
-        states.append(walk(_continued(unfinished.table, refill, keys, window)))
-
-    if not (original_rank and deep_scores):
-        return rows(states)
-    deep = rows(states[1:]).drop("original_rank")
-    return rows(states[:1]).union(deep.join(depths_among(deep, deep_scores[0], keys), [*keys, "rank"]))
+        state = walk(_continued(unfinished.table, refill, keys, window), leading.cut_short)
+        deep = finished(state)
+        if original_rank:
+            deep = deep.drop("original_rank").join(depths_among(deep, leading.scores, keys), [*keys, "rank"])
+        pages = pages.union(deep)
+    return pages
 
 
 def suppress_near_duplicates(results: DataFrame, threshold: float = NEAR, depth: int = DEPTH) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
+from broadsheet.operators.blocks import EXTENTS, block_extents, with_block
 from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, postings_of, term_totals, with_totals
 from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join
@@ -18,7 +19,7 @@ from broadsheet.staging import stage
 
 TERM_COUNTS = "dl bigint, counts array<struct<term string, tf bigint>>"
 
-_POSTINGS = "term string, docid string, tf bigint, positions array<int>, dl bigint, commit int"
+_POSTINGS = "term string, docid string, tf bigint, positions array<int>, dl bigint, block int, commit int"
 _TERMS = "term string, df bigint, occurrences bigint"
 
 _POSTINGS_PER_FILE = 20_000_000
@@ -28,12 +29,15 @@ _MAX_LOOKUP_TERMS = 64
 
 
 class InvertedIndex:
-    """The index under ``path``: tables of postings, terms and documents, the corpus totals and the analysis settings.
+    """The index under ``path``: tables of postings, blocks, terms and documents, corpus totals and analysis settings.
 
     Postings and term statistics lie in folders by a hash of the term and are sorted by term, so a lookup reads one
     folder of each and skips most of it. A posting holds all that scoring needs to know about its article. Within a
     folder, postings are dealt into files by article, which bounds a file even for a term that every article holds.
 
+    A term's postings are sorted by block, and each block's extents are stored. From those a search bounds the block's
+    scores, and neither reads nor scores it if it cannot reach a page. Updates cannot make a bound too low.
+
     An update adds the postings of changed articles and the differences in term statistics. What a revised article
     used to contribute comes from its stored term counts. Raises ``FileNotFoundError`` unless a build has completed.
     """
@@ -42,6 +46,8 @@ class InvertedIndex:
         self._store = Store(spark, path)
         self._documents = _document_table(self._store)
         self._facts = self._store.facts()
+        if not self._store.parts("blocks"):
+            raise ValueError(f"the index at {path} has no blocks and must be built anew")
 
     @classmethod
     def build(
@@ -60,7 +66,7 @@ class InvertedIndex:
             buckets = _bucket_count(corpus.n_docs, corpus.total_terms)
             _document_table(store).write(commit, as_archived(_without_positions(counted)))
             _write_postings(commit, postings_of(counted), corpus.n_docs, buckets)
-            _write_terms(commit, term_totals(corpus.postings), buckets)
+            _write_by_term(commit, "terms", term_totals(corpus.postings), buckets)
             commit.facts = {
                 "n_docs": corpus.n_docs,
                 "total_terms": corpus.total_terms,
@@ -101,6 +107,10 @@ class InvertedIndex:
         """``term, df, occurrences`` for the whole vocabulary."""
         return self._summed(self._store.read("terms", _TERMS))
 
+    def extents(self) -> DataFrame:
+        """``blocks.EXTENTS`` for the whole vocabulary. An update adds rows of its own, and takes nothing back."""
+        return self._store.read("blocks", EXTENTS)
+
     def postings(self, terms: Collection[str] | None = None) -> DataFrame:
         """``term, docid, tf, positions, dl``: all postings, or a part that includes all those of ``terms``."""
         return self._live(self._read("postings", _POSTINGS, terms, None if terms is None else self._buckets_of(terms)))
@@ -108,7 +118,7 @@ class InvertedIndex:
     def corpus(self, batch: QueryBatch | None = None) -> Corpus:
         """The index as scoring sees it: whole, or with only the terms that ``batch`` needs."""
         if batch is None:
-            postings, terms = self.postings(), self.terms()
+            postings, terms, extents = self.postings(), self.terms(), self.extents()
         else:
             buckets = self._buckets_of(batch.terms.table if batch.vocabulary is None else batch.vocabulary)
 
@@ -117,9 +127,11 @@ class InvertedIndex:
                 return lookup_join(stored, batch.terms.select("term"), ["term"], "left_semi")
 
             postings, terms = self._live(needed("postings", _POSTINGS)), self._summed(needed("terms", _TERMS))
+            extents = self._read("blocks", EXTENTS, batch.vocabulary, buckets)
         n_docs, total_terms = self._facts["n_docs"], self._facts["total_terms"]
         documents = self._documents.rows().select("docid", "title", "dl")
-        return Corpus(documents, postings, with_totals(terms, n_docs, total_terms), n_docs, total_terms)
+        term_stats = with_totals(terms, n_docs, total_terms)
+        return Corpus(documents, postings, term_stats, n_docs, total_terms, extents=extents)
 
     def search(self, queries: DataFrame) -> Search:
         """A batch of queries against the index."""
@@ -137,7 +149,8 @@ class InvertedIndex:
         with self._store.commit() as commit:
             self._documents.write(commit, _without_positions(counted))
             _write_postings(commit, postings_of(counted), n_added, facts["buckets"])
-            _write_terms(commit, summed_term_totals(term_differences(counted, replaced(counted))), facts["buckets"])
+            differences = summed_term_totals(term_differences(counted, replaced(counted)))
+            _write_by_term(commit, "terms", differences, facts["buckets"])
             commit.facts = facts | revised_totals(facts, counted, replaced(counted))
         self._facts = commit.facts
 
@@ -152,7 +165,7 @@ class InvertedIndex:
         with store.commit(0) as commit:
             _document_table(store).write(commit, stage(self._documents.snapshot(), "documents"))
             _write_postings(commit, self.postings(), n_docs, buckets)
-            _write_terms(commit, self.terms(), buckets)
+            _write_by_term(commit, "terms", self.terms(), buckets)
             commit.facts = self._facts | {"buckets": buckets}
         return InvertedIndex(store.spark, path)
 
@@ -222,11 +235,12 @@ def _files_per_bucket(n_docs: int) -> int:
 
 def _write_postings(commit: Commit, postings: DataFrame, n_docs: int, buckets: int) -> None:
     files = _files_per_bucket(n_docs)
-    postings = postings.select("*", F.lit(commit.number).alias("commit"), _bucket(buckets))
+    postings = with_block(postings).select("*", F.lit(commit.number).alias("commit"), _bucket(buckets))
     dealt = postings.repartitionById(buckets * files, F.expr(f"bucket * {files:d} + pmod(hash(docid), {files:d})"))
-    commit.write("postings", dealt.sortWithinPartitions("bucket", "term"), ["bucket"])
+    stored = commit.write("postings", dealt.sortWithinPartitions("bucket", "term", "block"), ["bucket"])
+    _write_by_term(commit, "blocks", block_extents(stored), buckets)
 
 
-def _write_terms(commit: Commit, totals: DataFrame, buckets: int) -> None:
-    dealt = totals.select("*", _bucket(buckets)).repartition("bucket")
-    commit.write("terms", dealt.sortWithinPartitions("bucket", "term"), ["bucket"])
+def _write_by_term(commit: Commit, name: str, rows: DataFrame, buckets: int) -> None:
+    dealt = rows.select("*", _bucket(buckets)).repartition("bucket")
+    commit.write(name, dealt.sortWithinPartitions("bucket", "term"), ["bucket"])

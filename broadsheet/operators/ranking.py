@@ -1,13 +1,32 @@
 """Ordering hits and grouping them into rankings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.relevance import hit_key, hit_order
 from broadsheet.operators.skew import first_rows, lookup_join, number_rows
-from broadsheet.staging import pin
+from broadsheet.staging import Pinned, pin
+
+
+@dataclass(frozen=True)
+class LeadingHits:
+    """The exact start of each query's hits, as ``scores``.
+
+    Only the queries whose keys are in ``cut_short`` may have more. Given a table of keys, ``deeper`` returns a longer
+    start for those queries, and all their hits after a few calls.
+    """
+
+    scores: DataFrame
+    cut_short: DataFrame | None
+    deeper: Callable[[Pinned], "LeadingHits"]
+
+    @classmethod
+    def whole(cls, scores: DataFrame, scores_of: Callable[[Pinned], DataFrame] | None = None) -> "LeadingHits":
+        """All hits. ``scores_of`` may offer to compute only those for a table of keys."""
+        return cls(scores, None, lambda keys: cls.whole(scores_of(keys) if scores_of else scores, scores_of))
 
 
 def rank_results(

@@ -1,7 +1,8 @@
 """Answering each day's requests from the archive as it stood when that day began.
 
 Every version of an article is analysed once and knows the days on which it counts. A day's statistics are running sums
-of what versions add and take back, so all days share one pass and no corpus is ever copied.
+of what versions add and take back, so all days share one pass and no corpus is ever copied. In a large log, a
+query finds its few candidates once for all days, and only those are scored day by day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,9 +13,11 @@ from broadsheet.functions.relevance import EXACT
 from broadsheet.functions.text import lead_text, period_number
 from broadsheet.operators.corpus import count_terms, postings_of
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
+from broadsheet.operators.ranking import LeadingHits
 from broadsheet.operators.requests import SharedQueries, request_counts
 from broadsheet.operators.scoring import clustered_matches, query_scores
 from broadsheet.operators.skew import first_rows, lookup_join, restricted
+from broadsheet.operators.skipping import BlockSkipper, is_heavy
 from broadsheet.sources.feed import Deliveries
 from broadsheet.staging import Pinned, pin, stage
 
@@ -36,22 +39,30 @@ def replay_daily_search(articles: DataFrame, feed: DataFrame, requests: DataFram
 
     rankings = shared.texts.selectExpr("day", "signature AS query").distinct()
     terms = pin(rankings.join(shared.batch.terms.table, "query")).table
-    occurrences = _as_of(terms, postings, ["term"], occurrences="tf").where("occurrences > 0")
+    occurrences = _as_of(terms, postings, ["term"], df="1L", occurrences="tf").where("occurrences > 0")
     totals = _as_of(terms, versions, [], n_docs="1L", total_terms="dl")
-    weights = pin(lookup_join(lookup_join(terms, pin(occurrences), ["term", "day"]), pin(totals), ["day"]))
+    weights = lookup_join(lookup_join(terms, pin(occurrences), ["term", "day"]), pin(totals), ["day"])
+    hits = _daily_hits(postings, pin(weights.withColumn("batch_uses", F.col("qtf")), matches="df"))
 
-    def scores(only: Pinned | None = None) -> DataFrame:
-        matches = clustered_matches(postings, weights if only is None else restricted(weights, only, _KEYS))
-        version = [F.max(name).alias(name) for name in ("since", "delivery_id")]
-        return query_scores(matches.where("since <= day AND day < until"), EXACT, _KEYS, also=version)
-
-    titles = versions.select("docid", "since", "title")
-    pages = diverse_top_k(scores(), titles, keys=_KEYS, window=4 * PAGE_SIZE, scores_of=scores)
+    pages = diverse_top_k(hits, versions.select("docid", "since", "title"), keys=_KEYS, window=4 * PAGE_SIZE)
     answered = lookup_join(shared.texts, pin(pages.withColumnRenamed("query", "signature")), ["day", "signature"])
     columns = "query", "rank", "docid", "score", "title", "delivery_id", "n_requests"
     return answered.selectExpr("date_from_unix_date(day) AS request_day", *columns)
 
 
+def _daily_hits(postings: DataFrame, weights: Pinned) -> LeadingHits:
+    def score(matches: DataFrame) -> DataFrame:
+        version = [F.max(name).alias(name) for name in ("since", "delivery_id")]
+        return query_scores(matches.where("since <= day AND day < until"), EXACT, _KEYS, also=version)
+
+    def rescore(rankings: Pinned) -> DataFrame:
+        return score(clustered_matches(postings, restricted(weights, rankings, _KEYS)))
+
+    if is_heavy(weights):
+        return BlockSkipper(postings, weights, EXACT, score, _KEYS).leading(2 * PAGE_SIZE)
+    return LeadingHits.whole(score(clustered_matches(postings, weights)), rescore)
+
+
 def _versions(articles: DataFrame, feed: DataFrame, analyzer: Analyzer, only: frozenset[str] | None) -> DataFrame:
     """A ``count_terms`` table of the versions that some day begins with; each counts from ``since`` up to ``until``."""
     sent = Deliveries.for_search(feed).valid().withColumn("since", period_number("unix_millis(sent_at)") + 1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
@@ -10,7 +10,7 @@ from broadsheet.functions.relevance import BM25, COMPAT, EXACT, term_score
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, term_frequencies
 from broadsheet.operators.skew import lookup_join, spread
-from broadsheet.staging import SLICE_ROWS, Pinned, pin, setting
+from broadsheet.staging import Pinned, pin
 
 
 def matching_articles(
@@ -30,19 +30,14 @@ def matching_articles(
 def weigh_queries(corpus: Corpus, batch: QueryBatch) -> Pinned:
     """The batch's terms that the corpus holds, each with the statistics that scoring needs.
 
-    The result also counts the rows whose term is ``crowded``.
+    The result also counts the ``matches`` that they have.
     """
     if batch.terms.is_small:
         uses = f"sum(qtf * n_lines) OVER (PARTITION BY {', '.join([*corpus.scope, 'term'])}) AS batch_uses"
         weights = lookup_join(corpus.term_stats, batch.terms, ["term"]).selectExpr("*", uses)
     else:
         weights = lookup_join(batch.terms.table, pin(corpus.term_stats.join(batch.uses, "term")), ["term"])
-    return pin(weights, crowded=crowded_sql(weights.sparkSession))
-
-
-def crowded_sql(spark: SparkSession) -> str:
-    """True for a term that many queries use and whose matches with them would fill a hundred slices."""
-    return f"batch_uses >= 10 AND double(df) * batch_uses > {100 * setting(spark, SLICE_ROWS)}"
+    return pin(weights, matches="df")
 
 
 def query_matches(postings: DataFrame, weights: Pinned, scope: Sequence[str] = ()) -> DataFrame:

@@ -11,11 +11,11 @@ from broadsheet.functions.relevance import COMPAT, check_mode
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.functions.titles import NEAR, Threshold
 from broadsheet.operators.corpus import Corpus, QueryBatch
-from broadsheet.operators.crowding import leading_scores
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.ranking import rank_results
 from broadsheet.operators.scoring import clustered_matches, query_matches, query_scores, run_scores, weigh_queries
 from broadsheet.operators.skew import restricted
+from broadsheet.operators.skipping import BlockSkipper, is_heavy
 from broadsheet.staging import Pinned
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -63,17 +63,25 @@ class Search:
         ranked = rank_results(self.scores(mode), self.corpus.titles, k, self.keys)
         return ranked.select(*self.keys, "rank", "docid", "score", "title")
 
-    def top(self, mode: str = COMPAT, k: int = PAGE_SIZE, threshold: Threshold = NEAR, **options) -> DataFrame:
+    def top(
+        self,
+        mode: str = COMPAT,
+        k: int = PAGE_SIZE,
+        threshold: Threshold = NEAR,
+        *,
+        skip_blocks: bool | None = None,
+        **options,
+    ) -> DataFrame:
         """The best ``k`` hits without near-duplicate titles: ``query, rank, docid, score, title``.
 
-        Options go to ``diverse_top_k``.
+        With ``skip_blocks``, blocks of postings that cannot reach a page are not scored. That never changes the result,
+        and by default it is done if the batch has enough matches to gain. Options go to ``diverse_top_k``.
         """
-        score = partial(query_scores, mode=mode, keys=self.keys)
-        if not self.weights.counts["crowded"]:
+        corpus, score = self.corpus, partial(query_scores, mode=mode, keys=self.keys)
+        if not (is_heavy(self.weights) if skip_blocks is None else skip_blocks):
             return self.top_by(score, k=k, threshold=threshold, **options)
-        leading, cut_short = leading_scores(self.corpus.postings, self.weights, mode, 4 * k, self.corpus.scope)
-        options |= {"cut_short": cut_short, "scores_of": partial(self._rescore, score)}
-        return diverse_top_k(leading, self.corpus.titles, k, threshold, self.keys, **options)
+        skipper = BlockSkipper(corpus.postings, self.weights, mode, score, self.keys, corpus.scope, corpus.extents)
+        return diverse_top_k(skipper.leading(2 * max(k, 1)), corpus.titles, k, threshold, self.keys, **options)
 
     def top_by_mode(self, *modes: str) -> DataFrame:
         """``top`` under several scoring modes in one job, told apart by the column ``mode``."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from broadsheet.functions.relevance import EXACT, score_bound
 from broadsheet.operators import requests, spelling
 from broadsheet.operators.completions import query_completions
 from broadsheet.operators.index import InvertedIndex
@@ -34,6 +35,23 @@ def search_from_index(spark: SparkSession, folder: str, out: str | None = None)
     return index.search(tables.queries).top()
 
 
+def index_score_bounds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The blocks of postings in the index at ``out``, each with an exact DPH score that none of them exceeds."""
+    tables = Tables(spark, folder)
+    path = output_folder(spark, out, "index")
+    corpus = InvertedIndex.open_or_build(tables.articles, tables.analyzer, path, positions=False).corpus()
+    blocks = lookup_join(corpus.extents, pin(corpus.term_stats), ["term"])
+    return blocks.select(*corpus.extents.columns, score_bound(EXACT).alias("score_bound"))
+
+
+def search_skipping_blocks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The exact search from the index at ``out``, reading and scoring only the blocks that can reach a page."""
+    tables = Tables(spark, folder)
+    path = output_folder(spark, out, "index")
+    index = InvertedIndex.open_or_build(tables.articles, tables.analyzer, path, positions=False)
+    return index.search(tables.queries).top(EXACT, skip_blocks=True)
+
+
 def answer_requests_from_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Answer every distinct text of the request log from ``<out>/index`` and keep the answers in ``<out>/answers``.
 

@@ -108,16 +108,20 @@ class Pinned:
         """Some of the rows. The measured size remains an upper bound."""
         return Pinned(self.table.where(condition), self.rows, self.bytes)
 
+    def distinct(self) -> "Pinned":
+        """Each row once. The measured size remains an upper bound."""
+        return Pinned(self.table.distinct(), self.rows, self.bytes)
 
-def pin(df: DataFrame, **conditions: str) -> Pinned:
-    """Checkpoint ``df`` and measure it in the same pass, also counting the rows that meet each named condition."""
+
+def pin(df: DataFrame, **counted: str) -> Pinned:
+    """Checkpoint ``df`` and measure it in the same pass, also adding up each named condition or whole number."""
     shared_folder(df.sparkSession)
     width = " + ".join(_width(f"`{column.name}`", column.dataType) for column in df.schema)
     observed = df.observe(
         "size",
         F.expr("count(1) AS rows"),
         F.expr(f"coalesce(sum({width}), 0) AS bytes"),
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()),
+        *(F.expr(f"coalesce(sum(bigint({value})), 0) AS {name}") for name, value in counted.items()),
     )
     table = observed.checkpoint()
     spark, stored = df.sparkSession, table._jdf.queryExecution().logical()
@@ -129,7 +133,7 @@ def pin(df: DataFrame, **conditions: str) -> Pinned:
         table = DataFrame(spark._jsparkSession.internalCreateDataFrame(stored.rdd(), stored.schema(), False), spark)
     # An ``Observation`` would wait for a listener event, which a busy cluster may delay or drop.
     measured = json.loads(observed._jdf.queryExecution().observedMetrics().apply("size").json())
-    return Pinned(table, measured["rows"], measured["bytes"], {name: measured[name] for name in conditions})
+    return Pinned(table, measured["rows"], measured["bytes"], {name: measured[name] for name in counted})
 
 
 def _staged_at(df: DataFrame, path: str) -> DataFrame:

@@ -38,7 +38,8 @@ class PlainSearch:
         self.stop_words, self.queries = stop_words, sorted(set(lines))
         self.articles = {article["id"]: article for article in articles}
         self.counts = {docid: self.count(article, n_paragraphs) for docid, article in self.articles.items()}
-        self.cf = sum(self.counts.values(), Counter())
+        self.cf = Counter(term for counts in self.counts.values() for term in counts.elements())
+        self.total_terms = self.cf.total()
         self.df = Counter(term for counts in self.counts.values() for term in counts)
         self.uses = Counter(term for line in lines for term in self.terms(line))
 
@@ -58,7 +59,7 @@ class PlainSearch:
         return self.articles[docid].get("title")
 
     def term_score(self, term: str, counts: Counter, mode: str) -> float:
-        tf, dl, n, total = counts[term], counts.total(), len(self.articles), self.cf.total()
+        tf, dl, n, total = counts[term], counts.total(), len(self.articles), self.total_terms
         if not tf or not self.cf[term]:
             return 0
         if mode == "bm25":

@@ -1,4 +1,4 @@
-"""Reading physical plans."""
+"""Reading physical plans, and measuring what they read."""
 
 import re
 
@@ -10,3 +10,18 @@ def plan(df) -> str:
 def shuffles(df) -> list[str]:
     """The keys of each shuffle, from the last to the first."""
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange \w+partitioning\((.*?), \d+\)", plan(df))]
+
+
+def bytes_read(spark, action) -> int:
+    """How much a local session reads from files during an action. Vectored reads would not be counted."""
+
+    def total() -> int:
+        return sum(scheme.getBytesRead() for scheme in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    try:
+        before = total()
+        action()
+        return total() - before
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")

@@ -13,6 +13,7 @@ import pytest
 
 from broadsheet.cli import jobs
 from broadsheet.functions.porter import stem
+from broadsheet.operators import skipping
 from tests.support.brute_force import distance, is_near
 from tests.support.oracle import assert_same_rows
 from tests.support.plain_search import PlainSearch, in_hit_order, paragraphs, valid_deliveries
@@ -104,6 +105,22 @@ def collection_frequencies():
     return [(term, cf, uses, cf * uses) for term, cf in SEARCH.cf.items() if (uses := SEARCH.uses[term])]
 
 
+@definition
+def query_matches():
+    n_docs = len(SEARCH.articles)
+    for query in SEARCH.queries:
+        asked = Counter(SEARCH.terms(query))
+        for docid, counts in SEARCH.counts.items():
+            for term in asked.keys() & counts:
+                statistics = SEARCH.cf[term] * SEARCH.uses[term], n_docs, SEARCH.total_terms // n_docs
+                yield query, docid, term, asked[term], asked.total(), counts[term], counts.total(), *statistics
+
+
+@definition
+def search_skipping_blocks():
+    return SEARCH.run("exact")
+
+
 @definition
 def bm25_baseline():
     return SEARCH.run("bm25")
@@ -382,3 +399,10 @@ def test_job_matches_its_definition(spark, made_up_folder, name):
 )
 def test_hot_keys_may_be_cut_into_slices(spark, made_up_folder, as_if_large, name):
     assert_as_defined(spark, made_up_folder, name)
+
+
+@pytest.mark.parametrize("name", ["replay_daily_search", "search_per_source", "expanded_search"])
+def test_blocks_may_be_skipped_however_little_it_gains(spark, made_up_folder, configure, monkeypatch, name):
+    configure("spark.broadsheet.skippingMatches", 0)
+    monkeypatch.setattr(skipping, "_CANDIDATE_COST", "0")
+    assert_as_defined(spark, made_up_folder, name)

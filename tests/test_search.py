@@ -1,14 +1,16 @@
 import math
 import random
+from functools import partial
 
 import pytest
 
 from broadsheet import Analyzer, InvalidCorpusError, Search, rank_documents
 from broadsheet.functions.relevance import term_score
 from broadsheet.operators.corpus import corpus_stats
-from broadsheet.operators.crowding import leading_scores
 from broadsheet.operators.diagnostics import explain_empty_queries
 from broadsheet.operators.ranking import nest_rankings
+from broadsheet.operators.scoring import query_scores
+from broadsheet.operators.skipping import BlockSkipper, is_heavy
 from tests.support.rows import article, articles, queries, rows_of, table
 
 MATCH = "tf bigint, dl bigint, n_docs bigint, total_terms bigint, occurrences bigint, batch_uses bigint"
@@ -138,13 +140,14 @@ def test_looking_up_crowded_terms_gives_the_same_pages(spark, configure, mode):
     asked = queries(spark, "news", "news flood", *(f"{word} name{n}" for word in ("news", "flood") for n in range(12)))
     plain = Search.prepare(articles(spark, *rows), asked, Analyzer())
     expected = pages(plain.top(mode, k=5), "query")
+    assert not is_heavy(plain.weights)
 
-    configure("spark.broadsheet.sliceRows", 1)
+    configure("spark.broadsheet.skippingMatches", 100)
     crowded = Search(plain.corpus, plain.batch)
-    assert crowded.weights.counts["crowded"] and not plain.weights.counts["crowded"]
+    assert is_heavy(crowded.weights)
     assert len(expected) == 26 and pages(crowded.top(mode, k=5), "query") == expected
-    leading, cut_short = leading_scores(plain.corpus.postings, crowded.weights, mode, 20)
-    assert leading.count() < plain.scores(mode).count() / 3 and not cut_short.isEmpty()
+    leading = BlockSkipper(plain.corpus.postings, crowded.weights, mode, partial(query_scores, mode=mode)).leading(20)
+    assert leading.scores.count() < plain.scores(mode).count() / 3 and not leading.cut_short.isEmpty()
 
 
 def test_counts_do_not_overflow(spark):

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from broadsheet.sources.commits import Store
-from broadsheet.staging import pin, scratch_scope, shared_folder, stage
+from broadsheet.staging import Relay, pin, scratch_scope, shared_folder, stage
 from tests.support.rows import rows_of, table
 
 
@@ -29,6 +29,14 @@ def test_a_scope_removes_only_what_was_staged_in_it(spark):
     assert not inside.parent.exists() and outside.count() == 3
 
 
+def test_a_relay_keeps_only_its_latest_state(spark):
+    relay = Relay("numbers")
+    first = relay.stage(spark.range(3))
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    second = relay.stage(first.selectExpr("id + 1 AS id"))
+    assert not folder.exists() and rows_of(second) == [(1,), (2,), (3,)]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
