@@ -33,9 +33,11 @@ class Commit:
     facts: dict = field(default_factory=dict)
     tables: list[str] = field(default_factory=list)
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), options: dict | None = None
+    ) -> DataFrame:
         """Write a table and return it as stored, so that later steps need not compute it again."""
-        df.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
+        df.write.options(**options or {}).partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
         self.tables.append(name)
         return df.sparkSession.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 

@@ -1,20 +1,18 @@
 """Upserts of article versions whose cost follows what changed.
 
 A commit adds the rows of new and revised articles, and each such row names the commit whose row it replaces. Readers
-leave the replaced rows out with an anti join. Writers never read the rows: they look their articles up in a narrow
-directory that lies in shards by a hash of the id.
+leave the replaced rows out with an anti join. Writers never read the rows: they look their articles up in a
+directory, which is a ``KeyedTable``.
 """
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from broadsheet.operators.skew import first_rows, lookup_join
+from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.commits import Commit, Store
-from broadsheet.staging import SLICE_ROWS, Pinned, pin, setting
+from broadsheet.sources.keyed import KeyedTable
+from broadsheet.staging import Pinned, pin
 
 VERSION = ("sent_at", "delivery_id", "replaces")
 _VERSION_SCHEMA = "docid string, sent_at timestamp, delivery_id bigint, replaces int, commit int"
@@ -35,8 +33,8 @@ class VersionedTable:
         self.store = store
         self.name = name
         self.schema = f"{_VERSION_SCHEMA}, {columns}"
-        self._directory = f"{name}-by-id"
         self._entry_schema = ", ".join(filter(None, [_VERSION_SCHEMA, remembered]))
+        self._directory = KeyedTable(store, f"{name}-by-id", "docid", self._entry_schema)
         self._replaced: tuple[int, Pinned | None] = (0, None)
 
     def rows(self) -> DataFrame:
@@ -57,33 +55,30 @@ class VersionedTable:
         """The live rows with their remembered columns, replacing nothing: the first rows of a table without history."""
         rows = self.rows().withColumn("replaces", F.lit(None).cast("int"))
         if missing := [name for name in StructType.fromDDL(self._entry_schema).names if name not in rows.columns]:
-            entries = self.store.read_folders(self._current_directory(), self._entry_schema)
-            return rows.join(entries.select("docid", "commit", *missing).hint("merge"), ["docid", "commit"])
+            entries = self._directory.all_rows().select("docid", "commit", *missing)
+            return rows.join(entries.hint("merge"), ["docid", "commit"])
         return rows
 
     def newer(self, arrivals: DataFrame) -> DataFrame:
         """The ``arrivals``, one per ``id``, that are new or beat the stored version.
 
         Adds ``replaces`` and ``previous``: the stored version with its remembered columns, or null for a new article.
+        Versions are compared first, so remembered columns are read only for the articles that are really revised.
         """
-        if not self.store.parts(self._directory):
+        if self._directory.is_empty:
             nothing = f"cast(NULL AS struct<{self._entry_schema}>)"
             return arrivals.selectExpr("*", f"{nothing} AS previous", "int(NULL) AS replaces")
-        entries = self.entries(pin(arrivals.selectExpr("id AS docid")))
-        stored = pin(entries.selectExpr("docid AS id", "struct(*) AS previous", "commit AS replaces"))
-        beats = "struct(sent_at, delivery_id) > struct(previous.sent_at, previous.delivery_id)"
-        return arrivals.join(stored.hinted, "id", "left").where(f"previous.sent_at IS NULL OR {beats}")
-
-    def entries(self, ids: Pinned) -> DataFrame:
-        """The directory's entry for each stored ``docid`` of ``ids``. Only the shards that could hold one are read."""
-        shards = self.store.partitions(self._current_directory())
-        counts = {int(name.partition("of")[2]) for name, _ in shards}
-        if counts - {1}:
-            names = ids.table.selectExpr(f"explode(array({', '.join(map(_shard_name, counts))}))").distinct()
-            touched = {name for (name,) in names.collect()}
-            shards = [shard for shard in shards if shard[0] in touched]
-        stored = self.store.read_folders([folder for _, folder in shards], self._entry_schema)
-        return _newest(lookup_join(stored, ids, ["docid"], "left_semi"))
+        sent = pin(arrivals.selectExpr("id AS docid", "struct(sent_at, delivery_id) AS version"))
+        shards = self._directory.shards_of(sent)
+        versions = shards.lookup(sent).select(StructType.fromDDL(_VERSION_SCHEMA).names)
+        beaten = F.expr("sent_at IS NULL OR version > struct(sent_at, delivery_id)")
+        known = pin(versions.join(sent.hinted, "docid").withColumn("beaten", beaten))
+        revised = known.where("beaten").select(*versions.columns)
+        if self._entry_schema != _VERSION_SCHEMA:
+            revised = pin(shards.lookup(revised))
+        outdated = known.where("NOT beaten").select(F.col("docid").alias("id"))
+        stored = revised.select(*map(F.expr, ["docid AS id", "struct(*) AS previous", "commit AS replaces"]))
+        return arrivals.join(outdated.hinted, "id", "left_anti").join(stored.hinted, "id", "left")
 
     def write(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Add rows with ``docid``, the ``VERSION`` columns, the table's own and the remembered ones.
@@ -93,38 +88,10 @@ class VersionedTable:
         rows = rows.withColumn("commit", F.lit(commit.number))
         own, listed = (StructType.fromDDL(schema).names for schema in (self.schema, self._entry_schema))
         stored = commit.write(self.name, rows.select(own))
-        entries = (stored if set(listed) <= set(own) else rows).select(listed)
-
-        number = len(self.store.parts(self._directory))
-        staying = self._directory_parts(number & number - 1)
-        if absorbed := [part for part in self._directory_parts(number - 1) if part not in staying]:
-            entries = entries.union(self.store.read_folders(absorbed, self._entry_schema))
-        shards = max(1, math.ceil(entries.count() / setting(rows.sparkSession, SLICE_ROWS)))
-        placed = (_newest(entries) if absorbed else entries).withColumn("shard", F.expr(_shard_name(shards)))
-        commit.write(self._directory, placed.repartition("shard"), ["shard"])
+        self._directory.write(commit, stored if set(listed) <= set(own) else rows)
         return stored
 
-    def _current_directory(self) -> Sequence[str]:
-        return self._directory_parts(len(self.store.parts(self._directory)) - 1)
-
-    def _directory_parts(self, number: int) -> Sequence[str]:
-        """The parts that made up the directory after the write of this number, counted from 0.
-
-        Writes absorb earlier parts as a binary counter carries, so n writes leave at most log2(n) + 1 parts beside the
-        first, which is usually the whole archive and is never rewritten.
-        """
-        parts = self.store.parts(self._directory)
-        return [*self._directory_parts(number & number - 1), parts[number]] if number > 0 else parts[:1]
-
 
 def replaced(arrivals: DataFrame) -> DataFrame:
     """The versions, with their remembered columns, that the result of ``VersionedTable.newer`` replaces."""
     return arrivals.where("previous IS NOT NULL").select("previous.*")
-
-
-def _shard_name(shards: int) -> str:
-    return f"concat(pmod(xxhash64(docid), {shards:d}), 'of{shards:d}')"
-
-
-def _newest(entries: DataFrame) -> DataFrame:
-    return first_rows(entries, ["docid"], [F.desc("commit")], 1, "age").drop("age")

@@ -6,34 +6,47 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.operators.analysis import analyze_queries
 from broadsheet.operators.index import InvertedIndex
-from broadsheet.operators.requests import answer_from_index, saved_answers
+from broadsheet.operators.requests import answer_from_index
 from broadsheet.operators.skew import first_rows, lookup_join
 from broadsheet.sources.commits import Commit
+from broadsheet.sources.keyed import KeyedTable
 from broadsheet.staging import pin
 from broadsheet.streaming.job import StreamJob
 
+_ANSWERS = "query string, docids array<string>, top_score double, edition string, commit int"
 _REPLIES = "request_id bigint, docids array<string>, top_score double"
 _DEMAND = "window_start timestamp, term string, n_requests bigint"
 
 
 class RequestAnswers(StreamJob):
-    """Answers each request once from an index. A text is ranked once, and again only after the index has changed."""
+    """Answers each request once from an index. A text is ranked once, and again only after the index has changed.
 
-    appended = ("answers", "replies")
+    A batch looks its own texts up in ``answers``, so its cost does not grow with the texts seen before.
+    """
+
+    appended = ("replies",)
 
     def __init__(self, spark: SparkSession, path: str, index: InvertedIndex):
         super().__init__(spark, path)
         self._index = index
+        self.answers = KeyedTable(self.store, "answers", "query", _ANSWERS)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         # A null text gets the answer of the empty one.
         requests = batch.selectExpr("request_id", "requested_at", "coalesce(query_text, '') AS query")
         requests = pin(self.store.unseen(requests, "replies", "request_id", "requested_at").distinct()).table
-        texts, known = requests.select("query").distinct(), saved_answers(self.store, self._index)
-        new = commit.write("answers", answer_from_index(self._index, texts.join(known, "query", "left_anti")))
-        answers = new.union(known.join(texts, "query", "left_semi"))
-        answers = pin(answers.selectExpr("query", "hits.docid AS docids", "get(hits.score, 0) AS top_score"))
-        commit.write("replies", lookup_join(requests, answers, ["query"]).drop("query"))
+        missing = texts = pin(requests.select("query").distinct())
+        answers = self.answers.shards_of(texts).lookup(texts).where(F.col("edition") == self._index.edition)
+        if not self.answers.is_empty:
+            answers = pin(answers).table
+            missing = pin(texts.table.join(answers, "query", "left_anti"))
+        if missing.rows:
+            new = answer_from_index(self._index, missing.table)
+            new = pin(new.selectExpr("query", "hits.docid AS docids", "get(hits.score, 0) AS top_score", "edition"))
+            self.answers.write(commit, new.table)
+            answers = answers.drop("commit").unionByName(new.table)
+        replies = lookup_join(requests, pin(answers.select("query", "docids", "top_score")), ["query"])
+        commit.write("replies", replies.drop("query"))
 
     def result(self) -> DataFrame:
         return self.store.read("replies", _REPLIES)
