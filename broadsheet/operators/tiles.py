@@ -12,29 +12,14 @@ from broadsheet.operators.skew import lookup_join, number_rows, spread
 from broadsheet.staging import pin
 
 
-def tile_meetings(members: DataFrame, block: Sequence[str], size: int) -> DataFrame:
-    """``owns, others``: lists of about ``size``, in which each own member meets each other one of its block once."""
-    crowded = pin(_crowded_blocks(members, block, size))
-    tiled = lookup_join(members, crowded, block, "left").fillna(1, ["own_tiles", "other_tiles"])
-    # A member lies in one tile of its side and goes to that tile's meeting with each tile of the other side.
-    visits = tiled.where("own_tiles > 0 AND other_tiles > 0").selectExpr(
-        *block,
-        "member",
-        "own",
-        "pmod(xxhash64(member), if(own, own_tiles, other_tiles)) AS tile",
-        "explode(sequence(0, if(own, other_tiles, own_tiles) - 1)) AS partner",
-    )
-    meetings = visits.selectExpr(*block, "member", "own", "if(own, tile, partner) AS i", "if(own, partner, tile) AS j")
-    return _lists(meetings, block)
-
-
 def sorted_tile_meetings(
     members: DataFrame, block: Sequence[str], size: int, order: Sequence[Column], summary: Column, may_meet: Column
 ) -> DataFrame:
-    """``tile_meetings`` without those that can yield nothing. Lists hold at most ``size``; blocks must not be null.
+    """``owns, others``: lists of at most ``size``, in which each own member meets each other one of its block once.
 
     Each side of a large block is cut in ``order``. The aggregate ``summary`` describes a tile, and two tiles meet only
     if ``may_meet`` holds for their summaries, named ``owns`` and ``others``. A skipped meeting moves no member.
+    Blocks must not be null.
     """
     crowded = pin(_crowded_blocks(members, block, size))
     whole = members.selectExpr(*block, "member", "own", "0L AS i", "0L AS j")

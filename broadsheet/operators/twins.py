@@ -1,87 +1,95 @@
-"""Finding a near-duplicate for each title anywhere in the archive.
+"""Finding a near-duplicate for each title anywhere in the archive, with a bounded amount of work per title.
 
-A title gets many keys, each made of three min-hashes of the character trigrams in some fifth of it, and is compared
-with the titles that share a key. Whether two titles share one depends on those two alone, not on the rest of the
-archive or its partitioning: at a distance of 0.2, with the edits spread in the worst way, about 95% do. A twin may be
-missed, but every reported one is verified.
+A title gets many keys, each made of three min-hashes of the character trigrams in some fifth of it. At a distance of
+0.2, with the edits spread in the worst way, about 95% of pairs share one. A key that many titles share is made longer
+until few do (Bawa et al., 2005). Of the titles that it then meets, a title measures those with the most trigrams in
+common. A twin may be missed, but every reported one is verified, and nothing depends on partitioning.
 """
 
 from itertools import combinations_with_replacement, cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.titles import NEAR, suspects_among, title_distance
 from broadsheet.operators.skew import lookup_join, spread
-from broadsheet.operators.tiles import tile_meetings
-from broadsheet.staging import pin, stage
+from broadsheet.staging import Pinned, pin, stage
 
 KEYS = 210
+TRIES = 3
 
 _REGIONS = 5
-_FIRST_LOOK = 8
-_TILE_SIZE = 256
+_BUCKET_SIZE = 12
+_SPARE_MINIMA = 16
+_LENGTHENINGS = 3
+_SKETCH_WORDS = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def title_twins(articles: DataFrame, threshold: float = NEAR, keys: int = KEYS) -> DataFrame:
-    """``title, twin_title, distance``: at most one different, near title for each distinct title.
+def title_twins(articles: DataFrame, threshold: float = NEAR, keys: int = KEYS, tries: int = TRIES) -> DataFrame:
+    """``title, twin_title, distance``: for each distinct title the nearest of its ``likely_twins``, if that is near.
 
-    At first a title meets only a few of those that share each key, which settles a flood of similar titles in linear
-    time. One that is still without a twin then meets all the others, in tiles. So a title has a row whenever one that
-    shares a key with it is within ``threshold``; the farther apart two titles are, the less often they share one.
+    The farther apart two titles are, the more often they are missed.
     """
-    titles = pin(articles.select("title").where("title != ''").distinct().withColumn("id", F.xxhash64("title")))
-    keyed = stage(spread(titles.table, "id").select("id", F.explode_outer(_keys("title", keys)).alias("key")), "keys")
-    shared = pin(keyed.groupBy("key").count().where("count > 1"))
-    members = lookup_join(stage(lookup_join(keyed, shared, ["key"]), "members"), titles, ["id"])
-
-    parts = members.withColumn("part", F.expr(f"pmod(xxhash64(id, key), ceil(count / {_FIRST_LOOK}))"))
-    few = spread(parts, "key", "part").groupBy("key", "part").agg(F.collect_list("title").alias("owns"))
-    settled = pin(_twins(few.withColumn("others", F.col("owns")), threshold))
-
-    crowded = members.where(F.col("count") > _FIRST_LOOK)
-    waiting = lookup_join(crowded, settled.select("title"), ["title"], "left_anti")
-    seekers = waiting.selectExpr("key", "title AS member", "true AS own")
-    sides = seekers.union(crowded.selectExpr("key", "title", "false"))
-    return settled.table.union(_twins(tile_meetings(sides, ["key"], _TILE_SIZE), threshold))
-
-
-def _twins(meetings: DataFrame, threshold: float) -> DataFrame:
-    """One verified twin for each of the ``owns`` that has one among its ``others``.
-
-    Titles whose common subsequence lacks less than half the threshold are within it, so a suspect of that stricter
-    screen is tried first. Only a title whose first suspect is not confirmed has all its others measured.
+    titles = distinct_titles(articles)
+    others = titles.select(F.col("id").alias("other"), F.col("title").alias("twin_title"))
+    named = lookup_join(lookup_join(pin(likely_twins(titles, keys, tries)).table, titles, ["id"]), others, ["other"])
+    screened = spread(named, "id").where(F.size(suspects_among("array(title)", "array(twin_title)", threshold)[0]) > 0)
+    measured = screened.select("title", "twin_title", title_distance("title", "twin_title").alias("distance"))
+    near = measured.where(F.col("distance") < threshold)
+    nearest = near.groupBy("title").agg(F.expr("min(struct(distance, twin_title)) AS best"))
+    return nearest.select("title", "best.twin_title", "best.distance")
+
+
+def distinct_titles(articles: DataFrame) -> Pinned:
+    return pin(articles.select("title").where("title != ''").distinct().withColumn("id", F.xxhash64("title")))
+
+
+def likely_twins(titles: Pinned, keys: int = KEYS, tries: int = TRIES) -> DataFrame:
+    """``id, other``: for each title, the ``tries`` of its buckets' members whose trigrams overlap most with its own."""
+    described = spread(titles.table, "id").select("id", _describe("title", keys).alias("title"))
+    described = stage(described.select("id", "title.*"), "titles")
+    keyed = described.select("id", F.explode_outer("keys").alias("key"))
+    sketches = pin(described.select("id", "sketch"))
+    members = spread(lookup_join(_small_buckets(keyed, pin(described.select("id", "spares"))), sketches, ["id"]), "key")
+    met = members.join(members.selectExpr("key", "id AS other", "sketch AS theirs").hint("merge"), "key")
+    words = range(_SKETCH_WORDS)
+    common, either = (" + ".join(f"bit_count(sketch[{i}] {operator} theirs[{i}])" for i in words) for operator in "&|")
+    pairs = met.where("id != other").selectExpr("id", "other", f"({common}) / ({either}) AS overlap")
+    # A pair meets once for every key that it shares. A dense rank lets Spark cut the lists before it merges repeats.
+    place = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("overlap"), "other"))
+    return pairs.withColumn("place", place).where(F.col("place") <= tries).select("id", "other").distinct()
+
+
+def _small_buckets(members: DataFrame, spares: Pinned) -> DataFrame:
+    """``id, key`` in buckets of about ``_BUCKET_SIZE`` at most, without the titles that are alone under a key.
+
+    A crowded key takes on one of the titles' spare min-hashes, a few times over. Titles that are still crowded then are
+    so alike that any of them will do, and are dealt at random.
     """
-    screened = meetings.withColumn("suspects", suspects_among("owns", "others", threshold))
-    named = "sort_array(array_remove(transform(suspects[place], other -> others[other]), title)) AS rivals"
-    lists = screened.selectExpr(f"inline_outer(transform(owns, (title, place) -> struct(title AS title, {named})))")
-    waiting = pin(lists.where("size(rivals) > 0").distinct()).table
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        return spread(pairs, *pairs.columns).select("*", title_distance("title", "twin_title").alias("distance"))
-
-    ranked = waiting.withColumn("close", suspects_among("array(title)", "rivals", threshold / 2)[0])
-    first = "min(struct(size(close) = 0, rivals[coalesce(get(close, 0), 0)] AS rival)).rival AS twin_title"
-    tried = pin(measured(ranked.groupBy("title").agg(F.expr(first))), far=f"distance >= {threshold}")
-    near = F.col("distance") < threshold
-    if not tried.counts["far"]:
-        return tried.table
-    failed = lookup_join(waiting, tried.where(~near), ["title"])
-    untried = failed.selectExpr("title", "explode(array_remove(rivals, twin_title)) AS twin_title").distinct()
-    nearest = measured(untried).where(near).groupBy("title").agg(F.expr("min(struct(distance, twin_title)) AS best"))
-    return tried.table.where(near).union(nearest.select("title", "best.twin_title", "best.distance"))
-
-
-def _keys(title: str, count: int) -> Column:
+    small = members.limit(0)
+    for lengthening in range(_LENGTHENINGS + 1):
+        sizes = pin(members.groupBy("key").count().where("count > 1"), crowded=f"count > {_BUCKET_SIZE}")
+        sized = stage(lookup_join(members, sizes, ["key"]), "members")
+        if lengthening == _LENGTHENINGS or not sizes.counts["crowded"]:
+            break
+        small = small.union(sized.where(F.col("count") <= _BUCKET_SIZE).select("id", "key"))
+        crowded = lookup_join(sized.where(F.col("count") > _BUCKET_SIZE), spares, ["id"])
+        members = crowded.selectExpr("id", f"xxhash64(key, spares[pmod(xxhash64(key), {_SPARE_MINIMA})]) AS key")
+    return small.union(sized.selectExpr("id", f"xxhash64(key, pmod(xxhash64(id, key), ceil(count / {_BUCKET_SIZE})))"))
+
+
+def _describe(title: str, n_keys: int) -> Column:
+    """The title's ``keys``, and all its trigrams as min-hashes, the ``spares``, and as a bitmap ``sketch``."""
     patterns = (regions for regions in combinations_with_replacement(range(_REGIONS), 3) if len(set(regions)) > 1)
-    regions = np.array(list(islice(cycle(patterns), count)))
-    multipliers = np.random.default_rng(0).integers(1 << 64, size=regions.shape, dtype=np.uint64) | 1
+    regions, random = np.array(list(islice(cycle(patterns), n_keys))), np.random.default_rng(0)
+    multipliers = random.integers(1 << 64, size=regions.shape, dtype=np.uint64) | 1
+    spare_multipliers = random.integers(1 << 64, size=_SPARE_MINIMA, dtype=np.uint64) | 1
     by_region = [(regions == region, multipliers[regions == region]) for region in range(_REGIONS)]
 
-    def keys_of(text: str) -> np.ndarray:
+    def describe(text: str) -> tuple[np.ndarray, ...]:
         points = np.frombuffer(f"  {text}  ".encode("utf-32-le"), np.uint32).astype(np.uint64)
         trigrams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:]) * _ODD
         trigrams ^= trigrams >> 32
@@ -89,9 +97,14 @@ def _keys(title: str, count: int) -> Column:
         for region, (uses, factors) in enumerate(by_region):
             own = trigrams[region * len(trigrams) // _REGIONS : -(-(region + 1) * len(trigrams) // _REGIONS)]
             minima[uses] = (own[:, None] * factors).min(axis=0)
-        return ((minima[:, 0] * _ODD + minima[:, 1]) * _ODD + minima[:, 2]).view(np.int64)
+        keys = (minima[:, 0] * _ODD + minima[:, 1]) * _ODD + minima[:, 2]
+        bits = np.zeros(64 * _SKETCH_WORDS, bool)
+        bits[(trigrams * _ODD >> 32) % len(bits)] = True
+        spares = (trigrams[:, None] * spare_multipliers).min(axis=0)
+        return keys.view(np.int64), spares.view(np.int64), np.packbits(bits).view(np.int64)
 
-    def title_keys(titles: pa.Array) -> pa.Array:
-        return pa.array(list(map(keys_of, titles.to_pylist())), pa.list_(pa.int64()))
+    def describe_titles(titles: pa.Array) -> pa.Array:
+        kind = pa.struct(dict.fromkeys(["keys", "spares", "sketch"], pa.list_(pa.int64())))
+        return pa.array(list(map(describe, titles.to_pylist())), kind)
 
-    return F.arrow_udf(title_keys, "array<bigint>")(title)
+    return F.arrow_udf(describe_titles, "keys array<bigint>, spares array<bigint>, sketch array<bigint>")(title)

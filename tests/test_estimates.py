@@ -11,7 +11,7 @@ from broadsheet import Analyzer, Corpus
 from broadsheet.functions.relevance import EXACT, term_score
 from broadsheet.operators.estimates import MatchCounter, vocabulary_growth
 from broadsheet.operators.pruning import PrunedIndex
-from broadsheet.operators.twins import title_twins
+from broadsheet.operators.twins import distinct_titles, likely_twins, title_twins
 from broadsheet.plans import estimates
 from tests.support.brute_force import distance
 from tests.support.rows import article, articles, queries, rows_of, table
@@ -109,6 +109,13 @@ def test_planted_twins_are_found_among_many_titles(spark, oracle):
     assert min(recalls.values()) >= 0.9, recalls
 
 
+def test_the_pairs_to_screen_grow_about_as_the_titles_do(spark, oracle):
+    titles, _ = planted_titles(oracle, 40_000, 0)
+    tables = (table(spark, "title string", zip(titles[:size])) for size in (10_000, 40_000))
+    few, many = (likely_twins(distinct_titles(own)).count() for own in tables)
+    assert many <= 6 * few
+
+
 def test_twins_do_not_depend_on_partitioning(spark, oracle, configure):
     titles, twins = planted_titles(oracle, 300, 50)
     everything, results = table(spark, "title string", zip(titles + sum(twins.values(), []))), []
