@@ -11,44 +11,61 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.features import letter_table, letters, subwords
 from broadsheet.llm.frames import strings, unnest
+from broadsheet.llm.matrices import PackedArrays, pack
 from broadsheet.llm.storage import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.65
 MAX_LANGUAGES = 2000
 PASSAGE_CHARS = 500
+# The fixed logit of one more class, no known language, which is trained on random subwords.
+UNKNOWN_LOGIT = 2.0
 
 _BITS, _DIMENSIONS = 18, 16
 # Calibrations to choose from: a factor for the logits, and the number of subwords at which a text gets half of it.
 _CALIBRATIONS = list(product(2.0 ** np.arange(-2, 2.5, 0.5), (0, 8, 32, 128)))
+_BIAS_STEPS = 2
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size is fixed by its settings and the number of languages, so it can always be broadcast."""
+    """Its size is fixed by its settings and the number of languages, so it can always be broadcast.
+
+    ``biases`` restore the languages' true shares, which training ignores. ``confidences`` has the mean score of the
+    labelled texts that are given each language; it is well below 1 where two labels name much the same language.
+    """
 
     languages: list[str]
     embeddings: np.ndarray
     weights: np.ndarray
+    biases: np.ndarray
+    confidences: np.ndarray
     calibration: tuple[float, float] = (1.0, 0)
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_passages: int = 12_000, steps: int = 40_000, seed: int = 0) -> "LanguageModel":
-        """Learn from ``text`` and ``lang``; rows where either is null teach nothing.
+    def fit(cls, docs: DataFrame, max_passages: int = 12_000, steps: int = 50_000, seed: int = 0) -> "LanguageModel":
+        """Learn from ``text`` and ``lang``; rows where either is null teach nothing, nor does an empty table.
 
         Gradient descent sees a sample of at most ``max_passages`` passages, drawn evenly from the languages and from
-        all parts of their texts. The calibration is then chosen on every labelled text, whole.
+        all parts of their texts. Calibration, biases and confidences are then fitted on every labelled text, whole.
+        Raises ``ValueError`` if ``lang`` has more than ``MAX_LANGUAGES`` values, as it then holds something else.
         """
         labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
         table = letter_table()
         sample = [(letters(text, table), lang) for text, lang in _sample(labelled, max_passages, seed)]
         model = cls._train([(points, lang) for points, lang in sample if points.any()], steps, seed)
-        return model._calibrated(labelled) if len(model.languages) > 1 else model
+        if not model.languages:
+            return model
+        summaries = model._summaries(labelled).persist()
+        try:
+            return model._calibrated(PackedArrays(summaries))
+        finally:
+            summaries.unpersist()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         saved = load_arrays(spark, path)
-        return cls(saved["languages"].tolist(), saved["embeddings"], saved["weights"], tuple(saved["calibration"]))
+        return cls(**saved | {"languages": saved["languages"].tolist(), "calibration": tuple(saved["calibration"])})
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_arrays(spark, path, vars(self))
@@ -57,9 +74,10 @@ class LanguageModel:
         """The rows of ``docs`` with ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
         Only ``text`` is read, all of it, and nothing is shuffled. A text is rejected if its score is below
-        ``min_confidence``, as happens to mixed, very short and unknown-script texts. One that is null or has no letter
-        is ``und``, scores 0 and is rejected. A model that learned nothing calls every text ``und`` and rejects only
-        those. Ties go to the first language in code point order, and repeated rows stay.
+        ``min_confidence`` times what is usual for its language, as happens to mixed, very short and unknown-script
+        texts. One that is null or has no letter is ``und``, scores 0 and is rejected. A model that learned nothing
+        calls every text ``und`` and rejects only those. Ties go to the first language in code point order. Repeated
+        rows stay, an empty table gives no rows, and other columns pass through unless named like an output.
         """
         judged = docs.select(F.struct("*").alias("row"), self._verdict(docs, min_confidence).alias("verdict"))
         return unnest(judged, **{name: F.col("verdict")[name] for name in ("lang_pred", "score", "rejected")})
@@ -68,8 +86,8 @@ class LanguageModel:
         """The rows of ``docs``, unchanged, that ``identify`` does not reject."""
         return docs.where(~self._verdict(docs, min_confidence)["rejected"])
 
-    def logits(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's raw logits and its number of subwords."""
+    def _means(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's mean embedding and its number of subwords."""
         table, sums, counts = letter_table(), [], []
         for text in texts:
             sums.append(np.zeros(_DIMENSIONS))
@@ -77,8 +95,13 @@ class LanguageModel:
             for buckets in subwords(letters(text, table), _BITS):
                 sums[-1] += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
                 counts[-1] += len(buckets)
-        means = np.reshape(sums, (-1, _DIMENSIONS)) / np.maximum(counts, 1)[:, None]
-        return np.einsum("td,dl->tl", means, self.weights), np.array(counts)
+        return np.reshape(sums, (-1, _DIMENSIONS)) / np.maximum(counts, 1)[:, None], np.array(counts)
+
+    def _log_chances(self, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """That a text is in any known language, times that it is then in each."""
+        logits, (factor, half_at) = np.einsum("td,dl->tl", means, self.weights), self.calibration
+        known = -np.logaddexp(0, UNKNOWN_LOGIT - logits.max(axis=1, keepdims=True, initial=0))
+        return known + _log_softmax(logits * (factor * counts / np.maximum(counts + half_at, 1))[:, None] + self.biases)
 
     def _verdict(self, docs: DataFrame, min_confidence: float) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
@@ -86,56 +109,84 @@ class LanguageModel:
         @F.arrow_udf("lang_pred string, score double, rejected boolean")
         def verdict(texts: pa.Array) -> pa.Array:
             model = LanguageModel(**shared.value)
-            logits, counts = model.logits(strings(texts))
-            chances = np.exp(_log_softmax(logits, counts, model.calibration)) * (counts > 0)[:, None]
-            chances = np.pad(chances, ((0, 0), (1, 0)))
-            names, scores = pa.array([UNDETERMINED, *model.languages]).take(chances.argmax(axis=1)), chances.max(axis=1)
-            rejected = (counts == 0) | (scores < min_confidence) & bool(model.languages)
+            means, counts = model._means(strings(texts))
+            chances = np.pad(np.exp(model._log_chances(means, counts)) * (counts > 0)[:, None], ((0, 0), (1, 0)))
+            best, scores = chances.argmax(axis=1), chances.max(axis=1)
+            rejected = (counts == 0) | (scores < min_confidence * np.append(0, model.confidences)[best])
+            names = pa.array([UNDETERMINED, *model.languages]).take(best)
             return pa.StructArray.from_arrays([names, scores, rejected], ["lang_pred", "score", "rejected"])
 
         return verdict("text")
 
     @classmethod
     def _train(cls, sample: list[tuple[np.ndarray, str]], steps: int, seed: int) -> "LanguageModel":
-        """Embeddings start at 0, so subwords that were never seen speak for no language."""
+        """All classes are drawn equally often. Embeddings start at 0, so unseen subwords speak for no language."""
         languages, random = sorted({lang for _, lang in sample}), np.random.default_rng(seed)
         embeddings = np.zeros((1 << _BITS, _DIMENSIONS), np.float32)
         weights = random.normal(0, 0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
-        examples = [(next(subwords(points, _BITS)), languages.index(lang)) for points, lang in sample]
-        for rate in np.linspace(0.3, 0, min(steps, 200 * len(examples)), dtype=np.float32):
-            buckets, label = examples[random.integers(len(examples))]
+        pools = [*([] for _ in languages), [np.arange(1 << _BITS)]]
+        for points, lang in sample:
+            pools[languages.index(lang)].append(next(subwords(points, _BITS)))
+        for rate in np.linspace(0.3, 0, min(steps, 2000 * len(sample)), dtype=np.float32):
+            label = random.integers(len(pools))
+            buckets = pools[label][random.integers(len(pools[label]))]
             # A step sees a random handful of subwords, so that the model also learns to tell short texts apart.
-            buckets = buckets[random.integers(len(buckets), size=8 << random.integers(4))]
-            hidden = embeddings[buckets].mean(axis=0)
-            logits = hidden @ weights
-            error = np.exp(logits - np.logaddexp.reduce(logits))
-            error[label] -= 1
-            embeddings[buckets] -= rate / len(buckets) * (weights @ error)
-            weights -= rate * np.outer(hidden, error)
-        return cls(languages, embeddings, weights)
-
-    def _calibrated(self, labelled: DataFrame) -> "LanguageModel":
-        """The model with the calibration of least log loss. Each batch of texts sends only its sums."""
+            handful = buckets[random.integers(len(buckets), size=8 << random.integers(4))]
+            descend(embeddings, weights, handful, label, rate)
+        return cls(languages, embeddings, weights, np.zeros(len(languages)), np.ones(len(languages)))
+
+    def _summaries(self, labelled: DataFrame) -> DataFrame:
+        """Packed matrices with a row for each text that has letters: its label, its count of subwords and its mean."""
         shared = labelled.sparkSession.sparkContext.broadcast(vars(self))
 
-        def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = LanguageModel(**shared.value)
             for batch in batches:
-                logits, counts = model.logits(strings(batch["text"]))
-                truth = np.arange(len(batch)), [model.languages.index(lang) for lang in batch["lang"].to_pylist()]
-                # Whole millionths add up alike in any order.
-                sums = [np.rint(-1e6 * _log_softmax(logits, counts, c)[truth]).sum() for c in _CALIBRATIONS]
-                yield pa.record_batch({"choice": np.arange(len(sums)), "loss": sums})
+                means, counts = model._means(strings(batch["text"]))
+                labels = [model.languages.index(lang) for lang in batch["lang"].to_pylist()]
+                yield pa.record_batch({"rows": [pack(np.column_stack([labels, counts, means])[counts > 0])]})
 
-        known = labelled.where(F.col("lang").isin(self.languages)).select("text", "lang")
-        totals = known.mapInArrow(losses, "choice long, loss double").groupBy("choice").sum("loss").collect()
-        return replace(self, calibration=_CALIBRATIONS[min((loss, choice) for choice, loss in totals)[1]])
+        known = labelled.where(F.col("lang").isin(self.languages))
+        return known.select("text", "lang").mapInArrow(summarize, "rows binary")
 
+    def _calibrated(self, summaries: PackedArrays) -> "LanguageModel":
+        """The model with the calibration of least loss, and with biases and confidences to go with it.
+
+        Biases start at the log shares. Iterative scaling then has each language expected about as often as it is given.
+        """
 
-def _log_softmax(logits: np.ndarray, counts: np.ndarray, calibration: tuple[float, float]) -> np.ndarray:
-    factor, half_at = calibration
-    scaled = logits * (factor * counts / np.maximum(counts + half_at, 1))[:, None]
-    return scaled - np.logaddexp.reduce(scaled, axis=1, keepdims=True)
+        def totals(model: LanguageModel, rows: np.ndarray) -> np.ndarray:
+            """By language: texts labelled, their loss, texts expected, texts predicted, and the scores of those."""
+            labels, chances = rows[:, 0].astype(int), model._log_chances(rows[:, 2:], rows[:, 1])
+            given, best = (np.arange(len(model.languages)) == own[:, None] for own in (labels, chances.argmax(axis=1)))
+            terms = given, -chances * given, np.exp(chances), best, np.exp(chances) * best
+            # Whole ten-thousandths add up alike in any order.
+            return np.array([np.rint(1e4 * term).sum(axis=0) for term in terms])
+
+        def measured(*models: LanguageModel) -> np.ndarray:
+            return summaries.total(lambda rows: np.array([totals(model, rows) for model in models])) / 1e4
+
+        head = replace(self, embeddings=np.empty(0))
+        n_texts = measured(head)[0, 0]
+        choices = [replace(head, biases=np.log(n_texts), calibration=choice) for choice in _CALIBRATIONS]
+        head = choices[measured(*choices)[:, 1].sum(axis=1).argmin()]
+        for _ in range(_BIAS_STEPS):
+            head = replace(head, biases=head.biases + np.log((n_texts + 1) / (measured(head)[0, 2] + 1)))
+        *_, n_predicted, scores = measured(head)[0]
+        return replace(head, embeddings=self.embeddings, confidences=(scores + 1) / (n_predicted + 1))
+
+
+def descend(embeddings: np.ndarray, weights: np.ndarray, buckets: np.ndarray, label: int, rate: float) -> None:
+    """One gradient step, in place, on the log loss of one bag of subwords. The last label is no known language."""
+    hidden = embeddings[buckets].mean(axis=0)
+    error = np.exp(_log_softmax(np.append(hidden @ weights, UNKNOWN_LOGIT))).astype(weights.dtype)
+    error[label] -= 1
+    np.subtract.at(embeddings, buckets, rate / len(buckets) * (weights @ error[:-1]))
+    weights -= rate * np.outer(hidden, error[:-1])
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    return logits - np.logaddexp.reduce(logits, axis=-1, keepdims=True)
 
 
 def _sample(labelled: DataFrame, max_passages: int, seed: int) -> list[tuple[str, str]]:

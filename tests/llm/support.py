@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,14 @@ def prose(rng: random.Random, n_words: int, alphabet: str = "abcdefghijklmnopqrs
 
 def uses_python(df: DataFrame) -> bool:
     return bool(re.search("Python|InArrow|InPandas", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def numeric_gradient(loss, array: np.ndarray, step: float = 1e-6) -> np.ndarray:
+    """Central differences of ``loss()`` for each entry of an array that it reads."""
+    gradient = np.zeros_like(array)
+    for place, value in np.ndenumerate(array.copy()):
+        for sign in (1, -1):
+            array[place] = value + sign * step
+            gradient[place] += sign * loss() / (2 * step)
+        array[place] = value
+    return gradient

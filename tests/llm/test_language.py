@@ -1,14 +1,16 @@
+import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from broadsheet.llm import features
 from broadsheet.llm.jobs import language_report
-from broadsheet.llm.language import LanguageModel
-from tests.llm.support import documents, kept_clashing_columns, prose, with_clashing_columns
+from broadsheet.llm.language import UNKNOWN_LOGIT, LanguageModel, descend
+from tests.llm.support import documents, kept_clashing_columns, numeric_gradient, prose, with_clashing_columns
 
 ALPHABETS = {"aa": "aeioubcdfg", "bb": "aeiouklmnp", "el": "αβγδεζηθικ"}
 
@@ -65,6 +67,7 @@ def test_whole_texts_decide_and_unknown_scripts_are_rejected(spark, model, tmp_p
 def test_the_model_does_not_depend_on_partitioning(spark, rows):
     one, other = (LanguageModel.fit(documents(spark, rows[::step], n), 90, 500) for step, n in ((1, 1), (-1, 5)))
     assert np.array_equal(one.embeddings, other.embeddings) and one.calibration == other.calibration
+    assert np.array_equal([one.biases, one.confidences], [other.biases, other.confidences])
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
@@ -72,3 +75,52 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     found = LanguageModel.fit(docs).identify(docs).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.rejected) for row in found] == [("und", False), ("und", False), ("und", True)]
     assert LanguageModel.fit(docs.limit(0)).identify(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("share", "max_passages"), [(0.03, 12_000), (0.1, 12_000), (0.03, 300), (0.5, 12_000)])
+def test_a_second_label_for_the_commonest_language_costs_it_nothing(spark, corpus, share, max_passages):
+    rng = random.Random(18)
+    rows = [
+        (doc["doc_id"], doc["text"], "en-GB" if doc["lang"] == "en" and rng.random() < share else doc["lang"])
+        for doc in corpus
+    ]
+    rows += [(-n, prose(rng, 60, ALPHABETS["el"]), "el") for n in range(1, 7)]
+    docs = documents(spark, [*rows, (-9, prose(rng, 80, "абвгдежзиклмнопрст"), None)])
+    model = LanguageModel.fit(docs.where("doc_id % 3 != 0"), max_passages)
+    found = model.identify(docs.where("doc_id % 3 = 0")).collect()
+    fitting = {"en"} if share < 0.5 else {"en", "en-GB"}
+    assert np.mean([row.lang_pred in fitting and not row.rejected for row in found if row.lang == "en"]) >= 0.95
+    assert [(row.lang_pred, row.rejected) for row in found if row.lang == "el"] == [("el", False)] * 2
+    assert [row.rejected for row in found if row.doc_id == -9] == [True]
+
+
+def test_scores_are_those_of_a_plain_forward_pass(spark, model, rows):
+    table, (factor, half_at) = features.letter_table(), model.calibration
+    mixed = [(n, f"{one[1][: n + 2]} {other[1][:9]}") for n, (one, other) in enumerate(zip(rows[:40], rows[40:]))]
+    for row in model.identify(documents(spark, mixed)).collect():
+        bag = [bucket for block in features.subwords(features.letters(row.text, table), 18) for bucket in block]
+        logits = [sum(float(model.embeddings[bucket] @ own) for bucket in bag) / len(bag) for own in model.weights.T]
+        scale = factor * len(bag) / (len(bag) + half_at)
+        odds = {lang: math.exp(scale * z + bias) for lang, z, bias in zip(model.languages, logits, model.biases)}
+        known = 1 / (1 + math.exp(UNKNOWN_LOGIT - max(0, *logits)))
+        assert row.lang_pred == max(odds, key=odds.get)
+        assert row.score == pytest.approx(known * odds[row.lang_pred] / sum(odds.values()), rel=1e-4)
+
+
+@pytest.mark.parametrize("label", [0, 2, 3])
+def test_a_step_follows_the_gradient(label):
+    rng, buckets = np.random.default_rng(label), np.array([1, 4, 4, 2])
+    embeddings, weights = rng.normal(size=(6, 5)), rng.normal(size=(5, 3))
+
+    def loss() -> float:
+        logits = [*(embeddings[buckets].mean(axis=0) @ weights), UNKNOWN_LOGIT]
+        return math.log(sum(map(math.exp, logits))) - logits[label]
+
+    expected = [array - numeric_gradient(loss, array) for array in (embeddings, weights)]
+    descend(embeddings, weights, buckets, label, rate=1)
+    assert embeddings == pytest.approx(expected[0], abs=1e-6) and weights == pytest.approx(expected[1], abs=1e-6)
+
+
+def test_ties_go_to_the_first_language(spark, model, rows):
+    alike = replace(model, weights=model.weights[:, [1, 1, 1]], biases=np.zeros(3))
+    assert {row.lang_pred for row in alike.identify(documents(spark, rows)).collect()} == {"aa"}
