@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import let
 from broadsheet.llm.robust import chi_square_quantile, robust_distances
-from broadsheet.staging import stage
+from broadsheet.operators.skew import lookup_join
+from broadsheet.staging import pin, stage
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -30,6 +31,7 @@ FEATURES = (
 STEADY_WORDS = 50
 
 _SPACE = r"\x20\x09-\x0D"
+_SAMPLED_WINDOWS = 6
 
 
 def text_statistics(docs: DataFrame, *columns: str) -> DataFrame:
@@ -37,7 +39,8 @@ def text_statistics(docs: DataFrame, *columns: str) -> DataFrame:
 
     A word is a run of anything but ASCII white space. ``word_chars``, ``n_letters``, ``n_capitals`` and ``n_symbols``
     count code points. ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those equal to an earlier one.
-    ``n_repeat_words`` counts the words in any window of ``WINDOW_WORDS`` that occurs more than once.
+    ``n_repeat_words`` counts the words in any window of ``WINDOW_WORDS`` that occurs more than once. ``samples`` has
+    the hashes of a few windows, chosen by hash, so that near copies mostly have the same.
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -55,30 +58,41 @@ def text_statistics(docs: DataFrame, *columns: str) -> DataFrame:
         n_chars(r"\p{Lu}").alias("n_capitals"),
     )
     counts = parts.select("kept.*", "words.*", "lines.*", "n_symbols", "n_letters", "n_capitals")
-    return counts.withColumns({name: F.col(name).cast("long") for name in counts.columns[len(columns) :]})
+    numbers = (name for name in counts.columns[len(columns) :] if name != "samples")
+    return counts.withColumns({name: F.col(name).cast("long") for name in numbers})
 
 
-def judge_quality(docs: DataFrame, false_alarm: float = 1e-4, min_group: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, false_alarm: float = 1e-4) -> DataFrame:
     """For every row: ``doc_id, lang, source``, the ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
 
     A text fails the base rules if it has under ``MIN_WORDS`` words or over ``MAX_REPEAT_PERCENT`` of them repeat; so
     does a null one. The others get the squared Mahalanobis ``distance`` of their ``FEATURES`` from the minimum
-    covariance determinant estimate of their language and source, or of the whole corpus if that group has fewer than
-    ``min_group`` such texts. They are kept unless a normal distribution reaches it with less than ``false_alarm``. A
-    corpus that is itself that small has no distances, and only the base rules apply. Under ``STEADY_WORDS`` words,
-    every feature but the symbol share counts for less.
+    covariance determinant estimate of their language and source, which leans on that of the language while the group is
+    small. They are kept unless a normal distribution reaches it with less than ``false_alarm``. Under ``STEADY_WORDS``
+    words, every feature but the symbol share counts for less. In the estimates a family of copies and near copies
+    counts as about one text, so that a flood of them cannot become the norm.
 
-    Null is a language and a source like any other, ids are only passed on, and every repeated row counts and stays.
-    The texts are read once and never shuffled.
+    Null is a language and a source like any other, ids are only passed on, and every repeated row is judged and stays.
+    An empty table gives no rows, and other columns are ignored. The texts are read once and never shuffled.
     """
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    counted = stage(text_statistics(docs, "doc_id", "lang", "source"), "statistics").withColumn("base_failed", failed)
+    statistics = text_statistics(docs, "doc_id", "lang", "source")
+    counted = stage(_with_mass(statistics), "statistics").withColumn("base_failed", failed)
     vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES)))
     discount = F.expr(f"sqrt(least(1, n_words / {STEADY_WORDS}))")
     weights = F.array(*(F.lit(1.0) if feature == _SYMBOL_SHARE else discount for feature in FEATURES))
-    judged = robust_distances(counted, ["lang", "source"], vector, len(FEATURES), min_group=min_group, weights=weights)
+    judged = robust_distances(counted, ["lang", "source"], vector, len(FEATURES), weights=weights, mass=F.col("mass"))
     outlying = F.coalesce(F.col("distance") > chi_square_quantile(1 - false_alarm, len(FEATURES)), F.lit(False))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~outlying)
+    return judged.drop("mass").withColumn("kept", ~F.col("base_failed") & ~outlying)
+
+
+def _with_mass(statistics: DataFrame) -> DataFrame:
+    """Replace ``samples`` by ``mass``: about one over the most texts that share a sample. Powers of two add exactly."""
+    numbered = stage(statistics.withColumn("number", F.monotonically_increasing_id()), "samples")
+    uses = numbered.select("number", F.explode("samples").alias("sample"))
+    shared = lookup_join(uses, pin(uses.groupBy("sample").count().where("count > 1")), ["sample"])
+    masses = pin(shared.groupBy("number").agg(F.expr("pow(2, -rint(log2(max(count)))) AS mass")))
+    return numbered.join(masses.hinted, "number", "left").fillna(1.0, ["mass"]).drop("number", "samples")
 
 
 def _line_counts(lines: Column) -> Column:
@@ -87,13 +101,7 @@ def _line_counts(lines: Column) -> Column:
 
 
 def _word_counts(words: Column) -> Column:
-    repeated = F.when(F.size(words) > WINDOW_WORDS, let(_repeated_starts(words), _covered_words)).otherwise(0)
-    chars = F.length(F.array_join(words, ""))
-    return F.struct(F.size(words).alias("n_words"), chars.alias("word_chars"), repeated.alias("n_repeat_words"))
-
-
-def _repeated_starts(words: Column) -> Column:
-    """Where the repeated windows start, in order. Sorted hashes name the suspects, and their sorted texts decide."""
+    """Windows are sorted by hash. The first are the samples; equal hashes name suspects, whose texts then decide."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + i] for i in range(WINDOW_WORDS)]
@@ -105,18 +113,24 @@ def _repeated_starts(words: Column) -> Column:
         start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hash_and_start)
-    suspects = F.transform(_twinned(hashed, lambda packed: F.shiftright(packed, 32)), text_and_start)
-    return F.sort_array(_twinned(suspects, lambda suspect: suspect["text"])["start"])
-
+    def counts(ordered: Column) -> Column:
+        suspects = F.transform(_twinned(ordered, lambda packed: F.shiftright(packed, 32)), text_and_start)
+        repeats = let(F.sort_array(suspects), lambda by_text: _twinned(by_text, lambda suspect: suspect["text"]))
+        samples = F.transform(F.slice(ordered, 1, _SAMPLED_WINDOWS), lambda p: F.xxhash64(text_and_start(p)["text"]))
+        return F.struct(
+            F.size(words).alias("n_words"),
+            F.length(F.array_join(words, "")).alias("word_chars"),
+            let(F.sort_array(repeats["start"]), _covered_words).alias("n_repeat_words"),
+            F.array_distinct(samples).alias("samples"),
+        )
 
-def _twinned(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values that share their key with another. Values must sort by their key first."""
+    starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS))
+    return let(F.sort_array(F.transform(starts.otherwise(F.array()), hash_and_start)), counts)
 
-    def beside_a_twin(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, i: key(value).isin(*(key(F.get(ordered, i + step)) for step in (-1, 1))))
 
-    return let(F.sort_array(values), beside_a_twin)
+def _twinned(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with a neighbour."""
+    return F.filter(ordered, lambda value, i: key(value).isin(*(key(F.get(ordered, i + step)) for step in (-1, 1))))
 
 
 def _covered_words(starts: Column) -> Column:

@@ -18,6 +18,7 @@ from broadsheet.staging import Pinned, pin
 # Coordinates are multiples of 1 / _GRID, so their sums are exact in any order and a median sees few distinct values.
 _GRID = 64
 _SHELLS_PER_DOUBLING = 8
+_MASS_UNITS = 1 << 24
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
@@ -31,66 +32,90 @@ def robust_distances(
     vector: Column,
     dimensions: int,
     support: float = 0.75,
-    min_group: int = 50,
+    prior_rows: int = 24,
     tolerance: float = 0.01,
     max_steps: int = 30,
     weights: Column | None = None,
+    mass: Column | None = None,
 ) -> DataFrame:
     """``rows`` with the squared Mahalanobis ``distance`` of each ``vector`` from the estimate for its ``keys``.
 
-    A group of fewer than ``min_group`` vectors uses the estimate for all rows. The distance is null for a null vector,
-    or if all rows together are that few. Steps end once no log determinant falls by more than ``tolerance``.
-    ``weights`` is an array that scales each coordinate of a row's offset from the center; estimates ignore it.
+    A small group leans on its parent, the group without the last key, and so on up to all rows together. The parent's
+    estimate counts as ``prior_rows`` inner vectors at first and fades as the group grows, so nothing jumps at any size.
+    If all rows together are few, their covariance is widened instead. The distance is null for a null vector.
+
+    ``mass`` is how much a row counts in estimates, 1 by default. ``weights`` is an array that scales each coordinate of
+    a row's offset from the center; estimates ignore it.
 
     A step is one aggregation over all vectors, so a large group is no burden: moments are summed for thin shells of
-    distance, and the shells are taken from the inside until they hold ``support`` of the group.
+    distance, and the shells are taken from the inside until they hold ``support`` of the group. Steps end once no log
+    determinant changes by more than ``tolerance``.
     """
-    on_grid = F.transform(vector, lambda x: F.rint(x * _GRID) / _GRID)
-    own, everything = F.to_json(F.struct(*keys)), F.lit("all")
-    points = rows.select(F.explode(F.array(own, everything)).alias("group"), on_grid.alias("x")).where("x IS NOT NULL")
-
-    medians = points.groupBy("group").agg(F.count("*").alias("n"), _array("median(x[{i}])", dimensions).alias("center"))
-    identity = _matrix("double({i} = {j})", dimensions).alias("precision")
-    start = medians.where(F.col("n") >= min_group).select("group", "center", identity, F.lit(math.inf).alias("log_det"))
-    estimates = pin(start)
+    on_grid = F.transform(vector, lambda x: F.rint(x * _GRID) / _GRID).alias("x")
+    names = [F.to_json(F.struct(F.lit(n).alias("depth"), *keys[:n])) for n in range(len(keys) + 1)]
+    lineage = zip(names, [F.lit(None).cast("string"), *names])
+    groups = F.inline(F.array(*(F.struct(own.alias("group"), parent.alias("parent")) for own, parent in lineage)))
+    points = rows.select(on_grid, (F.lit(1.0) if mass is None else mass).alias("mass"), groups).where("x IS NOT NULL")
+
+    median = _array(f"percentile(x[{{i}}], 0.5, ceil(mass * {_MASS_UNITS}))", dimensions).alias("center")
+    identity = _matrix("double({i} = {j})", dimensions)
+    start = {"scatter": identity, "precision": identity, "log_det": F.lit(math.inf)}
+    estimates = pin(points.groupBy("group", "parent").agg(median).withColumns(start))
     for _ in range(max_steps):
-        estimates = pin(_concentrate(points, estimates, dimensions, support), moving=f"fall > {tolerance}")
+        moments = _inner_moments(points, estimates, dimensions, support, prior_rows)
+        estimates = pin(_estimates(moments, estimates, dimensions, prior_rows), moving=f"change > {tolerance}")
         if not estimates.counts["moving"]:
             break
 
     # The inner share of a normal distribution has a smaller covariance than the whole, by this factor.
     reach = chi_square_quantile(support, dimensions)
     shrinkage = _cube_root(dimensions + 2).cdf(math.cbrt(reach / (dimensions + 2))) / support
-    overall = estimates.table.where(F.col("group") == everything)
     weights = _array("1D", dimensions) if weights is None else weights
-    placed = rows.select(F.struct("*").alias("row"), own.alias("group"), on_grid.alias("x"), weights.alias("weights"))
-    measured = lookup_join(placed, estimates, ["group"], "left").withColumns(
-        {name: F.coalesce(name, overall.select(name).scalar()) for name in ("center", "precision")}
-    )
+    placed = rows.select(F.struct("*").alias("row"), names[-1].alias("group"), on_grid, weights.alias("weights"))
+    measured = lookup_join(placed, estimates.select("group", "center", "precision"), ["group"], "left")
     return measured.select("row.*", (_distance(dimensions, weighted=True) * shrinkage).alias("distance"))
 
 
-def _concentrate(points: DataFrame, estimates: Pinned, d: int, support: float) -> DataFrame:
+def _inner_moments(points: DataFrame, estimates: Pinned, d: int, support: float, prior_rows: int) -> DataFrame:
+    """For each group, the mass and the mean moments of its ``inner`` vectors, and the mass of its ``prior``."""
     shell = F.floor(F.log2(_distance(d) + 1e-3) * _SHELLS_PER_DOUBLING).alias("shell")
     moments = {f"s{i}": f"x[{i}]" for i in range(d)}
     moments |= {f"s{i}_{j}": f"x[{i}] * x[{j}]" for j in range(d) for i in range(j + 1)}
     shells = (
-        lookup_join(points, estimates, ["group"])
-        .groupBy("group", "log_det", shell)
-        .agg(F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
+        lookup_join(points, estimates.select("group", "center", "precision", "log_det"), ["group"])
+        .groupBy("group", "parent", "log_det", shell)
+        .agg(F.sum("mass").alias("n"), *(F.expr(f"sum(mass * {term}) AS {name}") for name, term in moments.items()))
     )
     group = Window.partitionBy("group")
-    wanted = support * F.sum("n").over(group) - F.sum("n").over(group.orderBy("shell")) + F.col("n")
-    taken = shells.withColumn("share", F.least(wanted / F.col("n"), F.lit(1))).where("share > 0")
-    means = taken.groupBy("group", "log_det").agg(*(F.expr(f"sum(share * {s}) / sum(share * n) {s}") for s in moments))
-    scatter = _matrix("s{low}_{high} - s{i} * s{j} + double({i} = {j})", d).alias("scatter")
-    inverted = means.select("*", scatter).withColumn("swept", _sweep(d))
+    size, through = F.sum("n").over(group), F.sum("n").over(group.orderBy("shell"))
+    prior = F.when(F.isnull("parent"), 0.0).otherwise(prior_rows * F.exp(-size / (2 * prior_rows)))
+    wanted = support * (size + prior) - prior - through + F.col("n")
+    taken = shells.withColumns({"prior": prior, "share": F.greatest(F.least(wanted / F.col("n"), F.lit(1)), F.lit(0))})
+    means = (F.expr(f"coalesce(try_divide(sum(share * {s}), sum(share * n)), 0) AS {s}") for s in moments)
+    return taken.groupBy("group", "parent", "log_det", "prior").agg(F.expr("sum(share * n) AS inner"), *means)
+
+
+def _estimates(moments: DataFrame, before: Pinned, d: int, prior_rows: int) -> DataFrame:
+    """Each group's moments under a normal-inverse-Wishart prior, which is its parent's estimate of the step before."""
+    parents = before.select(*map(F.expr, ["`group` AS parent", "center AS prior_center", "scatter AS prior_scatter"]))
+    joined = lookup_join(moments, parents, ["parent"], "left").withColumns(
+        {
+            "pull": F.col("prior") / prior_rows,
+            "ridge": F.expr(f"1 + if(parent IS NULL, pow({prior_rows} / inner, 2), 0)"),
+            "gap": _array("coalesce(prior_center[{i}] - s{i}, 0)", d),
+        }
+    )
+    own = "s{low}_{high} - s{i} * s{j} + ridge * int({i} = {j}) + pull / (pull + inner) * gap[{i}] * gap[{j}]"
+    scatter = f"(inner * ({own}) + prior * coalesce(prior_scatter[{{i}} * {d} + {{j}}], 0)) / (inner + prior)"
+    inverted = joined.withColumn("scatter", _matrix(scatter, d)).withColumn("swept", _sweep(d))
     return inverted.select(
         "group",
-        _array("s{i}", d).alias("center"),
+        "parent",
+        _array("s{i} + pull / (pull + inner) * gap[{i}]", d).alias("center"),
+        "scatter",
         F.expr("transform(swept.m, entry -> -entry) AS precision"),
         "swept.log_det",
-        F.expr("log_det - swept.log_det AS fall"),
+        F.expr("abs(log_det - swept.log_det) AS change"),
     )
 
 

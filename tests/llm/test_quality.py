@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.llm.jobs import quality_report
-from broadsheet.llm.quality import judge_quality, text_statistics
+from broadsheet.llm.quality import FEATURES, judge_quality, text_statistics
 from broadsheet.llm.robust import chi_square_quantile, robust_distances
 from tests.llm.support import documents, prose, uses_python, with_clashing_columns, words
 
@@ -26,7 +26,7 @@ def plain_distances(points: np.ndarray) -> np.ndarray:
     """Concentration steps on exact subsets, up to the constant consistency factor."""
     center, scatter = np.median(points, axis=0), np.eye(points.shape[1])
     for _ in range(50):
-        distances = np.einsum("ni,ij,nj->n", points - center, np.linalg.inv(scatter), points - center)
+        distances = mahalanobis(points, center, scatter)
         inner = points[np.argsort(distances)[: len(points) * 3 // 4]]
         center, scatter = inner.mean(axis=0), np.cov(inner.T, bias=True) + np.eye(points.shape[1])
     return distances
@@ -95,3 +95,58 @@ def test_short_symbol_junk_and_mostly_repeated_lines_are_rejected(spark):
 def test_empty_tiny_and_constant_corpora(spark, copies):
     judged = judge_quality(documents(spark, [(1, prose(random.Random(0), 40))] * copies))
     assert [row.kept for row in judged.collect()] == [True] * copies
+
+
+def plain_estimate(points: np.ndarray, prior: tuple | None) -> tuple[np.ndarray, np.ndarray]:
+    """Concentration steps on exact subsets, under the parent's center and scatter."""
+    identity, strength = np.eye(points.shape[1]), 24 * np.exp(-len(points) / 48) if prior else 0
+    center, scatter, pull = np.median(points, axis=0), identity, strength / 24
+    if (inner := 0.75 * len(points) - 0.25 * strength) <= 0:
+        return prior
+    for _ in range(50):
+        shares = np.clip(inner - np.argsort(np.argsort(mahalanobis(points, center, scatter))), 0, 1)
+        mean, own = np.average(points, 0, shares), np.cov(points.T, aweights=shares, bias=True) + identity
+        center, scatter = mean, own + identity * (24 / inner) ** 2
+        if prior:
+            center = (inner * mean + pull * prior[0]) / (inner + pull)
+            own += pull / (pull + inner) * np.outer(mean - prior[0], mean - prior[0])
+            scatter = (inner * own + strength * prior[1]) / (inner + strength)
+    return center, scatter
+
+
+def mahalanobis(points: np.ndarray, center: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+    return np.einsum("ni,ij,nj->n", points - center, np.linalg.inv(scatter), points - center)
+
+
+def test_distances_and_verdicts_agree_with_plain_estimates_at_every_group_size(spark):
+    rng, sizes = random.Random(19), [1, 6, 12, 49, 50, 300]
+
+    def text(size: int) -> str:
+        alphabet = "abcdefgh" * 4 + "A" * rng.randint(1, 3 + size % 3) + "1" * rng.randint(1, 4)
+        return prose(rng, 70, alphabet + "#" * 9 * (rng.random() < 0.08))
+
+    docs = documents(spark, [(n, text(size), "en", str(size)) for size in sizes for n in range(size)])
+    judged = judge_quality(docs).selectExpr("*", f"array({', '.join(FEATURES)}) AS x").collect()
+    points, sources = np.array([row.x for row in judged]), np.array([row.source for row in judged])
+    language = plain_estimate(points, plain_estimate(points, None))
+    expected = np.zeros(len(points))
+    for own in (sources == str(size) for size in sizes):
+        # The inner three quarters of a normal distribution in six dimensions have 0.735 of its covariance.
+        expected[own] = 0.735 * mahalanobis(points[own], *plain_estimate(points[own], language))
+    assert [row.distance for row in judged] == pytest.approx(expected, rel=0.1, abs=0.3)
+    assert [row.kept for row in judged] == (expected < 27.9).tolist() and 0.85 < np.mean(expected < 27.9) < 0.97
+
+
+@pytest.mark.parametrize("n_edits", [0, 2])
+def test_a_flood_of_copies_does_not_become_the_norm(spark, n_edits):
+    rng = random.Random(20)
+    # Junk that is made up for the test.
+    junk = words(prose(rng, 60, "ab#$%1"))
+
+    def copy() -> str:
+        edits = rng.sample(range(len(junk)), n_edits)
+        return " ".join(prose(rng, 1) if place in edits else word for place, word in enumerate(junk))
+
+    rows = [(n, prose(rng, 80), "en", "flooded" if n < 121 else "other") for n in range(400)]
+    judged = judge_quality(documents(spark, rows + [(n, copy(), "en", "flooded") for n in range(400, 5400)]))
+    assert sorted(row.doc_id for row in judged.where("kept").collect()) == list(range(400))
