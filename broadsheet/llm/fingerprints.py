@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.llm.frames import let, repeat_rows
 from broadsheet.operators.skew import lookup_join
 from broadsheet.staging import Pinned, pin
 
@@ -14,7 +15,8 @@ from broadsheet.staging import Pinned, pin
 IDF_BAND = (math.log(5), math.log(500))
 # How often the lexicon is halved for each random subset: all of it, then five subsets of each size down to 1/1024.
 HALVINGS = (0, *sorted(5 * list(range(1, 11))))
-MIN_TERMS = 5
+# A fingerprint stands on at least this many terms and this share of all, if the text has them.
+MIN_TERMS, MIN_SHARE = 16, 0.2
 
 _FAMILY_TERMS = 5
 
@@ -31,7 +33,7 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     families = pin(texts.groupBy("family").agg(F.count("*").alias("size")))
     sized = lookup_join(texts, pin(families.table.where("size > 1")), ["family"], "left").fillna(1, ["size"])
     # An inner explode would add a filter on the terms, which splits each text twice more.
-    uses = sized.select("size", F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
+    uses = sized.select("size", F.explode_outer("terms").alias("term"))
     # Decimals add up to the same in any order.
     sums = "double(sum(cast(count / size AS decimal(28, 12)))) AS texts", "sum(count) AS rows"
     counts = uses.groupBy("term", "size").count().groupBy("term").agg(*map(F.expr, sums))
@@ -47,29 +49,34 @@ def fingerprint_documents(
     halvings: Sequence[int] = HALVINGS,
     min_terms: int = MIN_TERMS,
 ) -> DataFrame:
-    """``keys`` and ``fingerprint``, once for each distinct combination of the keys, which may be null, and ``text``.
+    """``keys`` and ``fingerprint`` for every row.
 
     A fingerprint is one hash for each of ``halvings``, joined by colons: that of the text's sorted distinct terms
     within a random subset of the lexicon, or a blank if it has none. The whole lexicon gives the classic I-Match
     signature, which survives reordering and changes to very common or rare words. Smaller subsets survive larger edits.
 
-    Fewer than ``min_terms`` lexicon terms are too few to tell texts apart, so such a text adds its terms outside the
-    lexicon as a secondary one. A text with too few terms even then, also a null or empty one, has just the hash of all
-    its characters, and so matches only its exact copies.
+    A handful of lexicon terms would not tell texts apart. So they are topped up to ``min_terms`` and to ``MIN_SHARE``
+    of the text's terms from its other ones, in the order of their hashes. One more word thus changes two at most.
+
+    A null text is empty, and a text without letters or digits is its own single term. Keys may be null, repeated rows
+    stay, an empty table gives no rows, and other columns are ignored. Nothing is shuffled unless the lexicon is too
+    large to send to every task.
     """
-    text = F.coalesce("text", F.lit(""))
     slots = [f"key{i}" for i in range(len(keys))]
-    texts = docs.select(*keys, F.xxhash64(text), _terms(text)).toDF(*slots, "text_hash", "terms")
-    uses = texts.select(*slots, "text_hash", F.explode_outer("terms").alias("term"))
-    marked = lookup_join(uses, lexicon.select("term", F.col("term").alias("listed")), ["term"], "left")
-    collected = marked.groupBy("text_hash", *slots).agg(
-        F.collect_set("listed").alias("primary"), F.expr("collect_set(if(listed IS NULL, term, NULL)) AS secondary")
-    )
-    chosen = F.when(F.size("primary") >= min_terms, F.col("primary")).otherwise(F.concat("primary", "secondary"))
-    grouped = collected.select("text_hash", *slots, F.sort_array(chosen).alias("terms"))
-    hashes = F.concat_ws(":", *(_subset_hash(number, own) for number, own in enumerate(halvings)))
-    fingerprint = F.when(F.size("terms") >= min_terms, hashes).otherwise(F.hex("text_hash"))
-    return grouped.select(*slots, fingerprint).toDF(*keys, "fingerprint")
+    texts = docs.select(*keys, _terms(F.coalesce("text", F.lit("")))).toDF(*slots, "terms")
+    marked = _listed_in_place(texts, lexicon) if lexicon.is_small else _listed_by_join(texts, lexicon)
+    lacking = F.expr(f"int(greatest({min_terms:d}, ceil({MIN_SHARE} * size(terms))) - size(listed))")
+    topped_up = F.concat("listed", F.slice(F.sort_array(F.array_except("terms", "listed")), 1, lacking))
+    chosen = marked.withColumn("terms", F.sort_array(F.when(lacking > 0, topped_up).otherwise(F.col("listed"))))
+    hashes = F.concat_ws(":", *(_subset_hash(*subset(number, own)) for number, own in enumerate(halvings)))
+    return chosen.select(*slots, hashes).toDF(*keys, "fingerprint")
+
+
+def subset(number: int, halvings: int) -> tuple[int, int]:
+    """A mask and the value that members have under it. Terms are hashes, so each bit halves the lexicon at random."""
+    draw = random.Random(number)
+    mask = sum(1 << bit for bit in sorted(range(63), key=lambda _: draw.random())[:halvings])
+    return mask, mask & draw.getrandbits(63)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -79,11 +86,30 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(F.filter(equal, lambda same: same)) / F.size(F.array_compact(equal))
 
 
-def _subset_hash(number: int, halvings: int) -> Column:
-    """Terms are hashes, so fixing one randomly chosen bit of them halves the lexicon at random."""
-    draw = random.Random(number)
-    mask = sum(1 << bit for bit in sorted(range(63), key=lambda _: draw.random())[:halvings])
-    members = f"filter(terms, term -> (term & {mask}L) = {mask & draw.getrandbits(63)}L)"
+def _listed_in_place(texts: DataFrame, lexicon: Pinned) -> DataFrame:
+    """Add the terms that are ``listed``, by looking them up in one value that holds the lexicon in hash buckets."""
+    n_buckets = lexicon.rows // 2 + 1
+    entries = lexicon.table.select(F.pmod("term", F.lit(n_buckets)).alias("bucket"), "term")
+    entries = entries.union(texts.sparkSession.range(n_buckets).select("id", F.lit(None)))
+    buckets = entries.groupBy("bucket").agg(F.collect_list("term").alias("members"))
+    table = buckets.agg(F.sort_array(F.collect_list(F.struct("bucket", "members")))["members"]).scalar()
+    listed = f"filter(terms, term -> array_contains(lexicon[pmod(term, {n_buckets:d})], term)) AS listed"
+    return texts.withColumn("lexicon", table).selectExpr(*texts.columns, listed)
+
+
+def _listed_by_join(texts: DataFrame, lexicon: Pinned) -> DataFrame:
+    """The same by a join. Equal rows become one when their terms are gathered again, and are then repeated."""
+    slots = texts.drop("terms").columns
+    uses = texts.withColumn("variant", F.xxhash64("terms")).select(*slots, "variant", F.explode("terms").alias("term"))
+    marked = lookup_join(uses, lexicon.select("term", F.col("term").alias("listed")), ["term"], "left")
+    gathered = marked.groupBy(*slots, "variant").agg(
+        F.collect_set("term").alias("terms"), F.collect_set("listed").alias("listed"), F.count("*").alias("uses")
+    )
+    return repeat_rows(gathered.withColumn("times", F.expr("uses div size(terms)")), "times", "nth")
+
+
+def _subset_hash(mask: int, value: int) -> Column:
+    members = f"filter(terms, term -> (term & {mask}L) = {value}L)"
     return F.expr(f"replace(hex(xxhash64({members})), hex(xxhash64(cast(array() AS array<long>))))")
 
 
@@ -95,4 +121,5 @@ def _family(terms: str) -> Column:
 def _terms(text: Column) -> Column:
     """The distinct terms of a text, as 64-bit hashes."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    or_whole = let(words, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(text)))
+    return F.array_distinct(F.transform(or_whole, lambda word: F.xxhash64(word)))

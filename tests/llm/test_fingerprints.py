@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.llm.fingerprints import HALVINGS, build_lexicon, fingerprint_documents, likeness
+from broadsheet.llm.fingerprints import HALVINGS, build_lexicon, fingerprint_documents, likeness, subset
 from tests.llm.support import documents, uses_python, with_clashing_columns
+from tests.support.plans import plan
 
 BAND = (math.log(2), math.log(50))
 
@@ -57,10 +59,46 @@ def test_mean_likeness_is_what_random_subsets_predict(spark, replaced):
     assert pairs.agg(F.avg(likeness("a", "b"))).first()[0] == pytest.approx(expected, abs=0.02)
 
 
-def test_texts_with_few_lexicon_terms_match_only_their_copies(spark):
-    odd = [None, "", "wörd1", "wörd1!", "x " * 200_000]
-    *_, null, empty, short, other, long = fingerprints(spark, background() + odd)
-    assert likenesses(spark, null, [empty, short, long]) == [1, 0, 0] and short != other
+def test_short_and_odd_texts_follow_the_same_rule(spark):
+    odd = [None, "", "?!", "Hello big world", "hello big world!", "hello big", "x " * 200_000]
+    *_, null, empty, marks, short, respelled, shorter, long = fingerprints(spark, background() + odd)
+    assert likenesses(spark, null, [empty, marks, short, long]) == [1, 0, 0, 0] and short == respelled != shorter
+
+
+def test_one_more_word_changes_little_however_few_lexicon_terms_there_are(spark):
+    def text(stem: str, n_listed: int) -> str:
+        return " ".join([*(f"{stem}{n}" for n in range(200)), *(f"wörd{n}" for n in range(n_listed))])
+
+    docs = documents(spark, enumerate([text("seldom", 5), *(text("scarce", n) for n in range(30))]))
+    found = fingerprint_documents(docs, build_lexicon(documents(spark, enumerate(background())), BAND))
+    unrelated, *growing = (row.fingerprint for row in sorted(found.collect()))
+    steps = spark.createDataFrame(list(pairwise(growing)), "a string, b string")
+    assert steps.agg(F.min(likeness("a", "b"))).first()[0] > 0.4 > 0.2 > likenesses(spark, unrelated, growing[5:6])[0]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_every_hash_stands_for_the_plainly_chosen_subset(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    texts = background() + [" ".join(f"wörd{n * size}" for n in range(size)) for size in (3, 20, 90, 90, 300)]
+    docs = documents(spark, [(len(text), text) for text in texts])
+    lexicon, vocabulary = build_lexicon(docs, BAND), docs.select(F.explode(F.split("text", " ")).alias("word"))
+    hashes, listed = dict(vocabulary.select("word", F.xxhash64("word")).collect()), {*lexicon.table.collect()}
+    meanings = set()
+    for text, fingerprint in (found := fingerprint_documents(docs, lexicon, ["text"]).collect()):
+        terms = sorted({hashes[word] for word in text.split()}, key=lambda term: ((term,) not in listed, term))
+        chosen = terms[: max(16, math.ceil(len(terms) / 5), sum((term,) in listed for term in terms))]
+        for number, (halvings, own) in enumerate(zip(HALVINGS, fingerprint.split(":"), strict=True)):
+            mask, value = subset(number, halvings)
+            assert mask.bit_count() == halvings
+            meanings.add((own, frozenset(term for term in chosen if term & mask == value)))
+    assert len(found) == len(texts) and ("", frozenset()) in meanings
+    assert len(meanings) == len({own for own, _ in meanings}) == len({members for _, members in meanings})
+
+
+def test_terms_are_looked_up_where_the_text_is(spark):
+    docs = documents(spark, enumerate(background()))
+    assert "Generate" not in plan(fingerprint_documents(docs, build_lexicon(docs)))
 
 
 @pytest.mark.parametrize("added", [0, 1, 6])
@@ -86,12 +124,13 @@ def test_copies_do_not_push_terms_out_of_the_lexicon(spark):
 
 def test_texts_of_words_outside_the_lexicon_match_their_near_copies(spark):
     own, unrelated = (" ".join(f"{stem}{n}" for n in range(40)) for stem in ("scarce", "seldom"))
-    *_, one, shouted, edited, other = fingerprints(spark, background() + [own, own.upper(), own + " more", unrelated])
-    same, near, far = likenesses(spark, one, [shouted, edited, other])
-    assert same == 1 and 0.5 < near < 1 and far == 0
+    texts = [own, own.upper(), unrelated, *(f"{own} more{n}" for n in range(3))]
+    one, *others = fingerprints(spark, texts + background() * 2)[: len(texts)]
+    same, far, *near = likenesses(spark, one, others)
+    assert same == 1 and 0.5 < sum(near) / 3 < 1 and far == 0
 
 
 def test_odd_keys_and_an_empty_table(spark):
     docs = documents(spark, [(None, "a"), (None, "b"), (1, "a"), (1, "a")])
-    assert Counter(row.doc_id for row in fingerprint_documents(docs, build_lexicon(docs)).collect()) == {None: 2, 1: 1}
+    assert Counter(row.doc_id for row in fingerprint_documents(docs, build_lexicon(docs)).collect()) == {None: 2, 1: 2}
     assert fingerprints(spark, []) == []
