@@ -21,15 +21,17 @@ from broadsheet.staging import pin
 GROUP_SHINGLES = 500_000
 
 _FIRST_TRIES = 2
-_PAIR = "transform(sort_array(array(a, b)), node -> struct(node AS node, node AS component)) AS group"
+_HUB_GROUP = 48
+_GROUP = "transform(sort_array(nodes), node -> struct(node AS node, node AS component)) AS group"
 
 
 def first_look(members: DataFrame, minhash: MinHash, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Groups of two, of each node and its likeliest partners; and every ``node`` that may have a link at all.
+    """Small groups, of each node and its likeliest partners; and every ``node`` that may have a link at all.
 
     Buckets, which must know their ``n_members``, are searched in parts. Every band cuts a large group differently, so
     its parts get joined. A member of a large bucket also tries the smallest set there: among texts made from one
-    template, that is the closest to all.
+    template, that is the closest to all. Such a hub meets its members some dozens at a time, so that its text travels
+    once for each of those groups.
     """
 
     def nearest(tile: list[dict]) -> Iterator[tuple]:
@@ -49,8 +51,12 @@ def first_look(members: DataFrame, minhash: MinHash, tile_rows: int) -> tuple[Da
     fitting = lookup_join(large, smallest, ["bucket"]).where(
         f"100 * smallest.n_shingles >= {minhash.min_percent} * n_shingles AND smallest.node != node"
     )
-    templates = fitting.groupBy(F.col("node").alias("a")).agg(F.min("smallest")["node"].alias("b"))
-    return best.select("a", "b").union(templates).selectExpr(_PAIR), large.select("node").union(best.select("a"))
+    size = f"greatest(least({GROUP_SHINGLES} div smallest.n_shingles, {_HUB_GROUP}), 1)"
+    part = f"pmod(xxhash64(node), ceil(n_members / {size}))"
+    placed = fitting.groupBy("node").agg(F.expr(f"min(struct(smallest, -n_members, bucket, {part})) AS meeting"))
+    hubs = placed.groupBy("meeting").agg(F.expr("array_append(collect_list(node), meeting.smallest.node) AS nodes"))
+    groups = best.select(F.array("a", "b").alias("nodes")).union(hubs.select("nodes"))
+    return groups.selectExpr(_GROUP), large.select("node").union(best.select("a"))
 
 
 def unsettled(members: DataFrame) -> DataFrame:

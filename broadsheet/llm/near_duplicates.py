@@ -64,11 +64,11 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_row
     shared = pin(placed.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
     members = stage(lookup_join(placed, shared, ["bucket"]), "members")
 
-    pairs, plausible = first_look(members, minhash, tile_rows)
+    groups, plausible = first_look(members, minhash, tile_rows)
     wanted = pin(nodes.select("node", "n_shingles", "first.key").join(plausible.distinct(), "node"))
     fetched = attach(docs.select("doc_id", "text"), document_key(), wanted, "inner")
     texts = stage(fetched.selectExpr("node", "n_shingles", "binary(row.text) AS text").distinct(), "texts")
-    components = _confirm(pairs, texts, minhash)
+    components = _confirm(groups, texts, minhash)
 
     members = lookup_join(members, wanted.select("node"), ["node"], "left_semi")
     waiting = pin(unsettled(_with_components(members, components)), crowded=f"n_members > {tile_rows}")

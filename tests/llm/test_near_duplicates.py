@@ -1,12 +1,13 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from broadsheet.llm import buckets
+from broadsheet.llm import buckets, near_duplicates
 from broadsheet.llm.jobs import near_duplicate_report
 from broadsheet.llm.minhash import MinHash
 from broadsheet.llm.near_duplicates import find_near_duplicates
@@ -66,6 +67,23 @@ def test_tiled_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), 5)
 
 
+def test_the_hub_of_many_near_copies_overloads_no_task(spark, configure, monkeypatch):
+    configure("spark.broadsheet.broadcastBytes", 1 << 20)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng, loads = random.Random(22), []
+
+    def measuring(rows, *call):
+        placed = rows.select(F.spark_partition_id(), "node").collect()
+        loads.extend(list(Counter(column).values()) for column in zip(*placed))
+        return buckets.map_groups(rows, *call)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", measuring)
+    base = prose(rng, 150)
+    found = find_near_duplicates(documents(spark, enumerate([base, *(edited(rng, base, 1) for _ in range(6000))])))
+    (by_task, by_text, *_), components = loads, found.per_document().select("component_id").distinct()
+    assert components.count() == 1 and max(by_task) <= 3 * np.median(by_task) and max(by_text) < 1000
+
+
 def test_rare_shingles_keep_linked_sets_together_and_templates_apart(spark):
     rng = random.Random(17)
     sets = [set(rng.sample(range(12), rng.randint(7, 12))) | {100 + rng.randrange(60)} for _ in range(150)]
