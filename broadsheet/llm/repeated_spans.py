@@ -1,7 +1,10 @@
 """Removing passages that an earlier document already has (Lee et al. 2022), by a distributed suffix sort."""
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +17,17 @@ from broadsheet.llm.suffixes import Runs, anchor_bytes
 from broadsheet.operators.skew import task_count
 from broadsheet.staging import pin
 
-MAX_BUCKETS = 1 << 20
+MAX_SPLITTERS = 1 << 20
+FAN_OUT = 2048
 
 _SAMPLES_PER_BUCKET = 32
 _BUCKETS_PER_TASK = 8
+_BUCKETS_PER_WORKER = 16
 _CHUNK_BYTES = 6 << 20
+_OPENED_BYTES = 24 << 20
 _SEGMENT_BYTES = 1 << 16
 _WINDOWS_AT_ONCE = 150_000
+_PARCELS = "zone int, parcel binary"
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 2 << 20) -> DataFrame:
@@ -30,12 +37,14 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int =
     ``doc_id`` also holds. Strings are judged on the input and never cross documents. Ranges are maximal and in order,
     and they may cut a character in two.
 
-    Sampled splitters deal the suffixes to buckets that each stand for about ``bucket_bytes`` of text (more only
-    beyond ``MAX_BUCKETS``). A bucket sorts its suffixes by multikey quicksort and compares them with the last suffix
-    of the bucket before, so a string that fills many buckets needs none of them to hold it all.
+    Sampled splitters deal the suffixes to buckets that each stand for about ``bucket_bytes`` of text. A bucket sorts
+    its suffixes by multikey quicksort and compares them with the last suffix of the bucket before, so a string that
+    fills many buckets needs none of them to hold it all. Where there are many buckets, suffixes reach them through
+    zones of neighbouring ones, so that no step deals to more than ``FAN_OUT`` places and parcels stay large.
 
     A null text is empty. Rows that share an id do not remove from each other, and a row with a null id neither
-    removes nor loses anything. Repeated rows stay, and an empty table gives no rows.
+    removes nor loses anything. Repeated rows stay, and an empty table gives no rows. Other columns pass through,
+    unless named ``removed`` or ``remaining``.
     """
     if not 2 <= length <= 10_000:
         raise ValueError("length must be from 2 to 10,000")
@@ -43,36 +52,51 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int =
     texts = rows.selectExpr("doc_id", "variant", "binary(row.text) AS text")
     texts = texts.where(f"doc_id IS NOT NULL AND length(text) >= {length}")
 
-    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(texts, length, bucket_bytes))
-    tasks = max(task_count(docs), len(splitters.value) // _BUCKETS_PER_TASK)
+    n_windows = texts.agg(F.sum(F.length("text") - length + 1)).first()[0] or 0
+    n_buckets = max(math.ceil(n_windows / bucket_bytes), 2 * task_count(texts))
+    # Beyond the splitters that can be broadcast, the range between two of them is cut into buckets by hash.
+    n_cuts = math.ceil(n_buckets / MAX_SPLITTERS)
+    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(texts, length, n_windows * n_cuts // n_buckets))
+    widths = _zone_widths(n_buckets)
+    tasks = max(task_count(docs), n_buckets // max(_BUCKETS_PER_TASK, widths[-1]))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, length):
-            buckets, parcels = zip(*_deal(Runs.of(chunk, length), splitters.value))
-            yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
+            yield from (_parcels(runs, widths[0]) for runs in _placed(Runs.of(chunk, length), splitters.value, n_cuts))
 
-    def judge(parcels: pa.Table) -> pa.Table:
-        runs, bucket = Runs.unpack(parcels["parcel"].to_pylist(), length), parcels["bucket"][0].as_py()
-        repeats = [runs] if bucket < 0 else _repeats(runs, splitters.value[max(bucket - 1, 0) : bucket])
-        return pa.concat_tables(pa.table(part.spans()) for part in repeats)
+    def judge(zone: pa.Table) -> pa.Table:
+        spans = []
+        for bucket, parcels in _by_bucket(zone.to_batches(), length, widths[-1]).items():
+            runs, own = Runs.unpack(parcels, length), bucket // n_cuts
+            repeats = [runs] if bucket < 0 else _repeats(runs, splitters.value[max(own - 1, 0) : own])
+            spans += [pa.table(part.spans()) for part in repeats]
+        return pa.concat_tables(spans)
 
     # A rerun task must form the same chunks as before, whatever the order in which its rows come.
-    parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(deal, "bucket int, parcel binary")
-    dealt = parcels.repartitionById(tasks, "bucket")
-    cut, removed = with_removals(rows, dealt.groupBy("bucket").applyInArrow(judge, SPAN)), F.col("removed")
+    parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(deal, _PARCELS)
+    for width, narrower in pairwise(widths):
+        parcels = _forwarded(parcels, length, narrower, tasks, tasks_per_zone=math.ceil(tasks * width / n_buckets))
+    zones = parcels.repartitionById(tasks, "zone").groupBy("zone")
+    cut, removed = with_removals(rows, zones.applyInArrow(judge, SPAN)), F.col("removed")
     remaining = let(F.expr("binary(coalesce(row.text, ''))"), lambda text: _without(text, removed))
     return unnest(cut, removed=removed, remaining=remaining)
 
 
-def _splitters(texts: DataFrame, length: int, bucket_bytes: int) -> np.ndarray:
-    """The greatest sort key of each bucket but the last; there are about ``MAX_BUCKETS`` at most.
+def _zone_widths(n_buckets: int) -> list[int]:
+    """How many buckets make a zone in each shuffle. A worker takes a zone of the last one apart by itself."""
+    last = min(math.ceil(n_buckets / FAN_OUT), _BUCKETS_PER_WORKER)
+    n_shuffles = max(math.ceil(math.log(n_buckets / last, FAN_OUT)), 1)
+    fan_out = math.ceil((n_buckets / last) ** (1 / n_shuffles))
+    return [last * fan_out**later for later in reversed(range(n_shuffles))]
+
+
+def _splitters(texts: DataFrame, length: int, windows_between: int) -> np.ndarray:
+    """The greatest sort key of each range but the last.
 
-    A splitter is a sampled window itself only if its anchor fills a whole bucket. The others are raised to the end of
+    A splitter is a sampled window itself only if its anchor fills a whole range. The others are raised to the end of
     their anchor, so that its runs need not be taken apart.
     """
-    n_windows = texts.agg(F.sum(F.length("text") - length + 1)).first()[0] or 0
-    n_buckets = min(max(math.ceil(n_windows / bucket_bytes), 2 * task_count(texts)), MAX_BUCKETS)
-    stride = max(1, n_windows // (n_buckets * _SAMPLES_PER_BUCKET))
+    stride = max(1, windows_between // _SAMPLES_PER_BUCKET)
     first, last = f"1 + pmod(xxhash64(doc_id), {stride})", f"length(text) - {length - 1}"
     cut = f"explode(transform(sequence({first}, {last}, {stride}), i -> substring(text, int(i), {length}))) AS window"
 
@@ -107,28 +131,63 @@ def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tup
         yield chunk
 
 
-def _deal(runs: Runs, splitters: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Parcels with their buckets. Runs already known to repeat go to negative buckets, where they are only reported."""
+def _placed(runs: Runs, splitters: np.ndarray, n_cuts: int) -> Iterator[Runs]:
+    """Runs with their buckets. Those already known to repeat go to negative buckets, where they are only reported."""
     anchors = runs.anchors()
     bounds = splitters.astype(anchors.dtype)
-    buckets = np.searchsorted(bounds, anchors)
-    crowded = np.append(bounds[1:] == bounds[:-1], [False, False])[buckets]
-    crowded[crowded] = anchors[crowded] == bounds[buckets[crowded]]
-    yield from _parcels(runs[~crowded], buckets[~crowded])
+    ranges = np.searchsorted(bounds, anchors)
+    crowded = np.append(bounds[1:] == bounds[:-1], [False, False])[ranges]
+    crowded[crowded] = anchors[crowded] == bounds[ranges[crowded]]
+    yield runs.bound_for(ranges * n_cuts + runs.hashes(runs.records["lead"], anchors.itemsize) % n_cuts)[~crowded]
 
-    # An anchor that spans buckets is dealt window by window, after dropping what repeats within this chunk.
+    # An anchor that spans ranges is dealt window by window, after dropping what repeats within this chunk.
     runs = runs[crowded]
     repeated = runs.repeated()
     known = runs[repeated]
-    yield from _parcels(known, np.resize(-1 - known.records["doc_id"][:1] % MAX_BUCKETS, len(known)))
+    yield known.bound_for(np.resize(-1 - known.records["doc_id"][:1] % MAX_SPLITTERS, len(known)))
     for part in _slices(runs[~repeated]):
         windows = part.windows()
-        yield from _parcels(windows, np.searchsorted(splitters, windows.sort_keys()))
+        ranges = np.searchsorted(splitters, windows.sort_keys())
+        yield windows.bound_for(ranges * n_cuts + windows.hashes(0, runs.length) % n_cuts)
+
+
+def _parcels(runs: Runs, width: int) -> pa.RecordBatch:
+    """One parcel for each zone of ``width`` buckets."""
+    zones = runs.records["bucket"].astype(np.int64) // width
+    groups = _grouped(zones)
+    parcels = pa.array([runs[members].pack() for members in groups], pa.binary())
+    return pa.record_batch({"zone": pa.array([zones[members[0]] for members in groups], pa.int32()), "parcel": parcels})
+
+
+def _forwarded(parcels: DataFrame, length: int, width: int, tasks: int, tasks_per_zone: int) -> DataFrame:
+    """Gather each zone's parcels on its share of the tasks, and deal them to narrower zones."""
+    drawn = parcels.withColumn("draw", F.xxhash64("parcel"))
+    gathered = drawn.repartitionById(tasks, F.expr(f"int(zone * {tasks_per_zone} + pmod(draw, {tasks_per_zone}))"))
+    return gathered.sortWithinPartitions("zone", "draw").mapInArrow(lambda own: _redealt(own, length, width), _PARCELS)
+
+
+def _redealt(batches: Iterable[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Parcels that come zone by zone, opened a bounded amount at a time and packed again for zones of ``width``."""
+    for _, own in groupby(_unbatched(batches), itemgetter(0)):
+        waiting, size = [], 0
+        for _, parcel in own:
+            if size >= _OPENED_BYTES:
+                yield _parcels(Runs.unpack(waiting, length), width)
+                waiting, size = [], 0
+            waiting.append(parcel)
+            size += Runs.unpacked_size(parcel)
+        yield _parcels(Runs.unpack(waiting, length), width)
+
+
+def _by_bucket(zone: Iterable[pa.RecordBatch], length: int, width: int) -> dict[int, list[bytes]]:
+    parcels = defaultdict(list)
+    for bucket, parcel in _unbatched(_redealt(zone, length, 1) if width > 1 else zone):
+        parcels[bucket].append(parcel)
+    return parcels
 
 
-def _parcels(runs: Runs, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    for members in _grouped(buckets):
-        yield int(buckets[members[0]]), runs[members].pack()
+def _unbatched(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    return ((zone.as_py(), parcel.as_py()) for batch in batches for zone, parcel in zip(batch["zone"], batch["parcel"]))
 
 
 def _repeats(runs: Runs, boundary: np.ndarray) -> Iterator[Runs]:

@@ -13,8 +13,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 # A run is ``size`` bytes from ``start`` in the text ``doc_id, variant``, with its anchor ``lead`` bytes in. In periodic
-# text it also stands for its immediate repetitions, which reach ``extent`` bytes further.
-RUN = np.dtype([("doc_id", "i8"), ("variant", "i8"), ("start", "i4"), ("extent", "i4"), ("size", "i2"), ("lead", "i2")])
+# text it also stands for its immediate repetitions, which reach ``extent`` bytes further. It goes to ``bucket``.
+RUN = np.dtype([*dict(doc_id="i8", variant="i8", start="i4", extent="i4", bucket="i4", size="i2", lead="i2").items()])
 
 _WORD = 8
 _PLACE_BITS = 24
@@ -68,6 +68,11 @@ class Runs:
         records = np.concatenate(records).view(RUN)
         return cls(records, np.cumsum(records["size"]) - records["size"], padded(b"".join(texts), length), length)
 
+    @staticmethod
+    def unpacked_size(parcel: bytes) -> int:
+        n_runs, n_bytes = np.frombuffer(parcel, np.int32, 2).tolist()
+        return n_runs * RUN.itemsize + n_bytes
+
     def pack(self) -> bytes:
         """The runs as one compressed parcel. Records go byte plane by byte plane, most of which are constant."""
         sizes = self.records["size"]
@@ -89,6 +94,15 @@ class Runs:
     def anchors(self) -> np.ndarray:
         return _as_strings(self.bytes_at(self.records["lead"], anchor_bytes(self.length)))
 
+    def hashes(self, offset: np.ndarray | int, size: int) -> np.ndarray:
+        """Numbers of 31 bits that depend only on so many bytes from the offset."""
+        return (_hashes(self.data, self.places + offset, size) * _ODD >> 33).astype(np.int64)
+
+    def bound_for(self, buckets: np.ndarray) -> "Runs":
+        records = self.records.copy()
+        records["bucket"] = buckets
+        return Runs(records, self.places, self.data, self.length)
+
     def sort_keys(self) -> np.ndarray:
         """The global order of single windows: by anchor, then by all bytes, then by document."""
         ids = (self.records["doc_id"] ^ ~_LAST_ID).astype(">i8").view(np.uint8).reshape(-1, _WORD)

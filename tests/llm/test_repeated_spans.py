@@ -2,12 +2,14 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from broadsheet.llm import repeated_spans
 from broadsheet.llm.jobs import repeated_span_report
 from broadsheet.llm.repeated_spans import remove_repeated_spans
 from broadsheet.llm.suffixes import multikey_quicksort, padded
@@ -66,6 +68,23 @@ def test_strings_that_fill_many_buckets(spark, length):
     assert_exact(spark, list(zip(rng.sample(range(-300, 300), len(texts)), texts)), length, bucket_bytes=150)
 
 
+@pytest.mark.parametrize(("fan_out", "max_splitters"), [(100, 1000), (3, 40)])
+def test_buckets_that_are_reached_through_zones_or_cut_by_hash(spark, monkeypatch, fan_out, max_splitters):
+    monkeypatch.setattr(repeated_spans, "FAN_OUT", fan_out)
+    monkeypatch.setattr(repeated_spans, "MAX_SPLITTERS", max_splitters)
+    monkeypatch.setattr(repeated_spans, "_OPENED_BYTES", 2000)
+    rng = random.Random(fan_out)
+    passages = [prose(rng, 40) for _ in range(30)] + ["ha " * 70] * 20
+    texts = ["".join(rng.choice(passages)[rng.randint(0, 99) :] + prose(rng, 2) for _ in range(3)) for _ in range(150)]
+    assert_exact(spark, list(enumerate(texts)), bucket_bytes=150)
+
+
+@pytest.mark.parametrize("n_buckets", [250, 15_000, 500_000, 10**8])
+def test_no_step_deals_to_more_places_than_the_fan_out(n_buckets):
+    widths = [n_buckets, *repeated_spans._zone_widths(n_buckets), 1]
+    assert len(widths) <= 5 and max(wide / narrow for wide, narrow in pairwise(widths)) <= repeated_spans.FAN_OUT
+
+
 def test_boundaries_of_strings_documents_and_segments(spark):
     rng = random.Random(5)
     a, b, long = prose(rng, 30), prose(rng, 30), prose(rng, 30_000)
