@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -76,3 +77,14 @@ def test_tables_without_words(spark):
     assert [tuple(row) for row in default_mix(documents(spark, [(1, None)])).per_document().collect()] == [
         (1, None, 0, 0, 0.0, 0)
     ]
+
+
+def test_copies_are_neighbours_only_by_chance(spark):
+    docs = documents(spark, [(n, "some words", None, "only") for n in range(500)])
+    ids = [row.doc_id for row in mix_sources(docs, cyclic_weights(docs, [1]), share=3).apply(docs).collect()]
+    assert len(ids) == 1500 and sum(a == b for a, b in pairwise(ids)) < 10
+
+
+def test_a_very_long_text_is_counted_whole(spark):
+    rows = [*skewed_rows()[:50], (50, "long\n" * 500_000, None, "hot")]
+    assert_on_target(default_mix(documents(spark, rows)).per_document().collect(), rows)
