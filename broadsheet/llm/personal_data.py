@@ -171,7 +171,7 @@ def find_personal_data(
 
     Positions count code points and ends are exclusive. Spans of different kinds may overlap. Each row is handled on
     its own, without a shuffle and in time linear in its length, so repeated rows stay and get equal spans. A null or
-    empty text has no spans.
+    empty text has no spans, an empty table gives no rows, and other columns pass through unless named ``spans``.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, score: double>>")

@@ -25,7 +25,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
 
     The host is taken as written, with any port, and only A-Z are lower-cased. A null URL, or one without ``://``, has
     an empty host and path. Repeated pages stay. Repeated rules count once, a rule's null path is empty, and a rule
-    without host or verdict is ignored.
+    without host or verdict is ignored. An empty table of pages gives no rows, and one of rules the default. Other
+    columns pass through unless named like an output.
     """
     if not 1 <= prefix_bytes <= 7:
         raise ValueError("prefix_bytes must be from 1 to 7")

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. All but the last return the
-columns of ``documents``. Odd rows are treated as the operators' docstrings say.
+columns of ``documents`` and pass any others through, whatever their names. Texts are taken whole however long they
+are, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +16,43 @@ from broadsheet.staging import stage
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language a model, learned from those with a ``lang``, cannot tell."""
+    """Drop the documents whose language a model, learned from those with a ``lang``, cannot tell.
+
+    A text that is null or has no letter is dropped. Ids and sources are not looked at, and repeated rows share a fate.
+    """
     limit_arrow_batches(spark)
     return LanguageModel.fit(docs).accepted(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    A null id comes last. One of repeated rows stays, and so does each text without words.
+    """
     limit_arrow_batches(spark)
     return find_near_duplicates(docs).apply(docs)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and let ``n_chars`` follow the new text."""
+    """Replace personal data by marks, and let ``n_chars`` follow the new text. Nulls and repeated rows stay."""
     limit_arrow_batches(spark)
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that the sources reach their weights."""
+    """Take each document up to three times, under its own id, so that the sources reach their weights.
+
+    Null is a source like any other, every repeated row counts, and a text without words is never taken.
+    """
     limit_arrow_batches(spark)
     return default_mix(docs).apply(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces in sequences of 2,048 tokens."""
+    """Tokenize every row and place its pieces in sequences of 2,048 tokens.
+
+    A null text is just the end mark, and repeated rows are packed separately.
+    """
     limit_arrow_batches(spark)
     return default_packing(docs)
 

@@ -81,3 +81,9 @@ def test_empty_tables_repeated_rows_and_extra_columns(spark):
     pages = spark.createDataFrame([(None, "http://x.com/de/", "old")] * 2, "page_id long, url string, Verdict string")
     rows = judge_urls(with_clashing_columns(pages), spark.sql(URL_RULES)).collect()
     assert [row.verdict for row in rows] == ["block", "block"] and kept_clashing_columns(rows)
+
+
+def test_very_long_urls(spark):
+    rules = [("org", "/", "allow"), ("a.org", "/x/x", "block")]
+    urls = [f"http://{'a.' * 100_000}org{'/x' * 200_000}", f"http://{'a' * 300_000}.org/x/x?{'q' * 300_000}"]
+    assert judged(spark, urls, rules) == [brute_force(url, rules) for url in urls]
