@@ -28,6 +28,17 @@ class LeadingHits:
         """All hits. ``scores_of`` may offer to compute only those for a table of keys."""
         return cls(scores, None, lambda keys: cls.whole(scores_of(keys) if scores_of else scores, scores_of))
 
+    def first(self, k: int, keys: Sequence[str] = ("query",)) -> DataFrame:
+        """The first ``k`` hits of each query with their ``rank``, going deeper wherever the start is too short."""
+        ranked = rank_results(self.scores, None, k, keys)
+        if self.cut_short is None:
+            return ranked
+        ranked = pin(ranked).table
+        short = pin(self.cut_short.join(ranked.where(F.col("rank") == k), list(keys), "left_anti"))
+        if not short.rows:
+            return ranked
+        return lookup_join(ranked, short, keys, "left_anti").unionByName(self.deeper(short).first(k, keys))
+
 
 def rank_results(
     scores: DataFrame, titles: DataFrame | None = None, k: int | None = None, keys: Sequence[str] = ("query",)

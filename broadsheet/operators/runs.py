@@ -1,5 +1,7 @@
 """Combining and comparing rankings of the same queries."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from broadsheet.operators.diversity import diverse_top_k
 from broadsheet.operators.ranking import rank_results
 from broadsheet.operators.scoring import run_scores
 from broadsheet.operators.search import Search
+from broadsheet.operators.skipping import is_heavy
 
 # The damping constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).
 FUSION_OFFSET = 60
@@ -15,7 +18,10 @@ FUSION_OFFSET = 60
 
 def fuse_rankings(search: Search, modes: tuple[str, ...] = (EXACT, BM25), depth: int = 100) -> DataFrame:
     """One page per query from the first ``depth`` hits of several scoring modes, by reciprocal rank fusion."""
-    lists = rank_results(run_scores(search.matches_by_article, modes), k=depth, keys=["mode", "query"])
+    if is_heavy(search.weights):
+        lists = reduce(DataFrame.union, (search.leading(mode, depth).first(depth) for mode in modes))
+    else:
+        lists = rank_results(run_scores(search.matches_by_article, modes), k=depth, keys=["mode", "query"])
     fused = lists.groupBy("query", "docid").agg(F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"))
     return diverse_top_k(fused, search.corpus.titles)
 

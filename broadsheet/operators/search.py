@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import COMPAT, check_mode
@@ -12,7 +13,7 @@ from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.functions.titles import NEAR, Threshold
 from broadsheet.operators.corpus import Corpus, QueryBatch
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
-from broadsheet.operators.ranking import rank_results
+from broadsheet.operators.ranking import LeadingHits, rank_results, with_titles
 from broadsheet.operators.scoring import clustered_matches, query_matches, query_scores, run_scores, weigh_queries
 from broadsheet.operators.skew import restricted
 from broadsheet.operators.skipping import BlockSkipper, is_heavy
@@ -58,9 +59,18 @@ class Search:
         """All hits: ``query, docid, score``."""
         return query_scores(self.matches_by_article, mode, self.keys)
 
+    def leading(self, mode: str = COMPAT, k: int = PAGE_SIZE) -> LeadingHits:
+        """The start of each query's hits, likely to hold ``k`` results, from only the blocks that can reach it."""
+        corpus, score = self.corpus, partial(query_scores, mode=mode, keys=self.keys)
+        skipper = BlockSkipper(corpus.postings, self.weights, mode, score, self.keys, corpus.scope, corpus.extents)
+        return skipper.leading(2 * max(k, 1))
+
     def ranked(self, mode: str = COMPAT, k: int | None = None) -> DataFrame:
         """The first ``k`` hits, or all, without title suppression: ``query, rank, docid, score, title``."""
-        ranked = rank_results(self.scores(mode), self.corpus.titles, k, self.keys)
+        if k is not None and is_heavy(self.weights):
+            ranked = with_titles(self.leading(mode, k).first(k, self.keys), self.corpus.titles)
+        else:
+            ranked = rank_results(self.scores(mode), self.corpus.titles, k, self.keys)
         return ranked.select(*self.keys, "rank", "docid", "score", "title")
 
     def top(
@@ -77,14 +87,14 @@ class Search:
         With ``skip_blocks``, blocks of postings that cannot reach a page are not scored. That never changes the result,
         and by default it is done if the batch has enough matches to gain. Options go to ``diverse_top_k``.
         """
-        corpus, score = self.corpus, partial(query_scores, mode=mode, keys=self.keys)
-        if not (is_heavy(self.weights) if skip_blocks is None else skip_blocks):
-            return self.top_by(score, k=k, threshold=threshold, **options)
-        skipper = BlockSkipper(corpus.postings, self.weights, mode, score, self.keys, corpus.scope, corpus.extents)
-        return diverse_top_k(skipper.leading(2 * max(k, 1)), corpus.titles, k, threshold, self.keys, **options)
+        if is_heavy(self.weights) if skip_blocks is None else skip_blocks:
+            return diverse_top_k(self.leading(mode, k), self.corpus.titles, k, threshold, self.keys, **options)
+        return self.top_by(partial(query_scores, mode=mode, keys=self.keys), k=k, threshold=threshold, **options)
 
     def top_by_mode(self, *modes: str) -> DataFrame:
-        """``top`` under several scoring modes in one job, told apart by the column ``mode``."""
+        """``top`` under several modes, told apart by the column ``mode``. A light batch is scored in one pass."""
+        if is_heavy(self.weights):
+            return reduce(DataFrame.union, (self.top(mode).select(F.lit(mode).alias("mode"), "*") for mode in modes))
         return self.top_by(partial(run_scores, modes=modes, keys=self.keys), extra_keys=["mode"])
 
     def top_by(self, score: Scorer, extra_keys: Sequence[str] = (), **options) -> DataFrame:

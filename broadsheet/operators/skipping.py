@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.relevance import BM25, level, score_bound, term_score
 from broadsheet.operators.blocks import block_extents, scan_filter, with_block
 from broadsheet.operators.ranking import LeadingHits
-from broadsheet.operators.scoring import query_matches
+from broadsheet.operators.scoring import clustered_matches
 from broadsheet.operators.skew import lookup_join, restricted, spread
 from broadsheet.staging import Pinned, pin, setting
 
@@ -74,14 +74,17 @@ class BlockSkipper:
     def leading(self, depth: int, rankings: Pinned | None = None) -> LeadingHits:
         """About the first ``depth`` hits or more, of all rankings or of the given ones."""
         plan = self._plan(self._weights if rankings is None else restricted(self._weights, rankings, self._keys), depth)
-        scores, deeper = self._score(self._matches(plan)), partial(self.leading, depth * _DEEPENING)
+        deeper = partial(self.leading, depth * _DEEPENING)
         if not plan.counts["skipping"]:
-            return LeadingHits(scores, None, deeper)
+            return LeadingHits(self._all_hits(plan), None, deeper)
         floors = plan.where("is_first AND floor > 0").select(*self._keys, "floor")
         # An article that was missed or only partly matched may round to the level above its floor, but no higher.
         certain = F.isnull("floor") | (level() > level("floor") + 1)
-        above = lookup_join(scores, floors, self._keys, "left").where(certain).drop("floor")
-        return LeadingHits(above, floors.table.select(*self._keys), deeper)
+        scores = lookup_join(self._score(self._candidate_matches(plan)), floors, self._keys, "left")
+        hits = scores.where(certain).drop("floor")
+        if plan.counts["skipping"] < plan.rows:
+            hits = hits.unionByName(self._all_hits(plan.where("NOT skipping")))
+        return LeadingHits(hits, floors.table.select(*self._keys), deeper)
 
     def _plan(self, weights: Pinned, depth: int) -> Pinned:
         """``weights`` with each query's ``floor``, and the bounds above which a term's blocks seed and are read.
@@ -114,14 +117,16 @@ class BlockSkipper:
         )
         return pin(plan, skipping="skipping")
 
-    def _matches(self, plan: Pinned) -> DataFrame:
-        if not plan.counts["skipping"]:
-            return query_matches(self._postings, plan, self._scope)
+    def _all_hits(self, weights: Pinned) -> DataFrame:
+        return self._score(clustered_matches(self._postings, weights, self._scope))
+
+    def _candidate_matches(self, plan: Pinned) -> DataFrame:
         block, query = [*self._scope, "term", "block"], [*self._scope, "query"]
-        least = plan.table.groupBy(*self._term).agg(F.min("read_above").alias("read_above"))
+        skipping = plan.where("skipping")
+        least = skipping.table.groupBy(*self._term).agg(F.min("read_above").alias("read_above"))
         judged = lookup_join(least, self._bounds, self._term).groupBy(*block)
         blocks = pin(judged.agg(F.expr("any(high > read_above) AS needed"), F.max("n_postings").alias("n_postings")))
-        postings, skipping = self._scanned(blocks.table), plan.where("skipping")
+        postings = self._scanned(blocks.table)
 
         seeds = lookup_join(skipping.table, self._bounds.select(*self._term, "block", "high"), self._term)
         seeds = pin(seeds.where("high > seed_above").select(*block, "query").distinct())
@@ -131,10 +136,7 @@ class BlockSkipper:
 
         # Rankings of one query that differ only in their statistics share candidates and lookups.
         wanted = lookup_join(candidates.table, skipping.select(*query, "term").distinct(), query)
-        found = lookup_join(lookup_join(wanted, held, [*self._scope, "term", "docid"]), skipping, [*query, "term"])
-        if plan.counts["skipping"] == plan.rows:
-            return found
-        return found.unionByName(query_matches(postings, plan.where("NOT skipping"), self._scope))
+        return lookup_join(lookup_join(wanted, held, [*self._scope, "term", "docid"]), skipping, [*query, "term"])
 
     def _scanned(self, blocks: DataFrame) -> DataFrame:
         """The postings. Where they are stored by block, the scan itself skips those of the terms that gain most."""

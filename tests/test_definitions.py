@@ -401,7 +401,7 @@ def test_hot_keys_may_be_cut_into_slices(spark, made_up_folder, as_if_large, nam
     assert_as_defined(spark, made_up_folder, name)
 
 
-@pytest.mark.parametrize("name", ["replay_daily_search", "search_per_source", "expanded_search"])
+@pytest.mark.parametrize("name", ["replay_daily_search", "search_per_source", "fuse_rankings", "compare_scoring_modes"])
 def test_blocks_may_be_skipped_however_little_it_gains(spark, made_up_folder, configure, monkeypatch, name):
     configure("spark.broadsheet.skippingMatches", 0)
     monkeypatch.setattr(skipping, "_CANDIDATE_COST", "0")

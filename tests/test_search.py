@@ -1,6 +1,5 @@
 import math
 import random
-from functools import partial
 
 import pytest
 
@@ -9,8 +8,7 @@ from broadsheet.functions.relevance import term_score
 from broadsheet.operators.corpus import corpus_stats
 from broadsheet.operators.diagnostics import explain_empty_queries
 from broadsheet.operators.ranking import nest_rankings
-from broadsheet.operators.scoring import query_scores
-from broadsheet.operators.skipping import BlockSkipper, is_heavy
+from broadsheet.operators.skipping import is_heavy
 from tests.support.rows import article, articles, queries, rows_of, table
 
 MATCH = "tf bigint, dl bigint, n_docs bigint, total_terms bigint, occurrences bigint, batch_uses bigint"
@@ -146,7 +144,7 @@ def test_looking_up_crowded_terms_gives_the_same_pages(spark, configure, mode):
     crowded = Search(plain.corpus, plain.batch)
     assert is_heavy(crowded.weights)
     assert len(expected) == 26 and pages(crowded.top(mode, k=5), "query") == expected
-    leading = BlockSkipper(plain.corpus.postings, crowded.weights, mode, partial(query_scores, mode=mode)).leading(20)
+    leading = crowded.leading(mode)
     assert leading.scores.count() < plain.scores(mode).count() / 3 and not leading.cut_short.isEmpty()
 
 

@@ -1,7 +1,6 @@
 """Searches that skip blocks give the pages of plain Python, and leave most postings alone. The articles are made up."""
 
 import random
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,13 +71,20 @@ def test_most_postings_of_two_common_terms_are_never_scored(spark, n_reprints, s
     assert len(scored) == (2 if n_reprints else 1) and len(set().union(*scored)) < share * search.matches.count()
 
 
-def test_terms_that_avoid_each_other_cost_a_pass_and_no_hit(spark, as_if_large):
+def test_terms_that_avoid_each_other_cost_a_pass_and_no_hit(spark, configure):
+    configure("spark.broadsheet.skippingMatches", 0)
     rows = [made(f"a{n}", **{"storm" if n % 2 else "flood": 0.8}) for n in range(3000)]
     search = Search.prepare(articles(spark, *rows), queries(spark, "storm flood"), Analyzer())
-    skipper = BlockSkipper(search.corpus.postings, search.weights, "bm25", partial(query_scores, mode="bm25"))
-    leading = skipper.leading(20)
+    leading = search.leading("bm25")
     assert leading.scores.isEmpty()
     assert_plain_pages(diverse_top_k(leading, search.corpus.titles), rows, ["storm flood"], "bm25")
+    best = [docid for docid, _ in PlainSearch(rows, [], set()).hits("storm flood", "bm25")[:30]]
+    assert rows_of(search.ranked("bm25", 30), "rank", "docid") == list(enumerate(best, 1))
+
+
+def test_nothing_needs_to_be_broadcast(spark, as_if_large):
+    search = Search.prepare(articles(spark, *ARCHIVE), queries(spark, *LINES[:3]), Analyzer())
+    assert_plain_pages(search.top("exact", skip_blocks=True), ARCHIVE, LINES[:3], "exact")
 
 
 def test_places_among_all_hits_are_known_without_scoring_all(spark):
@@ -105,7 +111,5 @@ def test_skipped_blocks_of_an_index_are_not_read(spark, tmp_path):
     block = f"named_struct('content', {text}, 'subtype', 'paragraph')"
     archive = spark.range(500_000).selectExpr("md5(string(id)) AS id", "'' AS title", f"array({block}) AS contents")
     search = InvertedIndex.build(archive, Analyzer(), tmp_path, positions=False).search(queries(spark, "storm flood"))
-    corpus, score = search.corpus, partial(query_scores, mode="exact")
-    skipper = BlockSkipper(corpus.postings, search.weights, "exact", score, extents=corpus.extents)
-    skipping = bytes_read(spark, lambda: skipper.leading(20).scores.count())
-    assert skipping < bytes_read(spark, search.scores("exact").count) / 2
+    plainly = bytes_read(spark, search.scores("exact").count)
+    assert bytes_read(spark, lambda: search.leading("exact").scores.count()) < plainly / 2
