@@ -40,6 +40,26 @@ URL_RULES = """
         ('example.org', '/en/1', 'block'),
         ('com', '/fr/', 'allow'),
         ('com', '/de/', 'block')) AS rules(host, path, verdict)"""
+# What ``repeated_substring_report`` returns, in plain SQL (DuckDB dialect).
+REPEATED_WORDS_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    ), placed AS (
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+    ), windows AS (
+        SELECT *, string_agg(word, ' ') OVER (own ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+        FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    ), judged AS (
+        SELECT doc_id, place, word,
+               place + 19 <= n_words AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeated
+        FROM windows
+    ), covered AS (
+        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
+    )
+    SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id)
+    GROUP BY doc_id"""
 
 _N_REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
 

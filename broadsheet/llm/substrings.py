@@ -41,24 +41,25 @@ _DEALT = pa.schema(
 )
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = 20, group_suffixes: int = 1 << 16) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, window: int = 20, group_words: int = 2_500_000) -> DataFrame:
     """The rows of ``docs`` with ``removed``, an array of word ranges ``start, end``, and the ``remaining`` text.
 
     A word is a run of anything but ASCII white space. It is removed, with the white space after it, if it lies in a
     ``window`` of consecutive words that also starts earlier: in a document with a smaller ``doc_id``, or before it in
     the same one. Windows are judged on the input and compared word for word. Ranges are maximal and in order.
 
-    A worker builds the trees of about ``group_suffixes`` suffixes at a time; the result does not depend on it. Each
-    chunk of input first drops what repeats within itself, so a passage that a third of all documents hold is shuffled
-    once per chunk, and then by its single windows to many tasks.
+    A worker builds trees for a group of suffixes with at most ``group_words`` words at a time; the result does not
+    depend on it. Each chunk of input first drops what repeats within itself, so a passage that a third of all documents
+    hold is shuffled once per chunk, and then by its single windows to many tasks.
 
     A null text has no words and leaves an empty one. Different texts with one id follow each other in the order of
     their hashes. Rows equal in id and text are one document: all stay, with the same result. A row with a null id
     neither removes nor loses anything, and an empty table gives no rows. Other columns pass through, unless named
     ``removed`` or ``remaining``.
     """
-    if not 1 <= window <= 1000 or group_suffixes < 1:
-        raise ValueError("window must be from 1 to 1,000, and group_suffixes at least 1")
+    if not 1 <= window <= 1000:
+        raise ValueError("window must be from 1 to 1,000")
+    group_suffixes = max(group_words // (2 * window), 1)
     context, rows = docs.sparkSession.sparkContext, with_variants(docs)
     texts = rows.selectExpr("doc_id", "variant", "row.text").where("doc_id IS NOT NULL")
     code = context.broadcast(WordCode.fit(docs))
@@ -67,7 +68,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20, group_suffixes
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, code.value, window):
-            yield from chunk.dealt(frequent.value)
+            yield from chunk.dealt(frequent.value, group_suffixes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _search_subtrees(batches, window, group_suffixes)
@@ -93,7 +94,7 @@ class _Chunk:
         words = (self.hashes[suffixes.symbols[suffixes.places + i]] for i in range(_anchor_words(suffixes.window)))
         return _running_hashes(words)
 
-    def dealt(self, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def dealt(self, frequent: np.ndarray, batch_rows: int) -> Iterator[pa.RecordBatch]:
         """``_DEALT`` rows: each suffix under its shortest prefix that is not among the sorted ``frequent`` ones.
 
         Its windows have only the anchor in common. If even that is frequent, each goes alone, under all its words.
@@ -105,7 +106,9 @@ class _Chunk:
         for suffixes, cuts in (self.suffixes[~crowded], prefix_words[~crowded]), (windows, windows.lengths):
             repeats = suffixes.repeats()
             yield _settled(repeats)
-            yield self._coded(suffixes[~repeats.spent], cuts[~repeats.spent])
+            unspent = np.flatnonzero(~repeats.spent)
+            for part in np.split(unspent, range(batch_rows, len(unspent), batch_rows)):
+                yield self._coded(suffixes[part], cuts[part])
 
     @cached_property
     def _text(self) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ from hashlib import sha256
 from itertools import pairwise
 from os.path import commonprefix
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from broadsheet.llm import substrings
-from broadsheet.llm.jobs import repeated_substring_report
+from broadsheet.llm.jobs import REPEATED_WORDS_SQL, repeated_substring_report
 from broadsheet.llm.substrings import remove_repeated_substrings
 from broadsheet.llm.suffix_trees import SuffixTree
 from broadsheet.llm.word_codes import WordCode, split_codes, split_words
@@ -69,12 +70,15 @@ def test_coded_texts_split_like_the_plain_ones(texts, n_commoner):
     assert len(set(codes)) == len(set(plain.to_pylist()))
 
 
-def test_the_report_agrees_with_brute_force(spark, folder, corpus):
+def test_the_report_agrees_with_brute_force_and_its_statement(spark, folder, corpus):
     expected = [
         (doc_id, len(kept) + (n := sum(b - a for a, b in ranges)), n, sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, ranges, kept in brute_force([(doc["doc_id"], doc["text"]) for doc in corpus], 20)
     ]
     assert sorted(map(tuple, repeated_substring_report(spark, folder).collect())) == expected
+    with duckdb.connect() as database:
+        database.register("documents", pa.Table.from_pylist(corpus))
+        assert sorted(database.sql(REPEATED_WORDS_SQL).fetchall()) == expected
 
 
 @pytest.mark.parametrize("window", [1, 2, 5, 20, 70])
@@ -87,13 +91,13 @@ def test_prefixes_that_fill_many_groups(spark, window):
         return "".join(word + rng.choice([" ", " ", "\n", "\t "]) for part in parts for word in part)
 
     texts = [text() for _ in range(120)] + [" ".join(passages[0])] * 60
-    assert_exact(spark, list(zip(rng.sample(range(-300, 300), len(texts)), texts)), window, group_suffixes=16)
+    assert_exact(spark, list(zip(rng.sample(range(-300, 300), len(texts)), texts)), window, group_words=32 * window)
 
 
 def test_subtrees_that_outgrow_their_group_are_carried_on(spark, monkeypatch):
     monkeypatch.setattr(substrings, "MAX_FREQUENT_PREFIXES", 0)
     rng = random.Random(3)
-    assert_exact(spark, [(n, " ".join(rng.choices("ab", k=40))) for n in range(90)], 11, group_suffixes=5)
+    assert_exact(spark, [(n, " ".join(rng.choices("ab", k=40))) for n in range(90)], 11, group_words=110)
 
 
 def test_boundaries_of_windows_documents_and_chunks(spark):
@@ -116,7 +120,7 @@ def test_a_passage_in_every_document_is_shuffled_once_and_widely(spark):
     code = spark.sparkContext.broadcast(WordCode.fit(docs))
     frequent, _ = substrings._frequent_prefixes(docs, code, 20, 100)
     (chunk,) = substrings._chunks(docs.toArrow().combine_chunks().to_batches(), code.value, 20)
-    dealt = pa.Table.from_batches(chunk.dealt(frequent)).to_pylist()
+    dealt = pa.Table.from_batches(chunk.dealt(frequent, 100)).to_pylist()
     assert len(dealt) == 599 + 101 and len({row["prefix"] for row in dealt if row["end"] is None}) == 101
 
 
