@@ -68,15 +68,20 @@ def fingerprint_documents(
     lacking = F.expr(f"int(greatest({min_terms:d}, ceil({MIN_SHARE} * size(terms))) - size(listed))")
     topped_up = F.concat("listed", F.slice(F.sort_array(F.array_except("terms", "listed")), 1, lacking))
     chosen = marked.withColumn("terms", F.sort_array(F.when(lacking > 0, topped_up).otherwise(F.col("listed"))))
+    quarters = {f"quarter{n}": F.expr(f"filter(terms, term -> (term & 3) = {n})") for n in range(4)}
     hashes = F.concat_ws(":", *(_subset_hash(*subset(number, own)) for number, own in enumerate(halvings)))
-    return chosen.select(*slots, hashes).toDF(*keys, "fingerprint")
+    return chosen.withColumns(quarters).select(*slots, hashes).toDF(*keys, "fingerprint")
 
 
 def subset(number: int, halvings: int) -> tuple[int, int]:
-    """A mask and the value that members have under it. Terms are hashes, so each bit halves the lexicon at random."""
-    draw = random.Random(number)
-    mask = sum(1 << bit for bit in sorted(range(63), key=lambda _: draw.random())[:halvings])
-    return mask, mask & draw.getrandbits(63)
+    """A mask and the value that members have under it. Terms are hashes, so each bit halves the lexicon at random.
+
+    Small subsets take turns in the four quarters that the last two bits make, and need look only at their own.
+    """
+    draw, quartered = random.Random(number), 3 if halvings > 2 else 0
+    bits = sorted(range(2, 63), key=lambda _: draw.random())[: halvings - quartered.bit_count()]
+    mask = sum(1 << bit for bit in bits) | quartered
+    return mask, mask & (draw.getrandbits(61) << 2 | number % 4)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -109,7 +114,8 @@ def _listed_by_join(texts: DataFrame, lexicon: Pinned) -> DataFrame:
 
 
 def _subset_hash(mask: int, value: int) -> Column:
-    members = f"filter(terms, term -> (term & {mask}L) = {value}L)"
+    candidates = f"quarter{value & 3}" if mask & 3 else "terms"
+    members = f"filter({candidates}, term -> (term & {mask}L) = {value}L)"
     return F.expr(f"replace(hex(xxhash64({members})), hex(xxhash64(cast(array() AS array<long>))))")
 
 
