@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ _BIAS_STEPS = 2
 class LanguageModel:
     """Its size is fixed by its settings and the number of languages, so it can always be broadcast.
 
+    ``unseen`` is the share of their subwords that the sample lacked, and so how often an unfamiliar text is excused.
     ``biases`` restore the languages' true shares, which training ignores. ``confidences`` has the mean score of the
     labelled texts that are given each language; it is well below 1 where two labels name much the same language.
     """
@@ -38,6 +40,7 @@ class LanguageModel:
     languages: list[str]
     embeddings: np.ndarray
     weights: np.ndarray
+    unseen: float
     biases: np.ndarray
     confidences: np.ndarray
     calibration: tuple[float, float] = (1.0, 0)
@@ -100,8 +103,9 @@ class LanguageModel:
     def _log_chances(self, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """That a text is in any known language, times that it is then in each."""
         logits, (factor, half_at) = np.einsum("td,dl->tl", means, self.weights), self.calibration
-        known = -np.logaddexp(0, UNKNOWN_LOGIT - logits.max(axis=1, keepdims=True, initial=0))
-        return known + _log_softmax(logits * (factor * counts / np.maximum(counts + half_at, 1))[:, None] + self.biases)
+        unfamiliar = np.exp(-np.logaddexp(0, logits.max(axis=1, keepdims=True, initial=0) - UNKNOWN_LOGIT))
+        scaled = logits * (factor * counts / np.maximum(counts + half_at, 1))[:, None]
+        return np.log1p((self.unseen - 1) * unfamiliar) + _log_softmax(scaled + self.biases)
 
     def _verdict(self, docs: DataFrame, min_confidence: float) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
@@ -133,7 +137,8 @@ class LanguageModel:
             # A step sees a random handful of subwords, so that the model also learns to tell short texts apart.
             handful = buckets[random.integers(len(buckets), size=8 << random.integers(4))]
             descend(embeddings, weights, handful, label, rate)
-        return cls(languages, embeddings, weights, np.zeros(len(languages)), np.ones(len(languages)))
+        unseen = _unseen_share(chain.from_iterable(pools[:-1]))
+        return cls(languages, embeddings, weights, unseen, np.zeros(len(languages)), np.ones(len(languages)))
 
     def _summaries(self, labelled: DataFrame) -> DataFrame:
         """Packed matrices with a row for each text that has letters: its label, its count of subwords and its mean."""
@@ -185,6 +190,14 @@ def descend(embeddings: np.ndarray, weights: np.ndarray, buckets: np.ndarray, la
     weights -= rate * np.outer(hidden, error[:-1])
 
 
+def _unseen_share(passages: Iterable[np.ndarray]) -> float:
+    """The Good-Turing estimate: the share of subwords in the distinct passages that occur only once."""
+    counts = np.zeros(1 << _BITS, np.int64)
+    for passage in {xxhash.xxh3_64_intdigest(passage): passage for passage in passages}.values():
+        np.add.at(counts, passage, 1)
+    return (counts == 1).sum() / (counts.sum() + 1)
+
+
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.logaddexp.reduce(logits, axis=-1, keepdims=True)
 

@@ -102,7 +102,7 @@ def test_scores_are_those_of_a_plain_forward_pass(spark, model, rows):
         logits = [sum(float(model.embeddings[bucket] @ own) for bucket in bag) / len(bag) for own in model.weights.T]
         scale = factor * len(bag) / (len(bag) + half_at)
         odds = {lang: math.exp(scale * z + bias) for lang, z, bias in zip(model.languages, logits, model.biases)}
-        known = 1 / (1 + math.exp(UNKNOWN_LOGIT - max(0, *logits)))
+        known = model.unseen + (1 - model.unseen) / (1 + math.exp(UNKNOWN_LOGIT - max(0, *logits)))
         assert row.lang_pred == max(odds, key=odds.get)
         assert row.score == pytest.approx(known * odds[row.lang_pred] / sum(odds.values()), rel=1e-4)
 
