@@ -24,9 +24,10 @@ def with_block(postings: DataFrame) -> DataFrame:
 
 
 def block_extents(postings: DataFrame, *scope: str) -> DataFrame:
-    """One row of ``EXTENTS`` for each block."""
+    """One row of ``EXTENTS`` for each block, with its ``total_tf``."""
+    totals = F.count("*").alias("n_postings"), F.sum("tf").alias("total_tf")
     edges = (F.expr(f"{edge}({name}) AS {edge}_{name}") for name in ("tf", "dl") for edge in ("min", "max"))
-    return with_block(postings).groupBy(*scope, "term", "block").agg(F.count("*").alias("n_postings"), *edges)
+    return with_block(postings).groupBy(*scope, "term", "block").agg(*totals, *edges)
 
 
 def scan_filter(term: str, blocks: Iterable[int]) -> Column:

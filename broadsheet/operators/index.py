@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.operators.blocks import EXTENTS, block_extents, with_block
-from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, postings_of, term_totals, with_totals
+from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, postings_of, with_totals
 from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.commits import Commit, Store
 from broadsheet.sources.feed import Deliveries
 from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced
-from broadsheet.staging import stage
+from broadsheet.staging import concurrently, stage
 
 TERM_COUNTS = "dl bigint, counts array<struct<term string, tf bigint>>"
 
@@ -64,9 +64,8 @@ class InvertedIndex:
             counted = stage(count_terms(articles, analyzer, lead_text(paragraphs), positions=positions), "documents")
             corpus = Corpus.of_counts(counted)
             buckets = _bucket_count(corpus.n_docs, corpus.total_terms)
-            _document_table(store).write(commit, as_archived(_without_positions(counted)))
-            _write_postings(commit, postings_of(counted), corpus.n_docs, buckets)
-            _write_by_term(commit, "terms", term_totals(corpus.postings), buckets)
+            documents = as_archived(_without_positions(counted))
+            _write_first(store, commit, documents, postings_of(counted), corpus.n_docs, buckets)
             commit.facts = {
                 "n_docs": corpus.n_docs,
                 "total_terms": corpus.total_terms,
@@ -147,10 +146,13 @@ class InvertedIndex:
         if not (n_added := counted.count()):
             return
         with self._store.commit() as commit:
-            self._documents.write(commit, _without_positions(counted))
-            _write_postings(commit, postings_of(counted), n_added, facts["buckets"])
             differences = summed_term_totals(term_differences(counted, replaced(counted)))
-            _write_by_term(commit, "terms", differences, facts["buckets"])
+            concurrently(
+                self._store.spark,
+                lambda: self._documents.write(commit, _without_positions(counted)),
+                lambda: _write_postings(commit, postings_of(counted), n_added, facts["buckets"]),
+                lambda: _write_by_term(commit, "terms", differences, facts["buckets"]),
+            )
             commit.facts = facts | revised_totals(facts, counted, replaced(counted))
         self._facts = commit.facts
 
@@ -163,9 +165,8 @@ class InvertedIndex:
         store, n_docs = Store(self._store.spark, path), self._facts["n_docs"]
         buckets = _bucket_count(n_docs, self._facts["total_terms"])
         with store.commit(0) as commit:
-            _document_table(store).write(commit, stage(self._documents.snapshot(), "documents"))
-            _write_postings(commit, self.postings(), n_docs, buckets)
-            _write_by_term(commit, "terms", self.terms(), buckets)
+            documents = stage(self._documents.snapshot(), "documents")
+            _write_first(store, commit, documents, self.postings(), n_docs, buckets)
             commit.facts = self._facts | {"buckets": buckets}
         return InvertedIndex(store.spark, path)
 
@@ -233,14 +234,28 @@ def _files_per_bucket(n_docs: int) -> int:
     return n_docs // _POSTINGS_PER_FILE + 1
 
 
-def _write_postings(commit: Commit, postings: DataFrame, n_docs: int, buckets: int) -> None:
+def _write_first(
+    store: Store, commit: Commit, documents: DataFrame, postings: DataFrame, n_docs: int, buckets: int
+) -> None:
+    """Write all tables of a new index. Its term statistics are sums over the blocks."""
+
+    def write_postings_and_terms() -> None:
+        blocks = _write_postings(commit, postings, n_docs, buckets)
+        totals = summed_term_totals(blocks.selectExpr("term", "n_postings AS df", "total_tf AS occurrences"))
+        _write_by_term(commit, "terms", totals, buckets)
+
+    concurrently(store.spark, write_postings_and_terms, lambda: _document_table(store).write(commit, documents))
+
+
+def _write_postings(commit: Commit, postings: DataFrame, n_docs: int, buckets: int) -> DataFrame:
+    """Write the postings and their blocks, and return the latter."""
     files = _files_per_bucket(n_docs)
     postings = with_block(postings).select("*", F.lit(commit.number).alias("commit"), _bucket(buckets))
     dealt = postings.repartitionById(buckets * files, F.expr(f"bucket * {files:d} + pmod(hash(docid), {files:d})"))
     stored = commit.write("postings", dealt.sortWithinPartitions("bucket", "term", "block"), ["bucket"])
-    _write_by_term(commit, "blocks", block_extents(stored), buckets)
+    return _write_by_term(commit, "blocks", block_extents(stored), buckets)
 
 
-def _write_by_term(commit: Commit, name: str, rows: DataFrame, buckets: int) -> None:
+def _write_by_term(commit: Commit, name: str, rows: DataFrame, buckets: int) -> DataFrame:
     dealt = rows.select("*", _bucket(buckets)).repartition("bucket")
-    commit.write(name, dealt.sortWithinPartitions("bucket", "term"), ["bucket"])
+    return commit.write(name, dealt.sortWithinPartitions("bucket", "term"), ["bucket"])

@@ -58,7 +58,7 @@ class BlockSkipper:
         scope: Sequence[str] = (),
         extents: DataFrame | None = None,
     ):
-        self._postings, self._weights, self._score = postings, weights, score
+        self._postings, self._weights, self._score = postings.drop("positions"), weights, score
         self._keys, self._scope = list(keys), list(scope)
         self._term = [*(name for name in keys if name != "query"), "term"]
         self._weight = "qtf" if mode == BM25 else "qtf / n_terms"

@@ -6,12 +6,14 @@ Everything goes to the folder that the session names in ``spark.checkpoint.dir``
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,6 +83,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def concurrently(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes side by side, so that each uses the cores that the others leave idle. Waits for all."""
+    targets = [inheritable_thread_target(spark)(write) for write in writes]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        for outcome in [pool.submit(copy_context().run, target) for target in targets]:
+            outcome.result()
+
+
 @dataclass(frozen=True)
 class Pinned:
     """A checkpointed table whose size was measured while it was written."""

@@ -144,7 +144,7 @@ def test_looking_up_crowded_terms_gives_the_same_pages(spark, configure, mode):
     crowded = Search(plain.corpus, plain.batch)
     assert is_heavy(crowded.weights)
     assert len(expected) == 26 and pages(crowded.top(mode, k=5), "query") == expected
-    leading = crowded.leading(mode)
+    leading = crowded.leading(mode, k=5)
     assert leading.scores.count() < plain.scores(mode).count() / 3 and not leading.cut_short.isEmpty()
 
 
