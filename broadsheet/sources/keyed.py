@@ -14,8 +14,8 @@ from broadsheet.staging import SLICE_ROWS, Pinned, setting
 
 _CELLS_PER_SHARD = 256
 _ROW_GROUP_BYTES = 256 << 10
-# A lookup with more keys than this chooses only shards, of which it then needs a large part anyway.
-_MAX_CELL_KEYS = 20_000
+# A filter names at most this many cells. A larger lookup chooses only shards.
+_MAX_CELLS = 50_000
 
 
 class KeyedTable:
@@ -86,9 +86,9 @@ class Shards:
     def lookup(self, keys: Pinned) -> DataFrame:
         """The row that counts for each of ``keys`` that has one here."""
         rows = self.rows
-        if self.counts - {1} and 0 < keys.rows <= _MAX_CELL_KEYS:
+        if self.counts - {1} and keys.rows * len(self.counts) <= _MAX_CELLS:
             cells = _values(keys, (_cell(self.key, count) for count in self.counts))
-            rows = rows.where(f"cell IN ({', '.join(map(str, sorted(cells)))})")
+            rows = rows.where(f"cell IN ({', '.join(map(str, sorted(cells)))})" if cells else "false")
         return _newest(lookup_join(rows.drop("cell"), keys.select(self.key), [self.key], "left_semi"), self.key)
 
 

@@ -5,6 +5,8 @@ leave the replaced rows out with an anti join. Writers never read the rows: they
 directory, which is a ``KeyedTable``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,8 +74,8 @@ class VersionedTable:
         shards = self._directory.shards_of(sent)
         versions = shards.lookup(sent).select(StructType.fromDDL(_VERSION_SCHEMA).names)
         beaten = F.expr("sent_at IS NULL OR version > struct(sent_at, delivery_id)")
-        known = pin(versions.join(sent.hinted, "docid").withColumn("beaten", beaten))
-        revised = known.where("beaten").select(*versions.columns)
+        known = pin(versions.join(sent.hinted, "docid").withColumn("beaten", beaten), revised="beaten")
+        revised = replace(known.where("beaten").select(*versions.columns), rows=known.counts["revised"])
         if self._entry_schema != _VERSION_SCHEMA:
             revised = pin(shards.lookup(revised))
         outdated = known.where("NOT beaten").select(F.col("docid").alias("id"))

@@ -27,8 +27,18 @@ def test_the_latest_row_of_each_key_is_found(spark, tmp_path, configure, shard_r
         assert rows_of(keyed.shards_of(keys).lookup(keys)) == [(key, latest[key]) for key in wanted if key in latest]
 
 
+def test_deliveries_that_revise_nothing_leave_a_sharded_index_as_it_is(spark, tmp_path, configure):
+    configure("spark.broadsheet.sliceRows", 2)
+    index = InvertedIndex.build(articles(spark, *(article(name, "old") for name in "abcde")), Analyzer(), tmp_path)
+    editions = []
+    for hour in (2, 1):
+        index.update(feed(spark, delivery(hour, hour, article("a", "new"))))
+        editions.append(index.edition)
+    assert editions[0] == editions[1]
+
+
 def test_an_index_update_reads_as_much_from_a_tenfold_index(spark, tmp_path, configure):
-    configure("spark.broadsheet.sliceRows", 1500)
+    configure("spark.broadsheet.sliceRows", 400)
     words = "array_join(transform(sequence(1, 150), n -> concat('w', pmod(hash(id, n), 3000))), ' ')"
     sent = [*(article(str(n), "revised") for n in (5, 900)), *(article(f"new{n}", "added") for n in range(3))]
 
@@ -44,7 +54,7 @@ def test_an_index_update_reads_as_much_from_a_tenfold_index(spark, tmp_path, con
 
 
 def test_a_batch_of_requests_reads_as_much_from_tenfold_answers(spark, tmp_path, configure):
-    configure("spark.broadsheet.sliceRows", 8000)
+    configure("spark.broadsheet.sliceRows", 10_000)
     fillers = (article(f"filler{n}", "one two three") for n in range(9))
     index = InvertedIndex.build(articles(spark, article("a", "storm at sea"), *fillers), Analyzer(), tmp_path / "index")
     hits = "transform(sequence(1, 10), n -> named_struct('rank', n, 'docid', md5(concat(id, n)), 'score', 1D)) AS hits"
@@ -57,6 +67,7 @@ def test_a_batch_of_requests_reads_as_much_from_tenfold_answers(spark, tmp_path,
             job.answers.write(commit, earlier.selectExpr("*", "hits.docid AS docids", "1D AS top_score"))
         cost = bytes_read(spark, lambda: job.process(batch, 0))
         assert [len(docids) for _, docids in rows_of(job.result(), "request_id", "docids")] == [10, 10, 1]
+        assert cost < min(shard.stat().st_size for shard in tmp_path.glob(f"{size}/*/*0-*/answers/*/*.parquet"))
         return cost
 
-    assert batch_cost(100_000) < 2 * batch_cost(10_000)
+    assert batch_cost(200_000) < 2 * batch_cost(20_000)
