@@ -12,7 +12,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from broadsheet.llm.frames import let, release_memory, unnest
 from broadsheet.llm.removals import SPAN, with_removals, with_variants
 from broadsheet.llm.suffix_trees import ORIGIN, Repeats, Suffixes, ranges
-from broadsheet.llm.word_codes import SPACES, WordCode, binary_array, flat_bytes, split_codes, split_words
+from broadsheet.llm.word_codes import SPACES, WordCode, binary_array, flat_bytes, split_codes, split_words, word_hashes
 from broadsheet.operators.skew import task_count
 from broadsheet.staging import pin
 
@@ -133,8 +132,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], code: WordCode, window: int) -> I
         words, bounds = split_words(batch["text"])
         for first in range(0, len(words) - window + 1, _CHUNK_WORDS):
             numbered = words[first : first + _CHUNK_WORDS + window - 1].dictionary_encode()
-            symbols, codes = np.asarray(numbered.indices), code.encode(numbered.dictionary)
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, codes.to_numpy(zero_copy_only=False)), np.uint64)
+            symbols, hashes = np.asarray(numbered.indices), word_hashes(numbered.dictionary)
+            codes = code.encode(numbered.dictionary, hashes)
             texts = np.repeat(np.arange(len(batch)), np.diff(np.clip(bounds - first, 0, len(symbols))))
             starts = np.flatnonzero(texts[: len(texts) - window + 1] == texts[window - 1 :])
             anchors = _anchors(hashes[symbols], np.asarray(pc.binary_length(codes))[symbols], window)[starts]

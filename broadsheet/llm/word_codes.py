@@ -11,6 +11,7 @@ from itertools import chain, islice, product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +36,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), bounds - np.searchsorted(np.flatnonzero(~real), bounds)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 @dataclass(frozen=True)
 class WordCode:
-    """At most ``MAX_LISTED`` short ``words`` with their ``codes``, so it can always be broadcast."""
+    """At most ``MAX_LISTED`` short ``words``, by their ``hashes``, with their ``codes``. It can always be broadcast."""
 
+    hashes: np.ndarray
     words: pa.Array
     codes: pa.Array
 
@@ -55,11 +61,17 @@ class WordCode:
     @classmethod
     def of(cls, commonest_first: pa.Array) -> "WordCode":
         shortest_first = chain.from_iterable(product(*[_CONTINUERS] * n, _STOPPERS) for n in range(3))
-        return cls(commonest_first, pa.array(map(bytes, islice(shortest_first, len(commonest_first))), pa.binary()))
-
-    def encode(self, words: pa.Array) -> pa.Array:
-        spelled = pc.binary_join_element_wise(_MARK, words, _MARK, b"")
-        return pc.coalesce(self.codes.take(pc.index_in(words, self.words)), spelled)
+        codes = pa.array(map(bytes, islice(shortest_first, len(commonest_first))), pa.binary())
+        hashes, order = np.unique(word_hashes(commonest_first), return_index=True)
+        return cls(hashes, commonest_first.take(order), codes.take(order))
+
+    def encode(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The code of each word. Its ``word_hashes`` find the entry, and the words themselves confirm it."""
+        places, order = np.empty(len(words), np.int64), np.argsort(hashes)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
+        entries = pa.array(places, mask=places == len(self.hashes))
+        listed = pc.equal(self.words.take(entries), words).fill_null(False)
+        return pc.if_else(listed, self.codes.take(entries), pc.binary_join_element_wise(_MARK, words, _MARK, b""))
 
 
 def split_codes(coded: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -16,7 +16,7 @@ from broadsheet.llm import substrings
 from broadsheet.llm.jobs import REPEATED_WORDS_SQL, repeated_substring_report
 from broadsheet.llm.substrings import remove_repeated_substrings
 from broadsheet.llm.suffix_trees import SuffixTree
-from broadsheet.llm.word_codes import WordCode, split_codes, split_words
+from broadsheet.llm.word_codes import WordCode, split_codes, split_words, word_hashes
 from tests.llm.support import documents, kept_clashing_columns, prose, with_clashing_columns, words
 
 
@@ -64,7 +64,7 @@ def test_coded_texts_split_like_the_plain_ones(texts, n_commoner):
     code = WordCode.of(pa.array([*(b"w%d" % n for n in range(n_commoner)), b"a", "é".encode()], pa.binary()))
     plain, bounds = split_words(pa.array(texts, pa.string()))
     assert [plain[a:b].cast(pa.string()).to_pylist() for a, b in pairwise(bounds)] == list(map(words, texts))
-    codes = code.encode(plain).to_pylist()
+    codes = code.encode(plain, word_hashes(plain)).to_pylist()
     again, new_bounds = split_codes(pa.array([b"".join(codes[a:b]) for a, b in pairwise(bounds)], pa.binary()))
     assert again.to_pylist() == codes and new_bounds.tolist() == bounds.tolist()
     assert len(set(codes)) == len(set(plain.to_pylist()))
