@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import attach, unnest
 from broadsheet.llm.language import LanguageModel
-from broadsheet.llm.matrices import is_finite
+from broadsheet.llm.matrices import is_finite, is_usable
 from broadsheet.llm.minhash import MinHash
 from broadsheet.llm.mixing import Mix, cyclic_weights, mix_sources
 from broadsheet.llm.near_duplicates import find_near_duplicates
@@ -170,9 +170,9 @@ def whitening_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     fixed_point = f"try_add(floor({FIXED_POINT_SCALE} * double(entry)), {FIXED_POINT_OFFSET})"
     finite = read_table(spark, folder, "embeddings").where(is_finite("embedding"))
-    points = finite.selectExpr("vec_id", "size(embedding) AS length", f"transform(embedding, entry -> {fixed_point}) x")
+    points = stage(finite.selectExpr("vec_id", f"transform(embedding, entry -> {fixed_point}) AS x"), "points")
     model = Whitening.fit(points, column="x")
-    points = points.where((F.col("length") == len(model.mean)) & is_finite("x"))
+    points = points.where(is_usable("x", len(model.mean)))
     entries = points.select(F.posexplode_outer("x").alias("place", "entry"))
     sums = sorted(entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(28, 0)"))).collect())
     deviation = scaled_deviation("x", model.n, [int(total) for _, total in sums])

@@ -1,6 +1,7 @@
 """What the operators on vectors share: choosing the usable rows, packing them as matrices, and summing over those."""
 
 import io
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,9 @@ _PARTIAL_SUM = "node long, total binary"
 
 def is_finite(column: str) -> Column:
     """True for a vector that has entries, none of them null, NaN or infinite."""
-    return (F.size(column) > 0) & F.forall(column, lambda entry: F.abs(entry.cast("double")) < float("inf"))
+    entries = F.col(column).cast("array<double>")
+    # A search that finds nothing is null if the array holds a null. No lambda is used, as that would be interpreted.
+    return ~F.array_contains(entries, math.nan) & (F.array_min(entries) > -math.inf) & (F.array_max(entries) < math.inf)
 
 
 def is_usable(column: str, dimensions: int) -> Column:
