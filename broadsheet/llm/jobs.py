@@ -112,12 +112,18 @@ def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity by a model and thresholds that never saw the labels of the fifth that is held out."""
-    docs, held_out = read_table(spark, folder), _in_fold(0, of=5)
+    """Each document's toxicity by a model and thresholds that never saw the labels of the fifth that is held out.
+
+    A model is too sure of its own examples. So the thresholds come from a quarter of the other labels, scored by a
+    second model that is trained alike but without them.
+    """
+    docs, held_out, kept_back = read_table(spark, folder), _in_fold(0, of=5), _in_fold(0, of=4)
     labels = read_table(spark, folder, "labels").where(~held_out)
+    unseen = ToxicityModel.fit(docs, labels.where(~kept_back)).score(docs.where(kept_back & ~held_out))
+    thresholds = language_thresholds(stage(unseen.select("doc_id", "lang", "score"), "toxicity"), labels)
     scored = stage(ToxicityModel.fit(docs, labels).score(docs).select("doc_id", "lang", "score"), "toxicity")
     predicted = (F.col("score") >= NEUTRAL).cast("int").alias("predicted")
-    flagged = flag_toxic(scored, language_thresholds(scored, labels))
+    flagged = flag_toxic(scored, thresholds)
     return flagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
 
 

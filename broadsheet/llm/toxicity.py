@@ -56,7 +56,8 @@ class ToxicityModel:
         """The rows of ``docs`` with a ``score`` from 0 to 1.
 
         Only ``text`` is read, all of it, and nothing is shuffled. A null text or one without letters gets the score
-        of a text in which no filter finds anything. Repeated rows stay.
+        of a text in which no filter finds anything. Repeated rows stay, an empty table gives no rows, and other
+        columns pass through unless named ``score``.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self.network))
 
@@ -72,7 +73,8 @@ class ToxicityModel:
 def language_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """``lang, threshold``: for each language, the hundredth at which the fewest of all its labelled rows are misjudged.
 
-    Of equally good thresholds, the one nearest to ``NEUTRAL`` is taken. Null is a language like any other.
+    The labels should be ones that the model has not learned from, as it is too sure of those. Of equally good
+    thresholds, the one nearest to ``NEUTRAL`` is taken. Null is a language like any other.
     """
     marked = lookup_join(scored.select("doc_id", "lang", "score"), _marks(labels), ["doc_id"])
     histogram = marked.groupBy("lang", "toxic", F.floor(F.col("score") * _STEPS).alias("level")).count()

@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 
 from broadsheet.llm import convolution
-from broadsheet.llm.convolution import BITS, ConvolutionalNetwork
+from broadsheet.llm.convolution import BITS, DIMENSIONS, FILTERS_PER_WIDTH, WIDTHS, ConvolutionalNetwork
 from broadsheet.llm.features import letter_table, letters, word_buckets
 from broadsheet.llm.jobs import toxicity_report
 from broadsheet.llm.toxicity import ToxicityModel, flag_toxic, language_thresholds
-from tests.llm.support import documents, kept_clashing_columns, prose, with_clashing_columns
+from tests.llm.support import documents, kept_clashing_columns, numeric_gradient, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
 TABLE = letter_table()
@@ -83,3 +83,35 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, enumerate(["some words", None]))
     model = ToxicityModel.fit(docs, spark.createDataFrame(marks, LABELS))
     assert all(row.score < 0.5 for row in model.score(docs).collect()) and model.score(docs.limit(0)).count() == 0
+
+
+def plain_logit(network: ConvolutionalNetwork, text: np.ndarray) -> float:
+    words, total = [network.embeddings[own].sum(axis=0) for own in text.T], network.intercept
+    for width, *parts in zip(np.repeat(WIDTHS, FILTERS_PER_WIDTH), network.filters, network.biases, network.weights):
+        taps, bias, weight = parts[0].reshape(-1, DIMENSIONS)[:width], *parts[1:]
+        strongest = max(sum(tap @ word for tap, word in zip(taps, words[start:])) for start in range(len(words)))
+        total += weight * max(strongest + bias, 0)
+    return total
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_the_network_equals_a_plain_forward_pass_and_a_step_follows_its_gradient(label):
+    rng, n_filters = np.random.default_rng(label), len(WIDTHS) * FILTERS_PER_WIDTH
+    filters = rng.normal(0, 0.3, convolution._REACH.shape) * convolution._REACH
+    arrays = [rng.normal(0, 0.3, (12, DIMENSIONS)), filters, *rng.normal(0, 0.3, (2, n_filters))]
+    network, text = ConvolutionalNetwork(*arrays, 0.1), rng.integers(12, size=(4, 5))
+    assert network.logit(text) == pytest.approx(plain_logit(network, text), abs=1e-5)
+
+    def loss() -> float:
+        return np.logaddexp(0, (1 - 2 * label) * plain_logit(network, text))
+
+    expected = [array - numeric_gradient(loss, array) for array in arrays]
+    network.descend(text, label, rate=1)
+    assert all(array == pytest.approx(wanted, abs=1e-5) for array, wanted in zip(arrays, expected))
+
+
+def test_repeated_documents_teach_once_and_all_get_the_score(spark):
+    rows, marks = [(0, "calm words"), (1, "grimble words")], spark.createDataFrame([(0, 0), (1, 1)], LABELS)
+    once, often = (ToxicityModel.fit(documents(spark, own), marks) for own in (rows, rows + rows[:1] * 50))
+    scored = often.score(documents(spark, rows * 3)).collect()
+    assert np.array_equal(once.network.filters, often.network.filters) and (len(scored), len(set(scored))) == (6, 2)
