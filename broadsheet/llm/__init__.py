@@ -1,8 +1,8 @@
-"""Preparing a text corpus for training language models: cleaning, deduplication, mixing and packing.
+"""Preparing a text corpus for training language models: cleaning, deduplication, mixing, packing and embeddings.
 
-The operators read the columns ``doc_id``, ``text``, ``lang`` and ``source``, as far as they need them. One that returns
-its input rows passes all other columns through, whatever their names; an output column replaces an input column of the
-same name.
+The operators read the columns ``doc_id``, ``text``, ``lang`` and ``source``, or ``vec_id`` and ``embedding``, as far as
+they need them. One that returns its input rows passes all other columns through, whatever their names; an output column
+replaces an input column of the same name.
 """
 
 import sys
