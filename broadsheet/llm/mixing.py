@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import attach, document_key, repeat_rows, unnest, utf8
-from broadsheet.operators.skew import lookup_join, number_rows
+from broadsheet.llm.frames import attach, document_key, nest, repeat_rows, unnest, utf8
+from broadsheet.operators.skew import lookup_join, number_rows, sliced_join
 from broadsheet.staging import Pinned, pin
 
 
@@ -32,16 +32,19 @@ class Mix:
         return rows.selectExpr("key.doc_id", "key.source", "size", "source_size", "target", copies)
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Each row of ``docs``, unchanged, as often as it is taken, in an order that parts sources and copies."""
+        """Each row of ``docs``, unchanged, as often as it is taken.
+
+        One shuffle blends the sources. Each partition is then put in a random order, which parts a document's copies.
+        """
         units, key = self.units.select("key", "copies", "repeats"), document_key("source")
-        evenly = attach(docs, key, units.where("copies >= repeats"), "inner")
+        evenly = sliced_join(nest(docs, key), units.table.where("copies >= repeats"), ["key"])
         taken = evenly.selectExpr("row", "key", "copies div repeats AS times")
         uneven = units.where("copies % repeats > 0")
         if not uneven.table.isEmpty():
             repeated = attach(docs, key, uneven, "inner").groupBy("key", "copies", "repeats")
             taken = taken.union(repeated.agg(F.first("row").alias("row")).selectExpr("row", "key", "copies % repeats"))
         copies = repeat_rows(taken, "times", "nth").select("row", F.xxhash64("key", "nth").alias("draw"))
-        return unnest(copies.hint("rebalance", "draw").sortWithinPartitions("draw"))
+        return unnest(copies.sortWithinPartitions("draw"))
 
 
 def mix_sources(
