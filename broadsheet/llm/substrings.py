@@ -61,12 +61,12 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20, group_words: i
     group_suffixes = max(group_words // (2 * window), 1)
     context, rows = docs.sparkSession.sparkContext, with_variants(docs)
     texts = rows.selectExpr("doc_id", "variant", "row.text").where("doc_id IS NOT NULL")
-    code = context.broadcast(WordCode.fit(docs))
+    code = context.broadcast(vars(WordCode.fit(docs)))
     frequent_prefixes, n_suffixes = _frequent_prefixes(texts, code, window, group_suffixes)
     frequent = context.broadcast(frequent_prefixes)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, code.value, window):
+        for chunk in _chunks(batches, WordCode(**code.value), window):
             yield from chunk.dealt(frequent.value, group_suffixes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +172,7 @@ def _frequent_prefixes(texts: DataFrame, code: Broadcast, window: int, group_suf
     one_in = max(1, group_suffixes // _SAMPLES_PER_GROUP)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, code.value, window):
+        for chunk in _chunks(batches, WordCode(**code.value), window):
             lots = _running_hashes(chunk.suffixes.origins[name].astype(np.uint64) for name in ORIGIN.names)[-1]
             hashes = chunk.prefix_hashes(chunk.suffixes[lots % one_in == 0])
             yield pa.record_batch({"prefix": np.concatenate(hashes).view(np.int64)})

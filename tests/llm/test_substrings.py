@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 from collections import Counter
@@ -117,13 +118,20 @@ def test_a_passage_in_every_document_is_shuffled_once_and_widely(spark):
     rng = random.Random(8)
     passage = prose(rng, 120)
     docs = documents(spark, [(n, passage) for n in range(600)]).selectExpr("doc_id", "0L AS variant", "text")
-    code = spark.sparkContext.broadcast(WordCode.fit(docs))
-    frequent, _ = substrings._frequent_prefixes(docs, code, 20, 100)
-    (chunk,) = substrings._chunks(docs.toArrow().combine_chunks().to_batches(), code.value, 20)
+    code = WordCode.fit(docs)
+    frequent, _ = substrings._frequent_prefixes(docs, spark.sparkContext.broadcast(vars(code)), 20, 100)
+    (chunk,) = substrings._chunks(docs.toArrow().combine_chunks().to_batches(), code, 20)
     dealt = pa.Table.from_batches(chunk.dealt(frequent, 100)).to_pylist()
     assert len(dealt) == 599 + 101 and len({row["prefix"] for row in dealt if row["end"] is None}) == 101
 
 
+def test_workers_can_load_what_is_broadcast_without_the_library(spark, monkeypatch):
+    context, sent = spark.sparkContext, []
+    monkeypatch.setattr(context, "broadcast", lambda value, send=context.broadcast: sent.append(value) or send(value))
+    remove_repeated_substrings(documents(spark, [(1, "a b a b")]))
+    assert sent and b"broadsheet" not in pickle.dumps(sent)
+
+
 def test_odd_ids_and_texts(spark, as_if_large):
     a, b = (tuple(words(prose(random.Random(seed), 25))) for seed in (6, 7))
     rows = [(None, a), (1, a), (1, a), (1, b), (2, a), (2, (*b[:22], "!")), (4, ()), (2**63 - 1, b)]
