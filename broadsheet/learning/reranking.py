@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.relevance import EXACT
 from broadsheet.functions.text import DAY_MS, section
-from broadsheet.operators.ranking import rank_results
-from broadsheet.operators.scoring import query_scores
 from broadsheet.operators.search import Search
 from broadsheet.sources.commits import Store
 from broadsheet.staging import pin
@@ -53,7 +51,7 @@ def article_fields() -> list[str | Column]:
 def candidates(search: Search, depth: int = DEPTH) -> DataFrame:
     """Each query's first ``depth`` exact hits, with ``original_rank`` and all that the features are made of."""
     evidence = [F.expr("sum(qtf / n_terms) AS coverage"), F.expr("sum(tf * qtf / n_terms) AS mean_tf")]
-    ranked = rank_results(query_scores(search.matches_by_article, EXACT, also=evidence), k=depth)
+    ranked = search.leading(EXACT, depth, also=evidence, skip_blocks=None).first(depth)
     documents = search.corpus.documents.select("docid", "title", "dl", "type", "published_date", "section")
     return pin(ranked.withColumnRenamed("rank", "original_rank").join(documents, "docid")).table
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT, MODES
 from broadsheet.functions.text import lead_text
-from broadsheet.operators.diversity import PAGE_SIZE
-from broadsheet.operators.scoring import query_scores
+from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.search import Search
 from broadsheet.operators.skew import lookup_join
 from broadsheet.staging import pin
@@ -71,7 +70,7 @@ def sweep_search_settings(
 ) -> DataFrame:
     """Mean quality of exact search for every combination of paragraph count and title threshold.
 
-    The settings are key columns of one job, so the archive is read once. Returns
+    The settings are key columns of one job, so the archive is read once and the thresholds share their hits. Returns
     ``n_paragraphs, threshold_percent, n_results, mean_precision_10, mean_ndcg_10``.
     """
     settings = ["n_paragraphs", "threshold_percent"]
@@ -85,10 +84,11 @@ def sweep_search_settings(
     variants = [F.struct(F.lit(n).alias("n_paragraphs"), lead_text(n).alias("text")) for n in paragraph_counts]
     texts = articles.withColumn("variants", F.array(*variants)).select("id", "title", F.inline_outer("variants"))
     search = Search.prepare(texts, queries, analyzer, text=F.col("text"), scope=["n_paragraphs"])
-    results = search.top_by(
-        lambda matches: per_threshold(query_scores(matches, EXACT, search.keys)),
-        extra_keys=["threshold_percent"],
+    results = diverse_top_k(
+        search.leading(EXACT, skip_blocks=None).for_each("threshold_percent", threshold_percents),
+        search.corpus.titles,
         threshold="threshold_percent / 100",
+        keys=["threshold_percent", *search.keys],
         window=_SWEEP_WINDOW,
     )
 

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT, term_score
 from broadsheet.operators.corpus import Corpus, QueryBatch
-from broadsheet.operators.diversity import PAGE_SIZE
+from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.search import Search
+from broadsheet.operators.skipping import BlockSkipper
 from broadsheet.staging import pin
 
+# Most articles with a phrase's terms do not hold them side by side, so this many are tried for each result.
+_TRIED_PER_RESULT = 10
+
 
 def analyze_phrases(queries: DataFrame, analyzer: Analyzer) -> QueryBatch:
     """A batch with one row per term occurrence of each distinct query; ``offset`` is its place in the phrase."""
@@ -18,15 +22,24 @@ def analyze_phrases(queries: DataFrame, analyzer: Analyzer) -> QueryBatch:
     return QueryBatch(pin(terms.where("term IS NOT NULL").selectExpr("*", "1L AS qtf", "1L AS n_lines")))
 
 
-def phrase_search(corpus: Corpus, phrases: QueryBatch, k: int = PAGE_SIZE) -> DataFrame:
+def phrase_search(
+    corpus: Corpus, phrases: QueryBatch, k: int = PAGE_SIZE, *, skip_blocks: bool | None = None
+) -> DataFrame:
     """The best articles, under exact scoring, in which a query's terms stand side by side and in order.
 
     Every occurrence of a query term votes for the place where the phrase would start, and a start with a vote from
     each of the query's places is an occurrence. Returns ``query, rank, docid, score, title, n_occurrences``.
+
+    With ``skip_blocks``, positions are compared only in the articles of a phrase's rarest term or, if all its terms are
+    common, in those that score high enough for its page. That never changes the result; see ``Search.skips``.
     """
     if "positions" not in corpus.postings.columns:
         raise ValueError("phrase search needs a corpus or index with positions")
-    return Search(corpus, phrases).top_by(_phrase_hits, k=k)
+    search = Search(corpus, phrases)
+    if not search.skips(skip_blocks):
+        return search.top_by(_phrase_hits, k=k)
+    skipper = BlockSkipper(corpus.postings, search.weights, EXACT, _phrase_hits, extents=corpus.extents, all_terms=True)
+    return diverse_top_k(skipper.leading(_TRIED_PER_RESULT * max(k, 1)), corpus.titles, k)
 
 
 def _phrase_hits(matches: DataFrame) -> DataFrame:

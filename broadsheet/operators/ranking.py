@@ -39,6 +39,18 @@ class LeadingHits:
             return ranked
         return lookup_join(ranked, short, keys, "left_anti").unionByName(self.deeper(short).first(k, keys))
 
+    def for_each(self, name: str, values: Sequence) -> "LeadingHits":
+        """The same hits once for each value of a new key column. They are found once, and each copy deepens alone."""
+        return self._copied(name, lambda rows: rows.withColumn(name, F.explode(F.lit(list(values)))))
+
+    def _copied(self, name: str, copy: Callable[[DataFrame], DataFrame]) -> "LeadingHits":
+        def deeper(copies: Pinned) -> "LeadingHits":
+            keys = copies.table.drop(name).columns
+            hits = self.deeper(copies.select(*keys).distinct())
+            return hits._copied(name, lambda rows: lookup_join(rows, copies, keys))
+
+        return LeadingHits(copy(self.scores), None if self.cut_short is None else copy(self.cut_short), deeper)
+
 
 def rank_results(
     scores: DataFrame, titles: DataFrame | None = None, k: int | None = None, keys: Sequence[str] = ("query",)

@@ -63,13 +63,19 @@ def dph_term_scores(matches: DataFrame) -> DataFrame:
 
 
 def query_scores(
-    matches: DataFrame, mode: str = COMPAT, keys: Sequence[str] = ("query",), also: Sequence[Column] = ()
+    matches: DataFrame,
+    mode: str = COMPAT,
+    keys: Sequence[str] = ("query",),
+    also: Sequence[Column] = (),
+    all_terms: bool = False,
 ) -> DataFrame:
     """The hits of each query: ``<keys>, docid, score`` and the aggregates in ``also``, where the score is positive.
 
     A DPH score is the mean over all the query's terms, repeats and absent terms included. A BM25 score is the sum.
+    With ``all_terms``, an article that lacks any of them is no hit.
     """
-    return matches.groupBy(*keys, "docid").agg(_score(mode).alias("score"), *also).where("score > 0")
+    score = F.when(F.sum("qtf") == F.max("n_terms"), _score(mode)) if all_terms else _score(mode)
+    return matches.groupBy(*keys, "docid").agg(score.alias("score"), *also).where("score > 0")
 
 
 def run_scores(matches: DataFrame, modes: Sequence[str], keys: Sequence[str] = ("query",)) -> DataFrame:

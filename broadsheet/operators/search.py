@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
@@ -59,15 +59,33 @@ class Search:
         """All hits: ``query, docid, score``."""
         return query_scores(self.matches_by_article, mode, self.keys)
 
-    def leading(self, mode: str = COMPAT, k: int = PAGE_SIZE) -> LeadingHits:
-        """The start of each query's hits, likely to hold ``k`` results, from only the blocks that can reach it."""
-        corpus, score = self.corpus, partial(query_scores, mode=mode, keys=self.keys)
-        skipper = BlockSkipper(corpus.postings, self.weights, mode, score, self.keys, corpus.scope, corpus.extents)
+    def skips(self, skip_blocks: bool | None = None) -> bool:
+        """Whether blocks are skipped: as the caller says, or else if the batch has enough matches to gain."""
+        return is_heavy(self.weights) if skip_blocks is None else skip_blocks
+
+    def leading(
+        self,
+        mode: str = COMPAT,
+        k: int = PAGE_SIZE,
+        *,
+        also: Sequence[Column] = (),
+        all_terms: bool = False,
+        skip_blocks: bool | None = True,
+    ) -> LeadingHits:
+        """The start of each query's hits, likely to hold ``k`` results, from only the blocks that can reach it.
+
+        Where nothing ``skips``, that is all hits. ``also`` and ``all_terms`` go to ``query_scores``.
+        """
+        score = partial(query_scores, mode=mode, keys=self.keys, also=also, all_terms=all_terms)
+        if not self.skips(skip_blocks):
+            return LeadingHits.whole(score(self.matches_by_article), partial(self._rescore, score))
+        corpus, postings = self.corpus, self.corpus.postings.drop("positions")
+        skipper = BlockSkipper(postings, self.weights, mode, score, self.keys, corpus.scope, corpus.extents, all_terms)
         return skipper.leading(2 * max(k, 1))
 
     def ranked(self, mode: str = COMPAT, k: int | None = None) -> DataFrame:
         """The first ``k`` hits, or all, without title suppression: ``query, rank, docid, score, title``."""
-        if k is not None and is_heavy(self.weights):
+        if k is not None and self.skips():
             ranked = with_titles(self.leading(mode, k).first(k, self.keys), self.corpus.titles)
         else:
             ranked = rank_results(self.scores(mode), self.corpus.titles, k, self.keys)
@@ -79,21 +97,22 @@ class Search:
         k: int = PAGE_SIZE,
         threshold: Threshold = NEAR,
         *,
+        all_terms: bool = False,
         skip_blocks: bool | None = None,
         **options,
     ) -> DataFrame:
         """The best ``k`` hits without near-duplicate titles: ``query, rank, docid, score, title``.
 
+        With ``all_terms``, only articles that hold every term of a query are its hits. Their scores stay the same.
         With ``skip_blocks``, blocks of postings that cannot reach a page are not scored. That never changes the result,
         and by default it is done if the batch has enough matches to gain. Options go to ``diverse_top_k``.
         """
-        if is_heavy(self.weights) if skip_blocks is None else skip_blocks:
-            return diverse_top_k(self.leading(mode, k), self.corpus.titles, k, threshold, self.keys, **options)
-        return self.top_by(partial(query_scores, mode=mode, keys=self.keys), k=k, threshold=threshold, **options)
+        hits = self.leading(mode, k, all_terms=all_terms, skip_blocks=skip_blocks)
+        return diverse_top_k(hits, self.corpus.titles, k, threshold, self.keys, **options)
 
     def top_by_mode(self, *modes: str) -> DataFrame:
         """``top`` under several modes, told apart by the column ``mode``. A light batch is scored in one pass."""
-        if is_heavy(self.weights):
+        if self.skips():
             return reduce(DataFrame.union, (self.top(mode).select(F.lit(mode).alias("mode"), "*") for mode in modes))
         return self.top_by(partial(run_scores, modes=modes, keys=self.keys), extra_keys=["mode"])
 

@@ -9,6 +9,9 @@ This is MaxScore (Turtle and Flood, 1995) over impact-ordered blocks (Anh and Mo
    other terms.
 
 The hits above a floor are complete and exact whatever the floor is. One that was set too high only costs another pass.
+
+Where a hit must hold all of a query's terms, the articles of the rarest one are already all its candidates. If those
+are few enough, the query needs no floor, and its common terms are only looked up in them.
 """
 
 import math
@@ -45,7 +48,8 @@ class BlockSkipper:
 
     ``keys`` identify a ranking: ``query``, the ``scope`` of the postings, and anything else that statistics differ by.
     ``score`` turns matches into hits under ``mode``. ``extents`` are those stored with the postings, if there are any;
-    they may also cover postings that are gone.
+    they may also cover postings that are gone. ``all_terms`` promises that ``score`` drops every article that lacks one
+    of its query's terms. All columns of ``postings`` travel with the candidates, so pass only those that it reads.
     """
 
     def __init__(
@@ -57,9 +61,10 @@ class BlockSkipper:
         keys: Sequence[str] = ("query",),
         scope: Sequence[str] = (),
         extents: DataFrame | None = None,
+        all_terms: bool = False,
     ):
-        self._postings, self._weights, self._score = postings.drop("positions"), weights, score
-        self._keys, self._scope = list(keys), list(scope)
+        self._postings, self._weights, self._score = postings, weights, score
+        self._keys, self._scope, self._all_terms = list(keys), list(scope), all_terms
         self._term = [*(name for name in keys if name != "query"), "term"]
         self._weight = "qtf" if mode == BM25 else "qtf / n_terms"
 
@@ -91,29 +96,35 @@ class BlockSkipper:
 
         The floor is shared out so that all terms bring equally many candidates: at the rung, or between the two, where
         their highs add up to it. A query whose candidates would cost more than all its matches is not ``skipping``.
+        Going ``by_rarest`` term never needs another pass, so it may bring as many candidates as the next one would.
         """
         ladders = lookup_join(weights.table, self._ladders, self._term).withColumn("weight", F.expr(self._weight))
         own = F.struct(*(name for name in ladders.columns if name not in self._keys))
         queries = spread(ladders, *self._keys).groupBy(*self._keys).agg(F.collect_list(own).alias("terms"))
-        candidates = "least(t.df, t.n_docs / pow(2, rung + beyond))"
+        if self._all_terms:
+            queries = queries.where("aggregate(terms, 0L, (known, t) -> known + t.qtf) = terms[0].n_terms")
         for name, value in {
             "floor": _floor(depth),
             "totals": """aggregate(terms, transform(terms[0].highs, high -> 0D),
                 (sums, t) -> zip_with(sums, t.highs, (total, high) -> total + t.weight * high))""",
             "rung": "size(filter(totals, total -> total <= floor)) - 1",
             "beyond": "coalesce((floor - totals[rung]) / (get(totals, rung + 1) - totals[rung]), 0)",
-            "gain": f"aggregate(terms, 0D, (gain, t) -> gain + t.df - {_CANDIDATE_COST} * {candidates})",
+            "candidates": "aggregate(terms, 0D, (total, t) -> total + least(t.df, t.n_docs / pow(2, rung + beyond)))",
+            "affordable": f"aggregate(terms, 0D, (total, t) -> total + t.df) / {_CANDIDATE_COST}",
+            "by_rarest": f"{self._all_terms} AND array_min(terms.df) < least(affordable, {_DEEPENING} * candidates)",
+            "by_floor": "candidates < affordable AND NOT by_rarest",
         }.items():
             queries = queries.withColumn(name, F.expr(value))
         read_above = "(floor - (array_max(totals) - t.weight * array_max(t.highs))) / t.weight"
         share = "t.highs[rung] + beyond * coalesce(get(t.highs, rung + 1) - t.highs[rung], 0)"
+        only_rarest = "if(place + 1 = array_position(terms.df, array_min(terms.df)), -1, double('inf'))"
         plan = queries.selectExpr("*", "posexplode_outer(terms) AS (place, t)").selectExpr(
             *(name if name in self._keys else f"t.{name}" for name in weights.table.columns),
-            "gain > 0 AS skipping",
+            "by_floor OR by_rarest AS skipping",
             "place = 0 AS is_first",
-            f"if(gain > 0, {read_above}, -1) AS read_above",
-            f"greatest({share}, {read_above}) AS seed_above",
-            "if(gain > 0, floor, 0) AS floor",
+            f"if(by_floor, {read_above}, -1) AS read_above",
+            f"if(by_rarest, {only_rarest}, greatest({share}, {read_above})) AS seed_above",
+            "if(by_floor, floor, 0) AS floor",
         )
         return pin(plan, skipping="skipping")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.relevance import EXACT, score_bound
-from broadsheet.operators import requests, spelling
+from broadsheet.operators import phrases, requests, spelling
 from broadsheet.operators.completions import query_completions
 from broadsheet.operators.index import InvertedIndex
 from broadsheet.operators.skew import lookup_join
@@ -52,6 +52,14 @@ def search_skipping_blocks(spark: SparkSession, folder: str, out: str | None = N
     return index.search(tables.queries).top(EXACT, skip_blocks=True)
 
 
+def phrase_search_from_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each query as a phrase, from the index at ``out``, comparing positions only in articles that can reach a page."""
+    tables = Tables(spark, folder)
+    index = InvertedIndex.open_or_build(tables.articles, tables.analyzer, output_folder(spark, out, "index"))
+    batch = phrases.analyze_phrases(tables.queries, index.analyzer)
+    return phrases.phrase_search(index.corpus(batch), batch, skip_blocks=True)
+
+
 def answer_requests_from_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Answer every distinct text of the request log from ``<out>/index`` and keep the answers in ``<out>/answers``.
 

@@ -16,6 +16,11 @@ def search_full_text(spark: SparkSession, folder: str) -> DataFrame:
     return archive_search(Tables(spark, folder), text=full_text()).top(EXACT)
 
 
+def search_all_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact search among only those articles that hold every term of a query, in any order."""
+    return archive_search(Tables(spark, folder)).top(EXACT, all_terms=True)
+
+
 def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     """Each query as a phrase: the best articles that hold its terms side by side, and how often they do."""
     tables = Tables(spark, folder)

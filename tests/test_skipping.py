@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet import Analyzer, Search
 from broadsheet.functions.relevance import MODES, score_bound, term_score
+from broadsheet.learning.reranking import article_fields, candidates
 from broadsheet.operators.blocks import block_extents, with_block
 from broadsheet.operators.diversity import diverse_top_k
 from broadsheet.operators.index import InvertedIndex
@@ -95,6 +96,24 @@ def test_places_among_all_hits_are_known_without_scoring_all(spark):
     assert len(found) == 20 and all(places[row.query][row.original_rank - 1] == row.docid for row in found)
 
 
+def test_copies_of_a_ranking_deepen_each_for_itself(spark):
+    rows, lines = ARCHIVE + REPRINTS, ["storm flood", "dam"]
+    search = Search.prepare(articles(spark, *rows), queries(spark, *lines), Analyzer())
+    hits, plain = search.leading("exact").for_each("percent", [0, 50]), PlainSearch(rows, [], set())
+    found = diverse_top_k(hits, search.corpus.titles, threshold="percent / 100", keys=["percent", "query"], window=40)
+    pages = {(n, line): plain.walk(plain.hits(line, "exact"), 10, n / 100) for n in (0, 50) for line in lines}
+    expected = sorted((*ranking, *row[:2]) for ranking, page in pages.items() for row in page)
+    assert rows_of(found, "percent", "query", "rank", "docid") == expected
+
+
+def test_the_reranker_gets_the_same_evidence_from_skipped_blocks(spark, configure):
+    search = Search.prepare(articles(spark, *ARCHIVE), queries(spark, *LINES), Analyzer(), carry=article_fields())
+    columns = "query", "original_rank", "docid", F.round("coverage", 9), F.round("mean_tf", 9)
+    plainly = rows_of(candidates(search), *columns)
+    configure("spark.broadsheet.skippingMatches", 0)
+    assert plainly and rows_of(candidates(search), *columns) == plainly
+
+
 def test_stored_bounds_hold_after_an_update(spark, tmp_path):
     index = InvertedIndex.build(articles(spark, *ARCHIVE), Analyzer(), tmp_path)
     best = {docid for query, _, docid, *_ in PlainSearch(ARCHIVE, LINES[:2], set()).run("exact")}

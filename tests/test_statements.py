@@ -13,6 +13,12 @@ def test_job_matches_its_statement(spark, folder, oracle, name):
     assert_same_rows(jobs()[name](spark, folder).toArrow(), oracle.table(name))
 
 
+@pytest.mark.parametrize("name", ["search_all_terms", "sweep_search_settings"])
+def test_result_is_the_same_when_blocks_are_skipped(spark, folder, oracle, configure, name):
+    configure("spark.broadsheet.skippingMatches", 0)
+    assert_same_rows(jobs()[name](spark, folder).toArrow(), oracle.table(name))
+
+
 @pytest.mark.parametrize("name", ["rank_documents", "matching_articles", "rank_results", "remove_stopwords"])
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, small_folder, as_if_large, name):
     assert_same_rows(jobs()[name](spark, small_folder).toArrow(), Oracle(small_folder).table(name))
