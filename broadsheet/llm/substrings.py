@@ -20,7 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from broadsheet.llm.frames import let, release_memory, unnest
 from broadsheet.llm.removals import SPAN, with_removals, with_variants
 from broadsheet.llm.suffix_trees import ORIGIN, Repeats, Suffixes, ranges
-from broadsheet.llm.word_codes import SPACES, WordCode, binary_array, flat_bytes, split_codes, split_words, word_hashes
+from broadsheet.llm.word_codes import (
+    NO_WORD,
+    SPACES,
+    WordCode,
+    binary_array,
+    flat_bytes,
+    split_codes,
+    split_words,
+    word_hashes,
+)
 from broadsheet.operators.skew import task_count
 from broadsheet.staging import pin
 
@@ -33,11 +42,9 @@ _SAMPLES_PER_GROUP = 512
 _FEWEST_SAMPLES = 8
 _GROUPS_PER_TASK = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-# A suffix travels as its coded words: the ``prefix`` that names its subtree, the ``rest``, and those ``before`` it. A
-# row with an ``end`` is a span that is already known to repeat.
-_DEALT = pa.schema(
-    dict.fromkeys(["prefix", "rest", "before"], pa.binary()) | dict.fromkeys([*ORIGIN.names, "end"], pa.int64())
-)
+# A suffix travels as one value, since each costs padding: its coded ``words``, ``NO_WORD``, and the words before it.
+# The first ``prefix_bytes`` name its subtree. A row with an ``end`` is a span that is already known to repeat.
+_DEALT = pa.schema({"words": pa.binary()} | dict.fromkeys(["prefix_bytes", *ORIGIN.names, "end"], pa.int64()))
 
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 20, group_words: int = 2_500_000) -> DataFrame:
@@ -75,7 +82,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20, group_words: i
     # A rerun task must form the same chunks as before, whatever the order in which its rows come.
     dealt = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(deal, from_arrow_schema(_DEALT))
     tasks = max(task_count(docs), math.ceil(n_suffixes / group_suffixes / _GROUPS_PER_TASK))
-    subtrees = dealt.repartition(tasks, "prefix").sortWithinPartitions("prefix", "rest")
+    subtrees = dealt.repartition(tasks, F.expr("substr(words, 1, int(prefix_bytes))")).sortWithinPartitions("words")
     cut = with_removals(rows, subtrees.mapInArrow(search, SPAN))
     return unnest(cut, removed=F.col("removed"), remaining=_without(F.expr("coalesce(row.text, '')"), F.col("removed")))
 
@@ -121,9 +128,10 @@ class _Chunk:
             sizes = offsets[suffixes.places + end] - starts
             return binary_array(data[ranges(starts, sizes)], np.append(0, np.cumsum(sizes)))
 
-        parts = words(0, prefix_words), words(prefix_words, suffixes.lengths), words(-suffixes.leads, 0)
+        joined = pc.binary_join_element_wise(words(0, suffixes.lengths), words(-suffixes.leads, 0), NO_WORD)
+        prefix_bytes = offsets[suffixes.places + prefix_words] - offsets[suffixes.places]
         origins = (suffixes.origins[name] for name in ORIGIN.names)
-        return pa.record_batch([*parts, *origins, pa.nulls(len(suffixes), pa.int64())], _DEALT)
+        return pa.record_batch([joined, prefix_bytes, *origins, pa.nulls(len(suffixes), pa.int64())], _DEALT)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], code: WordCode, window: int) -> Iterator[_Chunk]:
@@ -189,8 +197,7 @@ def _settled(repeats: Repeats) -> pa.RecordBatch:
     """Spans as ``_DEALT`` rows. Their prefix merely spreads them over the tasks."""
     spans = repeats.spans()
     prefixes = pa.array(spans["doc_id"] ^ spans["start"]).cast(pa.string()).cast(pa.binary())
-    no_words = pa.nulls(len(prefixes), pa.binary())
-    return pa.record_batch([prefixes, no_words, no_words, *spans.values()], _DEALT)
+    return pa.record_batch([prefixes, pc.binary_length(prefixes).cast(pa.int64()), *spans.values()], _DEALT)
 
 
 def _search_subtrees(batches: Iterator[pa.RecordBatch], window: int, group_suffixes: int) -> Iterator[pa.RecordBatch]:
@@ -209,7 +216,8 @@ def _search_subtrees(batches: Iterator[pa.RecordBatch], window: int, group_suffi
         repeats = suffixes.repeats()
         yield pa.record_batch(repeats.spans())
         anchors = suffixes.symbols[suffixes.places[:, None] + np.arange(_anchor_words(window))]
-        unfinished = pc.equal(rows["prefix"], rows["prefix"][-1]).to_numpy() & (anchors == anchors[-1]).all(axis=1)
+        last_prefix = rows["words"][-1].as_py()[: rows["prefix_bytes"][-1].as_py()]
+        unfinished = pc.starts_with(rows["words"], last_prefix).to_numpy() & (anchors == anchors[-1]).all(axis=1)
         carried = rows.filter(unfinished & ~repeats.spent)
         release_memory()
 
@@ -225,13 +233,14 @@ def _groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _decoded(rows: pa.RecordBatch, window: int) -> Suffixes:
-    _, lead_bounds = split_codes(rows["before"])
-    words, bounds = split_codes(pc.binary_join_element_wise(rows["before"], rows["prefix"], rows["rest"], b""))
-    leads, origins = np.diff(lead_bounds), np.empty(len(rows), ORIGIN)
+    words, bounds = split_codes(rows["words"])
+    gaps = np.flatnonzero(pc.equal(words, NO_WORD))
+    leads, lengths, origins = bounds[1:] - gaps - 1, gaps - bounds[:-1], np.empty(len(rows), ORIGIN)
     for name in ORIGIN.names:
         origins[name] = rows[name]
-    symbols = np.asarray(words.dictionary_encode().indices)
-    return Suffixes(window, symbols, bounds[:-1] + leads, leads, np.diff(bounds) - leads, origins)
+    in_text_order = ranges(np.column_stack([gaps + 1, bounds[:-1]]).ravel(), np.column_stack([leads, lengths]).ravel())
+    symbols = np.asarray(words.dictionary_encode().indices)[in_text_order]
+    return Suffixes(window, symbols, np.cumsum(leads + lengths) - lengths, leads, lengths, origins)
 
 
 def _without(text: Column, removed: Column) -> Column:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 SPACES = r"\x20\x09-\x0D"
 MAX_LISTED = 1 << 18
+# The empty word spelled out. No text has it, so it can stand between two coded texts.
+NO_WORD = b"  "
 
 _MAX_LISTED_BYTES = 32
 _MARK = b" "

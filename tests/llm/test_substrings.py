@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from broadsheet.llm import substrings
+from broadsheet.llm import substrings, suffix_trees
 from broadsheet.llm.jobs import REPEATED_WORDS_SQL, repeated_substring_report
 from broadsheet.llm.substrings import remove_repeated_substrings
 from broadsheet.llm.suffix_trees import SuffixTree
@@ -122,7 +122,24 @@ def test_a_passage_in_every_document_is_shuffled_once_and_widely(spark):
     frequent, _ = substrings._frequent_prefixes(docs, spark.sparkContext.broadcast(vars(code)), 20, 100)
     (chunk,) = substrings._chunks(docs.toArrow().combine_chunks().to_batches(), code, 20)
     dealt = pa.Table.from_batches(chunk.dealt(frequent, 100)).to_pylist()
-    assert len(dealt) == 599 + 101 and len({row["prefix"] for row in dealt if row["end"] is None}) == 101
+    prefixes = {row["words"][: row["prefix_bytes"]] for row in dealt if row["end"] is None}
+    assert len(dealt) == 599 + 101 and len(prefixes) == 101
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text(" \nab!`é\0", max_size=60), max_size=5), st.integers(1, 6))
+def test_suffixes_arrive_as_they_were_sent(texts, window):
+    def contents(suffixes) -> tuple:
+        places = suffix_trees.ranges(suffixes.places - suffixes.leads, suffixes.leads + suffixes.lengths)
+        symbols, columns = suffixes.symbols[places].tolist(), (suffixes.leads, suffixes.lengths, suffixes.origins)
+        return list(map(symbols.index, symbols)), *(column.tolist() for column in columns)
+
+    ids = np.arange(len(texts))
+    batch = pa.record_batch({"doc_id": ids, "variant": -ids, "text": pa.array(texts, pa.string())})
+    for chunk in substrings._chunks([batch], WordCode.of(pa.array([b"a", b"!"])), window):
+        if len(chunk.suffixes):
+            sent = chunk._coded(chunk.suffixes, np.ones(len(chunk.suffixes), np.int64))
+            assert contents(substrings._decoded(sent, window)) == contents(chunk.suffixes)
 
 
 def test_workers_can_load_what_is_broadcast_without_the_library(spark, monkeypatch):
