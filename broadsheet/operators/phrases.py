@@ -36,7 +36,7 @@ def phrase_search(
     if "positions" not in corpus.postings.columns:
         raise ValueError("phrase search needs a corpus or index with positions")
     search = Search(corpus, phrases)
-    if not search.skips(skip_blocks):
+    if not search.skips(skip_blocks, all_terms=True):
         return search.top_by(_phrase_hits, k=k)
     skipper = BlockSkipper(corpus.postings, search.weights, EXACT, _phrase_hits, extents=corpus.extents, all_terms=True)
     return diverse_top_k(skipper.leading(_TRIED_PER_RESULT * max(k, 1)), corpus.titles, k)

@@ -59,9 +59,9 @@ class Search:
         """All hits: ``query, docid, score``."""
         return query_scores(self.matches_by_article, mode, self.keys)
 
-    def skips(self, skip_blocks: bool | None = None) -> bool:
+    def skips(self, skip_blocks: bool | None = None, all_terms: bool = False) -> bool:
         """Whether blocks are skipped: as the caller says, or else if the batch has enough matches to gain."""
-        return is_heavy(self.weights) if skip_blocks is None else skip_blocks
+        return is_heavy(self.weights, all_terms) if skip_blocks is None else skip_blocks
 
     def leading(
         self,
@@ -77,7 +77,7 @@ class Search:
         Where nothing ``skips``, that is all hits. ``also`` and ``all_terms`` go to ``query_scores``.
         """
         score = partial(query_scores, mode=mode, keys=self.keys, also=also, all_terms=all_terms)
-        if not self.skips(skip_blocks):
+        if not self.skips(skip_blocks, all_terms):
             return LeadingHits.whole(score(self.matches_by_article), partial(self._rescore, score))
         corpus, postings = self.corpus, self.corpus.postings.drop("positions")
         skipper = BlockSkipper(postings, self.weights, mode, score, self.keys, corpus.scope, corpus.extents, all_terms)

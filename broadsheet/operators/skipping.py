@@ -25,7 +25,7 @@ from broadsheet.functions.relevance import BM25, level, score_bound, term_score
 from broadsheet.operators.blocks import block_extents, scan_filter, with_block
 from broadsheet.operators.ranking import LeadingHits
 from broadsheet.operators.scoring import clustered_matches
-from broadsheet.operators.skew import lookup_join, restricted, spread
+from broadsheet.operators.skew import lookup_join, restricted, sparse_join, spread
 from broadsheet.staging import Pinned, pin, setting
 
 # The session setting, with its default, for the number of matches from which a batch gains by skipping.
@@ -36,11 +36,14 @@ _DEEPENING = 10
 # Finding a candidate and looking each term up in it costs about as much as this many plain matches.
 _CANDIDATE_COST = "(1 + size(terms))"
 _MAX_FILTERED_TERMS = 8
+# Where a hit needs all terms, few matches become hits to rank, so the plain way copes with this many times more.
+_ALL_TERMS_HEADROOM = 4
 
 
-def is_heavy(weights: Pinned) -> bool:
+def is_heavy(weights: Pinned, all_terms: bool = False) -> bool:
     """Whether scoring all of a batch's ``matches`` would cost more than planning what to skip."""
-    return weights.counts["matches"] > setting(weights.table.sparkSession, SKIPPING_MATCHES)
+    headroom = _ALL_TERMS_HEADROOM if all_terms else 1
+    return weights.counts["matches"] > headroom * setting(weights.table.sparkSession, SKIPPING_MATCHES)
 
 
 class BlockSkipper:
@@ -110,9 +113,10 @@ class BlockSkipper:
             "rung": "size(filter(totals, total -> total <= floor)) - 1",
             "beyond": "coalesce((floor - totals[rung]) / (get(totals, rung + 1) - totals[rung]), 0)",
             "candidates": "aggregate(terms, 0D, (total, t) -> total + least(t.df, t.n_docs / pow(2, rung + beyond)))",
-            "affordable": f"aggregate(terms, 0D, (total, t) -> total + t.df) / {_CANDIDATE_COST}",
-            "by_rarest": f"{self._all_terms} AND array_min(terms.df) < least(affordable, {_DEEPENING} * candidates)",
-            "by_floor": "candidates < affordable AND NOT by_rarest",
+            "matches": "aggregate(terms, 0D, (total, t) -> total + t.df)",
+            "by_rarest": f"""{self._all_terms} AND array_min(terms.df) < {_DEEPENING} * candidates
+                AND {_CANDIDATE_COST} * array_min(terms.df) < matches""",
+            "by_floor": f"{_CANDIDATE_COST} * candidates < matches AND NOT by_rarest",
         }.items():
             queries = queries.withColumn(name, F.expr(value))
         read_above = "(floor - (array_max(totals) - t.weight * array_max(t.highs))) / t.weight"
@@ -141,13 +145,13 @@ class BlockSkipper:
 
         seeds = lookup_join(skipping.table, self._bounds.select(*self._term, "block", "high"), self._term)
         seeds = pin(seeds.where("high > seed_above").select(*block, "query").distinct())
-        candidates = pin(lookup_join(postings, seeds, block).select(*query, "docid").distinct())
+        candidates = lookup_join(postings, seeds, block).select(*query, "docid").distinct()
         needed = lookup_join(postings, blocks.where("needed").select(*block), block, "left_semi")
-        held = pin(lookup_join(needed, candidates.select("docid"), ["docid"], "left_semi"))
 
         # Rankings of one query that differ only in their statistics share candidates and lookups.
-        wanted = lookup_join(candidates.table, skipping.select(*query, "term").distinct(), query)
-        return lookup_join(lookup_join(wanted, held, [*self._scope, "term", "docid"]), skipping, [*query, "term"])
+        wanted = pin(lookup_join(candidates, skipping.select(*query, "term").distinct(), query))
+        found = pin(sparse_join(needed, wanted, [*self._scope, "term", "docid"]))
+        return lookup_join(found.table, skipping, [*query, "term"])
 
     def _scanned(self, blocks: DataFrame) -> DataFrame:
         """The postings. Where they are stored by block, the scan itself skips those of the terms that gain most."""

@@ -126,6 +126,13 @@ def bm25_baseline():
     return SEARCH.run("bm25")
 
 
+@definition
+def search_all_terms():
+    for query in SEARCH.queries:
+        hits = [hit for hit in SEARCH.hits(query, "exact") if set(SEARCH.terms(query)) <= SEARCH.counts[hit[0]].keys()]
+        yield from ((query, *row) for row in SEARCH.walk(hits))
+
+
 @definition
 def fuse_rankings():
     for query in SEARCH.queries:

@@ -57,6 +57,8 @@ def odd_folder(spark, tmp_path_factory):
     [
         "nest_rankings",
         "write_rankings",
+        "search_all_terms",
+        "phrase_search_from_index",
         "search_per_source",
         "search_facets",
         "result_snippets",
