@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.operators.corpus import count_terms, postings_of
-from broadsheet.operators.skew import lookup_join, spread
+from broadsheet.operators.skew import lookup_join, tiered_join
 from broadsheet.sources.commits import Store
-from broadsheet.staging import pin
+from broadsheet.staging import pin, stage
 
 _COUNTS = "term string, section string, holders bigint"
 _SIZES = "section string, articles bigint, postings bigint"
@@ -49,7 +49,7 @@ class SectionModel:
     def predict(self, articles: DataFrame) -> DataFrame:
         """``docid, predicted_section`` for articles that the model was not trained on."""
         documents = count_terms(articles, self.analyzer, carry=[F.expr("string(NULL) AS section")])
-        return self.predict_held_out(documents).drop("section")
+        return self.predict_held_out(stage(documents, "documents")).drop("section")
 
     def predict_held_out(self, documents: DataFrame) -> DataFrame:
         """``docid, section, predicted_section`` for the table that was given to ``fit``.
@@ -64,14 +64,16 @@ class SectionModel:
         counts = self.counts.union(largest)
         overall = pin(counts.groupBy("term").agg(F.sum("holders").alias("all_holders")))
         model = lookup_join(lookup_join(counts, overall, ["term"]), pin(self.sizes), ["section"])
+        model = pin(model.withColumnRenamed("section", "candidate"))
 
-        terms = spread(documents.select("docid", "section", "counts.term"), "docid").selectExpr(
+        terms = documents.select("docid", "section", "counts.term").selectExpr(
             "docid", "section", "size(term) AS n_terms", "explode(array_append(term, '')) AS term"
         )
         own, labelled = "int(candidate <=> section)", "int(section IS NOT NULL)"
         ratio = f"(holders - {own}) / (postings - {own} * n_terms) / (all_holders - {labelled})"
         evidence = f"if(holders > {own}, log1p({ratio} * ({total:d}L - {labelled} * n_terms)), 0)"
-        matches = lookup_join(terms, pin(model.withColumnRenamed("section", "candidate")), ["term"], "left")
+        # Common terms bring in every section. Their evidence is summed where the article lies, before any shuffle.
+        matches = tiered_join(terms, model, ["term"], f"if(term = '', {total:d}L, all_holders)", "left")
         support = matches.groupBy("docid", "section", "candidate").agg(
             F.expr(f"round(ln(max(articles - {own})) + sum({evidence}), 9) AS support")
         )

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.staging import BROADCAST_BYTES, SLICE_ROWS, Pinned, pin, setting, stage
+from broadsheet.staging import BROADCAST_BYTES, SLICE_ROWS, Pinned, pin, row_bytes, setting, stage
 
 # A slice holds at least this fraction of the rows, so no more keys than this can need splitting.
 _MAX_HOT_KEYS = 20_000
@@ -53,6 +53,28 @@ def sparse_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str =
     return joined.unionByName(others.withColumns(blanks))
 
 
+def tiered_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], uses: str, how: str = "inner") -> DataFrame:
+    """``lookup_join``, ``inner`` or ``left``, for a lookup like a vocabulary, where few keys have most of the facts.
+
+    ``uses`` is SQL for about how many facts a lookup row's key has, and must be equal for the rows of one key. As many
+    of the most used keys as fit are broadcast, and only the facts of the others are shuffled. Facts are read thrice.
+    """
+    if lookup.is_small:
+        return lookup_join(facts, lookup, on, how)
+    tier = F.expr(f"int(4 * log2(greatest({uses}, 1)))")
+    sizes = lookup.table.groupBy(tier).agg(F.count("*"), F.expr(f"sum({row_bytes(lookup.table)})")).collect()
+    lowest, rows, size = None, 0, 0
+    for number, own_rows, own_size in sorted(sizes, reverse=True):
+        if size + own_size > setting(facts.sparkSession, BROADCAST_BYTES):
+            break
+        lowest, rows, size = number, rows + own_rows, size + own_size
+    if lowest is None:
+        return lookup_join(facts, lookup, on, how)
+    common = Pinned(lookup.table.where(tier >= lowest), rows, size)
+    others = lookup_join(facts, common.select(*on).distinct(), on, "left_anti")
+    return lookup_join(facts, common, on).unionByName(sliced_join(others, lookup.table.where(tier < lowest), on, how))
+
+
 def sliced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join that spreads each key with many result rows over many tasks. Both sides are read twice.
 

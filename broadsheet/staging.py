@@ -126,11 +126,10 @@ class Pinned:
 def pin(df: DataFrame, **counted: str) -> Pinned:
     """Checkpoint ``df`` and measure it in the same pass, also adding up each named condition or whole number."""
     shared_folder(df.sparkSession)
-    width = " + ".join(_width(f"`{column.name}`", column.dataType) for column in df.schema)
     observed = df.observe(
         "size",
         F.expr("count(1) AS rows"),
-        F.expr(f"coalesce(sum({width}), 0) AS bytes"),
+        F.expr(f"coalesce(sum({row_bytes(df)}), 0) AS bytes"),
         *(F.expr(f"coalesce(sum(bigint({value})), 0) AS {name}") for name, value in counted.items()),
     )
     table = observed.checkpoint()
@@ -146,6 +145,11 @@ def pin(df: DataFrame, **counted: str) -> Pinned:
     return Pinned(table, measured["rows"], measured["bytes"], {name: measured[name] for name in counted})
 
 
+def row_bytes(df: DataFrame) -> str:
+    """SQL for the size of a row, as ``pin`` measures it."""
+    return " + ".join(_width(f"`{column.name}`", column.dataType) for column in df.schema)
+
+
 def _staged_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     _remove_later(df.sparkSession, path)
