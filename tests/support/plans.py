@@ -2,6 +2,8 @@
 
 import re
 
+from broadsheet.operators import skew
+
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -25,3 +27,10 @@ def bytes_read(spark, action) -> int:
         return total() - before
     finally:
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+def sliced_rows(monkeypatch) -> list[int]:
+    """A list that from now on gets the number of facts of every join that has to shuffle them."""
+    counts, sliced_join = [], skew.sliced_join
+    monkeypatch.setattr(skew, "sliced_join", lambda *call: counts.append(call[0].count()) or sliced_join(*call))
+    return counts
