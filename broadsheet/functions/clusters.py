@@ -1,64 +1,94 @@
-"""Spherical k-means (Dhillon and Modha, 2001) on bounded lists of sparse vectors.
+"""Spherical k-means (Dhillon and Modha, 2001) on sparse vectors.
 
-A list is an array of ``entries`` (``slot, weight``), and its centres are one flat array, centre after centre.
+A vector is a list of ``entries`` (``slot, weight``). The centres of one clustering are stored as one flat array, centre
+after centre. They need not have unit length, so the sums of the groups can serve as the next ones.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from broadsheet.functions.batches import places_by_value
 from broadsheet.functions.vectors import unit_rows
 
 _RESTARTS = 4
+_DENSE_ROWS = 1000
+
+
+def fitted_centres(vectors: pa.Array, groups: int, width: int, max_passes: int) -> np.ndarray:
+    """The best centres for a bounded list from a few k-means++ starts, each refined until no vector changes group."""
+    points = _dense(vectors, width)
+    random, cosines, outcomes = np.random.default_rng(0), points @ points.T, []
+    for _ in range(_RESTARTS):
+        seeds = [random.integers(len(points))]
+        for _ in range(groups - 1):
+            distances = (1 - cosines[seeds].max(axis=0).astype(float)).clip(1e-12)
+            seeds.append(random.choice(len(points), p=distances / distances.sum()))
+        chosen = cosines[seeds].round(5).argmax(axis=0)
+        for _ in range(max_passes):
+            members = (chosen == np.arange(groups)[:, None]).astype(np.float32)
+            pulls = members @ cosines
+            lengths = np.sqrt((pulls * members).sum(axis=1).clip(1e-12))
+            before, chosen = chosen, (pulls / lengths[:, None]).round(5).argmax(axis=0)
+            if (before == chosen).all():
+                break
+        outcomes.append((lengths.sum(), members / lengths[:, None]))
+    return max(outcomes, key=lambda outcome: outcome[0])[1] @ points
+
+
+def closest_centres(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
+    """The number of the closest centre for each vector of a bounded list."""
+    return _closest(_dense(vectors, centres.shape[1]), centres)[0]
+
+
+def group_sums(batches: Iterable[pa.RecordBatch], centres: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """For rows with ``entries`` and the ``numbers`` of their clusterings: ``number, fit, sums`` for each of those.
+
+    ``fit`` adds up the cosines with the closest centres, and ``sums`` the vectors of each group. Clusterings without
+    ``centres`` are left out.
+    """
+    fits, sums = {}, {}
+    for rows in _in_dense_slices(batches):
+        for number, _, points in _by_clustering(rows, centres):
+            chosen, fit = _closest(points, centres[number])
+            fits[number] = fits.get(number, 0.0) + fit
+            own = np.eye(len(centres[number]), dtype=np.float32)[chosen].T @ points
+            sums[number] = sums.get(number, 0.0) + own.ravel().astype(float)
+    for number, fit in fits.items():
+        yield pa.record_batch({"number": [number], "fit": [fit], "sums": [sums[number].astype(np.float32)]})
 
 
-def fitted_centres(vectors: str, groups: int, width: int, max_passes: int) -> Column:
-    """The best centres for a list from a few k-means++ starts, each refined until no vector changes its group."""
-
-    def fit(points: np.ndarray) -> np.ndarray:
-        random, cosines, outcomes = np.random.default_rng(0), points @ points.T, []
-        for _ in range(_RESTARTS):
-            seeds = [random.integers(len(points))]
-            for _ in range(groups - 1):
-                distances = (1 - cosines[seeds].max(axis=0).astype(float)).clip(1e-12)
-                seeds.append(random.choice(len(points), p=distances / distances.sum()))
-            chosen = cosines[seeds].round(5).argmax(axis=0)
-            for _ in range(max_passes):
-                members = (chosen == np.arange(groups)[:, None]).astype(np.float32)
-                pulls = members @ cosines
-                lengths = np.sqrt((pulls * members).sum(axis=1).clip(1e-12))
-                before, chosen = chosen, (pulls / lengths[:, None]).round(5).argmax(axis=0)
-                if (before == chosen).all():
-                    break
-            outcomes.append((lengths.sum(), members / lengths[:, None]))
-        return (max(outcomes, key=lambda outcome: outcome[0])[1] @ points).ravel()
+def group_members(batches: Iterable[pa.RecordBatch], centres: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``number, docid, score, group`` for rows with ``docid, entries`` and the lists ``numbers`` and ``scores``."""
+    for rows in _in_dense_slices(batches):
+        numbers = rows["numbers"].flatten()
+        groups = np.zeros(len(numbers), np.int32)
+        for number, places, points in _by_clustering(rows, centres):
+            groups[places] = _closest(points, centres[number])[0]
+        docids, scores = rows["docid"].take(_owners(rows["numbers"])), rows["scores"].flatten()
+        yield pa.record_batch({"number": numbers, "docid": docids, "score": scores, "group": groups})
 
-    def fit_centres(lists: pa.Array) -> pa.Array:
-        return pa.array([fit(_dense(row.values, width)) for row in lists], pa.list_(pa.float32()))
 
-    return F.arrow_udf(fit_centres, "array<float>")(vectors)
+def _in_dense_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, _DENSE_ROWS) for batch in batches for start in range(0, len(batch), _DENSE_ROWS))
 
 
-def closest_centres(vectors: str, centres: str, width: int) -> Column:
-    """``groups``, each vector's closest centre; the ``fit``, their summed cosines; and the groups' ``sums``.
+def _by_clustering(rows: pa.RecordBatch, centres: dict[int, np.ndarray]) -> Iterator[tuple]:
+    """Each clustering's number, its places among the rows' ``numbers`` laid end to end, and its dense vectors."""
+    points, owners = _dense(rows["entries"], next(iter(centres.values())).shape[1]), _owners(rows["numbers"])
+    for number, places in places_by_value(rows["numbers"].flatten().to_numpy()):
+        if number in centres:
+            yield number, places, points[owners[places]]
 
-    The centres need not have unit length, so the sums of all lists can serve as the next ones.
-    """
-    fields = {"groups": pa.list_(pa.int32()), "fit": pa.float64(), "sums": pa.list_(pa.float32())}
 
-    def assign(points: np.ndarray, means: np.ndarray) -> tuple:
-        cosines = points @ means.T / np.linalg.norm(means, axis=1).clip(1e-12)
-        chosen = cosines.round(5).argmax(axis=1).astype(np.int32)
-        sums = np.eye(len(means), dtype=np.float32)[chosen].T @ points
-        return chosen, float(cosines.max(axis=1).sum()), sums.ravel()
+def _owners(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths())
 
-    def assign_groups(lists: pa.Array, means: pa.Array) -> pa.Array:
-        matrices = (own.values.to_numpy().reshape(-1, width) for own in means)
-        pairs = zip((_dense(row.values, width) for row in lists), matrices)
-        return pa.array([assign(*pair) for pair in pairs], pa.struct(fields))
 
-    return F.arrow_udf(assign_groups, "groups array<int>, fit double, sums array<float>")(vectors, centres)
+def _closest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    cosines = points @ centres.T / np.linalg.norm(centres, axis=1).clip(1e-12)
+    return cosines.round(5).argmax(axis=1).astype(np.int32), float(cosines.max(axis=1).sum())
 
 
 def _dense(vectors: pa.Array, width: int) -> np.ndarray:

@@ -2,22 +2,30 @@
 
 A query's hits are dealt at random into blocks of bounded size. The first block gives the starting centres, which are
 final for a query with no other. Larger queries then refine theirs over all blocks, each until its fit stops improving.
+For that the centres travel, a bounded panel of queries at a time, and an article's vector is not copied for each hit.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.clusters import closest_centres, fitted_centres
+from broadsheet.functions.clusters import closest_centres, fitted_centres, group_members, group_sums
 from broadsheet.functions.relevance import EXACT
-from broadsheet.learning.topics import sparse_vectors, term_slots
+from broadsheet.learning.topics import as_matrix, sparse_vectors, term_slots
 from broadsheet.operators.search import Search
-from broadsheet.operators.skew import first_rows, lookup_join, spread
+from broadsheet.operators.skew import first_rows, lookup_join, number_rows, spread, task_count
 from broadsheet.staging import Pinned, pin, stage
 
 BLOCK_HITS = 500
 SLOTS = 2048
+# The centres that are refined together, and sent to every task, have at most this many entries.
+PANEL_ENTRIES = 1 << 22
+
+_START = "query string, centres array<float>, members array<struct<docid string, score double, group int>>"
+_HITS_PER_TASK = 100_000
 
 
 def result_subtopics(
@@ -29,58 +37,99 @@ def result_subtopics(
     label lists the terms that are frequent in the subtopic and rare elsewhere, leaving out the query's own.
     """
     terms = term_slots(search.corpus, SLOTS)
-    hits = pin(search.scores(EXACT)).table
-    sizes = pin(hits.groupBy("query").agg(F.ceil(F.count("*") / BLOCK_HITS).alias("n_blocks")))
-    dealt = lookup_join(hits, sizes, ["query"]).withColumn("block", F.expr("pmod(xxhash64(docid), n_blocks)"))
-    described = spread(dealt.join(sparse_vectors(search.corpus.documents, terms), "docid"), "query", "block")
-    listed = F.expr("sort_array(collect_list(struct(docid, score, entries))) AS hits")
-    blocks = stage(described.groupBy("query", "n_blocks", "block").agg(listed), "blocks")
-
-    assigned = _assign(blocks, _centres(blocks, groups, tolerance, max_passes))
-    rows = "inline_outer(arrays_zip(hits.docid, hits.score, found.groups)) AS (docid, score, group)"
-    members = pin(assigned.selectExpr("query", "n_blocks", rows)).table
+    hits = pin(search.scores(EXACT))
+    sizes = pin(hits.table.groupBy("query").agg(F.ceil(F.count("*") / BLOCK_HITS).alias("n_blocks")))
+    places = F.collect_list(F.col("place").cast("int" if terms.rows < 1 << 31 else "long")).alias("places")
+    described = stage(sparse_vectors(search.corpus.documents, terms, places), "sparse")
+    vectors = described.drop("places")
+    first = lookup_join(hits.table, sizes, ["query"]).where("pmod(xxhash64(docid), n_blocks) = 0")
+    starts = pin(_starts(lookup_join(vectors, pin(first), ["docid"]), groups, max_passes)).table
+
+    members = starts.select("query", F.inline("members"))
+    large = sizes.table.where("n_blocks > 1").join(starts.select("query"), "query").selectExpr("query", "0 AS batch")
+    large = pin(number_rows(large, ["batch"], [F.col("query")], "number").drop("batch"))
+    step = max(PANEL_ENTRIES // (groups * SLOTS), 1)
+    for done in range(0, large.rows, step):
+        panel = pin(large.table.where(F.col("number").between(done + 1, done + step)))
+        members = members.union(_refined_members(panel, starts, hits.table, vectors, tolerance, max_passes))
+    members = pin(lookup_join(pin(members).table, sizes, ["query"]))
+    labels, members = _labels(members, described, search, terms, groups, label_terms), members.table
     numbered = members.groupBy("query", "group").agg(F.count("*").alias("subtopic_size"), F.min("docid").alias("first"))
     numbered = numbered.selectExpr("*", "rank() OVER (PARTITION BY query ORDER BY subtopic_size DESC, first) subtopic")
-    labelled = numbered.join(_labels(members, search, terms, groups, label_terms), ["query", "group"], "left")
+    labelled = numbered.join(labels, ["query", "group"], "left")
     return lookup_join(members, pin(labelled), ["query", "group"]).selectExpr(
         "query", "docid", "score", "subtopic", "subtopic_size", "coalesce(label, array()) AS label"
     )
 
 
-def _assign(blocks: DataFrame, centres: Pinned) -> DataFrame:
-    found = closest_centres("hits.entries", "centres", SLOTS)
-    return lookup_join(blocks, centres, ["query"]).withColumn("found", found)
+def _starts(first_blocks: DataFrame, groups: int, max_passes: int) -> DataFrame:
+    """One row per query: its grouped ``members`` if it has just one block, and otherwise its starting ``centres``."""
+    width = SLOTS
 
-
-def _centres(blocks: DataFrame, groups: int, tolerance: float, max_passes: int) -> Pinned:
-    first = fitted_centres("hits.entries", groups, SLOTS, max_passes).alias("centres")
-    start = blocks.where("block = 0").select("query", first, F.expr("0D AS fit"), F.expr("n_blocks > 1 AS open"))
-    states = [pin(start, open="open")]
-    while states[-1].counts["open"] and len(states) <= max_passes:
-        shares = _assign(blocks.where("n_blocks > 1"), states[-1].where("open")).selectExpr(
-            "query", "fit AS before", "found.fit", "posexplode_outer(found.sums) AS (place, value)"
-        )
-        sums = shares.groupBy("query", "before", "place").agg(F.expr("float(sum(value)) value"), F.expr("sum(fit) fit"))
-        moved = sums.groupBy("query").agg(
-            F.expr("sort_array(collect_list(struct(place, value))).value AS centres"),
-            F.expr("max(fit) AS fit"),
-            F.expr(f"max(fit) > max(before) * (1 + {tolerance}) AS open"),
+    def start(block: pa.Table) -> pa.Table:
+        hits = block.sort_by("docid").combine_chunks().to_batches()[0]
+        centres = fitted_centres(hits["entries"], groups, width, max_passes)
+        chosen = pa.array(closest_centres(hits["entries"], centres))
+        members = hits.select(["docid", "score"]).append_column("group", chosen)
+        is_final = hits["n_blocks"][0].as_py() == 1
+        return pa.table(
+            {
+                "query": hits["query"][:1],
+                "centres": [centres.ravel()[: 0 if is_final else None]],
+                "members": pa.ListArray.from_arrays([0, len(hits) * is_final], members.to_struct_array()),
+            }
         )
-        states.append(pin(moved, open="open"))
-    return pin(reduce(DataFrame.union, [state.table.where("NOT open") for state in states[:-1]], states[-1].table))
 
+    return spread(first_blocks, "query").groupBy("query").applyInArrow(start, _START)
+
+
+def _refined_members(
+    panel: Pinned, starts: DataFrame, hits: DataFrame, vectors: DataFrame, tolerance: float, max_passes: int
+) -> DataFrame:
+    """``query, docid, score, group`` for the hits of the numbered queries in ``panel``."""
+    listed = lookup_join(hits, panel, ["query"]).groupBy("docid").agg(F.expr("collect_list(struct(number, score)) own"))
+    listed = listed.selectExpr("docid", "own.number AS numbers", "own.score AS scores")
+    articles = stage(spread(vectors, "docid").join(listed.hint("merge"), "docid"), "articles")
+
+    def mapped(kernel: Callable, centres: dict, columns: list[str], schema: str) -> DataFrame:
+        sent = articles.sparkSession.sparkContext.broadcast(centres)
+        return articles.select(columns).mapInArrow(lambda batches: kernel(batches, sent.value), schema)
 
-def _labels(members: DataFrame, search: Search, terms: Pinned, groups: int, label_terms: int) -> DataFrame:
+    def added(shares: pa.Table) -> pa.Table:
+        sums = as_matrix(shares["sums"]).sum(axis=0, dtype=float).astype(np.float32)
+        return pa.table({"number": shares["number"][:1], "fit": [shares["fit"].to_numpy().sum()], "sums": [sums]})
+
+    centres = _by_number(lookup_join(starts, panel, ["query"]).select("number", "centres").toArrow(), "centres")
+    fits, schema = dict.fromkeys(centres, 0.0), "number bigint, fit double, sums array<float>"
+    for _ in range(max_passes):
+        shares = mapped(group_sums, {number: centres[number] for number in fits}, ["entries", "numbers"], schema)
+        moved = shares.groupBy("number").applyInArrow(added, schema).toArrow()
+        centres = centres | _by_number(moved, "sums")
+        reached = zip(moved["number"].to_pylist(), moved["fit"].to_pylist())
+        if not (fits := {number: fit for number, fit in reached if fit > fits[number] * (1 + tolerance)}):
+            break
+    members = mapped(group_members, centres, articles.columns, "number bigint, docid string, score double, group int")
+    return lookup_join(members, panel, ["number"]).select("query", "docid", "score", "group")
+
+
+def _by_number(rows: pa.Table, centres: str) -> dict[int, np.ndarray]:
+    return dict(zip(rows["number"].to_pylist(), as_matrix(rows[centres]).reshape(len(rows), -1, SLOTS)))
+
+
+def _labels(
+    members: Pinned, articles: DataFrame, search: Search, terms: Pinned, groups: int, label_terms: int
+) -> DataFrame:
     """A term's merit is its weight, times its count in the group, times the group's share of its count in all hits."""
-    held = members.join(search.corpus.documents.select("docid", "counts.term"), "docid")
+    tasks = max(task_count(members.table), members.rows // _HITS_PER_TASK)
+    # An article's terms travel with each of its hits, and so they do as numbers.
+    held = members.table.join(articles.select("docid", "places").repartition(tasks, "docid").hint("merge"), "docid")
     # Up to a hundred blocks of a query are counted together, so that few partial counts are shuffled.
-    mentions = spread(held, "query", F.expr("pmod(xxhash64(docid), n_blocks div 100 + 1)")).selectExpr(
-        "query", "group", "explode(term) AS term"
-    )
+    parts = held.selectExpr("query", "group", "places", "pmod(xxhash64(docid), n_blocks div 100 + 1) AS part")
+    mentions = parts.repartition(tasks, "query", "part").selectExpr("query", "group", "explode(places) AS place")
     uses = ", ".join(f"count_if(group = {number})" for number in range(groups))
-    counts = mentions.groupBy("query", "term").agg(F.expr(f"array({uses}) AS uses"), F.expr("count(*) AS total"))
-    counts = lookup_join(counts, search.batch.terms.select("query", "term"), ["query", "term"], "left_anti")
-    weighed = lookup_join(counts, terms, ["term"])
+    counts = mentions.groupBy("query", "place").agg(F.expr(f"array({uses}) AS uses"), F.expr("count(*) AS total"))
+    named = lookup_join(stage(counts, "mentions"), pin(terms.table.select("place", "term", "weight")), ["place"])
+    weighed = lookup_join(named, search.batch.terms.select("query", "term"), ["query", "term"], "left_anti")
     merits = weighed.selectExpr("*", "posexplode(uses) AS (group, count)").where("count > 0")
     merits = merits.selectExpr("query", "group", "term", "abs(double(weight)) * count * count / total AS merit")
     telling = first_rows(merits, ["query", "group"], [F.desc("merit"), F.col("term")], label_terms, "place")

@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import gram_product, nearest, projection, vector_sum
 from broadsheet.operators.corpus import Corpus
-from broadsheet.operators.skew import lookup_join, number_rows, spread
+from broadsheet.operators.skew import number_rows, spread, tiered_join
 from broadsheet.sources.commits import Commit, Store
 from broadsheet.staging import Pinned, pin, stage
 
@@ -28,22 +28,28 @@ SEED = 7
 # which go with everything.
 TERM_WEIGHT = "ln((n_docs + 1) / df) / (1 + pow(4 / df, 2)) / (1 + pow(10 * df / n_docs, 2))"
 
-_TERMS = "term string, slot int, weight float"
+_TERMS = "term string, slot int, weight float, df bigint, place bigint"
 _ARTICLES = "docid string, vector array<float>, topic int, angle double"
 
 
 def term_slots(corpus: Corpus, slots: int) -> Pinned:
-    """``term, slot, weight``. Terms share slots only once all are taken, and random signs keep them from adding up."""
+    """``term, slot, weight, df`` and the term's ``place`` by falling ``df``.
+
+    Terms share slots only once all are taken, and random signs keep them from adding up.
+    """
     ranked = number_rows(corpus.term_stats, ["n_docs"], [F.desc("df"), F.col("term")], "place")
     weight = f"float({TERM_WEIGHT} * if(xxhash64(term) < 0, -1, 1)) AS weight"
-    return pin(ranked.selectExpr("term", f"int((place - 1) % {slots:d}) AS slot", weight))
+    return pin(ranked.selectExpr("term", f"int((place - 1) % {slots:d}) AS slot", weight, "df", "place"))
 
 
-def sparse_vectors(documents: DataFrame, terms: Pinned) -> DataFrame:
-    """``docid, entries`` for a ``count_terms`` table: the ``slot`` and ``weight`` of each term that ``terms`` knows."""
+def sparse_vectors(documents: DataFrame, terms: Pinned, *also: Column) -> DataFrame:
+    """``docid, entries`` for a ``count_terms`` table: the ``slot`` and ``weight`` of each term that ``terms`` knows.
+
+    ``also`` are further aggregates over an article's rows of ``terms``.
+    """
     held = spread(documents.select("docid", "counts.term"), "docid").selectExpr("docid", "explode_outer(term) AS term")
     entries = F.expr("sort_array(collect_list(struct(slot, weight)) FILTER (WHERE slot IS NOT NULL)) AS entries")
-    return lookup_join(held, terms, ["term"], "left").groupBy("docid").agg(entries)
+    return tiered_join(held, terms, ["term"], "df", "left").groupBy("docid").agg(entries, *also)
 
 
 @dataclass(frozen=True)
