@@ -4,28 +4,40 @@ A title gets many keys, each made of three min-hashes of the character trigrams
 0.2, with the edits spread in the worst way, about 95% of pairs share one. A key that many titles share is made longer
 until few do (Bawa et al., 2005). Of the titles that it then meets, a title measures those with the most trigrams in
 common. A twin may be missed, but every reported one is verified, and nothing depends on partitioning.
+
+A title is shuffled once for each key, to the cell that holds the key and all its lengthenings. It travels as compressed
+text, which is several times smaller than the hashes that the cell derives from it.
 """
 
-from itertools import combinations_with_replacement, cycle, islice
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.batches import pieces, places_by_value
 from broadsheet.functions.titles import NEAR, suspects_among, title_distance
-from broadsheet.operators.skew import lookup_join, spread
-from broadsheet.staging import Pinned, pin, stage
+from broadsheet.functions.trigrams import KeyFamily, Trigrams, combined
+from broadsheet.operators.skew import lookup_join, spread, task_count
+from broadsheet.staging import Pinned, pin
 
 KEYS = 210
 TRIES = 3
 
-_REGIONS = 5
 _BUCKET_SIZE = 12
-_SPARE_MINIMA = 16
 _LENGTHENINGS = 3
-_SKETCH_WORDS = 8
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+# The partners found under this many keys set a title's bar, and those under the others are shuffled only if above it.
+_FIRST_KEYS = 15
+_BAR_STEPS = 64
+_CELL_BYTES = 16 << 20
+_CELLS_PER_TASK = 8
+_HASHED_BYTES = 1 << 17
+# One title in this many is counted to find the keys that would overfill a cell.
+_SAMPLE_STEP = 1000
+_MAX_HOT_KEYS = 100_000
 
 
 def title_twins(articles: DataFrame, threshold: float = NEAR, keys: int = KEYS, tries: int = TRIES) -> DataFrame:
@@ -49,62 +61,144 @@ def distinct_titles(articles: DataFrame) -> Pinned:
 
 def likely_twins(titles: Pinned, keys: int = KEYS, tries: int = TRIES) -> DataFrame:
     """``id, other``: for each title, the ``tries`` of its buckets' members whose trigrams overlap most with its own."""
-    described = spread(titles.table, "id").select("id", _describe("title", keys).alias("title"))
-    described = stage(described.select("id", "title.*"), "titles")
-    keyed = described.select("id", F.explode_outer("keys").alias("key"))
-    sketches = pin(described.select("id", "sketch"))
-    members = spread(lookup_join(_small_buckets(keyed, pin(described.select("id", "spares"))), sketches, ["id"]), "key")
-    met = members.join(members.selectExpr("key", "id AS other", "sketch AS theirs").hint("merge"), "key")
-    words = range(_SKETCH_WORDS)
-    common, either = (" + ".join(f"bit_count(sketch[{i}] {operator} theirs[{i}])" for i in words) for operator in "&|")
-    pairs = met.where("id != other").selectExpr("id", "other", f"({common}) / ({either}) AS overlap")
+    buckets, first = _Buckets.of(titles, keys), min(keys, _FIRST_KEYS)
+    unbarred = titles.select("id", "title", F.lit(0).cast("tinyint").alias("bar"))
+    best = pin(_best(_pairs(unbarred, buckets, range(first), tries), tries)).table
+    if keys > first:
+        bars = best.where(F.col("place") == tries).selectExpr("id", f"tinyint(overlap * {_BAR_STEPS}) AS bar")
+        barred = pin(titles.table.join(bars, "id", "left").fillna(0, ["bar"]))
+        best = _best(best.drop("place").union(_pairs(barred, buckets, range(first, keys), tries)), tries)
+    return best.select("id", "other")
+
+
+@dataclass(frozen=True)
+class _Buckets:
+    """How titles are put into buckets. ``hot`` has the keys that are crowded even in a sample, with their counts."""
+
+    family: KeyFamily
+    hot: pa.Table
+
+    @classmethod
+    def of(cls, titles: Pinned, n_keys: int) -> "_Buckets":
+        family = KeyFamily(n_keys)
+
+        def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in (piece for batch in batches for piece in pieces(batch["title"], _HASHED_BYTES // n_keys)):
+                trigrams = Trigrams(piece.take(np.repeat(np.arange(len(piece)), n_keys)))
+                keys = [family.keys(trigrams, np.tile(np.arange(n_keys), len(piece)))]
+                for _ in range(_LENGTHENINGS):
+                    keys.append(family.lengthened(trigrams, keys[-1]))
+                yield pa.record_batch({"key": np.concatenate(keys)})
+
+        sample = titles.table.where(f"id % {_SAMPLE_STEP:d} = 0").mapInArrow(all_keys, "key bigint")
+        hot = sample.groupBy("key").count().where(F.col("count") > _BUCKET_SIZE)
+        return cls(family, hot.orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS).toArrow())
+
+    def cell_keys(self, members: pa.RecordBatch, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that choose the members' cells, and how often they were lengthened because they are hot."""
+        lengths, known = np.zeros(len(keys), np.int8), self.hot["key"].to_numpy()
+        hot = np.flatnonzero(np.isin(keys, known))
+        for _ in range(_LENGTHENINGS):
+            self._lengthen(members, keys, lengths, hot)
+            hot = hot[np.isin(keys[hot], known)]
+        shares = self.hot["count"].take(pc.index_in(keys[hot], self.hot["key"])).to_numpy() // _BUCKET_SIZE
+        keys[hot] += members["id"].to_numpy()[hot] % shares
+        return keys, lengths
+
+    def small(self, members: pa.RecordBatch) -> np.ndarray:
+        """The bucket, of about ``_BUCKET_SIZE`` at most, for each of a cell's ``id, title, number``.
+
+        A crowded key takes on one more of the titles' min-hashes, a few times over. Titles that are still crowded then
+        are so alike that any of them will do, and are dealt at random.
+        """
+        keys = _hashed(members, lambda trigrams, piece: self.family.keys(trigrams, piece["number"].to_numpy()))
+        keys, lengths = self.cell_keys(members, keys)
+        crowded = np.flatnonzero(_counts(keys) > _BUCKET_SIZE)
+        for _ in range(_LENGTHENINGS):
+            self._lengthen(members, keys, lengths, crowded[lengths[crowded] < _LENGTHENINGS])
+            crowded = crowded[_counts(keys[crowded]) > _BUCKET_SIZE]
+        own, ids = keys[crowded], members["id"].to_numpy()[crowded]
+        keys[crowded] = combined(own, combined(ids, own) % -(-_counts(own) // _BUCKET_SIZE))
+        return keys
+
+    def _lengthen(self, members: pa.RecordBatch, keys: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> None:
+        if len(chosen):
+            keyed = pa.record_batch({"title": members["title"].take(chosen), "key": keys[chosen]})
+            keys[chosen] = _hashed(keyed, lambda own, piece: self.family.lengthened(own, piece["key"].to_numpy()))
+            lengths[chosen] += 1
+
+
+def _pairs(titles: Pinned, buckets: _Buckets, numbers: range, tries: int) -> DataFrame:
+    """``id, other, overlap``: in each cell, a title's best partners under the keys with these numbers."""
+    tasks = task_count(titles.table)
+    cells = max(tasks, titles.bytes * len(numbers) // _CELL_BYTES)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in pieces(batch)):
+            trigrams, homes = Trigrams(piece["title"]), np.empty((len(piece), len(numbers)), np.min_scalar_type(cells))
+            for column, number in enumerate(numbers):
+                keys = buckets.family.keys(trigrams, np.full(len(piece), number))
+                homes[:, column] = combined(buckets.cell_keys(piece, keys)[0]) % cells
+            for cell, places in places_by_value(homes.ravel()):
+                own = pa.array((numbers.start + places % len(numbers)).astype(np.min_scalar_type(numbers.stop)))
+                members = piece.take(places // len(numbers)).append_column("number", own)
+                yield pa.record_batch({"cell": [cell], "parcel": [_packed(members)]})
+
+    def meet(parcels: pa.Table) -> pa.Table:
+        members = pa.concat_batches([_unpacked(parcel.as_buffer()) for parcel in parcels["parcel"]])
+        return _best_in_buckets(members, buckets.small(members), tries)
+
+    parcels = spread(titles.table, "id").mapInArrow(send, "cell bigint, parcel binary")
+    dealt = parcels.repartition(max(tasks, cells // _CELLS_PER_TASK), "cell")
+    return dealt.groupBy("cell").applyInArrow(meet, "id bigint, other bigint, overlap double")
+
+
+def _best(pairs: DataFrame, tries: int) -> DataFrame:
     # A pair meets once for every key that it shares. A dense rank lets Spark cut the lists before it merges repeats.
     place = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("overlap"), "other"))
-    return pairs.withColumn("place", place).where(F.col("place") <= tries).select("id", "other").distinct()
-
-
-def _small_buckets(members: DataFrame, spares: Pinned) -> DataFrame:
-    """``id, key`` in buckets of about ``_BUCKET_SIZE`` at most, without the titles that are alone under a key.
-
-    A crowded key takes on one of the titles' spare min-hashes, a few times over. Titles that are still crowded then are
-    so alike that any of them will do, and are dealt at random.
-    """
-    small = members.limit(0)
-    for lengthening in range(_LENGTHENINGS + 1):
-        sizes = pin(members.groupBy("key").count().where("count > 1"), crowded=f"count > {_BUCKET_SIZE}")
-        sized = stage(lookup_join(members, sizes, ["key"]), "members")
-        if lengthening == _LENGTHENINGS or not sizes.counts["crowded"]:
-            break
-        small = small.union(sized.where(F.col("count") <= _BUCKET_SIZE).select("id", "key"))
-        crowded = lookup_join(sized.where(F.col("count") > _BUCKET_SIZE), spares, ["id"])
-        members = crowded.selectExpr("id", f"xxhash64(key, spares[pmod(xxhash64(key), {_SPARE_MINIMA})]) AS key")
-    return small.union(sized.selectExpr("id", f"xxhash64(key, pmod(xxhash64(id, key), ceil(count / {_BUCKET_SIZE})))"))
-
-
-def _describe(title: str, n_keys: int) -> Column:
-    """The title's ``keys``, and all its trigrams as min-hashes, the ``spares``, and as a bitmap ``sketch``."""
-    patterns = (regions for regions in combinations_with_replacement(range(_REGIONS), 3) if len(set(regions)) > 1)
-    regions, random = np.array(list(islice(cycle(patterns), n_keys))), np.random.default_rng(0)
-    multipliers = random.integers(1 << 64, size=regions.shape, dtype=np.uint64) | 1
-    spare_multipliers = random.integers(1 << 64, size=_SPARE_MINIMA, dtype=np.uint64) | 1
-    by_region = [(regions == region, multipliers[regions == region]) for region in range(_REGIONS)]
-
-    def describe(text: str) -> tuple[np.ndarray, ...]:
-        points = np.frombuffer(f"  {text}  ".encode("utf-32-le"), np.uint32).astype(np.uint64)
-        trigrams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:]) * _ODD
-        trigrams ^= trigrams >> 32
-        minima = np.empty_like(multipliers)
-        for region, (uses, factors) in enumerate(by_region):
-            own = trigrams[region * len(trigrams) // _REGIONS : -(-(region + 1) * len(trigrams) // _REGIONS)]
-            minima[uses] = (own[:, None] * factors).min(axis=0)
-        keys = (minima[:, 0] * _ODD + minima[:, 1]) * _ODD + minima[:, 2]
-        bits = np.zeros(64 * _SKETCH_WORDS, bool)
-        bits[(trigrams * _ODD >> 32) % len(bits)] = True
-        spares = (trigrams[:, None] * spare_multipliers).min(axis=0)
-        return keys.view(np.int64), spares.view(np.int64), np.packbits(bits).view(np.int64)
-
-    def describe_titles(titles: pa.Array) -> pa.Array:
-        kind = pa.struct(dict.fromkeys(["keys", "spares", "sketch"], pa.list_(pa.int64())))
-        return pa.array(list(map(describe, titles.to_pylist())), kind)
-
-    return F.arrow_udf(describe_titles, "keys array<bigint>, spares array<bigint>, sketch array<bigint>")(title)
+    return pairs.withColumn("place", place).where(F.col("place") <= tries).distinct()
+
+
+def _best_in_buckets(members: pa.RecordBatch, keys: np.ndarray, tries: int) -> pa.Table:
+    """For each title, the ``tries`` with which it shares a key and most trigrams, as far as they reach its ``bar``."""
+    order = np.flatnonzero(_counts(keys) > 1)
+    order = order[np.argsort(keys[order])]
+    members, keys = members.take(order), keys[order]
+    ids, bars = members["id"].to_numpy(), members["bar"].to_numpy() / _BAR_STEPS
+    sketches = _hashed(members, lambda trigrams, _: trigrams.sketches())
+    sizes = np.bitwise_count(sketches).sum(axis=1)
+    found, left, gap = [(ids[:0], ids[:0], bars[:0])], np.arange(len(keys)), 0
+    while len(left):
+        gap += 1
+        left = left[left + gap < len(keys)]
+        left = left[keys[left] == keys[left + gap]]
+        common = np.bitwise_count(sketches[left] & sketches[left + gap]).sum(axis=1)
+        overlap = common / (sizes[left] + sizes[left + gap] - common)
+        for own, other in (left, left + gap), (left + gap, left):
+            kept = (overlap >= bars[own]) & (ids[own] != ids[other])
+            found.append((ids[own[kept]], ids[other[kept]], overlap[kept]))
+    own, other, overlap = map(np.concatenate, zip(*found))
+    order = np.lexsort((other, -overlap, own))
+    order = np.delete(order, 1 + np.flatnonzero((np.diff(own[order]) == 0) & (np.diff(other[order]) == 0)))
+    order = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < tries]
+    return pa.table({"id": own[order], "other": other[order], "overlap": overlap[order]})
+
+
+def _hashed(rows: pa.RecordBatch, compute: Callable[[Trigrams, pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    return np.concatenate([compute(Trigrams(piece["title"]), piece) for piece in pieces(rows, _HASHED_BYTES)])
+
+
+def _counts(keys: np.ndarray) -> np.ndarray:
+    _, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[places]
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(parcel: pa.Buffer) -> pa.RecordBatch:
+    return pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
