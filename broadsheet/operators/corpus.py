@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.text import lead_text
 from broadsheet.operators.analysis import analyze_queries
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import lookup_join, sparse_join
 from broadsheet.staging import Pinned, pin, stage
 
 # A batch with at most this many rows has its terms pushed into the corpus scan.
@@ -41,6 +41,17 @@ class QueryBatch:
             return None
         return frozenset(row.term for row in self.terms.table.select("term").collect())
 
+    @cached_property
+    def _term_list(self) -> Pinned:
+        """The column ``term``. Queries share terms, so it may be small enough to broadcast when the batch is not."""
+        terms = self.terms.select("term")
+        return terms if self.vocabulary is not None else pin(terms.table.distinct())
+
+    def needed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``term`` the batch uses. They are staged if finding them takes a shuffle."""
+        found = sparse_join(rows, self._term_list, ["term"], "left_semi")
+        return found if self._term_list.is_small else stage(found, "needed")
+
     @property
     def uses(self) -> DataFrame:
         """How often all lines together use each term: ``term, batch_uses``."""

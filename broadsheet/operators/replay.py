@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT
 from broadsheet.functions.text import lead_text, period_number
-from broadsheet.operators.corpus import count_terms, postings_of
+from broadsheet.operators.corpus import QueryBatch, count_terms, postings_of
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
 from broadsheet.operators.ranking import LeadingHits
 from broadsheet.operators.requests import SharedQueries, request_counts
 from broadsheet.operators.scoring import clustered_matches, query_scores
-from broadsheet.operators.skew import first_rows, lookup_join, restricted
+from broadsheet.operators.skew import first_rows, lookup_join, restricted, sparse_join
 from broadsheet.operators.skipping import BlockSkipper, is_heavy
 from broadsheet.sources.feed import Deliveries
 from broadsheet.staging import Pinned, pin, stage
@@ -34,8 +34,7 @@ def replay_daily_search(articles: DataFrame, feed: DataFrame, requests: DataFram
     asked = requests.where("query_text IS NOT NULL")
     day = period_number("unix_millis(requested_at)").alias("day")
     shared = SharedQueries.analyze(request_counts(asked, day), analyzer)
-    versions = _versions(articles, feed, analyzer, shared.batch.vocabulary)
-    postings = postings_of(versions, "since", "until", "delivery_id")
+    versions, postings = _versions(articles, feed, analyzer, shared.batch)
 
     rankings = shared.texts.selectExpr("day", "signature AS query").distinct()
     terms = pin(rankings.join(shared.batch.terms.table, "query")).table
@@ -63,15 +62,23 @@ def _daily_hits(postings: DataFrame, weights: Pinned) -> LeadingHits:
     return LeadingHits.whole(score(clustered_matches(postings, weights)), rescore)
 
 
-def _versions(articles: DataFrame, feed: DataFrame, analyzer: Analyzer, only: frozenset[str] | None) -> DataFrame:
-    """A ``count_terms`` table of the versions that some day begins with; each counts from ``since`` up to ``until``."""
+def _versions(articles: DataFrame, feed: DataFrame, analyzer: Analyzer, batch: QueryBatch) -> tuple[DataFrame, ...]:
+    """The versions that some day begins with, and their postings for ``batch``. Each counts ``since`` to ``until``."""
     sent = Deliveries.for_search(feed).valid().withColumn("since", period_number("unix_millis(sent_at)") + 1)
     last_of_day = first_rows(sent, ["id", "since"], [F.desc("sent_at"), F.desc("delivery_id")], 1, "age")
     archived = articles.select("id", "title", lead_text().alias("text"), F.lit(-_FOREVER).alias("since"))
     texts = archived.unionByName(last_of_day, allowMissingColumns=True)
-    counted = count_terms(texts, analyzer, F.col("text"), only, carry=["since", "delivery_id"])
-    until = F.lead("since", 1, _FOREVER).over(Window.partitionBy("docid").orderBy("since"))
-    return stage(counted.withColumn("until", until), "versions")
+    counted = count_terms(texts, analyzer, F.col("text"), batch.vocabulary, carry=["since", "delivery_id"])
+    versions = stage(counted.withColumn("version", F.monotonically_increasing_id()), "versions")
+    # Only ids and days are shuffled to find when a version ends. Its terms stay where they are.
+    until = F.lead("since").over(Window.partitionBy("docid").orderBy("since", "version")).alias("until")
+    ends = pin(versions.select("version", until).where("until IS NOT NULL"))
+
+    def ended(rows: DataFrame) -> DataFrame:
+        return sparse_join(rows, ends, ["version"], "left").fillna(_FOREVER, ["until"]).drop("version")
+
+    postings = batch.needed(postings_of(versions, "version", "since", "delivery_id"))
+    return ended(versions.drop("counts")), stage(ended(postings), "postings")
 
 
 def _as_of(asked: DataFrame, rows: DataFrame, keys: list[str], **sums: str) -> DataFrame:

@@ -9,7 +9,7 @@ from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import BM25, COMPAT, EXACT, term_score
 from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, term_frequencies
-from broadsheet.operators.skew import lookup_join, spread
+from broadsheet.operators.skew import lookup_join, sparse_join, spread
 from broadsheet.staging import Pinned, pin
 
 
@@ -42,7 +42,7 @@ def weigh_queries(corpus: Corpus, batch: QueryBatch) -> Pinned:
 
 def query_matches(postings: DataFrame, weights: Pinned, scope: Sequence[str] = ()) -> DataFrame:
     """One row per query, article and term that both hold, with every input of the term scores."""
-    return lookup_join(postings, weights, [*scope, "term"])
+    return sparse_join(postings, weights, [*scope, "term"])
 
 
 def clustered_matches(postings: DataFrame, weights: Pinned, scope: Sequence[str] = ()) -> DataFrame:

@@ -25,8 +25,8 @@ from broadsheet.functions.relevance import BM25, level, score_bound, term_score
 from broadsheet.operators.blocks import block_extents, scan_filter, with_block
 from broadsheet.operators.ranking import LeadingHits
 from broadsheet.operators.scoring import clustered_matches
-from broadsheet.operators.skew import lookup_join, restricted, sparse_join, spread
-from broadsheet.staging import Pinned, pin, setting
+from broadsheet.operators.skew import lookup_join, restricted, sparse_join, spread, task_count
+from broadsheet.staging import Pinned, pin, setting, stage
 
 # The session setting, with its default, for the number of matches from which a batch gains by skipping.
 SKIPPING_MATCHES = ("spark.broadsheet.skippingMatches", 10_000_000)
@@ -36,6 +36,7 @@ _DEEPENING = 10
 # Finding a candidate and looking each term up in it costs about as much as this many plain matches.
 _CANDIDATE_COST = "(1 + size(terms))"
 _MAX_FILTERED_TERMS = 8
+_MATCHES_PER_TASK = 1_000_000
 # Where a hit needs all terms, few matches become hits to rank, so the plain way copes with this many times more.
 _ALL_TERMS_HEADROOM = 4
 
@@ -72,7 +73,7 @@ class BlockSkipper:
         self._weight = "qtf" if mode == BM25 else "qtf / n_terms"
 
         terms = pin(weights.table.select(*self._term, *_TERM_COLUMNS).distinct())
-        blocks = lookup_join(block_extents(postings, *scope) if extents is None else extents, terms, [*scope, "term"])
+        blocks = sparse_join(block_extents(postings, *scope) if extents is None else extents, terms, [*scope, "term"])
         middle = term_score(mode, "((min_tf + max_tf) / 2)", "((min_dl + max_dl) / 2)")
         # The floor stays just under a typical score, so that the many articles that tie there are above it.
         scores = score_bound(mode).alias("high"), F.greatest(middle * 0.9999, F.lit(0.0)).alias("typical")
@@ -88,8 +89,11 @@ class BlockSkipper:
         floors = plan.where("is_first AND floor > 0").select(*self._keys, "floor")
         # An article that was missed or only partly matched may round to the level above its floor, but no higher.
         certain = F.isnull("floor") | (level() > level("floor") + 1)
-        scores = lookup_join(self._score(self._candidate_matches(plan)), floors, self._keys, "left")
-        hits = scores.where(certain).drop("floor")
+        scores = self._score(self._candidate_matches(plan))
+        if not floors.is_small:
+            # A sliced join reads both sides twice, which would repeat the shuffles of scoring.
+            scores, floors = stage(scores, "scores"), pin(floors.table)
+        hits = lookup_join(scores, floors, self._keys, "left").where(certain).drop("floor")
         if plan.counts["skipping"] < plan.rows:
             hits = hits.unionByName(self._all_hits(plan.where("NOT skipping")))
         return LeadingHits(hits, floors.table.select(*self._keys), deeper)
@@ -133,7 +137,23 @@ class BlockSkipper:
         return pin(plan, skipping="skipping")
 
     def _all_hits(self, weights: Pinned) -> DataFrame:
-        return self._score(clustered_matches(self._postings, weights, self._scope))
+        query, term = [*self._scope, "query"], [*self._scope, "term"]
+        if weights.is_small or set(self._keys) <= set(query):
+            return self._score(clustered_matches(self._postings, weights, self._scope))
+        # The rankings of a query that fits one task share a single shuffle of its postings, and are all scored there.
+        fits = F.sum("df").over(Window.partitionBy(*query)) <= _MATCHES_PER_TASK
+        sized = pin(weights.table.select(*self._weights.table.columns, fits.alias("fits")), matches="df * int(fits)")
+        tasks = max(task_count(sized.table), sized.counts["matches"] // _MATCHES_PER_TASK)
+        light = sized.table.where("fits").drop("fits")
+        own = F.collect_list(F.struct(*light.drop(*query).columns)).alias("rankings")
+        rankings = light.repartition(tasks, *query).groupBy(*query).agg(own)
+        found = sparse_join(self._postings, pin(light.select(*query, "term").distinct()), term)
+        met = found.withColumnRenamed("term", "held").repartition(tasks, *query).join(rankings.hint("merge"), query)
+        hits = self._score(met.selectExpr("*", "inline(rankings)").where("term = held").drop("rankings", "held"))
+        heavy = pin(sized.table.where("NOT fits").drop("fits"))
+        if not heavy.rows:
+            return hits
+        return hits.unionByName(self._score(clustered_matches(self._postings, heavy, self._scope)))
 
     def _candidate_matches(self, plan: Pinned) -> DataFrame:
         block, query = [*self._scope, "term", "block"], [*self._scope, "query"]
@@ -145,12 +165,14 @@ class BlockSkipper:
 
         seeds = lookup_join(skipping.table, self._bounds.select(*self._term, "block", "high"), self._term)
         seeds = pin(seeds.where("high > seed_above").select(*block, "query").distinct())
-        candidates = lookup_join(postings, seeds, block).select(*query, "docid").distinct()
-        needed = lookup_join(postings, blocks.where("needed").select(*block), block, "left_semi")
+        candidates = sparse_join(postings, seeds, block).select(*query, "docid").distinct()
+        # Leaving blocks out only saves work, and so is not worth a shuffle of all postings.
+        if blocks.is_small:
+            postings = lookup_join(postings, blocks.where("needed").select(*block), block, "left_semi")
 
         # Rankings of one query that differ only in their statistics share candidates and lookups.
         wanted = pin(lookup_join(candidates, skipping.select(*query, "term").distinct(), query))
-        found = pin(sparse_join(needed, wanted, [*self._scope, "term", "docid"]))
+        found = pin(sparse_join(postings, wanted, [*self._scope, "term", "docid"]))
         return lookup_join(found.table, skipping, [*query, "term"])
 
     def _scanned(self, blocks: DataFrame) -> DataFrame:
