@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.batches import pieces
 from broadsheet.functions.porter import shared_start, stem
 
 TOKEN_PATTERN = "[A-Za-z0-9]+"
@@ -94,7 +95,10 @@ class Analyzer:
             dropped = pa.array(["", *stop_words], pa.string())
             to_term = lru_cache(_STEM_CACHE_SIZE)(stem) if stemmed else str
             for batch in batches:
-                yield kernel(batch, dropped, to_term)
+                # Token arrays take many times the room of their text, so only a piece of it is analysed at once.
+                for piece in pieces(batch):
+                    yield kernel(piece, dropped, to_term)
+                pa.default_memory_pool().release_unused()
 
         return F.arrow_udf(analyze, return_type)(column)
 
@@ -157,6 +161,8 @@ def _encode(
 
 
 def _split(texts: pa.Array) -> pa.Array:
+    # A slice shares the bytes of its whole batch; the copy has only its own.
+    texts = pa.concat_arrays([texts])
     validity, offsets, data = texts.buffers()
     folded = pa.py_buffer(data.to_pybytes().translate(_FOLD) if data else b"")
     texts = pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, folded], offset=texts.offset)
