@@ -1,5 +1,6 @@
 """A stored inverted index: analyse the archive once, then rank any query without reading an article."""
 
+import math
 import zlib
 from collections.abc import Collection
 
@@ -22,7 +23,8 @@ TERM_COUNTS = "dl bigint, counts array<struct<term string, tf bigint>>"
 _POSTINGS = "term string, docid string, tf bigint, positions array<int>, dl bigint, block int, commit int"
 _TERMS = "term string, df bigint, occurrences bigint"
 
-_POSTINGS_PER_FILE = 20_000_000
+# One task sorts a file, and this many postings fit in its memory.
+_POSTINGS_PER_FILE = 2_000_000
 _MIN_BUCKETS = 8
 # Up to this many terms are looked up by value; longer lists only choose the buckets to read.
 _MAX_LOOKUP_TERMS = 64
@@ -63,9 +65,9 @@ class InvertedIndex:
         with store.commit(0) as commit:
             counted = stage(count_terms(articles, analyzer, lead_text(paragraphs), positions=positions), "documents")
             corpus = Corpus.of_counts(counted)
-            buckets = _bucket_count(corpus.n_docs, corpus.total_terms)
+            buckets = _bucket_count(corpus.total_terms)
             documents = as_archived(_without_positions(counted))
-            _write_first(store, commit, documents, postings_of(counted), corpus.n_docs, buckets)
+            _write_first(store, commit, documents, postings_of(counted), corpus.total_terms, buckets)
             commit.facts = {
                 "n_docs": corpus.n_docs,
                 "total_terms": corpus.total_terms,
@@ -143,14 +145,14 @@ class InvertedIndex:
         arrivals = self._documents.newer(Deliveries.for_search(feed, facts["paragraphs"]).current())
         counted = count_terms(arrivals, self.analyzer, F.col("text"), None, facts["positions"], [*VERSION, "previous"])
         counted = stage(counted, "documents")
-        if not (n_added := counted.count()):
+        if (added_terms := counted.agg(F.sum("dl")).first()[0]) is None:
             return
         with self._store.commit() as commit:
             differences = summed_term_totals(term_differences(counted, replaced(counted)))
             concurrently(
                 self._store.spark,
                 lambda: self._documents.write(commit, _without_positions(counted)),
-                lambda: _write_postings(commit, postings_of(counted), n_added, facts["buckets"]),
+                lambda: _write_postings(commit, postings_of(counted), added_terms, facts["buckets"]),
                 lambda: _write_by_term(commit, "terms", differences, facts["buckets"]),
             )
             commit.facts = facts | revised_totals(facts, counted, replaced(counted))
@@ -162,11 +164,11 @@ class InvertedIndex:
         Every update adds files to each lookup and leaves replaced postings behind. The copy has neither, and has as
         many buckets as its present size calls for. It remembers versions, so old deliveries are still skipped.
         """
-        store, n_docs = Store(self._store.spark, path), self._facts["n_docs"]
-        buckets = _bucket_count(n_docs, self._facts["total_terms"])
+        store, total_terms = Store(self._store.spark, path), self._facts["total_terms"]
+        buckets = _bucket_count(total_terms)
         with store.commit(0) as commit:
             documents = stage(self._documents.snapshot(), "documents")
-            _write_first(store, commit, documents, self.postings(), n_docs, buckets)
+            _write_first(store, commit, documents, self.postings(), total_terms, buckets)
             commit.facts = self._facts | {"buckets": buckets}
         return InvertedIndex(store.spark, path)
 
@@ -226,33 +228,31 @@ def _bucket(buckets: int) -> Column:
     return F.expr(f"int(crc32(term) % {buckets:d}) AS bucket")
 
 
-def _bucket_count(n_docs: int, total_terms: int) -> int:
-    return max(total_terms // _POSTINGS_PER_FILE // _files_per_bucket(n_docs), _MIN_BUCKETS)
-
-
-def _files_per_bucket(n_docs: int) -> int:
-    return n_docs // _POSTINGS_PER_FILE + 1
+def _bucket_count(total_terms: int) -> int:
+    """About as many buckets as each has files. An article's postings then travel in runs, which compress well."""
+    return max(math.isqrt(total_terms // _POSTINGS_PER_FILE), _MIN_BUCKETS)
 
 
 def _write_first(
-    store: Store, commit: Commit, documents: DataFrame, postings: DataFrame, n_docs: int, buckets: int
+    store: Store, commit: Commit, documents: DataFrame, postings: DataFrame, total_terms: int, buckets: int
 ) -> None:
     """Write all tables of a new index. Its term statistics are sums over the blocks."""
 
     def write_postings_and_terms() -> None:
-        blocks = _write_postings(commit, postings, n_docs, buckets)
+        blocks = _write_postings(commit, postings, total_terms, buckets)
         totals = summed_term_totals(blocks.selectExpr("term", "n_postings AS df", "total_tf AS occurrences"))
         _write_by_term(commit, "terms", totals, buckets)
 
     concurrently(store.spark, write_postings_and_terms, lambda: _document_table(store).write(commit, documents))
 
 
-def _write_postings(commit: Commit, postings: DataFrame, n_docs: int, buckets: int) -> DataFrame:
-    """Write the postings and their blocks, and return the latter."""
-    files = _files_per_bucket(n_docs)
-    postings = with_block(postings).select("*", F.lit(commit.number).alias("commit"), _bucket(buckets))
-    dealt = postings.repartitionById(buckets * files, F.expr(f"bucket * {files:d} + pmod(hash(docid), {files:d})"))
-    stored = commit.write("postings", dealt.sortWithinPartitions("bucket", "term", "block"), ["bucket"])
+def _write_postings(commit: Commit, postings: DataFrame, total_terms: int, buckets: int) -> DataFrame:
+    """Write the postings, of which there are at most ``total_terms``, and their blocks, and return the latter."""
+    files = total_terms // buckets // _POSTINGS_PER_FILE + 1
+    dealt = postings.repartitionById(buckets * files, _bucket(buckets) * files + F.pmod(F.hash("docid"), F.lit(files)))
+    dealt = with_block(dealt).select("*", F.lit(commit.number).alias("commit"), _bucket(buckets))
+    ordered = dealt.sortWithinPartitions("bucket", "term", "block")
+    stored = commit.write("postings", ordered, ["bucket"], {"compression": "zstd"})
     return _write_by_term(commit, "blocks", block_extents(stored), buckets)
 
 

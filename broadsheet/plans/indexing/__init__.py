@@ -6,7 +6,7 @@ from broadsheet.functions.relevance import EXACT, score_bound
 from broadsheet.operators import phrases, requests, spelling
 from broadsheet.operators.completions import query_completions
 from broadsheet.operators.index import InvertedIndex
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import lookup_join, tiered_join
 from broadsheet.plans.common import output_folder, run_folder
 from broadsheet.sources.tables import Tables
 from broadsheet.staging import pin
@@ -16,7 +16,7 @@ def build_inverted_index(spark: SparkSession, folder: str, out: str | None = Non
     """Store an index of the archive at ``out`` and return its postings with their terms' statistics."""
     tables = Tables(spark, folder)
     index = InvertedIndex.build(tables.articles, tables.analyzer, output_folder(spark, out, "index"))
-    entries = lookup_join(index.postings(), pin(index.terms()), ["term"])
+    entries = tiered_join(index.postings(), pin(index.terms()), ["term"], "df")
     return entries.selectExpr("term", "docid", "tf", "positions", "dl", "df", "occurrences AS cf")
 
 
