@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_POINTS_AT_ONCE = 1000
+
 
 def dot(a: str, b: str, size: int) -> Column:
     """The inner product, spelled out so that it is compiled."""
@@ -82,6 +84,26 @@ def gram_product(basis: np.ndarray) -> Callable:
     return multiply
 
 
+def cluster_sums(centres: np.ndarray) -> Callable:
+    """For ``mapInArrow`` over ``vector``: a partition's sums of the vectors that lie nearest to each centre.
+
+    Yields ``topic bigint, vector array<double>``. The vector has one more element at its end: how many were added.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, halves = np.zeros((len(centres), centres.shape[1] + 1)), (centres**2).sum(axis=1) / 2
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(-1, centres.shape[1])
+            for start in range(0, len(vectors), _POINTS_AT_ONCE):
+                points = vectors[start : start + _POINTS_AT_ONCE].astype(float)
+                closest = (points @ centres.T - halves).argmax(axis=1)
+                np.add.at(total, closest, np.column_stack([points, np.ones(len(points))]))
+        if len(seen := np.flatnonzero(total[:, -1])):
+            yield pa.record_batch({"topic": seen, "vector": list(total[seen])})
+
+    return add
+
+
 def unit_rows(sparse: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A batch of sparse vectors, each scaled to length 1: row numbers, slots and values."""
     rows, entries = np.repeat(np.arange(len(sparse)), sparse.value_lengths()), sparse.flatten()

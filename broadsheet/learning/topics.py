@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import gram_product, nearest, projection, vector_sum
+from broadsheet.functions.vectors import cluster_sums, gram_product, nearest, projection, vector_sum
 from broadsheet.operators.corpus import Corpus
 from broadsheet.operators.skew import number_rows, spread, tiered_join
 from broadsheet.sources.commits import Commit, Store
@@ -127,9 +127,7 @@ class Topics:
         embedded = stage(space.embed(vectors), "vectors")
         centres = np.zeros((1, space.dimensions))
         if terms.rows:
-            points = embedded.where("vector IS NOT NULL").select(array_to_vector(F.col("vector")).alias("features"))
-            means = KMeans(k=count, tol=tolerance, maxIter=max_passes, seed=SEED)
-            centres = np.array(means.fit(points).clusterCenters())
+            centres = k_means(embedded.where("vector IS NOT NULL").select("vector"), count, tolerance, max_passes)
             centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
         return cls(space, centres, stage(with_topic(embedded, centres), "topics"))
 
@@ -154,6 +152,24 @@ class Topics:
         return topics
 
 
+def k_means(points: DataFrame, count: int, tolerance: float, max_passes: int) -> np.ndarray:
+    """Up to ``count`` centres of the ``vector`` column, refined until none moves by more than ``tolerance``.
+
+    MLlib only chooses the start. Each of its passes would collect the distances between all pairs of centres, from one
+    task per centre, whereas a pass here collects one row per centre.
+    """
+    start = KMeans(k=count, maxIter=0, seed=SEED).fit(points.select(array_to_vector(F.col("vector")).alias("features")))
+    centres = np.array(start.clusterCenters())
+    for _ in range(max_passes):
+        shares = points.mapInArrow(cluster_sums(centres), "topic bigint, vector array<double>")
+        summed = shares.groupBy("topic").agg(vector_sum("vector", "1", centres.shape[1] + 1).alias("vector")).toArrow()
+        sums, before, centres = as_matrix(summed["vector"]), centres, centres.copy()
+        centres[summed["topic"].to_numpy()] = sums[:, :-1] / sums[:, -1:]
+        if np.linalg.norm(centres - before, axis=1).max() <= tolerance:
+            break
+    return centres
+
+
 def with_topic(embedded: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add ``topic`` and the ``angle`` to its centre. Articles without a vector get the number after the last topic."""
     return embedded.withColumn("nearest", nearest("vector", centres)).select(*embedded.columns, "nearest.*")
