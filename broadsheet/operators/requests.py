@@ -4,7 +4,7 @@ A log has ``request_id, requested_at, query_text``; rows with one ``request_id``
 to distinct texts and those to distinct bags of terms, so a popular query costs no more than a rare one.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,4 +120,7 @@ def article_retrievability(articles: DataFrame, requests: DataFrame, analyzer: A
 
 def _answer_texts(articles: DataFrame, texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     shared = SharedQueries.analyze(texts, analyzer)
-    return shared.answers(Corpus.analyze(articles, analyzer, only=shared.batch.vocabulary))
+    corpus = Corpus.analyze(articles, analyzer, only=shared.batch.vocabulary)
+    if shared.batch.vocabulary is None:
+        corpus = replace(corpus, postings=shared.batch.needed(corpus.postings))
+    return shared.answers(corpus)
