@@ -12,7 +12,6 @@ from broadsheet.functions.text import LEAD_PARAGRAPHS, lead_text
 from broadsheet.operators.blocks import EXTENTS, block_extents, with_block
 from broadsheet.operators.corpus import Corpus, QueryBatch, count_terms, postings_of, with_totals
 from broadsheet.operators.search import Search
-from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.commits import Commit, Store
 from broadsheet.sources.feed import Deliveries
 from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced
@@ -124,8 +123,7 @@ class InvertedIndex:
             buckets = self._buckets_of(batch.terms.table if batch.vocabulary is None else batch.vocabulary)
 
             def needed(name: str, schema: str) -> DataFrame:
-                stored = self._read(name, schema, batch.vocabulary, buckets)
-                return lookup_join(stored, batch.terms.select("term"), ["term"], "left_semi")
+                return batch.needed(self._read(name, schema, batch.vocabulary, buckets))
 
             postings, terms = self._live(needed("postings", _POSTINGS)), self._summed(needed("terms", _TERMS))
             extents = self._read("blocks", EXTENTS, batch.vocabulary, buckets)

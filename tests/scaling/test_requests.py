@@ -8,6 +8,7 @@ from tests.support.rows import START, rows_of, write_tables
 JOBS = [
     indexing.unanswered_requests,
     indexing.article_retrievability,
+    live.stream_answer_requests,
 ]
 
 
