@@ -9,6 +9,7 @@ JOBS = [
     indexing.unanswered_requests,
     indexing.article_retrievability,
     live.stream_answer_requests,
+    indexing.answer_requests_from_index,
 ]
 
 
