@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from broadsheet.functions.batches import pieces
+
 _POINTS_AT_ONCE = 1000
 
 
@@ -54,6 +56,9 @@ def projection(entries: str, basis: np.ndarray, origin: np.ndarray) -> Column:
     """The direction from ``origin`` in ``basis`` of a sparse vector (``slot, weight``); null if it has no entries."""
 
     def project(sparse: pa.Array) -> pa.Array:
+        return pa.concat_arrays([project_piece(piece) for piece in pieces(sparse)])
+
+    def project_piece(sparse: pa.Array) -> pa.Array:
         rows, slots, weights = unit_rows(sparse)
         vectors = _multiply(rows, slots, weights, basis, len(sparse)).T - origin
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
@@ -73,9 +78,11 @@ def gram_product(basis: np.ndarray) -> Callable:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(basis) + 1, basis.shape[1]))
         for batch in batches:
-            rows, slots, weights = unit_rows(batch["entries"])
-            projected = np.vstack([_multiply(rows, slots, weights, basis, len(batch)), np.ones(len(batch))])
-            total += _multiply(slots, rows, weights, projected, basis.shape[1])
+            for piece in pieces(batch["entries"]):
+                rows, slots, weights = unit_rows(piece)
+                projected = np.vstack([_multiply(rows, slots, weights, basis, len(piece)), np.ones(len(piece))])
+                for sums, vector in zip(total, projected):
+                    sums += np.bincount(slots, weights * vector.take(rows), len(sums))
         seen = np.flatnonzero(total.any(axis=0))
         values = pa.array(total[:, seen].T.astype(np.float32).ravel())
         vectors = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * len(total), values)
