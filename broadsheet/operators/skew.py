@@ -1,7 +1,8 @@
 """Joining, numbering and limiting when one key may hold a large part of all rows."""
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ _ROW_BITS = 33
 _FILTER_MASK = " | ".join(f"shiftleft(1L, int(shiftright(_key, {shift}) & 63))" for shift in (40, 46, 52, 58))
 _FILTER_WORD_BYTES = 16
 _FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 28
+# Parts dealt by a hash differ in size, so they are planned to fill only this share of a broadcast.
+_PART_FILL = 0.8
 
 
 def lookup_join(facts: DataFrame, lookup: Pinned, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -126,6 +129,22 @@ def restricted(lookup: Pinned, keys: Pinned, on: Sequence[str]) -> Pinned:
     return replace(lookup, table=rows) if lookup.is_small else pin(rows)
 
 
+def small_parts(hashed: str, *lookups: Pinned) -> Iterator[Sequence[Pinned]]:
+    """Cut tables alike, by their column of hashes, into parts that can be broadcast one after another.
+
+    They stay whole if they are small, or if the session allows no broadcasts.
+    """
+    room, size = setting(lookups[0].table.sparkSession, BROADCAST_BYTES), max(lookup.bytes for lookup in lookups)
+    if not 0 < room < size:
+        yield lookups
+        return
+    count = math.ceil(size / room / _PART_FILL)
+    for number in range(count):
+        part = [pin(lookup.table.where(F.pmod(hashed, F.lit(count)) == number)) for lookup in lookups]
+        if any(lookup.rows for lookup in part):
+            yield part
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number``, without sending a whole group to one task.
 

@@ -12,33 +12,45 @@ The hits above a floor are complete and exact whatever the floor is. One that wa
 
 Where a hit must hold all of a query's terms, the articles of the rarest one are already all its candidates. If those
 are few enough, the query needs no floor, and its common terms are only looked up in them.
+
+The matches of a request log grow with the log times the archive, so a large batch never shuffles them. Its postings are
+grouped by article once, and its queries are broadcast to the articles, a part at a time. Floors are raised to what a
+sample of the articles suggests. All articles are then searched, and only the few hits above a floor leave their task.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.relevance import BM25, level, score_bound, term_score
 from broadsheet.operators.blocks import block_extents, scan_filter, with_block
-from broadsheet.operators.ranking import LeadingHits
+from broadsheet.operators.ranking import LeadingHits, rank_results
 from broadsheet.operators.scoring import clustered_matches
-from broadsheet.operators.skew import lookup_join, restricted, sparse_join, spread, task_count
-from broadsheet.staging import Pinned, pin, setting, stage
+from broadsheet.operators.skew import lookup_join, restricted, small_parts, sparse_join, spread, task_count
+from broadsheet.staging import Pinned, held_in_place, pin, setting, stage
 
 # The session setting, with its default, for the number of matches from which a batch gains by skipping.
 SKIPPING_MATCHES = ("spark.broadsheet.skippingMatches", 10_000_000)
 
 _TERM_COLUMNS = ("df", "occurrences", "n_docs", "total_terms", "batch_uses")
 _DEEPENING = 10
+# A floor stays just under the score that it is taken from, so that the many articles that tie there are above it.
+_JUST_UNDER = 0.9999
 # Finding a candidate and looking each term up in it costs about as much as this many plain matches.
 _CANDIDATE_COST = "(1 + size(terms))"
 _MAX_FILTERED_TERMS = 8
 _MATCHES_PER_TASK = 1_000_000
 # Where a hit needs all terms, few matches become hits to rank, so the plain way copes with this many times more.
 _ALL_TERMS_HEADROOM = 4
+# A batch with more query terms than this is large in all its passes, even where it could be broadcast.
+_LARGE_BATCH_TERMS = 10_000
+# For each hit that is wanted, a query of a large batch may shuffle about this many.
+_SHUFFLED_PER_HIT = 4
+# Each sample holds this many times the articles of the one before.
+_SAMPLE_STEP = 16
 
 
 def is_heavy(weights: Pinned, all_terms: bool = False) -> bool:
@@ -75,8 +87,7 @@ class BlockSkipper:
         terms = pin(weights.table.select(*self._term, *_TERM_COLUMNS).distinct())
         blocks = sparse_join(block_extents(postings, *scope) if extents is None else extents, terms, [*scope, "term"])
         middle = term_score(mode, "((min_tf + max_tf) / 2)", "((min_dl + max_dl) / 2)")
-        # The floor stays just under a typical score, so that the many articles that tie there are above it.
-        scores = score_bound(mode).alias("high"), F.greatest(middle * 0.9999, F.lit(0.0)).alias("typical")
+        scores = score_bound(mode).alias("high"), F.greatest(middle * _JUST_UNDER, F.lit(0.0)).alias("typical")
         self._bounds = pin(blocks.select(*self._term, "n_docs", "block", "n_postings", *scores))
         self._ladders = pin(_ladders(self._bounds.table, self._term))
 
@@ -84,16 +95,12 @@ class BlockSkipper:
         """About the first ``depth`` hits or more, of all rankings or of the given ones."""
         plan = self._plan(self._weights if rankings is None else restricted(self._weights, rankings, self._keys), depth)
         deeper = partial(self.leading, depth * _DEEPENING)
+        if self._weights.rows > _LARGE_BATCH_TERMS or not plan.is_small:
+            return LeadingHits(*self._large_batch_hits(plan, _SHUFFLED_PER_HIT * depth), deeper)
         if not plan.counts["skipping"]:
             return LeadingHits(self._all_hits(plan), None, deeper)
-        floors = plan.where("is_first AND floor > 0").select(*self._keys, "floor")
-        # An article that was missed or only partly matched may round to the level above its floor, but no higher.
-        certain = F.isnull("floor") | (level() > level("floor") + 1)
-        scores = self._score(self._candidate_matches(plan))
-        if not floors.is_small:
-            # A sliced join reads both sides twice, which would repeat the shuffles of scoring.
-            scores, floors = stage(scores, "scores"), pin(floors.table)
-        hits = lookup_join(scores, floors, self._keys, "left").where(certain).drop("floor")
+        floors = self._floors(plan)
+        hits = self._above(self._score(self._candidate_matches(plan)), floors)
         if plan.counts["skipping"] < plan.rows:
             hits = hits.unionByName(self._all_hits(plan.where("NOT skipping")))
         return LeadingHits(hits, floors.table.select(*self._keys), deeper)
@@ -104,6 +111,7 @@ class BlockSkipper:
         The floor is shared out so that all terms bring equally many candidates: at the rung, or between the two, where
         their highs add up to it. A query whose candidates would cost more than all its matches is not ``skipping``.
         Going ``by_rarest`` term never needs another pass, so it may bring as many candidates as the next one would.
+        ``n_scored`` is about how many articles the query will score.
         """
         ladders = lookup_join(weights.table, self._ladders, self._term).withColumn("weight", F.expr(self._weight))
         own = F.struct(*(name for name in ladders.columns if name not in self._keys))
@@ -133,9 +141,74 @@ class BlockSkipper:
             f"if(by_floor, {read_above}, -1) AS read_above",
             f"if(by_rarest, {only_rarest}, greatest({share}, {read_above})) AS seed_above",
             "if(by_floor, floor, 0) AS floor",
+            "matches AS n_matches",
+            "if(by_rarest, array_min(terms.df), if(by_floor, candidates, matches)) AS n_scored",
         )
         return pin(plan, skipping="skipping")
 
+    def _floors(self, plan: Pinned) -> Pinned:
+        return plan.where("is_first AND floor > 0").select(*self._keys, "floor")
+
+    def _above(self, scores: DataFrame, floors: Pinned) -> DataFrame:
+        # An article that was missed or only partly matched may round to the level above its floor, but no higher.
+        certain = F.isnull("floor") | (level() > level("floor") + 1)
+        return lookup_join(scores, floors, self._keys, "left").where(certain).drop("floor")
+
+    def _large_batch_hits(self, plan: Pinned, allowance: int) -> tuple[DataFrame, DataFrame | None]:
+        """Leading hits, and the rankings that may have more, shuffling about ``allowance`` rows for each ranking."""
+        is_light, term = F.col("n_matches") <= float(allowance), [*self._scope, "term"]
+        heavy = plan.table.where(~is_light).withColumn("_query", self._number("query"))
+        heavy = pin(heavy, rankings="is_first", scored="n_scored * int(is_first)")
+        if not heavy.rows:
+            return self._all_hits(plan), None
+        seeds = self._seeds(heavy.where("skipping"))
+        seeds = pin(seeds.select(self._number("term", "block").alias("_block"), self._number("query").alias("_query")))
+        terms = pin(heavy.table.groupBy(*term).agg(F.max("df").alias("df")), postings="df")
+        postings = with_block(sparse_join(self._postings, terms.select(*term), term, "left_semi"))
+
+        scored, article = heavy.counts["scored"], [*self._scope, "docid"]
+        tasks = max(task_count(postings), max(scored, terms.counts["postings"]) // _MATCHES_PER_TASK)
+        own = F.collect_list(F.struct(*postings.drop(*article).columns)).alias("postings")
+        samples = math.ceil(math.log(max(scored / heavy.counts["rankings"] / allowance, 1), _SAMPLE_STEP))
+        hits, cut_short = [], []
+        with held_in_place(postings.repartition(tasks, *article).groupBy(*article).agg(own)) as articles:
+            for part, part_seeds in small_parts("_query", heavy, seeds):
+                floors = self._floors(part)
+                for step in range(samples, 0, -1):
+                    sample = articles.where(F.xxhash64("docid") % _SAMPLE_STEP**step == 0)
+                    floors = self._raised(floors, self._scores_in_place(sample, part, part_seeds), allowance)
+                hits.append(stage(self._above(self._scores_in_place(articles, part, part_seeds), floors), "scores"))
+                cut_short.append(floors.table.select(*self._keys))
+        if heavy.rows < plan.rows:
+            hits.append(self._all_hits(pin(plan.table.where(is_light).select(self._weights.table.columns))))
+        return reduce(DataFrame.unionByName, hits), reduce(DataFrame.union, cut_short)
+
+    def _scores_in_place(self, articles: DataFrame, plan: Pinned, seeds: Pinned) -> DataFrame:
+        """Score ``articles``, which each list their ``postings``. If plan and seeds are small, nothing is shuffled."""
+        article, term = [*self._scope, "docid"], [*self._scope, "term"]
+        postings = articles.select(*article, F.inline("postings"))
+        seeded = lookup_join(postings.withColumn("_block", self._number("term", "block")), seeds, ["_block"])
+        candidates = seeded.select(*article, "_query").distinct().join(articles.hint("merge"), article)
+        held = candidates.select(*article, "_query", F.inline("postings"))
+        looked_up = lookup_join(held, plan.where("skipping"), ["_query", *term])
+        return self._score(looked_up).unionByName(self._score(lookup_join(postings, plan.where("NOT skipping"), term)))
+
+    def _raised(self, floors: Pinned, sampled: DataFrame, allowance: int) -> Pinned:
+        """Floors that about ``allowance`` hits exceed among ``_SAMPLE_STEP`` times the articles that were sampled."""
+        place = math.ceil(allowance / _SAMPLE_STEP)
+        marks = rank_results(self._above(sampled, floors), None, place, self._keys).where(F.col("rank") == place)
+        both = floors.table.union(marks.select(*self._keys, F.col("score") * _JUST_UNDER))
+        return pin(both.groupBy(*self._keys).agg(F.max("floor").alias("floor")))
+
+    def _number(self, *columns: str) -> Column:
+        """A short stand-in for a block or a query. Two that share one only bring each other needless candidates."""
+        return F.xxhash64(*self._scope, *columns)
+
+    def _seeds(self, skipping: Pinned) -> DataFrame:
+        """The blocks that bring candidates to each query."""
+        blocks = lookup_join(skipping.table, self._bounds.select(*self._term, "block", "high"), self._term)
+        return blocks.where("high > seed_above").select(*self._scope, "term", "block", "query").distinct()
+
     def _all_hits(self, weights: Pinned) -> DataFrame:
         query, term = [*self._scope, "query"], [*self._scope, "term"]
         if weights.is_small or set(self._keys) <= set(query):
@@ -163,9 +236,7 @@ class BlockSkipper:
         blocks = pin(judged.agg(F.expr("any(high > read_above) AS needed"), F.max("n_postings").alias("n_postings")))
         postings = self._scanned(blocks.table)
 
-        seeds = lookup_join(skipping.table, self._bounds.select(*self._term, "block", "high"), self._term)
-        seeds = pin(seeds.where("high > seed_above").select(*block, "query").distinct())
-        candidates = sparse_join(postings, seeds, block).select(*query, "docid").distinct()
+        candidates = sparse_join(postings, pin(self._seeds(skipping)), block).select(*query, "docid").distinct()
         # Leaving blocks out only saves work, and so is not worth a shuffle of all postings.
         if blocks.is_small:
             postings = lookup_join(postings, blocks.where("needed").select(*block), block, "left_semi")

@@ -1,6 +1,6 @@
 """Cutting lineage on shared storage, so that jobs survive the loss of any executor.
 
-Everything goes to the folder that the session names in ``spark.checkpoint.dir``.
+Everything staged or pinned goes to the folder that the session names in ``spark.checkpoint.dir``.
 """
 
 import json
@@ -13,7 +13,7 @@ from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +83,21 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def held_in_place(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors' own disks for the block. Unlike a staged one, it keeps its partitioning.
+
+    Its lineage is not cut, so a lost partition is computed again.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark relies on the partitioning of a cached table only once that is filled.
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def concurrently(spark: SparkSession, *writes: Callable[[], object]) -> None:
     """Run independent writes side by side, so that each uses the cores that the others leave idle. Waits for all."""
     targets = [inheritable_thread_target(spark)(write) for write in writes]

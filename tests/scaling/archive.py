@@ -2,7 +2,7 @@
 
 import random
 
-from tests.support.rows import article, paragraph
+from tests.support.rows import START, article, paragraph
 
 N_ARTICLES, N_TERMS = 400, 32
 
@@ -15,3 +15,6 @@ def made(number: int) -> dict:
 
 ARCHIVE = [made(number) for number in range(N_ARTICLES)]
 N_POSTINGS = N_ARTICLES * N_TERMS
+# Without titles no hit suppresses another, so the first hits fill a page.
+UNTITLED = [row | {"title": None} for row in ARCHIVE]
+COMMON_REQUESTS = [(n, START, f"w{20 + n % 10} w{40 + n // 10}") for n in range(60)]

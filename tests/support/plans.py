@@ -2,7 +2,7 @@
 
 import re
 
-from broadsheet.operators import skew
+from broadsheet.operators import search, skew
 
 
 def plan(df) -> str:
@@ -34,3 +34,16 @@ def sliced_rows(monkeypatch) -> list[int]:
     counts, sliced_join = [], skew.sliced_join
     monkeypatch.setattr(skew, "sliced_join", lambda *call: counts.append(call[0].count()) or sliced_join(*call))
     return counts
+
+
+def scoring_shuffles(monkeypatch) -> set[str]:
+    """A set that from now on gets the keys of every shuffle between a search's postings and its scores."""
+    keys, query_scores = set(), search.query_scores
+
+    def recorded(*arguments, **options):
+        scores = query_scores(*arguments, **options)
+        keys.update(shuffles(scores))
+        return scores
+
+    monkeypatch.setattr(search, "query_scores", recorded)
+    return keys
