@@ -87,7 +87,7 @@ def answer_log(index: InvertedIndex, requests: DataFrame, path: str, per_commit:
         with store.commit() as commit:
             due = pending.table.where(F.pmod(F.xxhash64("query"), F.lit(parts)) == part)
             commit.write("answers", answer_from_index(index, due))
-    return saved_answers(store, index).join(texts.table, "query").select("query", F.inline("hits"), "n_requests")
+    return saved_answers(store, index).join(texts.hinted, "query").select("query", F.inline("hits"), "n_requests")
 
 
 def unanswered_requests(articles: DataFrame, requests: DataFrame, analyzer: Analyzer) -> DataFrame:
