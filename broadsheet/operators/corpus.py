answer_requests_from_index: scan the index's postings once

Symptom: Answering a request log scanned all stored postings again whenever a few pages needed a refill after near-duplicate titles were dropped.
Evidence: On 80,000 articles, the first pass and a refill of 27 queries each scanned 7,442,066 postings, of which the whole log needs 835,945.
Fix: When a batch's terms hold under a quarter of what the scan covers, one scan checkpoints their postings and every pass reads those. Short term lists and batches that need most of the index read it as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1790 -> 1756 s, shuffle 3.99 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 4.87 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 519 -> 519 MB; at 6 GB of input CPU 9002 -> 7845 s, shuffle 29.28 -> 29.28 GB, spill 8.99 -> 9.65 GB, read 99.95 -> 44.47 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1644 -> 1644 MB; with hot keys, at 1 GB of input CPU 1594 -> 1878 s, shuffle 3.89 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 9.39 -> 4.85 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 519 -> 519 MB.

@@ -52,6 +52,11 @@ class QueryBatch:
         found = sparse_join(rows, self._term_list, ["term"], "left_semi")
         return found if self._term_list.is_small else stage(found, "needed")
 
+    @property
+    def stages_needed(self) -> bool:
+        """Whether ``needed`` stages its rows, so that using them again does not read their source again."""
+        return not self._term_list.is_small
+
     @property
     def uses(self) -> DataFrame:
         """How often all lines together use each term: ``term, batch_uses``."""

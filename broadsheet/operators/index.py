@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from broadsheet.operators.search import Search
 from broadsheet.sources.commits import Commit, Store
 from broadsheet.sources.feed import Deliveries
 from broadsheet.sources.versions import VERSION, VersionedTable, as_archived, replaced
-from broadsheet.staging import concurrently, stage
+from broadsheet.staging import concurrently, pin, stage
 
 TERM_COUNTS = "dl bigint, counts array<struct<term string, tf bigint>>"
 
@@ -27,6 +28,8 @@ _POSTINGS_PER_FILE = 2_000_000
 _MIN_BUCKETS = 8
 # Up to this many terms are looked up by value; longer lists only choose the buckets to read.
 _MAX_LOOKUP_TERMS = 64
+# Setting a posting aside and reading it back costs about as much as scanning this many.
+_COPY_COST = 4
 
 
 class InvertedIndex:
@@ -132,6 +135,21 @@ class InvertedIndex:
         term_stats = with_totals(terms, n_docs, total_terms)
         return Corpus(documents, postings, term_stats, n_docs, total_terms, extents=extents)
 
+    def ranking_corpus(self, batch: QueryBatch) -> Corpus:
+        """``corpus`` for ranking ``batch``, which reads its postings again for every pass that refills a page.
+
+        A long list of terms is found by scanning whole buckets. If it has only a small part of their postings, those
+        are set aside without positions in a single scan, and all passes read just them.
+        """
+        corpus = self.corpus(batch)
+        if batch.stages_needed or (batch.vocabulary is not None and len(batch.vocabulary) <= _MAX_LOOKUP_TERMS):
+            return corpus
+        terms = pin(corpus.term_stats, wanted="occurrences")
+        scanned = corpus.total_terms * min(terms.rows / self._facts["buckets"], 1)
+        if terms.counts["wanted"] * _COPY_COST < scanned:
+            corpus = replace(corpus, postings=pin(corpus.postings.drop("positions")).table)
+        return replace(corpus, term_stats=terms.table)
+
     def search(self, queries: DataFrame) -> Search:
         """A batch of queries against the index."""
         batch = QueryBatch.analyze(queries, self.analyzer)

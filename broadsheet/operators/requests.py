@@ -63,7 +63,8 @@ def request_counts(requests: DataFrame, *by: Column) -> DataFrame:
 def answer_from_index(index: InvertedIndex, texts: DataFrame) -> DataFrame:
     """Answer each distinct ``query`` of ``texts``, in the ``ANSWERS`` schema."""
     shared = SharedQueries.analyze(texts.select("query"), index.analyzer)
-    return shared.answers(index.corpus(shared.batch)).select("query", "hits", F.lit(index.edition).alias("edition"))
+    answers = shared.answers(index.ranking_corpus(shared.batch))
+    return answers.select("query", "hits", F.lit(index.edition).alias("edition"))
 
 
 def saved_answers(store: Store, index: InvertedIndex) -> DataFrame:

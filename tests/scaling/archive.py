@@ -17,4 +17,9 @@ ARCHIVE = [made(number) for number in range(N_ARTICLES)]
 N_POSTINGS = N_ARTICLES * N_TERMS
 # Without titles no hit suppresses another, so the first hits fill a page.
 UNTITLED = [row | {"title": None} for row in ARCHIVE]
+# The sixty best hits for "storm" share a headline, so its page needs a refill to reach the last hit.
+REPRINTS = [
+    *(article(f"r{n:02d}", "Coast road closed", "storm storm at sea") for n in range(60)),
+    article("other", "Quiet week ahead", "storm far out at sea"),
+]
 COMMON_REQUESTS = [(n, START, f"w{20 + n % 10} w{40 + n // 10}") for n in range(60)]

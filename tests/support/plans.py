@@ -29,6 +29,23 @@ def bytes_read(spark, action) -> int:
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
 
 
+def scans(monkeypatch, spark, folder: str) -> list[str]:
+    """A list that from now on gets a line for every scan of ``folder`` that feeds a pinned or a written table."""
+    found, frame, writer = [], type(spark.range(0)), type(spark.range(0).write)
+    checkpoint, parquet = frame.checkpoint, writer.parquet
+
+    def record(df) -> None:
+        leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            is_scan = leaf.nodeName().startswith("Scan parquet")
+            if is_scan and folder in leaf.relation().location().rootPaths().toString():
+                found.append(leaf.simpleString(10))
+
+    monkeypatch.setattr(frame, "checkpoint", lambda df: record(df) or checkpoint(df))
+    monkeypatch.setattr(writer, "parquet", lambda out, path: record(out._df) or parquet(out, path))
+    return found
+
+
 def sliced_rows(monkeypatch) -> list[int]:
     """A list that from now on gets the number of facts of every join that has to shuffle them."""
     counts, sliced_join = [], skew.sliced_join
