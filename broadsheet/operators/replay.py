@@ -5,15 +5,18 @@ of what versions add and take back, so all days share one pass and no corpus is
 query finds its few candidates once for all days, and only those are scored day by day.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.analyzer import Analyzer
 from broadsheet.functions.relevance import EXACT
 from broadsheet.functions.text import lead_text, period_number
+from broadsheet.operators.blocks import with_block
 from broadsheet.operators.corpus import QueryBatch, count_terms, postings_of
 from broadsheet.operators.diversity import PAGE_SIZE, diverse_top_k
-from broadsheet.operators.ranking import LeadingHits
+from broadsheet.operators.ranking import LeadingHits, rank_results
 from broadsheet.operators.requests import SharedQueries, request_counts
 from broadsheet.operators.scoring import clustered_matches, query_scores
 from broadsheet.operators.skew import first_rows, lookup_join, restricted, sparse_join
@@ -23,6 +26,8 @@ from broadsheet.staging import Pinned, pin, stage
 
 _KEYS = ["day", "query"]
 _FOREVER = 1 << 40
+# A refill looks this far down a ranking, which Spark can still cut before the shuffle, and then ten times further.
+_REFILL_DEPTH = 1000
 
 
 def replay_daily_search(articles: DataFrame, feed: DataFrame, requests: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -35,13 +40,14 @@ def replay_daily_search(articles: DataFrame, feed: DataFrame, requests: DataFram
     day = period_number("unix_millis(requested_at)").alias("day")
     shared = SharedQueries.analyze(request_counts(asked, day), analyzer)
     versions, postings = _versions(articles, feed, analyzer, shared.batch)
+    spans, extents = _summaries(postings)
 
     rankings = shared.texts.selectExpr("day", "signature AS query").distinct()
     terms = pin(rankings.join(shared.batch.terms.table, "query")).table
-    occurrences = _as_of(terms, postings, ["term"], df="1L", occurrences="tf").where("occurrences > 0")
+    occurrences = _as_of(terms, spans, ["term"], df="n_postings", occurrences="total_tf").where("occurrences > 0")
     totals = _as_of(terms, versions, [], n_docs="1L", total_terms="dl")
     weights = lookup_join(lookup_join(terms, pin(occurrences), ["term", "day"]), pin(totals), ["day"])
-    hits = _daily_hits(postings, pin(weights.withColumn("batch_uses", F.col("qtf")), matches="df"))
+    hits = _daily_hits(postings, extents, pin(weights.withColumn("batch_uses", F.col("qtf")), matches="df"))
 
     pages = diverse_top_k(hits, versions.select("docid", "since", "title"), keys=_KEYS, window=4 * PAGE_SIZE)
     answered = lookup_join(shared.texts, pin(pages.withColumnRenamed("query", "signature")), ["day", "signature"])
@@ -49,7 +55,7 @@ def replay_daily_search(articles: DataFrame, feed: DataFrame, requests: DataFram
     return answered.selectExpr("date_from_unix_date(day) AS request_day", *columns)
 
 
-def _daily_hits(postings: DataFrame, weights: Pinned) -> LeadingHits:
+def _daily_hits(postings: DataFrame, extents: DataFrame, weights: Pinned) -> LeadingHits:
     def score(matches: DataFrame) -> DataFrame:
         version = [F.max(name).alias(name) for name in ("since", "delivery_id")]
         return query_scores(matches.where("since <= day AND day < until"), EXACT, _KEYS, also=version)
@@ -57,9 +63,19 @@ def _daily_hits(postings: DataFrame, weights: Pinned) -> LeadingHits:
     def rescore(rankings: Pinned) -> DataFrame:
         return score(clustered_matches(postings, restricted(weights, rankings, _KEYS)))
 
-    if is_heavy(weights):
-        return BlockSkipper(postings, weights, EXACT, score, _KEYS).leading(2 * PAGE_SIZE)
-    return LeadingHits.whole(score(clustered_matches(postings, weights)), rescore)
+    def refill(rankings: Pinned, depth: int = _REFILL_DEPTH) -> LeadingHits:
+        """Unfinished rankings with too few matches to gain by skipping are all scored in one scan, without a plan."""
+        unfinished = pin(lookup_join(weights.table, rankings, _KEYS, "left_semi"), matches="df")
+        if is_heavy(unfinished):
+            return leading.deeper(rankings)
+        start = pin(rank_results(score(clustered_matches(postings, unfinished)), None, depth, _KEYS)).table
+        cut_short = start.where(F.col("rank") == depth).select(*_KEYS)
+        return LeadingHits(start.drop("rank"), cut_short, partial(refill, depth=10 * depth))
+
+    if not is_heavy(weights):
+        return LeadingHits.whole(score(clustered_matches(postings, weights)), rescore)
+    leading = BlockSkipper(postings, weights, EXACT, score, _KEYS, extents=extents).leading(2 * PAGE_SIZE)
+    return LeadingHits(leading.scores, leading.cut_short, refill)
 
 
 def _versions(articles: DataFrame, feed: DataFrame, analyzer: Analyzer, batch: QueryBatch) -> tuple[DataFrame, ...]:
@@ -81,6 +97,15 @@ def _versions(articles: DataFrame, feed: DataFrame, analyzer: Analyzer, batch: Q
     return ended(versions.drop("counts")), stage(ended(postings), "postings")
 
 
+def _summaries(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan: each term's ``n_postings`` and ``total_tf`` by ``since`` and ``until``, and its block extents."""
+    span, block = ["term", "since", "until"], ["term", "block"]
+    totals = F.count("*").alias("n_postings"), F.sum("tf").alias("total_tf")
+    edges = (F.expr(f"{edge}({name}) AS {edge}_{name}") for name in ("tf", "dl") for edge in ("min", "max"))
+    both = pin(with_block(postings).groupingSets([span, block], *span, "block").agg(*totals, *edges)).table
+    return both.where("block IS NULL"), both.where("block IS NOT NULL").drop("since", "until")
+
+
 def _as_of(asked: DataFrame, rows: DataFrame, keys: list[str], **sums: str) -> DataFrame:
     """For each ``day`` and ``keys`` of ``asked``, sums over the rows that count then. A window has a row per day."""
     changes = rows.selectExpr("*", "stack(2, since, 1, until, -1) AS (day, sign)")

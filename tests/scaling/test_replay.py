@@ -1,12 +1,14 @@
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from broadsheet import Analyzer
+from broadsheet.operators import replay, skipping
 from broadsheet.operators.replay import replay_daily_search
 from broadsheet.sources.schemas import TABLES
-from tests.scaling.archive import ARCHIVE, N_POSTINGS
-from tests.support.plans import sliced_rows
+from tests.scaling.archive import ARCHIVE, N_POSTINGS, REPRINTS
+from tests.support.plans import scans, sliced_rows
 from tests.support.rows import START, article, articles, delivery, feed, rows_of, table
 
 
@@ -24,3 +26,26 @@ def test_a_log_too_large_to_broadcast_shuffles_only_its_own_postings(spark, conf
     configure("spark.broadsheet.skippingMatches", 0)
     assert expected and pages() == expected
     assert max(shuffled) < N_POSTINGS / 10
+
+
+@pytest.mark.parametrize(("refill_depth", "n_scans"), [(1000, 3), (50, 4)])
+def test_a_heavy_log_scans_postings_once_for_its_statistics_and_once_per_refill(
+    spark, configure, monkeypatch, refill_depth, n_scans
+):
+    texts = ["storm", "w30 w40", "w31 w41", "", None]
+    asked = [(n, START + timedelta(days=n % 2), texts[n // 2]) for n in range(10)]
+    log = table(spark, TABLES["search_requests"], asked * 2)
+    revised = delivery(1, 5, article("r00", "Calm again"))
+    revisions = feed(spark, revised, revised, delivery(2, 5, "[]"), delivery(3, 5, article(None, "storm")))
+    archive = articles(spark, *({**row, "title": None} for row in ARCHIVE), *REPRINTS, article("blank", None))
+
+    def pages():
+        found = replay_daily_search(archive, revisions, log, Analyzer())
+        return rows_of(found.withColumn("score", F.round("score", 9)))
+
+    expected, scanned = pages(), scans(monkeypatch, spark, "/postings-")
+    configure("spark.broadsheet.skippingMatches", 500)
+    monkeypatch.setattr(skipping, "_LARGE_BATCH_TERMS", 0)
+    monkeypatch.setattr(replay, "_REFILL_DEPTH", refill_depth, raising=False)
+    assert pages() == expected and len(scanned) == n_scans
+    assert [docid for _, query, _, docid, *_ in expected if query == "storm"] == ["r00", "other", "r01", "other"]
