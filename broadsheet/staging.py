@@ -137,6 +137,10 @@ class Pinned:
         """Each row once. The measured size remains an upper bound."""
         return Pinned(self.table.distinct(), self.rows, self.bytes)
 
+    def union(self, other: "Pinned") -> "Pinned":
+        """The rows of both tables, with columns matched by name. The measured sizes add up."""
+        return Pinned(self.table.unionByName(other.table), self.rows + other.rows, self.bytes + other.bytes)
+
 
 def pin(df: DataFrame, **counted: str) -> Pinned:
     """Checkpoint ``df`` and measure it in the same pass, also adding up each named condition or whole number."""

@@ -10,7 +10,7 @@ from broadsheet.operators.requests import answer_from_index
 from broadsheet.operators.skew import first_rows, lookup_join
 from broadsheet.sources.commits import Commit
 from broadsheet.sources.keyed import KeyedTable
-from broadsheet.staging import pin
+from broadsheet.staging import Pinned, pin
 from broadsheet.streaming.job import StreamJob
 
 _ANSWERS = "query string, docids array<string>, top_score double, edition string, commit int"
@@ -36,17 +36,17 @@ class RequestAnswers(StreamJob):
         requests = batch.selectExpr("request_id", "requested_at", "coalesce(query_text, '') AS query")
         requests = pin(self.store.unseen(requests, "replies", "request_id", "requested_at").distinct()).table
         missing = texts = pin(requests.select("query").distinct())
-        answers = self.answers.shards_of(texts).lookup(texts).where(F.col("edition") == self._index.edition)
+        saved = self.answers.shards_of(texts).lookup(texts).where(F.col("edition") == self._index.edition)
+        answers = Pinned(saved.select("query", "docids", "top_score"), rows=0, bytes=0)
         if not self.answers.is_empty:
-            answers = pin(answers).table
-            missing = pin(texts.table.join(answers, "query", "left_anti"))
+            answers = pin(answers.table)
+            missing = pin(texts.table.join(answers.table, "query", "left_anti"))
         if missing.rows:
             new = answer_from_index(self._index, missing.table)
-            new = pin(new.selectExpr("query", "hits.docid AS docids", "get(hits.score, 0) AS top_score", "edition"))
-            self.answers.write(commit, new.table)
-            answers = answers.drop("commit").unionByName(new.table)
-        replies = lookup_join(requests, pin(answers.select("query", "docids", "top_score")), ["query"])
-        commit.write("replies", replies.drop("query"))
+            new = pin(new.selectExpr("query", "hits.docid AS docids", "get(hits.score, 0) AS top_score"))
+            self.answers.write(commit, new.table.withColumn("edition", F.lit(self._index.edition)))
+            answers = answers.union(new)
+        commit.write("replies", lookup_join(requests, answers, ["query"]).drop("query"))
 
     def result(self) -> DataFrame:
         return self.store.read("replies", _REPLIES)
